@@ -1,0 +1,8 @@
+SELECT *, if(op_action = 'SUCCEED', (SELECT count(unit_cents) FROM fanout_items), NULL) AS row_count
+FROM (
+    VALUES ('AT_LEAST_ONCE', 1, 1, 'START', 1, NULL), ('AT_LEAST_ONCE', 1, 2, 'SUCCEED', 1, NULL),
+           ('AT_LEAST_ONCE', 6, 1, 'START', 1, NULL), ('AT_LEAST_ONCE', 6, 2, 'SUCCEED', 1, NULL),
+           ('AT_MOST_ONCE', 1, 1, 'START', 1, NULL), ('AT_MOST_ONCE', 1, 2, 'FAIL', 1, 'StepInterrupted'),
+           ('AT_MOST_ONCE', 6, 1, 'START', 1, NULL), ('AT_MOST_ONCE', 6, 2, 'RETRY', 1, 'StepInterrupted'),
+           ('AT_MOST_ONCE', 6, 3, 'START', 2, NULL), ('AT_MOST_ONCE', 6, 4, 'SUCCEED', 2, NULL)
+) AS entries(semantics, max_attempts, entry_no, op_action, attempt, error_type)
