@@ -15,6 +15,11 @@ def operation_id(scope_id: Column | None, call_no: Column | int) -> Column:
     return F.sha2(F.concat_ws("-", F.lit(scope_id).cast("string"), F.lit(call_no).cast("string")), 256)
 
 
+def operation_id_sql(scope_id: str, call_no: str) -> str:
+    """`operation_id` over SQL expressions."""
+    return f"sha2(concat_ws('-', {scope_id}, string({call_no})), 256)"
+
+
 def operation_id_text(scope_id: str | None, call_no: int) -> str:
     """`operation_id` for a call that is known before any data is read."""
     text = str(call_no) if scope_id is None else f"{scope_id}-{call_no}"

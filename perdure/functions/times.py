@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column
@@ -14,10 +14,14 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
-def instant(moment: datetime) -> Column:
+def epoch_micros(moment: datetime) -> int:
     if moment.tzinfo is None:
         raise ValueError(f"{moment} needs a time zone")
-    return F.lit(moment)
+    return (moment - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
+def instant(moment: datetime) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def plus_seconds(time: Column | str, seconds: Column | str | int) -> Column:

@@ -10,16 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from perdure.functions.lifecycle import status_of
 from perdure.functions.payloads import encode
-from perdure.functions.times import instant
+from perdure.functions.times import epoch_micros, instant
 from perdure.functions.validation import check_count
 from perdure.operators.invokes import REQUESTS_INVOKE
 from perdure.operators.joins import lookup, within_range
 from perdure.operators.ordering import position, running
 from perdure.plans.context import Context
-from perdure.plans.lane import ROOT_LANE, SUSPENDED, Call, Lane, World, halt, journal_entries, stored_calls, update
+from perdure.plans.lane import Call, Lane, World, journal_entries, quoted, stored_calls, update
 from perdure.sources.ledger import Commit, Ledger, StateTable
-from perdure.sources.schemas import JOURNAL
+from perdure.sources.schemas import ERROR, JOURNAL
 from perdure.sources.storage import materialize
 
 Handler = Callable[[Context], Mapping[str, Column]]
@@ -54,10 +55,9 @@ class HandlerRunner:
         if not self._outputs.is_empty:
             ended = self._outputs.rows_for(executions).where("status != 'PENDING'")
             executions = executions.join(ended, "execution_id", "left_anti")
-        can_go_on = F.col("wake_at") <= instant(now)
         runnable = executions
-        while (outputs := self._pass(runnable, instant(now), signals, responses, can_go_on)).metrics["runnable"]:
-            runnable = executions.join(self._outputs.rows_of(outputs).where(can_go_on), "execution_id", "left_semi")
+        while (outputs := self._pass(runnable, now, signals, responses)).metrics["runnable"]:
+            runnable = executions.join(self._outputs.rows_of(outputs).where(_can_go_on(now)), "execution_id", "left_semi")
         return self.outputs()
 
     def outputs(self) -> DataFrame:
@@ -69,47 +69,39 @@ class HandlerRunner:
         """
         return self._outputs.read()
 
-    def _pass(
-        self,
-        executions: DataFrame,
-        now: Column,
-        signals: DataFrame | None,
-        responses: DataFrame | None,
-        can_go_on: Column,
-    ) -> Commit:
-        history = None
+    def _pass(self, executions: DataFrame, now: datetime, signals: DataFrame | None, responses: DataFrame | None) -> Commit:
+        history = stored = None
         if not self.journal.is_empty:
             executions = materialize(executions)
             nearby = within_range(self.journal.read(), executions, "execution_id")
-            history = lookup(nearby, executions.select("execution_id"), "execution_id", "left_semi")
-        stored = None if history is None else stored_calls(history)
-        roots = executions.selectExpr(
-            "*", f"'{ROOT_LANE}' AS _lane", "CAST(array() AS array<int>) AS _place", "started_at AS _clock"
-        )
-        lane = Lane(roots, World(now, stored, signals, responses, self.attempts_per_pass))
+            history = materialize(lookup(nearby, executions.select("execution_id"), "execution_id", "left_semi"))
+            stored = stored_calls(history)
+        world = World(f"timestamp_micros({epoch_micros(now)})", stored, signals, responses, self.attempts_per_pass)
+        lane = Lane(executions.selectExpr("*", "'' AS _lane", "array(0) AS _place", "started_at AS _clock"), world)
 
-        nothing = F.lit(None).cast("string")
-        execution = Call(lane, F.lit(True), F.lit(EXECUTION_OP_ID), nothing, nothing, None)
+        execution = Call(lane, "true", quoted(EXECUTION_OP_ID), quoted(None), quoted(None), None)
         execution.start()
-        output = F.struct(*(value.alias(name) for name, value in self.handler(Context(lane)).items()))
-        failed = halt()["kind"] != SUSPENDED
-        end = F.when(halt().isNull(), update("SUCCEED", payload=encode(output))).when(
-            failed, update("FAIL", error=halt()["error"])
-        )
-        execution.record(F.when(~execution.is_over, end))
+        returned = F.struct(*(value.alias(name) for name, value in self.handler(Context(lane)).items()))
+        output, payload = lane.let(returned, encode(returned))
+        end = update("if(_halt IS NULL, 'SUCCEED', 'FAIL')", payload=f"if(_halt IS NULL, {payload}, NULL)", error="_halt.error")
+        execution.log(f"NOT {execution.is_over} AND _halt.kind IS DISTINCT FROM 'SUSPENDED'", end)
 
-        done = materialize(lane.rows.select(*lane.KEY, "_place", "_entries", "_halt", output.alias("output")))
-        self.journal.append(_sequenced(journal_entries(done), lane.nested_entries, history, now))
+        done = materialize(lane.rows.selectExpr(*lane.KEY, "_place", "_log", "_halt", f"{output} AS output"))
+        self.journal.append(_sequenced(journal_entries(done), lane.nested_entries, history, instant(now)))
         outputs = done.select(
             "execution_id",
-            F.when(halt().isNull(), "SUCCEEDED").when(failed, "FAILED").otherwise("PENDING").alias("status"),
+            F.expr("if(_halt IS NULL, 'SUCCEEDED', if(_halt.kind = 'SUSPENDED', 'PENDING', 'FAILED')) AS status"),
             "output",
-            F.col("_halt.op_name").alias("failed_call"),
-            F.col("_halt.op_status").alias("failed_as"),
-            "_halt.error",
+            F.expr("_halt.op_name AS failed_call"),
+            F.when(F.expr("_halt.op_action IS NOT NULL"), status_of("_halt.op_action")).alias("failed_as"),
+            F.from_json("_halt.error", ERROR).alias("error"),
             "_halt.wake_at",
         )
-        return self._outputs.upsert(outputs, runnable=F.count_if(can_go_on))
+        return self._outputs.upsert(outputs, runnable=F.count_if(_can_go_on(now)))
+
+
+def _can_go_on(now: datetime) -> Column:
+    return F.col("wake_at") <= instant(now)
 
 
 def _sequenced(entries: DataFrame, nested: list[DataFrame], history: DataFrame | None, now: Column) -> DataFrame:
