@@ -80,7 +80,7 @@ class HandlerRunner:
         lane = Lane(executions.selectExpr("*", "'' AS _lane", "array(0) AS _place", "started_at AS _clock"), world)
 
         execution = Call(lane, "true", quoted(EXECUTION_OP_ID), quoted(None), quoted(None), None)
-        execution.start()
+        execution.begin()
         returned = F.struct(*(value.alias(name) for name, value in self.handler(Context(lane)).items()))
         output, payload = lane.let(returned, encode(returned))
         end = update("if(_halt IS NULL, 'SUCCEED', 'FAIL')", payload=f"if(_halt IS NULL, {payload}, NULL)", error="_halt.error")

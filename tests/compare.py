@@ -20,7 +20,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _comparable(value: Any) -> Any:
