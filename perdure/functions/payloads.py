@@ -13,7 +13,7 @@ _STRICT_SYNTAX = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
 
@@ -25,7 +25,7 @@ def as_type(data_type: T.DataType | str) -> T.DataType:
 def encode(value: Column) -> Column:
     """A value of any type as JSON text, with times in ISO form. Null stays null."""
     # `to_json` takes no bare scalars, so the value travels in a list whose brackets are cut off.
-    listed = F.to_json(F.array(value), _ISO_TIMES)
+    listed = F.to_json(F.array(value), ISO_TIMES)
     return F.when(value.isNotNull(), F.regexp_extract(listed, r"(?s)^\[(.*)\]\z", 1))
 
 

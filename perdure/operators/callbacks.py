@@ -14,6 +14,7 @@ from perdure.operators.joins import lookup
 from perdure.operators.journal import first_where, operations
 from perdure.operators.ordering import GroupOrder, as_of, latest, total
 from perdure.sources.schemas import OPERATION_KEY
+from perdure.sources.storage import materialize
 
 ANSWER_KINDS = ("SUCCEED", "FAIL")
 SIGNAL_KINDS = (*ANSWER_KINDS, "HEARTBEAT")
@@ -57,7 +58,7 @@ def follow_signals(callbacks: DataFrame, signals: DataFrame, key: Sequence[str]
     work stays linear even where many callbacks carry the same id.
     """
     line, place = ["callback_id", "heartbeat_seconds"], ["ts", "_side", "signal_id"]
-    timeline = _timeline(callbacks, signals, key)
+    timeline = materialize(_timeline(callbacks, signals, key))
     order = GroupOrder(timeline, line, place)
     is_signal = F.col("_side") == _SIGNAL
     spaced = order.running(

@@ -17,6 +17,7 @@ from perdure.functions.times import micros_between
 from perdure.operators.joins import lookup
 from perdure.operators.ordering import first_rows, latest, position, running, total
 from perdure.sources.large_payloads import INLINE_LIMIT_BYTES
+from perdure.sources.storage import materialize
 
 ITEM_KEY = ("fanout_id", "item_id")
 COMPLETION_ORDER = ("completed_at", "item_id")
@@ -242,7 +243,7 @@ def first_successes(quotas: DataFrame, reports: DataFrame) -> DataFrame:
 
 def concurrency_peaks(fanouts: DataFrame, reports: DataFrame) -> DataFrame:
     """The most items of each fan-out that ever ran at once, when that first was, and if it was too many."""
-    changes = (
+    changes = materialize(
         reports.where("started_at < completed_at")
         .select(*ITEM_KEY, "started_at", "completed_at")
         .distinct()

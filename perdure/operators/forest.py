@@ -2,7 +2,8 @@
 
 Nested contexts, chains of invoked executions, planned calls and linked state pages are all forests that
 may hold missing parents and cycles. Every pass here doubles the distance that each node has covered, so
-a chain of length n takes about log2(n) passes, and no tree has to fit in one task.
+a chain of length n takes about log2(n) passes, and no tree has to fit in one task. A pass reads only what
+the one before it wrote, so a few deep trees do not make the many shallow ones be shuffled again.
 """
 
 from __future__ import annotations
@@ -49,13 +50,18 @@ def climb(
     start = {_NEXT: F.col(parent), **walk, **{name: value.cast("bigint") for name, value in sums.items()}}
 
     arrived, climbing, remaining = _store(nodes.withColumns(start))
-    finished, passes = [arrived], []
+    columns = arrived.columns
+    finished, passes, landed_on = [arrived], [], []
     while remaining:
         passes.append(climbing)
-        known = reduce(DataFrame.unionByName, finished, climbing)
+        # A walk can only come to a node that was climbing, or was landed on, in the pass before.
+        reachable = [_as_target(rows, node, scope, list(walk)) for rows in (climbing, arrived)]
         leaping = _add_sums_from_below(climbing, climbing, node, scope, list(sums)) if sums else climbing
-        arrived, climbing, left = _store(_leap(leaping, known, node, scope, list(walk)))
-        finished.append(arrived)
+        leapt = _leap(leaping, reduce(DataFrame.unionByName, reachable + landed_on), scope, list(walk))
+        arrived, climbing, left = _store(leapt)
+        landings = arrived.where("_ahead IS NOT NULL").selectExpr(*scope, f"_landing AS {_NEXT}", "_ahead")
+        landed_on, climbing = [landings.dropDuplicates([*scope, _NEXT])], climbing.select(columns)
+        finished.append(arrived.select(columns))
         # Were any walk finite, the shortest of them would have ended in this pass.
         if left == remaining:
             break
@@ -78,11 +84,12 @@ def _store(walks: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     return stored.where(f"{_NEXT} IS NULL"), stored.where(f"{_NEXT} IS NOT NULL"), observed["climbing"]
 
 
-def _leap(
-    climbing: DataFrame, known: DataFrame, node: str, scope: Sequence[str], walk: list[str]
-) -> DataFrame:
-    """Extend each walk by the walk of the node it has come to."""
-    ahead = known.select(*scope, F.col(node).alias(_NEXT), F.struct(_NEXT, *walk).alias("_ahead"))
+def _as_target(walks: DataFrame, node: str, scope: Sequence[str], walk: list[str]) -> DataFrame:
+    return walks.selectExpr(*scope, f"{node} AS {_NEXT}", f"struct({', '.join([_NEXT, *walk])}) AS _ahead")
+
+
+def _leap(climbing: DataFrame, targets: DataFrame, scope: Sequence[str], walk: list[str]) -> DataFrame:
+    """Extend each walk by the walk of the node it has come to, which stays in `_landing` and `_ahead`."""
     extended = {
         _NEXT: f"_ahead.{_NEXT}",
         "depth": "depth + coalesce(_ahead.depth + 1, 0)",
@@ -90,11 +97,8 @@ def _leap(
         "top": "if(_ahead IS NULL, top, _ahead.top)",
         "path": "if(_ahead IS NULL, path, concat(_ahead.path, path))",
     }
-    return (
-        lookup(climbing, ahead, [*scope, _NEXT])
-        .withColumns({name: F.expr(extended[name]) for name in (_NEXT, *walk)})
-        .drop("_ahead")
-    )
+    changes = {name: F.expr(extended[name]) for name in (_NEXT, *walk)}
+    return lookup(climbing, targets, [*scope, _NEXT]).withColumns({"_landing": F.col(_NEXT), **changes})
 
 
 def _add_sums_from_below(

@@ -169,10 +169,14 @@ def execution_ends(updates: DataFrame, first: bool = False) -> DataFrame:
     return updates.where(ends_execution()).groupBy("execution_id").agg(pick(end, "seq").alias("end"))
 
 
-def of_open_executions(updates: DataFrame) -> DataFrame:
-    """The updates of the executions that no update has closed."""
-    closed = updates.where(ends_execution()).select("execution_id").distinct()
-    return lookup(updates, closed, "execution_id", "left_anti")
+def open_executions(updates: DataFrame, **extra: Column) -> DataFrame:
+    """The executions that have updates but no closing one, with `extra` aggregates over their updates."""
+    return (
+        updates.groupBy("execution_id")
+        .agg(F.bool_or(ends_execution()).alias("is_closed"), *(value.alias(name) for name, value in extra.items()))
+        .where("NOT is_closed")
+        .drop("is_closed")
+    )
 
 
 def execution_summaries(updates: DataFrame) -> DataFrame:

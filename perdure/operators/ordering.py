@@ -184,7 +184,11 @@ class GroupOrder:
 def running(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], *, reverse: bool = False, **columns: Running
 ) -> DataFrame:
-    """Add running columns within each `key`, along an `order` that is unique there."""
+    """Add running columns within each `key`, along an `order` that is unique there.
+
+    Drawing the cuts reads the key and order columns beforehand. That is one narrow scan for a table,
+    filtered or made distinct; rows that come out of a join or a fold are better stored first.
+    """
     return GroupOrder(rows, key, order).running(rows, reverse=reverse, **columns)
 
 
@@ -214,7 +218,7 @@ def as_of(
         *(column.value.alias(name) for name, column in columns.items()),
     )
     places = {"_time": F.col(row_order[0]), "_side": F.lit(0), "_tie": F.col(row_order[1])}
-    timeline = rows.withColumns(places).unionByName(marks, allowMissingColumns=True)
+    timeline = materialize(rows.withColumns(places).unionByName(marks, allowMissingColumns=True))
     over_marks = {name: replace(column, value=F.col(name)) for name, column in columns.items()}
     return running(timeline, key, list(places), reverse=forward, **over_marks).where("_side = 0").drop(*places)
 

@@ -13,7 +13,7 @@ from perdure.functions.lifecycle import is_terminal, spends_attempt, type_of
 from perdure.functions.validation import call_violations
 from perdure.operators.forest import climb
 from perdure.operators.joins import lookup
-from perdure.operators.journal import of_open_executions, operations
+from perdure.operators.journal import open_executions, operations
 from perdure.sources.schemas import OPERATION_KEY
 
 PLAN_KEY = ("workflow", "revision")
@@ -65,10 +65,9 @@ def expected_operations(nodes: DataFrame, executions: DataFrame, updates: DataFr
 
 def resume_decisions(nodes: DataFrame, executions: DataFrame, updates: DataFrame) -> DataFrame:
     """What a restart of each open execution does with each planned call, and under which attempt."""
-    still_open = of_open_executions(updates)
-    unfinished = executions.join(still_open.select("execution_id").distinct(), "execution_id", "left_semi")
+    unfinished = executions.join(open_executions(updates), "execution_id")
     calls = planned_calls(nodes).select(*PLAN_KEY, "node_id", "op_id", "at_most_once")
-    stored = operations(still_open, {"spent": spends_attempt()}).withColumn("is_over", is_terminal())
+    stored = operations(updates, {"spent": spends_attempt()}).withColumn("is_over", is_terminal())
     decision = F.expr("""
         CASE
             WHEN status IS NULL THEN 'START'
@@ -105,9 +104,7 @@ def rollout_mismatches(nodes: DataFrame, executions: DataFrame, updates: DataFra
         .join(newest, list(PLAN_KEY), "left_semi")
         .selectExpr("workflow", "op_id", "node_id", "struct(op_type, op_name, sub_type) AS planned")
     )
-    stored = lookup(
-        operations(of_open_executions(updates)), executions.select("execution_id", "workflow"), "execution_id", "inner"
-    )
+    unfinished = executions.select("execution_id", "workflow").join(open_executions(updates), "execution_id")
     differences = (
         F.expr(f"""
             CASE WHEN {field} IS DISTINCT FROM planned.{field}
@@ -116,7 +113,8 @@ def rollout_mismatches(nodes: DataFrame, executions: DataFrame, updates: DataFra
         for label, field in (("TYPE", "op_type"), ("NAME", "op_name"), ("SUBTYPE", "sub_type"))
     )
     return (
-        lookup(stored, planned, ["workflow", "op_id"], "inner")
+        lookup(unfinished, planned, "workflow", "inner")
+        .join(operations(updates), list(OPERATION_KEY))
         .withColumn("difference", F.coalesce(*differences))
         .where("difference IS NOT NULL")
         .select("execution_id", "node_id", "op_id", "difference.*")
@@ -132,13 +130,12 @@ def replay_boundaries(nodes: DataFrame, executions: DataFrame, updates: DataFram
         operation_id(None, F.col("call_no")).alias("op_id"),
         (F.row_number().over(in_call_order) - 1).alias("calls_before"),
     )
-    still_open = of_open_executions(updates)
-    starts = still_open.groupBy("execution_id").agg(F.expr("min(op_id) != max(op_id) AS starts_in_replay"))
+    starts = open_executions(updates, starts_in_replay=F.min("op_id") != F.max("op_id"))
     is_replayed = (F.col("starts_in_replay") & is_terminal()).eqNullSafe(True)
     live_call = F.when(F.col("node_id").isNotNull() & ~is_replayed, F.struct("calls_before", "node_id", "status"))
     return (
         _calls_of(executions.select("execution_id", *PLAN_KEY).join(starts, "execution_id"), roots, "left")
-        .join(operations(still_open), list(OPERATION_KEY), "left")
+        .join(operations(updates), list(OPERATION_KEY), "left")
         .groupBy("execution_id", "starts_in_replay")
         .agg(F.min(live_call).alias("boundary"), F.count("node_id").cast("int").alias("calls"))
         .selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from perdure.functions.times import instant, plus_seconds
 from perdure.operators.joins import lookup
-from perdure.operators.journal import of_open_executions, operations
+from perdure.operators.journal import open_executions, operations
 from perdure.operators.ordering import position, running
 from perdure.sources.ledger import Ledger
 from perdure.sources.storage import materialize
@@ -25,14 +25,10 @@ def due_updates(updates: DataFrame, now: datetime) -> DataFrame:
              WHEN op_type = 'WAIT' AND op_action = 'START' THEN wait_seconds END
     """)
     described = ("execution_id", "op_id", "parent_id", "op_name", "op_type", "sub_type")
-    due = materialize(
-        operations(of_open_executions(updates), due_at=F.max_by(plus_seconds("ts", seconds), "seq"))
-        .where(F.col("due_at") <= instant(now))
-        .select(*described, "due_at", "last_seq")
-    )
-    queued = running(due, ["execution_id"], ["due_at", "last_seq"], turn=position())
-    journal_ends = updates.groupBy("execution_id").agg(F.max("seq").alias("end_seq"))
-    return lookup(queued, journal_ends, "execution_id").select(
+    due = operations(updates, due_at=F.max_by(plus_seconds("ts", seconds), "seq")).where(F.col("due_at") <= instant(now))
+    wakeable = lookup(due, open_executions(updates, end_seq=F.max("seq")), "execution_id", "inner")
+    queue = materialize(wakeable.select(*described, "due_at", "last_seq", "end_seq"))
+    return running(queue, ["execution_id"], ["due_at", "last_seq"], turn=position()).select(
         *described,
         F.expr("end_seq + turn AS seq"),
         F.expr("due_at AS ts"),
@@ -55,9 +51,10 @@ def suspended_executions(updates: DataFrame, invocations: DataFrame) -> DataFram
         OR (status = 'STARTED' AND op_type IN ('WAIT', 'CALLBACK', 'CHAINED_INVOKE'))
     """)
     waiting = (
-        operations(of_open_executions(updates))
+        operations(updates)
         .groupBy("execution_id")
         .agg(F.count_if(is_waiting).alias("waiting_ops"))
+        .join(open_executions(updates), "execution_id")
     )
     suspended = (
         invocations.groupBy("execution_id")

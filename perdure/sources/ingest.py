@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdure.functions.payloads import computed_once, encode, parse_object
+from perdure.functions.payloads import ISO_TIMES, computed_once, parse_object
 from perdure.functions.validation import update_violations
 from perdure.sources.ledger import Ledger
 from perdure.sources.schemas import JOURNAL, JOURNAL_REQUIRED, UPDATE_KEY
@@ -14,7 +14,7 @@ from perdure.sources.storage import materialize
 
 def write_json_lines(updates: DataFrame, path: str) -> None:
     """Write updates to a new folder in the form that `JournalIngest.load` reads, to the microsecond."""
-    updates.select(encode(F.struct(*updates.columns))).write.text(path)
+    updates.write.options(**ISO_TIMES).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdure.functions.lifecycle import spends_attempt
-from perdure.operators.journal import operations
+from perdure.functions.lifecycle import spends_attempt, status_of
 from perdure.sources.ledger import Ledger, StateTable
 from perdure.sources.schemas import OPERATION_KEY, UPDATE_KEY
 
@@ -26,26 +25,21 @@ class OperationStore:
     def apply(self, updates: DataFrame, load_no: int) -> None:
         label = f"load-{load_no}"
         keys = updates.select(*OPERATION_KEY, "seq", "ts", spends_attempt().alias("is_failed"))
-        counts = (
-            self._applied.rows_of(self._applied.append_new(keys, UPDATE_KEY, label, near="ts"))
-            .groupBy(*OPERATION_KEY)
-            .agg(F.count("*").alias("update_count"), F.count_if("is_failed").alias("failed_attempts"))
+        # Only updates that were never applied add to the counts; a copy cannot change the other values.
+        counts = self._applied.rows_of(self._applied.append_new(keys, UPDATE_KEY, label, near="ts")).selectExpr(
+            *OPERATION_KEY, "1L AS update_count", "if(is_failed, 1L, 0L) AS failed_attempts"
         )
-        result = F.expr("max(struct(seq, payload)) FILTER (WHERE payload IS NOT NULL)")
-        changes = (
-            operations(updates, result=result)
-            .selectExpr(
-                *OPERATION_KEY,
-                "struct(first_seq AS seq, started_at) AS first",
-                "struct(last_seq AS seq, status) AS last",
-                "result",
-                f"{load_no:d} AS last_load",
-            )
-            .join(counts, list(OPERATION_KEY), "left")
+        states = updates.withColumn("status", status_of()).selectExpr(
+            *OPERATION_KEY,
+            "struct(seq, ts AS started_at) AS first",
+            "struct(seq, status) AS last",
+            "if(payload IS NULL, NULL, struct(seq, payload)) AS result",
+            f"{load_no:d} AS last_load",
         )
+        parts = states.unionByName(counts, allowMissingColumns=True)
         if not self._states.is_empty:
-            changes = _merge(changes.unionByName(self._states.rows_for(updates)))
-        self._states.upsert(changes, label)
+            parts = parts.unionByName(self._states.rows_for(updates))
+        self._states.upsert(_merge(parts), label)
 
     def read(self) -> DataFrame:
         return self._states.read().selectExpr(
