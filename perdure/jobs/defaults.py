@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from perdure.functions.backoff import DEFAULT_CONDITION_WAIT, DEFAULT_POLLING, DEFAULT_RETRY, Jitter
 
 AS_OF = datetime(2026, 3, 15, tzinfo=UTC)
-# Handlers run, and are then resumed, at these times.
+# Orders are run at the first of these times, and resumed at the second.
 RUN_TIMES = (datetime(2026, 3, 8, tzinfo=UTC), AS_OF)
 # The journal is cut into loads at these arrival times.
 LOAD_CUTS = (datetime(2026, 3, 6, tzinfo=UTC), datetime(2026, 3, 11, tzinfo=UTC))

@@ -56,11 +56,21 @@ def _readable_input() -> Column:
     return require(F.col("decode_status") == "DECODED", "BadInput", F.col("decode_error"))
 
 
-def _run_at(runner: HandlerRunner, executions: DataFrame, times: Sequence[datetime], **answers: DataFrame) -> DataFrame:
-    """Run the executions that have started by each earlier time, and at the last time all of them."""
+def _run_at(
+    runner: HandlerRunner,
+    times: Sequence[datetime],
+    executions: DataFrame,
+    signals: DataFrame | None = None,
+    responses: DataFrame | None = None,
+) -> DataFrame:
+    """Run at each earlier time with what had happened by then, and at the last time with everything."""
     for now in times[:-1]:
-        runner.run(executions.where(F.col("started_at") <= instant(now)), now, **answers)
-    return runner.run(executions, times[-1], **answers)
+        runner.run(_until(now, executions, "started_at"), now, _until(now, signals, "ts"), _until(now, responses, "end.ts"))
+    return runner.run(executions, times[-1], signals, responses)
+
+
+def _until(now: datetime, rows: DataFrame | None, time: str) -> DataFrame | None:
+    return None if rows is None else rows.where(F.col(time) <= instant(now))
 
 
 def input_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,7 +126,7 @@ def order_handler_run(
     """Fulfil every order as far as the clock allows, resuming the suspended ones at each later time."""
     runner = HandlerRunner(spark, fulfil_order, job_folder(spark, "orders", out_dir))
     orders = _decoded(Export(spark, data_dir), "order-fulfil", ORDER_TERMS)
-    return _run_at(runner, orders, run_times).selectExpr(
+    return _run_at(runner, run_times, orders).selectExpr(
         "execution_id", "status", "failed_call AS failed_step", "output.units", "output.total_cents", "output.wake_at"
     )
 
@@ -259,7 +269,7 @@ def user_handler_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_times: Sequence[datetime] = RUN_TIMES,
+    run_times: Sequence[datetime] = (AS_OF,),
     handler: Handler = release_subject,
     input_schema: str = RELEASE_REQUEST,
 ) -> DataFrame:
@@ -281,8 +291,8 @@ def user_handler_run(
         .join(created_callbacks(updates, ["execution_id"]), "execution_id", "left")
         .join(calls, "execution_id", "left")
     )
-    answers = {"signals": export["callback_signals"], "responses": materialize(callee_responses(executions, updates))}
+    responses = materialize(callee_responses(executions, updates))
     runner = HandlerRunner(spark, handler, job_folder(spark, "handler", out_dir))
-    return _run_at(runner, inputs, run_times, **answers).select(
+    return _run_at(runner, run_times, inputs, export["callback_signals"], responses).select(
         "execution_id", "status", "failed_call", "error.error_type", "wake_at", "output.*"
     )

@@ -50,7 +50,8 @@ class HandlerRunner:
         """Start or resume executions, until each has ended or waits for something after `now`.
 
         `executions` has `execution_id`, `started_at`, and whatever columns the handler reads. `signals`
-        answer callbacks, and `responses`, as `callee_responses` gives them, answer invokes.
+        answer callbacks, and `responses`, as `callee_responses` gives them, answer invokes. Both hold all
+        that has been received so far.
         """
         if not self._outputs.is_empty:
             ended = self._outputs.rows_for(executions).where("status != 'PENDING'")

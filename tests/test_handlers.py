@@ -104,11 +104,8 @@ def test_a_callback_waits_for_signals_that_come_in_a_later_run(spark, tmp_path):
         ],
     )
     runner = HandlerRunner(spark, handler, str(tmp_path))
-    assert values(runner.run(executions(1, 2, 3), at(40), signals), "execution_id", "status") == [
-        (1, "PENDING"),
-        (2, "FAILED"),
-        (3, "PENDING"),
-    ]
+    outputs = runner.run(executions(1, 2, 3), at(40), signals.where(F.col("ts") <= at(40)))
+    assert values(outputs, "execution_id", "status") == [(1, "PENDING"), (2, "FAILED"), (3, "PENDING")]
     outputs = runner.run(executions(1, 2, 3), at(80), signals)
     assert values(outputs, "execution_id", "output.answer", "error.error_type") == [
         (1, "yes", None),
