@@ -46,7 +46,7 @@ def _nearest_whole(number: Column) -> Column:
 
 @dataclass(frozen=True, kw_only=True)
 class Backoff(ABC):
-    """A limit on attempts and a delay, in whole seconds, after each of them."""
+    """A limit on attempts and a delay, in whole seconds, after each. Subclass it for a schedule of your own."""
 
     max_attempts: int
     jitter: Jitter = Jitter.NONE
@@ -55,12 +55,12 @@ class Backoff(ABC):
         check_count("max_attempts", self.max_attempts)
 
     @abstractmethod
-    def _base_seconds(self, attempt: Column) -> Column:
+    def base_seconds(self, attempt: Column) -> Column:
         """The capped delay before jitter."""
 
     def seconds(self, attempt: Column, fraction: Column | None = None) -> Column:
         """The delay after attempt n, from 1, whatever the limit. It is never under a second."""
-        spread = self.jitter.spread(self._base_seconds(attempt), fraction)
+        spread = self.jitter.spread(self.base_seconds(attempt), fraction)
         return F.greatest(_nearest_whole(spread), F.lit(1))
 
     def delay(self, attempt: Column, fraction: Column | None = None) -> Column:
@@ -81,7 +81,7 @@ class Exponential(Backoff):
         if not self.rate > 0:
             raise ValueError(f"rate must be positive, not {self.rate}")
 
-    def _base_seconds(self, attempt: Column) -> Column:
+    def base_seconds(self, attempt: Column) -> Column:
         return F.least(self.initial_seconds * F.pow(float(self.rate), attempt - 1), F.lit(self.max_seconds))
 
 
@@ -107,7 +107,7 @@ class Linear(Backoff):
         check_seconds("increment_seconds", self.increment_seconds)
         check_seconds("max_seconds", self.max_seconds)
 
-    def _base_seconds(self, attempt: Column) -> Column:
+    def base_seconds(self, attempt: Column) -> Column:
         grown = self.initial_seconds + float(self.increment_seconds) * (attempt - 1)
         return F.least(grown, F.lit(self.max_seconds))
 
@@ -120,7 +120,7 @@ class Fixed(Backoff):
         super().__post_init__()
         check_seconds("delay_seconds", self.delay_seconds)
 
-    def _base_seconds(self, attempt: Column) -> Column:
+    def base_seconds(self, attempt: Column) -> Column:
         return F.lit(self.delay_seconds)
 
 

@@ -24,6 +24,11 @@ def flatten_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     return contexts.flatten(operations(Export(spark, data_dir)["operation_updates"]))
 
 
+def context_result_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild, item by item, the results of map and parallel calls that left them out of the journal."""
+    return contexts.rebuilt_results(operations(Export(spark, data_dir)["operation_updates"]))
+
+
 def failure_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each failed execution down to the operation where its failure began."""
     updates = Export(spark, data_dir)["operation_updates"]

@@ -1,4 +1,4 @@
-"""Jobs that judge bulk map and parallel calls by what their workers have reported."""
+"""Jobs that settle bulk map and parallel calls by what their workers have reported."""
 
 from __future__ import annotations
 

@@ -41,7 +41,9 @@ def operation_state_upsert(
     return store.read()
 
 
-def due_work_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def due_work_sweep(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Wake the retries and waits that are due, by appending to the job's own copy of the journal."""
     updates = Export(spark, data_dir)["operation_updates"]
     own_copy = Ledger(spark, f"{job_folder(spark, 'sweep', out_dir)}/journal", base=updates)
@@ -99,7 +101,9 @@ def checkpoint_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     batches = batching.pack_batches(sized, ["execution_id", "invocation_id"])
-    return batches.withColumn("item_count", F.col("item_count").cast("int")).withColumnRenamed("item_count", "update_count")
+    return batches.withColumn("item_count", F.col("item_count").cast("int")).withColumnRenamed(
+        "item_count", "update_count"
+    )
 
 
 def execution_summary(spark: SparkSession, data_dir: str) -> DataFrame:

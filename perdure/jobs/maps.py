@@ -48,7 +48,9 @@ def map_run_early_stop(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Price each fan-out's items in input order, and stop spending work once its own limits decide it."""
     export = Export(spark, data_dir)
     run = EarlyStoppingMap(spark, job_folder(spark, "early-stop", out_dir)).run(
-        export["fanouts"].select("fanout_id", *THRESHOLDS), export["fanout_items"], price_item, CompletionRule.from_columns()
+        export["fanouts"].select(
+            "fanout_id", *THRESHOLDS
+        ), export["fanout_items"], price_item, CompletionRule.from_columns()
     )
     amounts = run.outcomes.groupBy("fanout_id").agg(F.sum("value").alias("amount"))
     return run.decisions.join(amounts, "fanout_id", "left").selectExpr(
@@ -96,7 +98,9 @@ def parallel_branches_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     quantity = price(F.col("quantity"), F.lit(1))
     all_priced = (F.count("*") > 0) & (F.count("unit_cents") == F.count("*"))
     branches = {
-        "units": outcome(F.zeroifnull(F.sum(quantity["value"])), require(F.count(quantity["error"]) == 0, "BadQuantity")),
+        "units": outcome(
+            F.zeroifnull(F.sum(quantity["value"])), require(F.count(quantity["error"]) == 0, "BadQuantity")
+        ),
         "mean_cents": outcome(F.avg("unit_cents"), require(all_priced, "NoPrice")),
         "skus": outcome(F.sort_array(F.collect_set("sku"))),
     }

@@ -21,7 +21,9 @@ def retry_success_model(
     """Predict how likely a failed step's next attempt is to succeed, so hopeless retries can be dropped."""
     examples = materialize(tuning.retry_examples(Export(spark, data_dir)["operation_updates"]))
     is_earlier = F.col("ts") < instant(training_end)
-    model = publish(tuning.fit_recovery_model(examples.where(is_earlier)), f"{job_folder(spark, 'retry-model', out_dir)}/model")
+    model = publish(
+        tuning.fit_recovery_model(examples.where(is_earlier)), f"{job_folder(spark, 'retry-model', out_dir)}/model"
+    )
     scored = tuning.predict_recovery(examples.where(~is_earlier), model)
     return scored.select("execution_id", "seq", "op_id", "error_type", "recovered", "probability")
 
@@ -33,5 +35,7 @@ def callback_timeout_model(
     export = Export(spark, data_dir)
     examples = materialize(tuning.answer_examples(export["operation_updates"], export["callback_signals"]))
     is_earlier = F.col("created_at") < instant(training_end)
-    model = publish(tuning.fit_timeout_model(examples.where(is_earlier)), f"{job_folder(spark, 'timeout-model', out_dir)}/model")
+    model = publish(
+        tuning.fit_timeout_model(examples.where(is_earlier)), f"{job_folder(spark, 'timeout-model', out_dir)}/model"
+    )
     return tuning.suggest_timeouts(examples.where(~is_earlier), model).drop("created_at")

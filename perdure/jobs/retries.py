@@ -62,14 +62,21 @@ def full_progress() -> Condition:
         problem = reading["error_type"]
         return outcome(progress + F.zeroifnull(reading["gained"]), require(problem.isNull(), problem))
 
-    return Condition(F.lit(0).cast("bigint"), add_gain, lambda progress: progress >= FULL_PROGRESS, STEADY_CONDITION_WAIT)
+    return Condition(
+        F.lit(0).cast("bigint"), add_gain, lambda progress: progress >= FULL_PROGRESS, STEADY_CONDITION_WAIT
+    )
 
 
 def poll_until_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Carry each watch's progress through its checks, until it is done, a check fails or attempts run out."""
     journal = Ledger(spark, f"{job_folder(spark, 'watches', out_dir)}/journal")
     return poll_until(Export(spark, data_dir)["poll_readings"], full_progress(), journal).selectExpr(
-        "watch_id", "status", "attempt AS attempts", "state AS progress", "checked_at AS last_check_at", "error.error_type"
+        "watch_id",
+        "status",
+        "attempt AS attempts",
+        "state AS progress",
+        "checked_at AS last_check_at",
+        "error.error_type",
     )
 
 

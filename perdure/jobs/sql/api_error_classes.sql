@@ -1,5 +1,6 @@
 SELECT invocation_id,
-       CASE WHEN regexp_full_match(error_type, 'KMS(AccessDenied|Disabled|InvalidState|NotFound)Exception') THEN 'KEY_ERROR'
+       CASE WHEN regexp_full_match(error_type, 'KMS(AccessDenied|Disabled|InvalidState|NotFound)Exception')
+            THEN 'KEY_ERROR'
             WHEN http_status = 429 OR http_status < 400 OR http_status > 499 THEN 'TRANSIENT'
             WHEN error_type = 'InvalidParameterValueException' AND error_message LIKE 'Invalid Checkpoint Token%'
                 THEN 'STALE_TOKEN'

@@ -6,7 +6,8 @@ WITH numbered AS (
 )
 SELECT execution_id, op_id, attempt::INT AS attempt,
        arg_min(coalesce(op_name, lower(sub_type), 'step') || ' attempt ' || attempt, seq) AS span_name,
-       arg_min(ts, seq) FILTER (op_action = 'START') AS started_at, arg_min(ts, seq) FILTER (op_action != 'START') AS ended_at,
+       arg_min(ts, seq) FILTER (op_action = 'START') AS started_at,
+       arg_min(ts, seq) FILTER (op_action != 'START') AS ended_at,
        arg_min(verdict, seq) FILTER (op_action != 'START') AS outcome,
        arg_min_null(error_type, seq) FILTER (op_action != 'START') AS error_type
 FROM numbered GROUP BY ALL

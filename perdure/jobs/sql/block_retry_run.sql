@@ -5,7 +5,8 @@ WITH tried AS (
     LEFT JOIN fanout_items i ON i.fanout_id = f.fanout_id AND len(faults) >= attempt
     GROUP BY ALL
 )
-SELECT fanout_id, attempt, CASE WHEN failed_items = 0 THEN 'SUCCEEDED' WHEN attempt < 3 THEN 'RETRIED' ELSE 'FAILED' END AS outcome,
+SELECT fanout_id, attempt,
+       CASE WHEN failed_items = 0 THEN 'SUCCEEDED' WHEN attempt < 3 THEN 'RETRIED' ELSE 'FAILED' END AS outcome,
        failed_items, error_type,
        if(outcome = 'RETRIED', coalesce(fanout_name, 'retry') || '-backoff-' || attempt, NULL) AS wait_name,
        if(outcome = 'RETRIED', 2, NULL) AS wait_seconds

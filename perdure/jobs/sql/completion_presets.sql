@@ -8,6 +8,8 @@ SELECT fanout_id, preset,
                 THEN 'FAILURE_TOLERANCE_EXCEEDED'
             WHEN completion_no = total THEN 'ALL_COMPLETED' ELSE 'PENDING' END AS reason,
        successes AS succeeded, failures AS failed, if(reason = 'PENDING', NULL, completed_at) AS decided_at
-FROM (SELECT *, unnest(['first_successful', 'all_successful', 'quarter_tolerated', 'all_completed']) AS preset FROM progress)
+FROM (SELECT *, unnest(['first_successful', 'all_successful', 'quarter_tolerated', 'all_completed']) AS preset
+    FROM progress)
 QUALIFY row_number() OVER (
-    PARTITION BY fanout_id, preset ORDER BY reason = 'PENDING', if(reason = 'PENDING', -completion_no, completion_no)) = 1
+    PARTITION BY fanout_id, preset ORDER BY reason = 'PENDING',
+    if(reason = 'PENDING', -completion_no, completion_no)) = 1

@@ -5,7 +5,8 @@ WITH counts AS (
            count(*) FILTER (op_type != 'EXECUTION' AND NOT terminal) AS unfinished
     FROM operations GROUP BY ALL
 )
-SELECT counts.*, CASE WHEN seq IS NULL THEN 'PENDING' WHEN op_action = 'SUCCEED' THEN 'SUCCEEDED' ELSE 'FAILED' END AS status,
+SELECT counts.*, CASE WHEN seq IS NULL THEN 'PENDING' WHEN op_action = 'SUCCEED' THEN 'SUCCEEDED'
+            ELSE 'FAILED' END AS status,
        if(op_action = 'SUCCEED', payload, NULL) AS payload, if(op_action = 'SUCCEED', NULL, error_type) AS error_type
 FROM counts LEFT JOIN (SELECT * FROM updates WHERE op_type = 'EXECUTION' AND terminal) USING (execution_id)
 QUALIFY row_number() OVER (PARTITION BY execution_id ORDER BY seq DESC) = 1

@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT execution_id, op_id, parent_id, sub_type IN ('MapIteration', 'ParallelBranch', 'WithRetry') IS TRUE AS is_virtual
+    SELECT execution_id, op_id, parent_id,
+           sub_type IN ('MapIteration', 'ParallelBranch', 'WithRetry') IS TRUE AS is_virtual
     FROM operations
 ), walk AS (
     SELECT execution_id, op_id, parent_id, []::VARCHAR[] AS passed FROM links WHERE NOT is_virtual

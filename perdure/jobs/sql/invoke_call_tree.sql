@@ -5,7 +5,8 @@ WITH RECURSIVE tree AS (
     SELECT e.execution_id, list_append(chain, e.execution_id)
     FROM executions e JOIN tree t ON e.caller_execution_id = t.execution_id
 ), members AS (
-    SELECT unnest(chain) AS execution_id, (SELECT count(*) FROM invocations i WHERE i.execution_id = t.execution_id) AS runs
+    SELECT unnest(chain) AS execution_id,
+           (SELECT count(*) FROM invocations i WHERE i.execution_id = t.execution_id) AS runs
     FROM tree t
 ), sizes AS (
     SELECT execution_id, count(*) AS tree_executions, sum(runs)::BIGINT AS tree_invocations FROM members GROUP BY ALL

@@ -8,5 +8,6 @@ SELECT execution_id, op_id, status,
             WHEN sub_type = 'MapIteration' THEN 'MAP_ITERATION_FAILED'
             WHEN sub_type = 'ParallelBranch' THEN 'PARALLEL_BRANCH_FAILED'
             WHEN sub_type = 'WaitForCallback' THEN 'WAIT_FOR_CALLBACK_FAILED' ELSE 'CHILD_FAILED' END AS outcome,
-       if(outcome = status, NULL, error_type) AS error_type, if(outcome = status, NULL, error.error_message) AS error_message
+       if(outcome = status, NULL, error_type) AS error_type,
+       if(outcome = status, NULL, error.error_message) AS error_message
 FROM operations WHERE terminal AND op_type != 'EXECUTION'

@@ -11,7 +11,7 @@ WITH orders AS (
     SELECT execution_id, bool_and(typed) AS typed, bool_and(coalesce(qty >= 1, false)) AS counted,
            bool_and(coalesce(cents >= 0, false)) AS priced, sum(qty) AS quantity, sum(qty::BIGINT * cents) AS cents
     FROM order_lines GROUP BY ALL
-), judged AS (
+), assessed AS (
     SELECT *, CASE
         WHEN input IS NULL OR NOT typed OR json_type(input, '$.lines') NOT IN ('ARRAY', 'NULL')
              OR json_type(input, '$.paymentMethod') NOT IN ('VARCHAR', 'NULL') THEN 'input'
@@ -20,7 +20,8 @@ WITH orders AS (
     FROM orders LEFT JOIN sums USING (execution_id)
 )
 SELECT execution_id,
-       CASE WHEN failed_step IS NOT NULL THEN 'FAILED' WHEN wake <= (FROM clock) THEN 'SUCCEEDED' ELSE 'PENDING' END AS status,
+       CASE WHEN failed_step IS NOT NULL THEN 'FAILED' WHEN wake <= (FROM clock) THEN 'SUCCEEDED'
+            ELSE 'PENDING' END AS status,
        failed_step, if(failed_step IN ('input', 'reserve'), NULL, quantity::BIGINT) AS units,
        if(failed_step IS NULL, cents::BIGINT, NULL) AS total_cents, if(failed_step IS NULL, wake, NULL) AS wake_at
-FROM judged
+FROM assessed

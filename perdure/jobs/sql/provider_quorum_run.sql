@@ -13,7 +13,8 @@ WITH asked AS (
     FROM (SELECT *, unnest(range(len(providers) + 1)) AS n FROM asked)
 )
 SELECT execution_id,
-       CASE is_succeeded WHEN true THEN 'CUSTOM_COMPLETION_SUCCEEDED' WHEN false THEN 'CUSTOM_COMPLETION_FAILED' END AS reason,
+       CASE is_succeeded WHEN true THEN 'CUSTOM_COMPLETION_SUCCEEDED'
+            WHEN false THEN 'CUSTOM_COMPLETION_FAILED' END AS reason,
        is_succeeded, list_transform(good, lambda p: 'response:' || p) AS responses,
        (n - len(good))::INT AS failed, (len(providers) - n)::INT AS skipped
 FROM prefixes WHERE is_succeeded IS NOT NULL OR n = len(providers)

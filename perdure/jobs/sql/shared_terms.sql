@@ -103,7 +103,8 @@ callback_turns AS (
 ),
 -- Each callback as created, and after every signal that it accepts.
 accepted AS (
-    SELECT execution_id, op_id, expires_at, patience, 0::BIGINT AS turn, least(expires_at, created_at + patience) AS deadline,
+    SELECT execution_id, op_id, expires_at, patience, 0::BIGINT AS turn,
+           least(expires_at, created_at + patience) AS deadline,
            'HEARTBEAT' AS kind, NULL::BIGINT AS signal_id, created_at AS ts, NULL::VARCHAR AS payload
     FROM callbacks
     UNION ALL

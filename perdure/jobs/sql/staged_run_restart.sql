@@ -1,7 +1,8 @@
 WITH stages(stage_name, op_id, first_run, row_count) AS (
     SELECT 'load', sha256('1'), 1, count(*) FROM items
     UNION ALL SELECT 'valid', sha256(sha256('2') || '-1'), 1, count(amount) FROM items
-    UNION ALL SELECT 'totals', sha256(sha256('2') || '-2'), 2, count(DISTINCT fanout_id) FROM items WHERE problem IS NULL
+    UNION ALL SELECT 'totals', sha256(sha256('2') || '-2'), 2, count(DISTINCT fanout_id)
+    FROM items WHERE problem IS NULL
     UNION ALL SELECT 'publish', sha256('3'), 2, count(DISTINCT fanout_id)
               FROM items JOIN fanouts USING (fanout_id) WHERE problem IS NULL
 )

@@ -4,5 +4,6 @@ WITH changes AS (
     QUALIFY old_status IS DISTINCT FROM status
 )
 SELECT execution_id, seq, op_id, old_status, status AS new_status,
-       epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY execution_id, op_id ORDER BY seq)) AS held_micros, after_terminal
+       epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY execution_id, op_id ORDER BY seq)) AS held_micros,
+       after_terminal
 FROM changes

@@ -2,7 +2,8 @@ WITH firstborn AS (
     SELECT * FROM operations
     QUALIFY row_number() OVER (PARTITION BY execution_id, parent_id, op_type ORDER BY first_seq) = 1
 ), starts AS (
-    SELECT execution_id, op_id, callback_id, ts AS created_at, count(*) OVER (PARTITION BY execution_id, op_id) AS starts,
+    SELECT execution_id, op_id, callback_id, ts AS created_at,
+           count(*) OVER (PARTITION BY execution_id, op_id) AS starts,
            if(timeout_seconds >= 1, ts + to_seconds(timeout_seconds), TIMESTAMPTZ 'infinity') AS deadline
     FROM updates WHERE op_action = 'START'
     QUALIFY row_number() OVER (PARTITION BY execution_id, op_id ORDER BY seq) = 1

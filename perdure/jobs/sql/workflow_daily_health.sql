@@ -7,7 +7,8 @@ WITH closings AS (
 ), ends AS (
     SELECT * FROM closings QUALIFY row_number() OVER (PARTITION BY execution_id ORDER BY source, n DESC) = 1
 ), runs AS (
-    SELECT execution_id, count(*) AS runs, sum(epoch_us(ended_at) - epoch_us(started_at)) AS busy FROM invocations GROUP BY ALL
+    SELECT execution_id, count(*) AS runs, sum(epoch_us(ended_at) - epoch_us(started_at)) AS busy
+    FROM invocations GROUP BY ALL
 )
 SELECT workflow, revision, (started_at AT TIME ZONE 'UTC')::DATE AS start_day, count(*) AS execution_count,
        count(*) FILTER (ok) AS succeeded, count(*) FILTER (NOT ok) AS failed, count(*) FILTER (ok IS NULL) AS pending,

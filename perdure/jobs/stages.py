@@ -38,7 +38,9 @@ def staged_run_restart(spark: SparkSession, data_dir: str, out_dir: str | None =
         with suppress(JobStopped):
             job.run(lambda root: publish_totals(root, export))
         visits += [(run_no, visit.name, visit.outcome, visit.op_id, visit.row_count) for visit in job.visits]
-    return spark.createDataFrame(visits, "run_no int, stage_name string, outcome string, op_id string, row_count bigint")
+    return spark.createDataFrame(
+        visits, "run_no int, stage_name string, outcome string, op_id string, row_count bigint"
+    )
 
 
 def _restart_after_death(rows: DataFrame, folder: str, semantics: Semantics, retry: Backoff) -> DataFrame:

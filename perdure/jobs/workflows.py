@@ -65,7 +65,9 @@ def _run_at(
 ) -> DataFrame:
     """Run at each earlier time with what had happened by then, and at the last time with everything."""
     for now in times[:-1]:
-        runner.run(_until(now, executions, "started_at"), now, _until(now, signals, "ts"), _until(now, responses, "end.ts"))
+        runner.run(
+            _until(now, executions, "started_at"), now, _until(now, signals, "ts"), _until(now, responses, "end.ts")
+        )
     return runner.run(executions, times[-1], signals, responses)
 
 
@@ -204,7 +206,10 @@ def _ask_provider(provider: Column) -> Column:
 
 def _quorum(progress: Progress) -> Column:
     required, limit = (
-        F.expr(f"if(decoded.{name} > 0, decoded.{name}, {DEFAULT_QUORUM})") for name in ("requiredSuccesses", "failureLimit")
+        F.expr(f"if(decoded.{name} > 0, decoded.{name}, {DEFAULT_QUORUM})") for name in (
+            "requiredSuccesses",
+            "failureLimit",
+        )
     )
     return F.when(progress.succeeded >= required, CUSTOM_SUCCEEDED).when(progress.failed >= limit, CUSTOM_FAILED)
 
@@ -221,7 +226,9 @@ def provider_quorum_run(spark: SparkSession, data_dir: str, out_dir: str | None
 
     asked = F.expr("decision.succeeded + decision.failed")
     answers = F.transform(F.slice(providers, 1, asked), _ask_provider)
-    decision = decide_in_order(providers, lambda name: _ask_provider(name)["error"].isNull(), CompletionRule(custom=_quorum))
+    decision = decide_in_order(
+        providers, lambda name: _ask_provider(name)["error"].isNull(), CompletionRule(custom=_quorum)
+    )
     return (
         requests.where(is_usable)
         .withColumn("decision", decision)
@@ -262,7 +269,11 @@ def release_subject(ctx: Context) -> dict[str, Column]:
     prepared = ctx.parallel("prepare", branches, PRESETS["all_successful"])
     is_ready = is_succeeded(prepared["reason"])
     released_at = ctx.when(is_ready, lambda ready: ready.wait("embargo", EMBARGO_SECONDS))
-    return {"labels": F.array_compact(labels["items"]["value"]), "reason": prepared["reason"], "release_at": released_at}
+    return {
+        "labels": F.array_compact(labels["items"]["value"]),
+        "reason": prepared["reason"],
+        "release_at": released_at,
+    }
 
 
 def user_handler_run(

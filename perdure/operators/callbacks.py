@@ -108,8 +108,9 @@ def _timeline(callbacks: DataFrame, signals: DataFrame, key: Sequence[str]) -> D
         F.xxhash64(*key).alias("signal_id"),
         F.explode(moments).alias("_side", "ts"),
     ).where("ts IS NOT NULL")
-    known = signals.where(F.col("kind").isin(*SIGNAL_KINDS) & F.col("callback_id").isNotNull()).distinct()
-    heard = lookup(known, callbacks.select("callback_id", "heartbeat_seconds").distinct(), "callback_id", "inner")
+    known = signals.where(F.col("kind").isin(*SIGNAL_KINDS) & F.col("callback_id").isNotNull())
+    timelines = callbacks.select("callback_id", "heartbeat_seconds").distinct()
+    heard = lookup(known, timelines, "callback_id", "inner").distinct()
     return marks.unionByName(heard.withColumn("_side", F.lit(_SIGNAL)), allowMissingColumns=True)
 
 

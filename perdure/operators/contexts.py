@@ -9,6 +9,7 @@ from perdure.functions.lifecycle import ERROR_STATUSES, is_terminal
 from perdure.operators.forest import climb
 from perdure.operators.joins import lookup
 from perdure.operators.journal import handler_calls
+from perdure.operators.ordering import position, running
 from perdure.sources.schemas import OPERATION_KEY
 from perdure.sources.storage import materialize
 
@@ -88,6 +89,30 @@ def flatten(operations: DataFrame, virtual: tuple[str, ...] = VIRTUAL_SUB_TYPES)
     )
 
 
+def rebuilt_results(operations: DataFrame) -> DataFrame:
+    """The results of the map and parallel calls that succeeded without storing theirs, one row per item.
+
+    Items are the call's iterations or branches, indexed from 0 in the order in which they began. One that
+    never ended was SKIPPED, and one that `needs_rebuild` did not store its own result either.
+    """
+    is_emptied = "sub_type IN ('Map', 'Parallel') AND status = 'SUCCEEDED' AND replay_children"
+    is_item = "sub_type IN ('MapIteration', 'ParallelBranch')"
+    relevant = materialize(operations.where(f"({is_emptied}) OR {is_item}"))
+    emptied = relevant.where(is_emptied).selectExpr("execution_id", "op_id AS parent_id")
+    items = lookup(relevant.where(is_item), emptied, emptied.columns, "left_semi")
+    numbered = running(items, emptied.columns, ["first_seq"], turn=position())
+    return numbered.withColumn("is_over", is_terminal()).selectExpr(
+        "execution_id",
+        "parent_id AS context_id",
+        "turn - 1 AS idx",
+        "op_id",
+        "CASE WHEN status = 'SUCCEEDED' THEN status WHEN is_over THEN 'FAILED' ELSE 'SKIPPED' END AS status",
+        "CASE WHEN status = 'SUCCEEDED' AND replay_children IS NOT TRUE THEN payload END AS payload",
+        "CASE WHEN is_over AND status != 'SUCCEEDED' THEN error_type END AS error_type",
+        "status = 'SUCCEEDED' AND replay_children IS TRUE AS needs_rebuild",
+    )
+
+
 def root_causes(operations: DataFrame) -> DataFrame:
     """Where each execution's failure began: from the root, always down to the child that failed last."""
     details = F.struct("op_id", "op_name", "op_type", "error_type")

@@ -22,7 +22,6 @@ from perdure.functions.lifecycle import (
     status_of,
 )
 from perdure.functions.times import plus_seconds
-from perdure.operators.joins import lookup
 from perdure.sources.schemas import OPERATION_KEY
 
 _LATEST_FIELDS = (

@@ -129,6 +129,10 @@ class EarlyStoppingMap:
 
         decisions = self._decisions.read().where(~is_open)
         if self._outcomes.is_empty:
-            return MapRun(decisions, _apply(items.limit(0).withColumn("idx", F.lit(0).cast("bigint")), items.columns, task))
+            return MapRun(
+                decisions, _apply(items.limit(0).withColumn("idx", F.lit(0).cast("bigint")), items.columns, task)
+            )
         cuts = decisions.select("fanout_id", progress.completed.alias("_cut"))
-        return MapRun(decisions, lookup(self._outcomes.read(), cuts, "fanout_id", "inner").where("idx < _cut").drop("_cut"))
+        return MapRun(
+            decisions, lookup(self._outcomes.read(), cuts, "fanout_id", "inner").where("idx < _cut").drop("_cut")
+        )

@@ -25,7 +25,9 @@ def any_error(_error: Column) -> Column:
     return F.lit(True)
 
 
-def retry_delay(error: Column, attempt: Column, strategy: Backoff, retry_if: ErrorTest, *identity: Column | str) -> Column:
+def retry_delay(
+    error: Column, attempt: Column, strategy: Backoff, retry_if: ErrorTest, *identity: Column | str
+) -> Column:
     """The delay before the next attempt; null after a success, a fatal error or the last attempt."""
     return F.when(error.isNotNull() & retry_if(error), strategy.delay(attempt, jitter_fraction(*identity, attempt)))
 
@@ -36,7 +38,9 @@ def backoff_name(block_name: Column, attempt: int) -> Column:
 
 
 def _attempt_status() -> Column:
-    return F.expr("CASE WHEN error IS NULL THEN 'SUCCEEDED' WHEN delay_seconds IS NULL THEN 'FAILED' ELSE 'RETRIED' END")
+    return F.expr(
+        "CASE WHEN error IS NULL THEN 'SUCCEEDED' WHEN delay_seconds IS NULL THEN 'FAILED' ELSE 'RETRIED' END"
+    )
 
 
 def _repeat(
@@ -85,7 +89,12 @@ def retry_items(
 
 
 def retry_blocks(
-    fanouts: DataFrame, items: DataFrame, task: Task, strategy: Backoff, journal: Ledger, retry_if: ErrorTest = any_error
+    fanouts: DataFrame,
+    items: DataFrame,
+    task: Task,
+    strategy: Backoff,
+    journal: Ledger,
+    retry_if: ErrorTest = any_error,
 ) -> DataFrame:
     """Call `task(item, attempt)` for all of a fan-out's items, and again for all of them if any fails.
 

@@ -21,7 +21,7 @@ from perdure.plans.context import Context
 from perdure.plans.lane import Call, Lane, World, journal_entries, quoted, stored_calls, update
 from perdure.sources.ledger import Commit, Ledger, StateTable
 from perdure.sources.schemas import ERROR, JOURNAL
-from perdure.sources.storage import materialize
+from perdure.sources.storage import materialize, scratch_scope
 
 Handler = Callable[[Context], Mapping[str, Column]]
 
@@ -57,9 +57,13 @@ class HandlerRunner:
             ended = self._outputs.rows_for(executions).where("status != 'PENDING'")
             executions = executions.join(ended, "execution_id", "left_anti")
         runnable = executions
-        while (outputs := self._pass(runnable, now, signals, responses)).metrics["runnable"]:
-            runnable = executions.join(self._outputs.rows_of(outputs).where(_can_go_on(now)), "execution_id", "left_semi")
-        return self.outputs()
+        while True:
+            with scratch_scope(executions.sparkSession):
+                stored = self._pass(runnable, now, signals, responses)
+            if not stored.metrics["runnable"]:
+                return self.outputs()
+            awake = self._outputs.rows_of(stored).where(_can_go_on(now))
+            runnable = executions.join(awake, "execution_id", "left_semi")
 
     def outputs(self) -> DataFrame:
         """One row per execution that has run.
@@ -70,7 +74,9 @@ class HandlerRunner:
         """
         return self._outputs.read()
 
-    def _pass(self, executions: DataFrame, now: datetime, signals: DataFrame | None, responses: DataFrame | None) -> Commit:
+    def _pass(
+        self, executions: DataFrame, now: datetime, signals: DataFrame | None, responses: DataFrame | None
+    ) -> Commit:
         history = stored = None
         if not self.journal.is_empty:
             executions = materialize(executions)
@@ -84,7 +90,9 @@ class HandlerRunner:
         execution.begin()
         returned = F.struct(*(value.alias(name) for name, value in self.handler(Context(lane)).items()))
         output, payload = lane.let(returned, encode(returned))
-        end = update("if(_halt IS NULL, 'SUCCEED', 'FAIL')", payload=f"if(_halt IS NULL, {payload}, NULL)", error="_halt.error")
+        end = update(
+            "if(_halt IS NULL, 'SUCCEED', 'FAIL')", payload=f"if(_halt IS NULL, {payload}, NULL)", error="_halt.error"
+        )
         execution.log(f"NOT {execution.is_over} AND _halt.kind IS DISTINCT FROM 'SUSPENDED'", end)
 
         done = materialize(lane.rows.selectExpr(*lane.KEY, "_place", "_log", "_halt", f"{output} AS output"))

@@ -85,7 +85,9 @@ class StagedJob:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, stop_after: str | None = None, sleep: Callable[[float], None] = time.sleep
+        self, spark: SparkSession, folder: str, stop_after: str | None = None, sleep: Callable[
+            [float], None
+        ] = time.sleep
     ):
         self.spark = spark
         self.folder = folder

@@ -41,7 +41,9 @@ class JournalIngest:
 
     def load(self, path: str) -> None:
         lines = materialize(
-            read_json_lines(self.spark, path).select("unreadable", "update.*").withColumn("violations", update_violations())
+            read_json_lines(self.spark, path).select("unreadable", "update.*").withColumn(
+                "violations", update_violations()
+            )
         )
         updates = lines.where("unreadable IS NULL").drop("unreadable")
         self.journal.append_new(updates.where("size(violations) = 0").drop("violations"), UPDATE_KEY, near="ts")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -19,16 +19,19 @@ from pyspark.sql.types import StructType
 from perdure.operators.joins import lookup, within_range
 from perdure.sources.storage import Folder, write_table
 
+# How many of the newest commits are merged at a time.
+_MERGE_WIDTH = 16
+
 
 @dataclass(frozen=True)
 class Commit:
-    """The record of one finished write."""
+    """The record of one finished write. It stands in for the last `replaces` live commits before it."""
 
     label: str | None
     part: str
     schema: dict[str, Any]
     metrics: dict[str, Any]
-    is_snapshot: bool
+    replaces: int
 
     @property
     def row_count(self) -> int:
@@ -39,28 +42,34 @@ class Ledger:
     """An append-only table made of all-or-nothing commits.
 
     With `base`, the ledger is a private copy of that table which costs nothing to make: it reads as
-    the base followed by its own commits, and the base is never written to.
+    the base followed by its own commits, and the base is never written to. Small commits are merged as
+    they pile up, so a read opens few folders; `condense` may drop the rows that a merge makes obsolete.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, base: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        base: DataFrame | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.folder = folder
+        self.commits: list[Commit] = []
+        self.live_commits: list[Commit] = []
         self._base = base
-        self._log = Folder(spark, f"{folder}/commits")
-        self.commits = [Commit(**json.loads(self._log.read_text(name))) for name in self._log.names()]
+        self._condense = condense
+        self._records = Folder(spark, f"{folder}/commits")
+        for name in self._records.names():
+            self._remember(Commit(**json.loads(self._records.read_text(name))))
 
     @property
     def is_empty(self) -> bool:
-        return self._base is None and not any(commit.row_count for commit in self.commits)
+        return self._base is None and not any(commit.row_count for commit in self.live_commits)
 
     def find(self, label: str) -> Commit | None:
         return next((commit for commit in reversed(self.commits) if commit.label == label), None)
 
-    def live_commits(self) -> list[Commit]:
-        """The latest snapshot and the commits after it."""
-        start = max((i for i, commit in enumerate(self.commits) if commit.is_snapshot), default=0)
-        return self.commits[start:]
-
     def rows_of(self, *commits: Commit) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(commits[-1].schema))
         return reader.parquet(*(f"{self.folder}/{commit.part}" for commit in commits))
@@ -71,9 +80,8 @@ class Ledger:
             if self._base is None:
                 raise FileNotFoundError(f"nothing has been committed to {self.folder}")
             return self._base
-        live = self.live_commits()
-        own = self.rows_of(*live)
-        return own if self._base is None or live[0].is_snapshot else self._base.unionByName(own)
+        own = self.rows_of(*self.live_commits)
+        return own if self._base is None else self._base.unionByName(own)
 
     def rows_sharing(self, key: Sequence[str], commit: Commit) -> DataFrame:
         """All rows, old and new, of the groups to which a commit has added."""
@@ -82,24 +90,20 @@ class Ledger:
             return new
         return lookup(within_range(self.read(), new, key[0]), new.select(*key).distinct(), key, "left_semi")
 
-    def append(
-        self, rows: DataFrame, label: str | None = None, *, is_snapshot: bool = False, **metrics: Column
-    ) -> Commit:
+    def append(self, rows: DataFrame, label: str | None = None, **metrics: Column) -> Commit:
         """Commit rows and record `metrics`, numeric aggregates over them.
 
-        A label is committed once: using it again computes nothing and returns the earlier commit. A
-        snapshot stands in for everything before it. Any other commit without rows leaves no record.
+        A label is committed once: using it again computes nothing and returns the earlier commit.
+        Without a label, appending no rows to an existing table leaves no record.
         """
         if label is not None and (earlier := self.find(label)):
             return earlier
-        number = len(self.commits)
-        part = f"part-{number:08d}-{uuid.uuid4().hex}"
-        _, observed = write_table(rows, f"{self.folder}/{part}", row_count=F.count("*"), **metrics)
-        commit = Commit(label, part, rows.schema.jsonValue(), observed, is_snapshot)
-        if commit.row_count or label is not None or is_snapshot or not self.commits:
-            self._log.publish(f"{number:08d}.json", json.dumps(asdict(commit)).encode())
-            self.commits.append(commit)
-        return commit
+        self._merge_small_commits()
+        return self._commit(rows, label, 0, metrics)
+
+    def replace(self, rows: DataFrame) -> Commit:
+        """Commit rows in place of all earlier commits, which readers see until this one is complete."""
+        return self._commit(rows, None, len(self.live_commits), {})
 
     def append_new(
         self, rows: DataFrame, key: Sequence[str], label: str | None = None, near: str | None = None
@@ -116,29 +120,41 @@ class Ledger:
             fresh = lookup(fresh, stored.select(*key), key, "left_anti")
         return self.append(fresh, label)
 
-    def compact(self) -> None:
-        """Rewrite many small commits as one, so that reads open fewer files."""
-        self.append(self.read(), is_snapshot=True)
+    def _merge_small_commits(self) -> None:
+        """Merge only where every row lands in a commit twice the size, so none is rewritten often."""
+        newest = self.live_commits[-_MERGE_WIDTH:]
+        sizes = [commit.row_count for commit in newest]
+        if len(newest) == _MERGE_WIDTH and 2 * max(sizes) <= sum(sizes):
+            self._commit(self._condense(self.rows_of(*newest)), None, len(newest), {})
+
+    def _commit(self, rows: DataFrame, label: str | None, replaces: int, metrics: dict[str, Column]) -> Commit:
+        number = len(self.commits)
+        part = f"part-{number:08d}-{uuid.uuid4().hex}"
+        _, observed = write_table(rows, f"{self.folder}/{part}", row_count=F.count("*"), **metrics)
+        commit = Commit(label, part, rows.schema.jsonValue(), observed, replaces)
+        if commit.row_count or label is not None or replaces or not self.commits:
+            self._records.publish(f"{number:08d}.json", json.dumps(asdict(commit)).encode())
+            self._remember(commit)
+        return commit
 
+    def _remember(self, commit: Commit) -> None:
+        self.commits.append(commit)
+        self.live_commits = [*self.live_commits[: len(self.live_commits) - commit.replaces], commit]
 
-def publish(rows: DataFrame, folder: str) -> DataFrame:
-    """Make `rows` the whole content of the ledger in `folder`, and return them as stored.
 
-    Readers see the earlier content until the new one is complete.
-    """
+def publish(rows: DataFrame, folder: str) -> DataFrame:
+    """Make `rows` the whole content of the ledger in `folder`, and return them as stored."""
     table = Ledger(rows.sparkSession, folder)
-    table.append(rows, is_snapshot=True)
-    return table.read()
+    return table.rows_of(table.replace(rows))
 
 
 class StateTable:
     """A table with one current row per key. An upsert writes only the changed rows; reads merge them."""
 
     _VERSION = "_version"
-    _COMMITS_BEFORE_SNAPSHOT = 8
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
-        self.ledger = Ledger(spark, folder)
+        self.ledger = Ledger(spark, folder, condense=self._newest)
         self.key = list(key)
 
     @property
@@ -146,34 +162,23 @@ class StateTable:
         return self.ledger.is_empty
 
     def read(self) -> DataFrame:
-        return self._newest(self.ledger.read())
+        return self._newest(self.ledger.read()).drop(self._VERSION)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in `wanted`, without merging the rest of the table."""
         nearby = within_range(self.ledger.read(), wanted, self.key[0])
-        return self._newest(nearby.join(wanted.select(self.key).distinct(), self.key, "left_semi"))
+        versions = nearby.join(wanted.select(self.key).distinct(), self.key, "left_semi")
+        return self._newest(versions).drop(self._VERSION)
 
     def rows_of(self, commit: Commit) -> DataFrame:
         return self.ledger.rows_of(commit).drop(self._VERSION)
 
     def upsert(self, rows: DataFrame, label: str | None = None, **metrics: Column) -> Commit:
         """Insert or replace rows, at most one per key. A label is applied once."""
-        self._snapshot_if_due()
-        return self.ledger.append(self._versioned(rows), label, **metrics)
-
-    def _snapshot_if_due(self) -> None:
-        """Merge once the changes outweigh the last snapshot, which keeps rewriting linear overall."""
-        live = self.ledger.live_commits()
-        if len(live) > self._COMMITS_BEFORE_SNAPSHOT:
-            if sum(commit.row_count for commit in live[1:]) >= live[0].row_count:
-                self.ledger.append(self._versioned(self.read()), is_snapshot=True)
-
-    def _versioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._VERSION, F.lit(len(self.ledger.commits)))
+        return self.ledger.append(rows.withColumn(self._VERSION, F.lit(len(self.ledger.commits))), label, **metrics)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        columns = [name for name in versions.columns if name != self._VERSION]
-        if len(self.ledger.live_commits()) == 1:
-            return versions.select(columns)
-        newest = F.max_by(F.struct(*columns), self._VERSION).alias("newest")
+        if len(self.ledger.live_commits) == 1:
+            return versions
+        newest = F.max_by(F.struct(*versions.columns), self._VERSION).alias("newest")
         return versions.groupBy(self.key).agg(newest).select("newest.*")

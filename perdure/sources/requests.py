@@ -16,6 +16,7 @@ PAGE_KEY = ("invocation_id", "marker")
 
 _PAGE = "struct<Operations: array<variant>, NextMarker: string>"
 _REQUEST = f"struct<ExecutionRef: string, InitialExecutionState: {_PAGE}>"
+_LISTING = "struct<Id: string, ExecutionDetails: struct<InputPayload: string>>"
 
 # The field that holds the result and the error, for each operation type that has them.
 _DETAILS_OF_TYPE = {
@@ -86,10 +87,9 @@ def load_requests(pages: DataFrame) -> DataFrame:
 
     A handler starts in replay when the pages hold more than the operation of the execution itself.
     """
-    listed = "transform(operations, op -> try_cast(op AS struct<Id: string, ExecutionDetails: struct<InputPayload: string>>))"
     summaries = materialize(
         parse_pages(pages)
-        .withColumn("operations", F.expr(listed))
+        .withColumn("operations", F.transform("operations", lambda operation: operation.try_cast(_LISTING)))
         .withColumn("is_bad", F.expr("NOT is_readable OR exists(operations, op -> op IS NULL)"))
         .selectExpr(
             *PAGE_KEY,

@@ -7,6 +7,9 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 from weakref import WeakKeyDictionary, WeakSet
@@ -16,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_scratch_folders: WeakKeyDictionary[SparkContext, _ScratchFolder] = WeakKeyDictionary()
+_scoped_scratch: ContextVar[_ScratchFolder | None] = ContextVar("scratch", default=None)
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
@@ -24,9 +28,10 @@ class Folder:
     """Small files in one folder of any file system that Spark is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path)
         self._jvm = spark._jvm
         self._make_path = self._jvm.org.apache.hadoop.fs.Path
-        self._path = self._make_path(str(path))
+        self._path = self._make_path(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -61,6 +66,19 @@ class Folder:
             raise FileExistsError(f"another writer has already published {target.toString()}")
 
 
+class _ScratchFolder(Folder):
+    """A new folder with a random name. These are the only folders that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, job_folder(spark, "scratch"))
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
@@ -92,16 +110,23 @@ def write_table(rows: DataFrame, path: str, **metrics: Column) -> tuple[DataFram
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new path for an intermediate table, in a folder that this application made and drops at exit."""
+    """A new path for an intermediate table. It lasts for the current `scratch_scope`, or else the application."""
     context = spark.sparkContext
-    if context not in _scratch_folders:
-        folder = job_folder(spark, "scratch")
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
-        _scratch_folders[context] = folder
-    return f"{_scratch_folders[context]}/{uuid.uuid4().hex}"
+    if _scoped_scratch.get() is None and context not in _scratch_folders:
+        _scratch_folders[context] = _ScratchFolder(spark)
+    return f"{(_scoped_scratch.get() or _scratch_folders[context]).path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables that are made in the block, for work that repeats without end."""
+    folder = _ScratchFolder(spark)
+    token = _scoped_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -119,7 +144,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, scratch_path(spark))
+        folder = _ScratchFolder(spark)
         name = f"{package.name}-{uuid.uuid4().hex}.zip"
         folder.publish(name, content.getvalue())
         spark.sparkContext.addPyFile(f"{folder.uri}/{name}")

@@ -41,7 +41,7 @@ class InvokeResponses(TimedJob):
         paired = pair_responses(touched, self.patience_seconds)
         self._settle(paired.withColumn("seen_at", F.greatest("ts", "response.ts")), delivery_no)
 
-    def _judge(self, now: Column) -> dict[str, Column]:
+    def _as_of(self, now: Column) -> dict[str, Column]:
         outcome = F.coalesce("response.status", F.when(F.col("due_at") < now, "OVERDUE"), F.lit("WAITING"))
         return {"outcome": outcome, "is_timed": outcome == "WAITING"}
 

@@ -81,7 +81,9 @@ class StatusFeed(StreamJob):
         newest = operations(batch).select(*OPERATION_KEY, "last_seq", "status")
         known = newest.limit(0) if self._statuses.is_empty else self._statuses.rows_for(batch)
         advanced = (
-            lookup(newest, known.selectExpr(*OPERATION_KEY, "last_seq AS old_seq", "status AS old_status"), OPERATION_KEY)
+            lookup(
+                newest, known.selectExpr(*OPERATION_KEY, "last_seq AS old_seq", "status AS old_status"), OPERATION_KEY
+            )
             .where("old_seq IS NULL OR last_seq > old_seq")
             .drop("old_seq")
         )

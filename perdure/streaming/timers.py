@@ -46,7 +46,7 @@ class WaitTimers(_AggregatedTimers):
             .where("due_at IS NOT NULL")
         )
 
-    def _judge(self, now: Column) -> dict[str, Column]:
+    def _as_of(self, now: Column) -> dict[str, Column]:
         due_at = F.col("due_at")
         status = F.when(F.col("cancelled_at") < due_at, "CANCELLED").when(due_at <= now, "FIRED").otherwise("WAITING")
         return {"status": status, "is_timed": status == "WAITING"}
@@ -82,7 +82,7 @@ class RetryQueue(_AggregatedTimers):
             "seen_at",
         )
 
-    def _judge(self, now: Column) -> dict[str, Column]:
+    def _as_of(self, now: Column) -> dict[str, Column]:
         due_at = F.col("next_attempt_at")
         status = (
             F.when(F.col("recovered"), "RECOVERED")

@@ -26,7 +26,9 @@ class LiveWatches(StreamJob):
         if not self._watches.is_empty:
             readings = self._watches.rows_for(batch).select("watch_id", F.inline("readings")).unionByName(batch)
         standing = F.element_at(checks_made(self.condition), -1)
-        self._watches.upsert(usable_readings(readings, self.condition).withColumn("standing", standing), label(delivery_no))
+        self._watches.upsert(
+            usable_readings(readings, self.condition).withColumn("standing", standing), label(delivery_no)
+        )
 
     def read(self) -> DataFrame:
         return self._watches.read().select("watch_id", "standing.*")

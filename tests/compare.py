@@ -34,7 +34,9 @@ def _comparable(value: Any) -> Any:
 def row_counts(table: pa.Table) -> Counter:
     """The rows as a multiset, whatever the order of rows and columns."""
     names = sorted(table.column_names)
-    columns = (table[name].cast(pa.int64()) if pa.types.is_timestamp(table[name].type) else table[name] for name in names)
+    columns = (
+        table[name].cast(pa.int64()) if pa.types.is_timestamp(table[name].type) else table[name] for name in names
+    )
     return Counter(zip(*(map(_comparable, column.to_pylist()) for column in columns)))
 
 

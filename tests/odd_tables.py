@@ -31,7 +31,15 @@ QUANTITIES = (None, "", "7", "12", "3", "999999", "0", " 4", "-1", "1234567", "5
 NUMBERS = (None, 0, 1, 2, 2, 3, 3, 60, -1, 2**31, 2.0, "2", True)
 SECONDS = (None, None, 0, -60, 60, 120, 900)
 ROOT_HEADER = "Root=1-5759e988-BD862E3FE1BE46A994272793"
-HEADER_PIECES = (ROOT_HEADER, f" {ROOT_HEADER}\t", "Root=1-zz", "root=1", "Parent = 53995C3F42CD8AD8", "Parent=a=b", "x")
+HEADER_PIECES = (
+    ROOT_HEADER,
+    f" {ROOT_HEADER}\t",
+    "Root=1-zz",
+    "root=1",
+    "Parent = 53995C3F42CD8AD8",
+    "Parent=a=b",
+    "x",
+)
 ABSENT = object()
 
 
@@ -58,7 +66,9 @@ class OddExport:
 
     def error(self) -> dict[str, Any] | None:
         stack = self.pick(None, self.some(*FRAMES))
-        return self.pick(None, {"error_type": self.pick(*ERROR_TYPES), "error_message": "made up", "stack_trace": stack})
+        return self.pick(
+            None, {"error_type": self.pick(*ERROR_TYPES), "error_message": "made up", "stack_trace": stack}
+        )
 
     def payload(self) -> str | None:
         if self.random.random() < 0.01:
@@ -80,7 +90,10 @@ class OddExport:
                 "paymentMethod": self.pick("card", "card", "card", "card", "", None, 5),
                 "orderId": self.pick("o-1", 7),
             },
-            "spend-approval": {"description": self.pick("desk", "desk", None, 5), "timeoutSeconds": self.pick(120, number())},
+            "spend-approval": {
+                "description": self.pick("desk", "desk", None, 5),
+                "timeoutSeconds": self.pick(120, number()),
+            },
             "quote-race": {
                 "providers": self.pick(*[self.some("a", "Bad-b", "bad-c", most=6)] * 6, None, [None], [1]),
                 "requiredSuccesses": number(),
@@ -125,36 +138,53 @@ class OddExport:
             for n in range(300)
         ]
 
+    def update(self, seq: int, key: tuple[int, str], sub_type: str, parent_id: str | None) -> dict[str, Any]:
+        op_type = TYPE_OF_SUB_TYPE[sub_type]
+        return {
+            "execution_id": key[0],
+            "seq": seq * 3,
+            "ts": self.time(),
+            "received_at": AS_OF - timedelta(days=self.random.randint(0, 12), microseconds=self.pick(0, 1)),
+            "invocation_id": self.pick(None, self.id(3), self.id(320)),
+            "op_id": key[1],
+            "parent_id": parent_id,
+            "op_name": self.pick(*NAMES, *["manager-approval"] * (9 if op_type == "CALLBACK" else 0)),
+            "op_type": self.pick(*[op_type] * 24, "EXECUTION", "step"),
+            "sub_type": self.pick(*[sub_type] * 20, None, "step"),
+            "op_action": self.pick(*STATUS_OF_ACTION, "START", "START", "RETRY", "FAIL", "SUCCEED", "succeed"),
+            "payload": self.payload(),
+            "error": self.error(),
+            **{f"{name}_seconds": self.pick(*SECONDS) for name in ("wait", "delay", "timeout", "heartbeat")},
+            "callback_id": self.pick(None, *[f"cb-{self.id(60)}"] * 6),
+            "function_name": self.pick(None, "render"),
+            "replay_children": self.pick(None, True, False),
+        }
+
     def operation_updates(self) -> Rows:
         usual: dict[tuple, tuple] = {}
         rows = []
         for seq in range(3_000):
             key = (self.id(100), self.pick(*OP_IDS))
-            sub_type = self.pick(*TYPE_OF_SUB_TYPE, "Step", "Step", "Callback", "Callback", "WaitForCallback")
-            drawn = (TYPE_OF_SUB_TYPE[sub_type], sub_type, self.pick(None, None, "lost", *OP_IDS[:2] * 2, *OP_IDS))
-            op_type, sub_type, parent_id = self.pick(*[usual.setdefault(key, drawn)] * 9, drawn)
-            rows.append(
-                {
-                    "execution_id": key[0],
-                    "seq": seq * 3,
-                    "ts": self.time(),
-                    "received_at": AS_OF - timedelta(days=self.random.randint(0, 12), microseconds=self.pick(0, 1)),
-                    "invocation_id": self.pick(None, self.id(3), self.id(320)),
-                    "op_id": key[1],
-                    "parent_id": parent_id,
-                    "op_name": self.pick(*NAMES, *["manager-approval"] * (9 if op_type == "CALLBACK" else 0)),
-                    "op_type": self.pick(*[op_type] * 24, "EXECUTION", "step"),
-                    "sub_type": self.pick(*[sub_type] * 20, None, "step"),
-                    "op_action": self.pick(*STATUS_OF_ACTION, "START", "START", "RETRY", "FAIL", "SUCCEED", "succeed"),
-                    "payload": self.payload(),
-                    "error": self.error(),
-                    **{f"{name}_seconds": self.pick(*SECONDS) for name in ("wait", "delay", "timeout", "heartbeat")},
-                    "callback_id": self.pick(None, *[f"cb-{self.id(60)}"] * 6),
-                    "function_name": self.pick(None, "render"),
-                    "replay_children": self.pick(None, True, False),
-                }
-            )
-        return rows
+            sub_type = self.pick(*TYPE_OF_SUB_TYPE, "Step", "Step", "Callback", "Callback")
+            drawn = (sub_type, self.pick(None, None, "lost", *OP_IDS[:2] * 2, *OP_IDS))
+            rows.append(self.update(seq, key, *self.pick(*[usual.setdefault(key, drawn)] * 9, drawn)))
+        return rows + [row for execution_id in range(100, 180) for row in self.nested_updates(execution_id)]
+
+    def nested_updates(self, execution_id: int) -> Rows:
+        """Shapes that chance rarely makes: a call with fitting children, and a deep chain that fails."""
+        sub_type = self.pick("Map", "WaitForCallback")
+        child_types = ("MapIteration", "Wait") if sub_type == "Map" else ("Callback", "Step")
+        shapes = [("call", sub_type, None, self.pick("SUCCEED", "FAIL"))]
+        for child in self.some(0, 1, 2, 3, most=9):
+            shapes.append((f"child-{child}", child_types[child % 2], "call", self.pick("START", "SUCCEED", "FAIL")))
+        for level in range(self.pick(0, 3, 11)):
+            shapes.append((f"level-{level}", "WithRetry", f"level-{level - 1}" if level else None, "FAIL"))
+        shapes.append(("leaf", "Step", shapes[-1][0], "FAIL"))
+        rows = [
+            self.update(seq, (execution_id, op_id), kind, parent_id) | {"op_action": action}
+            for seq, (op_id, kind, parent_id, action) in enumerate(shapes)
+        ]
+        return [*rows, rows[-1] | {"seq": 999, "op_id": "own", "op_type": "EXECUTION"}]
 
     def plan_nodes(self) -> Rows:
         return [
@@ -182,7 +212,9 @@ class OddExport:
                 "execution_id": execution_id,
                 "event_no": event_no,
                 "ts": self.time(),
-                "event_type": self.pick(*(known if execution_id or event_no > 130 else known[5:]), "INVOCATION_COMPLETED", "WAIT_FAILED"),
+                "event_type": self.pick(
+                    *(known if execution_id or event_no > 130 else known[5:]), "INVOCATION_COMPLETED", "WAIT_FAILED"
+                ),
                 "op_id": self.pick(None, *ROOT_IDS[:2]),
                 "op_name": self.pick(*NAMES),
                 "attempt": self.pick(None, 2),
@@ -194,9 +226,22 @@ class OddExport:
 
     def state_pages(self) -> Rows:
         def listed(op_id: str) -> dict[str, Any]:
-            details = {"Result": "1", "Error": {"ErrorType": "Timeout"}, "Attempt": 2, "InputPayload": self.pick(None, "{}")}
+            details = {
+                "Result": "1",
+                "Error": {"ErrorType": "Timeout"},
+                "Attempt": 2,
+                "InputPayload": self.pick(None, "{}"),
+            }
             kinds = self.some("ExecutionDetails", "ExecutionDetails", "StepDetails", "ContextDetails")
-            times = (1772330515078, -5, 1.5, "2026-03-02 22:25:58.841246-05:00", "2026-13-02 22:25:58.841246+00:00", "7", None)
+            times = (
+                1772330515078,
+                -5,
+                1.5,
+                "2026-03-02 22:25:58.841246-05:00",
+                "2026-13-02 22:25:58.841246+00:00",
+                "7",
+                None,
+            )
             return {
                 "Id": op_id,
                 "Type": self.pick(*OP_TYPES),
@@ -213,9 +258,18 @@ class OddExport:
                 own = [listed("own")] if page_no == length // 2 else []
                 operations = own + [listed(f"op-{self.random.randrange(40)}") for _ in self.some(1, most=2)]
                 onward = f"m{page_no + 1}" if page_no + 1 < length else self.pick("", None)
-                page = {"Operations": self.pick(*[operations] * 25, None, "x", [None]), "NextMarker": self.pick(*[onward] * 9, "m1", "")}
+                page = {
+                    "Operations": self.pick(*[operations] * 25, None, "x", [None]),
+                    "NextMarker": self.pick(*[onward] * 9, "m1", ""),
+                }
                 fields = page if page_no else {"ExecutionRef": "wf/1/own", "InitialExecutionState": page}
-                rows.append({"invocation_id": invocation_id, "marker": f"m{page_no}" if page_no else "", "body": self.json_text(**fields)})
+                rows.append(
+                    {
+                        "invocation_id": invocation_id,
+                        "marker": f"m{page_no}" if page_no else "",
+                        "body": self.json_text(**fields),
+                    }
+                )
         return rows
 
     def callback_signals(self) -> Rows:
@@ -233,7 +287,13 @@ class OddExport:
 
     def log_lines(self) -> Rows:
         return [
-            {"line_id": n, "invocation_id": self.id(320), "ts": self.time(), "op_id": self.pick(None, *OP_IDS), "severity": "INFO"}
+            {
+                "line_id": n,
+                "invocation_id": self.id(320),
+                "ts": self.time(),
+                "op_id": self.pick(None, *OP_IDS),
+                "severity": "INFO",
+            }
             for n in range(600)
         ]
 
@@ -261,7 +321,9 @@ class OddExport:
                 "quantity": self.pick(*QUANTITIES, *["2"] * 20),
                 "unit_cents": self.pick(None, 0, -5, 2**31 - 1, *[100] * 8),
                 "lots": self.pick(None, *[self.some(*QUANTITIES)] * 3),
-                "faults": self.pick(None, [], [], [], [], self.some(*ERROR_TYPES, most=2), self.some(None, "Timeout", most=8)),
+                "faults": self.pick(
+                    None, [], [], [], [], self.some(*ERROR_TYPES, most=2), self.some(None, "Timeout", most=8)
+                ),
             }
             for n in range(500)
         ]
@@ -291,7 +353,14 @@ class OddExport:
 
     def tables(self) -> dict[str, Rows]:
         keyed = ("executions", "invocations", "plan_nodes", "fanouts", "fanout_items")
-        repeating = ("operation_updates", "history_events", "state_pages", "callback_signals", "log_lines", "poll_readings")
+        repeating = (
+            "operation_updates",
+            "history_events",
+            "state_pages",
+            "callback_signals",
+            "log_lines",
+            "poll_readings",
+        )
         tables = {name: getattr(self, name)() for name in (*keyed, *repeating)}
         tables["item_reports"] = self.item_reports(tables["fanout_items"])
         for name, rows in tables.items():

@@ -43,7 +43,9 @@ def values(rows: DataFrame, *columns: str) -> list[Any]:
     """The rows sorted by their first column: tuples, or bare values for a single column."""
     chosen = rows.selectExpr(*columns) if columns else rows
     table = chosen.toArrow()
-    tuples = sorted(zip(*(column.to_pylist() for column in table.columns)), key=lambda row: (row[0] is None, row[0], str(row)))
+    tuples = sorted(
+        zip(*(column.to_pylist() for column in table.columns)), key=lambda row: (row[0] is None, row[0], str(row))
+    )
     return [row[0] for row in tuples] if table.num_columns == 1 else tuples
 
 

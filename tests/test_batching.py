@@ -20,7 +20,9 @@ def test_parallel_packing_equals_packing_in_turn(spark, split_groups, max_items,
     random = Random(max_items)
     counts = {"hot": 700, None: 300, "small": 7, "single": 1}
     groups = {key: random.choices([0, 1, 4, 10, 20, 21], [3, 9, 9, 3, 1, 1], k=count) for key, count in counts.items()}
-    rows = frame("key string, seq int, size int", [(key, *row) for key, sizes in groups.items() for row in enumerate(sizes)])
+    rows = frame(
+        "key string, seq int, size int", [(key, *row) for key, sizes in groups.items() for row in enumerate(sizes)]
+    )
     expected = [batch for key, sizes in groups.items() for batch in pack_in_turn(key, sizes, max_items, max_size)]
     assert sorted(values(pack_batches(rows, ["key"], max_items, max_size)), key=str) == sorted(expected, key=str)
 

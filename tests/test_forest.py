@@ -22,9 +22,24 @@ def test_walks_match_a_step_by_step_walk(spark):
     trails = {node: walk_up(parents, node) for node in parents}
     assert None in trails.values() and max(len(trail or []) for trail in trails.values()) > 8
 
-    walks = climb(frame("id int, up int", parents.items()), "id", "up", top=F.col("id"), path=F.col("id"), sums={"weight": F.col("id")})
+    walks = climb(
+        frame("id int, up int", parents.items()),
+        "id",
+        "up",
+        top=F.col("id"),
+        path=F.col("id"),
+        sums={"weight": F.col("id")},
+    )
     assert values(walks, "id", "endless", "depth", "top", "lost_parent", "path", "weight") == [
-        (node, False, len(trail) - 1, trail[-1], parents[trail[-1]], trail[::-1], sum(n for n in parents if node in (trails[n] or [])))
+        (
+            node,
+            False,
+            len(trail) - 1,
+            trail[-1],
+            parents[trail[-1]],
+            trail[::-1],
+            sum(n for n in parents if node in (trails[n] or [])),
+        )
         if trail
         else (node, True, None, None, None, None, None)
         for node, trail in trails.items()

@@ -95,19 +95,36 @@ def test_operation_ids_agree_in_all_three_forms(spark):
     assert operation_id_text(None, 1) == root and values(nested) == [(operation_id_text(root, 2),) * 2]
 
 
-SCHEMA = "n int, x double, ok boolean, s string, at timestamp, day date, parts array<struct<n: int>>, sums map<string, int>"
+SCHEMA = """
+    n int, x double, ok boolean, s string, at timestamp, day date, parts array<struct<n: int>>, sums map<string, int>
+"""
 # Payloads made up for the test, most of them wrong on purpose.
-FITTING = ["{}", ' { "n" : null, "N": "other", "x": 1, "parts": [null, {}] } ', '{"at": "2026-03-01T10:00+05:30", "ok": false}']
+FITTING = [
+    "{}",
+    ' { "n" : null, "N": "other", "x": 1, "parts": [null, {}] } ',
+    '{"at": "2026-03-01T10:00+05:30", "ok": false}',
+]
 MISFITS = [
     *("", " ", "7", '"{}"', "[{}]", "{", "{} x", "{}{}", "{},{}", "{'n': 1}", '{"x": NaN}'),
-    *('{"n": "1"}', '{"n": 1.0}', '{"n": 2147483648}', '{"n": true}', '{"s": 1}', '{"s": {}}', '{"ok": 1}', '{"x": "1"}'),
+    *(
+        '{"n": "1"}',
+        '{"n": 1.0}',
+        '{"n": 2147483648}',
+        '{"n": true}',
+        '{"s": 1}',
+        '{"s": {}}',
+        '{"ok": 1}',
+        '{"x": "1"}',
+    ),
     *('{"at": "2026-03-01T10:00:00"}', '{"at": "2026-02-30T10:00:00Z"}', '{"at": 5}', '{"day": "today"}'),
     *('{"parts": {}}', '{"parts": ""}', '{"parts": [1]}', '{"parts": [{}, {"n": "1"}]}', '{"sums": {"a": "1"}}'),
 ]
 
 
 def test_decoding_coerces_nothing(spark):
-    expected = dict.fromkeys(FITTING, "DECODED") | dict.fromkeys(MISFITS, "FAILED") | dict.fromkeys([None, " null\n"], "EMPTY")
+    expected = dict.fromkeys(FITTING, "DECODED") | dict.fromkeys(MISFITS, "FAILED") | dict.fromkeys(
+        [None, " null\n"], "EMPTY"
+    )
     decoded = decode(frame("text string", [(text,) for text in expected]), "text", SCHEMA)
     assert dict(values(decoded, "text", "decode_status")) == expected
     assert set(values(decoded, "decode_status", "decoded IS NULL", "decode_error IS NULL")) == {

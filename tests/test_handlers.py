@@ -46,7 +46,9 @@ def test_a_resumed_execution_runs_no_finished_step_again(spark, tmp_path):
     def run(seconds):
         runner = HandlerRunner(spark, handler, str(tmp_path / "run"))
         outputs = runner.run(executions(3, 8), at(seconds))
-        return runner, values(outputs, "execution_id", "status", "output.*", "failed_call", "error.error_type", "wake_at")
+        return runner, values(
+            outputs, "execution_id", "status", "output.*", "failed_call", "error.error_type", "wake_at"
+        )
 
     failed = (3, "FAILED", None, None, "first", "ArithmeticError", None)
     assert run(59)[1] == [failed, (8, "PENDING", 4, None, None, None, at(60))]
@@ -67,7 +69,9 @@ def test_retries_and_checks_go_on_over_as_many_passes_as_they_need(spark, tmp_pa
 
         attempts = ctx.step("flaky", at_least, ctx.attempt, F.col("n"), retry=EVERY_TEN_SECONDS, retry_if=is_curable)
         level = ctx.wait_for_condition(
-            "fill", lambda state: outcome(state + attempts), F.lit(0), is_done=lambda state: state >= 6, wait=EVERY_TEN_SECONDS
+            "fill", lambda state: outcome(
+                state + attempts
+            ), F.lit(0), is_done=lambda state: state >= 6, wait=EVERY_TEN_SECONDS
         )
         return {"level": level}
 
@@ -124,7 +128,9 @@ def test_a_callback_waits_for_signals_that_come_in_a_later_run(spark, tmp_path):
 
 def test_an_invoke_is_answered_by_another_handler(spark, tmp_path):
     def caller(ctx):
-        return {"reply": ctx.recover(lambda c: c.invoke("ask", "check", F.col("n")), lambda _, error: error["error_type"])}
+        return {
+            "reply": ctx.recover(lambda c: c.invoke("ask", "check", F.col("n")), lambda _, error: error["error_type"])
+        }
 
     def callee(ctx):
         return {"n": ctx.step("check", at_least, F.col("input_payload").cast("int"), F.lit(2), retry=NO_RETRY)}
@@ -158,7 +164,9 @@ def test_nested_maps_give_the_same_journal_in_one_run_and_in_two(spark, tmp_path
 
     once, twice = (HandlerRunner(spark, handler, str(tmp_path / name)) for name in ("once", "twice"))
     outputs = once.run(executions(0, 2), at(25))
-    assert values(outputs, "execution_id", "output.rows.reason", "output.rows.items.status", "output.rows.items.value") == [
+    assert values(
+        outputs, "execution_id", "output.rows.reason", "output.rows.items.status", "output.rows.items.value"
+    ) == [
         (0, "ALL_COMPLETED", [], []),
         (2, "MIN_SUCCESSFUL_REACHED", ["SKIPPED", "SUCCEEDED", "SUCCEEDED"], [None, [None, 5], []]),
     ]
@@ -180,7 +188,9 @@ def test_branches_race_and_a_block_is_retried_as_a_whole(spark, tmp_path):
 
             return branch.with_retry("block", block, Fixed(max_attempts=2, delay_seconds=10))
 
-        race = ctx.parallel("race", {"flaky": flaky, "slow": lambda branch: branch.wait("rest", 50)}, PRESETS["first_successful"])
+        race = ctx.parallel(
+            "race", {"flaky": flaky, "slow": lambda branch: branch.wait("rest", 50)}, PRESETS["first_successful"]
+        )
         return {"race": race, "after": ctx.wait("after", 1)}
 
     runner = HandlerRunner(spark, handler, str(tmp_path))
@@ -196,7 +206,9 @@ def test_branches_race_and_a_block_is_retried_as_a_whole(spark, tmp_path):
 
 def test_a_large_result_is_rebuilt_from_its_children(spark, tmp_path):
     def handler(ctx):
-        text = ctx.child("build", lambda child: F.repeat(child.step("piece", outcome, F.lit("ab"), retry=NO_RETRY), 200_000))
+        text = ctx.child(
+            "build", lambda child: F.repeat(child.step("piece", outcome, F.lit("ab"), retry=NO_RETRY), 200_000)
+        )
         ctx.wait("pause", 10)
         return {"length": F.length(text)}
 

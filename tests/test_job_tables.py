@@ -15,18 +15,24 @@ SIDE_TABLES = {
     "request_load": ("quarantine", "SELECT invocation_id, problem FROM result WHERE problem IS NOT NULL"),
     "request_operations_decode": (
         "quarantine",
-        "SELECT invocation_id, marker FROM state WHERE doc IS NULL OR json_type(page, '$.Operations') NOT IN ('ARRAY', 'NULL')",
+        "SELECT invocation_id, marker FROM state "
+        "WHERE doc IS NULL OR json_type(page, '$.Operations') NOT IN ('ARRAY', 'NULL')",
     ),
     "provider_quorum_run": (
         "quarantine",
-        "SELECT execution_id, input_payload FROM executions ANTI JOIN result USING (execution_id) WHERE workflow = 'quote-race'",
+        "SELECT execution_id, input_payload FROM executions ANTI JOIN result USING (execution_id) "
+        "WHERE workflow = 'quote-race'",
     ),
     "history_export": (
         "unsupported",
-        "SELECT execution_id, seq FROM updates ANTI JOIN result USING (execution_id, seq) WHERE (op_type, op_action) != ('STEP', 'READY')",
+        "SELECT execution_id, seq FROM updates ANTI JOIN result USING (execution_id, seq) "
+        "WHERE (op_type, op_action) != ('STEP', 'READY')",
     ),
     "callback_signal_audit": ("rejected", "SELECT signal_id, verdict FROM result WHERE verdict != 'ACCEPTED'"),
-    "log_replay_filter": ("lines", "SELECT DISTINCT l.* FROM log_lines l JOIN result USING (line_id) WHERE NOT suppressed"),
+    "log_replay_filter": (
+        "lines",
+        "SELECT DISTINCT l.* FROM log_lines l JOIN result USING (line_id) WHERE NOT suppressed",
+    ),
 }
 
 

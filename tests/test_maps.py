@@ -43,7 +43,11 @@ def test_a_map_calls_each_item_once_across_restarts(tmp_path, journal):
 
     for count in (2, 3, 3):
         outcomes = run_map(items(count), share, journal())
-    assert values(outcomes, "idx", "value", "error.error_type") == [(0, None, "ZeroDivisionError"), (1, 6, None), (2, 3, None)]
+    assert values(outcomes, "idx", "value", "error.error_type") == [
+        (0, None, "ZeroDivisionError"),
+        (1, 6, None),
+        (2, 3, None),
+    ]
     assert calls() == ["100", "101", "102"] and len(journal().commits) == 2
 
 
@@ -58,7 +62,10 @@ def test_resuming_keeps_stored_failures_and_then_writes_nothing(tmp_path, journa
     task = python_task("string")(lambda item: note(item["item_id"]) or "done")
     for origin in ("RUN", "CACHED"):
         reports = resume_map(items(2), task, journal(base=stored))
-        assert values(reports, "item_id", "origin", "ok", "payload") == [(100, "CACHED", False, None), (101, origin, True, '"done"')]
+        assert values(reports, "item_id", "origin", "ok", "payload") == [
+            (100, "CACHED", False, None),
+            (101, origin, True, '"done"'),
+        ]
     assert calls() == ["101"] and len(journal().commits) == 1
 
 
@@ -80,7 +87,9 @@ def test_an_early_stop_saves_work_and_a_replay_does_none(spark, tmp_path):
 
 def test_a_custom_rule_that_never_holds_ends_when_the_items_do(spark, tmp_path):
     rule = CompletionRule(custom=lambda progress: F.when(progress.failed > 0, "CUSTOM_COMPLETION_FAILED"))
-    run = EarlyStoppingMap(spark, str(tmp_path)).run(frame("fanout_id bigint", [(1,)]), items(3), lambda _, idx: outcome(idx), rule)
+    run = EarlyStoppingMap(spark, str(tmp_path)).run(
+        frame("fanout_id bigint", [(1,)]), items(3), lambda _, idx: outcome(idx), rule
+    )
     assert values(run.decisions, "reason", "succeeded") == [("PENDING", 3)]
 
 
@@ -107,7 +116,10 @@ def test_calls_overlap_up_to_the_limit_and_no_further(request, journal, is_overs
 
 
 def test_branches_after_the_decision_are_skipped(journal):
-    branches = {"largest": outcome(F.max("item_id"), require(F.count("*") > 0, "NoItems")), "count": outcome(F.count("*"))}
+    branches = {
+        "largest": outcome(F.max("item_id"), require(F.count("*") > 0, "NoItems")),
+        "count": outcome(F.count("*")),
+    }
     fanouts = frame("fanout_id bigint", [(1,), (2,)])
     for _ in range(2):
         results = run_branches(fanouts, items(2), branches, CompletionRule(min_successful=1), journal())
@@ -128,7 +140,9 @@ def test_only_unfinished_items_are_called_again(tmp_path, journal):
         return 1 // (attempt >= item["item_id"] - 100)
 
     for _ in range(2):
-        attempts = retry_items(items(3), flaky, THRICE, journal(), lambda error: error["error_type"] != "PermissionError")
+        attempts = retry_items(
+            items(3), flaky, THRICE, journal(), lambda error: error["error_type"] != "PermissionError"
+        )
     assert values(attempts, "item_id", "attempt", "status", "delay_seconds") == [
         (100, 1, "FAILED", None),
         (101, 1, "SUCCEEDED", None),
@@ -150,7 +164,10 @@ def test_a_block_restarts_after_its_last_journaled_attempt(journal):
     with pytest.raises(RuntimeError):
         retry_blocks(fanouts, faulty, stopping, THRICE, journal())
     attempts = retry_blocks(fanouts, faulty, lambda _item, attempt: outcome(attempt), THRICE, journal())
-    assert values(attempts, "attempt", "status", "wait_name") == [(1, "RETRIED", "retry-backoff-1"), (2, "SUCCEEDED", None)]
+    assert values(attempts, "attempt", "status", "wait_name") == [
+        (1, "RETRIED", "retry-backoff-1"),
+        (2, "SUCCEEDED", None),
+    ]
 
 
 def test_polling_journals_every_state_and_goes_on_with_later_readings(journal):
@@ -160,8 +177,13 @@ def test_polling_journals_every_state_and_goes_on_with_later_readings(journal):
     condition = Condition(F.lit(">"), append, lambda state: state.endswith("!"), THRICE)
     rows = [(1, at(n), n, letter) for n, letter in enumerate("abc!")] + [(2, at(0), 9, "!")]
     readings = frame("watch_id int, ts timestamp, reading_id int, letter string", rows)
-    assert values(poll_until(readings.where("reading_id < 2"), condition, journal()), "status", "next_check_at") == [("PENDING", at(3))]
-    assert values(poll_until(readings, condition, journal()), "state", "status") == [(">!", "SUCCEEDED"), (">abc", "EXCEEDED")]
+    assert values(poll_until(readings.where("reading_id < 2"), condition, journal()), "status", "next_check_at") == [
+        ("PENDING", at(3))
+    ]
+    assert values(poll_until(readings, condition, journal()), "state", "status") == [
+        (">!", "SUCCEEDED"),
+        (">abc", "EXCEEDED"),
+    ]
     assert values(journal().read().where("watch_id = 1"), "state") == [">a", ">ab", ">abc"]
 
 

@@ -59,12 +59,16 @@ def test_input_decode_agrees_with_the_json_module(export, odd_dir, on_odd_rows):
     if on_odd_rows:
         export.folder = odd_dir
     rows = {row.pop("execution_id"): row for row in export.job("input_decode").to_pylist()}
-    inputs = export.sql("SELECT execution_id, input_payload FROM executions WHERE workflow = 'order-fulfil'").to_pylist()
+    inputs = export.sql(
+        "SELECT execution_id, input_payload FROM executions WHERE workflow = 'order-fulfil'"
+    ).to_pylist()
     assert len(rows) == len(inputs)
     for execution in inputs:
         row = rows[execution["execution_id"]]
         try:
-            order = read_as(json.loads("null" if execution["input_payload"] is None else execution["input_payload"]), ORDER_SHAPE)
+            order = read_as(
+                json.loads("null" if execution["input_payload"] is None else execution["input_payload"]), ORDER_SHAPE
+            )
             outcome = "DECODED" if order else "EMPTY"
         except ValueError:
             order, outcome = None, "FAILED"
@@ -74,14 +78,20 @@ def test_input_decode_agrees_with_the_json_module(export, odd_dir, on_odd_rows):
             continue
         assert read_as(json.loads(row.pop("encoded")), ORDER_SHAPE) == order
         line_count = None if order["lines"] is None else len(order["lines"])
-        assert list(row.values()) == [order["orderId"], order["placedAt"], (order["address"] or {}).get("town"), line_count]
+        assert list(row.values()) == [
+            order["orderId"],
+            order["placedAt"],
+            (order["address"] or {}).get("town"),
+            line_count,
+        ]
 
 
 def test_every_envelope_resolves_to_its_payload(export):
     rows = {(row["execution_id"], row["op_id"]): row for row in export.job("payload_file_envelopes").to_pylist()}
     results = export.sql("""
         SELECT execution_id, op_id, execution_ref, arg_max(payload, seq) AS payload
-        FROM updates JOIN executions USING (execution_id) WHERE op_action = 'SUCCEED' AND payload IS NOT NULL GROUP BY ALL
+        FROM updates JOIN executions USING (execution_id)
+        WHERE op_action = 'SUCCEED' AND payload IS NOT NULL GROUP BY ALL
     """).to_pylist()
     assert len(rows) == len(results) and {row["envelope_kind"] for row in rows.values()} == {"data", "file"}
     for result in results:
@@ -91,14 +101,19 @@ def test_every_envelope_resolves_to_its_payload(export):
         if len(content) < 262_144:
             assert envelope == {"data": result["payload"]} and row["file_path"] is None
         else:
-            assert row["file_path"] == "/".join(sha256(result[n].encode()).hexdigest() for n in ("execution_ref", "op_id"))
+            assert row["file_path"] == "/".join(
+                sha256(result[n].encode()).hexdigest() for n in ("execution_ref", "op_id")
+            )
             assert envelope["file"].endswith(row["file_path"]) and Path(envelope["file"]).read_bytes() == content
 
 
 def test_the_throttled_map_runs_every_item_within_its_limit(export):
     calls = export.job("map_run_throttled")
     allowed = "FROM items JOIN fanouts USING (fanout_id) WHERE coalesce(max_concurrency, 1) >= 1"
-    assert_same_rows(calls.select(["item_id", "fanout_id", "ok"]), export.sql(f"SELECT item_id, fanout_id, problem IS NULL AS ok {allowed}"))
+    assert_same_rows(
+        calls.select(["item_id", "fanout_id", "ok"]),
+        export.sql(f"SELECT item_id, fanout_id, problem IS NULL AS ok {allowed}"),
+    )
     changes = defaultdict(list)
     for call in calls.to_pylist():
         assert call["began_at"] <= call["finished_at"]
@@ -143,7 +158,9 @@ def test_percentiles_are_durations_of_nearly_the_right_rank(export):
         row, n = rows[group["workflow"], group["op_type"]], len(group["durations"])
         assert row["operation_count"] == n and row["p50_micros"] <= row["p95_micros"] <= row["p99_micros"]
         for percent in (50, 95, 99):
-            close = [d for rank, d in enumerate(group["durations"], 1) if abs(rank - percent / 100 * n) <= 0.005 * n + 1]
+            close = [
+                d for rank, d in enumerate(group["durations"], 1) if abs(rank - percent / 100 * n) <= 0.005 * n + 1
+            ]
             assert row[f"p{percent}_micros"] in close
 
 
@@ -176,7 +193,9 @@ def test_the_retry_model_is_as_good_as_the_rate_of_each_error_type(export):
 
     training = [example for example in examples.to_pylist() if example["ts"] < TRAINING_END]
     overall = mean(example["recovered"] for example in training)
-    rates = {t: mean(e["recovered"] for e in training if e["error_type"] == t) for t in {e["error_type"] for e in training}}
+    rates = {
+        t: mean(e["recovered"] for e in training if e["error_type"] == t) for t in {e["error_type"] for e in training}
+    }
 
     def squared_error(predict):
         return mean((predict(row) - row["recovered"]) ** 2 for row in scored.to_pylist())

@@ -15,11 +15,16 @@ def test_split_groups_give_the_values_of_a_plain_window(spark, split_groups, rev
     random = Random(0)
     rows = frame(
         "name string, time int, id int, value int",
-        [(random.choice([None, "hot", str(n % 40)]), random.randrange(3), n, random.choice([None] * 9 + [n])) for n in range(400)],
+        [
+            (random.choice([None, "hot", str(n % 40)]), random.randrange(3), n, random.choice([None] * 9 + [n]))
+            for n in range(400)
+        ],
     )
     order, value = GroupOrder(rows, ["name"], ["time", "id"]), F.col("value")
     assert order.is_split
-    actual = order.running(rows, reverse=reverse, n=position(), sum=total(value, False), last=latest(value, False), low=smallest(value))
+    actual = order.running(
+        rows, reverse=reverse, n=position(), sum=total(value, False), last=latest(value, False), low=smallest(value)
+    )
 
     window = Window.partitionBy("name").orderBy(*map(F.desc if reverse else F.asc, ("time", "id")))
     before = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -35,7 +40,9 @@ def test_split_groups_give_the_values_of_a_plain_window(spark, split_groups, rev
 def test_a_group_with_a_third_of_the_rows_is_cut_even_when_its_times_all_tie(spark):
     rows = spark.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id DIV 30) AS key", "0 AS time", "id")
     blocks = GroupOrder(rows, ["key"], ["time", "id"]).with_block(rows)
-    per_key = blocks.groupBy("key", BLOCK).count().groupBy("key").agg(F.count("*").alias("blocks"), F.max("count").alias("largest"))
+    per_key = blocks.groupBy("key", BLOCK).count().groupBy("key").agg(
+        F.count("*").alias("blocks"), F.max("count").alias("largest")
+    )
     ((key, largest),) = values(per_key.where("blocks > 1"), "key", "largest")
     assert key == -1 and largest < 400_000
 
@@ -55,8 +62,19 @@ def test_small_groups_are_left_whole(spark):
 )
 def test_as_of_finds_the_nearest_event(spark, forward, strict, expected):
     rows = frame("key int, id int, time int", [(1, 1, 5), (1, 2, 10), (1, 3, 15), (1, 4, 25)])
-    events = frame("key int, no int, time int, name string", [(1, 1, 10, "a"), (1, 2, 10, "b"), (1, 3, 20, "c"), (2, 4, 5, "x")])
-    found = as_of(rows, ("time", "id"), events, ("time", "no"), ["key"], forward=forward, strict=strict, name=latest(F.col("name")))
+    events = frame(
+        "key int, no int, time int, name string", [(1, 1, 10, "a"), (1, 2, 10, "b"), (1, 3, 20, "c"), (2, 4, 5, "x")]
+    )
+    found = as_of(
+        rows,
+        ("time", "id"),
+        events,
+        ("time", "no"),
+        ["key"],
+        forward=forward,
+        strict=strict,
+        name=latest(F.col("name")),
+    )
     assert [name for _, name in values(found, "id", "name")] == expected
 
 
@@ -73,6 +91,8 @@ def test_a_lookup_in_an_aggregate_is_split_where_its_key_is_hot(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = session.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id) AS key", "uuid() AS content")
-    joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key", "content").agg(F.sum("count").alias("n")).agg(F.sum("n"))
+    joined = lookup(
+        rows, rows.groupBy("key").count(), "key"
+    ).groupBy("key", "content").agg(F.sum("count").alias("n")).agg(F.sum("n"))
     assert joined.collect()[0][0] == 30_000**2 + 60_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

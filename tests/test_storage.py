@@ -10,7 +10,7 @@ from perdure.sources.ingest import JournalIngest, write_json_lines
 from perdure.sources.large_payloads import OffloadedJournal, PathEncoding, PayloadFiles
 from perdure.sources.ledger import Ledger, StateTable, publish
 from perdure.sources.operation_store import OperationStore
-from perdure.sources.storage import shared_folder
+from perdure.sources.storage import materialize, scratch_scope, shared_folder
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, update, values
 
@@ -22,13 +22,13 @@ def test_a_write_that_fails_leaves_no_rows(spark, tmp_path):
     assert values(Ledger(spark, str(tmp_path)).read()) == [0, 1]
 
 
-def test_a_label_is_committed_once_even_after_compaction(spark, tmp_path):
+def test_a_label_is_committed_once_even_after_its_commit_was_merged(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), base=spark.range(1))
-    ledger.append(spark.range(1, 2), "first")
-    ledger.compact()
+    for n in range(1, 19):
+        ledger.append(spark.range(n, n + 1), f"load-{n}")
     reopened = Ledger(spark, str(tmp_path), base=spark.range(1))
-    reopened.append(spark.range(5, 9), "first")
-    assert values(reopened.read()) == [0, 1]
+    reopened.append(spark.range(50, 90), "load-1")
+    assert values(reopened.read()) == list(range(19)) and len(reopened.live_commits) == 3
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -43,13 +43,21 @@ def test_publishing_replaces_the_content_even_by_nothing(spark, tmp_path):
     assert values(publish(spark.range(0), str(tmp_path))) == []
 
 
-def test_upserts_survive_the_snapshots_that_keep_reads_short(spark, tmp_path):
+def test_upserts_survive_the_merges_that_keep_reads_short(spark, tmp_path):
     table = StateTable(spark, str(tmp_path), ["key"])
-    for version in range(11):
+    for version in range(19):
         table.upsert(frame("key int, version int", [(version % 4, version)]))
-    assert len(table.ledger.live_commits()) < 4
-    assert values(table.read()) == [(0, 8), (1, 9), (2, 10), (3, 7)]
-    assert values(table.rows_for(frame("key int", [(1,), (3,), (3,), (5,)]))) == [(1, 9), (3, 7)]
+    assert table.ledger.read().count() == 7
+    assert values(table.read()) == [(0, 16), (1, 17), (2, 18), (3, 15)]
+    assert values(table.rows_for(frame("key int", [(1,), (3,), (3,), (5,)]))) == [(1, 17), (3, 15)]
+
+
+def test_a_scratch_scope_frees_only_its_own_tables(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        files = [Path(file.removeprefix("file://")) for file in materialize(spark.range(1)).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and values(outside) == [0]
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -60,7 +68,10 @@ def test_a_cluster_must_name_a_shared_folder(master):
 
 
 def test_the_operation_store_counts_a_copy_in_a_later_load_once(spark, tmp_path):
-    loads = ([update(2, "RETRY"), update(5, "SUCCEED", payload="5")], [update(2, "RETRY"), update(1, "START", payload="1")])
+    loads = (
+        [update(2, "RETRY"), update(5, "SUCCEED", payload="5")],
+        [update(2, "RETRY"), update(1, "START", payload="1")],
+    )
     for load_no in (1, 2, 2, 1):
         store = OperationStore(spark, str(tmp_path))
         store.apply(frame("operation_updates", loads[load_no - 1]), load_no)
@@ -68,7 +79,10 @@ def test_the_operation_store_counts_a_copy_in_a_later_load_once(spark, tmp_path)
 
 
 def test_ingest_sorts_lines_and_takes_a_repeated_delivery_once(spark, tmp_path):
-    sound = [update(1, "START", payload='"a\nb 😀"', ts=at(0.000001)), update(2, "FAIL", payload="", error={"stack_trace": [None]})]
+    sound = [
+        update(1, "START", payload='"a\nb 😀"', ts=at(0.000001)),
+        update(2, "FAIL", payload="", error={"stack_trace": [None]}),
+    ]
     unsound = [update(3, "RETRY", op_type="step", sub_type="Step", op_name=""), update(4, "start", timeout_seconds=0)]
     write_json_lines(frame("operation_updates", sound + sound + unsound), str(tmp_path / "inbox"))
     # These lines are corrupted on purpose for the test.

@@ -94,7 +94,9 @@ def test_state_is_kept_when_a_stored_delivery_comes_again(spark, tmp_path, inbox
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         die_after_next_commit(patch)
         LiveOperationStates(spark, str(tmp_path)).catch_up(inbox.deliver(update(1, "RETRY"), update(2, "RETRY")))
-    states = LiveOperationStates(spark, str(tmp_path)).catch_up(inbox.deliver(update(2, "RETRY"), update(3, "FAIL"))).read()
+    states = LiveOperationStates(spark, str(tmp_path)).catch_up(
+        inbox.deliver(update(2, "RETRY"), update(3, "FAIL"))
+    ).read()
     assert values(states, "status", "attempt", "started_at") == [("FAILED", 3, at(1))]
 
 
