@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import asdict
 from functools import reduce
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +39,9 @@ def staged_run_restart(spark: SparkSession, data_dir: str, out_dir: str | None =
         job = StagedJob(spark, folder, stop_after)
         with suppress(JobStopped):
             job.run(lambda root: publish_totals(root, export))
-        visits += [(run_no, visit.name, visit.outcome, visit.op_id, visit.row_count) for visit in job.visits]
-    return spark.createDataFrame(
-        visits, "run_no int, stage_name string, outcome string, op_id string, row_count bigint"
-    )
+        visits += [{"run_no": run_no, **asdict(visit)} for visit in job.visits]
+    schema = "run_no int, stage_name string, outcome string, op_id string, row_count bigint"
+    return spark.createDataFrame(pa.Table.from_pylist(visits), schema)
 
 
 def _restart_after_death(rows: DataFrame, folder: str, semantics: Semantics, retry: Backoff) -> DataFrame:

@@ -71,7 +71,7 @@ class JobStopped(BaseException):
 class StageVisit:
     """A stage that a run reached, and whether it was COMPUTED or CACHED."""
 
-    name: str
+    stage_name: str
     outcome: str
     op_id: str
     row_count: int
