@@ -1,5 +1,7 @@
 """Stream jobs give their batch result however rows are shuffled, cut into deliveries, or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -114,6 +116,20 @@ def test_timers_fire_as_other_rows_move_the_clock(spark, tmp_path, inbox):
     assert values(restart().advance_clock().read().where("status = 'FIRED'"), "op_id") == ["long", "short"]
 
 
+def test_a_followed_stream_fires_timers_while_it_is_quiet(spark, tmp_path, inbox):
+    timers = WaitTimers(spark, str(tmp_path))
+    stream = inbox.deliver(update(0, "START", op_type="WAIT", wait_seconds=1))
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(timers.follow, stream, tick_seconds=0.2)
+        give_up_at = time.monotonic() + 120
+        while len(list(tmp_path.glob("outcomes/commits/*.json"))) < 2 and time.monotonic() < give_up_at:
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+        following.result()
+    assert values(timers.read(), "status") == ["FIRED"]
+
+
 def test_a_retry_is_released_when_it_is_due(spark, tmp_path, inbox):
     now = [at(10) - timedelta(microseconds=1)]
     queue = RetryQueue(spark, str(tmp_path), Fixed(max_attempts=2, delay_seconds=10), wall_clock=lambda: now[0])
