@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from perdure.functions.backoff import DEFAULT_RETRY, NO_RETRY, Backoff
 from perdure.jobs.pricing import price
-from perdure.plans.stages import JobStopped, Scope, Semantics, StagedJob, StageFailed
+from perdure.plans.retries import Semantics
+from perdure.plans.stages import JobStopped, Scope, StagedJob, StageFailed
 from perdure.sources.export import Export
 from perdure.sources.storage import job_folder
 

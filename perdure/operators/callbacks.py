@@ -173,9 +173,19 @@ def submit_and_wait_outcomes(updates: DataFrame, signals: DataFrame, now: Column
     """How far each submit-and-wait call has come: creation, submission, and the outside answer."""
     is_start = F.col("op_action") == "START"
     creation = first_where(is_start, F.expr("struct(callback_id, ts AS created_at, timeout_seconds)"))
-    folded = operations(updates, {"starts": is_start}, creation=creation)
-    calls = _submit_and_wait_calls(folded, "true", "status", "starts", "creation")
-    submitted = F.col("submitter.status")
+    calls = _submit_and_wait_calls(operations(updates, creation=creation), "true", "op_id", "status", "creation")
+    answered = with_first_answer(
+        calls.selectExpr(*OPERATION_KEY, "submitter.op_id AS submitter_id", "submitter.status", "callback.creation.*"),
+        signals,
+    )
+    submitter = ["execution_id", "submitter_id"]
+    starts = updates.where(is_start).selectExpr("execution_id", "op_id AS submitter_id", "seq")
+    submissions = (
+        lookup(starts, answered.select(submitter), submitter, "left_semi")
+        .groupBy(submitter)
+        .agg(F.count_distinct("seq").cast("int").alias("starts"))
+    )
+    submitted = F.col("status")
     result = (
         F.when(F.col("created_at").isNull(), "NOT_CREATED")
         .when(submitted.isin(*UNSUCCESSFUL_STATUSES), "SUBMIT_FAILED")
@@ -185,12 +195,12 @@ def submit_and_wait_outcomes(updates: DataFrame, signals: DataFrame, now: Column
         .otherwise("WAITING")
     )
     return (
-        with_first_answer(calls.select(*OPERATION_KEY, "submitter", "callback.creation.*"), signals)
+        lookup(answered, submissions, submitter)
         .withColumn("outcome", result)
         .selectExpr(
             *OPERATION_KEY,
             "callback_id",
-            "nvl(submitter.starts, 0) AS submit_attempts",
+            "nvl(starts, 0) AS submit_attempts",
             "outcome",
             "CASE WHEN outcome = 'SUCCEEDED' THEN answer.payload END AS payload",
         )

@@ -60,10 +60,10 @@ def current_progress() -> Progress:
     return Progress(F.col("succeeded"), F.col("failed"), F.col("total"))
 
 
-def tally(reports: DataFrame, order: Sequence[str] = COMPLETION_ORDER) -> DataFrame:
+def tally(reports: DataFrame) -> DataFrame:
     """The distinct reports with their `completion_no` and the `successes` up to and including each."""
-    distinct = reports.select(*dict.fromkeys([*ITEM_KEY, *order, "completed_at", "ok"])).distinct()
-    return running(distinct, ["fanout_id"], order, completion_no=position(), successes=total(F.col("ok")))
+    distinct = reports.select(*ITEM_KEY, "completed_at", "ok").distinct()
+    return running(distinct, ["fanout_id"], COMPLETION_ORDER, completion_no=position(), successes=total(F.col("ok")))
 
 
 def decide(fanouts: DataFrame, tallied: DataFrame, rule: CompletionRule) -> DataFrame:

@@ -124,15 +124,14 @@ class EarlyStoppingMap:
                 bounds = undecided.select("fanout_id", progress.completed.alias("_from"), wave_size.alias("_size"))
                 launched = lookup(indexed, bounds, "fanout_id", "inner").where("idx >= _from AND idx < _from + _size")
                 ran = self._outcomes.append(_apply(launched, items.columns, task), f"wave-{wave}")
+            # Items count in input order, whichever task got to them first.
             reports = self._outcomes.rows_of(ran).selectExpr(*ITEM_KEY, "idx AS completed_at", "error IS NULL AS ok")
             standing = decide(undecided, tally(reports), rule).select(standing.columns)
 
         decisions = self._decisions.read().where(~is_open)
         if self._outcomes.is_empty:
-            return MapRun(
-                decisions, _apply(items.limit(0).withColumn("idx", F.lit(0).cast("bigint")), items.columns, task)
-            )
+            no_items = items.limit(0).withColumn("idx", F.lit(0).cast("bigint"))
+            return MapRun(decisions, _apply(no_items, items.columns, task))
         cuts = decisions.select("fanout_id", progress.completed.alias("_cut"))
-        return MapRun(
-            decisions, lookup(self._outcomes.read(), cuts, "fanout_id", "inner").where("idx < _cut").drop("_cut")
-        )
+        counted = lookup(self._outcomes.read(), cuts, "fanout_id", "inner").where("idx < _cut")
+        return MapRun(decisions, counted.drop("_cut"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -32,9 +33,9 @@ class HandlerRunner:
     """Runs a handler, and keeps its `journal` and its outputs in `folder`.
 
     A pass replays each unfinished execution from the journal and takes it as far as the clock and the
-    outside answers allow. Its journal entries are committed together, so a pass that dies is simply run
-    again, and steps run at least once. `attempts_per_pass` trades the size of the plan against the
-    number of passes that long series of retries take.
+    outside answers allow. Its journal entries are committed together, under one `invocation_id`, so a
+    pass that dies is simply run again. `attempts_per_pass` trades the size of the plan against the number
+    of passes that long series of retries take.
     """
 
     def __init__(self, spark: SparkSession, handler: Handler, folder: str, attempts_per_pass: int = 3):
@@ -56,14 +57,16 @@ class HandlerRunner:
         if not self._outputs.is_empty:
             ended = self._outputs.rows_for(executions).where("status != 'PENDING'")
             executions = executions.join(ended, "execution_id", "left_anti")
+        world = World(f"timestamp_micros({epoch_micros(now)})", True, None, signals, responses, self.attempts_per_pass)
         runnable = executions
         while True:
             with scratch_scope(executions.sparkSession):
-                stored = self._pass(runnable, now, signals, responses)
+                stored = self._pass(runnable, now, world)
             if not stored.metrics["runnable"]:
                 return self.outputs()
             awake = self._outputs.rows_of(stored).where(_can_go_on(now))
             runnable = executions.join(awake, "execution_id", "left_semi")
+            world = replace(world, is_first_pass=False)
 
     def outputs(self) -> DataFrame:
         """One row per execution that has run.
@@ -74,16 +77,13 @@ class HandlerRunner:
         """
         return self._outputs.read()
 
-    def _pass(
-        self, executions: DataFrame, now: datetime, signals: DataFrame | None, responses: DataFrame | None
-    ) -> Commit:
-        history = stored = None
+    def _pass(self, executions: DataFrame, now: datetime, world: World) -> Commit:
+        history = None
         if not self.journal.is_empty:
             executions = materialize(executions)
             nearby = within_range(self.journal.read(), executions, "execution_id")
             history = materialize(lookup(nearby, executions.select("execution_id"), "execution_id", "left_semi"))
-            stored = stored_calls(history)
-        world = World(f"timestamp_micros({epoch_micros(now)})", stored, signals, responses, self.attempts_per_pass)
+            world = replace(world, stored=stored_calls(history))
         lane = Lane(executions.selectExpr("*", "'' AS _lane", "array(0) AS _place", "started_at AS _clock"), world)
 
         execution = Call(lane, "true", quoted(EXECUTION_OP_ID), quoted(None), quoted(None), None)
@@ -96,7 +96,9 @@ class HandlerRunner:
         execution.log(f"NOT {execution.is_over} AND _halt.kind IS DISTINCT FROM 'SUSPENDED'", end)
 
         done = materialize(lane.rows.selectExpr(*lane.KEY, "_place", "_log", "_halt", f"{output} AS output"))
-        self.journal.append(_sequenced(journal_entries(done), lane.nested_entries, history, instant(now)))
+        stamps = {"received_at": instant(now), "invocation_id": F.lit(len(self.journal.commits) + 1).cast("bigint")}
+        entries = _sequenced(journal_entries(done), lane.nested_entries, history).withColumns(stamps)
+        self.journal.append(entries.select(*DataType.fromDDL(JOURNAL).names, "lane_id"))
         outputs = done.select(
             "execution_id",
             F.expr("if(_halt IS NULL, 'SUCCEEDED', if(_halt.kind = 'SUSPENDED', 'PENDING', 'FAILED')) AS status"),
@@ -113,8 +115,8 @@ def _can_go_on(now: datetime) -> Column:
     return F.col("wake_at") <= instant(now)
 
 
-def _sequenced(entries: DataFrame, nested: list[DataFrame], history: DataFrame | None, now: Column) -> DataFrame:
-    """New entries as journal rows, numbered in program order after their execution's stored ones."""
+def _sequenced(entries: DataFrame, nested: list[DataFrame], history: DataFrame | None) -> DataFrame:
+    """New entries with a `seq`, in program order after their execution's stored ones."""
     if nested:
         together = reduce(DataFrame.unionByName, nested, entries).drop("turn")
         entries = running(together, ["execution_id"], ["place"], turn=position())
@@ -122,8 +124,7 @@ def _sequenced(entries: DataFrame, nested: list[DataFrame], history: DataFrame |
     if history is not None:
         ends = history.groupBy("execution_id").agg(F.max("seq").alias("end_seq"))
         entries, seq = lookup(entries, ends, "execution_id"), seq + F.zeroifnull("end_seq")
-    stamped = entries.withColumns({"seq": seq, "received_at": now, "invocation_id": F.lit(None).cast("bigint")})
-    return stamped.select(*DataType.fromDDL(JOURNAL).names, "lane_id")
+    return entries.withColumn("seq", seq)
 
 
 def requested_executions(journal: DataFrame) -> DataFrame:

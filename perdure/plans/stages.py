@@ -18,7 +18,6 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from enum import Enum
 from itertools import count
 from typing import Any, TypeVar
 
@@ -31,6 +30,7 @@ from perdure.functions.errors import describe_exception
 from perdure.functions.ids import operation_id_text
 from perdure.functions.lifecycle import STEP_INTERRUPTED, TYPE_OF_SUB_TYPE
 from perdure.functions.validation import check_name, check_seconds
+from perdure.plans.retries import Semantics
 from perdure.sources.schemas import JOURNAL
 from perdure.sources.storage import Folder, write_table
 
@@ -40,16 +40,6 @@ Entry = dict[str, Any]
 _log = logging.getLogger(__name__)
 
 
-class Semantics(Enum):
-    """What a restart does with an attempt that started and has no outcome: rerun it, or fail it.
-
-    At most once holds for the attempt as a whole. Within it, Spark may still rerun a lost task.
-    """
-
-    AT_LEAST_ONCE = "AT_LEAST_ONCE"
-    AT_MOST_ONCE = "AT_MOST_ONCE"
-
-
 class StageFailed(Exception):
     """A stage or scope failed for good, in this run or an earlier one. `error` is what the journal holds."""
 

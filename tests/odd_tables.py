@@ -30,13 +30,13 @@ FRAMES = (None, "a|b|c|1", "a|b|null|-2", "||| 3", "a|b|c|1\n", "a|b|c|d|5", "||
 QUANTITIES = (None, "", "7", "12", "3", "999999", "0", " 4", "-1", "1234567", "5\n", "٣")
 NUMBERS = (None, 0, 1, 2, 2, 3, 3, 60, -1, 2**31, 2.0, "2", True)
 SECONDS = (None, None, 0, -60, 60, 120, 900)
-ROOT_HEADER = "Root=1-5759e988-BD862E3FE1BE46A994272793"
+ROOT_HEADER = "Root=1-0123abcd-ABCDEF0123456789ABCDEF01"
 HEADER_PIECES = (
     ROOT_HEADER,
     f" {ROOT_HEADER}\t",
     "Root=1-zz",
     "root=1",
-    "Parent = 53995C3F42CD8AD8",
+    "Parent = 0123456789ABCDEF",
     "Parent=a=b",
     "x",
 )

@@ -7,6 +7,7 @@ from perdure.functions.ids import operation_id_text
 from perdure.functions.tasks import outcome, python_task, require
 from perdure.operators.invokes import callee_responses
 from perdure.operators.journal import execution_summaries
+from perdure.plans.retries import Semantics
 from perdure.plans.runner import HandlerRunner, requested_executions
 from tests.compare import assert_same_rows
 from tests.rows import at, call_counter, frame, values
@@ -93,6 +94,38 @@ def test_retries_and_checks_go_on_over_as_many_passes_as_they_need(spark, tmp_pa
     assert trail(runner, 7, "op_action") == [("START",), ("FAIL",)]
 
 
+def test_an_at_most_once_step_is_not_repeated_after_its_pass_died(spark, tmp_path, monkeypatch):
+    note, calls = call_counter(tmp_path / "calls")
+    charge = python_task("int")(lambda n, attempt: note(f"{n}/{attempt}") or attempt)
+
+    def handler(ctx):
+        options = {"retry": EVERY_TEN_SECONDS, "retry_if": lambda _: F.col("n") == 2}
+        return {"n": ctx.step("charge", charge, F.col("n"), ctx.attempt, semantics=Semantics.AT_MOST_ONCE, **options)}
+
+    dying = HandlerRunner(spark, handler, str(tmp_path / "run"))
+    append = dying.journal.append
+
+    def append_only_once(rows):
+        if dying.journal.commits:
+            raise RuntimeError("made-up crash")
+        return append(rows)
+
+    monkeypatch.setattr(dying.journal, "append", append_only_once)
+    with pytest.raises(RuntimeError):
+        dying.run(executions(1, 2), at(10))
+    assert calls() == ["1/1", "2/1"]
+
+    runner = HandlerRunner(spark, handler, str(tmp_path / "run"))
+    outputs = runner.run(executions(1, 2), at(10))
+    assert values(outputs, "execution_id", "output.n", "error.error_type") == [
+        (1, None, "StepInterrupted"),
+        (2, 2, None),
+    ]
+    assert calls() == ["1/1", "2/1", "2/2"]
+    assert trail(runner, 2, "op_action") == [("START",), ("RETRY",), ("START",), ("SUCCEED",)]
+    assert trail(runner, 2, "ts") == [(at(0),), (at(0),), (at(10),), (at(10),)]
+
+
 def test_a_callback_waits_for_signals_that_come_in_a_later_run(spark, tmp_path):
     def handler(ctx):
         limits = {"timeout_seconds": 100, "heartbeat_seconds": 40, "callback_id": F.format_string("cb-%d", "n")}
@@ -172,7 +205,7 @@ def test_nested_maps_give_the_same_journal_in_one_run_and_in_two(spark, tmp_path
     ]
     assert values(twice.run(executions(0, 2), at(15)), "execution_id", "wake_at") == [(0, None), (2, at(20))]
     assert_same_rows(twice.run(executions(0, 2), at(25)), outputs)
-    assert_same_rows(*(runner.journal.read().drop("seq", "received_at") for runner in (once, twice)))
+    assert_same_rows(*(runner.journal.read().drop("seq", "received_at", "invocation_id") for runner in (once, twice)))
 
     cells_id = operation_id_text(operation_id_text(operation_id_text(None, 1), 2), 2)
     checks = once.journal.read().where("op_name = 'check' AND op_action = 'FAIL'")

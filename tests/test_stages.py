@@ -2,7 +2,8 @@ import pytest
 
 from perdure.functions.backoff import NO_RETRY, Fixed
 from perdure.operators.journal import operation_outcomes
-from perdure.plans.stages import JobStopped, NonDeterministicJob, Semantics, StagedJob, StageFailed
+from perdure.plans.retries import Semantics
+from perdure.plans.stages import JobStopped, NonDeterministicJob, StagedJob, StageFailed
 from tests.rows import values
 
 TWICE = Fixed(max_attempts=2, delay_seconds=30)
