@@ -33,9 +33,8 @@ def index_items(items: DataFrame, order: Sequence[str] = ("item_id",)) -> DataFr
     place = F.struct(*order)
     numbered = running(items, ["fanout_id"], order, idx=position(), _before=latest(place, inclusive=False))
     refusal = F.raise_error(F.format_string("the input order is not unique in fan-out %s", "fanout_id"))
-    return numbered.withColumn("idx", F.when(F.col("_before") == place, refusal).otherwise(F.col("idx") - 1)).drop(
-        "_before"
-    )
+    idx = F.when(F.col("_before") == place, refusal).otherwise(F.col("idx") - 1)
+    return numbered.withColumn("idx", idx).drop("_before")
 
 
 def iteration_name(map_name: Column, idx: Column) -> Column:

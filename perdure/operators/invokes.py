@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perdure.functions.lifecycle import status_of
@@ -10,11 +10,15 @@ from perdure.functions.times import micros_between, plus_seconds
 from perdure.operators.forest import climb
 from perdure.operators.joins import lookup
 from perdure.operators.journal import execution_ends, first_where, operations
-from perdure.operators.ordering import latest, running, smallest
+from perdure.operators.ordering import latest, position, running, smallest
 from perdure.sources.schemas import OPERATION_KEY
+from perdure.sources.storage import scratch_path, write_table
 
 REQUESTS_INVOKE = "op_type = 'CHAINED_INVOKE' AND op_action = 'START'"
 
+# Each level of the search for a response divides a run of ends into 16 parts.
+_BITS_PER_LEVEL = 4
+
 
 def callee_responses(executions: DataFrame, updates: DataFrame) -> DataFrame:
     """For each calling operation, the earliest execution it started and that execution's first `end`."""
@@ -51,29 +55,53 @@ def pair_responses(messages: DataFrame, patience_seconds: int) -> DataFrame:
     """Give each request its `response`: the operation's next end, by seq, with a ts not after `due_at`.
 
     `messages` are the STARTs and terminal updates of invokes. Looking ahead settles a request when the
-    very next end is in time, or when none is. A join is left only for a request whose next end is late
+    very next end is in time, or when none is. A search is left only for a request whose next end is late
     while a later one, written by a clock that ran behind, is not.
     """
     is_request = F.col("op_action") == "START"
-    response = F.struct("seq", "ts", status_of().alias("status"), "error_type")
+    end = F.when(~is_request, F.struct("seq", "ts", status_of().alias("status"), "error_type"))
     messages = messages.distinct()
-    ahead = {"response": latest(F.when(~is_request, response)), "earliest": smallest(F.when(~is_request, F.col("ts")))}
-    requests = (
-        running(messages, OPERATION_KEY, ["seq"], reverse=True, **ahead)
+    is_tangled = F.expr("(response.ts > due_at AND earliest <= due_at) IS TRUE")
+    requests, counts = write_table(
+        running(messages, OPERATION_KEY, ["seq"], reverse=True, response=latest(end), earliest=smallest(end["ts"]))
         .where(is_request)
-        .withColumn("due_at", plus_seconds("ts", patience_seconds))
+        .withColumn("due_at", plus_seconds("ts", patience_seconds)),
+        scratch_path(messages.sparkSession),
+        tangled=F.count_if(is_tangled),
     )
     columns = [*OPERATION_KEY, "seq", "ts", "function_name", "due_at"]
-    is_tangled = F.expr("(response.ts > due_at AND earliest <= due_at) IS TRUE")
-    plain = requests.where(~is_tangled).selectExpr(*columns, "if(response.ts <= due_at, response, NULL) AS response")
-    ends = messages.where(~is_request).select(*OPERATION_KEY, response.alias("end"))
-    untangled = (
-        lookup(requests.where(is_tangled), ends, OPERATION_KEY, "inner")
-        .where("end.seq > seq AND end.ts <= due_at")
-        .groupBy(columns)
-        .agg(F.min("end").alias("response"))
+    settled = requests.where(~is_tangled).selectExpr(*columns, "if(response.ts <= due_at, response, NULL) AS response")
+    if not counts["tangled"]:
+        return settled
+    ends = messages.where(~is_request).select(*OPERATION_KEY, "seq", end.alias("end"))
+    return settled.unionByName(_first_end_in_time(requests.where(is_tangled).select(columns), ends))
+
+
+def _first_end_in_time(requests: DataFrame, ends: DataFrame) -> DataFrame:
+    """Narrow each request down through ever shorter runs of ends, instead of pairing it with them all.
+
+    A run qualifies if it reaches past the request and holds an end that is in time. Only the first such
+    run can mislead, by holding that end before the request, so following two of them is enough.
+    """
+    own_ends = lookup(ends, requests.select(*OPERATION_KEY).distinct(), OPERATION_KEY, "left_semi")
+    numbered, counts = write_table(
+        running(own_ends, OPERATION_KEY, ["seq"], turn=position()), scratch_path(ends.sparkSession), most=F.max("turn")
     )
-    return plain.unionByName(untangled)
+    in_run_order = Window.partitionBy(*OPERATION_KEY, "seq").orderBy("part")
+    found = requests.withColumn("run", F.lit(0))
+    for bits in reversed(range(0, counts["most"].bit_length(), _BITS_PER_LEVEL)):
+        parts = numbered.groupBy(
+            *OPERATION_KEY,
+            F.shiftright("turn", bits + _BITS_PER_LEVEL).alias("run"),
+            F.shiftright("turn", bits).alias("part"),
+        ).agg(F.max("end").alias("response"), F.min("end.ts").alias("earliest"))
+        found = (
+            lookup(found.select(*requests.columns, "run"), parts, [*OPERATION_KEY, "run"], "inner")
+            .where("response.seq > seq AND earliest <= due_at")
+            .withColumns({"rank": F.row_number().over(in_run_order), "run": F.col("part")})
+            .where("rank <= 2")
+        )
+    return found.where("rank = 1").select(*requests.columns, "response")
 
 
 def call_trees(executions: DataFrame, invocations: DataFrame) -> DataFrame:
