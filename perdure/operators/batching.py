@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from perdure.functions.validation import check_count
 from perdure.operators.joins import lookup
 from perdure.operators.ordering import BLOCK, GroupOrder
-from perdure.sources.storage import materialize, ship_package
+from perdure.sources.storage import materialize
 
 # The limits of one checkpoint request, and the allowance for an update's fixed fields.
 MAX_REQUEST_UPDATES = 200
@@ -56,46 +56,49 @@ def pack_batches(
     )
     fits = (F.col("item_count") <= max_items) & (F.col("batch_size") <= max_size)
     overflowing = materialize(lookup(rows, groups.where(~fits).select(*key), key, "left_semi"))
-    return groups.where(fits).unionByName(_Packer(list(key), max_items, max_size).pack(overflowing))
+    return groups.where(fits).unionByName(_pack_in_blocks(overflowing, _Packer(list(key), max_items, max_size)))
+
+
+def _pack_in_blocks(rows: DataFrame, packer: _Packer) -> DataFrame:
+    key = packer.key
+    key_schema = rows.select(key).schema.toDDL()
+    order = GroupOrder(rows, key, ["seq"])
+    blocks = order.with_block(rows)
+    if order.is_split:
+        routes = ", ".join(f"{name} array<bigint>" for name in ("head", "begun", "open_items", "open_size"))
+        entries = (
+            order.of_split_groups(blocks)
+            .groupBy(*key, BLOCK)
+            .applyInArrow(lambda block: packer.routes(block), f"{key_schema}, {BLOCK} int, {routes}")
+            .groupBy(key)
+            .applyInArrow(lambda group: packer.entries(group), f"{key_schema}, {BLOCK} int, entry long, before long")
+        )
+        # One row per block of a split group, and `GroupOrder` caps the number of blocks.
+        blocks = lookup(blocks, F.broadcast(entries), [*key, BLOCK]).fillna(0, ["entry", "before"])
+    else:
+        blocks = blocks.withColumns({"entry": F.lit(0), "before": F.lit(0)})
+    pieces = f"{key_schema}, batch_no long, first_seq long, last_seq long, item_count long, batch_size long"
+    return (
+        blocks.groupBy(*key, BLOCK)
+        .applyInArrow(lambda block: packer.cut(block), pieces)
+        .groupBy(*key, F.col("batch_no").cast("int").alias("batch_no"))
+        .agg(
+            F.min("first_seq").alias("first_seq"),
+            F.max("last_seq").alias("last_seq"),
+            F.sum("item_count").alias("item_count"),
+            F.sum("batch_size").alias("batch_size"),
+        )
+    )
 
 
 @dataclass(frozen=True)
 class _Packer:
+    """The work that a task does on one block, or on the routes of one group."""
+
     key: list[str]
     max_items: int
     max_size: int
 
-    def pack(self, rows: DataFrame) -> DataFrame:
-        ship_package(rows.sparkSession)
-        key_schema = rows.select(self.key).schema.toDDL()
-        order = GroupOrder(rows, self.key, ["seq"])
-        blocks = order.with_block(rows)
-        if order.is_split:
-            routes = ", ".join(f"{name} array<bigint>" for name in ("head", "begun", "open_items", "open_size"))
-            entries = (
-                order.of_split_groups(blocks)
-                .groupBy(*self.key, BLOCK)
-                .applyInArrow(lambda block: self._routes(block), f"{key_schema}, {BLOCK} int, {routes}")
-                .groupBy(self.key)
-                .applyInArrow(lambda group: self._entries(group), f"{key_schema}, {BLOCK} int, entry long, before long")
-            )
-            # One row per block of a split group, and `GroupOrder` caps the number of blocks.
-            blocks = lookup(blocks, F.broadcast(entries), [*self.key, BLOCK]).fillna(0, ["entry", "before"])
-        else:
-            blocks = blocks.withColumns({"entry": F.lit(0), "before": F.lit(0)})
-        pieces = f"{key_schema}, batch_no long, first_seq long, last_seq long, item_count long, batch_size long"
-        return (
-            blocks.groupBy(*self.key, BLOCK)
-            .applyInArrow(lambda block: self._cut(block), pieces)
-            .groupBy(*self.key, F.col("batch_no").cast("int").alias("batch_no"))
-            .agg(
-                F.min("first_seq").alias("first_seq"),
-                F.max("last_seq").alias("last_seq"),
-                F.sum("item_count").alias("item_count"),
-                F.sum("batch_size").alias("batch_size"),
-            )
-        )
-
     def _reach(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The size before each row, and the row before which a batch that begins there ends."""
         before = np.concatenate(([0], np.cumsum(block["size"].to_numpy())))
@@ -103,7 +106,7 @@ class _Packer:
         by_size = np.searchsorted(before, before[:-1] + self.max_size, side="right") - 1
         return before, np.clip(by_size, rows + 1, rows + self.max_items)
 
-    def _routes(self, block: pa.Table) -> pa.Table:
+    def routes(self, block: pa.Table) -> pa.Table:
         """For each entry into a block: the batches begun in it, and the batch left open at its end."""
         block = block.sort_by("seq")
         before, ends = self._reach(block)
@@ -121,7 +124,7 @@ class _Packer:
             open_size=[before[-1] - before[start]],
         )
 
-    def _entries(self, routes: pa.Table) -> pa.Table:
+    def entries(self, routes: pa.Table) -> pa.Table:
         """For each block of a group: the rows that the open batch takes, and the batches begun before."""
         routes = routes.sort_by(BLOCK)
         entries, befores = [], []
@@ -139,7 +142,7 @@ class _Packer:
                 open_items, open_size = route["open_items"][entry], route["open_size"][entry]
         return self._keyed(routes, **{BLOCK: routes[BLOCK]}, entry=entries, before=befores)
 
-    def _cut(self, block: pa.Table) -> pa.Table:
+    def cut(self, block: pa.Table) -> pa.Table:
         """A block's share of each batch that it touches."""
         block = block.sort_by("seq")
         before, ends = self._reach(block)

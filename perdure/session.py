@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 SCALE_SETTINGS = {
     # Split a skewed join even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike INT96, this encoding has statistics, so filters on time skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep streaming state off the heap, and upload only its changes after a delivery.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +22,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         SparkSession.builder.appName("perdure")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Unlike INT96, this encoding has statistics, so filters on time skip row groups.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=settings or {})
     )

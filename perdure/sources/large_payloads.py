@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from dataclasses import dataclass
 from enum import Enum
-from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from perdure.sources.ledger import Ledger
 from perdure.sources.schemas import UPDATE_KEY
-from perdure.sources.storage import Folder, materialize, ship_package
+from perdure.sources.storage import Folder, materialize
 
 # A payload of this many UTF-8 bytes or more is not stored inline.
 INLINE_LIMIT_BYTES = 256 * 1024
@@ -77,8 +76,7 @@ class PayloadFiles:
         encoding: PathEncoding = PathEncoding.HASH,
         limit_bytes: int = INLINE_LIMIT_BYTES,
     ):
-        ship_package(spark)
-        self.base = Folder(spark, folder).uri.removeprefix("file:")
+        self._files = _Files(Folder(spark, folder).uri.removeprefix("file:"))
         self.encoding = encoding
         self.limit_bytes = 0 if always else limit_bytes
 
@@ -89,8 +87,8 @@ class PayloadFiles:
         """
         overflows = (F.octet_length("payload") >= self.limit_bytes).eqNullSafe(True)
         inline_envelope = F.when(F.col("payload").isNotNull(), F.to_json(F.struct(F.col("payload").alias("data"))))
-        write = F.arrow_udf(_write_files, "string").asNondeterministic()
-        written = write(F.lit(self.base), "file_path", "payload").alias("file")
+        write = F.arrow_udf(self._files.write, "string").asNondeterministic()
+        written = write("file_path", "payload").alias("file")
         filed = (
             results.where(overflows)
             .withColumn("file_path", F.concat_ws("/", *map(self.encoding.segment, ("execution_ref", "op_id"))))
@@ -105,44 +103,44 @@ class PayloadFiles:
         inline = opened.where("_inside.file IS NULL").withColumn("payload", F.col("_inside.data"))
         # Envelopes are tiny and their files are not, so the reads are spread over all tasks.
         partitions = int(enveloped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        read = F.arrow_udf(_read_files, "string")
+        read = F.arrow_udf(self._files.read, "string")
         filed = (
             opened.where("_inside.file IS NOT NULL")
             .repartition(partitions, "envelope")
-            .withColumn("payload", read(F.lit(self.base), "_inside.file"))
+            .withColumn("payload", read("_inside.file"))
         )
         return inline.unionByName(filed).drop("_inside")
 
 
-@cache
-def _file_system(base: str) -> tuple[FileSystem, str]:
-    if base.startswith("/"):
-        return FileSystem.from_uri(base)
-    return FileSystem.from_uri(quote(base.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
-def _write_files(bases: pa.Array, paths: pa.Array, payloads: pa.Array) -> pa.Array:
-    """Write under a draft name and then move, so that a lost or doubled task leaves no partial file."""
-    written = []
-    for base, path, payload in zip(bases.to_pylist(), paths.to_pylist(), payloads):
-        file_system, root = _file_system(base)
-        target = f"{root}/{path}"
-        draft = f"{target}.{uuid.uuid4().hex}.draft"
-        file_system.create_dir(target.rpartition("/")[0])
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(payload.as_buffer())
-        file_system.move(draft, target)
-        written.append(f"{base}/{path}")
-    return pa.array(written, pa.string())
-
-
-def _read_files(bases: pa.Array, files: pa.Array) -> pa.Array:
-    def contents() -> Iterator[bytes]:
-        for base, file in zip(bases.to_pylist(), files.to_pylist()):
-            if not file.startswith(f"{base}/") or ".." in file.split("/"):
-                raise ValueError(f"{file} lies outside {base}")
-            file_system, root = _file_system(base)
-            with file_system.open_input_stream(root + file.removeprefix(base), compression=None) as stream:
-                yield stream.read()
-
-    return pa.array(contents(), pa.string())
+@dataclass(frozen=True)
+class _Files:
+    """The executors' access to the files under an absolute path or URI."""
+
+    base: str
+
+    def write(self, paths: pa.Array, payloads: pa.Array) -> pa.Array:
+        """Write under a draft name and then move, so that a lost or doubled task leaves no partial file."""
+        file_system, root = self._open()
+        for path, payload in zip(paths.to_pylist(), payloads):
+            target = f"{root}/{path}"
+            draft = f"{target}.{uuid.uuid4().hex}.draft"
+            file_system.create_dir(target.rpartition("/")[0])
+            with file_system.open_output_stream(draft, compression=None) as stream:
+                stream.write(payload.as_buffer())
+            file_system.move(draft, target)
+        return pa.array([f"{self.base}/{path}" for path in paths.to_pylist()], pa.string())
+
+    def read(self, files: pa.Array) -> pa.Array:
+        file_system, root = self._open()
+        payloads = []
+        for file in files.to_pylist():
+            if not file.startswith(f"{self.base}/") or ".." in file.split("/"):
+                raise ValueError(f"{file} lies outside {self.base}")
+            with file_system.open_input_stream(root + file.removeprefix(self.base), compression=None) as stream:
+                payloads.append(stream.read())
+        return pa.array(payloads, pa.string())
+
+    def _open(self) -> tuple[FileSystem, str]:
+        if self.base.startswith("/"):
+            return FileSystem.from_uri(self.base)
+        return FileSystem.from_uri(quote(self.base.replace("s3a://", "s3://", 1), safe=":/@"))

@@ -1,18 +1,15 @@
-"""The shared storage that every executor can reach: small files, scratch tables and shipped code."""
+"""The shared storage that every executor can reach: small files, job folders and scratch tables."""
 
 from __future__ import annotations
 
-import io
 import os
 import tempfile
 import uuid
-import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 from typing import Any
-from weakref import WeakKeyDictionary, WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,7 +18,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_folders: WeakKeyDictionary[SparkContext, _ScratchFolder] = WeakKeyDictionary()
 _scoped_scratch: ContextVar[_ScratchFolder | None] = ContextVar("scratch", default=None)
-_shipped: WeakSet[SparkContext] = WeakSet()
 
 
 class Folder:
@@ -132,20 +128,3 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of any executor."""
     return write_table(rows, scratch_path(rows.sparkSession))[0]
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers that do not have it installed."""
-    if spark.sparkContext in _shipped:
-        return
-    package = Path(__file__).resolve().parents[1]
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = _ScratchFolder(spark)
-        name = f"{package.name}-{uuid.uuid4().hex}.zip"
-        folder.publish(name, content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
-    _shipped.add(spark.sparkContext)
