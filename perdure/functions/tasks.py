@@ -2,7 +2,8 @@
 
 A task is a function from columns to an *outcome*, a `struct<value, error>` of which at most one side is
 set. One row's failure is data, so it never affects another row or the job. Write a task with `outcome`
-and `require` to stay in the JVM, or wrap ordinary Python with `python_task`.
+and `require` to stay in the JVM, or wrap ordinary Python with `python_task`. Spark cannot catch what a
+column expression raises, so a column task uses the `try_` functions where a value may be bad.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Schemas of the tables that a workflow service exports."""
+"""Schemas of the tables that a workflow service exports. Any table of events may hold exact copies."""
 
 ERROR = "struct<error_type: string, error_message: string, error_data: string, stack_trace: array<string>>"
 
@@ -17,43 +17,56 @@ UPDATE_KEY = ("execution_id", "seq")
 OPERATION_KEY = ("execution_id", "op_id")
 
 TABLES = {
+    # The append-only journal. `seq` orders an execution's updates, `ts` is the writer's clock, and a null
+    # `invocation_id` marks what the service wrote for a timer or an outside answer.
     "operation_updates": JOURNAL,
+    # One row per started workflow, with its JSON input and the invoke that started it, if any.
     "executions": """
         execution_id bigint, execution_ref string, workflow string, revision int, tenant string,
         started_at timestamp, input_payload string, caller_execution_id bigint, caller_op_id string
     """,
+    # One row per run of a handler. A run that died has no end and no status.
     "invocations": """
         invocation_id bigint, execution_id bigint, request_id string, started_at timestamp,
         ended_at timestamp, status string, trace_header string, error_type string, error_message string,
         http_status int
     """,
+    # The calls that each deployed revision of a workflow makes, as a tree.
     "plan_nodes": """
         node_id bigint, workflow string, revision int, parent_node_id bigint, call_no int, op_name string,
         sub_type string, is_virtual boolean, at_most_once boolean, max_attempts int, max_concurrency int,
         wait_seconds int, timeout_seconds int, heartbeat_seconds int
     """,
+    # The numbered events that the service shows for an execution.
     "history_events": f"""
         execution_id bigint, event_no bigint, ts timestamp, event_type string, op_id string,
         parent_id string, op_name string, sub_type string, attempt int, payload string, error {ERROR}
     """,
+    # Captured invocation requests, under an empty marker, and their further pages.
     "state_pages": "invocation_id bigint, marker string, body string",
+    # What outside systems sent to callbacks: SUCCEED, FAIL or HEARTBEAT.
     "callback_signals": """
         signal_id bigint, callback_id string, ts timestamp, kind string, payload string, error_type string
     """,
+    # Handler logs, replayed lines included. `op_id` is the step or context that wrote the line.
     "log_lines": """
         line_id bigint, invocation_id bigint, ts timestamp, op_id string, severity string, message string
     """,
+    # Bulk map and parallel calls, with their concurrency and completion limits.
     "fanouts": """
         fanout_id bigint, kind string, fanout_name string, created_at timestamp, max_concurrency int,
         min_successful int, tolerated_failures int, tolerated_fraction double
     """,
+    # Their inputs, in `item_id` order. `faults` are the errors of an item's first calls to a service.
     "fanout_items": """
         item_id bigint, fanout_id bigint, sku string, quantity string, unit_cents int, lots array<string>,
         faults array<string>
     """,
+    # The outcomes that workers have reported for those items so far.
     "item_reports": """
         item_id bigint, fanout_id bigint, started_at timestamp, completed_at timestamp, ok boolean,
         payload string, error_type string
     """,
+    # What each check of a watched outside task saw.
     "poll_readings": "reading_id bigint, watch_id bigint, ts timestamp, gained int, error_type string",
 }

@@ -1,5 +1,8 @@
 """The tables that jobs leave behind, and what running a job again does to them."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from perdure.operators.journal import failed_operations, succeeded_operations
 from perdure.sources.export import Export
 from perdure.sources.ledger import Ledger
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import values
+from tests.rows import arrow_rows, at, values
 
 SIDE_TABLES = {
     "request_load": ("quarantine", "SELECT invocation_id, problem FROM result WHERE problem IS NOT NULL"),
@@ -50,6 +53,23 @@ def test_a_second_sweep_appends_nothing(spark, odd_dir, tmp_path):
     assert first > 0 and second == 0 and len(Ledger(spark, str(tmp_path / "journal")).commits) == 1
 
 
+def test_history_files_hold_events_in_order(spark, odd_dir, tmp_path, split_groups):
+    files = JOBS["history_export"](spark, odd_dir, out_dir=str(tmp_path)).inputFiles()
+    for file in files:
+        events = pq.read_table(file, columns=["execution_id", "event_no"])
+        assert events.equals(events.sort_by([("execution_id", "ascending"), ("event_no", "ascending")]))
+    assert files
+
+
+def test_pending_approvals_are_settled_when_their_signals_come(spark, odd_dir, tmp_path):
+    before_any_signal = shutil.copytree(odd_dir, tmp_path / "export")
+    pq.write_table(arrow_rows("callback_signals", []), before_any_signal / "callback_signals.parquet")
+    early = JOBS["approval_handler_run"](spark, before_any_signal, out_dir=str(tmp_path), as_of=at(0))
+    assert set(values(early, "status", "cause")) == {("PENDING", None), ("FAILED", "BAD_INPUT")}
+    resumed = JOBS["approval_handler_run"](spark, odd_dir, out_dir=str(tmp_path))
+    assert_same_rows(resumed, run_sql(sql_of("approval_handler_run"), odd_dir))
+
+
 def test_exported_spans_form_trees_and_are_not_doubled(spark, data_root, tmp_path):
     for _ in range(2):
         JOBS["trace_export"](spark, str(data_root / "sf0.001"), out_dir=str(tmp_path))
