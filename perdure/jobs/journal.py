@@ -101,9 +101,8 @@ def checkpoint_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     batches = batching.pack_batches(sized, ["execution_id", "invocation_id"])
-    return batches.withColumn("item_count", F.col("item_count").cast("int")).withColumnRenamed(
-        "item_count", "update_count"
-    )
+    counted = batches.withColumnRenamed("item_count", "update_count")
+    return counted.withColumn("update_count", F.col("update_count").cast("int"))
 
 
 def execution_summary(spark: SparkSession, data_dir: str) -> DataFrame:

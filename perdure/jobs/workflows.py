@@ -127,7 +127,8 @@ def order_handler_run(
 ) -> DataFrame:
     """Fulfil every order as far as the clock allows, resuming the suspended ones at each later time."""
     runner = HandlerRunner(spark, fulfil_order, job_folder(spark, "orders", out_dir))
-    orders = _decoded(Export(spark, data_dir), "order-fulfil", ORDER_TERMS)
+    decoded = _decoded(Export(spark, data_dir), "order-fulfil", ORDER_TERMS)
+    orders = materialize(decoded.select("execution_id", "started_at", "decoded", "decode_status", "decode_error"))
     return _run_at(runner, run_times, orders).selectExpr(
         "execution_id", "status", "failed_call AS failed_step", "output.units", "output.total_cents", "output.wake_at"
     )

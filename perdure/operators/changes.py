@@ -15,9 +15,8 @@ def status_transitions(updates: DataFrame) -> DataFrame:
     """Every change of an operation's status, with the time spent in the status before it."""
     steps = updates.select(*OPERATION_KEY, "seq", "ts", status_of().alias("new_status")).distinct()
     order = GroupOrder(steps, OPERATION_KEY, ["seq"])
-    changes = order.running(steps, old_status=latest(F.col("new_status"), inclusive=False)).where(
-        "old_status IS DISTINCT FROM new_status"
-    )
+    paired = order.running(steps, old_status=latest(F.col("new_status"), inclusive=False))
+    changes = paired.where("old_status IS DISTINCT FROM new_status")
     return order.running(order.between_passes(changes), since=latest(F.col("ts"), inclusive=False)).select(
         "execution_id",
         "seq",

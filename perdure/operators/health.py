@@ -120,9 +120,8 @@ def frame_counts(updates: DataFrame) -> DataFrame:
         .select("execution_id", "error_type", F.posexplode("stack_trace").alias("depth", "frame"))
         .withColumn("place", parse_frame(F.col("frame")))
     )
-    return frames.groupBy(
-        "error_type", "place.class_name", "place.method_name", "place.file_name", "place.line_no"
-    ).agg(
+    place = ("place.class_name", "place.method_name", "place.file_name", "place.line_no")
+    return frames.groupBy("error_type", *place).agg(
         F.count("*").alias("frame_count"),
         F.count_if(F.col("depth") == 0).alias("top_count"),
         F.count_distinct("execution_id").alias("execution_count"),

@@ -25,9 +25,8 @@ def due_updates(updates: DataFrame, now: datetime) -> DataFrame:
              WHEN op_type = 'WAIT' AND op_action = 'START' THEN wait_seconds END
     """)
     described = ("execution_id", "op_id", "parent_id", "op_name", "op_type", "sub_type")
-    due = operations(updates, due_at=F.max_by(plus_seconds("ts", seconds), "seq")).where(
-        F.col("due_at") <= instant(now)
-    )
+    timed = operations(updates, due_at=F.max_by(plus_seconds("ts", seconds), "seq"))
+    due = timed.where(F.col("due_at") <= instant(now))
     wakeable = lookup(due, open_executions(updates, end_seq=F.max("seq")), "execution_id", "inner")
     queue = materialize(wakeable.select(*described, "due_at", "last_seq", "end_seq"))
     return running(queue, ["execution_id"], ["due_at", "last_seq"], turn=position()).select(

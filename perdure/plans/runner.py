@@ -57,7 +57,14 @@ class HandlerRunner:
         if not self._outputs.is_empty:
             ended = self._outputs.rows_for(executions).where("status != 'PENDING'")
             executions = executions.join(ended, "execution_id", "left_anti")
-        world = World(f"timestamp_micros({epoch_micros(now)})", True, None, signals, responses, self.attempts_per_pass)
+        world = World(
+            now=f"timestamp_micros({epoch_micros(now)})",
+            first_pass_no=self._pass_no(),
+            stored=None,
+            signals=signals,
+            responses=responses,
+            attempts_per_pass=self.attempts_per_pass,
+        )
         runnable = executions
         while True:
             with scratch_scope(executions.sparkSession):
@@ -66,7 +73,6 @@ class HandlerRunner:
                 return self.outputs()
             awake = self._outputs.rows_of(stored).where(_can_go_on(now))
             runnable = executions.join(awake, "execution_id", "left_semi")
-            world = replace(world, is_first_pass=False)
 
     def outputs(self) -> DataFrame:
         """One row per execution that has run.
@@ -77,6 +83,9 @@ class HandlerRunner:
         """
         return self._outputs.read()
 
+    def _pass_no(self) -> int:
+        return len(self.journal.commits) + 1
+
     def _pass(self, executions: DataFrame, now: datetime, world: World) -> Commit:
         history = None
         if not self.journal.is_empty:
@@ -96,7 +105,7 @@ class HandlerRunner:
         execution.log(f"NOT {execution.is_over} AND _halt.kind IS DISTINCT FROM 'SUSPENDED'", end)
 
         done = materialize(lane.rows.selectExpr(*lane.KEY, "_place", "_log", "_halt", f"{output} AS output"))
-        stamps = {"received_at": instant(now), "invocation_id": F.lit(len(self.journal.commits) + 1).cast("bigint")}
+        stamps = {"received_at": instant(now), "invocation_id": F.lit(self._pass_no()).cast("bigint")}
         entries = _sequenced(journal_entries(done), lane.nested_entries, history).withColumns(stamps)
         self.journal.append(entries.select(*DataType.fromDDL(JOURNAL).names, "lane_id"))
         outputs = done.select(

@@ -39,7 +39,8 @@ class OffloadedJournal:
     def read(self) -> DataFrame:
         """The whole updates, with `is_offloaded`. Only the offloaded ones take part in the join."""
         stored = self.journal.read()
-        large = self.side_table.read().drop("ts")
+        # Payloads can compress so well that the side table looks small enough to broadcast when it is not.
+        large = self.side_table.read().drop("ts").hint("merge")
         restored = stored.where("is_offloaded").drop("payload").join(large, list(UPDATE_KEY), "left")
         return stored.where("NOT is_offloaded").unionByName(restored)
 

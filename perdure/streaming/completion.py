@@ -35,9 +35,8 @@ class LiveCompletion(StreamJob):
         fanouts = self._fanouts.rows_of(self._fanouts.append(self._registered, "registered"))
         if not self._decisions.is_empty:
             decided = self._decisions.rows_for(batch).select("fanout_id", "decided_at")
-            batch = lookup(batch, decided, "fanout_id").where(
-                "(completed_at > decided_at) IS NOT TRUE"
-            ).drop("decided_at")
+            can_matter = "(completed_at > decided_at) IS NOT TRUE"
+            batch = lookup(batch, decided, "fanout_id").where(can_matter).drop("decided_at")
         stored = self._reports.append(batch, label(delivery_no))
         touched = fanouts.join(self._reports.rows_of(stored).select("fanout_id").distinct(), "fanout_id", "left_semi")
         decisions = decide(touched, tally(self._reports.rows_sharing(["fanout_id"], stored)), self.rule)

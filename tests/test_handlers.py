@@ -237,6 +237,23 @@ def test_branches_race_and_a_block_is_retried_as_a_whole(spark, tmp_path):
     assert names == ["race", "flaky", "try", "block-backoff-1", "try", "slow", "rest", "after"]
 
 
+def test_a_branch_beyond_the_limit_waits_for_a_slot_and_never_starts_after_the_decision(spark, tmp_path):
+    def handler(ctx):
+        pauses = {"a": 30, "b": 10, "c": 5}
+        branches = {name: lambda branch, s=seconds: branch.wait("rest", s) for name, seconds in pauses.items()}
+        rule = CompletionRule(min_successful=F.col("n"))
+        return {"all": ctx.parallel("limited", branches, rule, max_concurrency=2)["branches"]}
+
+    runner = HandlerRunner(spark, handler, str(tmp_path))
+    outputs = runner.run(executions(1, 2, 3), at(20)).select("execution_id", "status", "output.all.*")
+    assert values(outputs, "execution_id", "status", "a.status", "b.value", "c.status", "c.value") == [
+        (1, "SUCCEEDED", "SKIPPED", at(10), "SKIPPED", None),
+        (2, "SUCCEEDED", "SKIPPED", at(10), "SUCCEEDED", at(15)),
+        (3, "PENDING", None, None, None, None),
+    ]
+    assert ("c",) not in trail(runner, 1, "op_name")
+
+
 def test_a_large_result_is_rebuilt_from_its_children(spark, tmp_path):
     def handler(ctx):
         text = ctx.child(
