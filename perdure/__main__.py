@@ -1,4 +1,4 @@
-"""The command line: `python -m perdure <job> <data_dir>`."""
+"""The command line: `python -m perdure <job> <folder>`."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from perdure.jobs.catalog import JOBS
+from perdure.jobs.catalog import INBOX_JOBS, JOBS
 from perdure.session import build_session
 
 
@@ -16,6 +16,8 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+_COMMANDS = JOBS | INBOX_JOBS
+_SOURCES = {"data_dir": "the folder that holds <table>.parquet", "inbox": "the folder that receives journal files"}
 _OPTIONS = {
     "out_dir": {"help": "where the job keeps its tables; give the same folder again to resume"},
     "as_of": {"type": _instant, "help": "the present, as an ISO time"},
@@ -27,14 +29,15 @@ _OPTIONS = {
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="perdure", description="Run a job over a folder of exported tables.")
+    parser = argparse.ArgumentParser(prog="perdure", description="Run a job over an export or an inbox.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="the folder that holds <table>.parquet")
+        _, source, *options = inspect.signature(job).parameters
+        command.add_argument(source, help=_SOURCES[source])
         command.add_argument("--save", help="write the result as Parquet to this new folder instead of showing it")
-        for option in inspect.signature(job).parameters:
+        for option in options:
             if option in _OPTIONS:
                 command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
     return parser
@@ -42,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, destination = JOBS[options.pop("job")], options.pop("save")
+    job, destination = _COMMANDS[options.pop("job")], options.pop("save")
     result = job(build_session(), **options)
     if destination:
         result.write.parquet(destination)

@@ -1,6 +1,6 @@
 """Ready-to-run jobs over an export folder.
 
-Every job takes `(spark, data_dir)` and returns its result as a DataFrame. A job that keeps tables also
-takes `out_dir`; without one it uses a new folder under `spark.checkpoint.dir`. The `sql` folder states
-the same results in plain SQL, and the tests compare the two.
+Every job takes `(spark, data_dir)`, or in `inboxes` an inbox, and returns its result as a DataFrame. A job
+that keeps tables also takes `out_dir`; without one it uses a new folder under `spark.checkpoint.dir`. The
+`sql` folder states the same results in plain SQL, and the tests compare the two.
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,7 @@ from perdure.jobs import (
     contexts,
     fanouts,
     history,
+    inboxes,
     journal,
     maps,
     models,
@@ -44,14 +46,21 @@ _MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def _jobs_over(source: str, *modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' public functions that take the session and then a folder named `source`."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", source]
+    }
+
+
+JOBS = _jobs_over("data_dir", *_MODULES)
+INBOX_JOBS = _jobs_over("inbox", inboxes)
 
 _SQL = files("perdure.jobs") / "sql"
 

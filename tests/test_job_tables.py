@@ -10,9 +10,10 @@ from perdure.__main__ import main
 from perdure.jobs.catalog import JOBS, sql_of, with_shared_terms
 from perdure.operators.journal import failed_operations, succeeded_operations
 from perdure.sources.export import Export
+from perdure.sources.ingest import write_json_lines
 from perdure.sources.ledger import Ledger
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import arrow_rows, at, values
+from tests.rows import arrow_rows, at, frame, update, values
 
 SIDE_TABLES = {
     "request_load": ("quarantine", "SELECT invocation_id, problem FROM result WHERE problem IS NOT NULL"),
@@ -99,3 +100,10 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, odd_dir, tm
     monkeypatch.setattr("perdure.__main__.build_session", lambda: spark)
     main(["callback_outcomes", odd_dir, "--as-of", "2000-01-01", "--save", str(tmp_path / "result")])
     assert set(values(spark.read.parquet(str(tmp_path / "result")), "status")) == {"SUCCEEDED", "FAILED", "STARTED"}
+
+
+def test_the_command_line_loads_an_inbox(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("perdure.__main__.build_session", lambda: spark)
+    write_json_lines(frame("operation_updates", [update(1, "RETRY")]), str(tmp_path / "inbox"))
+    main(["load_json_journal", str(tmp_path / "inbox"), "--out-dir", str(tmp_path)])
+    assert "quarantine|[DURATION]" in capsys.readouterr().out

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from perdure.functions.backoff import Fixed
 from perdure.jobs.catalog import JOBS, sql_of
+from perdure.jobs.inboxes import follow_status_changes, store_update_stream
 from perdure.sources.export import read_stream
 from perdure.sources.ledger import Ledger
 from perdure.streaming.callbacks import LiveCallbacks
@@ -62,8 +63,11 @@ def test_shuffled_deliveries_with_restarts_give_the_batch_result(spark, odd_dir,
 def test_the_journal_keeps_one_of_copies_that_arrive_far_apart(spark, tmp_path, inbox):
     first, much_later = update(1, "START", payload="é"), update(9_000_000, "SUCCEED")
     for delivery in ([first, first], [much_later], [first, update(2, "RETRY")]):
-        job = JournalAppender(spark, str(tmp_path)).catch_up(inbox.deliver(*delivery))
-    assert_same_rows(job.read(), frame("operation_updates", [first, update(2, "RETRY"), much_later]))
+        inbox.deliver(*delivery)
+        listed = store_update_stream(spark, str(inbox.folder), str(tmp_path))
+    assert values(listed, "seq", "payload_bytes") == [(1, 2), (2, None), (9_000_000, None)]
+    stored = JournalAppender(spark, str(tmp_path)).read()
+    assert_same_rows(stored, frame("operation_updates", [first, update(2, "RETRY"), much_later]))
 
 
 def die_after_next_commit(monkeypatch):
@@ -83,7 +87,8 @@ def test_the_feed_survives_a_stop_between_its_two_commits(spark, tmp_path, inbox
         die_after_next_commit(patch)
         StatusFeed(spark, str(tmp_path)).catch_up(inbox.stream)
 
-    feed = StatusFeed(spark, str(tmp_path)).catch_up(inbox.deliver(update(4, "FAIL"), update(1, "FAIL", "c"))).read()
+    inbox.deliver(update(4, "FAIL"), update(1, "FAIL", "c"))
+    feed = follow_status_changes(spark, str(inbox.folder), str(tmp_path))
     assert values(feed, "delivery_no", "op_id", "old_status", "new_status") == [
         (1, "a", None, "STARTED"),
         (1, "b", None, "STARTED"),
