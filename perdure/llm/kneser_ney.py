@@ -79,24 +79,28 @@ class NgramModel:
         """The symbols that the model predicts."""
         return range(END, _FIRST_WORD + len(self.words))
 
-    def probabilities(self, languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last symbol after its others."""
-        result = np.full(len(grams), 1 / len(self.symbols))
+    def probabilities(self, languages: np.ndarray, grams: np.ndarray) -> list[np.ndarray]:
+        """The probability of each n-gram's last symbol under ever longer contexts, from none to the whole."""
+        by_length = [np.full(len(grams), 1 / len(self.symbols))]
         for length in range(1, self.order + 1):
             suffixes = grams & _mask(length)
-            result *= 1 - self.spent.get(languages, suffixes >> SYMBOL_BITS)
-            result += self.mass.get(languages, suffixes)
-        return result
+            back_off = 1 - self.spent.get(languages, suffixes >> SYMBOL_BITS)
+            by_length.append(self.mass.get(languages, suffixes) + back_off * by_length[-1])
+        return by_length
 
-    def surprisals(self, words: Words, languages: np.ndarray) -> np.ndarray:
-        """The negative natural log-probability of each text's words and of its end, text after text."""
+    def surprisals(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The negative natural log-probability of each text's words and of its end, text after text.
+
+        The first array is under the whole model, and the second under the model that it backs off to.
+        """
         known, tagged = _tagged_ngrams(words, languages, self.words, self.order)
         distinct, places = np.unique(tagged, return_inverse=True)
-        return -np.log(self.probabilities(*_untag(known, distinct)))[places]
+        *_, backed_off, whole = self.probabilities(*_untag(known, distinct))
+        return -np.log(whole)[places], -np.log(backed_off)[places]
 
 
 def fit_ngram_model(
-    documents: DataFrame, *, order: int = 3, vocabulary_size: int = 512, max_ngrams: int = 250_000
+    documents: DataFrame, *, order: int = 3, vocabulary_size: int = 256, max_ngrams: int = 250_000
 ) -> NgramModel:
     """Count the n-grams of all texts, per value of `lang`, and estimate a model that every task can hold.
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perdure.llm.batches import Words, map_column, offsets_of, raw_bytes, run_sums, scramble
@@ -18,9 +18,12 @@ from perdure.sources.storage import materialize
 
 SYMBOLS = b"#*$%&|<>"
 _QUARTILE_RANGE_OF_NORMAL = 1.349
-_MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_repeat_words long, log_perplexity double, word_variance double"
-)
+# A text's surprisals are taken under the whole model, and under the one that it backs off to.
+_VIEWS = ("whole", "backed_off")
+_MEASURES = """
+    n_words long, word_chars long, n_symbols long, n_repeat_words long,
+    whole_mean double, whole_variance double, backed_off_mean double, backed_off_variance double
+"""
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,9 @@ def assess_quality(
     A text that passes the rules on length and repetition (else `base_failed`) is `kept` if its `perplexity` lies
     between `min_perplexity` and `max_perplexity`. Below the band are lists, templates and stuffed symbols, and
     above it gibberish and texts in another language. A band is centred on the median of the language's sound
-    documents, and widens for short texts, whose perplexity varies more by chance.
+    documents, and widens for short texts, whose perplexity varies more by chance. Good prose that the corpus
+    holds many copies of also falls below the band. It is told apart, and kept, by its ordinary perplexity under the
+    shorter n-grams, whose continuation counts no copy can raise.
 
     Returns those columns per input row, with `doc_id`, `lang`, `row_key`, `n_words`, `word_chars`, `n_symbols`,
     `n_dup_lines` and `n_repeat_words`. Null and empty texts have no words and fail. A null `lang` is a language of
@@ -63,16 +68,17 @@ def assess_quality(
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = materialize(measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive))
 
-    deviation = F.sqrt(F.col("spread") ** 2 + F.col("usual_variance") / (F.col("n_words") + 1))
-    margin = F.greatest(rules.band_deviations * deviation, F.log(F.lit(rules.min_band_ratio)))
-    in_band = F.coalesce(F.abs(F.col("log_perplexity") - F.col("centre")) <= margin, F.lit(True))
+    offset, margin = _against_band("whole", rules.band_deviations, rules.min_band_ratio)
+    blind_offset, blind_margin = _against_band("backed_off", rules.band_deviations, rules.min_band_ratio**0.5)
+    is_only_copied = F.abs(blind_offset) <= blind_margin
+    passes = F.coalesce((offset <= margin) & ((offset >= -margin) | is_only_copied), F.lit(True))
     return lookup(measured, _bands(measured.where("NOT base_failed"), rules), "lang").select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
-        (~F.col("base_failed") & in_band).alias("kept"),
+        (~F.col("base_failed") & passes).alias("kept"),
         "lang",
-        F.exp("log_perplexity").alias("perplexity"),
-        F.exp(F.col("centre") - margin).alias("min_perplexity"),
-        F.exp(F.col("centre") + margin).alias("max_perplexity"),
+        F.exp("whole_mean").alias("perplexity"),
+        F.exp(F.col("whole.centre") - margin).alias("min_perplexity"),
+        F.exp(F.col("whole.centre") + margin).alias("max_perplexity"),
         ROW_KEY,
     )
 
@@ -86,34 +92,41 @@ def drop_low_quality(
 
 
 def _bands(sound: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language, robust estimates that junk hardly moves."""
-    # An exact percentile keeps one count per distinct value, so rounding bounds its state.
-    quartiles = F.percentile(F.round("log_perplexity", 2), [0.25, 0.5, 0.75])
-    return (
-        sound.groupBy("lang")
-        .agg(
+    """Per language and view, robust estimates that junk hardly moves."""
+
+    def band(view: str) -> Column:
+        # An exact percentile keeps one count per distinct value, so rounding bounds its state.
+        quartiles = F.percentile(F.round(f"{view}_mean", 2), [0.25, 0.5, 0.75])
+        return F.struct(
             quartiles[1].alias("centre"),
             ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_OF_NORMAL).alias("spread"),
-            F.median(F.round("word_variance", 1)).alias("usual_variance"),
-            F.count("*").alias("documents"),
-        )
-        .where(F.col("documents") >= rules.min_language_documents)
-    )
+            F.median(F.round(f"{view}_variance", 1)).alias("word_variance"),
+        ).alias(view)
+
+    bands = sound.groupBy("lang").agg(*map(band, _VIEWS), F.count("*").alias("documents"))
+    return bands.where(F.col("documents") >= rules.min_language_documents)
+
+
+def _against_band(view: str, deviations: float, min_ratio: float) -> tuple[Column, Column]:
+    """How far a text's log-perplexity lies from its language's centre, and how far it may."""
+    deviation = F.sqrt(F.col(f"{view}.spread") ** 2 + F.col(f"{view}.word_variance") / (F.col("n_words") + 1))
+    return F.col(f"{view}_mean") - F.col(f"{view}.centre"), F.greatest(deviations * deviation, F.log(F.lit(min_ratio)))
 
 
 def _measure(batch: pa.RecordBatch, model: NgramModel, rules: QualityRules) -> dict:
     words = Words.split(batch["text"])
     letters, offsets = raw_bytes(words.distinct)
-    surprisals, steps = model.surprisals(words, batch["language"].to_numpy()), words.counts + 1
-    mean = run_sums(surprisals, offsets_of(steps)) / steps
-    return {
+    measures = {
         "n_words": words.counts,
         "word_chars": words.total(pc.utf8_length(words.distinct).to_numpy()),
         "n_symbols": words.total(run_sums(np.isin(np.arange(256), list(SYMBOLS))[letters], offsets)),
         "n_repeat_words": run_sums(_in_repeated_window(words, rules.repeat_window), words.offsets),
-        "log_perplexity": mean,
-        "word_variance": np.maximum(run_sums(surprisals**2, offsets_of(steps)) / steps - mean**2, 0),
     }
+    steps = words.counts + 1
+    for view, surprisals in zip(_VIEWS, model.surprisals(words, batch["language"].to_numpy())):
+        mean, square = (run_sums(values, offsets_of(steps)) / steps for values in (surprisals, surprisals**2))
+        measures |= {f"{view}_mean": mean, f"{view}_variance": np.maximum(square - mean**2, 0)}
+    return measures
 
 
 def _in_repeated_window(words: Words, width: int) -> np.ndarray:
