@@ -39,7 +39,10 @@ def map_column(
             computed, others = compute(batch), batch.drop_columns([column])
             yield pa.record_batch([*others.columns, *map(computed.get, names)], [*others.schema.names, *names])
 
-    return rows.mapInArrow(compute_all, StructType([*rows.drop(column).schema, *fields]))
+    # `mapInArrow` takes names for expressions, so those that are not plain travel under others.
+    plain = rows.toDF(*(name if name.isidentifier() else f"column {place}" for place, name in enumerate(rows.columns)))
+    mapped = plain.mapInArrow(compute_all, StructType([*plain.drop(column).schema, *fields]))
+    return mapped.toDF(*rows.drop(column).columns, *names)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ class PieceModel:
       outermost parts before each of them.
     * `pairs`, `pair_scores`: the sorted keys of all two pieces that merge, and that merge's score.
     * `surfaces`: the bytes that a piece decodes to. `byte_ids`: the piece for each raw byte.
+    * `begins_word`: whether a piece begins with the mark for a space.
     """
 
     letters: np.ndarray
@@ -34,6 +35,7 @@ class PieceModel:
     pair_scores: np.ndarray
     surfaces: pa.Array
     byte_ids: np.ndarray
+    begins_word: np.ndarray
 
     @classmethod
     def load(cls, model_file: str) -> PieceModel:
@@ -78,6 +80,7 @@ class PieceModel:
             np.array([pairs[key] for key in keys], np.float32),
             pa.array([surfaces.get(piece, b"") for piece in range(size)]),
             np.array(byte_ids, np.int32),
+            np.isin(np.arange(size), [piece for text, piece in ids.items() if text.startswith(" ")]),
         )
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

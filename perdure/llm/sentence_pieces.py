@@ -44,15 +44,15 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null list gives an empty text, control pieces give nothing, and bytes that are not UTF-8 give U+FFFD.
     An id that the model lacks is an error.
     """
-    surfaces, raw_space = model.surfaces, model.byte_ids[ord(" ")]
+    surfaces, begins_word = model.surfaces, model.begins_word
 
     def decode(batch: pa.RecordBatch) -> dict:
         ids, offsets = unnest(batch["ids"])
         data, starts = raw_bytes(surfaces.take(ids))
         texts = []
         for first, end in pairwise(starts[offsets].tolist()):
-            has_prefix = first < end and data[first] == ord(" ") and ids[starts.searchsorted(first, "right") - 1] != raw_space
-            texts.append(str(data[first + has_prefix : end], "utf-8", "replace"))
+            has_added_space = first < end and begins_word[ids[starts.searchsorted(first, "right") - 1]]
+            texts.append(str(data[first + has_added_space : end], "utf-8", "replace"))
         return {"text": pa.array(texts, pa.string())}
 
     return map_column(encoded, "ids", "text string", decode, 1 << 20)
