@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,13 @@ _STRICT_SYNTAX = {
 ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
+# Follows a text to show that the parser has read past it. No input can hold it, because none can know it.
+_SEAL = secrets.token_hex(16)
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used, by way of a one-entry list."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
 def as_type(data_type: T.DataType | str) -> T.DataType:
@@ -38,23 +47,13 @@ def restore(payload: Column, data_type: T.DataType | str) -> Column:
 def parse_object(text: Column, schema: T.StructType | str) -> Column:
     """The JSON object in `text`; null unless the whole text is one object that fits `schema`.
 
-    `from_json` stops at the end of the first value. Reading the text as the only entry of an enclosing
-    list makes anything that trails it an error too.
+    `from_json` stops at the end of the first value. So the text is also read as the first entry of a list, whose
+    second entry is reached only if nothing trails that value and the text has not closed the list itself.
     """
-    wrapper = (
-        T.StructType()
-        .add("values", T.ArrayType(as_type(schema)))
-        .add("closed", T.BooleanType())
-        .add("corrupt", T.StringType())
-    )
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-
-    def only_value(parsed: Column) -> Column:
-        is_whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(is_whole, parsed["values"][0])
-
-    # Passing the parsed text through a one-entry list parses it once, however often it is used.
-    return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT_SYNTAX)), only_value)[0]
+    entries = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')), "array<string>", _STRICT_SYNTAX)
+    wrapper = T.StructType().add("value", as_type(schema)).add("corrupt", T.StringType())
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), wrapper, _STRICT_SYNTAX)
+    return F.when(F.get(entries, 1) == _SEAL, bind(parsed, lambda p: F.when(p["corrupt"].isNull(), p["value"])))
 
 
 def typed_value(value: Column, data_type: T.DataType) -> Column:
@@ -120,20 +119,26 @@ def decode(rows: DataFrame, column: str, schema: T.StructType | str) -> DataFram
     ignored, and names are case-sensitive. Adds `decode_status` (DECODED; EMPTY for null and the JSON
     null; FAILED), `decoded`, and `decode_error`, a message.
     """
-    schema = as_type(schema)
-    text, raw = F.col(column), F.col("_raw")
-    is_empty = text.isNull() | text.rlike(r"^[ \t\r\n]*null[ \t\r\n]*\z")
-    message = F.when(raw.isNull(), "not a JSON object of the expected shape").otherwise(
-        _first_misfit(raw, schema, "$")
+    checked = computed_once(rows, _checked=decode_value(F.col(column), schema))
+    status = "CASE WHEN decode_error IS NOT NULL THEN 'FAILED' WHEN decoded IS NULL THEN 'EMPTY' ELSE 'DECODED' END"
+    return (
+        checked.selectExpr("* EXCEPT (_checked)", "_checked.problem AS decode_error", "_checked.value AS decoded")
+        .withColumn("decode_status", F.expr(status))
     )
-    failed = F.col("decode_error").isNotNull()
-    parsed = computed_once(rows, _raw=parse_object(text, _untyped(schema)))
-    checked = computed_once(parsed, decode_error=F.when(~is_empty, message))
-    return computed_once(
-        checked,
-        decode_status=F.when(is_empty, "EMPTY").when(failed, "FAILED").otherwise("DECODED"),
-        decoded=F.when(~failed, _typed(raw, schema)),
-    ).drop("_raw")
+
+
+def decode_value(text: Column, schema: T.StructType | str) -> Column:
+    """`decode` for one column: a struct of the `value` or else a `problem`. An empty payload has neither."""
+    schema = as_type(schema)
+
+    def checked(raw: Column) -> Column:
+        def result(problem: Column) -> Column:
+            return F.struct(F.when(problem.isNull(), _typed(raw, schema)).alias("value"), problem.alias("problem"))
+
+        misfit = _first_misfit(raw, schema, "$")
+        return bind(F.when(raw.isNull(), "not a JSON object of the expected shape").otherwise(misfit), result)
+
+    return F.when(~text.rlike(r"^[ \t\r\n]*null[ \t\r\n]*\z"), bind(parse_object(text, _untyped(schema)), checked))
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -106,6 +106,7 @@ FITTING = [
 ]
 MISFITS = [
     *("", " ", "7", '"{}"', "[{}]", "{", "{} x", "{}{}", "{},{}", "{'n': 1}", '{"x": NaN}'),
+    *('{"s":"a"}],"x":[1', '{"s":"a"}],"closed":true} junk', '{"s":"a"},"value":{}', '{"s":"a"}}', '{"s":"a"}]'),
     *(
         '{"n": "1"}',
         '{"n": 1.0}',
@@ -122,9 +123,8 @@ MISFITS = [
 
 
 def test_decoding_coerces_nothing(spark):
-    expected = dict.fromkeys(FITTING, "DECODED") | dict.fromkeys(MISFITS, "FAILED") | dict.fromkeys(
-        [None, " null\n"], "EMPTY"
-    )
+    expected = dict.fromkeys(FITTING, "DECODED") | dict.fromkeys(MISFITS, "FAILED")
+    expected |= dict.fromkeys([None, " null\n"], "EMPTY")
     decoded = decode(frame("text string", [(text,) for text in expected]), "text", SCHEMA)
     assert dict(values(decoded, "text", "decode_status")) == expected
     assert set(values(decoded, "decode_status", "decoded IS NULL", "decode_error IS NULL")) == {
