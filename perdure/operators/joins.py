@@ -21,9 +21,3 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     renamed = {name: f"_matched_{name}" for name in names}
     condition = " AND ".join(f"`{name}` <=> `{matched}`" for name, matched in renamed.items())
     return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
-
-
-def within_range(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Narrow a stored table to the range that `wanted` spans in `column`, so Parquet skips the rest."""
-    least, greatest = (wanted.select(bound(column)).scalar() for bound in (F.min, F.max))
-    return stored.where(F.col(column).between(least, greatest))

@@ -35,8 +35,8 @@ class JournalIngest:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.journal = Ledger(spark, f"{folder}/journal")
-        self.quarantine = Ledger(spark, f"{folder}/quarantine")
+        self.journal = Ledger(spark, f"{folder}/journal", ordered_by="ts")
+        self.quarantine = Ledger(spark, f"{folder}/quarantine", ordered_by="ts")
         self.unreadable = Ledger(spark, f"{folder}/unreadable")
 
     def load(self, path: str) -> None:
@@ -46,8 +46,8 @@ class JournalIngest:
             )
         )
         updates = lines.where("unreadable IS NULL").drop("unreadable")
-        self.journal.append_new(updates.where("size(violations) = 0").drop("violations"), UPDATE_KEY, near="ts")
-        self.quarantine.append_new(updates.where("size(violations) > 0"), UPDATE_KEY, near="ts")
+        self.journal.append_new(updates.where("size(violations) = 0").drop("violations"), UPDATE_KEY)
+        self.quarantine.append_new(updates.where("size(violations) > 0"), UPDATE_KEY)
         self.unreadable.append_new(lines.where("unreadable IS NOT NULL").selectExpr("unreadable AS line"), ["line"])
 
     def receipts(self) -> DataFrame:

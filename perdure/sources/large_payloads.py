@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum
 from urllib.parse import quote
@@ -11,30 +12,33 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from perdure.sources.ledger import Ledger
 from perdure.sources.schemas import UPDATE_KEY
-from perdure.sources.storage import Folder, materialize
+from perdure.sources.storage import Folder, is_one_machine, materialize, shared_folder
 
 # A payload of this many UTF-8 bytes or more is not stored inline.
 INLINE_LIMIT_BYTES = 256 * 1024
+# Set to true where every machine of a cluster mounts the same local paths.
+SHARED_MOUNT_SETTING = "spark.perdure.sharedMount"
 
 
 class OffloadedJournal:
     """A journal whose large payloads live in a side table, so that scans of it stay light."""
 
     def __init__(self, spark: SparkSession, folder: str, limit_bytes: int = INLINE_LIMIT_BYTES):
-        self.journal = Ledger(spark, f"{folder}/journal")
-        self.side_table = Ledger(spark, f"{folder}/large_payloads")
+        self.journal = Ledger(spark, f"{folder}/journal", ordered_by="ts")
+        self.side_table = Ledger(spark, f"{folder}/large_payloads", ordered_by="ts")
         self.limit_bytes = limit_bytes
 
     def append(self, updates: DataFrame) -> None:
         """Store the updates that are new. The side table goes first, so no update points at nothing."""
         flagged = updates.withColumn("is_offloaded", (F.octet_length("payload") >= self.limit_bytes).eqNullSafe(True))
         large = flagged.where("is_offloaded").select(*UPDATE_KEY, "ts", "payload")
-        self.side_table.append_new(large, UPDATE_KEY, near="ts")
+        self.side_table.append_new(large, UPDATE_KEY)
         light = flagged.withColumn("payload", F.expr("if(is_offloaded, NULL, payload)"))
-        self.journal.append_new(light, UPDATE_KEY, near="ts")
+        self.journal.append_new(light, UPDATE_KEY)
 
     def read(self) -> DataFrame:
         """The whole updates, with `is_offloaded`. Only the offloaded ones take part in the join."""
@@ -65,7 +69,7 @@ class PayloadFiles:
     """Stores results as files, and keeps `{"file": path}` or, for small ones, `{"data": payload}`.
 
     With `always`, every result goes to a file. Executors write and read the files themselves, so
-    `folder` must be on a file system that both Spark and PyArrow can reach.
+    `folder` must be on a file system that both Spark and PyArrow can reach. Files are read `batch_bytes` at a time.
     """
 
     def __init__(
@@ -76,27 +80,35 @@ class PayloadFiles:
         always: bool = False,
         encoding: PathEncoding = PathEncoding.HASH,
         limit_bytes: int = INLINE_LIMIT_BYTES,
+        batch_bytes: int = 32 << 20,
     ):
-        self._files = _Files(Folder(spark, folder).uri.removeprefix("file:"))
+        uri = Folder(spark, folder).uri
+        is_mounted = is_one_machine(spark) or spark.conf.get(SHARED_MOUNT_SETTING, "false").lower() == "true"
+        is_shared = is_mounted or uri.startswith(f"{Folder(spark, shared_folder(spark)).uri}/")
+        if uri.startswith("file:") and not is_shared:
+            raise ValueError(f"{uri} is on each executor's own disk; if it is not, set {SHARED_MOUNT_SETTING}")
+        self._files = _Files(uri.removeprefix("file:"), batch_bytes)
         self.encoding = encoding
         self.limit_bytes = 0 if always else limit_bytes
 
     def store(self, results: DataFrame, preview: Column | None = None) -> DataFrame:
         """Write the files, and replace `payload` by `envelope` and `file_path`, which is relative.
 
-        A file is named after the row's `execution_ref` and `op_id`. `preview` is kept in file envelopes.
+        A file is named after the row's `execution_ref` and `op_id`, in a folder for its `execution_id`, since
+        executions may share a name. `preview` is kept in file envelopes.
         """
         overflows = (F.octet_length("payload") >= self.limit_bytes).eqNullSafe(True)
         inline_envelope = F.when(F.col("payload").isNotNull(), F.to_json(F.struct(F.col("payload").alias("data"))))
         write = F.arrow_udf(self._files.write, "string").asNondeterministic()
-        written = write("file_path", "payload").alias("file")
-        filed = (
-            results.where(overflows)
-            .withColumn("file_path", F.concat_ws("/", *map(self.encoding.segment, ("execution_ref", "op_id"))))
-            .withColumn("envelope", F.to_json(F.struct(written, F.lit(preview).alias("preview"))))
+        file_path = F.concat_ws("/", *map(self.encoding.segment, ("execution_ref", "op_id")))
+        written = write(F.expr("execution_id || '/' || file_path"), F.when(overflows, F.col("payload")))
+        file_envelope = F.to_json(F.struct(F.col("_file").alias("file"), F.lit(preview).alias("preview")))
+        return materialize(
+            results.withColumn("file_path", F.when(overflows, file_path))
+            .withColumn("_file", written)
+            .withColumn("envelope", F.when(overflows, file_envelope).otherwise(inline_envelope))
+            .drop("payload", "_file")
         )
-        inline = results.where(~overflows).withColumn("envelope", inline_envelope)
-        return materialize(filed.drop("payload")).unionByName(inline.drop("payload"), allowMissingColumns=True)
 
     def resolve(self, enveloped: DataFrame) -> DataFrame:
         """Add the `payload` that each `envelope` stands for."""
@@ -104,11 +116,10 @@ class PayloadFiles:
         inline = opened.where("_inside.file IS NULL").withColumn("payload", F.col("_inside.data"))
         # Envelopes are tiny and their files are not, so the reads are spread over all tasks.
         partitions = int(enveloped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        read = F.arrow_udf(self._files.read, "string")
         filed = (
             opened.where("_inside.file IS NOT NULL")
             .repartition(partitions, "envelope")
-            .withColumn("payload", read("_inside.file"))
+            .mapInArrow(self._files.read, StructType(list(opened.schema)).add("payload", "string"))
         )
         return inline.unionByName(filed).drop("_inside")
 
@@ -118,28 +129,34 @@ class _Files:
     """The executors' access to the files under an absolute path or URI."""
 
     base: str
+    batch_bytes: int
 
     def write(self, paths: pa.Array, payloads: pa.Array) -> pa.Array:
         """Write under a draft name and then move, so that a lost or doubled task leaves no partial file."""
         file_system, root = self._open()
-        for path, payload in zip(paths.to_pylist(), payloads):
+        for path, payload in zip(paths.drop_null().to_pylist(), payloads.drop_null()):
             target = f"{root}/{path}"
             draft = f"{target}.{uuid.uuid4().hex}.draft"
             file_system.create_dir(target.rpartition("/")[0])
             with file_system.open_output_stream(draft, compression=None) as stream:
                 stream.write(payload.as_buffer())
             file_system.move(draft, target)
-        return pa.array([f"{self.base}/{path}" for path in paths.to_pylist()], pa.string())
+        return pa.array([path and f"{self.base}/{path}" for path in paths.to_pylist()], pa.string())
 
-    def read(self, files: pa.Array) -> pa.Array:
+    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the `payload` of each row's file, and pass the rows on whenever they have grown to `batch_bytes`."""
         file_system, root = self._open()
-        payloads = []
-        for file in files.to_pylist():
-            if not file.startswith(f"{self.base}/") or ".." in file.split("/"):
-                raise ValueError(f"{file} lies outside {self.base}")
-            with file_system.open_input_stream(root + file.removeprefix(self.base), compression=None) as stream:
-                payloads.append(stream.read())
-        return pa.array(payloads, pa.string())
+        for batch in batches:
+            payloads, size = [], 0
+            for end, file in enumerate(batch["_inside"].field("file").to_pylist(), 1):
+                if not file.startswith(f"{self.base}/") or ".." in file.split("/"):
+                    raise ValueError(f"{file} lies outside {self.base}")
+                with file_system.open_input_stream(root + file.removeprefix(self.base), compression=None) as stream:
+                    payloads.append(stream.read())
+                size += len(payloads[-1])
+                if size >= self.batch_bytes or end == len(batch):
+                    yield batch[end - len(payloads) : end].append_column("payload", pa.array(payloads, pa.string()))
+                    payloads, size = [], 0
 
     def _open(self) -> tuple[FileSystem, str]:
         if self.base.startswith("/"):

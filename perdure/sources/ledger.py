@@ -7,20 +7,28 @@ job that died are never read. Nothing is overwritten or deleted. A table has one
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from perdure.operators.joins import lookup, within_range
-from perdure.sources.storage import Folder, write_table
+from perdure.operators.joins import lookup
+from perdure.sources.storage import Folder, materialize, scratch_path, write_table
+
+COMMIT_ROWS_SETTING = "spark.perdure.rowsPerCommit"
+DEFAULT_COMMIT_ROWS = 20_000_000
 
 # How many of the newest commits are merged at a time.
 _MERGE_WIDTH = 16
+# After this many commits, the live and the recent ones are recorded together, and older records are not read again.
+_SNAPSHOT_EVERY = 64
+# A search names the keys that it wants as at most this many ranges.
+_MAX_RANGES = 256
 
 
 @dataclass(frozen=True)
@@ -37,6 +45,11 @@ class Commit:
     def row_count(self) -> int:
         return self.metrics["row_count"]
 
+    def may_hold(self, least: int, greatest: int) -> bool:
+        """Whether any value of the ledger's ordered column may lie in this range."""
+        span = self.metrics.get("span", (least, greatest))
+        return self.row_count > 0 and span[0] <= greatest and least <= span[1]
+
 
 class Ledger:
     """An append-only table made of all-or-nothing commits.
@@ -44,6 +57,9 @@ class Ledger:
     With `base`, the ledger is a private copy of that table which costs nothing to make: it reads as
     the base followed by its own commits, and the base is never written to. Small commits are merged as
     they pile up, so a read opens few folders; `condense` may drop the rows that a merge makes obsolete.
+
+    `ordered_by` names an integer or time column without nulls. Files are sorted by it and each commit records
+    its span, so that a search by that column skips commits, row groups and pages.
     """
 
     def __init__(
@@ -52,22 +68,32 @@ class Ledger:
         folder: str,
         base: DataFrame | None = None,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        ordered_by: str | None = None,
     ):
+        if base is not None and ordered_by:
+            raise ValueError("a ledger cannot keep its base in order")
         self.spark = spark
         self.folder = folder
+        self.commit_count = 0
         self.commits: list[Commit] = []
         self.live_commits: list[Commit] = []
         self._base = base
         self._condense = condense
+        self._ordered_by = ordered_by
         self._records = Folder(spark, f"{folder}/commits")
-        for name in self._records.names():
-            self._remember(Commit(**json.loads(self._records.read_text(name))))
+        self._snapshots = Folder(spark, f"{folder}/snapshots")
+        self._load()
 
     @property
     def is_empty(self) -> bool:
         return self._base is None and not any(commit.row_count for commit in self.live_commits)
 
+    @property
+    def last_append(self) -> Commit | None:
+        return next((commit for commit in reversed(self.commits) if not commit.replaces), None)
+
     def find(self, label: str) -> Commit | None:
+        """The commit with this label among `commits`, which are the latest 64 at least."""
         return next((commit for commit in reversed(self.commits) if commit.label == label), None)
 
     def rows_of(self, *commits: Commit) -> DataFrame:
@@ -83,12 +109,43 @@ class Ledger:
         own = self.rows_of(*self.live_commits)
         return own if self._base is None else self._base.unionByName(own)
 
+    def rows_within(self, *ranges: tuple[int, int]) -> DataFrame:
+        """The rows whose ordered column lies in one of these closed ranges. Times are in microseconds."""
+        commits = [commit for commit in self.live_commits if any(commit.may_hold(*bounds) for bounds in ranges)]
+        if not commits:
+            return self.read().limit(0)
+        rows = self.rows_of(*commits)
+        value = "timestamp_micros({}L)" if self._is_timed(rows) else "{}L"
+        tests = (f"`{self._ordered_by}` BETWEEN {value} AND {value}".format(*bounds) for bounds in ranges)
+        return rows.where(" OR ".join(tests))
+
+    def rows_near(self, wanted: DataFrame, until: str | None = None) -> DataFrame:
+        """All rows that share their ordered column with a row of `wanted`, or lie from there to its `until`.
+
+        The stored span is cut into equal cells, and for each only the range that `wanted` covers is read. So a
+        delivery of recent keys and a few stragglers does not read all that lies between them.
+        """
+        spans = [commit.metrics.get("span") for commit in self.live_commits if commit.row_count]
+        if not spans or None in spans:
+            return self.read()
+        least, greatest = min(map(min, spans)), max(map(max, spans))
+        cell_bits = ((greatest - least) // _MAX_RANGES).bit_length()
+        low, high = (self._order_key(wanted, name) for name in (self._ordered_by, until or self._ordered_by))
+        low, high = F.greatest(low, F.lit(least)), F.least(high, F.lit(greatest))
+        covered = wanted.where(low <= high).groupBy(F.shiftright(low, cell_bits)).agg(F.min(low), F.max(high))
+        ranges = []
+        for _, first, last in sorted(covered.collect()):
+            if ranges and first - ranges[-1][1] <= 1 << cell_bits:
+                first, last = ranges[-1][0], max(ranges.pop()[1], last)
+            ranges.append((first, last))
+        return self.rows_within(*ranges)
+
     def rows_sharing(self, key: Sequence[str], commit: Commit) -> DataFrame:
-        """All rows, old and new, of the groups to which a commit has added."""
+        """All rows, old and new, of the groups to which a commit has added. `key` includes the ordered column."""
         new = self.rows_of(commit)
-        if self._base is None and self.commits == [commit]:
+        if self.live_commits == [commit]:
             return new
-        return lookup(within_range(self.read(), new, key[0]), new.select(*key).distinct(), key, "left_semi")
+        return lookup(self.rows_near(new), new.select(*key).distinct(), key, "left_semi")
 
     def append(self, rows: DataFrame, label: str | None = None, **metrics: Column) -> Commit:
         """Commit rows and record `metrics`, numeric aggregates over them.
@@ -105,42 +162,77 @@ class Ledger:
         """Commit rows in place of all earlier commits, which readers see until this one is complete."""
         return self._commit(rows, None, len(self.live_commits), {})
 
-    def append_new(
-        self, rows: DataFrame, key: Sequence[str], label: str | None = None, near: str | None = None
-    ) -> Commit:
+    def append_new(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> Commit:
         """Commit one row for each `key` that is not stored yet.
 
-        `near` names a non-null column in which copies agree and which grows over time. Only the stored
-        rows within the new rows' range of it are searched, so the cost follows the delivery and not
-        the table.
+        In an ordered ledger, copies must agree in the ordered column. Only the stored rows near the new ones
+        are then searched, so the cost follows the delivery and not the table.
         """
         fresh = rows.dropDuplicates(list(key))
         if not self.is_empty:
-            stored = within_range(self.read(), rows, near) if near else self.read()
+            stored = self.rows_near(rows) if self._ordered_by else self.read()
             fresh = lookup(fresh, stored.select(*key), key, "left_anti")
         return self.append(fresh, label)
 
+    def retired_folders(self) -> list[str]:
+        """The folders of replaced commits and of dead writes. Their owner may delete them once no reader is left."""
+        live, newest = {commit.part for commit in self.live_commits}, f"part-{self.commit_count:08d}"
+        parts = (name for name in Folder(self.spark, self.folder).names() if name.startswith("part-"))
+        return [f"{self.folder}/{name}" for name in parts if name not in live and name < newest]
+
+    def _is_timed(self, rows: DataFrame) -> bool:
+        return isinstance(rows.schema[self._ordered_by].dataType, TimestampType)
+
+    def _order_key(self, rows: DataFrame, column: str) -> Column:
+        return F.unix_micros(column) if self._is_timed(rows) else F.col(column).cast("bigint")
+
     def _merge_small_commits(self) -> None:
         """Merge only where every row lands in a commit twice the size, so none is rewritten often."""
         newest = self.live_commits[-_MERGE_WIDTH:]
         sizes = [commit.row_count for commit in newest]
         if len(newest) == _MERGE_WIDTH and 2 * max(sizes) <= sum(sizes):
-            self._commit(self._condense(self.rows_of(*newest)), None, len(newest), {})
+            merged = self._condense(self.rows_of(*newest))
+            if self._ordered_by:
+                # The hash lets a value that is too frequent for one file go on in the next.
+                merged = merged.repartitionByRange(self._ordered_by, F.xxhash64(*merged.columns[:2]))
+            self._commit(merged, None, len(newest), {})
 
     def _commit(self, rows: DataFrame, label: str | None, replaces: int, metrics: dict[str, Column]) -> Commit:
-        number = len(self.commits)
-        part = f"part-{number:08d}-{uuid.uuid4().hex}"
+        if self._ordered_by:
+            key = self._order_key(rows, self._ordered_by)
+            rows, metrics = rows.sortWithinPartitions(key), {**metrics, "span": F.array(F.min(key), F.max(key))}
+        part = f"part-{self.commit_count:08d}-{uuid.uuid4().hex}"
         _, observed = write_table(rows, f"{self.folder}/{part}", row_count=F.count("*"), **metrics)
         commit = Commit(label, part, rows.schema.jsonValue(), observed, replaces)
         if commit.row_count or label is not None or replaces or not self.commits:
-            self._records.publish(f"{number:08d}.json", json.dumps(asdict(commit)).encode())
+            self._records.publish(self._next_record, json.dumps(asdict(commit)).encode())
             self._remember(commit)
+            if self.commit_count % _SNAPSHOT_EVERY == 0:
+                self._take_snapshot()
         return commit
 
+    @property
+    def _next_record(self) -> str:
+        return f"{self.commit_count:08d}.json"
+
     def _remember(self, commit: Commit) -> None:
+        self.commit_count += 1
         self.commits.append(commit)
         self.live_commits = [*self.live_commits[: len(self.live_commits) - commit.replaces], commit]
 
+    def _take_snapshot(self) -> None:
+        self.commits = self.commits[-_SNAPSHOT_EVERY:]
+        snapshot = {"count": self.commit_count, "recent": self.commits, "live": self.live_commits}
+        self._snapshots.publish(self._next_record, json.dumps(snapshot, default=asdict).encode())
+
+    def _load(self) -> None:
+        for name in self._snapshots.names()[-1:]:
+            snapshot = json.loads(self._snapshots.read_text(name))
+            self.commit_count = snapshot["count"]
+            self.commits, self.live_commits = ([Commit(**c) for c in snapshot[kind]] for kind in ("recent", "live"))
+        while self._records.has(self._next_record):
+            self._remember(Commit(**json.loads(self._records.read_text(self._next_record))))
+
 
 def publish(rows: DataFrame, folder: str) -> DataFrame:
     """Make `rows` the whole content of the ledger in `folder`, and return them as stored."""
@@ -148,13 +240,31 @@ def publish(rows: DataFrame, folder: str) -> DataFrame:
     return table.rows_of(table.replace(rows))
 
 
+def in_ranges(work: DataFrame, key: Sequence[str], at_most: int) -> Iterator[DataFrame]:
+    """Work of `at_most` rows, in one or more ranges of the hash of `key` that are each worth a commit.
+
+    A run that commits after every range loses only one of them when it dies.
+    """
+    ranges = math.ceil(at_most / int(work.sparkSession.conf.get(COMMIT_ROWS_SETTING, str(DEFAULT_COMMIT_ROWS))))
+    if ranges <= 1:
+        yield work
+        return
+    range_no = F.pmod(F.xxhash64(*key), F.lit(ranges))
+    by_range = materialize(work.withColumn("_range", range_no).sortWithinPartitions("_range"))
+    for number in range(ranges):
+        yield by_range.where(F.col("_range") == number).drop("_range")
+
+
 class StateTable:
-    """A table with one current row per key. An upsert writes only the changed rows; reads merge them."""
+    """A table with one current row per key. An upsert writes only the changed rows; reads merge them.
+
+    The key's first column is an integer, by which the files are ordered.
+    """
 
     _VERSION = "_version"
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
-        self.ledger = Ledger(spark, folder, condense=self._newest)
+        self.ledger = Ledger(spark, folder, condense=self._newest, ordered_by=key[0])
         self.key = list(key)
 
     @property
@@ -164,10 +274,10 @@ class StateTable:
     def read(self) -> DataFrame:
         return self._newest(self.ledger.read()).drop(self._VERSION)
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted`, without merging the rest of the table."""
-        nearby = within_range(self.ledger.read(), wanted, self.key[0])
-        versions = nearby.join(wanted.select(self.key).distinct(), self.key, "left_semi")
+    def rows_for(self, wanted: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+        """The current rows of the keys in `wanted`, or of their leading columns `by`, without reading the rest."""
+        by = list(by or self.key)
+        versions = lookup(self.ledger.rows_near(wanted), wanted.select(by).distinct(), by, "left_semi")
         return self._newest(versions).drop(self._VERSION)
 
     def rows_of(self, commit: Commit) -> DataFrame:
@@ -175,7 +285,7 @@ class StateTable:
 
     def upsert(self, rows: DataFrame, label: str | None = None, **metrics: Column) -> Commit:
         """Insert or replace rows, at most one per key. A label is applied once."""
-        return self.ledger.append(rows.withColumn(self._VERSION, F.lit(len(self.ledger.commits))), label, **metrics)
+        return self.ledger.append(rows.withColumn(self._VERSION, F.lit(self.ledger.commit_count)), label, **metrics)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         if len(self.ledger.live_commits) == 1:

@@ -14,32 +14,36 @@ class OperationStore:
     """Merges loads of updates into one row per operation.
 
     Every stored value carries the seq that it came from, so a late update never replaces a newer one.
-    The keys of all applied updates are kept beside the table, so a copy is not counted again in a later
-    load. A load that is repeated, wholly or after a stop halfway, changes nothing twice.
+    The applied updates are kept beside the table, and a load merges only those that are not among them. So it
+    may be repeated, with or without new arrivals and after a stop at any point, and changes nothing twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._applied = Ledger(spark, f"{folder}/applied_updates")
+        self._applied = Ledger(spark, f"{folder}/applied_updates", ordered_by="ts")
         self._states = StateTable(spark, f"{folder}/operations", OPERATION_KEY)
 
     def apply(self, updates: DataFrame, load_no: int) -> None:
-        label = f"load-{load_no}"
-        keys = updates.select(*OPERATION_KEY, "seq", "ts", spends_attempt().alias("is_failed"))
-        # Only updates that were never applied add to the counts; a copy cannot change the other values.
-        counts = self._applied.rows_of(self._applied.append_new(keys, UPDATE_KEY, label, near="ts")).selectExpr(
-            *OPERATION_KEY, "1L AS update_count", "if(is_failed, 1L, 0L) AS failed_attempts"
-        )
-        states = updates.withColumn("status", status_of()).selectExpr(
+        self._merge_last_load()
+        kept = (status_of().alias("status"), spends_attempt().alias("is_failed"), F.lit(load_no).alias("last_load"))
+        self._applied.append_new(updates.select(*OPERATION_KEY, "seq", "ts", "payload", *kept), UPDATE_KEY)
+        self._merge_last_load()
+
+    def _merge_last_load(self) -> None:
+        load = self._applied.last_append
+        if load is None or self._states.ledger.find(load.part):
+            return
+        states = self._applied.rows_of(load).selectExpr(
             *OPERATION_KEY,
             "struct(seq, ts AS started_at) AS first",
             "struct(seq, status) AS last",
             "if(payload IS NULL, NULL, struct(seq, payload)) AS result",
-            f"{load_no:d} AS last_load",
+            "last_load",
+            "1L AS update_count",
+            "if(is_failed, 1L, 0L) AS failed_attempts",
         )
-        parts = states.unionByName(counts, allowMissingColumns=True)
         if not self._states.is_empty:
-            parts = parts.unionByName(self._states.rows_for(updates))
-        self._states.upsert(_merge(parts), label)
+            states = states.unionByName(self._states.rows_for(states))
+        self._states.upsert(_merge(states), load.part)
 
     def read(self) -> DataFrame:
         return self._states.read().selectExpr(

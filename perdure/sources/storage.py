@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_folders: WeakKeyDictionary[SparkContext, _ScratchFolder] = WeakKeyDictionary()
+_local_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _scoped_scratch: ContextVar[_ScratchFolder | None] = ContextVar("scratch", default=None)
 
 
@@ -42,6 +43,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._make_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._make_path(self._path, name))
         try:
@@ -75,18 +79,24 @@ class _ScratchFolder(Folder):
         self._fs.cancelDeleteOnExit(self._path)
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
     A local session may leave it unset and gets a temporary folder. A cluster may not, because its
     executors share no disk.
     """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not is_one_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="perdure-"))
-        folder = spark.sparkContext.getCheckpointDir()
+        if context not in _local_folders:
+            _local_folders[context] = f"file:{tempfile.mkdtemp(prefix='perdure-')}"
+        folder = _local_folders[context]
     return folder.rstrip("/")
 
 

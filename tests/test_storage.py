@@ -2,6 +2,7 @@ from hashlib import sha256
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
@@ -114,21 +115,22 @@ def test_offloading_goes_by_bytes_and_restores_whole_updates(spark, tmp_path):
     assert_same_rows(stored.read().drop("is_offloaded"), updates)
 
 
-RESULTS = "op_id string, execution_ref string, payload string"
+def results_of(*rows):
+    return frame("op_id string, execution_ref string, payload string", rows).withColumn("execution_id", F.lit(7))
 
 
 def test_only_overflowing_results_become_files(spark, tmp_path):
-    results = frame(RESULTS, [("a", "wf/1", '"'), ("b", "wf/1", "éé"), ("c", "wf/1", None)])
+    results = results_of(("a", "wf/1", '"'), ("b", "wf/1", "éé"), ("c", "wf/1", None))
     files = PayloadFiles(spark, str(tmp_path / "with space"), limit_bytes=4)
     stored = files.store(results)
-    path = tmp_path / "with space" / sha256(b"wf/1").hexdigest() / sha256(b"b").hexdigest()
+    path = tmp_path / "with space" / "7" / sha256(b"wf/1").hexdigest() / sha256(b"b").hexdigest()
     assert values(stored, "envelope") == ['{"data":"\\""}', f'{{"file":"{path}"}}', None]
     assert [file for file in tmp_path.rglob("*") if file.is_file()] == [path]
     assert_same_rows(files.resolve(stored).select(results.columns), results)
 
 
 def test_always_mode_with_readable_paths_and_previews(spark, tmp_path):
-    results = frame(RESULTS, [("..", "wf:a b/1", ""), ("log.gz", "wf:a b/1", "text")])
+    results = results_of(("..", "wf:a b/1", ""), ("log.gz", "wf:a b/1", "text"))
     files = PayloadFiles(spark, str(tmp_path), always=True, encoding=PathEncoding.URI)
     stored = files.store(results, preview=F.length("payload"))
     assert values(stored, "file_path", "get_json_object(envelope, '$.preview')") == [
@@ -142,3 +144,52 @@ def test_an_envelope_cannot_point_outside_the_folder(spark, tmp_path):
     forged = frame("envelope string", [(f'{{"file":"{Path(__file__)}"}}',)])
     with pytest.raises(PythonException, match="lies outside"):
         PayloadFiles(spark, str(tmp_path)).resolve(forged).collect()
+
+
+def test_executions_that_share_a_name_get_their_own_files_which_are_read_by_bytes(spark, tmp_path):
+    shared = ("'a' AS op_id", "'wf' AS execution_ref")
+    results = spark.range(5).selectExpr(*shared, "'text ' || id AS payload", "id AS execution_id")
+    files = PayloadFiles(spark, str(tmp_path), always=True, batch_bytes=10)
+    stored = files.store(results)
+    assert_same_rows(files.resolve(stored).select(results.columns), results)
+    opened = pa.record_batch({"_inside": values(stored, "from_json(envelope, 'file string')")})
+    assert [len(batch) for batch in files._files.read([opened])] == [2, 2, 1]
+
+
+def test_a_cluster_refuses_payload_files_on_local_disks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("perdure.sources.large_payloads.is_one_machine", lambda _: False)
+    with pytest.raises(ValueError, match="own disk"):
+        PayloadFiles(spark, str(tmp_path))
+
+
+def test_the_operation_store_applies_what_a_repeated_load_has_gained_even_after_a_stop(spark, tmp_path, monkeypatch):
+    arrivals = [update(1, "START"), update(2, "RETRY"), update(3, "SUCCEED")]
+    OperationStore(spark, str(tmp_path)).apply(frame("operation_updates", arrivals[:1]), 3)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StateTable, "upsert", lambda *_: 1 / 0)
+        OperationStore(spark, str(tmp_path)).apply(frame("operation_updates", arrivals[:2]), 3)
+    store = OperationStore(spark, str(tmp_path))
+    store.apply(frame("operation_updates", arrivals), 3)
+    assert values(store.read(), "status", "update_count", "failed_attempts") == [("SUCCEEDED", 3, 1)]
+
+
+def test_a_ledger_opens_from_its_snapshot_and_names_the_folders_that_it_has_retired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("perdure.sources.ledger._SNAPSHOT_EVERY", 2)
+    ledger = Ledger(spark, str(tmp_path))
+    replaced = ledger.append(spark.range(9))
+    ledger.replace(spark.range(1))
+    for n in (1, 2, 3):
+        ledger.append(spark.range(n, n + 1))
+    # This record is corrupted on purpose for the test.
+    (tmp_path / "commits" / "00000001.json").write_text("?")
+    reopened = Ledger(spark, str(tmp_path))
+    assert values(reopened.read()) == [0, 1, 2, 3] and (reopened.commit_count, len(reopened.commits)) == (5, 3)
+    assert reopened.retired_folders() == [f"{tmp_path}/{replaced.part}"]
+
+
+def test_a_search_for_a_recent_key_and_a_straggler_skips_the_commits_between_them(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), ordered_by="id")
+    for first in range(0, 5_000, 1_000):
+        ledger.append(spark.range(first, first + 1_000, numPartitions=1))
+    found = ledger.rows_near(frame("id bigint", [(3,), (4_500,), (4_502,), (9_999,)]))
+    assert values(found) == [3, 4_500, 4_501, 4_502] and len(found.inputFiles()) == 2
