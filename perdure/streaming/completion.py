@@ -5,26 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdure.functions.completion import INVALID, CompletionRule
-from perdure.operators.fanouts import ITEM_KEY, decide, tally, unstarted
+from perdure.functions.completion import INVALID, PENDING, CompletionRule
+from perdure.operators.fanouts import ITEM_KEY, current_progress, decide, tally, unstarted
 from perdure.operators.joins import lookup
+from perdure.sources.storage import materialize
 from perdure.streaming.base import StreamJob, label
 
+_DECISION = ("fanout_id", "reason", "succeeded", "failed", "decided_at")
+
 
 class LiveCompletion(StreamJob):
     """Keeps a decision for every valid fan-out with items that has been reported on.
 
-    A late report can move a decision to an earlier time, but never to a later one. Reports from after a
-    decision are therefore dropped on arrival, and only the fan-outs that other reports touch are
-    decided anew.
+    The fan-outs and their items are those at the first delivery. A late report can move a decision to an earlier
+    time, but never to a later one, so reports from after a decision are dropped on arrival. While a threshold rule
+    does not hold at a fan-out's totals it has held at no point before, so a delivery only adds to those totals.
+    Reports are put in order just to find the deciding one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fanouts: DataFrame, items: DataFrame, rule: CompletionRule):
         super().__init__(spark, folder)
         self.rule = rule
         self._registered = unstarted(fanouts, items).where("total > 0")
-        self._fanouts = self._ledger("fanouts")
-        self._reports = self._ledger("reports")
+        self._fanouts = self._ledger("fanouts", ordered_by="fanout_id")
+        self._reports = self._ledger("reports", ordered_by="completed_at")
         self._decisions = self._state_table("decisions", "fanout_id")
 
     def _prepare(self, reports: DataFrame) -> DataFrame:
@@ -32,20 +36,38 @@ class LiveCompletion(StreamJob):
 
     def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
         # The items are counted once, not for every delivery.
-        fanouts = self._fanouts.rows_of(self._fanouts.append(self._registered, "registered"))
-        if not self._decisions.is_empty:
-            decided = self._decisions.rows_for(batch).select("fanout_id", "decided_at")
-            can_matter = "(completed_at > decided_at) IS NOT TRUE"
-            batch = lookup(batch, decided, "fanout_id").where(can_matter).drop("decided_at")
-        stored = self._reports.append(batch, label(delivery_no))
-        touched = fanouts.join(self._reports.rows_of(stored).select("fanout_id").distinct(), "fanout_id", "left_semi")
-        decisions = decide(touched, tally(self._reports.rows_sharing(["fanout_id"], stored)), self.rule)
-        self._decisions.upsert(
-            decisions.where(F.col("reason") != INVALID).select(
-                "fanout_id", "reason", "succeeded", "failed", "decided_at"
-            ),
-            label(delivery_no),
+        self._fanouts.append(self._registered, "registered")
+        known = None if self._decisions.is_empty else materialize(self._decisions.rows_for(batch))
+        if known is not None:
+            decided = lookup(batch, known.select("fanout_id", "decided_at"), "fanout_id")
+            batch = decided.where("(completed_at > decided_at) IS NOT TRUE").drop("decided_at")
+        new = self._reports.rows_of(self._reports.append_new(batch, ITEM_KEY, label(delivery_no)))
+        standing = materialize(self._standing(new, known))
+
+        is_pending = F.col("reason").isNull() & F.lit(self.rule.custom is None)
+        due = standing.where(~is_pending).drop("reason").withColumns({"succeeded": F.lit(0), "failed": F.lit(0)})
+        spans = due.selectExpr("fanout_id", "first_at AS completed_at", "last_at")
+        nearby = new if known is None else self._reports.rows_near(spans, until="last_at")
+        decided = decide(due, tally(lookup(nearby, due.select("fanout_id"), "fanout_id", "left_semi")), self.rule)
+        pending = standing.where(is_pending).withColumn("reason", F.lit(PENDING))
+        decisions = decided.unionByName(pending, allowMissingColumns=True)
+        self._decisions.upsert(decisions.select(*_DECISION, "first_at", "last_at"), label(delivery_no))
+
+    def _standing(self, new: DataFrame, known: DataFrame | None) -> DataFrame:
+        """The valid fan-outs with new reports: their totals, the span of their reports, and the rule's verdict."""
+        parts = new.selectExpr(
+            *("fanout_id", "bigint(ok) AS succeeded", "bigint(NOT ok) AS failed"),
+            *("completed_at AS first_at", "completed_at AS last_at"),
+        )
+        if known is not None:
+            parts = parts.unionByName(known.join(new.select("fanout_id").distinct(), "fanout_id").select(parts.columns))
+        folds = {"succeeded": F.sum, "failed": F.sum, "first_at": F.min, "last_at": F.max}
+        totals = parts.groupBy("fanout_id").agg(*(fold(name).alias(name) for name, fold in folds.items()))
+        return (
+            totals.join(self._fanouts.rows_near(new).drop("succeeded", "failed"), "fanout_id")
+            .withColumn("reason", self.rule.reason(current_progress()))
+            .where(~F.col("reason").eqNullSafe(INVALID))
         )
 
     def read(self) -> DataFrame:
-        return self._decisions.read()
+        return self._decisions.read().select(*_DECISION)

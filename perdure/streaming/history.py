@@ -30,7 +30,7 @@ class HistoryFollower(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = self._ledger("seen_events")
+        self._seen = self._ledger("seen_events", ordered_by="execution_id")
         self._progress = self._state_table("progress", "execution_id")
 
     def _prepare(self, events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perdure.functions.lifecycle import ends_operation
-from perdure.functions.times import micros_between
+from perdure.functions.times import just_after, micros_between
 from perdure.functions.validation import check_seconds
 from perdure.operators.invokes import pair_responses
 from perdure.sources.schemas import OPERATION_KEY, UPDATE_KEY
@@ -28,7 +28,7 @@ class InvokeResponses(TimedJob):
         super().__init__(spark, folder, **clock)
         check_seconds("patience_seconds", patience_seconds)
         self.patience_seconds = patience_seconds
-        self._messages = self._ledger("requests_and_responses")
+        self._messages = self._ledger("requests_and_responses", ordered_by="execution_id")
 
     def _prepare(self, updates: DataFrame) -> DataFrame:
         is_message = (F.col("op_type") == "CHAINED_INVOKE") & ((F.col("op_action") == "START") | ends_operation())
@@ -43,7 +43,7 @@ class InvokeResponses(TimedJob):
 
     def _as_of(self, now: Column) -> dict[str, Column]:
         outcome = F.coalesce("response.status", F.when(F.col("due_at") < now, "OVERDUE"), F.lit("WAITING"))
-        return {"outcome": outcome, "is_timed": outcome == "WAITING"}
+        return {"outcome": outcome, "fires_at": F.when(outcome == "WAITING", just_after("due_at"))}
 
     def read(self) -> DataFrame:
         return self._outcomes.read().select(

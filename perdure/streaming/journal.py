@@ -25,10 +25,10 @@ class JournalAppender(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.journal = self._ledger("journal")
+        self.journal = self._ledger("journal", ordered_by="ts")
 
     def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
-        self.journal.append_new(batch, UPDATE_KEY, label(delivery_no), near="ts")
+        self.journal.append_new(batch, UPDATE_KEY, label(delivery_no))
 
     def read(self) -> DataFrame:
         return self.journal.read()
@@ -113,14 +113,14 @@ class LifecycleMetrics(StreamJob):
         super().__init__(spark, folder)
         self._workflows = executions.select("execution_id", "workflow")
         self._hooks = hooks
-        self._counted = self._ledger("counted_updates")
+        self._counted = self._ledger("counted_updates", ordered_by="ts")
         self._counts = self._ledger("counts")
 
     def _prepare(self, updates: DataFrame) -> DataFrame:
         return updates.select(*UPDATE_KEY, "ts", "op_type", "op_action")
 
     def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
-        fresh = self._counted.rows_of(self._counted.append_new(batch, UPDATE_KEY, label(delivery_no), near="ts"))
+        fresh = self._counted.rows_of(self._counted.append_new(batch, UPDATE_KEY, label(delivery_no)))
         action = F.col("op_action")
         added = (
             lookup(fresh.withColumn("hour_start", utc_hour("ts")), self._workflows, "execution_id")

@@ -49,7 +49,7 @@ class WaitTimers(_AggregatedTimers):
     def _as_of(self, now: Column) -> dict[str, Column]:
         due_at = F.col("due_at")
         status = F.when(F.col("cancelled_at") < due_at, "CANCELLED").when(due_at <= now, "FIRED").otherwise("WAITING")
-        return {"status": status, "is_timed": status == "WAITING"}
+        return {"status": status, "fires_at": F.when(status == "WAITING", due_at)}
 
     def read(self) -> DataFrame:
         return self._outcomes.read().select(*OPERATION_KEY, "due_at", "status")
@@ -90,7 +90,7 @@ class RetryQueue(_AggregatedTimers):
             .when(due_at <= now, "READY")
             .otherwise("PENDING")
         )
-        return {"status": status, "is_timed": status == "PENDING"}
+        return {"status": status, "fires_at": F.when(status == "PENDING", due_at)}
 
     def read(self) -> DataFrame:
         return self._outcomes.read().select(*OPERATION_KEY, "failures", "error_type", "status", "next_attempt_at")

@@ -32,7 +32,9 @@ class Inbox:
         self.stream = read_stream(spark, table, str(folder))
 
     def deliver(self, *rows):
-        pq.write_table(arrow_rows(self.table, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(arrow_rows(self.table, rows), self.folder / "_draft")
+        (self.folder / "_draft").rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
         return self.stream
 
 
@@ -167,3 +169,34 @@ def test_hooks_see_each_delivery_and_cannot_fail_the_job(spark, tmp_path, inbox)
     job.catch_up(inbox.deliver(update(1, "START"), update(2, "STOP")))
     assert seen == [(1, [(1, 0)]), (2, [(0, 1)])]
     assert values(job.read(), "hour_start", "workflow", "update_count") == [(at(0), None, 2)]
+
+
+def test_a_delivery_costs_what_it_touches_and_a_quiet_tick_writes_nothing(spark, tmp_path, inbox, monkeypatch):
+    now, searched, search = [at(0)], [], Ledger.rows_within
+
+    def noted_search(ledger, *ranges):
+        rows = search(ledger, *ranges)
+        searched.append(sum(pq.read_metadata(file).num_rows for file in rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(Ledger, "rows_within", noted_search)
+    # Merged commits are pruned by row group and page, which a list of files cannot show.
+    monkeypatch.setattr("perdure.sources.ledger._MERGE_WIDTH", 64)
+    timers = WaitTimers(spark, str(tmp_path), wall_clock=lambda: now[0])
+    query, written = timers.start(inbox.stream), []
+    for delivery in range(20):
+        now[0] = at(100 * delivery)
+        seconds = 50 if delivery % 2 else 600_000
+        waits = [{"execution_id": 10 * delivery + n, "wait_seconds": seconds} for n in range(10)]
+        inbox.deliver(*(update(100 * delivery, "START", op_type="WAIT", **wait) for wait in waits))
+        query.processAllAvailable()
+        written.append(Ledger(spark, str(tmp_path / "outcomes")).last_append.row_count)
+    query.stop()
+    # A commit holds ten new timers and at most ten that fire, and a search opens one commit.
+    assert max(written) == max(searched) == 20
+
+    now[0] = at(5_000)
+    assert values(timers.advance_clock().read().groupBy("status").count()) == [("FIRED", 100), ("WAITING", 100)]
+    files, now[0] = set(tmp_path.rglob("*.parquet")), at(6_000)
+    timers.advance_clock()
+    assert set(tmp_path.rglob("*.parquet")) == files
