@@ -7,6 +7,7 @@ hash of the attempt's identity, so a rerun task or a replayed execution draws th
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 
@@ -67,6 +68,32 @@ class Backoff(ABC):
         """The delay after attempt n, or null when that was the last one allowed."""
         return F.when(attempt < self.max_attempts, self.seconds(attempt, fraction))
 
+    def delay_after(self, _cause: Column, attempt: Column, fraction: Column | None = None) -> Column:
+        """`delay`, which does not depend on what the attempt ended in."""
+        return self.delay(attempt, fraction)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Adaptive:
+    """A delay that depends on what an attempt ended in: the error of a step or a block, or a condition's state.
+
+    `rule(cause, attempt)` gives the seconds to wait, or null to give up.
+    """
+
+    rule: Callable[[Column, Column], Column]
+    max_attempts: int
+    jitter: Jitter = Jitter.NONE
+
+    def __post_init__(self) -> None:
+        check_count("max_attempts", self.max_attempts)
+
+    def delay_after(self, cause: Column, attempt: Column, fraction: Column | None = None) -> Column:
+        seconds = _nearest_whole(self.jitter.spread(self.rule(cause, attempt), fraction))
+        return F.when(attempt < self.max_attempts, F.when(seconds < 1, 1).otherwise(seconds))
+
+
+Strategy = Backoff | Adaptive
+
 
 @dataclass(frozen=True, kw_only=True)
 class Exponential(Backoff):

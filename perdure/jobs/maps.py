@@ -12,7 +12,7 @@ from perdure.operators.fanouts import ITEM_KEY, THRESHOLDS
 from perdure.operators.joins import lookup
 from perdure.plans.branches import run_branches
 from perdure.plans.maps import EarlyStoppingMap, inner_map, item_status, resume_map, run_map
-from perdure.plans.throttle import HAS_VALID_LIMIT, run_throttled
+from perdure.plans.throttle import DEFAULT_THREADS, HAS_VALID_LIMIT, run_throttled
 from perdure.sources.export import Export
 from perdure.sources.ledger import Ledger, publish
 from perdure.sources.storage import job_folder
@@ -47,10 +47,9 @@ def map_run_resume(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def map_run_early_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price each fan-out's items in input order, and stop spending work once its own limits decide it."""
     export = Export(spark, data_dir)
+    fanouts = export["fanouts"].select("fanout_id", *THRESHOLDS)
     run = EarlyStoppingMap(spark, job_folder(spark, "early-stop", out_dir)).run(
-        export["fanouts"].select(
-            "fanout_id", *THRESHOLDS
-        ), export["fanout_items"], price_item, CompletionRule.from_columns()
+        fanouts, export["fanout_items"], price_item, CompletionRule.from_columns()
     )
     amounts = run.outcomes.groupBy("fanout_id").agg(F.sum("value").alias("amount"))
     return run.decisions.join(amounts, "fanout_id", "left").selectExpr(
@@ -64,12 +63,14 @@ def map_run_early_stop(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def map_run_throttled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def map_run_throttled(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threads: int = DEFAULT_THREADS
+) -> DataFrame:
     """Quote every item with no more calls in flight than its fan-out allows, and time each call."""
     export, folder = Export(spark, data_dir), job_folder(spark, "throttled-map", out_dir)
     publish(export["fanouts"].where(f"NOT ({HAS_VALID_LIMIT})"), f"{folder}/rejected")
     items = export["fanout_items"].select(*ITEM_KEY, "quantity", "unit_cents")
-    calls = run_throttled(export["fanouts"], items, quote_item, Ledger(spark, f"{folder}/journal"))
+    calls = run_throttled(export["fanouts"], items, quote_item, Ledger(spark, f"{folder}/journal"), threads)
     return calls.selectExpr("item_id", "fanout_id", "error IS NULL AS ok", "began_at", "finished_at")
 
 

@@ -1,13 +1,13 @@
 """Durable maps: a task applied to every item of many fan-outs, with each outcome journaled once.
 
 Items are rows keyed by `item_id`, their input order, within a `fanout_id`. A task gets the item as a
-struct of its columns; see `perdure.functions.tasks`.
+struct of its columns; see `perdure.functions.tasks`. A run takes on the items that its journal lacks, and
+commits them in ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from perdure.functions.tasks import Task
 from perdure.functions.validation import check_count
 from perdure.operators.fanouts import ITEM_KEY, current_progress, decide, index_items, tally, unreported, unstarted
 from perdure.operators.joins import lookup
-from perdure.sources.ledger import Ledger
+from perdure.sources.ledger import Commit, Ledger, StateTable, in_ranges
 from perdure.sources.storage import materialize
 
 
@@ -28,8 +28,8 @@ def item_status() -> Column:
     return F.expr("if(error IS NULL, 'SUCCEEDED', 'FAILED')")
 
 
-def _apply(indexed: DataFrame, item_columns: list[str], task: Task) -> DataFrame:
-    called = indexed.withColumn("_outcome", task(F.struct(*item_columns), F.col("idx")))
+def _apply(indexed: DataFrame, task: Task) -> DataFrame:
+    called = indexed.withColumn("_outcome", task(F.struct(*indexed.drop("idx").columns), F.col("idx")))
     return called.select(*ITEM_KEY, "idx", "_outcome.value", "_outcome.error")
 
 
@@ -38,7 +38,8 @@ def run_map(items: DataFrame, task: Task, journal: Ledger) -> DataFrame:
     waiting = index_items(items)
     if not journal.is_empty:
         waiting = unreported(waiting, journal.read())
-    journal.append(_apply(waiting, items.columns, task))
+    for share in in_ranges(waiting, ITEM_KEY, items.count()):
+        journal.append(_apply(share, task))
     return journal.read()
 
 
@@ -48,10 +49,9 @@ def resume_map(items: DataFrame, task: Task, reports: Ledger) -> DataFrame:
     Returns one report per item, with its `origin`: CACHED or RUN. A stored failure is not run again.
     """
     stored = reports.read()
-    ran = (
-        unreported(items, stored)
-        .withColumn("_outcome", task(F.struct(*items.columns)))
-        .select(
+
+    def run(share: DataFrame) -> Commit:
+        ran = share.withColumn("_outcome", task(F.struct(*items.columns))).select(
             *ITEM_KEY,
             F.current_timestamp().alias("started_at"),
             F.current_timestamp().alias("completed_at"),
@@ -59,8 +59,9 @@ def resume_map(items: DataFrame, task: Task, reports: Ledger) -> DataFrame:
             encode(F.col("_outcome.value")).alias("payload"),
             "_outcome.error.error_type",
         )
-    )
-    fresh = reports.rows_of(reports.append(ran))
+        return reports.append(ran)
+
+    fresh = reports.rows_of(*map(run, in_ranges(unreported(items, stored), ITEM_KEY, items.count())))
     cached = stored.dropDuplicates(list(ITEM_KEY)).join(items, list(ITEM_KEY), "left_semi")
     return cached.withColumn("origin", F.lit("CACHED")).unionByName(fresh.withColumn("origin", F.lit("RUN")))
 
@@ -91,47 +92,55 @@ class EarlyStoppingMap:
     A wave holds all the items that the rule surely needs, and beyond those at least `first_wave` items
     or `growth` times what is done. That bounds wasted work by a constant factor, and the number of
     waves by the logarithm of the largest fan-out. Outcomes and decisions are stored after every wave,
-    so a restart goes on from there, and a replay runs nothing.
+    so a restart goes on from there. A rerun takes on the fan-outs that are new, and keeps the stored decisions.
     """
 
     def __init__(self, spark: SparkSession, folder: str, first_wave: int = 32, growth: int = 8):
         check_count("first_wave", first_wave)
         check_count("growth", growth)
         self._outcomes = Ledger(spark, f"{folder}/outcomes")
-        self._decisions = Ledger(spark, f"{folder}/decisions")
+        self._decisions = StateTable(spark, f"{folder}/decisions", ["fanout_id"])
         self.first_wave = first_wave
         self.growth = growth
 
     def run(self, fanouts: DataFrame, items: DataFrame, task: Task, rule: CompletionRule) -> MapRun:
         """Run `task(item, idx)` until `rule` has decided every fan-out, or its items have run out."""
         progress = current_progress()
-        wave_size = F.greatest(
-            rule.items_surely_needed(progress), progress.completed * self.growth, F.lit(self.first_wave)
-        )
+        least_wave = F.greatest(progress.completed * self.growth, F.lit(self.first_wave))
+        wave_size = F.least(F.greatest(rule.items_surely_needed(progress), least_wave), progress.total - progress.completed)
         is_open = (F.col("reason") == PENDING) & (progress.completed < progress.total)
+        known = None if self._decisions.is_empty else self._decisions.read()
+        new = fanouts if known is None else fanouts.join(known, "fanout_id", "left_anti")
         # Testing the rule before anything runs sets invalid limits and empty fan-outs aside.
-        standing = unstarted(fanouts, items).withColumn("reason", F.coalesce(rule.reason(progress), F.lit(PENDING)))
-        indexed = None
-        for wave in count():
-            stored = self._decisions.append(standing, f"before-wave-{wave}", undecided=F.count_if(is_open))
-            if not stored.metrics["undecided"]:
-                break
+        standing = unstarted(new, items).withColumn("reason", F.coalesce(rule.reason(progress), F.lit(PENDING)))
+        if known is not None:
+            standing = standing.unionByName(known.where(is_open))
+        # A run that died may have stored outcomes that no decision has counted yet.
+        earlier, indexed = None if self._outcomes.is_empty else self._outcomes.read(), None
+        next_wave = F.zeroifnull(F.sum(F.when(is_open, wave_size)))
+        while (stored := self._decisions.upsert(standing, next_wave=next_wave)).metrics["next_wave"]:
             undecided = self._decisions.rows_of(stored).where(is_open).drop("reason")
-            ran = self._outcomes.find(f"wave-{wave}")
-            if ran is None:
-                if indexed is None:
-                    indexed = materialize(index_items(items))
-                bounds = undecided.select("fanout_id", progress.completed.alias("_from"), wave_size.alias("_size"))
-                launched = lookup(indexed, bounds, "fanout_id", "inner").where("idx >= _from AND idx < _from + _size")
-                ran = self._outcomes.append(_apply(launched, items.columns, task), f"wave-{wave}")
+            if indexed is None:
+                indexed = materialize(index_items(items))
+            bounds = undecided.select("fanout_id", progress.completed.alias("_from"), wave_size.alias("_size"))
+            wave = lookup(indexed, bounds, "fanout_id", "inner").where("idx >= _from AND idx < _from + _size")
+            ran = self._run_wave(wave.select(*items.columns, "idx"), stored.metrics["next_wave"], task, earlier)
+            if ran.isEmpty():
+                raise ValueError("an undecided fan-out has fewer items than when it was started")
             # Items count in input order, whichever task got to them first.
-            reports = self._outcomes.rows_of(ran).selectExpr(*ITEM_KEY, "idx AS completed_at", "error IS NULL AS ok")
+            reports = ran.selectExpr(*ITEM_KEY, "idx AS completed_at", "error IS NULL AS ok")
             standing = decide(undecided, tally(reports), rule).select(standing.columns)
 
-        decisions = self._decisions.read().where(~is_open)
+        decisions = self._decisions.read()
         if self._outcomes.is_empty:
             no_items = items.limit(0).withColumn("idx", F.lit(0).cast("bigint"))
-            return MapRun(decisions, _apply(no_items, items.columns, task))
+            return MapRun(decisions, _apply(no_items, task))
         cuts = decisions.select("fanout_id", progress.completed.alias("_cut"))
         counted = lookup(self._outcomes.read(), cuts, "fanout_id", "inner").where("idx < _cut")
         return MapRun(decisions, counted.drop("_cut"))
+
+    def _run_wave(self, wave: DataFrame, size: int, task: Task, earlier: DataFrame | None) -> DataFrame:
+        """The outcomes of a wave's items. Those among `earlier` are not run again."""
+        shares = in_ranges(wave if earlier is None else unreported(wave, earlier), ITEM_KEY, size)
+        ran = self._outcomes.rows_of(*(self._outcomes.append(_apply(share, task)) for share in shares))
+        return ran if earlier is None else ran.unionByName(earlier.join(wave, list(ITEM_KEY), "left_semi"))

@@ -1,7 +1,7 @@
 """Retrying in bulk: single items, or all the items of a fan-out as one block.
 
-Attempt n of everything that still needs it is one Spark job, journaled as one commit. A restart skips
-the attempts that are stored. Delays are recorded, never slept.
+Attempt n of everything that still needs it is made together, and committed in ranges. A rerun makes only
+the attempts that the journal lacks, those of new input included. Delays are recorded, never slept.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perdure.functions.backoff import Backoff, jitter_fraction
+from perdure.functions.backoff import Strategy, jitter_fraction
 from perdure.functions.tasks import Task
 from perdure.operators.joins import lookup
-from perdure.sources.ledger import Ledger
+from perdure.sources.ledger import Ledger, in_ranges
 from perdure.sources.schemas import ERROR
+from perdure.sources.storage import materialize
 
 ErrorTest = Callable[[Column], Column]
 
@@ -37,10 +38,11 @@ def any_error(_error: Column) -> Column:
 
 
 def retry_delay(
-    error: Column, attempt: Column, strategy: Backoff, retry_if: ErrorTest, *identity: Column | str
+    error: Column, attempt: Column, strategy: Strategy, retry_if: ErrorTest, *identity: Column | str
 ) -> Column:
     """The delay before the next attempt; null after a success, a fatal error or the last attempt."""
-    return F.when(error.isNotNull() & retry_if(error), strategy.delay(attempt, jitter_fraction(*identity, attempt)))
+    delay = strategy.delay_after(error, attempt, jitter_fraction(*identity, attempt))
+    return F.when(error.isNotNull() & retry_if(error), delay)
 
 
 def backoff_name(block_name: Column, attempt: int) -> Column:
@@ -55,20 +57,33 @@ def _attempt_status() -> Column:
 
 
 def _repeat(
-    waiting: DataFrame, make_attempt: Callable[[DataFrame, int], DataFrame], strategy: Backoff, journal: Ledger
+    work: DataFrame, key: str, make_attempt: Callable[[DataFrame, int], DataFrame], strategy: Strategy, journal: Ledger
 ) -> DataFrame:
-    is_retried = F.col("status") == "RETRIED"
+    is_retried, waiting, at_most, unfinished = F.col("status") == "RETRIED", work, work.count(), {}
+    if not journal.is_empty:
+        stored = journal.read()
+        waiting = work.join(stored.where("attempt = 1"), key, "left_anti")
+        followed = stored.selectExpr(key, "attempt - 1 AS attempt")
+        broken_off = materialize(stored.where(is_retried).join(followed, [key, "attempt"], "left_anti"))
+        unfinished = dict(broken_off.groupBy("attempt").count().collect())
     for attempt in range(1, strategy.max_attempts + 1):
-        made = make_attempt(waiting, attempt).withColumns({"attempt": F.lit(attempt), "status": _attempt_status()})
-        stored = journal.append(made, f"attempt-{attempt}", retried=F.count_if(is_retried))
-        if not stored.metrics["retried"]:
+        stamps = {"attempt": F.lit(attempt), "status": _attempt_status()}
+        commits = [
+            journal.append(make_attempt(share, attempt).withColumns(stamps), retried=F.count_if(is_retried))
+            for share in in_ranges(waiting.select(work.columns), [key], at_most)
+        ]
+        waiting = journal.rows_of(*commits).where(is_retried)
+        at_most = sum(commit.metrics["retried"] for commit in commits)
+        if attempt in unfinished:
+            waiting = waiting.unionByName(broken_off.where(F.col("attempt") == attempt))
+            at_most += unfinished.pop(attempt)
+        if not at_most and not unfinished:
             break
-        waiting = journal.rows_of(stored).where(is_retried)
     return journal.read()
 
 
 def retry_items(
-    items: DataFrame, task: Task, strategy: Backoff, journal: Ledger, retry_if: ErrorTest = any_error
+    items: DataFrame, task: Task, strategy: Strategy, journal: Ledger, retry_if: ErrorTest = any_error
 ) -> DataFrame:
     """Call `task(item, attempt)` for each item until it succeeds, `retry_if` says no, or attempts run out.
 
@@ -96,14 +111,14 @@ def retry_items(
     fresh = items.select("item_id", F.struct(*items.columns).alias("item")).withColumns(
         {"waited_seconds": F.lit(0).cast("bigint"), "last_error": F.lit(None).cast(ERROR)}
     )
-    return _repeat(fresh, make_attempt, strategy, journal)
+    return _repeat(fresh, "item_id", make_attempt, strategy, journal)
 
 
 def retry_blocks(
     fanouts: DataFrame,
     items: DataFrame,
     task: Task,
-    strategy: Backoff,
+    strategy: Strategy,
     journal: Ledger,
     retry_if: ErrorTest = any_error,
 ) -> DataFrame:
@@ -113,8 +128,7 @@ def retry_blocks(
     of the first of those, and the `wait_name` and `delay_seconds` of the backoff that follows it.
     """
 
-    def make_attempt(waiting: DataFrame, attempt: int) -> DataFrame:
-        blocks = waiting.select("fanout_id", "fanout_name")
+    def make_attempt(blocks: DataFrame, attempt: int) -> DataFrame:
         failures = (
             lookup(items, blocks.select("fanout_id"), "fanout_id", "left_semi")
             .withColumn("_outcome", task(F.struct(*items.columns), F.lit(attempt)))
@@ -131,4 +145,4 @@ def retry_blocks(
             }
         )
 
-    return _repeat(fanouts, make_attempt, strategy, journal)
+    return _repeat(fanouts.select("fanout_id", "fanout_name"), "fanout_id", make_attempt, strategy, journal)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perdure.functions.ids import operation_id
 from perdure.functions.tasks import Task
-from perdure.sources.ledger import Ledger
+from perdure.sources.ledger import Ledger, in_ranges
 
 STEP_KEY = ["execution_id", "idx"]
 _STEPS_PER_RANGE = 16_384
@@ -28,9 +28,9 @@ def run_steps(executions: DataFrame, task: Task, journal: Ledger) -> DataFrame:
     )
     if not journal.is_empty:
         steps = steps.join(journal.read(), STEP_KEY, "left_anti")
-    journal.append(
-        steps.withColumn("_outcome", task(F.struct(*executions.columns), F.col("idx"))).select(
-            *STEP_KEY, operation_id(None, F.col("idx") + 1).alias("op_id"), "_outcome.value", "_outcome.error"
-        )
-    )
+    op_id = operation_id(None, F.col("idx") + 1).alias("op_id")
+    (at_most,) = executions.where("steps > 0").agg(F.zeroifnull(F.sum("steps"))).first()
+    for share in in_ranges(steps, STEP_KEY, at_most):
+        called = share.withColumn("_outcome", task(F.struct(*executions.columns), F.col("idx")))
+        journal.append(called.select(*STEP_KEY, op_id, "_outcome.value", "_outcome.error"))
     return journal.read()

@@ -16,7 +16,7 @@ from perdure.plans.maps import EarlyStoppingMap, resume_map, run_map
 from perdure.plans.retries import retry_blocks, retry_items
 from perdure.plans.step_sets import run_steps
 from perdure.plans.throttle import run_throttled
-from perdure.sources.ledger import Ledger
+from perdure.sources.ledger import COMMIT_ROWS_SETTING, Ledger
 from tests.rows import at, call_counter, frame, values
 
 THRICE = Fixed(max_attempts=3, delay_seconds=2)
@@ -104,17 +104,33 @@ def test_calls_overlap_up_to_the_limit_and_no_further(request, journal, is_overs
         return 1 // (item["item_id"] % 4)
 
     fanouts = frame("fanout_id bigint, max_concurrency int", [(1, 1), (2, 3), (3, None), (4, 0)])
-    calls = run_throttled(fanouts, items(12, 12, 12, 12), slow, journal(), threads=32)
+    calls = run_throttled(fanouts, items(12, 12, 12, 12), slow, journal())
     assert values(calls.groupBy("fanout_id").agg(F.count("value"), F.count("error"))) == [(n, 9, 3) for n in (1, 2, 3)]
     timed = calls.withColumnsRenamed({"began_at": "started_at", "finished_at": "completed_at"})
     peaks = dict(values(concurrency_peaks(fanouts, timed), "fanout_id", "peak"))
-    assert peaks[1] == 1 and peaks[2] <= 3
-    if not is_oversized:
-        assert peaks[2] == 3 and peaks[3] > 3
-        launches = values(calls.where("fanout_id = 2"), "item_id", "began_at")
+    assert peaks[1] == 1 and peaks[2] == 3 and peaks[3] > 3
+    for fanout_id in (1, 2):
+        launches = values(calls.where(F.col("fanout_id") == fanout_id), "item_id", "began_at")
         assert all(earlier[1] <= later[1] for earlier, later in pairwise(launches))
 
 
+def test_a_fan_out_of_several_stretches_is_launched_in_input_order(spark, journal):
+    many = spark.range(70_000).selectExpr("id AS item_id", "1L AS fanout_id")
+    fanouts = frame("fanout_id bigint, max_concurrency int", [(1, 2)])
+    launches = values(run_throttled(fanouts, many, python_task("int")(lambda _: 1), journal()), "item_id", "began_at")
+    assert len(launches) == 70_000 and len(journal().commits) == 2
+    assert all(earlier[1] <= later[1] for earlier, later in pairwise(launches))
+
+
+def test_slow_fan_outs_do_not_hold_up_a_fast_one(journal):
+    task = python_task("int")(lambda item: time.sleep(5 * (item["fanout_id"] < 40)) or 1)
+    fanouts = frame("fanout_id bigint, max_concurrency int", [(n, 20) for n in range(1, 41)])
+    calls = run_throttled(fanouts, items(*[20] * 40), task, journal()).withColumn("file", F.input_file_name()).collect()
+    fast = [call for call in calls if call.fanout_id == 40]
+    neighbours = [call for call in calls if call.file == fast[0].file and call.fanout_id < 40]
+    assert max(call.finished_at for call in fast) < min(call.finished_at for call in neighbours)
+
+
 def test_branches_after_the_decision_are_skipped(journal):
     branches = {
         "largest": outcome(F.max("item_id"), require(F.count("*") > 0, "NoItems")),
@@ -193,3 +209,42 @@ def test_steps_span_several_ranges_and_are_replayed_from_the_journal(journal):
     replayed = run_steps(executions, lambda _, idx: outcome(-idx), journal())
     assert values(replayed.groupBy("execution_id").sum("value")) == [(1, 249_500), (2, 40_000 * 39_999)]
     assert len(journal().commits) == 1
+
+
+def test_reruns_take_on_the_input_that_has_been_added(spark, tmp_path):
+    for count in (2, 4):
+        fanouts = frame("fanouts", [(n, "MAP") for n in range(1, count + 1)])
+        faulty = items(*[2] * count).withColumn("faults", F.lit(["Timeout"]))
+        attempts = retry_items(faulty, call_service, THRICE, Ledger(spark, str(tmp_path / "items")))
+        blocks = retry_blocks(fanouts, faulty, call_service, THRICE, Ledger(spark, str(tmp_path / "blocks")))
+        stopping = EarlyStoppingMap(spark, str(tmp_path / "map"))
+        run = stopping.run(fanouts, faulty, lambda _, idx: outcome(idx), CompletionRule(min_successful=1))
+    assert values(attempts.groupBy("status").count()) == [("RETRIED", 8), ("SUCCEEDED", 8)]
+    assert values(blocks.groupBy("status").count()) == [("RETRIED", 4), ("SUCCEEDED", 4)]
+    assert values(run.decisions, "fanout_id", "succeeded") == [(n, 1) for n in (1, 2, 3, 4)]
+
+
+@pytest.mark.parametrize("runner", ["map", "retries", "early stop"])
+def test_a_run_that_dies_keeps_its_finished_ranges(spark, tmp_path, journal, monkeypatch, request, runner):
+    spark.conf.set(COMMIT_ROWS_SETTING, "10")
+    request.addfinalizer(lambda: spark.conf.unset(COMMIT_ROWS_SETTING))
+    note, calls = call_counter(tmp_path / "calls")
+    task, append = python_task("int")(lambda item, _: note(item["item_id"]) or 1), Ledger.append
+    run = {
+        "map": lambda: run_map(items(30), task, journal()),
+        "retries": lambda: retry_items(items(30), task, THRICE, journal()),
+        "early stop": lambda: EarlyStoppingMap(spark, str(tmp_path))
+        .run(frame("fanout_id bigint", [(1,)]), items(30), task, CompletionRule())
+        .outcomes,
+    }[runner]
+
+    def append_until_called(*arguments, **options):
+        if calls():
+            raise RuntimeError("made-up crash")
+        return append(*arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Ledger, "append", append_until_called)
+        run()
+    assert 0 < len(calls()) < 30
+    assert values(run(), "item_id") == list(map(int, calls())) == list(range(100, 130))
