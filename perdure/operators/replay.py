@@ -5,16 +5,17 @@ A plan lists the calls that one revision of a workflow makes, as a tree of nodes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perdure.functions.ids import operation_id
-from perdure.functions.lifecycle import is_terminal, spends_attempt, type_of
+from perdure.functions.lifecycle import is_terminal, spends_attempt, status_of, type_of
 from perdure.functions.validation import call_violations
 from perdure.operators.forest import climb
 from perdure.operators.joins import lookup
-from perdure.operators.journal import open_executions, operations
+from perdure.operators.journal import open_executions
 from perdure.sources.schemas import OPERATION_KEY
+from perdure.sources.storage import materialize
 
 PLAN_KEY = ("workflow", "revision")
 
@@ -53,6 +54,19 @@ def _calls_of(executions: DataFrame, calls: DataFrame, how: str = "inner") -> Da
     return lookup(executions, calls, PLAN_KEY, how)
 
 
+def _updates_of(expected: DataFrame, updates: DataFrame, *details: str) -> DataFrame:
+    """Some columns of the updates of just the expected operations, so that only those are sorted and folded."""
+    narrow = updates.select(*OPERATION_KEY, "seq", "op_action", *details)
+    return lookup(narrow, expected.select(*OPERATION_KEY), OPERATION_KEY, "left_semi")
+
+
+def _latest(updates: DataFrame, *extra: Column) -> DataFrame:
+    """Each operation's latest update, with its `status` and `extra` aggregates over all its updates."""
+    latest = F.max_by(F.struct(*updates.drop(*OPERATION_KEY).columns), "seq").alias("latest")
+    folded = updates.groupBy(*OPERATION_KEY).agg(latest, *extra)
+    return folded.select("*", "latest.*").drop("latest").withColumn("status", status_of())
+
+
 def expected_operations(nodes: DataFrame, executions: DataFrame, updates: DataFrame) -> DataFrame:
     """The ids of every execution's planned calls, and whether the journal already has each."""
     stored = updates.select(*OPERATION_KEY).distinct().withColumn("is_stored", F.lit(True))
@@ -67,7 +81,9 @@ def resume_decisions(nodes: DataFrame, executions: DataFrame, updates: DataFrame
     """What a restart of each open execution does with each planned call, and under which attempt."""
     unfinished = executions.join(open_executions(updates), "execution_id")
     calls = planned_calls(nodes).select(*PLAN_KEY, "node_id", "op_id", "at_most_once")
-    stored = operations(updates, {"spent": spends_attempt()}).withColumn("is_over", is_terminal())
+    expected = materialize(_calls_of(unfinished.select("execution_id", *PLAN_KEY), calls))
+    own = _updates_of(expected, updates, "op_type", "delay_seconds", "replay_children").distinct()
+    stored = _latest(own, F.count_if(spends_attempt()).cast("int").alias("spent")).withColumn("is_over", is_terminal())
     decision = F.expr("""
         CASE
             WHEN status IS NULL THEN 'START'
@@ -83,8 +99,7 @@ def resume_decisions(nodes: DataFrame, executions: DataFrame, updates: DataFrame
     """)
     attempts_again = "op_type = 'STEP' AND decision IN ('RERUN', 'INTERRUPTED', 'WAIT_RETRY')"
     return (
-        _calls_of(unfinished.select("execution_id", *PLAN_KEY), calls)
-        .join(stored, list(OPERATION_KEY), "left")
+        expected.join(stored, list(OPERATION_KEY), "left")
         .withColumn("decision", decision)
         .selectExpr(
             "execution_id", "node_id", "op_id", "decision", f"if({attempts_again}, spent + 1, NULL) AS next_attempt"
@@ -112,9 +127,9 @@ def rollout_mismatches(nodes: DataFrame, executions: DataFrame, updates: DataFra
         """)
         for label, field in (("TYPE", "op_type"), ("NAME", "op_name"), ("SUBTYPE", "sub_type"))
     )
+    expected = materialize(lookup(unfinished, planned, "workflow", "inner"))
     return (
-        lookup(unfinished, planned, "workflow", "inner")
-        .join(operations(updates), list(OPERATION_KEY))
+        expected.join(_latest(_updates_of(expected, updates, "op_type", "op_name", "sub_type")), list(OPERATION_KEY))
         .withColumn("difference", F.coalesce(*differences))
         .where("difference IS NOT NULL")
         .select("execution_id", "node_id", "op_id", "difference.*")
@@ -133,9 +148,10 @@ def replay_boundaries(nodes: DataFrame, executions: DataFrame, updates: DataFram
     starts = open_executions(updates, starts_in_replay=F.min("op_id") != F.max("op_id"))
     is_replayed = (F.col("starts_in_replay") & is_terminal()).eqNullSafe(True)
     live_call = F.when(F.col("node_id").isNotNull() & ~is_replayed, F.struct("calls_before", "node_id", "status"))
+    unfinished = executions.select("execution_id", *PLAN_KEY).join(starts, "execution_id")
+    expected = materialize(_calls_of(unfinished, roots, "left"))
     return (
-        _calls_of(executions.select("execution_id", *PLAN_KEY).join(starts, "execution_id"), roots, "left")
-        .join(operations(updates), list(OPERATION_KEY), "left")
+        expected.join(_latest(_updates_of(expected, updates)), list(OPERATION_KEY), "left")
         .groupBy("execution_id", "starts_in_replay")
         .agg(F.min(live_call).alias("boundary"), F.count("node_id").cast("int").alias("calls"))
         .selectExpr(
