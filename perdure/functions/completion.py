@@ -64,6 +64,10 @@ class CompletionRule:
             tolerated_fraction=F.col("tolerated_fraction"),
         )
 
+    @property
+    def can_stop_early(self) -> bool:
+        return any(setting is not None for setting in vars(self).values())
+
     def thresholds(self) -> tuple[Column, Column, Column]:
         return (
             F.lit(self.min_successful).cast("bigint"),

@@ -163,7 +163,7 @@ def execution_ends(updates: DataFrame, first: bool = False) -> DataFrame:
 
     With `first`, of its first one, which is the answer that a caller got.
     """
-    end = F.struct("op_action", status_of().alias("status"), "ts", "payload", "error.error_type")
+    end = F.struct("op_action", status_of().alias("status"), "ts", "payload", "error.error_type", "error")
     pick = F.min_by if first else F.max_by
     return updates.where(ends_execution()).groupBy("execution_id").agg(pick(end, "seq").alias("end"))
 

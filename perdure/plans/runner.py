@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import datetime
@@ -11,103 +12,153 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from perdure.functions.lifecycle import status_of
+from perdure.functions.lifecycle import ends_operation, status_of
 from perdure.functions.payloads import encode
 from perdure.functions.times import epoch_micros, instant
 from perdure.functions.validation import check_count
 from perdure.operators.invokes import REQUESTS_INVOKE
-from perdure.operators.joins import lookup, within_range
+from perdure.operators.joins import lookup
 from perdure.operators.ordering import position, running
 from perdure.plans.context import Context
-from perdure.plans.lane import Call, Lane, World, journal_entries, quoted, stored_calls, update
-from perdure.sources.ledger import Commit, Ledger, StateTable
-from perdure.sources.schemas import ERROR, JOURNAL
-from perdure.sources.storage import materialize, scratch_scope
+from perdure.plans.fanout import STORED_ITEM_KEY
+from perdure.plans.lane import REQUEST_COLUMNS, Call, Lane, World, journal_entries, quoted, stored_calls, update
+from perdure.sources.ledger import Commit, Ledger, StateTable, in_ranges
+from perdure.sources.schemas import ERROR, JOURNAL, UPDATE_KEY
+from perdure.sources.storage import materialize, scratch_path, scratch_scope, write_table
 
-Handler = Callable[[Context], Mapping[str, Column]]
+Handler = Callable[[Context], Mapping[str, Column | DataFrame]]
 
 EXECUTION_OP_ID = "execution"
 
 
 class HandlerRunner:
-    """Runs a handler, and keeps its `journal` and its outputs in `folder`.
+    """Runs a handler, and keeps its `journal`, the statuses of its fan-outs' `items` and its outputs in `folder`.
 
     A pass replays each unfinished execution from the journal and takes it as far as the clock and the
     outside answers allow. Its journal entries are committed together, under one `invocation_id`, so a
-    pass that dies is simply run again. `attempts_per_pass` trades the size of the plan against the number
-    of passes that long series of retries take.
+    pass that dies is simply run again. Many executions are worked off in ranges, each with its own passes.
+    `attempts_per_pass` trades the size of the plan against the passes that a Python task's retries take.
+
+    `adopted` is a journal that another writer has begun. Executions go on from it, and it is never written to.
     """
 
-    def __init__(self, spark: SparkSession, handler: Handler, folder: str, attempts_per_pass: int = 3):
+    def __init__(
+        self,
+        spark: SparkSession,
+        handler: Handler,
+        folder: str,
+        attempts_per_pass: int = 3,
+        adopted: DataFrame | None = None,
+    ):
         check_count("attempts_per_pass", attempts_per_pass)
         self.handler = handler
         self.attempts_per_pass = attempts_per_pass
-        self.journal = Ledger(spark, f"{folder}/journal")
+        self.journal = Ledger(spark, f"{folder}/journal", ordered_by="execution_id")
+        self.items = StateTable(spark, f"{folder}/items", STORED_ITEM_KEY)
         self._outputs = StateTable(spark, f"{folder}/outputs", ["execution_id"])
+        self._adopted = adopted
+        self._folder = folder
 
     def run(
         self, executions: DataFrame, now: datetime, signals: DataFrame | None = None, responses: DataFrame | None = None
     ) -> DataFrame:
         """Start or resume executions, until each has ended or waits for something after `now`.
 
-        `executions` has `execution_id`, `started_at`, and whatever columns the handler reads. `signals`
-        answer callbacks, and `responses`, as `callee_responses` gives them, answer invokes. Both hold all
-        that has been received so far.
+        `executions` has `execution_id`, `started_at`, and whatever columns the handler reads; `execution_op_id` may
+        name the operation of the execution itself. `signals` answer callbacks, and `responses`, as
+        `callee_responses` gives them, answer invokes. Both hold all that has been received so far.
         """
+        waiting = executions
         if not self._outputs.is_empty:
-            ended = self._outputs.rows_for(executions).where("status != 'PENDING'")
-            executions = executions.join(ended, "execution_id", "left_anti")
-        world = World(
-            now=f"timestamp_micros({epoch_micros(now)})",
-            first_pass_no=self._pass_no(),
-            stored=None,
-            signals=signals,
-            responses=responses,
-            attempts_per_pass=self.attempts_per_pass,
-        )
-        runnable = executions
-        while True:
-            with scratch_scope(executions.sparkSession):
-                stored = self._pass(runnable, now, world)
-            if not stored.metrics["runnable"]:
-                return self.outputs()
-            awake = self._outputs.rows_of(stored).where(_can_go_on(now))
-            runnable = executions.join(awake, "execution_id", "left_semi")
+            ended = self._outputs.ledger.read().where("status != 'PENDING'")
+            waiting = executions.join(ended, "execution_id", "left_anti")
+        now_sql = f"timestamp_micros({epoch_micros(now)})"
+        world = World(now_sql, self._pass_no(), signals, responses, self.attempts_per_pass)
+        with scratch_scope(executions.sparkSession):
+            # Stored inputs are computed once, and the optimizer cannot copy their expressions into every call.
+            waiting, observed = write_table(waiting, scratch_path(executions.sparkSession), size=F.count("*"))
+            for share in in_ranges(waiting, ["execution_id"], observed["size"]):
+                self._run_passes(share, now, world)
+        return self.outputs()
 
     def outputs(self) -> DataFrame:
         """One row per execution that has run.
 
-        `status` is SUCCEEDED, FAILED or PENDING, and `output` holds what the handler returns, as far as
-        it is known. A failed execution has `failed_call`, `failed_as` and `error`. A pending one has
+        `status` is SUCCEEDED, FAILED or PENDING, and `output` holds the columns that the handler returns, as far
+        as they are known. A failed execution has `failed_call`, `failed_as` and `error`. A pending one has
         `wake_at`, unless only an outside answer can wake it.
         """
-        return self._outputs.read()
+        return self._outputs.read().drop("_pass")
+
+    def table(self, name: str) -> DataFrame:
+        """A table that the handler returns under `name`: each execution's rows as its latest pass saw them."""
+        latest = self._outputs.read().select("execution_id", "_pass")
+        return lookup(self._table(name).read(), latest, latest.columns, "left_semi").drop("_pass")
+
+    def whole_journal(self) -> DataFrame:
+        """The adopted journal, if there is one, followed by the runner's own entries."""
+        own = self.journal.read()
+        return own if self._adopted is None else self._adopted.unionByName(own, allowMissingColumns=True)
+
+    def _table(self, name: str) -> Ledger:
+        return Ledger(self.journal.spark, f"{self._folder}/tables/{name}")
 
     def _pass_no(self) -> int:
-        return len(self.journal.commits) + 1
+        return self.journal.commit_count + 1
 
-    def _pass(self, executions: DataFrame, now: datetime, world: World) -> Commit:
-        history = None
+    def _run_passes(self, executions: DataFrame, now: datetime, world: World) -> None:
+        runnable = executions
+        while True:
+            pass_no = self._pass_no()
+            with scratch_scope(executions.sparkSession):
+                stored = self._pass(runnable, now, self._with_history(world, runnable, now))
+            # A pass that journals nothing would only be repeated as it was.
+            if not stored.metrics["runnable"] or self._pass_no() == pass_no:
+                return
+            awake = self._outputs.rows_of(stored).where(_can_go_on(now))
+            runnable = executions.join(awake, "execution_id", "left_semi")
+
+    def _with_history(self, world: World, executions: DataFrame, now: datetime) -> World:
+        ids, journals = executions.select("execution_id"), []
         if not self.journal.is_empty:
-            executions = materialize(executions)
-            nearby = within_range(self.journal.read(), executions, "execution_id")
-            history = materialize(lookup(nearby, executions.select("execution_id"), "execution_id", "left_semi"))
-            world = replace(world, stored=stored_calls(history))
-        lane = Lane(executions.selectExpr("*", "'' AS _lane", "array(0) AS _place", "started_at AS _clock"), world)
+            journals.append(lookup(self.journal.rows_near(ids), ids, "execution_id", "left_semi"))
+        if self._adopted is not None:
+            # The other writer's runs are not passes, and what it has finished lies in the past whatever its clock said.
+            past = F.when(ends_operation(), F.least("ts", instant(now))).otherwise(F.col("ts"))
+            own = lookup(self._adopted, ids, "execution_id", "left_semi").dropDuplicates(list(UPDATE_KEY))
+            unknown = {"invocation_id": F.lit(None).cast("bigint"), "lane_id": F.lit(None).cast("string")}
+            journals.append(own.withColumns({"ts": past, **unknown}))
+        if not journals:
+            return world
+        history = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), journals)
+        items = None if self.items.is_empty else self.items.rows_for(ids, ["execution_id"])
+        stored = materialize(stored_calls(history))
+        return replace(world, stored=stored, stored_items=items, is_adopted=self._adopted is not None)
 
-        execution = Call(lane, "true", quoted(EXECUTION_OP_ID), quoted(None), quoted(None), None)
+    def _pass(self, executions: DataFrame, now: datetime, world: World) -> Commit:
+        lane = Lane.of_executions(executions, world)
+        op_id = "execution_op_id" if "execution_op_id" in executions.columns else quoted(EXECUTION_OP_ID)
+        execution = Call(lane, "true", op_id, quoted(None), quoted(None), None)
         execution.begin()
-        returned = F.struct(*(value.alias(name) for name, value in self.handler(Context(lane)).items()))
+        results = self.handler(Context(lane))
+        returned = F.struct(*(value.alias(name) for name, value in results.items() if isinstance(value, Column)))
         output, payload = lane.let(returned, encode(returned))
         end = update(
             "if(_halt IS NULL, 'SUCCEED', 'FAIL')", payload=f"if(_halt IS NULL, {payload}, NULL)", error="_halt.error"
         )
         execution.log(f"NOT {execution.is_over} AND _halt.kind IS DISTINCT FROM 'SUSPENDED'", end)
-
         done = materialize(lane.rows.selectExpr(*lane.KEY, "_place", "_log", "_halt", f"{output} AS output"))
+
+        # A decision in the journal needs its items, and an output its tables, so those are committed first.
+        if lane.decided_items:
+            self.items.upsert(reduce(DataFrame.unionByName, lane.decided_items))
         stamps = {"received_at": instant(now), "invocation_id": F.lit(self._pass_no()).cast("bigint")}
-        entries = _sequenced(journal_entries(done), lane.nested_entries, history).withColumns(stamps)
-        self.journal.append(entries.select(*DataType.fromDDL(JOURNAL).names, "lane_id"))
+        entries = _sequenced(journal_entries(done), lane.nested_entries, world.stored).withColumns(stamps)
+        self.journal.append(entries.select(*DataType.fromDDL(JOURNAL).names, "lane_id", *REQUEST_COLUMNS))
+        this_pass = F.lit(uuid.uuid4().hex).alias("_pass")
+        for name, rows in results.items():
+            if isinstance(rows, DataFrame):
+                self._table(name).append(rows.select("*", this_pass))
         outputs = done.select(
             "execution_id",
             F.expr("if(_halt IS NULL, 'SUCCEEDED', if(_halt.kind = 'SUSPENDED', 'PENDING', 'FAILED')) AS status"),
@@ -116,6 +167,7 @@ class HandlerRunner:
             F.when(F.expr("_halt.op_action IS NOT NULL"), status_of("_halt.op_action")).alias("failed_as"),
             F.from_json("_halt.error", ERROR).alias("error"),
             "_halt.wake_at",
+            this_pass,
         )
         return self._outputs.upsert(outputs, runnable=F.count_if(_can_go_on(now)))
 
@@ -124,14 +176,14 @@ def _can_go_on(now: datetime) -> Column:
     return F.col("wake_at") <= instant(now)
 
 
-def _sequenced(entries: DataFrame, nested: list[DataFrame], history: DataFrame | None) -> DataFrame:
+def _sequenced(entries: DataFrame, nested: list[DataFrame], stored: DataFrame | None) -> DataFrame:
     """New entries with a `seq`, in program order after their execution's stored ones."""
     if nested:
         together = reduce(DataFrame.unionByName, nested, entries).drop("turn")
         entries = running(together, ["execution_id"], ["place"], turn=position())
     seq = F.col("turn").cast("bigint")
-    if history is not None:
-        ends = history.groupBy("execution_id").agg(F.max("seq").alias("end_seq"))
+    if stored is not None:
+        ends = stored.groupBy("execution_id").agg(F.max("end_seq").alias("end_seq"))
         entries, seq = lookup(entries, ends, "execution_id"), seq + F.zeroifnull("end_seq")
     return entries.withColumn("seq", seq)
 
@@ -141,9 +193,9 @@ def requested_executions(journal: DataFrame) -> DataFrame:
     return journal.where(REQUESTS_INVOKE).selectExpr(
         "xxhash64(execution_id, op_id) AS execution_id",
         "function_name AS workflow",
-        "CAST(NULL AS string) AS tenant",
+        "tenant",
         "ts AS started_at",
         "payload AS input_payload",
         "execution_id AS caller_execution_id",
-        "op_id AS caller_op_id",
+        "request_id AS caller_op_id",
     )

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from perdure.functions.backoff import NO_RETRY, Fixed
+from perdure.functions.backoff import NO_RETRY, Adaptive, Fixed
 from perdure.functions.completion import PRESETS, CompletionRule
 from perdure.functions.ids import operation_id_text
 from perdure.functions.tasks import outcome, python_task, require
@@ -10,7 +10,7 @@ from perdure.operators.journal import execution_summaries
 from perdure.plans.retries import Semantics
 from perdure.plans.runner import HandlerRunner, requested_executions
 from tests.compare import assert_same_rows
-from tests.rows import at, call_counter, frame, values
+from tests.rows import at, call_counter, frame, update, values
 
 EVERY_TEN_SECONDS = Fixed(max_attempts=4, delay_seconds=10)
 
@@ -69,12 +69,8 @@ def test_retries_and_checks_go_on_over_as_many_passes_as_they_need(spark, tmp_pa
             return (error["error_type"] == "TooSmall") & (F.col("n") != 7)
 
         attempts = ctx.step("flaky", at_least, ctx.attempt, F.col("n"), retry=EVERY_TEN_SECONDS, retry_if=is_curable)
-        level = ctx.wait_for_condition(
-            "fill", lambda state: outcome(
-                state + attempts
-            ), F.lit(0), is_done=lambda state: state >= 6, wait=EVERY_TEN_SECONDS
-        )
-        return {"level": level}
+        options = {"is_done": lambda state: state >= 6, "wait": EVERY_TEN_SECONDS}
+        return {"level": ctx.wait_for_condition("fill", lambda state: outcome(state + attempts), F.lit(0), **options)}
 
     runner = HandlerRunner(spark, handler, str(tmp_path), attempts_per_pass=2)
     outputs = runner.run(executions(1, 3, 5, 7), at(1_000))
@@ -189,17 +185,16 @@ def test_nested_maps_give_the_same_journal_in_one_run_and_in_two(spark, tmp_path
 
         def row(item, cells, idx, minimum):
             item.wait("stagger", 30 - 10 * idx)
-            return item.map("cells", cells, cell, minimum, flat=True)["items"]["value"]
+            return item.map("cells", cells, cell, minimum, flat=True).to_list()["value"]
 
         grid = F.when(F.col("n") > 0, F.expr("array(array(9), array(1, 5), array())"))
         rule = CompletionRule(min_successful=F.when(F.col("n") > 0, 2))
-        return {"rows": ctx.map("rows", grid, row, F.col("n"), rule=rule)}
+        rows = ctx.map("rows", grid, row, F.col("n"), rule=rule)
+        return {"reason": rows.decision["reason"], "items": rows.to_list()}
 
     once, twice = (HandlerRunner(spark, handler, str(tmp_path / name)) for name in ("once", "twice"))
     outputs = once.run(executions(0, 2), at(25))
-    assert values(
-        outputs, "execution_id", "output.rows.reason", "output.rows.items.status", "output.rows.items.value"
-    ) == [
+    assert values(outputs, "execution_id", "output.reason", "output.items.status", "output.items.value") == [
         (0, "ALL_COMPLETED", [], []),
         (2, "MIN_SUCCESSFUL_REACHED", ["SKIPPED", "SUCCEEDED", "SUCCEEDED"], [None, [None, 5], []]),
     ]
@@ -296,3 +291,69 @@ def test_illegal_calls_are_refused_before_anything_runs(spark, tmp_path, call):
     with pytest.raises(ValueError):
         runner.run(executions(1), at(0))
     assert runner.journal.is_empty
+
+
+def test_a_step_waits_as_long_as_its_error_asks(spark, tmp_path):
+    retry_after = Adaptive(rule=lambda cause, _attempt: cause["error_message"].try_cast("int"), max_attempts=3)
+
+    def call(attempt):
+        return outcome(attempt, require(attempt > 1, "Busy", F.when(F.col("n") > 0, F.col("n"))))
+
+    def handler(ctx):
+        return {"attempts": ctx.step("call", call, ctx.attempt, retry=retry_after)}
+
+    outputs = HandlerRunner(spark, handler, str(tmp_path)).run(executions(0, 7, 90), at(10))
+    assert values(outputs, "execution_id", "status", "wake_at") == [
+        (0, "FAILED", None),
+        (7, "SUCCEEDED", None),
+        (90, "PENDING", at(90)),
+    ]
+
+
+def test_a_retried_block_is_planned_only_as_often_as_some_row_needs_it(spark, tmp_path):
+    planned = []
+
+    def block(scope, attempt):
+        planned.append(attempt)
+        return scope.step("try", at_least, F.lit(attempt), F.col("n"), retry=NO_RETRY)
+
+    literals = spark.sql("SELECT 1L AS execution_id, timestamp'2026-03-01 00:00:00Z' AS started_at, 2 AS n")
+    runner = HandlerRunner(spark, lambda ctx: {"n": ctx.with_retry("block", block)}, str(tmp_path))
+    assert values(runner.run(literals, at(100)), "output.n") == [2] and planned == [1, 2]
+
+
+def test_an_adopted_journal_is_carried_on_and_a_second_run_does_nothing(spark, tmp_path):
+    note, calls = call_counter(tmp_path / "calls")
+    work = python_task("int")(lambda step, n: note(f"{step} {n}") or n)
+
+    def handler(ctx):
+        first = ctx.step("first", work, F.lit("first"), F.col("n"), retry=NO_RETRY)
+        ctx.step("pay", work, F.lit("pay"), first, retry=NO_RETRY, semantics=Semantics.AT_MOST_ONCE)
+        return {"wake_at": ctx.wait("rest", 60)}
+
+    def stored(execution_id, call_no, name, action, **columns):
+        op_id, identity = operation_id_text(None, call_no), {"op_name": name, "sub_type": "Step", "invocation_id": 99}
+        return update(call_no, action, op_id, execution_id=execution_id, **identity, **columns)
+
+    adopted = frame(
+        "operation_updates",
+        [
+            *(stored(n, 1, "first", "SUCCEED", payload="70") for n in (1, 2, 2)),
+            stored(2, 2, "pay", "START"),
+            stored(3, 1, "renamed", "SUCCEED"),
+            stored(4, 1, "first", "RETRY"),
+            stored(5, 1, "first", "START"),
+        ],
+    )
+    for _ in range(2):
+        runner = HandlerRunner(spark, handler, str(tmp_path / "run"), adopted=adopted)
+        outputs = runner.run(executions(1, 2, 3, 4, 5), at(10))
+    assert values(outputs, "execution_id", "status", "error.error_type") == [
+        (1, "PENDING", None),
+        (2, "FAILED", "StepInterrupted"),
+        (3, "FAILED", "NonDeterministicExecution"),
+        (4, "FAILED", "IllegalOperationState"),
+        (5, "PENDING", None),
+    ]
+    assert calls() == ["first 5", "pay 5", "pay 70"]
+    assert values(runner.whole_journal().where("execution_id = 1"), "seq") == [1, 2, 3, 4, 5]
