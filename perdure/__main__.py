@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from perdure.jobs.catalog import INBOX_JOBS, JOBS
 from perdure.session import build_session
@@ -20,17 +20,23 @@ _COMMANDS = JOBS | INBOX_JOBS
 _SOURCES = {"data_dir": "the folder that holds <table>.parquet", "inbox": "the folder that receives journal files"}
 _OPTIONS = {
     "out_dir": {"help": "where the job keeps its tables; give the same folder again to resume"},
-    "as_of": {"type": _instant, "help": "the present, as an ISO time"},
-    "run_times": {"type": _instant, "nargs": "+", "help": "the times at which to run and resume"},
-    "cuts": {"type": _instant, "nargs": "+", "help": "the arrival times between loads"},
-    "training_end": {"type": _instant, "help": "examples before this time train the model"},
+    "as_of": {"type": _instant, "help": "the present, as an ISO time (default: now)"},
+    "run_times": {"type": _instant, "nargs": "+", "help": "the times at which to run and resume (default: now)"},
+    "cuts": {"type": _instant, "nargs": "+", "help": "the arrival times between loads (default: one load)"},
+    "training_end": {"type": _instant, "help": "examples before this time train the model (default: 4 days ago)"},
     "seed": {"type": int, "help": "varies the jitter"},
+    "threads": {"type": int, "help": "the most calls that one Spark task has in flight"},
 }
 
 
+def _times_from(now: datetime) -> dict[str, object]:
+    return {"as_of": now, "run_times": [now], "cuts": [], "training_end": now - timedelta(days=4)}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="perdure", description="Run a job over an export or an inbox.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    defaults = _times_from(datetime.now(UTC))
     for name, job in _COMMANDS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -39,7 +45,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the result as Parquet to this new folder instead of showing it")
         for option in options:
             if option in _OPTIONS:
-                command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
+                default = defaults.get(option, argparse.SUPPRESS)
+                command.add_argument(f"--{option.replace('_', '-')}", default=default, **_OPTIONS[option])
     return parser
 
 

@@ -12,24 +12,30 @@ from pyspark.sql import DataFrame
 from perdure.jobs import (
     callbacks,
     contexts,
+    fanout_handlers,
     fanouts,
     history,
     inboxes,
     journal,
     maps,
     models,
+    outside_calls,
     replay,
     reports,
     requests,
     retries,
     stages,
     streams,
+    takeover,
     tracing,
     workflows,
 )
 
 _MODULES = (
     workflows,
+    fanout_handlers,
+    outside_calls,
+    takeover,
     stages,
     maps,
     retries,

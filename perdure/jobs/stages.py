@@ -1,20 +1,16 @@
-"""Jobs made of stored stages, each run as a drill that stops it and starts it again."""
+"""A job made of stored stages, which can be stopped after any of them and started again."""
 
 from __future__ import annotations
 
 from contextlib import suppress
 from dataclasses import asdict
-from functools import reduce
-from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdure.functions.backoff import DEFAULT_RETRY, NO_RETRY, Backoff
 from perdure.jobs.pricing import price
-from perdure.plans.retries import Semantics
-from perdure.plans.stages import JobStopped, Scope, StagedJob, StageFailed
+from perdure.plans.stages import JobStopped, Scope, StagedJob
 from perdure.sources.export import Export
 from perdure.sources.storage import job_folder
 
@@ -43,38 +39,3 @@ def staged_run_restart(spark: SparkSession, data_dir: str, out_dir: str | None =
         visits += [{"run_no": run_no, **asdict(visit)} for visit in job.visits]
     schema = "run_no int, stage_name string, outcome string, op_id string, row_count bigint"
     return spark.createDataFrame(pa.Table.from_pylist(visits), schema)
-
-
-def _restart_after_death(rows: DataFrame, folder: str, semantics: Semantics, retry: Backoff) -> DataFrame:
-    """The journal of a stage that stores `rows`, when its first run dies between START and the outcome."""
-
-    def die() -> DataFrame:
-        raise JobStopped("the run died during its stage")
-
-    for build in (die, lambda: rows):
-        job = StagedJob(rows.sparkSession, folder, sleep=lambda _seconds: None)
-        with suppress(JobStopped, StageFailed):
-            job.run(lambda root, build=build: root.stage("store-priced-items", build, semantics, retry))
-    return job.journal()
-
-
-def at_most_once_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Show how a stage that died midway is recovered under each semantics, with and without retries."""
-    priced = Export(spark, data_dir)["fanout_items"].where("unit_cents IS NOT NULL")
-    folder = job_folder(spark, "recovery-drill", out_dir)
-    journals = (
-        _restart_after_death(priced, f"{folder}/{semantics.value}-{retry.max_attempts}", semantics, retry).withColumns(
-            {"semantics": F.lit(semantics.value), "max_attempts": F.lit(retry.max_attempts)}
-        )
-        for semantics, retry in product(Semantics, (NO_RETRY, DEFAULT_RETRY))
-    )
-    earlier = Window.partitionBy("semantics", "max_attempts").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    return reduce(DataFrame.unionByName, journals).select(
-        "semantics",
-        "max_attempts",
-        F.col("seq").cast("int").alias("entry_no"),
-        "op_action",
-        (F.count_if(F.col("op_action") == "RETRY").over(earlier) + 1).cast("int").alias("attempt"),
-        "error.error_type",
-        F.get_json_object("payload", "$.row_count").cast("bigint").alias("row_count"),
-    )

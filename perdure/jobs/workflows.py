@@ -8,11 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdure.functions.backoff import NO_RETRY, Fixed
+from perdure.functions.backoff import NO_RETRY
 from perdure.functions.completion import (
     CUSTOM_FAILED,
     CUSTOM_SUCCEEDED,
-    PRESETS,
     CompletionRule,
     Progress,
     decide_in_order,
@@ -20,12 +19,11 @@ from perdure.functions.completion import (
 )
 from perdure.functions.payloads import decode, encode
 from perdure.functions.tasks import outcome, require
-from perdure.functions.times import instant
 from perdure.jobs.defaults import AS_OF, RUN_TIMES
+from perdure.jobs.resuming import run_at
 from perdure.operators.callbacks import created_callbacks
-from perdure.operators.invokes import REQUESTS_INVOKE, callee_responses
 from perdure.plans.context import Context
-from perdure.plans.runner import Handler, HandlerRunner
+from perdure.plans.runner import HandlerRunner
 from perdure.plans.step_sets import run_steps
 from perdure.sources.export import Export
 from perdure.sources.ledger import Ledger, publish
@@ -40,12 +38,10 @@ ORDER_TERMS = "paymentMethod string, lines array<struct<qty: int, unitCents: int
 APPROVAL_REQUEST = "description string, timeoutSeconds int"
 COMPUTE_REQUEST = "multiplier int, steps int"
 QUOTE_REQUEST = "providers array<string>, requiredSuccesses int, failureLimit int"
-RELEASE_REQUEST = "subject string, tags array<string>"
 
 WAREHOUSE_SECONDS = 2 * 3_600
 DEFAULT_APPROVAL_SECONDS = 300
 DEFAULT_QUORUM = 2
-EMBARGO_SECONDS = 6 * 3_600
 
 
 def _decoded(export: Export, workflow: str, schema: str) -> DataFrame:
@@ -56,25 +52,6 @@ def _readable_input() -> Column:
     return require(F.col("decode_status") == "DECODED", "BadInput", F.col("decode_error"))
 
 
-def _run_at(
-    runner: HandlerRunner,
-    times: Sequence[datetime],
-    executions: DataFrame,
-    signals: DataFrame | None = None,
-    responses: DataFrame | None = None,
-) -> DataFrame:
-    """Run at each earlier time with what had happened by then, and at the last time with everything."""
-    for now in times[:-1]:
-        runner.run(
-            _until(now, executions, "started_at"), now, _until(now, signals, "ts"), _until(now, responses, "end.ts")
-        )
-    return runner.run(executions, times[-1], signals, responses)
-
-
-def _until(now: datetime, rows: DataFrame | None, time: str) -> DataFrame | None:
-    return None if rows is None else rows.where(F.col(time) <= instant(now))
-
-
 def input_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode order inputs into typed columns and encode them again; failures are kept with their error."""
     orders = _decoded(Export(spark, data_dir), "order-fulfil", ORDER).select(
@@ -129,7 +106,7 @@ def order_handler_run(
     runner = HandlerRunner(spark, fulfil_order, job_folder(spark, "orders", out_dir))
     decoded = _decoded(Export(spark, data_dir), "order-fulfil", ORDER_TERMS)
     orders = materialize(decoded.select("execution_id", "started_at", "decoded", "decode_status", "decode_error"))
-    return _run_at(runner, run_times, orders).selectExpr(
+    return run_at(runner, run_times, orders).selectExpr(
         "execution_id", "status", "failed_call AS failed_step", "output.units", "output.total_cents", "output.wake_at"
     )
 
@@ -242,69 +219,3 @@ def provider_quorum_run(spark: SparkSession, data_dir: str, out_dir: str | None
             (F.size(providers) - asked).alias("skipped"),
         )
     )
-
-
-def release_subject(ctx: Context) -> dict[str, Column]:
-    """Label a subject's tags, get its sign-off and its rendering side by side, and release it after an embargo."""
-    request = ctx.step("input", lambda: outcome(F.col("decoded"), _readable_input()), retry=NO_RETRY)
-
-    def label_tag(item: Context, tag: Column, _idx: Column) -> Column:
-        return item.step("label", lambda: outcome(F.upper(tag), require(tag != "", "EmptyTag")), retry=NO_RETRY)
-
-    def sign_off(branch: Context) -> Column:
-        limits = {name: F.col(name) for name in ("timeout_seconds", "heartbeat_seconds", "callback_id")}
-        return branch.wait_for_callback("sign-off", outcome, retry=NO_RETRY, **limits)
-
-    def render(branch: Context) -> Column:
-        def request_once(block: Context, attempt: int) -> Column:
-            call = F.get("calls", attempt - 1)
-            return block.invoke("request", call["function_name"], request["subject"], request_id=call["op_id"])
-
-        return branch.with_retry("render", request_once, Fixed(max_attempts=2, delay_seconds=30))
-
-    labels = ctx.map("tags", request["tags"], label_tag, flat=True)
-    branches = {
-        "approval": lambda branch: branch.when(F.col("callback_id").isNotNull(), sign_off),
-        "rendering": lambda branch: branch.when(F.col("calls").isNotNull(), render),
-    }
-    prepared = ctx.parallel("prepare", branches, PRESETS["all_successful"])
-    is_ready = is_succeeded(prepared["reason"])
-    released_at = ctx.when(is_ready, lambda ready: ready.wait("embargo", EMBARGO_SECONDS))
-    return {
-        "labels": F.array_compact(labels["items"]["value"]),
-        "reason": prepared["reason"],
-        "release_at": released_at,
-    }
-
-
-def user_handler_run(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    run_times: Sequence[datetime] = (AS_OF,),
-    handler: Handler = release_subject,
-    input_schema: str = RELEASE_REQUEST,
-) -> DataFrame:
-    """Run any handler over all executions, against the signals and invoke responses that the export recorded.
-
-    Besides the execution's columns and its `decoded` input, the handler sees the id and limits of the
-    execution's first recorded callback, and as `calls` its first and last recorded invoke.
-    """
-    export = Export(spark, data_dir)
-    executions, updates = export["executions"], export["operation_updates"]
-    call = F.struct("op_id", "function_name")
-    calls = (
-        updates.where(REQUESTS_INVOKE)
-        .groupBy("execution_id")
-        .agg(F.array(F.min_by(call, "seq"), F.max_by(call, "seq")).alias("calls"))
-    )
-    inputs = materialize(
-        decode(executions, "input_payload", input_schema)
-        .join(created_callbacks(updates, ["execution_id"]), "execution_id", "left")
-        .join(calls, "execution_id", "left")
-    )
-    responses = materialize(callee_responses(executions, updates))
-    runner = HandlerRunner(spark, handler, job_folder(spark, "handler", out_dir))
-    return _run_at(runner, run_times, inputs, export["callback_signals"], responses).select(
-        "execution_id", "status", "failed_call", "error.error_type", "wake_at", "output.*"
-    )

@@ -21,7 +21,7 @@ from tests.rows import arrow_rows
 
 Rows = list[dict[str, Any]]
 
-WORKFLOWS = ("order-fulfil", "spend-approval", "quote-race", "bulk-compute", "other")
+WORKFLOWS = ("order-fulfil", "spend-approval", "quote-race", "bulk-compute", "notify-member")
 ROOT_IDS = [operation_id_text(None, n) for n in (1, 2, 3)]
 OP_IDS = [*ROOT_IDS, *(operation_id_text(parent, 1) for parent in ROOT_IDS), "stray"]
 NAMES = (None, "", "load", "Load", "load-12", "load-1\n", "manager-approval", "größe", "n" * 250, "n" * 257)
@@ -100,7 +100,7 @@ class OddExport:
                 "failureLimit": number(),
             },
             "bulk-compute": {"steps": number(), "multiplier": self.pick(number(), 2**31 - 1)},
-            "other": {"subject": "s", "tags": self.some("a", "b", "")},
+            "notify-member": {"subject": "s", "tags": self.some("a", "b", "")},
         }
         return self.pick(*[self.json_text(**fields[workflow], unknown=[1])] * 20, None)
 

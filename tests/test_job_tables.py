@@ -1,6 +1,7 @@
 """The tables that jobs leave behind, and what running a job again does to them."""
 
 import shutil
+from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -107,3 +108,12 @@ def test_the_command_line_loads_an_inbox(spark, tmp_path, monkeypatch, capsys):
     write_json_lines(frame("operation_updates", [update(1, "RETRY")]), str(tmp_path / "inbox"))
     main(["load_json_journal", str(tmp_path / "inbox"), "--out-dir", str(tmp_path)])
     assert "quarantine|[DURATION]" in capsys.readouterr().out
+
+
+def test_the_command_line_runs_at_the_real_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("perdure.__main__.build_session", lambda: spark)
+    began = {"op_type": "WAIT", "ts": datetime.now(UTC) - timedelta(minutes=1)}
+    waits = [update(1, "START", "over", wait_seconds=30, **began), update(2, "START", "on", wait_seconds=999, **began)]
+    pq.write_table(arrow_rows("operation_updates", waits), tmp_path / "operation_updates.parquet")
+    main(["due_work_sweep", str(tmp_path), "--save", str(tmp_path / "woken")])
+    assert values(spark.read.parquet(str(tmp_path / "woken")), "op_id") == ["over"]
