@@ -31,6 +31,7 @@ _LENGTH_LIMITS = (2, 4, 7, 12, 20)
 _ENDINGS = (b"0123456789", b".", b",;:", b"!?", b"\"')]}", b"#$%&(*+-/<=>@[\\^_`{|~")
 _SHAPES = (len(_LENGTH_LIMITS) + 1, len(_ENDINGS) + 1, 2, 4)
 _FIRST_WORD = _FIRST_SHAPE + int(np.prod(_SHAPES))
+_MAX_VOCABULARY = (1 << SYMBOL_BITS) - _FIRST_WORD
 
 # The discounts for counts of 1, 2 and more, where the counts of counts are too few to estimate them.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -108,8 +109,8 @@ def fit_ngram_model(
     of each length are stored, in at most 32 bytes each. The others' mass goes to the back-off weight of their
     context, so the probabilities still sum to one.
     """
-    if not 1 <= order <= MAX_ORDER or _FIRST_WORD + vocabulary_size > 1 << SYMBOL_BITS:
-        raise ValueError(f"the order is 1 to {MAX_ORDER}, and the vocabulary {(1 << SYMBOL_BITS) - _FIRST_WORD} at most")
+    if not 1 <= order <= MAX_ORDER or vocabulary_size > _MAX_VOCABULARY:
+        raise ValueError(f"the order is 1 to {MAX_ORDER}, and the vocabulary {_MAX_VOCABULARY} at most")
     words = vocabulary(materialize(word_counts(documents)), vocabulary_size)["word"].combine_chunks()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +129,8 @@ def fit_ngram_model(
     stored = reduce(DataFrame.unionByName, (_discounted(level, max_ngrams) for level in levels)).toArrow()
     stored = stored.sort_by([("language", "ascending"), ("gram", "ascending")])
     languages, grams, mass = (column.to_numpy() for column in stored.columns)
-    return NgramModel(
-        words, order, HashArray.of_sums(languages, grams, mass), HashArray.of_sums(languages, grams >> SYMBOL_BITS, mass)
-    )
+    spent = HashArray.of_sums(languages, grams >> SYMBOL_BITS, mass)
+    return NgramModel(words, order, HashArray.of_sums(languages, grams, mass), spent)
 
 
 def _discounted(level: DataFrame, limit: int) -> DataFrame:

@@ -26,11 +26,12 @@ def drop_repeated_lines(documents: DataFrame, *, min_length: int = 10, min_docum
     """
     lines = F.split(whole_text(), "\n")
     trimmed = F.btrim(F.col("line"), F.lit(WHITE_SPACE))
+    line_hash = F.substring(F.unhex(F.sha2(fold_case(trimmed), 256)), 1, _HASH_BYTES)
     hashed = materialize(
         documents.select(row_key(), "text")
         .select(ROW_KEY, F.posexplode(lines).alias("position", "line"))
         .where(F.length(trimmed) >= min_length)
-        .select(ROW_KEY, "position", F.substring(F.unhex(F.sha2(fold_case(trimmed), 256)), 1, _HASH_BYTES).alias("hash"))
+        .select(ROW_KEY, "position", line_hash.alias("hash"))
     )
     doc_id = F.col(f"{ROW_KEY}.doc_id")
     repeated = (

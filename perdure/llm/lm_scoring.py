@@ -128,7 +128,8 @@ def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _other_word_totals(encoded: DataFrame, counts: DataFrame, smoothing: float) -> DataFrame:
     words = lookup(encoded.select("row_no", F.explode("other_words").alias("word")), counts, "word")
     return words.groupBy("row_no").agg(
-        F.count("count").alias("other_known"), F.sum(F.log10(F.zeroifnull("count") + smoothing)).alias("other_log_counts")
+        F.count("count").alias("other_known"),
+        F.sum(F.log10(F.zeroifnull("count") + smoothing)).alias("other_log_counts"),
     )
 
 

@@ -97,7 +97,8 @@ def _weighted_sources(sizes: DataFrame, weights: Mapping[str | None, float] | Se
         named = (F.when(F.col("source").eqNullSafe(name), float(value)) for name, value in weights.items())
         weight = F.coalesce(*named, F.lit(0.0))
     else:
-        weight = F.get(F.lit([float(value) for value in weights]), ((F.col("source_no") - 1) % len(weights)).cast("int"))
+        turn = (F.col("source_no") - 1) % len(weights)
+        weight = F.get(F.lit([float(value) for value in weights]), turn.cast("int"))
     numbered = _along(materialize(totals), ["unnamed", "source"], source_no=position())
     return numbered.select("source", "source_no", "source_size", weight.alias("weight"))
 

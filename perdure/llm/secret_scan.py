@@ -49,7 +49,8 @@ def scan_secrets(documents: DataFrame, *, false_discovery_rate: float = 0.01) ->
     """
     spans = secret_spans(documents, false_discovery_rate=false_discovery_rate)
     rank = F.array_position(F.lit(list(PATTERNS)), F.col("kind"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", rank.alias("rank"), F.struct("kind", "start", "end").alias("span"))))
+    span = F.struct("kind", "start", "end").alias("span")
+    in_order = F.sort_array(F.collect_list(F.struct("start", rank.alias("rank"), span)))
     listed = spans.groupBy(ROW_KEY).agg(in_order["span"].alias("spans"))
     rows = documents.select("doc_id", row_key()).join(listed, ROW_KEY, "left")
     return rows.select("doc_id", F.coalesce("spans", F.array()).alias("spans"), ROW_KEY)
@@ -105,12 +106,14 @@ def randomness_tests(tokens: DataFrame) -> DataFrame:
     classes = F.create_map(*(F.lit(part) for name, classes in ENCODINGS.items() for part in (name, list(classes))))
     size = F.length("alphabet")
     # A symbol's value is its place in the alphabet, centred on zero. No value is zero, as every size is even.
+    centred = F.transform(F.split(token, ""), lambda symbol: F.instr("alphabet", symbol) - (size + 1) / 2)
+    with_next = F.zip_with(values, F.slice(values, 2, F.size(values)), lambda own, later: own * F.zeroifnull(later))
     coded = (
         tokens.withColumn("encoding", encoding)
         .withColumn("classes", classes[F.col("encoding")])
         .withColumn("alphabet", F.array_join("classes", ""))
-        .withColumn("values", F.transform(F.split(token, ""), lambda symbol: F.instr("alphabet", symbol) - (size + 1) / 2))
-        .withColumn("products", F.zip_with(values, F.slice(values, 2, F.size(values)), lambda a, b: a * F.zeroifnull(b)))
+        .withColumn("values", centred)
+        .withColumn("products", with_next)
     )
 
     def chi_squared(cells: Column) -> Column:
@@ -127,8 +130,8 @@ def randomness_tests(tokens: DataFrame) -> DataFrame:
         "p_runs": 2 * _normal_tail(F.abs(2 * changes_of_side - (n - 1)) / F.sqrt(n - 1)),
         "p_serial": 2 * _normal_tail(F.abs(_sum(F.col("products"))) / ((size**2 - 1) / 12) / F.sqrt(n - 1)),
     }
-    has_encoding = F.col("encoding").isNotNull()
-    tested = coded.select(*tokens.columns, "encoding", *(F.when(has_encoding, p).alias(name) for name, p in tests.items()))
+    p_values = (F.when(F.col("encoding").isNotNull(), p).alias(name) for name, p in tests.items())
+    tested = coded.select(*tokens.columns, "encoding", *p_values)
     return tested.withColumn("p_value", 1 - (1 - F.least(*tests)) ** len(tests))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import reduce
 
@@ -103,11 +104,10 @@ def near_links(distinct: DataFrame, max_distance: int, max_bucket: int) -> DataF
         raise ValueError("max_distance must not be negative, and max_bucket must be at least 2 ** max_distance")
     crowded, masks, buckets = distinct.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
-        finer = ", ".join(f"{mask}L, array({'L, '.join(map(str, covering_masks(max_distance, mask)))}L)" for mask in masks)
-        members = (
-            crowded.select("fingerprint", F.explode(F.expr(f"map({finer})[mask]")).alias("mask"))
-            .withColumn("bucket", F.expr("fingerprint & mask"))
-        )
+        covers = json.dumps({mask: covering_masks(max_distance, mask) for mask in masks})
+        finer = F.from_json(F.lit(covers), "map<string, array<long>>")[F.col("mask").cast("string")]
+        members = crowded.select("fingerprint", F.explode(finer).alias("mask"))
+        members = members.withColumn("bucket", F.expr("fingerprint & mask"))
         shared = members.groupBy("mask", "bucket").count().where("count > 1")
         is_crowded = F.col("count") > max_bucket
         members, observed = write_table(

@@ -75,7 +75,8 @@ def folder_of(path: Path, rows: Iterable[tuple], labels: Iterable[tuple] = ()) -
 
 
 def rows_in(folder: str | Path) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/documents.parquet", columns=SCHEMA.names).to_pylist()]
+    documents = pq.read_table(f"{folder}/documents.parquet", columns=SCHEMA.names)
+    return [tuple(row.values()) for row in documents.to_pylist()]
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:

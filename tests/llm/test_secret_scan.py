@@ -25,7 +25,8 @@ NOT_RANDOM = [
 
 
 def base_spans(text):
-    rules = [("assign", re.compile(ASSIGNMENT, re.I | re.A), 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    assignment = re.compile(ASSIGNMENT, re.IGNORECASE | re.ASCII)
+    rules = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
         (kind, *match.span())
         for kind, pattern, group, least in rules
@@ -37,7 +38,8 @@ def base_spans(text):
 
 def test_spans_of_known_shapes_equal_plain_matching(spark):
     draw = random.Random(7)
-    parts = ["token", "API_KEY", "ſecret", "Passwd'", "=", " : ", '"', " ", "\n", "😀", "AKIA", "ABCD2345", "0123456789ab", "x"]
+    parts = ["token", "API_KEY", "ſecret", "Passwd'", "=", " : ", '"', " ", "\n", "😀"]
+    parts += ["AKIA", "ABCD2345", "0123456789ab", "x"]
     rows = [*ODD_ROWS, *((100 + n, "".join(draw.choices(parts, k=150))) for n in range(200))]
     rows += [rows[-1], (None, "token=token = abcdef"), (900, "secret=abcdef " * 5_000)]
     found = scan_secrets(corpus(spark, rows)).collect()
@@ -61,7 +63,8 @@ def test_random_keys_are_found_in_every_encoding_and_ordinary_tokens_are_not(spa
 def test_each_test_is_calibrated_on_random_tokens_and_catches_its_own_pattern(spark):
     draw = random.Random(9)
     alphabet = "".join(ENCODINGS["base62"])
-    patterns = {"p_symbols": "aB3cD" * 12, "p_classes": alphabet[25:52], "p_runs": "08192a3b4c5d6e7f" * 2, "p_serial": alphabet}
+    patterns = {"p_symbols": "aB3cD" * 12, "p_classes": alphabet[25:52]}
+    patterns |= {"p_runs": "08192a3b4c5d6e7f" * 2, "p_serial": alphabet}
     tokens = [*patterns.values(), *("".join(draw.choices(alphabet, k=120)) for _ in range(1_000))]
     tested = {row.token: row for row in randomness_tests(spark.createDataFrame(pa.table({"token": tokens}))).collect()}
     for name, token in patterns.items():

@@ -60,7 +60,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(0).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(800, 830)), (800, 900), (77, 77)]
     found = connected_components(spark.createDataFrame(pa.table(list(zip(*links)), ["a", "b"])))
-    assert bag(found, "node", "root") == Counter([*((n, -20) for n in chain), *((n, 800) for n in [*range(800, 830), 900])])
+    roots = dict.fromkeys(chain, -20) | dict.fromkeys([*range(800, 830), 900], 800)
+    assert bag(found, "node", "root") == Counter(roots.items())
 
 
 def test_documents_are_grouped_as_by_brute_force_and_one_of_each_group_stays(spark):

@@ -14,7 +14,8 @@ def test_categories_are_learned_and_feed_the_later_ones(spark):
     draw = random.Random(6)
     marks = [(draw.random() < 0.15, draw.random() < 0.15) for _ in range(600)]
     rows = [(n, prose(n, 40) + " Grumbler!" * rude + " (zap) you" * threat) for n, (rude, threat) in enumerate(marks)]
-    labels = [{"doc_id": n, "rude": int(a), "threat": int(b), "toxic": int(a or b)} for n, (a, b) in enumerate(marks[:400])]
+    known = enumerate(marks[:400])
+    labels = [{"doc_id": n, "rude": int(a), "threat": int(b), "toxic": int(a or b)} for n, (a, b) in known]
     labels += [labels[0], {"doc_id": None, "toxic": 1}, {"doc_id": 10**6, "toxic": 1}, {"doc_id": 500}]
     labelled = spark.createDataFrame(pa.Table.from_pylist(labels))
     chain = fit_toxicity_chain(corpus(spark, rows), labelled, ["rude", "threat", "toxic"], max_training_rows=350)
