@@ -147,9 +147,8 @@ class Words:
 
     def concatenate(self, of_distinct: pa.ListArray) -> pa.ListArray:
         """Per text, the concatenation over its words of a list that is given for each distinct word."""
-        values, offsets = unnest(of_distinct)
-        lengths = np.diff(offsets)[self.codes]
-        return nest(values[spread(offsets[self.codes], lengths)], offsets_of(lengths)[self.offsets])
+        of_words = of_distinct.take(self.codes)
+        return nest(of_words.values, of_words.offsets.to_numpy()[self.offsets])
 
 
 class WordCache:

@@ -11,6 +11,7 @@ import os
 from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from perdure.llm.batches import WordCache, Words, nest, offsets_of, slices, unnest
+from perdure.llm.batches import WordCache, Words, nest, slices, unnest
 from perdure.llm.documents import whole_text
 
 _TOKENS = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long"
-_TEXTS_PER_CALL = 2048
-_PROBE = "It's  A probe, (of) WORDS...\n\twith 12 signs&more; Été!"
+_TEXTS_PER_CALL = 256
+# Letters that lower-casing and Unicode composition leave as they are.
+_PLAIN_LETTERS = ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
+_PROBE = "It's  A probe, (of) WORDS...\n\twith 12 signs&more; Été à façon!"
 
 
 def write_token_store(
@@ -107,20 +110,38 @@ def _encoder(definition: str, word_by_word: bool) -> Callable[[pa.Array], pa.Lis
     tokenizer.no_padding()
 
     def encode_whole(texts: pa.Array) -> pa.ListArray:
-        ids = [
-            encoding.ids
-            for first in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(
-                texts.slice(first, _TEXTS_PER_CALL).to_pylist(), add_special_tokens=False
-            )
-        ]
-        return nest(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
+        encode = tokenizer.encode_batch_fast
+        return _by_chunks(texts, lambda chunk: [encoded.ids for encoded in encode(chunk, add_special_tokens=False)])
 
-    cache = WordCache(encode_whole)
+    if not word_by_word:
+        return encode_whole
+    spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in _PLAIN_LETTERS}
+    merge = tokenizer.model.tokenize
+
+    def encode_plain(words: list[str]) -> list[list[int]]:
+        return [[token.id for token in merge(word)] for word in " ".join(words).translate(spelling).split(" ")]
+
+    def encode_new(words: pa.Array) -> pa.ListArray:
+        """A word of plain letters needs no normalizing and no splitting, and goes straight to the model."""
+        is_plain = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        others, plain = encode_whole(words.filter(~is_plain)), _by_chunks(words.filter(is_plain), encode_plain)
+        return pa.concat_arrays([others, plain]).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    cache, special = WordCache(encode_new), tokenizer.get_added_tokens_decoder().values()
 
     def encode_words(texts: pa.Array) -> pa.ListArray:
         words = Words.split(pc.ascii_lower(texts))
+        if any(pc.any(pc.match_substring(words.distinct, token.content.lower())).as_py() for token in special):
+            # A special token is matched as it is written.
+            return cache.encode(Words.split(texts))
         parts = Words.split(pc.replace_substring_regex(words.distinct, "([a-z])([.,;:!?])", r"\1 \2"))
         return words.concatenate(cache.encode(parts))
 
-    return encode_words if word_by_word else encode_whole
+    return encode_words
+
+
+def _by_chunks(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
+    """Encode a few texts at a time, since ids take far more room as Python objects."""
+    firsts = range(0, len(texts), _TEXTS_PER_CALL)
+    chunks = (encode(texts.slice(first, _TEXTS_PER_CALL).to_pylist()) for first in firsts)
+    return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in chain([[]], chunks)])
