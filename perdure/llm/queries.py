@@ -24,7 +24,7 @@ from perdure.llm.mixing import mix_sources
 from perdure.llm.piece_model import PieceModel
 from perdure.llm.quality import assess_quality
 from perdure.llm.secret_scan import scan_secrets
-from perdure.llm.sentence_pieces import decode_pieces, encode_pieces
+from perdure.llm.sentence_pieces import encode_pieces
 from perdure.llm.simhash import near_duplicates
 from perdure.llm.token_store import read_token_store, write_token_store
 from perdure.llm.toxicity import SEED_TERMS, fit_toxicity_chain, score_toxicity
@@ -77,11 +77,11 @@ def sentence_piece_report(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     texts = read_table(spark, data_dir).select("doc_id", F.sha2(whole_text(), 256).alias("text_sha256"), "text")
-    decoded = decode_pieces(encode_pieces(texts, model).withColumn("piece_ids", F.col("ids")), model)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).select(
+    encoded = encode_pieces(texts, model, with_decoded=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).select(
         "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        F.col("piece_ids").alias("ids"),
+        F.size("ids").cast("long").alias("n_pieces"),
+        "ids",
         "decoded_sha256",
         (F.col("decoded_sha256") == F.col("text_sha256")).alias("round_trips"),
     )

@@ -27,15 +27,22 @@ _REMEMBERED_PAIRS = 1_048_573
 _NO_PIECE = -1
 
 
-def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: PieceModel, *, with_decoded: bool = False) -> DataFrame:
     """Replace `text` by `ids`, those that the SentencePiece library gives. All other columns are passed on.
 
+    `with_decoded` adds `decoded`, the text that the ids give back, at far less cost than a later `decode_pieces`.
+
     Null and empty texts have no ids. Every row is encoded by itself, whole and without a shuffle, so repeated rows
-    and null ids need no care. A column named `ids` is replaced, and no documents give no rows.
+    and null ids need no care. Columns with the results' names are replaced, and no documents give no rows.
     """
     cache = WordCache(_Lattice(model).encode)
-    texts = documents.withColumn("text", whole_text())
-    return map_column(texts, "text", "ids array<int>", lambda batch: {"ids": cache.encode(_words(batch["text"]))}, 2 << 20)
+
+    def encode(batch: pa.RecordBatch) -> dict:
+        ids = cache.encode(_words(batch["text"]))
+        return {"ids": ids, "decoded": _decode(ids, model) if with_decoded else None}
+
+    added = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
+    return map_column(documents.withColumn("text", whole_text()), "text", added, encode, size=2 << 20)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -44,18 +51,17 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null list gives an empty text, control pieces give nothing, and bytes that are not UTF-8 give U+FFFD.
     An id that the model lacks is an error.
     """
-    surfaces, begins_word = model.surfaces, model.begins_word
-
-    def decode(batch: pa.RecordBatch) -> dict:
-        ids, offsets = unnest(batch["ids"])
-        data, starts = raw_bytes(surfaces.take(ids))
-        texts = []
-        for first, end in pairwise(starts[offsets].tolist()):
-            has_added_space = first < end and begins_word[ids[starts.searchsorted(first, "right") - 1]]
-            texts.append(str(data[first + has_added_space : end], "utf-8", "replace"))
-        return {"text": pa.array(texts, pa.string())}
-
-    return map_column(encoded, "ids", "text string", decode, 1 << 20)
+    return map_column(encoded, "ids", "text string", lambda batch: {"text": _decode(batch["ids"], model)}, size=1 << 20)
+
+
+def _decode(lists: pa.Array, model: PieceModel) -> pa.Array:
+    ids, offsets = unnest(lists)
+    data, starts = raw_bytes(model.surfaces.take(ids))
+    texts = []
+    for first, end in pairwise(starts[offsets].tolist()):
+        has_added_space = first < end and model.begins_word[ids[starts.searchsorted(first, "right") - 1]]
+        texts.append(str(data[first + has_added_space : end], "utf-8", "replace"))
+    return pa.array(texts, pa.string())
 
 
 def _words(texts: pa.Array) -> Words:
