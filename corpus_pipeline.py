@@ -7,6 +7,8 @@ left behind, and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from perdure.llm.quality import drop_low_quality
 from perdure.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, tokenizer_file
 from perdure.llm.sentence_pieces import encode_pieces
 from perdure.llm.simhash import drop_near_duplicates
-from perdure.session import tune
+from perdure.session import build_session, tune
 from perdure.sources.storage import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -71,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("destination", help="a new folder for the encoded mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.destination)

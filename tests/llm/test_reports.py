@@ -53,7 +53,8 @@ def test_the_secret_report_lists_spans_by_start_and_kind(spark, tmp_path):
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     footer = "\nall rights reserved"
     sound = [(n, prose(n, 60) + footer * (n in (3, 4)), "en", "few" if n < 5 else "many") for n in range(80)]
-    unsound = [(90, None), (91, "too short"), (92, "again " * 50), (93, prose(9, 60) + footer), sound[8]]
+    respaced = prose(9, 60).replace(" ", "  ")
+    unsound = [(90, None), (91, "too short"), (92, "again " * 50), (93, respaced + footer), sound[8]]
     folder = folder_of(tmp_path, sound + unsound)
     docs, kept = corpus(spark, sound + unsound).selectExpr("*", "0L AS n_chars"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -63,7 +64,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     stripped = Counter((n, text if n == 3 else text.removesuffix(footer)) for n, text, _, _ in sound)
     assert kept["quality_rules"] == Counter(row[:2] for row in sound + unsound[3:])
-    assert kept["line_dedup"] == stripped + Counter([(93, prose(9, 60)), sound[8][:2]])
+    assert kept["line_dedup"] == stripped + Counter([(93, respaced), sound[8][:2]])
     assert kept["simhash_near_dedup"] == stripped
     mixed = kept["source_mixing"]
     assert set(mixed) < set(stripped) and all(count == (3 if n < 5 else 1) for (n, _), count in mixed.items())
