@@ -1,7 +1,8 @@
 """A gated recurrent language model with a class-factored softmax, for one task's share of a corpus.
 
 A symbol's probability is that of its class times that of the symbol within the class, so a step costs two
-softmaxes of the square root of the vocabulary's size. Many sequences, the lanes, advance side by side.
+softmaxes of about the square root of the vocabulary's size. The commonest symbols are classes by themselves
+and need only the first. Many sequences, the lanes, advance side by side.
 """
 
 from __future__ import annotations
@@ -21,31 +22,36 @@ _TRAINING_WINDOW = 16
 _MIN_WINDOWS = 32
 _SCORING_LANES = 512
 _SCORING_CELLS = 4096
-_MAX_LOGIT = 40
+# States lie between -1 and 1, so a limit on the output weights keeps every logit from overflowing.
+_MAX_LOGIT = 60
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """`classes` classes of `members` symbols each, embedded in `embedding` numbers, and a state of `hidden`."""
+    """Symbols, most frequent first: `singles` alone in their class, and then `classes` classes of `members` each.
+
+    A symbol is embedded in `embedding` numbers, and the state has `hidden`.
+    """
 
     classes: int = 64
     members: int = 64
     embedding: int = 16
     hidden: int = 24
+    singles: int = 32
 
     @property
     def symbols(self) -> int:
-        return self.classes * self.members
+        return self.singles + self.classes * self.members
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
-        """The three gates are stacked as reset, update and candidate. An output's last row is its bias."""
+        """The two gates read [state, input, 1], the candidate [input, 1, reset state], and the outputs [state, 1]."""
+        width = self.hidden + self.embedding + 1
         return {
-            "embedding": (self.symbols, self.embedding),
-            "from_input": (3 * self.hidden, self.embedding),
-            "from_state": (3 * self.hidden, self.hidden),
-            "gate_bias": (3 * self.hidden, 1),
-            "to_class": (self.hidden + 1, self.classes),
+            "embedding": (self.embedding, self.symbols),
+            "to_gates": (2 * self.hidden, width),
+            "to_candidate": (self.hidden, width),
+            "to_class": (self.singles + self.classes, self.hidden + 1),
             "to_member": (self.classes, self.hidden + 1, self.members),
         }
 
@@ -56,7 +62,10 @@ class Architecture:
 
 
 class Network:
-    """The model's weights, as one flat `vector`, with its forward and backward passes."""
+    """The model's weights, as one flat `vector`, with its forward and backward passes.
+
+    A window's arrays are laid out as (step, unit, lane), so that every gate of a step is one contiguous block.
+    """
 
     def __init__(self, architecture: Architecture, vector: np.ndarray):
         self.architecture = architecture
@@ -69,13 +78,14 @@ class Network:
         size = sum(map(math.prod, architecture.shapes.values()))
         network = cls(architecture, np.zeros(size, np.float32))
         weights, random = network._weights, np.random.default_rng(seed)
-        for matrix in (weights.embedding, weights.from_input, weights.from_state):
-            matrix[:] = random.normal(0, 0.5 / math.sqrt(matrix.shape[1]), matrix.shape)
+        for matrix in (weights.embedding, weights.to_gates, weights.to_candidate):
+            matrix[:] = random.normal(0, 0.5 / math.sqrt(architecture.hidden), matrix.shape)
         # Units begin with different memories, from one step to some fifty.
-        np.split(weights.gate_bias, 3)[1][:, 0] = np.linspace(1, -2, architecture.hidden)
-        by_class = np.maximum(probabilities, 1e-30).reshape(architecture.classes, -1)
-        weights.to_class[-1] = np.log(by_class.sum(axis=1))
-        weights.to_member[:, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        weights.to_gates[architecture.hidden :, -1] = np.linspace(1, -2, architecture.hidden)
+        of_singles, of_members = np.split(np.maximum(probabilities, 1e-10), [architecture.singles])
+        of_members = of_members.reshape(architecture.classes, -1)
+        weights.to_class[:, -1] = np.log([*of_singles, *of_members.sum(axis=1)])
+        weights.to_member[:, -1] = np.log(of_members / of_members.sum(axis=1, keepdims=True))
         return network
 
     def train(self, symbols: np.ndarray, squares: np.ndarray, learning_rate: float) -> None:
@@ -85,8 +95,9 @@ class Network:
         """
         lanes = min(_TRAINING_LANES, math.ceil(len(symbols) / (_TRAINING_WINDOW * _MIN_WINDOWS)))
         shape = (lanes, math.ceil(len(symbols) / lanes))
-        inputs, targets = np.resize(np.roll(symbols, 1), shape).T, np.resize(symbols, shape).T
+        inputs, targets = (np.resize(laid_out, shape).T.copy() for laid_out in (np.roll(symbols, 1), symbols))
         state = np.zeros((self.architecture.hidden, lanes), self.vector.dtype)
+        limit = _MAX_LOGIT / self.architecture.hidden
         for first in range(0, len(inputs), _TRAINING_WINDOW):
             window = slice(first, first + _TRAINING_WINDOW)
             gradient, state = self.gradient(inputs[window], targets[window], state)
@@ -94,130 +105,129 @@ class Network:
             gradient /= np.sqrt(squares)
             gradient *= learning_rate
             self.vector -= gradient
+            for matrix in (self._weights.to_class[:, :-1], self._weights.to_member[:, :-1]):
+                matrix.clip(-limit, limit, out=matrix)
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log-probability of each whole text, its state carried through all its windows."""
-        lengths = np.diff(offsets)
-        totals, longest_first = np.zeros(len(lengths)), np.argsort(-lengths, kind="stable")
-        inputs = np.roll(symbols, 1)
-        for first in range(0, len(lengths), _SCORING_LANES):
-            texts, done = longest_first[first : first + _SCORING_LANES], 0
-            state = np.zeros((self.architecture.hidden, len(texts)), self.vector.dtype)
-            while len(texts := texts[lengths[texts] > done]):
-                steps = np.arange(done, min(done + _SCORING_CELLS // len(texts), lengths[texts[0]]))[:, None]
-                places = np.minimum(offsets[texts] + steps, len(symbols) - 1)
-                trace = self._recur(inputs[places], state[:, : len(texts)])
-                scores = self._predict(trace.after, symbols[places]).log_probabilities.reshape(places.shape)
-                totals[texts] += scores.sum(axis=0, where=steps < lengths[texts], dtype=np.float64)
-                state, done = trace.after[-1], done + len(steps)
-        return totals
+        """The natural log-probability of each whole text, its state carried through all its windows.
+
+        A lane takes the texts that begin in its share of the symbols, and the lanes drop out as they finish.
+        """
+        firsts = offsets[np.unique(offsets[:-1] * _SCORING_LANES // len(symbols), return_index=True)[1]]
+        lengths = np.diff(firsts, append=len(symbols))
+        longest_first = np.argsort(-lengths)
+        firsts, lengths = firsts[longest_first], lengths[longest_first]
+        inputs, scores = np.roll(symbols, 1), np.empty(len(symbols), self.vector.dtype)
+        state, done = np.zeros((self.architecture.hidden, len(firsts)), self.vector.dtype), 0
+        while lanes := np.count_nonzero(lengths > done):
+            steps = np.arange(done, min(done + _SCORING_CELLS // lanes, lengths[lanes - 1]))
+            places = firsts[:lanes] + steps[:, None]
+            features = self._recur(inputs[places], state[:, :lanes]).features
+            scores[places] = _Prediction(self, features, symbols[places]).log_probabilities()
+            state, done = features[-1, :-1], done + len(steps)
+        return np.add.reduceat(scores, offsets[:-1], dtype=np.float64)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of a window's summed negative log-probability, and the state after the window."""
         vector = np.zeros_like(self.vector)
         gradients = self.architecture.views(vector)
         trace = self._recur(inputs, state)
-        by_state = self._unpredict(self._predict(trace.after, targets), gradients)
-        self._unrecur(inputs, trace, by_state.reshape(*inputs.shape, -1).transpose(0, 2, 1), gradients)
-        return vector, trace.after[-1]
+        self._unrecur(inputs, trace, _Prediction(self, trace.features, targets).backward(gradients), gradients)
+        return vector, trace.features[-1, :-1]
 
     def _recur(self, inputs: np.ndarray, state: np.ndarray) -> SimpleNamespace:
-        """Run a window of (step, lane) inputs. Arrays are (step, unit, lane), so each gate is contiguous."""
-        weights, hidden = self._weights, self.architecture.hidden
-        embedded = weights.embedding.take(inputs, axis=0)
-        gates = weights.from_input @ embedded.transpose(0, 2, 1)
-        gates += weights.gate_bias
+        """Run a window of (step, lane) inputs. A step's operand is [state, input, 1, reset state]."""
+        weights, hidden, (steps, lanes) = self._weights, self.architecture.hidden, inputs.shape
+        operands = np.empty((steps, 2 * hidden + self.architecture.embedding + 1, lanes), state.dtype)
+        operands[:, hidden : -hidden - 1] = weights.embedding.take(inputs, axis=1).transpose(1, 0, 2)
+        units, features = (np.empty((steps, rows, lanes), state.dtype) for rows in (3 * hidden, hidden + 1))
+        operands[:, -hidden - 1] = features[:, -1] = 1
         carry = (inputs != END).astype(state.dtype)
-        before, after = np.empty((2, len(inputs), *state.shape), state.dtype)
-        echoes = np.empty_like(gates)
-        for step, (gate, echo) in enumerate(zip(gates, echoes)):
-            state = np.multiply(state, carry[step], out=before[step])
-            np.matmul(weights.from_state, state, out=echo)
-            switches, candidate = gate[: 2 * hidden], gate[2 * hidden :]
+        for operand, unit, kept, after in zip(operands, units, carry, features[:, :-1]):
+            before, gates, candidate = operand[:hidden], unit[: 2 * hidden], unit[2 * hidden :]
+            np.multiply(state, kept, out=before)
             # (1 + tanh x) / 2 is the logistic function of 2x, and cheaper.
-            switches += echo[: 2 * hidden]
-            np.tanh(switches, out=switches)
-            switches += 1
-            switches *= 0.5
-            candidate += switches[:hidden] * echo[2 * hidden :]
-            np.tanh(candidate, out=candidate)
-            state = np.add(state, switches[hidden:] * (candidate - state), out=after[step])
-        return SimpleNamespace(embedded=embedded, gates=gates, echoes=echoes, carry=carry, before=before, after=after)
+            np.tanh(np.dot(weights.to_gates, operand[:-hidden], out=gates), out=gates)
+            gates += 1
+            gates *= 0.5
+            np.multiply(gates[:hidden], before, out=operand[-hidden:])
+            np.tanh(np.dot(weights.to_candidate, operand[hidden:], out=candidate), out=candidate)
+            state = np.subtract(candidate, before, out=after)
+            state *= gates[hidden:]
+            state += before
+        return SimpleNamespace(operands=operands, units=units, carry=carry, features=features)
 
     def _unrecur(
         self, inputs: np.ndarray, trace: SimpleNamespace, by_state: np.ndarray, gradients: SimpleNamespace
     ) -> None:
         """Backpropagation through the steps of a window."""
         weights, hidden = self._weights, self.architecture.hidden
-        by_gate, later = np.empty_like(trace.gates[0]), np.zeros_like(trace.after[0])
-        by_reset, by_update, by_candidate = by_gate.reshape(3, hidden, -1)
-        by_embedded = np.empty((self.architecture.embedding, *inputs.shape), later.dtype)
-        every_lane = np.ones((inputs.shape[1], 1), later.dtype)
+        by_gates, later = np.empty_like(trace.units[0, : 2 * hidden]), np.zeros_like(by_state[0])
+        by_input = np.empty((self.architecture.embedding, *inputs.shape))
         for step in reversed(range(len(inputs))):
-            reset, update, candidate = trace.gates[step].reshape(3, hidden, -1)
-            switches = trace.gates[step, : 2 * hidden]
+            operand, unit = trace.operands[step], trace.units[step]
+            gates, candidate = unit[: 2 * hidden], unit[2 * hidden :]
             later += by_state[step]
-            taken = later * update
-            np.multiply(taken, 1 - candidate * candidate, out=by_candidate)
-            np.multiply(by_candidate, trace.echoes[step, 2 * hidden :], out=by_reset)
-            np.multiply(later, candidate - trace.before[step], out=by_update)
-            by_gate[: 2 * hidden] *= 2 * switches * (1 - switches)
-            gradients.gate_bias += by_gate @ every_lane
-            gradients.from_input += by_gate @ trace.embedded[step]
-            by_embedded[:, step] = weights.from_input.T @ by_gate
-            by_candidate *= reset
-            gradients.from_state += by_gate @ trace.before[step].T
-            later += weights.from_state.T @ by_gate - taken
+            taken = later * gates[hidden:]
+            by_candidate = taken * (1 - candidate * candidate)
+            gradients.to_candidate += by_candidate @ operand[hidden:].T
+            via_candidate = weights.to_candidate.T @ by_candidate
+            np.multiply(via_candidate[-hidden:], operand[-hidden:], out=by_gates[:hidden])
+            np.multiply(taken, candidate - operand[:hidden], out=by_gates[hidden:])
+            by_gates *= 2 - 2 * gates
+            gradients.to_gates += by_gates @ operand[:-hidden].T
+            via_gates = weights.to_gates.T @ by_gates
+            by_input[:, step] = via_gates[hidden:-1] + via_candidate[: -hidden - 1]
+            later -= taken
+            later += via_gates[:hidden]
+            later += via_candidate[-hidden:] * gates[:hidden]
             later *= trace.carry[step]
-        seen, places = np.unique(inputs.ravel(), return_inverse=True)
-        gradients.embedding[seen] = np.transpose([np.bincount(places, column.ravel()) for column in by_embedded])
-
-    def _predict(self, states: np.ndarray, targets: np.ndarray) -> SimpleNamespace:
-        """Both softmaxes for every cell of a window. The cells are sorted by class, to share its weights."""
-        weights, architecture = self._weights, self.architecture
-        order = np.argsort(targets.ravel(), kind="stable")
-        classes, members = np.divmod(targets.ravel()[order].astype(np.intp), architecture.members)
-        features = np.ones((len(order), architecture.hidden + 1), states.dtype)
-        features[:, :-1] = states.transpose(0, 2, 1).reshape(len(order), -1).take(order, axis=0)
-        bounds = np.searchsorted(classes, np.arange(architecture.classes + 1)).tolist()
-        runs = {number: slice(first, end) for number, (first, end) in enumerate(pairwise(bounds)) if first < end}
-        member_logits = np.empty((len(order), architecture.members), states.dtype)
-        for number, run in runs.items():
-            np.dot(features[run], weights.to_member[number], out=member_logits[run])
-        of_class, of_member = _Softmax(features @ weights.to_class, classes), _Softmax(member_logits, members)
-        log_probabilities = np.empty(len(order), states.dtype)
-        log_probabilities[order] = of_class.log_probabilities() + of_member.log_probabilities()
-        return SimpleNamespace(
-            order=order, features=features, runs=runs, choices=(of_class, of_member), log_probabilities=log_probabilities
-        )
-
-    def _unpredict(self, prediction: SimpleNamespace, gradients: SimpleNamespace) -> np.ndarray:
-        """Fill in the gradients of the output weights, and give that of each cell's state."""
-        weights, features = self._weights, prediction.features
-        by_class, by_member = (choice.gradient() for choice in prediction.choices)
-        gradients.to_class[:] = features.T @ by_class
-        by_features = by_class @ weights.to_class.T
-        for number, run in prediction.runs.items():
-            np.dot(features[run].T, by_member[run], out=gradients.to_member[number])
-            by_features[run] += by_member[run] @ weights.to_member[number].T
-        by_state = np.empty_like(by_features[:, :-1])
-        by_state[prediction.order] = by_features[:, :-1]
-        return by_state
-
-
-class _Softmax:
-    """A softmax over each row of `logits`, which it overwrites, with one `chosen` column per row."""
-
-    def __init__(self, logits: np.ndarray, chosen: np.ndarray):
-        self._odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-        self._totals = self._odds @ np.ones(logits.shape[1], logits.dtype)
-        self._chosen = np.arange(0, logits.size, logits.shape[1]) + chosen
+        symbols = inputs.ravel().astype(np.intp)
+        for row, by_row in zip(gradients.embedding, by_input):
+            row[:] = np.bincount(symbols, by_row.ravel(), len(row))
+
+
+class _Prediction:
+    """Both softmaxes for the (step, lane) cells of a window. The second takes cells by class, to share its weights."""
+
+    def __init__(self, network: Network, features: np.ndarray, targets: np.ndarray):
+        shape, self._weights, self._features = network.architecture, network._weights, features
+        classes, members = np.divmod(targets.astype(np.int32) - shape.singles, shape.members)
+        steps, lanes = np.indices(targets.shape, sparse=True)
+        self._class_choice = (steps, np.where(classes < 0, targets, shape.singles + classes), lanes)
+        self._class_odds = self._weights.to_class @ features
+        np.exp(self._class_odds, out=self._class_odds)
+        self._class_totals = np.ones(len(self._weights.to_class), features.dtype) @ self._class_odds
+
+        order = np.argsort(classes.ravel().astype(np.int16), kind="stable")[np.count_nonzero(classes < 0) :]
+        bounds = np.searchsorted(classes.ravel()[order], np.arange(shape.classes + 1)).tolist()
+        self._runs = {number: slice(first, end) for number, (first, end) in enumerate(pairwise(bounds)) if first < end}
+        self._steps, self._lanes = np.divmod(order, targets.shape[1])
+        self._member_features = features[self._steps, :, self._lanes]
+        self._member_choice = (np.arange(len(order)), members.ravel()[order])
+        self._member_odds = np.empty((len(order), shape.members), features.dtype)
+        for number, run in self._runs.items():
+            np.dot(self._member_features[run], self._weights.to_member[number], out=self._member_odds[run])
+        np.exp(self._member_odds, out=self._member_odds)
+        self._member_totals = self._member_odds @ np.ones(shape.members, features.dtype)
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(self._odds.take(self._chosen) / self._totals)
-
-    def gradient(self) -> np.ndarray:
-        """The gradient of the negative log-probabilities by the logits. It uses the softmax up."""
-        self._odds *= (1 / self._totals)[:, None]
-        self._odds.ravel()[self._chosen] -= 1
-        return self._odds
+        result = np.log(self._class_odds[self._class_choice]) - np.log(self._class_totals)
+        result[self._steps, self._lanes] += np.log(self._member_odds[self._member_choice]) - np.log(self._member_totals)
+        return result
+
+    def backward(self, gradients: SimpleNamespace) -> np.ndarray:
+        """Fill in the gradients of the output weights, and give those of the states. It uses the prediction up."""
+        by_class, by_member = self._class_odds, self._member_odds
+        by_class *= (1 / self._class_totals)[:, None]
+        by_class[self._class_choice] -= 1
+        by_member *= (1 / self._member_totals)[:, None]
+        by_member[self._member_choice] -= 1
+        gradients.to_class[:] = (by_class @ self._features.transpose(0, 2, 1)).sum(axis=0)
+        via_member = np.empty_like(self._member_features)
+        for number, run in self._runs.items():
+            np.dot(self._member_features[run].T, by_member[run], out=gradients.to_member[number])
+            np.dot(by_member[run], self._weights.to_member[number].T, out=via_member[run])
+        by_features = self._weights.to_class.T @ by_class
+        by_features[self._steps, :, self._lanes] += via_member
+        return by_features[:, :-1]
