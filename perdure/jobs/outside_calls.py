@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perdure.functions.backoff import NO_RETRY, Adaptive, Fixed
-from perdure.functions.completion import PRESETS, is_succeeded
 from perdure.functions.lifecycle import ends_operation
 from perdure.functions.payloads import as_type, decode
 from perdure.functions.tasks import outcome, require
@@ -196,12 +195,12 @@ def release_subject(ctx: Context, recorded: RecordedCalls) -> dict[str, Column]:
         "sign_offs": all_of("sign-offs", recorded.callbacks, sign_off),
         "renderings": all_of("renderings", _renderings(recorded.invokes), render, request["subject"]),
     }
-    prepared = ctx.parallel("prepare", branches, PRESETS["all_successful"], flat=True)
+    prepared = ctx.parallel("prepare", branches, flat=True)
+    is_ready = ~F.array_contains(prepared["statuses"], "FAILED")
     return {
         "labels": labels,
         **{name: prepared["branches"][name]["value"] for name in branches},
-        "reason": prepared["reason"],
-        "release_at": ctx.where(is_succeeded(prepared["reason"])).wait("embargo", EMBARGO_SECONDS),
+        "release_at": ctx.where(is_ready).wait("embargo", EMBARGO_SECONDS),
     }
 
 

@@ -107,7 +107,8 @@ class EarlyStoppingMap:
         """Run `task(item, idx)` until `rule` has decided every fan-out, or its items have run out."""
         progress = current_progress()
         least_wave = F.greatest(progress.completed * self.growth, F.lit(self.first_wave))
-        wave_size = F.least(F.greatest(rule.items_surely_needed(progress), least_wave), progress.total - progress.completed)
+        remaining = progress.total - progress.completed
+        wave_size = F.least(F.greatest(rule.items_surely_needed(progress), least_wave), remaining)
         is_open = (F.col("reason") == PENDING) & (progress.completed < progress.total)
         known = None if self._decisions.is_empty else self._decisions.read()
         new = fanouts if known is None else fanouts.join(known, "fanout_id", "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from perdure.operators.joins import lookup
-from perdure.sources.storage import Folder, materialize, scratch_path, write_table
+from perdure.sources.storage import Folder, materialize, write_table
 
 COMMIT_ROWS_SETTING = "spark.perdure.rowsPerCommit"
 DEFAULT_COMMIT_ROWS = 20_000_000
