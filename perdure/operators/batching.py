@@ -46,7 +46,8 @@ def pack_batches(
     """
     check_count("max_items", max_items)
     check_count("max_size", max_size)
-    rows = rows.selectExpr(*key, "CAST(seq AS bigint)", "CAST(size AS bigint)")
+    # Sizes come from whole payloads, so they are computed once.
+    rows = materialize(rows.selectExpr(*key, "CAST(seq AS bigint)", "CAST(size AS bigint)"))
     groups = rows.groupBy(*key).agg(
         F.lit(1).alias("batch_no"),
         F.min("seq").alias("first_seq"),
