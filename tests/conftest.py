@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -50,12 +51,12 @@ def split_groups(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def _outcomes() -> dict[tuple[str, str], Future]:
+def _outcomes() -> dict[Any, Future]:
     return {}
 
 
 @pytest.fixture
-def side_by_side(request: pytest.FixtureRequest, _outcomes: dict[tuple[str, str], Future]) -> Callable:
+def side_by_side(request: pytest.FixtureRequest, _outcomes: dict[Any, Future]) -> Callable:
     """For a test over a parameter `name`: gives `run(name)`, computed for all selected names at once.
 
     A job on small tables mostly waits for Spark's scheduling, so several together take hardly longer.
@@ -70,3 +71,28 @@ def side_by_side(request: pytest.FixtureRequest, _outcomes: dict[tuple[str, str]
         return _outcomes.pop((test, name)).result()
 
     return result_of
+
+
+@pytest.fixture(autouse=True)
+def _run_independent_tests_together(
+    request: pytest.FixtureRequest, _outcomes: dict[Any, Future], tmp_path_factory: pytest.TempPathFactory
+) -> None:
+    """Run all selected tests that are marked `independent` when the first is reached, and let each report its own.
+
+    Such a test changes no setting, and takes only its parameters, `tmp_path` and fixtures of the whole session.
+    """
+    if not request.node.get_closest_marker("independent"):
+        return
+
+    def argument(item: pytest.Function, name: str) -> Any:
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    if request.node not in _outcomes:
+        with ThreadPoolExecutor(4) as pool:
+            for item in request.session.items:
+                if item.get_closest_marker("independent"):
+                    arguments = [argument(item, name) for name in inspect.signature(item.obj).parameters]
+                    _outcomes[item] = pool.submit(item.obj, *arguments)
+    request.node.obj = lambda **_: _outcomes[request.node].result()

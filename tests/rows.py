@@ -9,6 +9,7 @@ from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -39,6 +40,18 @@ def update(seq: int, action: str, op_id: str = "a", **columns: Any) -> dict[str,
     return {**defaults, "seq": seq, "op_id": op_id, "op_action": action, **columns}
 
 
+def execution(execution_id: int, **columns: Any) -> dict[str, Any]:
+    defaults = {"execution_ref": "wf/root", "workflow": "wf", "revision": 1, "started_at": at(0)}
+    return {**defaults, "execution_id": execution_id, **columns}
+
+
+def export(folder: Path, **tables: list) -> str:
+    """A folder with these rows, in which all other tables are empty."""
+    for table in TABLES:
+        pq.write_table(arrow_rows(table, tables.get(table, [])), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def values(rows: DataFrame, *columns: str) -> list[Any]:
     """The rows sorted by their first column: tuples, or bare values for a single column."""
     chosen = rows.selectExpr(*columns) if columns else rows

@@ -10,6 +10,8 @@ from perdure.plans.runner import HandlerRunner
 from tests.rows import at, call_counter, values
 from tests.test_handlers import executions, trail
 
+pytestmark = pytest.mark.independent
+
 
 @pytest.mark.parametrize("kind", ["map", "parallel"])
 def test_the_loser_of_a_race_stays_skipped_however_large_the_winner_is(spark, tmp_path, kind):
@@ -31,7 +33,8 @@ def test_the_loser_of_a_race_stays_skipped_however_large_the_winner_is(spark, tm
         return {"statuses": reports["status"], "length": F.length(reports[0]["value"])}
 
     runner = HandlerRunner(spark, handler, str(tmp_path / "run"))
-    assert values(runner.run(executions(10, 300_000), at(10)), "status") == ["PENDING"] * 2
+    # Even the first run comes after the loser's pause is over.
+    assert values(runner.run(executions(10, 300_000), at(60)), "status") == ["PENDING"] * 2
     outputs = runner.run(executions(10, 300_000), at(200))
     assert values(outputs, "output.length", "output.statuses") == [(n, ["SUCCEEDED", "SKIPPED"]) for n in (10, 300_000)]
     assert calls() == ["10/0", "300000/0"]

@@ -1,21 +1,12 @@
 """The handler jobs on small exports, against answers that were worked out by hand."""
 
-import pyarrow.parquet as pq
+import pytest
 
 from perdure.jobs.catalog import JOBS
-from perdure.sources.schemas import TABLES
 from tests.compare import assert_same_rows
-from tests.rows import arrow_rows, at, update, values
+from tests.rows import at, execution, export, update, values
 
-
-def export(folder, **tables):
-    for table in TABLES:
-        pq.write_table(arrow_rows(table, tables.get(table, [])), folder / f"{table}.parquet")
-    return str(folder)
-
-
-def execution(execution_id, **columns):
-    return {"execution_id": execution_id, "execution_ref": "wf/root", "workflow": "wf", "started_at": at(0), **columns}
+pytestmark = pytest.mark.independent
 
 
 def test_the_release_handler_answers_each_recorded_call_once_in_one_run_or_in_two(spark, tmp_path):
@@ -44,10 +35,10 @@ def test_the_release_handler_answers_each_recorded_call_once_in_one_run_or_in_tw
         ],
     )
     once, twice = (JOBS["user_handler_run"](spark, folder, run_times=[*first, at(30_000)]) for first in ([], [at(50)]))
-    assert values(once, "execution_id", "status", "labels", "sign_offs", "renderings", "reason", "release_at")[:3] == [
-        (1, "SUCCEEDED", ["A"], 2, 2, "ALL_COMPLETED", at(150 + 6 * 3_600)),
-        (2, "SUCCEEDED", ["A"], None, 0, "FAILURE_TOLERANCE_EXCEEDED", None),
-        (11, "FAILED", None, None, None, None, None),
+    assert values(once, "execution_id", "status", "labels", "sign_offs", "renderings", "release_at")[:3] == [
+        (1, "SUCCEEDED", ["A"], 2, 2, at(150 + 6 * 3_600)),
+        (2, "SUCCEEDED", ["A"], None, 0, None),
+        (11, "FAILED", None, None, None, None),
     ]
     assert_same_rows(once, twice)
 

@@ -12,6 +12,8 @@ from perdure.plans.runner import HandlerRunner, requested_executions
 from tests.compare import assert_same_rows
 from tests.rows import at, call_counter, frame, update, values
 
+pytestmark = pytest.mark.independent
+
 EVERY_TEN_SECONDS = Fixed(max_attempts=4, delay_seconds=10)
 
 
@@ -90,7 +92,7 @@ def test_retries_and_checks_go_on_over_as_many_passes_as_they_need(spark, tmp_pa
     assert trail(runner, 7, "op_action") == [("START",), ("FAIL",)]
 
 
-def test_an_at_most_once_step_is_not_repeated_after_its_pass_died(spark, tmp_path, monkeypatch):
+def test_an_at_most_once_step_is_not_repeated_after_its_pass_died(spark, tmp_path):
     note, calls = call_counter(tmp_path / "calls")
     charge = python_task("int")(lambda n, attempt: note(f"{n}/{attempt}") or attempt)
 
@@ -106,7 +108,7 @@ def test_an_at_most_once_step_is_not_repeated_after_its_pass_died(spark, tmp_pat
             raise RuntimeError("made-up crash")
         return append(rows)
 
-    monkeypatch.setattr(dying.journal, "append", append_only_once)
+    dying.journal.append = append_only_once
     with pytest.raises(RuntimeError):
         dying.run(executions(1, 2), at(10))
     assert calls() == ["1/1", "2/1"]
