@@ -1,8 +1,12 @@
 from collections import Counter
 
+import pytest
+
 from perdure.llm.line_dedup import drop_repeated_lines
 from tests.llm.corpora import bag, corpus
 
+pytestmark = pytest.mark.independent
+
 ROWS = [
     (1, "Shared footer\nonly here, twice\nonly here, twice\nshared FOOTER\nnine long"),
     (2, "\tshared footer \r\n\nnine long\nÉté à Paris !\n"),

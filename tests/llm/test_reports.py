@@ -50,6 +50,7 @@ def test_the_secret_report_lists_spans_by_start_and_kind(spark, tmp_path):
     assert row.base_sha256 == sha256(b"assign:2:37,hex:11:37").hexdigest()
 
 
+@pytest.mark.independent
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     footer = "\nall rights reserved"
     sound = [(n, prose(n, 60) + footer * (n in (3, 4)), "en", "few" if n < 5 else "many") for n in range(80)]

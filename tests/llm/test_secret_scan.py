@@ -5,10 +5,13 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from perdure.llm.secret_scan import ENCODINGS, randomness_tests, scan_secrets, secret_spans
 from tests.llm.corpora import ODD_ROWS, corpus
 
+pytestmark = pytest.mark.independent
+
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 NOT_RANDOM = [
     "AbstractSingletonProxyFactoryBean",

@@ -4,11 +4,14 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from perdure.llm.documents import read_table
 from perdure.llm.toxicity import SEED_TERMS, ToxicityChain, fit_toxicity_chain, out_of_fold, score_toxicity
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, corpus, prose
 
+pytestmark = pytest.mark.independent
+
 
 def test_categories_are_learned_and_feed_the_later_ones(spark):
     draw = random.Random(6)
