@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from perdure.llm.batches import Words, slices
 from perdure.llm.documents import whole_text
 
+# Longer words never enter a vocabulary, so a limit on its words also limits its bytes.
+MAX_WORD_BYTES = 64
+
 _GRADES_PER_DOUBLING = 32
 
 
@@ -42,5 +45,6 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
 
 
 def vocabulary(counts: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` words with their counts, the most frequent first."""
-    return most_frequent(counts, limit).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    """At most `limit` short words with their counts, the most frequent first."""
+    short = counts.where(F.octet_length("word") <= MAX_WORD_BYTES)
+    return most_frequent(short, limit).toArrow().sort_by([("count", "descending"), ("word", "ascending")])

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perdure.llm.batches import Words, map_column, nest, unnest
+from perdure.llm.counting import MAX_WORD_BYTES
 from perdure.llm.documents import ROW_KEY, row_key, whole_text
 from perdure.sources.storage import scratch_path, write_table
 
@@ -172,7 +173,8 @@ def _telling_terms(examples: DataFrame, shares: list[float], limit: int) -> pa.A
     labels = [F.get("labels", place).alias(f"label_{place}") for place in range(len(shares))]
     strength = F.greatest(F.lit(0.0), *(excess(place, share) for place, share in enumerate(shares)))
     ranked = examples.select(*labels, F.explode("terms").alias("term")).groupBy("term").agg(strength.alias("strength"))
-    best = ranked.where("strength > 0").orderBy(F.desc("strength"), "term").limit(limit)
+    best = ranked.where(f"strength > 0 AND octet_length(term) <= {MAX_WORD_BYTES}")
+    best = best.orderBy(F.desc("strength"), "term").limit(limit)
     return pa.array([row.term for row in best.collect()], pa.string())
 
 

@@ -60,7 +60,7 @@ def test_backpropagation_equals_finite_differences():
 
 
 def test_base_scores_equal_plain_counting_also_for_words_that_need_the_join(spark):
-    rows = [*ODD_ROWS, *((100 + n, prose(n, 80).title()) for n in range(40))]
+    rows = [*ODD_ROWS, *((100 + n, prose(n, 80).title() + " " + "long" * 50) for n in range(40))]
     is_held_out = {row[0]: row[0] is None or row[0] % 3 == 0 for row in rows}
     counts = Counter(token for row in rows if not is_held_out[row[0]] for token in [*words(fold(row[1])), None])
     total = counts.total() + 0.1 * (len(counts) + 1)
