@@ -47,7 +47,9 @@ def map_column(
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs begins, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
+    return offsets
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -114,14 +116,10 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array) -> Words:
         """The runs of anything but ASCII white space."""
-        data, text_offsets = raw_bytes(texts)
-        in_word = (data != 32) & (data - np.uint8(9) > 4)
-        continues = np.concatenate([[False], in_word])
-        continues[text_offsets] = False
-        starts = np.flatnonzero(in_word & ~continues[:-1])
-        letters = data[in_word]
-        word_offsets = np.append(np.flatnonzero(~continues[:-1][in_word]), len(letters))
-        return cls.of(cut_bytes(letters, word_offsets).view(pa.string()), np.searchsorted(starts, text_offsets))
+        trimmed = pc.ascii_trim_whitespace(texts)
+        # An empty text would split into one empty word, and a null one splits into none.
+        listed = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), pa.scalar(None, trimmed.type), trimmed))
+        return cls.of(listed.values, listed.offsets.to_numpy().astype(np.int64))
 
     @property
     def counts(self) -> np.ndarray:

@@ -28,6 +28,7 @@ _SHARDS = "shard int, shard_start long"
 _TEXTS_PER_CALL = 256
 # Letters that lower-casing and Unicode composition leave as they are.
 _PLAIN_LETTERS = ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
+_END_OF_WORD = f"([{_PLAIN_LETTERS}])([[:punct:][:digit:]])"
 _PROBE = "It's  A probe, (of) WORDS...\n\twith 12 signs&more; Été à façon!"
 
 
@@ -134,7 +135,7 @@ def _encoder(definition: str, word_by_word: bool) -> Callable[[pa.Array], pa.Lis
         if any(pc.any(pc.match_substring(words.distinct, token.content.lower())).as_py() for token in special):
             # A special token is matched as it is written.
             return cache.encode(Words.split(texts))
-        parts = Words.split(pc.replace_substring_regex(words.distinct, "([a-z])([.,;:!?])", r"\1 \2"))
+        parts = Words.split(pc.replace_substring_regex(words.distinct, _END_OF_WORD, r"\1 \2"))
         return words.concatenate(cache.encode(parts))
 
     return encode_words
