@@ -200,6 +200,7 @@ def release_subject(ctx: Context, recorded: RecordedCalls) -> dict[str, Column]:
     return {
         "labels": labels,
         **{name: prepared["branches"][name]["value"] for name in branches},
+        "is_ready": is_ready,
         "release_at": ctx.where(is_ready).wait("embargo", EMBARGO_SECONDS),
     }
 

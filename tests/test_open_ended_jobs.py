@@ -237,5 +237,5 @@ def test_the_release_handler_ends_or_waits_for_a_reason(export, odd_dir):
             continue
         assert row["labels"] == [tag.upper() for tag in json.loads(execution["input"]).get("tags", []) if tag]
         assert row["wake_at"] is None or row["wake_at"] > AS_OF
-        is_over = row["reason"] == "FAILURE_TOLERANCE_EXCEEDED" or (row["release_at"] and row["release_at"] <= AS_OF)
+        is_over = row["is_ready"] is False or (row["release_at"] and row["release_at"] <= AS_OF)
         assert row["status"] == ("SUCCEEDED" if is_over else "PENDING")
