@@ -56,7 +56,7 @@ class ToxicityChain:
         for category, weights in self.weights.items():
             of_size, of_terms, of_earlier = np.split(weights, [2, 2 + len(self.terms)])
             margins = of_size @ _size_features(terms.counts)
-            margins += np.bincount(rows, of_terms[columns] * np.log1p(counts), len(texts))
+            margins += np.bincount(rows, of_terms[columns] * _term_features(counts, terms.counts[rows]), len(texts))
             found[category] = _logistic(margins + sum(map(np.multiply, of_earlier, found.values())))
         return found
 
@@ -186,11 +186,17 @@ def _over_terms(examples: DataFrame, terms: pa.Array) -> DataFrame:
         columns = pc.index_in(batch["terms"].flatten(), value_set=terms).fill_null(-1).to_numpy()
         chosen = np.flatnonzero(columns >= 0)
         offsets = np.searchsorted(chosen, offsets)
-        return {"columns": nest(columns[chosen], offsets), "values": nest(np.log1p(counts[chosen]), offsets)}
+        values = _term_features(counts[chosen], np.repeat(batch["size"].to_numpy(), np.diff(offsets)))
+        return {"columns": nest(columns[chosen], offsets), "values": nest(values, offsets)}
 
     return map_column(examples, "terms", "columns array<int>, values array<double>", reduce_terms).drop("counts")
 
 
+def _term_features(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A term's count tells in a long text, and its rate in a short one."""
+    return np.log1p(counts) + np.log1p(counts * _USUAL_TERMS / sizes)
+
+
 def _size_features(sizes: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(sizes)), np.log1p(sizes / _USUAL_TERMS) - np.log(2)])
 
@@ -229,7 +235,8 @@ def _fit_logistic(features: list[_Feature], answers: np.ndarray, counted: np.nda
         for place in np.flatnonzero(weights) if sweep % 10 else range(len(features)):
             rows, values = features[place]
             predicted, weighed = _logistic(margins[rows]), values * counted[rows]
-            sparsity, shrinkage = (_SPARSITY, _SHRINKAGE) if place else (0.0, 1e-9)
+            # Only terms are selected. The features that every row has, earlier categories among them, all stay.
+            sparsity, shrinkage = 0.0 if isinstance(rows, slice) else _SPARSITY, _SHRINKAGE if place else 1e-9
             curvature = (weighed * values) @ (predicted * (1 - predicted))
             pull = curvature * weights[place] - weighed @ (predicted - answers[rows])
             best = np.copysign(max(abs(pull) - sparsity, 0.0), pull) / (curvature + shrinkage)
