@@ -2,7 +2,6 @@ from hashlib import sha256
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
@@ -152,8 +151,8 @@ def test_executions_that_share_a_name_get_their_own_files_which_are_read_by_byte
     files = PayloadFiles(spark, str(tmp_path), always=True, batch_bytes=10)
     stored = files.store(results)
     assert_same_rows(files.resolve(stored).select(results.columns), results)
-    opened = pa.record_batch({"_inside": values(stored, "from_json(envelope, 'file string')")})
-    assert [len(batch) for batch in files._files.read([opened])] == [2, 2, 1]
+    opened = stored.selectExpr("from_json(envelope, 'file string') AS _inside").toArrow().combine_chunks()
+    assert [len(batch) for batch in files._files.read(opened.to_batches())] == [2, 2, 1]
 
 
 def test_a_cluster_refuses_payload_files_on_local_disks(spark, tmp_path, monkeypatch):
