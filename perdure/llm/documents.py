@@ -49,7 +49,9 @@ def annotate(documents: DataFrame, findings: DataFrame, how: str = "left", *, on
     added = [name for name in findings.columns if name != ROW_KEY]
     own = documents.drop(*added)
     places = [f"_own_{place}" for place in range(len(own.columns))]
-    joined = own.select("*", row_key()).toDF(*places, ROW_KEY).join(findings, ROW_KEY, how)
+    # With keys of one type, the join's partitioning also serves the window, and the texts are shuffled once.
+    key = row_key().cast(findings.schema[ROW_KEY].dataType)
+    joined = own.select("*", key).toDF(*places, ROW_KEY).join(findings, ROW_KEY, how)
     if once:
         copies = Window.partitionBy(ROW_KEY).orderBy(ROW_KEY)
         joined = joined.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
