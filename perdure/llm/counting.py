@@ -12,11 +12,31 @@ from pyspark.sql import functions as F
 
 from perdure.llm.batches import Words, slices
 from perdure.llm.documents import whole_text
+from perdure.sources.storage import materialize
 
 # Longer words never enter a vocabulary, so a limit on its words also limits its bytes.
 MAX_WORD_BYTES = 64
 
 _GRADES_PER_DOUBLING = 32
+# The bitmap of copied texts has this many cells of 64 bits.
+_BITMAP_CELLS = 1 << 18
+
+
+def distinct_texts(documents: DataFrame) -> DataFrame:
+    """One row for each distinct `lang` and `text`.
+
+    A bitmap of fixed size marks the hashes that occur more than once. Only the texts that it marks can be copies,
+    so only those are shuffled and compared.
+    """
+    texts = documents.select("lang", whole_text()).withColumn("digest", F.xxhash64("lang", "text"))
+    cell = F.pmod(F.shiftright("digest", 6), F.lit(_BITMAP_CELLS))
+    bit = F.expr("shiftleft(1L, int(digest & 63))")
+    copied = texts.groupBy("digest").count().where("count > 1")
+    bitmap = materialize(copied.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")))
+    marked = texts.join(F.broadcast(bitmap), cell == F.col("cell"), "left")
+    is_single = F.zeroifnull("bits").bitwiseAND(bit) == 0
+    single, others = (marked.where(side).select("lang", "text") for side in (is_single, ~is_single))
+    return single.unionByName(materialize(others.distinct()))
 
 
 def word_counts(documents: DataFrame, *, fold_case: bool = False) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perdure.llm.batches import Words, raw_bytes, scramble, slices, spread
-from perdure.llm.counting import most_frequent, vocabulary, word_counts
-from perdure.llm.documents import whole_text
+from perdure.llm.counting import distinct_texts, most_frequent, vocabulary, word_counts
 from perdure.operators.joins import lookup
 from perdure.sources.storage import materialize
 
@@ -103,7 +102,7 @@ class NgramModel:
 def fit_ngram_model(
     documents: DataFrame, *, order: int = 3, vocabulary_size: int = 256, max_ngrams: int = 250_000
 ) -> NgramModel:
-    """Count the n-grams of all texts, per value of `lang`, and estimate a model that every task can hold.
+    """Count the n-grams of all distinct texts, per value of `lang`, and estimate a model that every task can hold.
 
     Counts, continuation counts and discounts come from the whole corpus. The `max_ngrams` most frequent n-grams
     of each length are stored, in at most 32 bytes each. The others' mass goes to the back-off weight of their
@@ -111,7 +110,8 @@ def fit_ngram_model(
     """
     if not 1 <= order <= MAX_ORDER or vocabulary_size > _MAX_VOCABULARY:
         raise ValueError(f"the order is 1 to {MAX_ORDER}, and the vocabulary {_MAX_VOCABULARY} at most")
-    words = vocabulary(materialize(word_counts(documents)), vocabulary_size)["word"].combine_chunks()
+    texts = distinct_texts(documents)
+    words = vocabulary(materialize(word_counts(texts)), vocabulary_size)["word"].combine_chunks()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -119,7 +119,7 @@ def fit_ngram_model(
             distinct, counts = np.unique(tagged, return_counts=True)
             yield pa.record_batch([*_untag(known, distinct), counts], ["language", "gram", "count"])
 
-    partial = documents.select(language_key(), whole_text()).mapInArrow(count, "language long, gram long, count long")
+    partial = texts.select(language_key(), "text").mapInArrow(count, "language long, gram long, count long")
     levels = [materialize(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))]
     for length in range(order - 1, 0, -1):
         # A shorter n-gram counts the distinct symbols that precede it.

@@ -33,7 +33,7 @@ class QualityRules:
     * `min_words`, and `max_repeat_percent` of words in windows of `repeat_window` words that occur more than once.
     * `band_deviations`: how many standard deviations a log-perplexity may lie from its language's median.
     * `min_band_ratio`: a perplexity within this factor of the median always passes, however uniform the corpus.
-    * `min_language_documents`: a language with fewer sound documents than this has no band.
+    * `min_language_documents`: a language with fewer distinct sound texts than this has no band.
     """
 
     min_words: int = 20
@@ -52,13 +52,14 @@ def assess_quality(
     A text that passes the rules on length and repetition (else `base_failed`) is `kept` if its `perplexity` lies
     between `min_perplexity` and `max_perplexity`. Below the band are lists, templates and stuffed symbols, and
     above it gibberish and texts in another language. A band is centred on the median of the language's sound
-    documents, and widens for short texts, whose perplexity varies more by chance. Good prose that the corpus
-    holds many copies of also falls below the band. It is told apart, and kept, by its ordinary perplexity under the
-    shorter n-grams, whose continuation counts no copy can raise.
+    texts, and widens for short ones, whose perplexity varies more by chance. Exact copies count once per language,
+    in the model and in the band. Good prose that the corpus holds many near copies of falls below the band. It is
+    told apart, and kept, by its ordinary perplexity under the shorter n-grams, whose continuation counts no copy
+    can raise.
 
     Returns those columns per input row, with `doc_id`, `lang`, `row_key`, `n_words`, `word_chars`, `n_symbols`,
     `n_dup_lines` and `n_repeat_words`. Null and empty texts have no words and fail. A null `lang` is a language of
-    its own. Repeated rows each count and get equal results, a null id is passed on, and no documents give no rows.
+    its own. Repeated rows all get the same results, a null id is passed on, and no documents give no rows.
     """
     model = model or fit_ngram_model(documents)
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
@@ -92,7 +93,7 @@ def drop_low_quality(
 
 
 def _bands(sound: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language and view, robust estimates that junk hardly moves."""
+    """Per language and view, robust estimates that junk hardly moves, and exact copies not at all."""
 
     def band(view: str) -> Column:
         # An exact percentile keeps one count per distinct value, so rounding bounds its state.
@@ -103,7 +104,8 @@ def _bands(sound: DataFrame, rules: QualityRules) -> DataFrame:
             F.median(F.round(f"{view}_variance", 1)).alias("word_variance"),
         ).alias(view)
 
-    bands = sound.groupBy("lang").agg(*map(band, _VIEWS), F.count("*").alias("documents"))
+    distinct = sound.withColumn("text_hash", F.col(f"{ROW_KEY}.text_hash")).dropDuplicates(["lang", "text_hash"])
+    bands = distinct.groupBy("lang").agg(*map(band, _VIEWS), F.count("*").alias("documents"))
     return bands.where(F.col("documents") >= rules.min_language_documents)
 
 

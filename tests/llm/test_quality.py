@@ -100,6 +100,17 @@ def test_both_bands_reject_and_copies_of_good_prose_stay(spark):
     assert bag(kept, "doc_id") == Counter(row[:1] for row in clean + copies)
 
 
+@pytest.mark.parametrize("copies", [153, 1_224], ids=["a third", "four fifths"])
+def test_copies_of_one_text_move_neither_the_model_nor_the_band(spark, copies):
+    clean = [(n, prose(n, 40 + n % 200)) for n in range(301)]
+    lists = [(2000 + n, " | ".join(f"Item{n}x{k}" for k in range(80))) for n in range(5)]
+    copied = [(3000 + n, clean[150][1]) for n in range(copies)]
+    alone, crowded = (assess_quality(corpus(spark, clean + lists + more)) for more in ([], copied))
+    assert bag(crowded, "doc_id", "kept") == Counter((row[0], row not in lists) for row in clean + lists + copied)
+    columns = ("perplexity", "min_perplexity", "max_perplexity")
+    assert set(bag(crowded, *columns)) == set(bag(alone, *columns))
+
+
 def test_the_verdicts_agree_with_labels_that_the_model_never_saw(spark, data_root):
     folder = data_root / "sf0.01"
     judged = assess_quality(read_table(spark, folder)).where("NOT base_failed")
