@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from perdure.llm.batches import Words, raw_bytes, scramble, slices, spread
 from perdure.llm.counting import distinct_texts, most_frequent, vocabulary, word_counts
 from perdure.operators.joins import lookup
-from perdure.sources.storage import materialize
+from perdure.sources.storage import materialize, scratch_path, write_table
 
 SYMBOL_BITS = 12
 MAX_ORDER = 4
@@ -48,17 +48,16 @@ class HashArray:
     values: np.ndarray
 
     @classmethod
-    def of_sums(cls, languages: np.ndarray, grams: np.ndarray, values: np.ndarray) -> HashArray:
-        keys, places = np.unique(_hashes(languages, grams), return_inverse=True)
-        return cls(keys, np.bincount(places, values))
+    def of(cls, languages: np.ndarray, grams: np.ndarray, values: np.ndarray) -> HashArray:
+        keys, firsts = np.unique(_hashes(languages, grams), return_index=True)
+        return cls(keys, values[firsts])
 
-    def get(self, languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """The stored values, and zero for what is not stored."""
+    def get(self, languages: np.ndarray, grams: np.ndarray, default: float) -> np.ndarray:
         if not len(self.keys):
-            return np.zeros(len(grams))
+            return np.full(len(grams), default)
         wanted = _hashes(languages, grams)
         places = np.searchsorted(self.keys[:-1], wanted)
-        return np.where(self.keys[places] == wanted, self.values[places], 0.0)
+        return np.where(self.keys[places] == wanted, self.values[places], default)
 
 
 def _hashes(languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -66,13 +65,18 @@ def _hashes(languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class NgramModel:
-    """`mass` is an n-gram's discounted probability, and `spent` the sum of those after one context."""
+class HeldNgrams:
+    """The part of a model that every task holds.
+
+    `mass` is an n-gram's discounted probability, and `back_off` what all the n-grams after one context leave of it.
+    `is_complete` tells for each length, from one up, whether all its n-grams are here.
+    """
 
     words: pa.Array
     order: int
     mass: HashArray
-    spent: HashArray
+    back_off: HashArray
+    is_complete: tuple[bool, ...]
 
     @property
     def symbols(self) -> range:
@@ -80,33 +84,73 @@ class NgramModel:
         return range(END, _FIRST_WORD + len(self.words))
 
     def probabilities(self, languages: np.ndarray, grams: np.ndarray) -> list[np.ndarray]:
-        """The probability of each n-gram's last symbol under ever longer contexts, from none to the whole."""
+        """The probability of each n-gram's last symbol under ever longer contexts, from none to the whole.
+
+        It is NaN where it may depend on an n-gram that is not held.
+        """
         by_length = [np.full(len(grams), 1 / len(self.symbols))]
-        for length in range(1, self.order + 1):
+        for length, is_complete in enumerate(self.is_complete, 1):
             suffixes = grams & _mask(length)
-            back_off = 1 - self.spent.get(languages, suffixes >> SYMBOL_BITS)
-            by_length.append(self.mass.get(languages, suffixes) + back_off * by_length[-1])
+            mass = self.mass.get(languages, suffixes, 0.0 if is_complete else np.nan)
+            by_length.append(mass + self.back_off.get(languages, suffixes >> SYMBOL_BITS, 1.0) * by_length[-1])
         return by_length
 
+    def scored_ngrams(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The n-gram up to each text's words and to its end, text after text, and its two `surprisals`."""
+        known, tagged = _tagged_ngrams(words, languages, self.words, self.order)
+        distinct, places = np.unique(tagged, return_inverse=True)
+        *_, backed_off, whole = self.probabilities(*_untag(known, distinct))
+        return tagged & _mask(MAX_ORDER), -np.log(whole)[places], -np.log(backed_off)[places]
+
     def surprisals(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The negative natural log-probability of each text's words and of its end, text after text.
 
         The first array is under the whole model, and the second under the model that it backs off to.
         """
-        known, tagged = _tagged_ngrams(words, languages, self.words, self.order)
-        distinct, places = np.unique(tagged, return_inverse=True)
-        *_, backed_off, whole = self.probabilities(*_untag(known, distinct))
-        return -np.log(whole)[places], -np.log(backed_off)[places]
+        return self.scored_ngrams(words, languages)[1:]
+
+
+@dataclass(frozen=True)
+class NgramModel(HeldNgrams):
+    """The whole model. For each length from one up, `tables` has every n-gram's mass and every context's weight."""
+
+    tables: tuple[tuple[DataFrame, DataFrame], ...]
+
+    @property
+    def held(self) -> HeldNgrams:
+        return HeldNgrams(self.words, self.order, self.mass, self.back_off, self.is_complete)
+
+    def with_probabilities(self, grams: DataFrame) -> DataFrame:
+        """Add to each `language` and `gram`, seen or not, the list of its `probabilities`."""
+        rows = grams.withColumn("probabilities", F.array(F.lit(1 / len(self.symbols))))
+        longer = F.zeroifnull("mass") + F.coalesce("back_off", F.lit(1.0)) * F.element_at("probabilities", -1)
+        for length, (masses, contexts) in enumerate(self.tables, 1):
+            suffix = F.col("gram").bitwiseAND(_mask(length))
+            rows = rows.withColumns({"suffix": suffix, "context": F.shiftright(suffix, SYMBOL_BITS)})
+            rows = lookup(rows, contexts, ["language", "context"])
+            rows = lookup(rows, masses.selectExpr("language", "gram AS suffix", "mass"), ["language", "suffix"])
+            rows = rows.select(*grams.columns, F.array_append("probabilities", longer).alias("probabilities"))
+        return rows
+
+    def probabilities(self, languages: np.ndarray, grams: np.ndarray) -> list[np.ndarray]:
+        """As for the held part, but never NaN: what that lacks is joined. Tasks cannot call this."""
+        by_length = np.array(super().probabilities(languages, grams))
+        if len(places := np.flatnonzero(np.isnan(by_length[-1]))):
+            wanted = pa.table({"place": places, "language": languages[places], "gram": grams[places]})
+            found = self.with_probabilities(self.tables[0][0].sparkSession.createDataFrame(wanted)).toArrow()
+            values = pc.list_flatten(found["probabilities"]).to_numpy()
+            by_length[:, found["place"].to_numpy()] = values.reshape(len(places), -1).T
+        return list(by_length)
 
 
 def fit_ngram_model(
     documents: DataFrame, *, order: int = 3, vocabulary_size: int = 256, max_ngrams: int = 250_000
 ) -> NgramModel:
-    """Count the n-grams of all distinct texts, per value of `lang`, and estimate a model that every task can hold.
+    """Count the n-grams of all distinct texts, per value of `lang`, and estimate a model of them all.
 
-    Counts, continuation counts and discounts come from the whole corpus. The `max_ngrams` most frequent n-grams
-    of each length are stored, in at most 32 bytes each. The others' mass goes to the back-off weight of their
-    context, so the probabilities still sum to one.
+    Counts, continuation counts and discounts come from the whole corpus. Tasks hold the `max_ngrams` most frequent
+    n-grams of each length, in at most 32 bytes each. All others are found by a join, so no probability depends on
+    that limit.
     """
     if not 1 <= order <= MAX_ORDER or vocabulary_size > _MAX_VOCABULARY:
         raise ValueError(f"the order is 1 to {MAX_ORDER}, and the vocabulary {_MAX_VOCABULARY} at most")
@@ -126,15 +170,23 @@ def fit_ngram_model(
         suffix = F.col("gram").bitwiseAND(_mask(length)).alias("gram")
         levels.append(materialize(levels[-1].groupBy("language", suffix).count()))
 
-    stored = reduce(DataFrame.unionByName, (_discounted(level, max_ngrams) for level in levels)).toArrow()
-    stored = stored.sort_by([("language", "ascending"), ("gram", "ascending")])
-    languages, grams, mass = (column.to_numpy() for column in stored.columns)
-    spent = HashArray.of_sums(languages, grams >> SYMBOL_BITS, mass)
-    return NgramModel(words, order, HashArray.of_sums(languages, grams, mass), spent)
+    tables, sizes, frequent = [], [], []
+    for level in reversed(levels):
+        masses, of_level = write_table(_discounted(level), scratch_path(documents.sparkSession), size=F.count("*"))
+        contexts = materialize(masses.groupBy("language", "context").agg(F.first("back_off").alias("back_off")))
+        tables.append((masses, contexts))
+        sizes.append(of_level["size"])
+        frequent.append(masses if sizes[-1] <= max_ngrams else most_frequent(masses, max_ngrams))
 
+    held = reduce(DataFrame.unionByName, frequent).select("language", "gram", "mass", "back_off").toArrow()
+    languages, grams, mass, back_off = (column.to_numpy() for column in held.columns)
+    held_sizes = np.diff([np.count_nonzero(grams <= _mask(length)) for length in range(order + 1)])
+    arrays = HashArray.of(languages, grams, mass), HashArray.of(languages, grams >> SYMBOL_BITS, back_off)
+    return NgramModel(words, order, *arrays, tuple((held_sizes == sizes).tolist()), tuple(tables))
 
-def _discounted(level: DataFrame, limit: int) -> DataFrame:
-    """The most frequent n-grams of one length, each with its discounted count over its context's total."""
+
+def _discounted(level: DataFrame) -> DataFrame:
+    """The n-grams of one length with their `mass`, and the `back_off` weight that the discounts give their context."""
     seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
 
@@ -144,9 +196,13 @@ def _discounted(level: DataFrame, limit: int) -> DataFrame:
 
     level = level.withColumn("context", F.shiftright("gram", SYMBOL_BITS))
     discounts = level.groupBy("language").agg(F.array(discount(1), discount(2), discount(3)).alias("discounts"))
-    totals = level.groupBy("language", "context").agg(F.sum("count").alias("total"))
-    stored = lookup(lookup(most_frequent(level, limit), totals, ["language", "context"]), discounts, "language")
-    return stored.selectExpr("language", "gram", "(count - discounts[int(least(count, 3)) - 1]) / total AS mass")
+    followers = F.array(*(F.count_if(F.least("count", F.lit(3)) == times) for times in (1, 2, 3)))
+    totals = level.groupBy("language", "context").agg(F.sum("count").alias("total"), followers.alias("followers"))
+    return lookup(level, lookup(totals, discounts, "language"), ["language", "context"]).selectExpr(
+        *("language", "gram", "context", "count"),
+        "(count - discounts[int(least(count, 3)) - 1]) / total AS mass",
+        "(followers[0] * discounts[0] + followers[1] * discounts[1] + followers[2] * discounts[2]) / total AS back_off",
+    )
 
 
 def symbols_of(words: Words, frequent: pa.Array) -> np.ndarray:

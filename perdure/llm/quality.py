@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perdure.llm.batches import Words, map_column, offsets_of, raw_bytes, run_sums, scramble
+from perdure.llm.batches import Words, map_column, nest, offsets_of, raw_bytes, run_sums, scramble
 from perdure.llm.documents import ROW_KEY, WORD, annotate, row_key, whole_text
-from perdure.llm.kneser_ney import NgramModel, fit_ngram_model, language_key
+from perdure.llm.kneser_ney import HeldNgrams, NgramModel, fit_ngram_model, language_key
 from perdure.operators.joins import lookup
 from perdure.sources.storage import materialize
 
@@ -22,8 +22,10 @@ _QUARTILE_RANGE_OF_NORMAL = 1.349
 _VIEWS = ("whole", "backed_off")
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_repeat_words long,
-    whole_mean double, whole_variance double, backed_off_mean double, backed_off_variance double
+    whole_sum double, whole_squares double, backed_off_sum double, backed_off_squares double, other_grams array<long>
 """
+# Doubles that are rounded to one part in this many add up exactly, so a sum does not depend on its order.
+_SUM_SCALE = 2.0**28
 
 
 @dataclass(frozen=True)
@@ -62,12 +64,14 @@ def assess_quality(
     its own. Repeated rows all get the same results, a null id is passed on, and no documents give no rows.
     """
     model = model or fit_ngram_model(documents)
+    held = model.held
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
     texts = documents.select("doc_id", "lang", row_key(), language_key(), whole_text(), lines.alias("lines"))
     texts = texts.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
-    measured = map_column(texts.drop("lines"), "text", _MEASURES, lambda batch: _measure(batch, model, rules))
+    measured = map_column(texts.drop("lines"), "text", _MEASURES, lambda batch: _measure(batch, held, rules))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = materialize(measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive))
+    measured = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
+    measured = _with_moments(measured, model)
 
     offset, margin = _against_band("whole", rules.band_deviations, rules.min_band_ratio)
     blind_offset, blind_margin = _against_band("backed_off", rules.band_deviations, rules.min_band_ratio**0.5)
@@ -92,6 +96,34 @@ def drop_low_quality(
     return annotate(documents, kept, "left_semi")
 
 
+def _with_moments(measured: DataFrame, model: NgramModel) -> DataFrame:
+    """Complete each text's sums with its `other_grams`, and add the mean and the variance of each view."""
+    measured = materialize(measured.withColumn("row_no", F.monotonically_increasing_id()))
+    if not all(model.is_complete):
+        sums = [f"{view}_{kind}" for view in _VIEWS for kind in ("sum", "squares")]
+        joined = measured.join(_other_gram_totals(measured, model), "row_no", "left")
+        joined = joined.withColumns({name: F.col(name) + F.zeroifnull(f"other_{name}") for name in sums})
+        measured = materialize(joined.select(measured.columns).drop("other_grams"))
+    for view in _VIEWS:
+        mean, square = (F.col(f"{view}_{kind}") / (F.col("n_words") + 1) for kind in ("sum", "squares"))
+        variance = F.greatest(square - mean**2, F.lit(0.0))
+        measured = measured.withColumns({f"{view}_mean": mean, f"{view}_variance": variance})
+    return measured
+
+
+def _other_gram_totals(measured: DataFrame, model: NgramModel) -> DataFrame:
+    grams = measured.select("row_no", "language", F.explode("other_grams").alias("gram"))
+    found = model.with_probabilities(grams.select("language", "gram").distinct())
+    surprisals = ((-F.log(F.element_at("probabilities", -back))).alias(view) for back, view in enumerate(_VIEWS, 1))
+    totals = (
+        (F.sum(F.rint(value * _SUM_SCALE)) / _SUM_SCALE).alias(f"other_{view}_{kind}")
+        for view in _VIEWS
+        for kind, value in (("sum", F.col(view)), ("squares", F.col(view) * F.col(view)))
+    )
+    scored = lookup(grams, materialize(found.select("language", "gram", *surprisals)), ["language", "gram"])
+    return scored.groupBy("row_no").agg(*totals)
+
+
 def _bands(sound: DataFrame, rules: QualityRules) -> DataFrame:
     """Per language and view, robust estimates that junk hardly moves, and exact copies not at all."""
 
@@ -115,7 +147,7 @@ def _against_band(view: str, deviations: float, min_ratio: float) -> tuple[Colum
     return F.col(f"{view}_mean") - F.col(f"{view}.centre"), F.greatest(deviations * deviation, F.log(F.lit(min_ratio)))
 
 
-def _measure(batch: pa.RecordBatch, model: NgramModel, rules: QualityRules) -> dict:
+def _measure(batch: pa.RecordBatch, held: HeldNgrams, rules: QualityRules) -> dict:
     words = Words.split(batch["text"])
     letters, offsets = raw_bytes(words.distinct)
     measures = {
@@ -124,11 +156,13 @@ def _measure(batch: pa.RecordBatch, model: NgramModel, rules: QualityRules) -> d
         "n_symbols": words.total(run_sums(np.isin(np.arange(256), list(SYMBOLS))[letters], offsets)),
         "n_repeat_words": run_sums(_in_repeated_window(words, rules.repeat_window), words.offsets),
     }
-    steps = words.counts + 1
-    for view, surprisals in zip(_VIEWS, model.surprisals(words, batch["language"].to_numpy())):
-        mean, square = (run_sums(values, offsets_of(steps)) / steps for values in (surprisals, surprisals**2))
-        measures |= {f"{view}_mean": mean, f"{view}_variance": np.maximum(square - mean**2, 0)}
-    return measures
+    offsets = offsets_of(words.counts + 1)
+    grams, *by_view = held.scored_ngrams(words, batch["language"].to_numpy())
+    others = np.flatnonzero(np.isnan(by_view[0]))
+    for view, surprisals in zip(_VIEWS, by_view):
+        surprisals[others] = 0
+        measures |= {f"{view}_sum": run_sums(surprisals, offsets), f"{view}_squares": run_sums(surprisals**2, offsets)}
+    return measures | {"other_grams": nest(grams[others], np.searchsorted(others, offsets))}
 
 
 def _in_repeated_window(words: Words, width: int) -> np.ndarray:

@@ -68,6 +68,19 @@ def test_a_pruned_model_is_small_and_still_sums_to_one(spark):
         assert model.probabilities(english, grams)[-1].sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_ngrams", [0, 100, 3_000])
+def test_perplexities_do_not_depend_on_how_many_ngrams_tasks_hold(spark, max_ngrams):
+    known = [*enumerate(TEXTS), (98, prose(1, 90), None), (99, prose(0, 500, "de"), "de")]
+    unseen = [(100, prose(100, 300)), (101, prose(101, 80, "de")), (102, prose(102, 50), "fr")]
+
+    def perplexities(**limit):
+        model = fit_ngram_model(corpus(spark, known), **limit)
+        judged = assess_quality(corpus(spark, known + unseen), model=model).orderBy("doc_id")
+        return [value for row in judged.select("perplexity", "max_perplexity", "kept").collect() for value in row]
+
+    assert perplexities(max_ngrams=max_ngrams) == pytest.approx(perplexities())
+
+
 def base_measures(text):
     tokens, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(tokens[first : first + 8]) for first in range(len(tokens) - 7)]
