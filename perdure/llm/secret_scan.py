@@ -35,6 +35,11 @@ ENCODINGS = {
     "base64url": (ascii_uppercase, ascii_lowercase, digits, "_-"),
 }
 
+# A run that fits no encoding is cut in each of these ways, so that a key with separators of its own stays whole.
+_SEPARATORS = ("[+/]", "[_-]", "[+/_-]")
+# The plain words of a path, which a cut at the other pair of separators leaves on either side of a key.
+_LEADING_WORDS = "^(?:[a-z]{2,}+[+/_-])++"
+
 # P-values are rounded up to a grid of this many steps per decade, down to this many decades.
 _STEPS_PER_DECADE = 50
 _DECADES = 30
@@ -61,12 +66,14 @@ def secret_spans(documents: DataFrame, *, false_discovery_rate: float = 0.01) ->
 
     A token is cleared when the battery shows it not to be random, and reported otherwise. Of the cleared tokens
     of each length class, at most the share `false_discovery_rate` is expected to have been random after all.
-    The secrets themselves are never stored.
+    A run that fits no encoding, such as a path, is tested in parts. Reported parts that overlap make one span, with
+    the `encoding` and `p_value` of the longest. The secrets themselves are never stored.
     """
     is_token = F.col("kind") == "random"
-    tested = randomness_tests(_matches(documents).withColumn("token", F.when(is_token, F.col("match"))))
+    tested = randomness_tests(_in_parts(_matches(documents)).withColumn("token", F.when(is_token, F.col("match"))))
     spans = materialize(tested.select(ROW_KEY, "kind", "start", "end", "encoding", "p_value"))
-    return spans.where(~is_token).unionByName(_uncleared(spans.where("p_value IS NOT NULL"), false_discovery_rate))
+    reported = _uncleared(spans.where("p_value IS NOT NULL"), false_discovery_rate)
+    return spans.where(~is_token).unionByName(_merged(reported))
 
 
 def _matches(documents: DataFrame) -> DataFrame:
@@ -92,6 +99,43 @@ def _matches(documents: DataFrame) -> DataFrame:
     )
 
 
+def _in_parts(matches: DataFrame) -> DataFrame:
+    """Replace each run that holds the separators of two encodings by its long parts, each with its own offsets."""
+    match = F.col("match")
+    is_cut = (F.col("kind") == "random") & match.rlike(_SEPARATORS[0]) & match.rlike(_SEPARATORS[1])
+    cuts = F.when(is_cut, F.array(*(F.split(match, at) for at in _SEPARATORS))).otherwise(F.array(F.array(match)))
+    so_far = Window.partitionBy(ROW_KEY, "kind", "start", "cut").orderBy("place")
+
+    def after_words(part: Column) -> Column:
+        return F.when(F.col("is_cut"), F.regexp_replace(part, _LEADING_WORDS, "")).otherwise(part)
+
+    return (
+        matches.select(ROW_KEY, "kind", "start", is_cut.alias("is_cut"), F.posexplode(cuts).alias("cut", "parts"))
+        .select(ROW_KEY, "kind", "start", "is_cut", "cut", F.posexplode("parts").alias("place", "match"))
+        .withColumn("end", F.col("start") + F.sum(F.length(match) + 1).over(so_far) - 1)
+        .withColumn("match", after_words(match))
+        .withColumn("start", F.col("end") - F.length(match))
+        .withColumn("match", F.reverse(after_words(F.reverse(match))))
+        .where(~F.col("is_cut") | match.rlike(PATTERNS["random"]))
+        .select(ROW_KEY, "kind", "start", (F.col("start") + F.length(match)).alias("end"), match)
+        .distinct()
+    )
+
+
+def _merged(tokens: DataFrame) -> DataFrame:
+    """One span for each group of tokens that overlap."""
+    in_order = Window.partitionBy(ROW_KEY).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    longest = F.max(F.struct(F.col("end") - F.col("start"), "p_value", "encoding"))
+    return (
+        tokens.withColumn("is_first", F.col("start") >= F.zeroifnull(reach))
+        .withColumn("group", F.count_if("is_first").over(in_order))
+        .groupBy(ROW_KEY, "kind", "group")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), longest.alias("longest"))
+        .select(ROW_KEY, "kind", "start", "end", "longest.encoding", "longest.p_value")
+    )
+
+
 def randomness_tests(tokens: DataFrame) -> DataFrame:
     """Add to each `token` its `encoding`, a p-value per test, and their Šidák combination `p_value`.
 

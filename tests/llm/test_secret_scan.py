@@ -63,6 +63,18 @@ def test_random_keys_are_found_in_every_encoding_and_ordinary_tokens_are_not(spa
     assert len(found) >= 0.97 * len(keys)
 
 
+@pytest.mark.parametrize("encoding", ["base62", "base64", "base64url"])
+def test_random_keys_are_found_in_a_path_that_fits_no_encoding(spark, encoding):
+    draw = random.Random(10)
+    keys = ["".join(draw.choices("".join(ENCODINGS[encoding]), k=40)) for _ in range(100)]
+    paths = [f"é https://example.com/my-app/{token}/user_files/{token}." for token in keys + NOT_RANDOM * 10]
+    spans = {row.doc_id: row.spans for row in scan_secrets(corpus(spark, enumerate(paths))).collect()}
+    found = [[(span.start, span.end) for span in spans[n] if span.kind == "random"] for n in range(len(paths))]
+    assert found[: len(keys)].count([(29, 69), (81, 121)]) >= 0.9 * len(keys)
+    assert sum(len(own) == 2 for own in found[: len(keys)]) >= 0.97 * len(keys)
+    assert not any(found[len(keys) :])
+
+
 def test_each_test_is_calibrated_on_random_tokens_and_catches_its_own_pattern(spark):
     draw = random.Random(9)
     alphabet = "".join(ENCODINGS["base62"])
