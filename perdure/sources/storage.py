@@ -15,6 +15,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_folders: WeakKeyDictionary[SparkContext, _ScratchFolder] = WeakKeyDictionary()
 _local_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
@@ -135,6 +136,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each shuffle of the block when its query ends, for work that stores every step's result."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of any executor."""
     return write_table(rows, scratch_path(rows.sparkSession))[0]
