@@ -58,6 +58,11 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether each index below `size` lies in any of some ranges, which may overlap."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run of values; that of an empty run is zero."""
     sums = np.zeros(len(offsets) - 1, np.result_type(values, np.int64))
@@ -143,6 +148,11 @@ class Words:
         """Per text, the sum over its words of a number that is given for each distinct word."""
         return run_sums(of_distinct[self.codes], self.offsets)
 
+    def joined(self, is_kept: np.ndarray) -> pa.Array:
+        """Per text, the words that are kept, with one space between them."""
+        kept = nest(self.distinct.take(self.codes[is_kept]), offsets_of(is_kept)[self.offsets])
+        return pc.binary_join(kept, pa.scalar(" ", self.distinct.type))
+
     def concatenate(self, of_distinct: pa.ListArray) -> pa.ListArray:
         """Per text, the concatenation over its words of a list that is given for each distinct word."""
         of_words = of_distinct.take(self.codes)

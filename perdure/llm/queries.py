@@ -5,10 +5,13 @@ Reports hold digests in place of texts and spans, so that two runs can be compar
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
+from collections import Counter
+from collections.abc import Iterator
 from importlib.resources import files
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +19,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perdure.llm.batches import map_column, unnest
+from perdure.llm.conversation_repair import COUNTS, repair_conversations
 from perdure.llm.documents import ROW_KEY, fold_case, read_table, row_key, whole_text
 from perdure.llm.exact_dedup import exact_duplicates
 from perdure.llm.line_dedup import drop_repeated_lines
 from perdure.llm.lm_scoring import score_documents
 from perdure.llm.mixing import mix_sources
+from perdure.llm.periodic_runs import collapse_periodic_runs
 from perdure.llm.piece_model import PieceModel
 from perdure.llm.quality import assess_quality
 from perdure.llm.secret_scan import scan_secrets
 from perdure.llm.sentence_pieces import encode_pieces
 from perdure.llm.simhash import near_duplicates
+from perdure.llm.substring_dedup import drop_repeated_passages
 from perdure.llm.token_store import read_token_store, write_token_store
 from perdure.llm.toxicity import SEED_TERMS, fit_toxicity_chain, score_toxicity
+from perdure.operators.joins import lookup
 from perdure.sources.storage import scratch_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -130,3 +137,53 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir)
     chain = fit_toxicity_chain(documents, read_table(spark, data_dir, "labels"), ["toxic"], seed_terms=SEED_TERMS)
     return score_toxicity(documents, chain).drop(ROW_KEY)
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 35 words that occur twice, and a digest of what is left."""
+    cleaned = drop_repeated_passages(read_table(spark, data_dir).select("doc_id", "text"), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs and its longest one, with digests of all runs and of the collapsed text."""
+    collapsed = collapse_periodic_runs(documents.select("doc_id", "text"), min_length=6, min_repeats=4)
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)"
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    return collapsed.withColumn("longest", F.expr(longest)).selectExpr(
+        *("doc_id", "bigint(size(runs)) AS n_runs", "longest.*"),
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(text, 256) AS collapsed_sha256",
+    )
+
+
+def conversation_repair_report(turns: DataFrame, conversations: DataFrame, block_turns: int = 512) -> DataFrame:
+    """The faults and the cheapest repair of each `conv_id` of `conversations`, with a digest of the repaired turns.
+
+    A conversation without turns needs no repair. SHA-256 can only be taken in order, so the blocks of a conversation
+    that has several stream through one task, which holds a digest and the audit.
+    """
+    transcript = "array_join(transform(messages, message -> message.role || ':' || message.text), '\\n') AS transcript"
+    blocks = repair_conversations(turns, block_turns=block_turns).selectExpr("* EXCEPT (messages)", transcript)
+    short = blocks.where("is_whole").select(
+        "conv_id", *COUNTS, "audit", F.sha2("transcript", 256).alias("repaired_sha256")
+    )
+    in_order = blocks.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "block")
+    repairs = short.union(in_order.mapInArrow(_sum_up_blocks, short.schema.toNullable()))
+    untouched = {**dict.fromkeys(COUNTS, 0), "audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return lookup(conversations.select("conv_id").distinct(), repairs, "conv_id").fillna(untouched)
+
+
+def _sum_up_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    for conv_id, own in groupby(blocks, lambda block: block["conv_id"]):
+        counts, audits, digest, separator = Counter(), [], hashlib.sha256(), ""
+        for (block,) in map(pa.RecordBatch.to_pylist, own):
+            counts.update({name: block[name] for name in COUNTS})
+            audits.append(block["audit"])
+            if block["transcript"]:
+                digest.update((separator + block["transcript"]).encode())
+                separator = "\n"
+        totals = {**counts, "audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
+        yield pa.record_batch({"conv_id": conv_id, **{name: [value] for name, value in totals.items()}})
