@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from perdure.functions.validation import check_count
 from perdure.llm.batches import Words, covered, cut_bytes, nest, raw_bytes, run_sums, scramble, slices, spread
 from perdure.llm.documents import whole_text
-from perdure.sources.storage import scratch_path, shuffles_freed, write_table
+from perdure.sources.storage import scratch_path, scratch_scope, shuffles_freed, write_table
 
 REMOVALS = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -51,7 +51,7 @@ def drop_repeated_passages(
     """Remove each word that lies in `window` consecutive words which also begin anywhere else, in any document.
 
     All occurrences go, the first included, and windows are judged on the input. The levels halve `window`, rounding
-    up, for as long as that leaves `first_length` words. The first level takes `passes` scans, each for its share of
+    up, for as long as that leaves `first_length` words. Every level takes `passes` scans, each for its share of
     the names, which bounds the shuffle space. No result depends on these or on the sizes of chunks and buckets. A
     chunk sends each distinct window to its bucket once, so a passage that fills a third of the corpus crowds none.
 
@@ -72,7 +72,7 @@ def drop_repeated_passages(
     texts = own.select(F.expr("* EXCEPT (text)"), whole_text()).toDF(*carried, "text")
     chunks, places = _store_in_chunks(texts, chunk_places)
     with shuffles_freed(documents.sparkSession):
-        starts = _repeated_windows(chunks, lengths, passes, places, bucket_windows)
+        starts, _ = _repeated_windows(chunks, lengths, _FULL_WINDOW, passes, places, bucket_windows)
     schema = StructType([*chunks.select(carried).schema, *added])
     cut = chunks.groupBy("chunk").cogroup(starts.groupBy("chunk"))
     return cut.applyInArrow(lambda rows, found: _cut_out(rows, found, window), schema).toDF(
@@ -101,20 +101,31 @@ def _store_in_chunks(texts: DataFrame, chunk_places: int) -> tuple[DataFrame, in
     return chunks, observed["places"]
 
 
-def _repeated_windows(chunks: DataFrame, lengths: list[int], passes: int, places: int, bucket_size: int) -> DataFrame:
-    """Packets of the places at which a repeated window of the last length begins."""
-    texts, buckets = chunks.select("chunk", "place", "text"), math.ceil((places + 1) / (passes * bucket_size))
-    seeds = [partial(_seed, length=lengths[0], share=n, shares=passes, buckets=buckets) for n in range(passes)]
-    shares, counts = zip(*(_sift(texts.mapInArrow(seed, _PACKETS), _WINDOW, buckets, bucket_size) for seed in seeds))
-    survivors, count = reduce(DataFrame.union, shares), sum(counts)
-    for length, longer in pairwise(lengths):
+def _repeated_windows(
+    chunks: DataFrame, lengths: list[int], layout: np.dtype, passes: int, places: int, bucket_size: int
+) -> tuple[DataFrame, int]:
+    """Packets of the repeated windows of the last length, and their number. Those of the level before are freed."""
+    spark = chunks.sparkSession
+    paths = [scratch_path(spark) for _ in range(passes)]
+    with scratch_scope(spark):
+        if len(lengths) == 1:
+            source, count, make = chunks.select("chunk", "place", "text"), places, partial(_seed, length=lengths[0])
+        else:
+            halves, count = _repeated_windows(chunks, lengths[:-1], _WINDOW, passes, places, bucket_size)
+            source = _gathered(halves, "chunk", math.ceil(count / bucket_size))
+            make = partial(_extend, step=lengths[-1] - lengths[-2], layout=layout)
         if not count:
-            break
-        layout, buckets = _FULL_WINDOW if longer == lengths[-1] else _WINDOW, math.ceil(count / bucket_size)
-        extend = partial(_extend, step=longer - length, layout=layout, buckets=buckets)
-        packets = _gathered(survivors, "chunk", buckets).mapInArrow(extend, _PACKETS)
-        survivors, count = _sift(packets, layout, buckets, bucket_size)
-    return survivors
+            return spark.createDataFrame([], _SURVIVORS), 0
+        buckets = math.ceil(count / (passes * bucket_size))
+
+        def send(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk, parts in _runs_of(batches, "chunk"):
+                windows = make(pa.concat_batches(list(parts)))
+                yield _dispatched(chunk, windows.compress(windows["name"] % passes == share), buckets)
+
+        shares = (source.mapInArrow(partial(send, share), _PACKETS) for share in range(passes))
+        found, counts = zip(*(_sift(packets, layout, buckets, bucket_size, path) for packets, path in zip(shares, paths)))
+    return reduce(DataFrame.union, found), sum(counts)
 
 
 def _gathered(packets: DataFrame, key: str, tasks: int) -> DataFrame:
@@ -123,8 +134,8 @@ def _gathered(packets: DataFrame, key: str, tasks: int) -> DataFrame:
     return packets.repartition(tasks, key).sortWithinPartitions(key)
 
 
-def _sift(packets: DataFrame, layout: np.dtype, buckets: int, bucket_size: int) -> tuple[DataFrame, int]:
-    """The windows that meet an equal one in their bucket, and how many they are. Of full windows, only the places."""
+def _sift(packets: DataFrame, layout: np.dtype, buckets: int, bucket_size: int, path: str) -> tuple[DataFrame, int]:
+    """Store and count the windows that meet an equal one in their bucket. Of full windows, only the places are kept."""
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, arrivals in _runs_of(batches, "bucket"):
@@ -133,40 +144,34 @@ def _sift(packets: DataFrame, layout: np.dtype, buckets: int, bucket_size: int)
 
     survivors = _gathered(packets, "bucket", buckets).mapInArrow(sift, _SURVIVORS)
     size = F.zeroifnull(F.sum(F.octet_length("windows")))
-    stored, observed = write_table(survivors, scratch_path(packets.sparkSession), size=size)
+    stored, observed = write_table(survivors, path, size=size)
     return stored, observed["size"] // _WINDOW.itemsize
 
 
-def _seed(
-    batches: Iterator[pa.RecordBatch], length: int, share: int, shares: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Packets of the windows of the first length whose names fall in one share."""
-    for chunk, parts in _runs_of(batches, "chunk"):
-        rows = pa.concat_batches(list(parts))
-        words = Words.split(rows["text"])
-        names = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_numpy(False)), np.uint64)[words.codes]
-        named = 1
-        while step := min(named, length - named):
-            names, named = _joint_name(names[:-step], names[step:]), named + step
-        counts = np.maximum(words.counts - length + 1, 0)
-        windows = np.empty(counts.sum(), _WINDOW)
-        windows["name"] = names[spread(words.offsets[:-1], counts)]
-        windows["place"] = spread(rows["place"].to_numpy(), counts)
-        yield _dispatched(chunk, windows.compress(windows["name"] % shares == share), buckets)
-
-
-def _extend(batches: Iterator[pa.RecordBatch], step: int, layout: np.dtype, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Packets of the windows that are made of two survivors, the second `step` words after the first."""
-    for chunk, parts in _runs_of(batches, "chunk"):
-        halves = np.concatenate([_unpacked(part["windows"], _WINDOW) for part in parts])
-        places, firsts = np.unique(halves["place"], return_index=True)
-        names, partners = halves["name"][firsts], np.searchsorted(places, places + step) % len(places)
-        whole = np.flatnonzero(places[partners] == places + step)
-        windows = np.empty(len(whole), layout)
-        windows["name"], windows["place"] = _joint_name(names[whole], names[partners[whole]]), places[whole]
-        if layout == _FULL_WINDOW:
-            windows["half"] = names[partners[whole]]
-        yield _dispatched(chunk, windows, buckets)
+def _seed(rows: pa.RecordBatch, length: int) -> np.ndarray:
+    """All the windows of the first length in some texts of one chunk."""
+    words, named = Words.split(rows["text"]), 1
+    names = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_numpy(False)), np.uint64)[words.codes]
+    while step := min(named, length - named):
+        names, named = _joint_name(names[:-step], names[step:]), named + step
+    counts = np.maximum(words.counts - length + 1, 0)
+    windows = np.empty(counts.sum(), _WINDOW)
+    windows["name"] = names[spread(words.offsets[:-1], counts)]
+    windows["place"] = spread(rows["place"].to_numpy(), counts)
+    return windows
+
+
+def _extend(survivors: pa.RecordBatch, step: int, layout: np.dtype) -> np.ndarray:
+    """The windows of one chunk that are made of two survivors, the second `step` words after the first."""
+    halves = _unpacked(survivors["windows"], _WINDOW)
+    places, firsts = np.unique(halves["place"], return_index=True)
+    names, partners = halves["name"][firsts], np.searchsorted(places, places + step) % len(places)
+    whole = np.flatnonzero(places[partners] == places + step)
+    windows = np.empty(len(whole), layout)
+    windows["name"], windows["place"] = _joint_name(names[whole], names[partners[whole]]), places[whole]
+    if layout == _FULL_WINDOW:
+        windows["half"] = names[partners[whole]]
+    return windows
 
 
 def _joint_name(first: np.ndarray, second: np.ndarray) -> np.ndarray:
