@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perdure.functions.payloads import ISO_TIMES, computed_once, parse_object
 from perdure.functions.validation import update_violations
-from perdure.sources.ledger import Ledger
+from perdure.sources.ledger import Ledger, Partitioning
 from perdure.sources.schemas import JOURNAL, JOURNAL_REQUIRED, UPDATE_KEY
 from perdure.sources.storage import materialize
 
@@ -35,8 +35,8 @@ class JournalIngest:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.journal = Ledger(spark, f"{folder}/journal", ordered_by="ts")
-        self.quarantine = Ledger(spark, f"{folder}/quarantine", ordered_by="ts")
+        self.journal = Ledger(spark, f"{folder}/journal", partitioning=Partitioning.by_time("ts"))
+        self.quarantine = Ledger(spark, f"{folder}/quarantine", partitioning=Partitioning.by_time("ts"))
         self.unreadable = Ledger(spark, f"{folder}/unreadable")
 
     def load(self, path: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from perdure.sources.ledger import Ledger
+from perdure.sources.ledger import Ledger, Partitioning
 from perdure.sources.schemas import UPDATE_KEY
 from perdure.sources.storage import Folder, is_one_machine, materialize, shared_folder
 
@@ -28,8 +28,8 @@ class OffloadedJournal:
     """A journal whose large payloads live in a side table, so that scans of it stay light."""
 
     def __init__(self, spark: SparkSession, folder: str, limit_bytes: int = INLINE_LIMIT_BYTES):
-        self.journal = Ledger(spark, f"{folder}/journal", ordered_by="ts")
-        self.side_table = Ledger(spark, f"{folder}/large_payloads", ordered_by="ts")
+        self.journal = Ledger(spark, f"{folder}/journal", partitioning=Partitioning.by_time("ts"))
+        self.side_table = Ledger(spark, f"{folder}/large_payloads", partitioning=Partitioning.by_time("ts"))
         self.limit_bytes = limit_bytes
 
     def append(self, updates: DataFrame) -> None:

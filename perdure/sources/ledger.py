@@ -1,151 +1,121 @@
 """Parquet tables that a restarted job can write to again without doubling anything.
 
 Each write goes to a fresh folder and counts only once a small record names it, so the leftovers of a
-job that died are never read. Nothing is overwritten or deleted. A table has one writer at a time.
+job that died are never read. Nothing is overwritten or deleted. A table has one writer at a time, whose
+threads may append side by side.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
+from perdure.functions.times import SECONDS_PER_DAY
 from perdure.operators.joins import lookup
 from perdure.sources.storage import Folder, materialize, write_table
 
 COMMIT_ROWS_SETTING = "spark.perdure.rowsPerCommit"
 DEFAULT_COMMIT_ROWS = 20_000_000
 
-# How many of the newest commits are merged at a time.
-_MERGE_WIDTH = 16
-# After this many commits, the live and the recent ones are recorded together, and older records are not read again.
-_SNAPSHOT_EVERY = 64
-# A search names the keys that it wants as at most this many ranges.
-_MAX_RANGES = 256
+# The two partition columns in a table's paths.
+_PART, _CELL = "_part", "_cell"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """The record of one finished write. It stands in for the last `replaces` live commits before it."""
+    """The record of one finished write. One that `replaces` stands in for all the commits before it."""
 
     label: str | None
     part: str
     schema: dict[str, Any]
     metrics: dict[str, Any]
-    replaces: int
+    replaces: bool
 
     @property
     def row_count(self) -> int:
         return self.metrics["row_count"]
 
-    def may_hold(self, least: int, greatest: int) -> bool:
-        """Whether any value of the ledger's ordered column may lie in this range."""
-        span = self.metrics.get("span", (least, greatest))
-        return self.row_count > 0 and span[0] <= greatest and least <= span[1]
+
+@dataclass(frozen=True, eq=False)
+class Partitioning:
+    """Puts each row in the partition of its `cell`, which is never null and has few values.
+
+    Unless the rows of a write are `clustered` by it already, they are shuffled so that each cell gets few files.
+    """
+
+    cell: Column
+    clustered: bool = False
+
+    @classmethod
+    def by_time(cls, column: str, seconds: int = SECONDS_PER_DAY) -> Partitioning:
+        return cls(F.floor(F.unix_seconds(column) / seconds))
+
+    @classmethod
+    def by_hash(cls, column: str, buckets: int) -> Partitioning:
+        return cls(F.pmod(F.xxhash64(column), F.lit(buckets)))
+
+    def cells_of(self, rows: DataFrame) -> list[Any]:
+        return [cell for (cell,) in rows.select(self.cell).distinct().collect()]
 
 
 class Ledger:
     """An append-only table made of all-or-nothing commits.
 
-    With `base`, the ledger is a private copy of that table which costs nothing to make: it reads as
-    the base followed by its own commits, and the base is never written to. Small commits are merged as
-    they pile up, so a read opens few folders; `condense` may drop the rows that a merge makes obsolete.
-
-    `ordered_by` names an integer or time column without nulls. Files are sorted by it and each commit records
-    its span, so that a search by that column skips commits, row groups and pages.
+    With `base`, the ledger is a private copy of that table which costs nothing to make: it reads as the base followed
+    by its own commits, and the base is never written to. With `partitioning`, which must stay the same for the life of
+    the table, Spark skips the partitions that a search does not name.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        base: DataFrame | None = None,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        ordered_by: str | None = None,
+        self, spark: SparkSession, folder: str, base: DataFrame | None = None, partitioning: Partitioning | None = None
     ):
-        if base is not None and ordered_by:
-            raise ValueError("a ledger cannot keep its base in order")
+        if base is not None and partitioning:
+            raise ValueError("a ledger cannot partition its base")
         self.spark = spark
         self.folder = folder
-        self.commit_count = 0
+        self.partitioning = partitioning
         self.commits: list[Commit] = []
-        self.live_commits: list[Commit] = []
         self._base = base
-        self._condense = condense
-        self._ordered_by = ordered_by
+        self._publishing = threading.Lock()
         self._records = Folder(spark, f"{folder}/commits")
-        self._snapshots = Folder(spark, f"{folder}/snapshots")
-        self._load()
+        names = self._records.names()
+        self.commit_count = len(names)
+        while names and not (self.commits and self.commits[0].replaces):
+            self.commits.insert(0, Commit(**json.loads(self._records.read_text(names.pop()))))
 
     @property
     def is_empty(self) -> bool:
-        return self._base is None and not any(commit.row_count for commit in self.live_commits)
-
-    @property
-    def last_append(self) -> Commit | None:
-        return next((commit for commit in reversed(self.commits) if not commit.replaces), None)
+        return self._base is None and not any(commit.row_count for commit in self.commits)
 
     def find(self, label: str) -> Commit | None:
-        """The commit with this label among `commits`, which are the latest 64 at least."""
+        """The commit with this label, unless a later one has replaced it."""
         return next((commit for commit in reversed(self.commits) if commit.label == label), None)
 
     def rows_of(self, *commits: Commit) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commits[-1].schema))
-        return reader.parquet(*(f"{self.folder}/{commit.part}" for commit in commits))
+        return self._scan(commits).drop(_CELL)
 
     def read(self) -> DataFrame:
         """All rows committed so far."""
-        if not self.commits:
-            if self._base is None:
-                raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-            return self._base
-        own = self.rows_of(*self.live_commits)
-        return own if self._base is None else self._base.unionByName(own)
-
-    def rows_within(self, *ranges: tuple[int, int]) -> DataFrame:
-        """The rows whose ordered column lies in one of these closed ranges. Times are in microseconds."""
-        commits = [commit for commit in self.live_commits if any(commit.may_hold(*bounds) for bounds in ranges)]
-        if not commits:
-            return self.read().limit(0)
-        rows = self.rows_of(*commits)
-        value = "timestamp_micros({}L)" if self._is_timed(rows) else "{}L"
-        tests = (f"`{self._ordered_by}` BETWEEN {value} AND {value}".format(*bounds) for bounds in ranges)
-        return rows.where(" OR ".join(tests))
+        if self._base is None:
+            return self.rows_of(*self.commits)
+        return self._base.unionByName(self.rows_of(*self.commits)) if self.commits else self._base
 
-    def rows_near(self, wanted: DataFrame, until: str | None = None) -> DataFrame:
-        """All rows that share their ordered column with a row of `wanted`, or lie from there to its `until`.
+    def rows_in(self, cells: Iterable[Any]) -> DataFrame:
+        """The rows of some partitions. No file of another is opened."""
+        return self._scan(self.commits).where(F.col(_CELL).isin(list(cells))).drop(_CELL)
 
-        The stored span is cut into equal cells, and for each only the range that `wanted` covers is read. So a
-        delivery of recent keys and a few stragglers does not read all that lies between them.
-        """
-        spans = [commit.metrics.get("span") for commit in self.live_commits if commit.row_count]
-        if not spans or None in spans:
-            return self.read()
-        least, greatest = min(map(min, spans)), max(map(max, spans))
-        cell_bits = ((greatest - least) // _MAX_RANGES).bit_length()
-        low, high = (self._order_key(wanted, name) for name in (self._ordered_by, until or self._ordered_by))
-        low, high = F.greatest(low, F.lit(least)), F.least(high, F.lit(greatest))
-        covered = wanted.where(low <= high).groupBy(F.shiftright(low, cell_bits)).agg(F.min(low), F.max(high))
-        ranges = []
-        for _, first, last in sorted(covered.collect()):
-            if ranges and first - ranges[-1][1] <= 1 << cell_bits:
-                first, last = ranges[-1][0], max(ranges.pop()[1], last)
-            ranges.append((first, last))
-        return self.rows_within(*ranges)
-
-    def rows_sharing(self, key: Sequence[str], commit: Commit) -> DataFrame:
-        """All rows, old and new, of the groups to which a commit has added. `key` includes the ordered column."""
-        new = self.rows_of(commit)
-        if self.live_commits == [commit]:
-            return new
-        return lookup(self.rows_near(new), new.select(*key).distinct(), key, "left_semi")
+    def rows_near(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the partitions in which those of `wanted` would lie."""
+        return self.rows_in(self.partitioning.cells_of(wanted))
 
     def append(self, rows: DataFrame, label: str | None = None, **metrics: Column) -> Commit:
         """Commit rows and record `metrics`, numeric aggregates over them.
@@ -153,86 +123,52 @@ class Ledger:
         A label is committed once: using it again computes nothing and returns the earlier commit.
         Without a label, appending no rows to an existing table leaves no record.
         """
-        if label is not None and (earlier := self.find(label)):
-            return earlier
-        self._merge_small_commits()
-        return self._commit(rows, label, 0, metrics)
+        return self._commit(rows, label, False, metrics)
 
-    def replace(self, rows: DataFrame) -> Commit:
-        """Commit rows in place of all earlier commits, which readers see until this one is complete."""
-        return self._commit(rows, None, len(self.live_commits), {})
+    def replace(self, rows: DataFrame, label: str | None = None, **metrics: Column) -> Commit:
+        """Like `append`, but in place of all earlier commits, which readers see until this one is complete."""
+        return self._commit(rows, label, True, metrics)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> Commit:
         """Commit one row for each `key` that is not stored yet.
 
-        In an ordered ledger, copies must agree in the ordered column. Only the stored rows near the new ones
-        are then searched, so the cost follows the delivery and not the table.
+        In a partitioned ledger, copies must fall in the same partition, since only those of `rows` are searched.
         """
         fresh = rows.dropDuplicates(list(key))
         if not self.is_empty:
-            stored = self.rows_near(rows) if self._ordered_by else self.read()
+            stored = self.rows_near(rows) if self.partitioning else self.read()
             fresh = lookup(fresh, stored.select(*key), key, "left_anti")
         return self.append(fresh, label)
 
     def retired_folders(self) -> list[str]:
         """The folders of replaced commits and of dead writes. Their owner may delete them once no reader is left."""
-        live, newest = {commit.part for commit in self.live_commits}, f"part-{self.commit_count:08d}"
-        parts = (name for name in Folder(self.spark, self.folder).names() if name.startswith("part-"))
+        live, newest = {commit.part for commit in self.commits}, f"{_PART}={self.commit_count:08d}"
+        parts = (name for name in Folder(self.spark, self.folder).names() if name.startswith(_PART))
         return [f"{self.folder}/{name}" for name in parts if name not in live and name < newest]
 
-    def _is_timed(self, rows: DataFrame) -> bool:
-        return isinstance(rows.schema[self._ordered_by].dataType, TimestampType)
-
-    def _order_key(self, rows: DataFrame, column: str) -> Column:
-        return F.unix_micros(column) if self._is_timed(rows) else F.col(column).cast("bigint")
-
-    def _merge_small_commits(self) -> None:
-        """Merge only where every row lands in a commit twice the size, so none is rewritten often."""
-        newest = self.live_commits[-_MERGE_WIDTH:]
-        sizes = [commit.row_count for commit in newest]
-        if len(newest) == _MERGE_WIDTH and 2 * max(sizes) <= sum(sizes):
-            merged = self._condense(self.rows_of(*newest))
-            if self._ordered_by:
-                # The hash lets a value that is too frequent for one file go on in the next.
-                merged = merged.repartitionByRange(self._ordered_by, F.xxhash64(*merged.columns[:2]))
-            self._commit(merged, None, len(newest), {})
-
-    def _commit(self, rows: DataFrame, label: str | None, replaces: int, metrics: dict[str, Column]) -> Commit:
-        if self._ordered_by:
-            key = self._order_key(rows, self._ordered_by)
-            rows, metrics = rows.sortWithinPartitions(key), {**metrics, "span": F.array(F.min(key), F.max(key))}
-        part = f"part-{self.commit_count:08d}-{uuid.uuid4().hex}"
-        _, observed = write_table(rows, f"{self.folder}/{part}", row_count=F.count("*"), **metrics)
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        if not commits:
+            raise FileNotFoundError(f"nothing has been committed to {self.folder}")
+        schema = StructType.fromJson(commits[-1].schema).add(_PART, "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*(f"{self.folder}/{commit.part}" for commit in commits)).drop(_PART)
+
+    def _commit(self, rows: DataFrame, label: str | None, replaces: bool, metrics: dict[str, Column]) -> Commit:
+        if label is not None and (earlier := self.find(label)):
+            return earlier
+        if self.partitioning:
+            rows = rows.withColumn(_CELL, self.partitioning.cell)
+            rows = rows if self.partitioning.clustered else rows.hint("rebalance", _CELL)
+        part, cells = f"{_PART}={self.commit_count:08d}-{uuid.uuid4().hex}", [_CELL] if self.partitioning else []
+        _, observed = write_table(rows, f"{self.folder}/{part}", cells, row_count=F.count("*"), **metrics)
         commit = Commit(label, part, rows.schema.jsonValue(), observed, replaces)
-        if commit.row_count or label is not None or replaces or not self.commits:
-            self._records.publish(self._next_record, json.dumps(asdict(commit)).encode())
-            self._remember(commit)
-            if self.commit_count % _SNAPSHOT_EVERY == 0:
-                self._take_snapshot()
+        with self._publishing:
+            if commit.row_count or label is not None or replaces or not self.commits:
+                self._records.publish(f"{self.commit_count:08d}.json", json.dumps(asdict(commit)).encode())
+                self.commit_count += 1
+                self.commits = [commit] if replaces else [*self.commits, commit]
         return commit
 
-    @property
-    def _next_record(self) -> str:
-        return f"{self.commit_count:08d}.json"
-
-    def _remember(self, commit: Commit) -> None:
-        self.commit_count += 1
-        self.commits.append(commit)
-        self.live_commits = [*self.live_commits[: len(self.live_commits) - commit.replaces], commit]
-
-    def _take_snapshot(self) -> None:
-        self.commits = self.commits[-_SNAPSHOT_EVERY:]
-        snapshot = {"count": self.commit_count, "recent": self.commits, "live": self.live_commits}
-        self._snapshots.publish(self._next_record, json.dumps(snapshot, default=asdict).encode())
-
-    def _load(self) -> None:
-        for name in self._snapshots.names()[-1:]:
-            snapshot = json.loads(self._snapshots.read_text(name))
-            self.commit_count = snapshot["count"]
-            self.commits, self.live_commits = ([Commit(**c) for c in snapshot[kind]] for kind in ("recent", "live"))
-        while self._records.has(self._next_record):
-            self._remember(Commit(**json.loads(self._records.read_text(self._next_record))))
-
 
 def publish(rows: DataFrame, folder: str) -> DataFrame:
     """Make `rows` the whole content of the ledger in `folder`, and return them as stored."""
@@ -256,15 +192,12 @@ def in_ranges(work: DataFrame, key: Sequence[str], at_most: int) -> Iterator[Dat
 
 
 class StateTable:
-    """A table with one current row per key. An upsert writes only the changed rows; reads merge them.
-
-    The key's first column is an integer, by which the files are ordered.
-    """
+    """A log of changed rows, read as the newest row of each key. An upsert reads nothing."""
 
     _VERSION = "_version"
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
-        self.ledger = Ledger(spark, folder, condense=self._newest, ordered_by=key[0])
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], partitioning: Partitioning | None = None):
+        self.ledger = Ledger(spark, folder, partitioning=partitioning)
         self.key = list(key)
 
     @property
@@ -272,13 +205,12 @@ class StateTable:
         return self.ledger.is_empty
 
     def read(self) -> DataFrame:
-        return self._newest(self.ledger.read()).drop(self._VERSION)
+        return self._newest(self.ledger.read())
 
-    def rows_for(self, wanted: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """The current rows of the keys in `wanted`, or of their leading columns `by`, without reading the rest."""
-        by = list(by or self.key)
-        versions = lookup(self.ledger.rows_near(wanted), wanted.select(by).distinct(), by, "left_semi")
-        return self._newest(versions).drop(self._VERSION)
+    def rows_in(self, cells: Iterable[Any], wanted: DataFrame | None = None) -> DataFrame:
+        """The newest rows among some partitions; with `wanted`, which has key columns, only those that match it."""
+        versions = self.ledger.rows_in(cells)
+        return self._newest(versions if wanted is None else lookup(versions, wanted, wanted.columns, "left_semi"))
 
     def rows_of(self, commit: Commit) -> DataFrame:
         return self.ledger.rows_of(commit).drop(self._VERSION)
@@ -288,7 +220,7 @@ class StateTable:
         return self.ledger.append(rows.withColumn(self._VERSION, F.lit(self.ledger.commit_count)), label, **metrics)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        if len(self.ledger.live_commits) == 1:
-            return versions
+        if sum(commit.row_count > 0 for commit in self.ledger.commits) <= 1:
+            return versions.drop(self._VERSION)
         newest = F.max_by(F.struct(*versions.columns), self._VERSION).alias("newest")
-        return versions.groupBy(self.key).agg(newest).select("newest.*")
+        return versions.groupBy(self.key).agg(newest).select("newest.*").drop(self._VERSION)

@@ -2,65 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perdure.functions.lifecycle import spends_attempt, status_of
-from perdure.sources.ledger import Ledger, StateTable
+from perdure.functions.times import SECONDS_PER_DAY
+from perdure.operators.joins import lookup
+from perdure.sources.ledger import Ledger, Partitioning
 from perdure.sources.schemas import OPERATION_KEY, UPDATE_KEY
 
+# What an operation's state is made of.
+STATE_INPUTS = (*OPERATION_KEY, "seq", "ts", "op_type", "op_action", "payload")
+
+
+def partial_states(updates: DataFrame, *others: Column | str) -> DataFrame:
+    """Distinct updates as states of their own. Every value carries the seq that it came from."""
+    return updates.select(
+        *OPERATION_KEY,
+        F.expr("struct(seq, ts AS started_at) AS first"),
+        F.struct("seq", status_of().alias("status"), "op_type").alias("last"),
+        F.expr("if(payload IS NULL, NULL, struct(seq, payload)) AS result"),
+        F.lit(1).cast("bigint").alias("update_count"),
+        spends_attempt().cast("bigint").alias("failed_attempts"),
+        *others,
+    )
+
+
+def merge_states(states: DataFrame, *others: Column) -> DataFrame:
+    """One state for each operation out of any number, in any order, so a late update never replaces a newer one."""
+    return states.groupBy(*OPERATION_KEY).agg(
+        F.min("first").alias("first"),
+        *(F.max(name).alias(name) for name in ("last", "result")),
+        *(F.sum(name).alias(name) for name in ("update_count", "failed_attempts")),
+        *others,
+    )
+
+
+def flatten_states(states: DataFrame, *others: str) -> DataFrame:
+    return states.selectExpr(
+        *(*OPERATION_KEY, "last.status", "last.seq AS last_seq", "first.started_at"),
+        *("update_count", "failed_attempts", "result.payload", *others),
+    )
+
 
 class OperationStore:
-    """Merges loads of updates into one row per operation.
+    """Merges loads of updates into a table that reads as one row per operation.
 
-    Every stored value carries the seq that it came from, so a late update never replaces a newer one.
-    The applied updates are kept beside the table, and a load merges only those that are not among them. So it
-    may be repeated, with or without new arrivals and after a stop at any point, and changes nothing twice.
+    The applied updates are kept beside the table, partitioned by time, and a load takes only those that its own
+    partitions lack. So it may be repeated, with or without new arrivals and after a stop at any point, and changes
+    nothing twice. It then adds one folded state for each operation that it touches, and reads no earlier state, so its
+    cost does not grow with the table. The table is partitioned by a hash of the execution.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._applied = Ledger(spark, f"{folder}/applied_updates", ordered_by="ts")
-        self._states = StateTable(spark, f"{folder}/operations", OPERATION_KEY)
+    def __init__(self, spark: SparkSession, folder: str, partition_seconds: int = SECONDS_PER_DAY, buckets: int = 16):
+        by_time = Partitioning.by_time("ts", partition_seconds)
+        self._applied = Ledger(spark, f"{folder}/applied_updates", partitioning=by_time)
+        self._states = Ledger(spark, f"{folder}/operations", partitioning=Partitioning.by_hash("execution_id", buckets))
 
     def apply(self, updates: DataFrame, load_no: int) -> None:
         self._merge_last_load()
-        kept = (status_of().alias("status"), spends_attempt().alias("is_failed"), F.lit(load_no).alias("last_load"))
-        self._applied.append_new(updates.select(*OPERATION_KEY, "seq", "ts", "payload", *kept), UPDATE_KEY)
+        self._applied.append_new(updates.select(*STATE_INPUTS, F.lit(load_no).alias("last_load")), UPDATE_KEY)
+        self._merge_last_load()
+
+    def compact(self) -> None:
+        """Rewrite the table with one stored row per operation, which makes reads cheaper after many loads."""
         self._merge_last_load()
+        self._states.replace(_merged(self._states.read()), loads=F.lit(self._applied.commit_count))
+
+    def read(self, executions: DataFrame | None = None) -> DataFrame:
+        """All operations, or those of some `execution_id`s, for which only their partitions are read."""
+        states = self._states.read()
+        if executions is not None:
+            ids = executions.select("execution_id")
+            states = lookup(self._states.rows_near(ids), ids, "execution_id", "left_semi")
+        return flatten_states(_merged(states), "last_load")
 
     def _merge_last_load(self) -> None:
-        load = self._applied.last_append
-        if load is None or self._states.ledger.find(load.part):
-            return
-        states = self._applied.rows_of(load).selectExpr(
-            *OPERATION_KEY,
-            "struct(seq, ts AS started_at) AS first",
-            "struct(seq, status) AS last",
-            "if(payload IS NULL, NULL, struct(seq, payload)) AS result",
-            "last_load",
-            "1L AS update_count",
-            "if(is_failed, 1L, 0L) AS failed_attempts",
-        )
-        if not self._states.is_empty:
-            states = states.unionByName(self._states.rows_for(states))
-        self._states.upsert(_merge(states), load.part)
-
-    def read(self) -> DataFrame:
-        return self._states.read().selectExpr(
-            *OPERATION_KEY,
-            "last.status",
-            "last.seq AS last_seq",
-            "first.started_at",
-            "update_count",
-            "failed_attempts",
-            "result.payload",
-            "last_load",
-        )
-
-
-def _merge(states: DataFrame) -> DataFrame:
-    return states.groupBy(*OPERATION_KEY).agg(
-        F.min("first").alias("first"),
-        *(F.max(name).alias(name) for name in ("last", "result", "last_load")),
-        *(F.sum(name).alias(name) for name in ("update_count", "failed_attempts")),
-    )
+        merged = self._states.commits[-1].metrics["loads"] if self._states.commits else 0
+        if merged < self._applied.commit_count:
+            states = _merged(partial_states(self._applied.rows_of(self._applied.commits[-1]), "last_load"))
+            self._states.append(states, loads=F.lit(self._applied.commit_count))
+
+
+def _merged(states: DataFrame) -> DataFrame:
+    return merge_states(states, F.max("last_load").alias("last_load"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -15,6 +15,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_DRAFT = "_draft-"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_folders: WeakKeyDictionary[SparkContext, _ScratchFolder] = WeakKeyDictionary()
@@ -42,7 +43,7 @@ class Folder:
         if not self._fs.exists(self._path):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith((_DRAFT, ".")))
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._make_path(self._path, name))
@@ -56,7 +57,7 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is never replaced."""
-        draft = self._make_path(self._path, f"_draft-{uuid.uuid4().hex}")
+        draft = self._make_path(self._path, f"{_DRAFT}{uuid.uuid4().hex}")
         target = self._make_path(self._path, name)
         stream = self._fs.create(draft, False)
         try:
@@ -108,11 +109,13 @@ def job_folder(spark: SparkSession, name: str, chosen: str | os.PathLike | None
     return f"{shared_folder(spark)}/perdure-{name}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Write rows to a new folder. Returns them as stored, with aggregates observed during the write."""
     observation = Observation()
     observed = rows.observe(observation, *(m.alias(name) for name, m in metrics.items())) if metrics else rows
-    observed.write.parquet(path)
+    observed.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if metrics else {}
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -70,3 +70,18 @@ def call_counter(folder: Path):
         (folder / uuid4().hex).write_text(str(call))
 
     return note, lambda: sorted(path.read_text() for path in folder.iterdir())
+
+
+def spoil(folder: Path, is_chosen: Callable[[pa.Table], bool] = lambda _rows: True) -> Callable[[], None]:
+    """Make some Parquet files unreadable, to prove that they are not opened. Returns a function that mends them."""
+    files = (file for file in folder.rglob("part-*.parquet") if pq.read_metadata(file).num_rows)
+    contents = {file: file.read_bytes() for file in files if is_chosen(pq.ParquetFile(file).read())}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+
+    def mend() -> None:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+    return mend

@@ -1,3 +1,4 @@
+from datetime import UTC
 from hashlib import sha256
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 
 from perdure.sources.ingest import JournalIngest, write_json_lines
 from perdure.sources.large_payloads import OffloadedJournal, PathEncoding, PayloadFiles
-from perdure.sources.ledger import Ledger, StateTable, publish
+from perdure.sources.ledger import Ledger, Partitioning, StateTable, publish
 from perdure.sources.operation_store import OperationStore
 from perdure.sources.storage import materialize, scratch_scope, shared_folder
 from tests.compare import assert_same_rows
-from tests.rows import at, frame, update, values
+from tests.rows import at, frame, spoil, update, values
 
 
 def test_a_write_that_fails_leaves_no_rows(spark, tmp_path):
@@ -22,13 +23,13 @@ def test_a_write_that_fails_leaves_no_rows(spark, tmp_path):
     assert values(Ledger(spark, str(tmp_path)).read()) == [0, 1]
 
 
-def test_a_label_is_committed_once_even_after_its_commit_was_merged(spark, tmp_path):
+def test_a_label_is_committed_once(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), base=spark.range(1))
     for n in range(1, 19):
         ledger.append(spark.range(n, n + 1), f"load-{n}")
     reopened = Ledger(spark, str(tmp_path), base=spark.range(1))
     reopened.append(spark.range(50, 90), "load-1")
-    assert values(reopened.read()) == list(range(19)) and len(reopened.live_commits) == 3
+    assert values(reopened.read()) == list(range(19)) and len(reopened.commits) == 18
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -43,13 +44,12 @@ def test_publishing_replaces_the_content_even_by_nothing(spark, tmp_path):
     assert values(publish(spark.range(0), str(tmp_path))) == []
 
 
-def test_upserts_survive_the_merges_that_keep_reads_short(spark, tmp_path):
-    table = StateTable(spark, str(tmp_path), ["key"])
-    for version in range(19):
+def test_the_newest_upsert_of_each_key_counts(spark, tmp_path):
+    table = StateTable(spark, str(tmp_path), ["key"], Partitioning(F.col("key") % 2))
+    for version in range(7):
         table.upsert(frame("key int, version int", [(version % 4, version)]))
-    assert table.ledger.read().count() == 7
-    assert values(table.read()) == [(0, 16), (1, 17), (2, 18), (3, 15)]
-    assert values(table.rows_for(frame("key int", [(1,), (3,), (3,), (5,)]))) == [(1, 17), (3, 15)]
+    assert values(table.read()) == [(0, 4), (1, 5), (2, 6), (3, 3)]
+    assert values(table.rows_in([1], frame("key int", [(0,), (3,), (3,), (5,)]))) == [(3, 3)]
 
 
 def test_a_scratch_scope_frees_only_its_own_tables(spark):
@@ -165,30 +165,54 @@ def test_the_operation_store_applies_what_a_repeated_load_has_gained_even_after_
     arrivals = [update(1, "START"), update(2, "RETRY"), update(3, "SUCCEED")]
     OperationStore(spark, str(tmp_path)).apply(frame("operation_updates", arrivals[:1]), 3)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(StateTable, "upsert", lambda *_: 1 / 0)
+        patch.setattr("perdure.sources.operation_store.partial_states", lambda *_: 1 / 0)
         OperationStore(spark, str(tmp_path)).apply(frame("operation_updates", arrivals[:2]), 3)
     store = OperationStore(spark, str(tmp_path))
     store.apply(frame("operation_updates", arrivals), 3)
     assert values(store.read(), "status", "update_count", "failed_attempts") == [("SUCCEEDED", 3, 1)]
 
 
-def test_a_ledger_opens_from_its_snapshot_and_names_the_folders_that_it_has_retired(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("perdure.sources.ledger._SNAPSHOT_EVERY", 2)
+def test_a_ledger_opens_from_its_last_replacement_and_names_the_folders_that_it_has_retired(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
     replaced = ledger.append(spark.range(9))
     ledger.replace(spark.range(1))
     for n in (1, 2, 3):
         ledger.append(spark.range(n, n + 1))
     # This record is corrupted on purpose for the test.
-    (tmp_path / "commits" / "00000001.json").write_text("?")
+    (tmp_path / "commits" / "00000000.json").write_text("?")
     reopened = Ledger(spark, str(tmp_path))
-    assert values(reopened.read()) == [0, 1, 2, 3] and (reopened.commit_count, len(reopened.commits)) == (5, 3)
+    assert values(reopened.read()) == [0, 1, 2, 3] and (reopened.commit_count, len(reopened.commits)) == (5, 4)
     assert reopened.retired_folders() == [f"{tmp_path}/{replaced.part}"]
 
 
-def test_a_search_for_a_recent_key_and_a_straggler_skips_the_commits_between_them(spark, tmp_path):
-    ledger = Ledger(spark, str(tmp_path), ordered_by="id")
-    for first in range(0, 5_000, 1_000):
-        ledger.append(spark.range(first, first + 1_000, numPartitions=1))
-    found = ledger.rows_near(frame("id bigint", [(3,), (4_500,), (4_502,), (9_999,)]))
-    assert values(found) == [3, 4_500, 4_501, 4_502] and len(found.inputFiles()) == 2
+def test_a_search_for_a_recent_row_and_a_straggler_skips_the_partitions_between_them(spark, tmp_path, capsys):
+    ledger = Ledger(spark, str(tmp_path), partitioning=Partitioning.by_time("ts", seconds=10))
+    for first in (0, 25):
+        ledger.append(frame("ts timestamp", [(at(n),) for n in range(first, first + 25)]))
+    found = ledger.rows_near(frame("ts timestamp", [(at(3),), (at(45),), (at(999),)]))
+    found.explain("formatted")
+    assert "PartitionFilters: [_cell" in capsys.readouterr().out
+    spoil(tmp_path, lambda rows: at(10) <= rows["ts"][0].as_py().replace(tzinfo=UTC) < at(40))
+    assert values(found) == [at(n) for n in (*range(10), *range(40, 50))]
+
+
+def test_a_load_reads_no_stored_state_and_only_the_applied_updates_of_its_own_time(spark, tmp_path):
+    def load(number):
+        updates = frame("operation_updates", [update(100 * number, "RETRY", execution_id=n) for n in range(10)])
+        return updates.withColumn("execution_id", F.xxhash64("execution_id"))
+
+    store = OperationStore(spark, str(tmp_path), partition_seconds=100, buckets=4)
+    for number in range(3):
+        store.apply(load(number), number)
+    restore = spoil(tmp_path, lambda rows: "ts" not in rows.column_names or rows["seq"][0].as_py() < 200)
+    store.apply(load(2).union(load(3)), 3)
+    restore()
+    assert set(values(store.read(), "update_count", "last_seq", "last_load")) == {(4, 300, 3)}
+
+    store.compact()
+    store.apply(load(3), 4)
+    one = load(0).limit(1)
+    (wanted,) = values(one, "execution_id")
+    assert Ledger(spark, str(tmp_path / "operations")).read().count() == 10
+    spoil(tmp_path, lambda rows: wanted not in rows["execution_id"].to_pylist())
+    assert values(store.read(one), "execution_id", "update_count") == [(wanted, 4)]
