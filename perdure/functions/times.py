@@ -33,10 +33,6 @@ def plus_seconds(time: Column | str, seconds: Column | str | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + seconds.cast("bigint") * MICROS_PER_SECOND)
 
 
-def just_after(time: Column | str) -> Column:
-    return F.timestamp_micros(F.unix_micros(time) + 1)
-
-
 def deadline(time: Column | str, seconds: Column | str) -> Column:
     """When a time limit runs out. Null or less than a second means no limit, and gives null."""
     seconds = F.col(seconds) if isinstance(seconds, str) else seconds

@@ -11,6 +11,7 @@ from perdure.sources.export import read_stream
 from perdure.sources.ingest import JournalIngest
 from perdure.sources.schemas import UPDATE_KEY
 from perdure.sources.storage import job_folder
+from perdure.streaming.archive import ExecutionArchive
 from perdure.streaming.journal import JournalAppender, StatusFeed
 
 
@@ -34,3 +35,9 @@ def follow_status_changes(spark: SparkSession, inbox: str, out_dir: str | None =
     """Take all new Parquet files as one delivery, and add the status changes that it brings to a feed."""
     job = StatusFeed(spark, job_folder(spark, "status-feed", out_dir))
     return job.catch_up(read_stream(spark, "operation_updates", inbox, delivery_bytes=None)).read()
+
+
+def archive_closed_executions(spark: SparkSession, inbox: str, out_dir: str | None = None) -> DataFrame:
+    """Take all new Parquet files as one delivery, archive the executions that it closes, and show where each one is."""
+    job = ExecutionArchive(spark, job_folder(spark, "execution-archive", out_dir))
+    return job.catch_up(read_stream(spark, "operation_updates", inbox, delivery_bytes=None)).read()

@@ -37,6 +37,6 @@ class Export:
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
 
-    def stream(self, table: str) -> DataFrame:
+    def stream(self, table: str, delivery_bytes: int | None = DEFAULT_DELIVERY_BYTES) -> DataFrame:
         # The file source accepts a single file only when a glob names it.
-        return read_stream(self.spark, table, f"{self.folder}/{{{table}}}.parquet")
+        return read_stream(self.spark, table, f"{self.folder}/{{{table}}}.parquet", delivery_bytes=delivery_bytes)

@@ -5,69 +5,86 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdure.functions.completion import INVALID, PENDING, CompletionRule
-from perdure.operators.fanouts import ITEM_KEY, current_progress, decide, tally, unstarted
-from perdure.operators.joins import lookup
+from perdure.functions.completion import INVALID, PENDING, CompletionRule, decide_in_order
+from perdure.functions.payloads import computed_once
+from perdure.operators.fanouts import COMPLETION_ORDER, ITEM_KEY, current_progress, decide, tally, unstarted
+from perdure.sources.ledger import Partitioning
 from perdure.sources.storage import materialize
-from perdure.streaming.base import StreamJob, label
+from perdure.streaming.base import KeyedJob, label
+
+DEFAULT_STATE_ITEMS = 16_384
 
 _DECISION = ("fanout_id", "reason", "succeeded", "failed", "decided_at")
+_REPORT = (*ITEM_KEY, "completed_at", "ok")
 
 
-class LiveCompletion(StreamJob):
+class LiveCompletion(KeyedJob):
     """Keeps a decision for every valid fan-out with items that has been reported on.
 
-    The fan-outs and their items are those at the first delivery. A late report can move a decision to an earlier
-    time, but never to a later one, so reports from after a decision are dropped on arrival. While a threshold rule
-    does not hold at a fan-out's totals it has held at no point before, so a delivery only adds to those totals.
-    Reports are put in order just to find the deciding one.
+    The fan-outs and their items are those at the first start. Spark's state store holds each fan-out's distinct
+    reports, so a late one still revises the decision, and a delivery reads only the fan-outs that it touches.
+
+    One with more than `state_items` items would be too much for a single key, and is decided alike by other means.
+    Spark's state drops the copies among its reports, item by item, and keeps its totals. While a threshold rule does
+    not hold at those it has held at no point before. Once it does, the reports are read from the fan-out's own
+    partition of a table and put in order across the cluster.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fanouts: DataFrame, items: DataFrame, rule: CompletionRule):
+    key = ("fanout_id",)
+    table_name = "decisions"
+    output_mode = "update"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        fanouts: DataFrame,
+        items: DataFrame,
+        rule: CompletionRule,
+        state_items: int = DEFAULT_STATE_ITEMS,
+    ):
         super().__init__(spark, folder)
         self.rule = rule
-        self._registered = unstarted(fanouts, items).where("total > 0")
-        self._fanouts = self._ledger("fanouts", ordered_by="fanout_id")
-        self._reports = self._ledger("reports", ordered_by="completed_at")
-        self._decisions = self._state_table("decisions", "fanout_id")
+        self._large_reports = self._ledger("large_reports", Partitioning(F.col("fanout_id")))
+        valid = unstarted(fanouts, items).where("total > 0").where(~rule.reason(current_progress()).eqNullSafe(INVALID))
+        registry = self._ledger("fanouts")
+        sized = valid.withColumn("is_large", F.col("total") > state_items)
+        registered = registry.append(sized, "registered", large=F.count_if("is_large"))
+        self._fanouts, self._has_large = registry.rows_of(registered), registered.metrics["large"] > 0
 
     def _prepare(self, reports: DataFrame) -> DataFrame:
-        return reports.select(*ITEM_KEY, "completed_at", "ok")
+        decisions = self._decided_in_state(reports.select(*_REPORT))
+        if not self._has_large:
+            return decisions
+        large = self._fanouts.where("is_large").select("fanout_id")
+        distinct = reports.select(*_REPORT).join(large, "fanout_id").dropDuplicates(list(ITEM_KEY))
+        counts = (F.count_if("ok").alias("succeeded"), F.count_if(~F.col("ok")).alias("failed"))
+        totals = distinct.groupBy("fanout_id").agg(*counts)
+        return decisions.unionByName(distinct, allowMissingColumns=True).unionByName(totals, allowMissingColumns=True)
+
+    def _decided_in_state(self, reports: DataFrame) -> DataFrame:
+        fanouts = self._fanouts.where("NOT is_large").drop("succeeded", "failed", "is_large")
+        heard = reports.join(fanouts, "fanout_id").groupBy(fanouts.columns)
+        standings = heard.agg(F.sort_array(F.collect_set(F.struct(*COMPLETION_ORDER, "ok"))).alias("reports"))
+        cut = decide_in_order(F.col("reports"), lambda report: report["ok"], self.rule, F.col("total"))
+        return computed_once(standings, cut=cut).selectExpr(
+            *("fanout_id", f"nvl(cut.reason, '{PENDING}') AS reason"),
+            *("bigint(cut.succeeded) AS succeeded", "bigint(cut.failed) AS failed"),
+            "if(cut.reason IS NULL, NULL, get(reports, cut.succeeded + cut.failed - 1).completed_at) AS decided_at",
+        )
 
     def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
-        # The items are counted once, not for every delivery.
-        self._fanouts.append(self._registered, "registered")
-        known = None if self._decisions.is_empty else materialize(self._decisions.rows_for(batch))
-        if known is not None:
-            decided = lookup(batch, known.select("fanout_id", "decided_at"), "fanout_id")
-            batch = decided.where("(completed_at > decided_at) IS NOT TRUE").drop("decided_at")
-        new = self._reports.rows_of(self._reports.append_new(batch, ITEM_KEY, label(delivery_no)))
-        standing = materialize(self._standing(new, known))
+        if self._has_large:
+            batch = materialize(batch)
+            self._large_reports.append(batch.where("item_id IS NOT NULL").select(*_REPORT), label(delivery_no))
+            totals = batch.where("reason IS NULL AND item_id IS NULL").select("fanout_id", "succeeded", "failed")
+            batch = batch.where("reason IS NOT NULL").select(*_DECISION).unionByName(self._decided_from_table(totals))
+        super()._deliver(batch, delivery_no)
 
-        is_pending = F.col("reason").isNull() & F.lit(self.rule.custom is None)
-        due = standing.where(~is_pending).drop("reason").withColumns({"succeeded": F.lit(0), "failed": F.lit(0)})
-        spans = due.selectExpr("fanout_id", "first_at AS completed_at", "last_at")
-        nearby = new if known is None else self._reports.rows_near(spans, until="last_at")
-        decided = decide(due, tally(lookup(nearby, due.select("fanout_id"), "fanout_id", "left_semi")), self.rule)
+    def _decided_from_table(self, totals: DataFrame) -> DataFrame:
+        standing = totals.join(self._fanouts.where("is_large").drop("succeeded", "failed"), "fanout_id")
+        is_pending = self.rule.reason(current_progress()).isNull() & F.lit(self.rule.custom is None)
+        due = standing.where(~is_pending).withColumns({"succeeded": F.lit(0), "failed": F.lit(0)})
+        decided = decide(due, tally(self._large_reports.rows_near(due)), self.rule)
         pending = standing.where(is_pending).withColumn("reason", F.lit(PENDING))
-        decisions = decided.unionByName(pending, allowMissingColumns=True)
-        self._decisions.upsert(decisions.select(*_DECISION, "first_at", "last_at"), label(delivery_no))
-
-    def _standing(self, new: DataFrame, known: DataFrame | None) -> DataFrame:
-        """The valid fan-outs with new reports: their totals, the span of their reports, and the rule's verdict."""
-        parts = new.selectExpr(
-            *("fanout_id", "bigint(ok) AS succeeded", "bigint(NOT ok) AS failed"),
-            *("completed_at AS first_at", "completed_at AS last_at"),
-        )
-        if known is not None:
-            parts = parts.unionByName(known.join(new.select("fanout_id").distinct(), "fanout_id").select(parts.columns))
-        folds = {"succeeded": F.sum, "failed": F.sum, "first_at": F.min, "last_at": F.max}
-        totals = parts.groupBy("fanout_id").agg(*(fold(name).alias(name) for name, fold in folds.items()))
-        return (
-            totals.join(self._fanouts.rows_near(new).drop("succeeded", "failed"), "fanout_id")
-            .withColumn("reason", self.rule.reason(current_progress()))
-            .where(~F.col("reason").eqNullSafe(INVALID))
-        )
-
-    def read(self) -> DataFrame:
-        return self._decisions.read().select(*_DECISION)
+        return decided.unionByName(pending, allowMissingColumns=True).select(*_DECISION)

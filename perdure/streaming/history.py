@@ -2,75 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from operator import itemgetter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perdure.functions.lifecycle import CLOSING_EVENTS
-from perdure.operators.joins import lookup
-from perdure.streaming.base import StreamJob, label
-
+from perdure.streaming.base import KeyedJob
+from perdure.streaming.state import Summary, keyed_summaries
 
-def _bits_through(event_no: str) -> str:
-    """SQL for how many of the numbers in a row's `word` of `bits` are at most `event_no`."""
-    return f"""
-        bit_count(CASE
-            WHEN word < shiftright({event_no}, 6) THEN bits
-            WHEN word = shiftright({event_no}, 6) THEN shiftleft(bits, int(63 - ({event_no} & 63)))
-            ELSE 0L
-        END)
-    """
+_PAGE_BITS = 14
 
 
-class HistoryFollower(StreamJob):
+class HistoryFollower(KeyedJob):
     """Keeps each execution's progress: its closing event, and whether all events up to it have come.
 
-    The event numbers seen are kept as bits, 64 to a row. Setting a bit twice changes nothing, so copies
-    need no other record, and a long history is many small rows rather than one large state.
+    A history is cut into pages of 16,384 event numbers, each with its own state, so a long one is spread over the
+    cluster. The execution's state is just a few counts for each page.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._seen = self._ledger("seen_events", ordered_by="execution_id")
-        self._progress = self._state_table("progress", "execution_id")
+    key = ("execution_id",)
+    table_name = "progress"
+    output_mode = "update"
 
     def _prepare(self, events: DataFrame) -> DataFrame:
         closing = F.when(F.col("event_type").isin(*CLOSING_EVENTS), F.struct("event_no", "event_type", "ts"))
-        return events.select(
-            "execution_id",
-            F.expr("shiftright(event_no, 6) AS word"),
-            F.expr("shiftleft(1L, int(event_no & 63)) AS bits"),
-            F.expr("event_no AS last_event_no"),
-            closing.alias("closing"),
+        pages = events.groupBy("execution_id", F.shiftright("event_no", _PAGE_BITS).alias("page")).agg(
+            F.collect_set("event_no").alias("numbers"), F.min(closing).alias("closing")
         )
-
-    def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
-        stored = self._seen.rows_sharing(["execution_id"], self._seen.append(_merge_words(batch), label(delivery_no)))
-        ends = stored.groupBy("execution_id").agg(
-            F.min("closing").alias("closing"), F.expr("coalesce(min(closing.event_no), max(last_event_no)) AS through")
-        )
-        progress = (
-            lookup(_merge_words(stored).select("execution_id", "word", "bits"), ends, "execution_id")
-            .groupBy("execution_id", "closing", "through")
-            .agg(
-                F.expr(f"sum({_bits_through('through')}) AS event_count"),
-                F.expr(f"sum({_bits_through('least(through, 0L)')}) AS below_one"),
-            )
-            .selectExpr(
-                "execution_id",
-                "closing.event_type AS closing_type",
-                "closing.ts AS closed_at",
-                "event_count",
-                "through AS last_event_no",
-                "closing IS NOT NULL AND event_count - below_one >= through AS is_complete",
-            )
+        counts = """array(struct(
+            page, size(numbers) AS seen, closing, through, size(filter(numbers, n -> n <= through)) AS counted,
+            size(filter(numbers, n -> n BETWEEN 1 AND through)) AS from_one
+        )) AS pages"""
+        pages = pages.withColumn("through", F.expr("coalesce(closing.event_no, array_max(numbers))"))
+        histories = keyed_summaries(pages.selectExpr("execution_id", counts), self.key, _merge_pages)
+        present = "aggregate(pages.from_one, 0L, (a, b) -> a + b)"
+        return histories.withColumn("last", F.element_at("pages", -1)).selectExpr(
+            *("execution_id", "last.closing.event_type AS closing_type", "last.closing.ts AS closed_at"),
+            "aggregate(pages.counted, 0L, (a, b) -> a + b) AS event_count",
+            "last.through AS last_event_no",
+            f"last.closing IS NOT NULL AND {present} >= last.through AS is_complete",
         )
-        self._progress.upsert(progress, label(delivery_no))
-
-    def read(self) -> DataFrame:
-        return self._progress.read()
 
 
-def _merge_words(words: DataFrame) -> DataFrame:
-    return words.groupBy("execution_id", "word").agg(
-        F.bit_or("bits").alias("bits"), F.max("last_event_no").alias("last_event_no"), F.min("closing").alias("closing")
-    )
+def _merge_pages(histories: list[Summary]) -> Summary:
+    """The fullest version of each page, in order, up to the first with a closing event."""
+    versions = sorted((page for history in histories for page in history["pages"]), key=itemgetter("page", "seen"))
+    pages = list({page["page"]: page for page in versions}.values())
+    closed = next((place for place, page in enumerate(pages) if page["closing"]), len(pages))
+    return {"pages": pages[: closed + 1]}

@@ -2,55 +2,53 @@
 
 from __future__ import annotations
 
-from typing import Any
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdure.functions.lifecycle import ends_operation
-from perdure.functions.times import just_after, micros_between
+from perdure.functions.lifecycle import ends_operation, status_of
+from perdure.functions.times import MICROS_PER_SECOND
 from perdure.functions.validation import check_seconds
-from perdure.operators.invokes import pair_responses
 from perdure.sources.schemas import OPERATION_KEY, UPDATE_KEY
-from perdure.streaming.base import TimedJob, label
+from perdure.streaming.base import TimedJob
+from perdure.streaming.state import Alarm, Summary, keyed_summaries
 
 
 class InvokeResponses(TimedJob):
     """Gives each request its response's status, or WAITING and after `patience_seconds` OVERDUE.
 
-    Requests and responses are kept, so a response may arrive before its request, and one that was in
-    time but arrives late still replaces OVERDUE.
+    The distinct requests and ends of each operation meet in a stream-stream join, so either may come first, by any
+    margin. Each request keeps the first end that was in time, and one that arrives late still replaces OVERDUE.
     """
 
     key = UPDATE_KEY
 
-    def __init__(self, spark: SparkSession, folder: str, patience_seconds: int = 900, **clock: Any):
-        super().__init__(spark, folder, **clock)
+    def __init__(self, spark: SparkSession, folder: str, patience_seconds: int = 900, as_of: datetime | None = None):
+        super().__init__(spark, folder, as_of)
         check_seconds("patience_seconds", patience_seconds)
         self.patience_seconds = patience_seconds
-        self._messages = self._ledger("requests_and_responses", ordered_by="execution_id")
 
     def _prepare(self, updates: DataFrame) -> DataFrame:
-        is_message = (F.col("op_type") == "CHAINED_INVOKE") & ((F.col("op_action") == "START") | ends_operation())
-        return updates.where(is_message).select(
-            *OPERATION_KEY, "seq", "ts", "op_action", "function_name", "error.error_type"
+        invokes, patience = updates.where("op_type = 'CHAINED_INVOKE'"), self.patience_seconds * MICROS_PER_SECOND
+        requests = invokes.where("op_action = 'START'").selectExpr(
+            *UPDATE_KEY, "op_id", "function_name", f"unix_micros(ts) + {patience}L AS due_at"
         )
-
-    def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
-        touched = self._messages.rows_sharing(OPERATION_KEY, self._messages.append(batch, label(delivery_no)))
-        paired = pair_responses(touched, self.patience_seconds)
-        self._settle(paired.withColumn("seen_at", F.greatest("ts", "response.ts")), delivery_no)
-
-    def _as_of(self, now: Column) -> dict[str, Column]:
-        outcome = F.coalesce("response.status", F.when(F.col("due_at") < now, "OVERDUE"), F.lit("WAITING"))
-        return {"outcome": outcome, "fires_at": F.when(outcome == "WAITING", just_after("due_at"))}
-
-    def read(self) -> DataFrame:
-        return self._outcomes.read().select(
-            *UPDATE_KEY,
-            "op_id",
-            "function_name",
-            "outcome",
-            "response.error_type",
-            micros_between("ts", "response.ts").alias("latency_micros"),
+        response = F.struct("seq", F.unix_micros("ts").alias("at"), status_of().alias("status"), "error.error_type")
+        ends = invokes.where(ends_operation()).select(*OPERATION_KEY, response.alias("response"))
+        answered = requests.dropDuplicates().join(ends.dropDuplicates(), list(OPERATION_KEY))
+        candidates = answered.where("response.seq > seq AND response.at <= due_at").unionByName(requests, True)
+        return keyed_summaries(candidates, self.key, _first_response, alarm=Alarm(self.clock, _overdue_at)).selectExpr(
+            *(*UPDATE_KEY, "op_id", "function_name"),
+            "coalesce(response.status, if(due_at < unix_micros(now), 'OVERDUE', 'WAITING')) AS outcome",
+            *("response.error_type", f"response.at - due_at + {patience}L AS latency_micros"),
         )
+
+
+def _first_response(candidates: list[Summary]) -> Summary:
+    answered = (request for request in candidates if request["response"])
+    return min(answered, key=lambda request: request["response"]["seq"], default=candidates[0])
+
+
+def _overdue_at(request: Summary) -> int | None:
+    return None if request["response"] else request["due_at"] + 1

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdure.functions.lifecycle import ends_operation, spends_attempt
+from perdure.functions.lifecycle import ends_operation, spends_attempt, status_of
 from perdure.functions.times import utc_hour
 from perdure.operators.joins import lookup
 from perdure.operators.journal import last_payload, last_where, operations
+from perdure.sources.ledger import Partitioning
 from perdure.sources.schemas import OPERATION_KEY, UPDATE_KEY
-from perdure.streaming.base import StreamJob, drain_if_stored, label
+from perdure.streaming.base import KeyedJob, StreamJob, drain_if_stored, label, store_new_updates
+from perdure.streaming.state import keyed_summaries
 
 Hook = Callable[[int, DataFrame], None]
 
@@ -21,28 +25,29 @@ _log = logging.getLogger(__name__)
 
 
 class JournalAppender(StreamJob):
-    """Stores each update of an at-least-once stream once, however long after it a copy comes."""
+    """Stores each update of an at-least-once stream once, however long after it a copy comes.
+
+    It holds no state. Copies have the same `ts`, so they are looked for in that day's partition of the journal.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.journal = self._ledger("journal", ordered_by="ts")
+        self.journal = self._ledger("journal", Partitioning.by_time("ts"))
 
     def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
-        self.journal.append_new(batch, UPDATE_KEY, label(delivery_no))
+        store_new_updates(batch, self.journal, delivery_no)
 
     def read(self) -> DataFrame:
         return self.journal.read()
 
 
-class LiveOperationStates(StreamJob):
+class LiveOperationStates(KeyedJob):
     """Keeps every operation's current state: the batch fold, run as a streaming aggregation."""
 
+    key = OPERATION_KEY
+    table_name = "operations"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._states = self._state_table("operations", *OPERATION_KEY)
-
     def _prepare(self, updates: DataFrame) -> DataFrame:
         folded = operations(
             updates,
@@ -61,39 +66,23 @@ class LiveOperationStates(StreamJob):
             "started_at",
         )
 
-    def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
-        drain_if_stored(batch, self._states, delivery_no)
-        self._states.upsert(batch, label(delivery_no))
-
-    def read(self) -> DataFrame:
-        return self._states.read()
-
 
 class StatusFeed(StreamJob):
     """Appends to a feed the operations that each delivery makes known or leaves in another status."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._statuses = self._state_table("statuses", *OPERATION_KEY)
         self._feed = self._ledger("feed")
 
+    def _prepare(self, updates: DataFrame) -> DataFrame:
+        statuses = updates.select(*OPERATION_KEY, "seq", status_of().alias("status"))
+        latest = keyed_summaries(statuses, OPERATION_KEY, partial(max, key=itemgetter("seq")), with_before=True)
+        return latest.where("before.status IS DISTINCT FROM status")
+
     def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
-        newest = operations(batch).select(*OPERATION_KEY, "last_seq", "status")
-        known = newest.limit(0) if self._statuses.is_empty else self._statuses.rows_for(batch)
-        advanced = (
-            lookup(
-                newest, known.selectExpr(*OPERATION_KEY, "last_seq AS old_seq", "status AS old_status"), OPERATION_KEY
-            )
-            .where("old_seq IS NULL OR last_seq > old_seq")
-            .drop("old_seq")
-        )
-        # The feed is cut from the stored upsert, so a stop between the two commits loses no change.
-        changes = (
-            self._statuses.rows_of(self._statuses.upsert(advanced, label(delivery_no)))
-            .where("old_status IS DISTINCT FROM status")
-            .selectExpr(*OPERATION_KEY, f"{delivery_no} AS delivery_no", "old_status", "status AS new_status")
-        )
-        self._feed.append(changes, label(delivery_no))
+        drain_if_stored(batch, self._feed, delivery_no)
+        columns = (f"{delivery_no} AS delivery_no", "before.status AS old_status", "status AS new_status")
+        self._feed.append(batch.selectExpr(*OPERATION_KEY, *columns), label(delivery_no))
 
     def read(self) -> DataFrame:
         return self._feed.read()
@@ -103,7 +92,8 @@ class LifecycleMetrics(StreamJob):
     """Counts starts, retries, successes and failures per hour, workflow and operation type.
 
     Each hook is called with a delivery's number and the counts that it adds. A hook that raises is
-    logged and skipped. After a restart a hook may see a delivery again, under the same number.
+    logged and skipped. After a restart a hook may see a delivery again, under the same number. The job's
+    delivery reports have the same counts over all that arrived, copies included.
     """
 
     GROUP = ("hour_start", "workflow", "op_type")
@@ -113,26 +103,22 @@ class LifecycleMetrics(StreamJob):
         super().__init__(spark, folder)
         self._workflows = executions.select("execution_id", "workflow")
         self._hooks = hooks
-        self._counted = self._ledger("counted_updates", ordered_by="ts")
+        self._counted = self._ledger("counted_updates", Partitioning.by_time("ts"))
         self._counts = self._ledger("counts")
 
+    def _arrival_counts(self) -> dict[str, Column]:
+        action = F.col("op_action")
+        conditions = (F.lit(True), action == "START", action == "RETRY", action == "SUCCEED")
+        return dict(zip(self.COUNTS, map(F.count_if, (*conditions, ends_operation() & (action != "SUCCEED")))))
+
     def _prepare(self, updates: DataFrame) -> DataFrame:
         return updates.select(*UPDATE_KEY, "ts", "op_type", "op_action")
 
     def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
-        fresh = self._counted.rows_of(self._counted.append_new(batch, UPDATE_KEY, label(delivery_no)))
-        action = F.col("op_action")
-        added = (
-            lookup(fresh.withColumn("hour_start", utc_hour("ts")), self._workflows, "execution_id")
-            .groupBy(*self.GROUP)
-            .agg(
-                F.count("*").alias("update_count"),
-                F.count_if(action == "START").alias("starts"),
-                F.count_if(action == "RETRY").alias("retries"),
-                F.count_if(action == "SUCCEED").alias("successes"),
-                F.count_if(ends_operation() & (action != "SUCCEED")).alias("failures"),
-            )
-        )
+        fresh = store_new_updates(batch, self._counted, delivery_no)
+        counts = (count.alias(name) for name, count in self._arrival_counts().items())
+        hourly = lookup(fresh.withColumn("hour_start", utc_hour("ts")), self._workflows, "execution_id")
+        added = hourly.groupBy(*self.GROUP).agg(*counts)
         stored = self._counts.rows_of(self._counts.append(added, label(delivery_no)))
         for hook in self._hooks:
             try:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from typing import Any
+from datetime import datetime
+from functools import partial
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perdure.functions.backoff import DEFAULT_RETRY, Backoff, jitter_fraction
@@ -12,7 +14,8 @@ from perdure.functions.lifecycle import spends_attempt
 from perdure.functions.times import plus_seconds
 from perdure.operators.journal import first_where, last_where, operations
 from perdure.sources.schemas import OPERATION_KEY
-from perdure.streaming.base import TimedJob, drain_if_stored
+from perdure.streaming.base import TimedJob
+from perdure.streaming.state import Alarm, keyed_summaries
 
 
 class _AggregatedTimers(TimedJob):
@@ -21,9 +24,14 @@ class _AggregatedTimers(TimedJob):
     key = OPERATION_KEY
     output_mode = "update"
 
-    def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
-        drain_if_stored(batch, self._outcomes, delivery_no)
-        self._settle(batch, delivery_no)
+    def _on_alarm(self, rows: DataFrame, fires_at: str) -> DataFrame:
+        """Each row with the clock as `now`, at once and again when that reaches `fires_at`.
+
+        Of an operation's rows, the one with the most `updates_seen` is the current one.
+        """
+        timed = rows.withColumn("fires_at", F.expr(f"unix_micros({fires_at})"))
+        alarm = Alarm(self.clock, itemgetter("fires_at"))
+        return keyed_summaries(timed, self.key, partial(max, key=itemgetter("updates_seen")), alarm=alarm)
 
 
 class WaitTimers(_AggregatedTimers):
@@ -35,31 +43,28 @@ class WaitTimers(_AggregatedTimers):
     def _prepare(self, updates: DataFrame) -> DataFrame:
         sets_timer = F.expr("op_type = 'WAIT' AND op_action = 'START' AND wait_seconds IS NOT NULL")
         cancels = F.col("op_action") == "CANCEL"
-        return (
+        waits = (
             updates.where(sets_timer | cancels)
             .groupBy(*OPERATION_KEY)
             .agg(
                 first_where(sets_timer, plus_seconds("ts", "wait_seconds")).alias("due_at"),
                 F.min(F.when(cancels, F.col("ts"))).alias("cancelled_at"),
-                F.max("ts").alias("seen_at"),
+                F.count("*").alias("updates_seen"),
             )
             .where("due_at IS NOT NULL")
         )
-
-    def _as_of(self, now: Column) -> dict[str, Column]:
-        due_at = F.col("due_at")
-        status = F.when(F.col("cancelled_at") < due_at, "CANCELLED").when(due_at <= now, "FIRED").otherwise("WAITING")
-        return {"status": status, "fires_at": F.when(status == "WAITING", due_at)}
-
-    def read(self) -> DataFrame:
-        return self._outcomes.read().select(*OPERATION_KEY, "due_at", "status")
+        status = "CASE WHEN cancelled_at < due_at THEN 'CANCELLED' WHEN due_at <= now THEN 'FIRED' ELSE 'WAITING' END"
+        timed = self._on_alarm(waits, "if(cancelled_at < due_at, NULL, due_at)")
+        return timed.selectExpr(*OPERATION_KEY, "due_at", f"{status} AS status")
 
 
 class RetryQueue(_AggregatedTimers):
     """Schedules a retry for each failed step: PENDING, then READY, until it is RECOVERED or EXHAUSTED."""
 
-    def __init__(self, spark: SparkSession, folder: str, strategy: Backoff = DEFAULT_RETRY, **clock: Any):
-        super().__init__(spark, folder, **clock)
+    def __init__(
+        self, spark: SparkSession, folder: str, strategy: Backoff = DEFAULT_RETRY, as_of: datetime | None = None
+    ):
+        super().__init__(spark, folder, as_of)
         self.strategy = strategy
 
     def _prepare(self, updates: DataFrame) -> DataFrame:
@@ -69,28 +74,19 @@ class RetryQueue(_AggregatedTimers):
             updates.where((F.col("op_type") == "STEP") & (fails | succeeds)),
             {"failures": fails},
             failure=last_where(fails, F.struct("ts", "error.error_type")),
-            seen_at=F.max("ts"),
+            updates_seen=F.count("*"),
         )
         recovered = F.col("op_action") == "SUCCEED"
         delay = self.strategy.delay(F.col("failures"), jitter_fraction(*OPERATION_KEY, "failures"))
-        return folded.where("failures > 0").select(
+        failed = folded.where("failures > 0").select(
             *OPERATION_KEY,
             "failures",
             "failure.error_type",
             recovered.alias("recovered"),
             F.when(~recovered, plus_seconds("failure.ts", delay)).alias("next_attempt_at"),
-            "seen_at",
+            "updates_seen",
         )
-
-    def _as_of(self, now: Column) -> dict[str, Column]:
-        due_at = F.col("next_attempt_at")
-        status = (
-            F.when(F.col("recovered"), "RECOVERED")
-            .when(due_at.isNull(), "EXHAUSTED")
-            .when(due_at <= now, "READY")
-            .otherwise("PENDING")
-        )
-        return {"status": status, "fires_at": F.when(status == "PENDING", due_at)}
-
-    def read(self) -> DataFrame:
-        return self._outcomes.read().select(*OPERATION_KEY, "failures", "error_type", "status", "next_attempt_at")
+        status = """CASE WHEN recovered THEN 'RECOVERED' WHEN next_attempt_at IS NULL THEN 'EXHAUSTED'
+                         WHEN next_attempt_at <= now THEN 'READY' ELSE 'PENDING' END AS status"""
+        timed = self._on_alarm(failed, "next_attempt_at")
+        return timed.selectExpr(*OPERATION_KEY, "failures", "error_type", status, "next_attempt_at")

@@ -5,30 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdure.plans.conditions import Condition, checks_made, usable_readings
-from perdure.streaming.base import StreamJob, label
+from perdure.plans.conditions import CHECK_ORDER, Condition, checks_made
+from perdure.streaming.base import KeyedJob
+from perdure.streaming.state import Summary, earliest, keyed_summaries
 
 
-class LiveWatches(StreamJob):
+class LiveWatches(KeyedJob):
     """Keeps every watch's standing under a condition, by the time of its readings and not their arrival.
 
-    A watch's row holds its earliest readings, as many as the attempt limit allows. No other reading can
+    A watch's state is its earliest readings, as many as the attempt limit allows. No other reading can
     ever matter, so the state stays bounded even for a watch that is polled for ever.
     """
 
+    key = ("watch_id",)
+    table_name = "watches"
+
     def __init__(self, spark: SparkSession, folder: str, condition: Condition):
         super().__init__(spark, folder)
         self.condition = condition
-        self._watches = self._state_table("watches", "watch_id")
-
-    def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
-        readings = batch
-        if not self._watches.is_empty:
-            readings = self._watches.rows_for(batch).select("watch_id", F.inline("readings")).unionByName(batch)
-        standing = F.element_at(checks_made(self.condition), -1)
-        self._watches.upsert(
-            usable_readings(readings, self.condition).withColumn("standing", standing), label(delivery_no)
-        )
-
-    def read(self) -> DataFrame:
-        return self._watches.read().select("watch_id", "standing.*")
+
+    def _prepare(self, readings: DataFrame) -> DataFrame:
+        limit = self.condition.wait.max_attempts
+
+        def merge(watches: list[Summary]) -> Summary:
+            return {"readings": earliest([watch["readings"] for watch in watches], CHECK_ORDER, limit)}
+
+        listed = readings.selectExpr("watch_id", "array(struct(* EXCEPT (watch_id))) AS readings")
+        standing = F.element_at(checks_made(self.condition), -1).alias("standing")
+        return keyed_summaries(listed, self.key, merge).select("watch_id", standing).select("watch_id", "standing.*")

@@ -1,24 +1,32 @@
 """Stream jobs give their batch result however rows are shuffled, cut into deliveries, or interrupted."""
 
 import time
-from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from perdure.functions.backoff import Fixed
+from perdure.functions.completion import CompletionRule
 from perdure.jobs.catalog import JOBS, sql_of
 from perdure.jobs.inboxes import follow_status_changes, store_update_stream
-from perdure.sources.export import read_stream
+from perdure.jobs.retries import full_progress
+from perdure.sources.export import Export, read_stream
 from perdure.sources.ledger import Ledger
+from perdure.streaming.archive import ExecutionArchive
 from perdure.streaming.callbacks import LiveCallbacks
+from perdure.streaming.completion import LiveCompletion
+from perdure.streaming.history import HistoryFollower
+from perdure.streaming.invokes import InvokeResponses
 from perdure.streaming.journal import JournalAppender, LifecycleMetrics, LiveOperationStates, StatusFeed
 from perdure.streaming.timers import RetryQueue, WaitTimers
+from perdure.streaming.watches import LiveWatches
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import arrow_rows, at, frame, update, values
+from tests.rows import arrow_rows, at, frame, spoil, update, values
 
+DAY = 86_400
 STREAMED = ("operation_updates", "callback_signals", "poll_readings", "item_reports", "history_events")
 STATIC = ("executions", "fanouts", "fanout_items")
 
@@ -38,6 +46,13 @@ class Inbox:
         return self.stream
 
 
+def wait_until(condition, seconds=180):
+    give_up_at = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < give_up_at
+        time.sleep(0.2)
+
+
 @pytest.fixture
 def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "inbox")
@@ -109,52 +124,85 @@ def test_state_is_kept_when_a_stored_delivery_comes_again(spark, tmp_path, inbox
     assert values(states, "status", "attempt", "started_at") == [("FAILED", 3, at(1))]
 
 
-def test_timers_fire_as_other_rows_move_the_clock(spark, tmp_path, inbox):
+@pytest.mark.independent
+def test_stored_timers_fire_by_the_clock_alone_which_never_runs_back(spark, tmp_path):
     def wait(seq, op_id, seconds):
         return update(seq, "START", op_id, op_type="WAIT", wait_seconds=seconds)
 
-    def restart():
-        return WaitTimers(spark, str(tmp_path), wall_clock=lambda: at(1_000))
-
-    # The wait "skewed" is stamped far ahead of the wall clock, and must not drag the timers along.
-    deliveries = ([wait(0, "short", 50), wait(60, "long", 900)], [wait(5_000, "skewed", 1), wait(70, "longest", 2_000)])
-    for delivery, fired in zip(deliveries, ([], ["short"])):
-        assert values(restart().catch_up(inbox.deliver(*delivery)).read().where("status = 'FIRED'"), "op_id") == fired
-    assert values(restart().advance_clock().read().where("status = 'FIRED'"), "op_id") == ["long", "short"]
-
-
-def test_a_followed_stream_fires_timers_while_it_is_quiet(spark, tmp_path, inbox):
-    timers = WaitTimers(spark, str(tmp_path))
-    stream = inbox.deliver(update(0, "START", op_type="WAIT", wait_seconds=1))
-    with ThreadPoolExecutor() as pool:
-        following = pool.submit(timers.follow, stream, tick_seconds=0.2)
-        give_up_at = time.monotonic() + 120
-        while len(list(tmp_path.glob("outcomes/commits/*.json"))) < 2 and time.monotonic() < give_up_at:
-            time.sleep(0.2)
-        for query in spark.streams.active:
-            query.stop()
-        following.result()
-    assert values(timers.read(), "status") == ["FIRED"]
-
-
-def test_a_retry_is_released_when_it_is_due(spark, tmp_path, inbox):
-    now = [at(10) - timedelta(microseconds=1)]
-    queue = RetryQueue(spark, str(tmp_path), Fixed(max_attempts=2, delay_seconds=10), wall_clock=lambda: now[0])
-    queue.catch_up(inbox.deliver(update(0, "RETRY", error={"error_type": "Timeout"})))
-    assert values(queue.advance_clock().read(), "status") == ["PENDING"]
-    now[0] = at(10)
-    assert values(queue.advance_clock().read(), "status") == ["READY"]
-
-
-def test_a_late_signal_that_was_sent_in_time_revises_a_timeout(spark, tmp_path, inbox):
-    signals = Inbox(spark, tmp_path / "signals", "callback_signals")
-    creation = update(0, "START", op_type="CALLBACK", callback_id="cb", timeout_seconds=30)
-    job = LiveCallbacks(spark, str(tmp_path), wall_clock=lambda: at(31))
-    job.catch_up(inbox.deliver(creation), signals.stream)
-    assert values(job.read(), "status") == ["STARTED"]
-    assert values(job.advance_clock().read(), "status", "ended_at") == [("TIMED_OUT", at(30))]
-    job.catch_up(inbox.stream, signals.deliver((1, "cb", at(30), "SUCCEED", "yes")))
-    assert values(job.read(), "status", "payload") == [("SUCCEEDED", "yes")]
+    def fired_at(seconds):
+        timers = WaitTimers(spark, str(tmp_path), as_of=at(seconds)).catch_up(inbox.stream)
+        return values(timers.read().where("status = 'FIRED'"), "op_id")
+
+    # The wait "skewed" is stamped far ahead of the clock, and must not drag the timers along.
+    inbox = Inbox(spark, tmp_path / "inbox")
+    inbox.deliver(wait(0, "short", 50), wait(60, "long", 900), wait(5_000, "skewed", 1), wait(70, "longest", 2_000))
+    assert fired_at(60) == ["short"]
+    assert fired_at(960) == ["long", "short"]
+    inbox.deliver(wait(1, "late", 500), wait(80, "longest", 1))
+    assert fired_at(0) == ["late", "long", "short"]
+
+
+@pytest.mark.independent
+def test_a_started_stream_fires_timers_while_it_is_quiet(spark, tmp_path):
+    inbox, timers = Inbox(spark, tmp_path / "inbox"), WaitTimers(spark, str(tmp_path))
+    query = timers.start(inbox.stream, processingTime="1 second")
+    try:
+        wait_until(lambda: timers.table.ledger.commits)
+        from_now = {"op_type": "WAIT", "ts": datetime.now(UTC)}
+        inbox.deliver(*(update(n, "START", str(n), wait_seconds=n, **from_now) for n in range(2, 120, 2)))
+        wait_until(lambda: sum(commit.row_count > 0 for commit in timers.table.ledger.commits) > 1)
+    finally:
+        query.stop()
+    versions = timers.table.ledger.read().groupBy("op_id").agg(F.sort_array(F.collect_list("status")).alias("statuses"))
+    assert ["FIRED", "WAITING"] in values(versions, "statuses")
+
+
+@pytest.mark.independent
+def test_a_retry_is_released_when_it_is_due(spark, tmp_path):
+    stream = Inbox(spark, tmp_path / "inbox").deliver(update(0, "RETRY", error={"error_type": "Timeout"}))
+    for now, status in ((at(10) - timedelta(microseconds=1), "PENDING"), (at(10), "READY")):
+        queue = RetryQueue(spark, str(tmp_path), Fixed(max_attempts=2, delay_seconds=10), as_of=now)
+        assert values(queue.catch_up(stream).read(), "status") == [status]
+
+
+@pytest.mark.independent
+def test_a_heartbeat_moves_its_timer_and_late_signals_that_were_sent_in_time_revise_a_timeout(spark, tmp_path):
+    updates, signals = Inbox(spark, tmp_path / "updates"), Inbox(spark, tmp_path / "signals", "callback_signals")
+
+    def outcome_at(seconds):
+        job = LiveCallbacks(spark, str(tmp_path), as_of=at(seconds)).catch_up(updates.stream, signals.stream)
+        return values(job.read(), "status", "payload", "ended_at")
+
+    signals.deliver((1, "cb", at(75), "SUCCEED", "yes"))
+    assert outcome_at(0) == []
+    updates.deliver(update(0, "START", op_type="CALLBACK", callback_id="cb", timeout_seconds=75, heartbeat_seconds=30))
+    assert outcome_at(10) == [("STARTED", None, None)]
+    signals.deliver((2, "cb", at(20), "HEARTBEAT"))
+    assert outcome_at(50) == [("STARTED", None, None)]
+    assert outcome_at(51) == [("TIMED_OUT", None, at(50))]
+    signals.deliver((3, "cb", at(50), "HEARTBEAT"))
+    assert outcome_at(999) == [("SUCCEEDED", "yes", at(75))]
+
+
+@pytest.mark.independent
+def test_fan_outs_too_large_for_one_key_are_decided_alike(spark, odd_dir, tmp_path):
+    inbox, export = Inbox(spark, tmp_path / "inbox", "item_reports"), Export(spark, odd_dir)
+    reports = pq.read_table(f"{odd_dir}/item_reports.parquet").to_pylist()
+    fanouts, items = export["fanouts"], export["fanout_items"]
+    for delivery in range(2):
+        job = LiveCompletion(spark, str(tmp_path), fanouts, items, CompletionRule.from_columns(), state_items=3)
+        job.catch_up(inbox.deliver(*reports[delivery::2]))
+    assert_same_rows(job.read(), run_sql(sql_of("stream_completion"), odd_dir))
+
+
+@pytest.mark.independent
+def test_a_history_of_several_pages_is_cut_by_a_closing_event_that_comes_late(spark, tmp_path):
+    inbox, follower = Inbox(spark, tmp_path / "inbox", "history_events"), HistoryFollower(spark, str(tmp_path))
+    steps = [(1, number, at(0), "STEP_STARTED") for number in range(50_000) if number != 20_000]
+    follower.catch_up(inbox.deliver(*steps, (1, 50_000, at(9), "EXECUTION_FAILED")))
+    assert values(follower.read()) == [(1, "EXECUTION_FAILED", at(9), 50_000, 50_000, False)]
+    follower.catch_up(inbox.deliver((1, 20_000, at(5), "EXECUTION_STOPPED"), *steps[::1_000]))
+    assert values(follower.read()) == [(1, "EXECUTION_STOPPED", at(5), 20_001, 20_000, True)]
 
 
 def test_hooks_see_each_delivery_and_cannot_fail_the_job(spark, tmp_path, inbox):
@@ -165,38 +213,106 @@ def test_hooks_see_each_delivery_and_cannot_fail_the_job(spark, tmp_path, inbox)
 
     hooks = [broken, lambda delivery_no, counts: seen.append((delivery_no, values(counts, "starts", "failures")))]
     job = LifecycleMetrics(spark, str(tmp_path), frame("executions", []), hooks)
-    job.catch_up(inbox.deliver(update(1, "START")))
-    job.catch_up(inbox.deliver(update(1, "START"), update(2, "STOP")))
+    reports = []
+    with job.reporting_to(lambda _report: 1 / 0, reports.append):
+        job.catch_up(inbox.deliver(update(1, "START")))
+        job.catch_up(inbox.deliver(update(1, "START"), update(2, "STOP")))
+        wait_until(lambda: len(reports) == 2)
+    arrivals = {report.delivery_no: report.arrivals[0] for report in reports}
+    assert [(no, counts["starts"], counts["failures"]) for no, counts in arrivals.items()] == [(1, 1, 0), (2, 1, 1)]
     assert seen == [(1, [(1, 0)]), (2, [(0, 1)])]
     assert values(job.read(), "hour_start", "workflow", "update_count") == [(at(0), None, 2)]
 
 
-def test_a_delivery_costs_what_it_touches_and_a_quiet_tick_writes_nothing(spark, tmp_path, inbox, monkeypatch):
-    now, searched, search = [at(0)], [], Ledger.rows_within
+def scattered(delivery):
+    """Ten keys of a delivery's own, and ten of the one before, from all over the range of ids."""
+    return [hash((number, 7)) for number in range(10 * delivery, 10 * delivery + 20)]
+
+
+def completion_of_pairs(spark, folder):
+    keys = sorted({key for delivery in range(20) for key in scattered(delivery)})
+    fanouts, items = (frame("fanout_id bigint", [(key,) for key in keys * count]) for count in (1, 2))
+    return LiveCompletion(spark, folder, fanouts, items, CompletionRule())
+
+
+def watches_of_progress(spark, folder):
+    return LiveWatches(spark, folder, full_progress())
+
 
-    def noted_search(ledger, *ranges):
-        rows = search(ledger, *ranges)
-        searched.append(sum(pq.read_metadata(file).num_rows for file in rows.inputFiles()))
-        return rows
+def start_of(op_type):
+    return lambda key, n: update(n, "START", str(n), execution_id=key, op_type=op_type, callback_id=str(key))
 
-    monkeypatch.setattr(Ledger, "rows_within", noted_search)
-    # Merged commits are pruned by row group and page, which a list of files cannot show.
-    monkeypatch.setattr("perdure.sources.ledger._MERGE_WIDTH", 64)
-    timers = WaitTimers(spark, str(tmp_path), wall_clock=lambda: now[0])
-    query, written = timers.start(inbox.stream), []
+
+KEYED_JOBS = {
+    "feed": (StatusFeed, "operation_updates", lambda key, n: update(n, ("START", "RETRY")[n % 2], execution_id=key)),
+    "history": (HistoryFollower, "history_events", lambda key, n: (key, n, at(0), "STEP_STARTED")),
+    "watches": (watches_of_progress, "poll_readings", lambda key, n: (n, key, at(-n), 1)),
+    "completion": (completion_of_pairs, "item_reports", lambda key, n: (n, key, None, at(-n), True)),
+    "invokes": (lambda *place: InvokeResponses(*place, as_of=at(0)), "operation_updates", start_of("CHAINED_INVOKE")),
+    "callbacks": (lambda *place: LiveCallbacks(*place, as_of=at(0)), "operation_updates", start_of("CALLBACK")),
+}
+
+
+def work_of_twenty_deliveries(spark, name, folder):
+    """The rows that each delivery changes in Spark's state and writes to the table, which no later one may read."""
+    make_job, table, make_row = KEYED_JOBS[name]
+    folder.mkdir()
+    inbox, job, reports = Inbox(spark, folder / "inbox", table), make_job(spark, str(folder / "job")), []
     for delivery in range(20):
-        now[0] = at(100 * delivery)
-        seconds = 50 if delivery % 2 else 600_000
-        waits = [{"execution_id": 10 * delivery + n, "wait_seconds": seconds} for n in range(10)]
-        inbox.deliver(*(update(100 * delivery, "START", op_type="WAIT", **wait) for wait in waits))
-        query.processAllAvailable()
-        written.append(Ledger(spark, str(tmp_path / "outcomes")).last_append.row_count)
-    query.stop()
-    # A commit holds ten new timers and at most ten that fire, and a search opens one commit.
-    assert max(written) == max(searched) == 20
-
-    now[0] = at(5_000)
-    assert values(timers.advance_clock().read().groupBy("status").count()) == [("FIRED", 100), ("WAITING", 100)]
-    files, now[0] = set(tmp_path.rglob("*.parquet")), at(6_000)
-    timers.advance_clock()
-    assert set(tmp_path.rglob("*.parquet")) == files
+        inbox.deliver(*(make_row(key, delivery) for key in scattered(delivery)))
+        time.sleep(0.02)
+    streams = [read_stream(spark, table, str(inbox.folder), delivery_bytes=1)]
+    if name == "callbacks":
+        streams.append(Inbox(spark, folder / "signals", "callback_signals").stream)
+    results, deliver = folder / "job" / getattr(job, "table_name", "feed"), job._deliver
+
+    def deliver_and_hide(batch, delivery_no):
+        deliver(batch, delivery_no)
+        for file in results.rglob("part-*.parquet"):
+            file.write_bytes(b"unreadable on purpose")
+
+    job._deliver = deliver_and_hide
+    with job.reporting_to(reports.append):
+        job.catch_up(*streams)
+        wait_until(lambda: len(reports) >= 20)
+    written = [commit.row_count for commit in Ledger(spark, str(results)).commits]
+    return [report.state_rows_updated for report in reports[:20]], written[:20]
+
+
+@pytest.mark.parametrize("name", KEYED_JOBS)
+def test_work_stays_level_over_twenty_deliveries_of_scattered_keys(spark, tmp_path, side_by_side, name):
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "1")
+    changed, written = side_by_side(lambda job: work_of_twenty_deliveries(narrow, job, tmp_path / job), name)
+    assert changed == [changed[0]] * 20 and written == [20] * 20
+
+
+def test_closed_executions_leave_live_state_and_late_updates_correct_the_archive(spark, tmp_path, inbox, monkeypatch):
+    def closing(execution_id, seq, day):
+        return update(seq, "SUCCEED", "own", execution_id=execution_id, op_type="EXECUTION", ts=at(day * DAY))
+
+    def restarted():
+        return ExecutionArchive(spark, str(tmp_path / "job"))
+
+    starts = [update(2, "START", execution_id=n) for n in (1, 2, 3, 4)]
+    job = restarted().catch_up(inbox.deliver(*starts, closing(1, 9, day=0), closing(2, 9, day=0)))
+    assert values(job.live(), "execution_id") == [3, 4]
+
+    inbox.deliver(*starts, update(3, "SUCCEED"), update(1, "START", "b"), closing(2, 10, day=1), closing(3, 9, day=2))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Ledger, "replace", lambda *_: 1 / 0)
+        restarted().catch_up(inbox.stream)
+    job = restarted().catch_up(inbox.stream)
+    assert values(job.live(), "execution_id") == [4]
+    assert values(job.read()) == [
+        (1, "ARCHIVE", 1, date(2026, 3, 1), 2, 4, 3, 1),
+        (2, "ARCHIVE", 1, date(2026, 3, 2), 1, 3, 2, 1),
+        (3, "ARCHIVE", 2, date(2026, 3, 3), 0, 2, 2, 1),
+        (4, "LIVE", None, None, None, 1, 1, 1),
+    ]
+    spoil(tmp_path / "job" / "archive", lambda rows: rows["closed_on"][0].as_py() != date(2026, 3, 1))
+    assert values(job.archived(date(2026, 3, 1)), "op_id", "execution_id", "status") == [
+        ("a", 1, "SUCCEEDED"),
+        ("b", 1, "STARTED"),
+        ("own", 1, "SUCCEEDED"),
+    ]
