@@ -1,5 +1,8 @@
 """Maps and parallel calls within handlers: limits, early stops, and results too large to store."""
 
+import time
+from itertools import accumulate
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +105,20 @@ def test_a_table_of_items_stays_rows_from_launch_to_result(spark, tmp_path):
     assert values(runner.run(executions(1), at(0)), "output.sum") == [200_000 * 199_999]
     assert runner.table("results").where("value = 2 * idx").count() == runner.items.read().count() == 200_000
     assert max(values(runner.journal.read(), "nvl(length(payload), 0)")) < 1_000
+
+
+def test_a_thousand_python_items_under_a_limit_take_one_pass_and_keep_to_it(spark, tmp_path):
+    @python_task("array<bigint>")
+    def timed(_item):
+        return [time.monotonic_ns(), time.sleep(0.001) or time.monotonic_ns()]
+
+    def handler(ctx):
+        def body(scope, item, _idx):
+            return scope.step("call", timed, item, retry=NO_RETRY)
+
+        return {"n": F.col("n"), "calls": ctx.map("calls", F.expr("sequence(1, 1000)"), body, max_concurrency=2).rows}
+
+    runner = HandlerRunner(spark, handler, str(tmp_path))
+    assert values(runner.run(executions(1), at(0)), "status") == ["SUCCEEDED"] and runner.runs.commit_count == 1
+    changes = sorted(change for times in values(runner.table("calls"), "value") for change in zip(times, (1, -1)))
+    assert len(changes) == 2_000 and max(accumulate(step for _, step in changes)) <= 2

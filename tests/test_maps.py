@@ -1,5 +1,8 @@
+import math
 import time
+from heapq import heappop, heappush
 from itertools import pairwise
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +15,7 @@ from perdure.jobs.pricing import call_service
 from perdure.operators.fanouts import concurrency_peaks, index_items
 from perdure.plans.branches import run_branches
 from perdure.plans.conditions import Condition, poll_until
+from perdure.plans.launches import schedule_launches
 from perdure.plans.maps import EarlyStoppingMap, resume_map, run_map
 from perdure.plans.retries import retry_blocks, retry_items
 from perdure.plans.step_sets import run_steps
@@ -131,6 +135,53 @@ def test_slow_fan_outs_do_not_hold_up_a_fast_one(journal):
     assert max(call.finished_at for call in fast) < min(call.finished_at for call in neighbours)
 
 
+def test_a_long_fast_fan_out_does_not_wait_for_a_slow_one_between_its_stretches(spark, tmp_path, journal):
+    finished = tmp_path / "finished"
+
+    @python_task("boolean")
+    def call(item):
+        if item["item_id"] == 70_000:
+            finished.touch()
+        give_up_at = time.monotonic() + 120
+        while item["fanout_id"] == 0 and not finished.exists() and time.monotonic() < give_up_at:
+            time.sleep(0.1)
+        return item["fanout_id"] == 0 and finished.exists()
+
+    many = spark.range(70_001).selectExpr("id AS item_id", "bigint(id > 0) AS fanout_id")
+    fanouts = frame("fanout_id bigint, max_concurrency int", [(0, 1), (1, 2)])
+    assert values(run_throttled(fanouts, many, call, journal()).where("value"), "item_id") == [0]
+
+
+def launches_by_hand(own):
+    in_flight, is_foreseen = [], True
+    for idx, slots, duration, frees_slot in own:
+        begin = 100
+        if idx >= slots:
+            begin, is_free = heappop(in_flight)
+            is_foreseen &= is_free
+        heappush(in_flight, (math.inf if duration is None else begin + duration, frees_slot))
+        yield begin if is_foreseen else None
+
+
+@pytest.mark.parametrize("size", [30, 5_000])
+def test_launches_equal_a_walk_through_the_items_and_stop_at_the_decision(request, spark, size):
+    if size == 30:
+        request.getfixturevalue("split_groups")
+    draw = Random(size)
+    kinds = ([(3, True)], [(n, True) for n in range(9)], [(n, True) for n in range(30)] + [(5, False), (None, False)])
+    limits = (1, 2, 7, size // 3)
+    fanouts = [[(n, slots, *draw.choice(kind)) for n in range(size)] for slots in limits for kind in kinds]
+    rows = frame(
+        "key int, idx bigint, slots bigint, duration bigint, frees_slot boolean",
+        [(key, *item) for key, own in enumerate([*fanouts, fanouts[4]]) for item in own],
+    ).selectExpr("*", "100L AS begin", "false AS is_started", "frees_slot AS ok")
+    goes_on = f"key < {len(fanouts)} OR succeeded < 9"
+    scheduled = schedule_launches(rows, ["key"], "idx", lambda calls: calls.where(goes_on))
+    begins = [begin for _, begin in values(scheduled, f"key * {size} + idx", "begin")]
+    assert begins[:-size] == [begin for own in fanouts for begin in launches_by_hand(own)]
+    assert begins[-size:].count(None) == (14 if size == 30 else 0)
+
+
 def test_branches_after_the_decision_are_skipped(journal):
     branches = {
         "largest": outcome(F.max("item_id"), require(F.count("*") > 0, "NoItems")),
