@@ -8,7 +8,8 @@ column expression raises, so a column task uses the `try_` functions where a val
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -46,6 +47,24 @@ def call_safely(function: Callable[..., Any], arguments: tuple, value_type: pa.D
         return {"value": None, "error": describe_exception(exception)}
 
 
+class TaskLog:
+    """Stands among a task's arguments for the log of one attempt, which the task calls with each message.
+
+    A column task may log a column, which makes no line where it is null. The outcome of a task that takes a log has
+    a further field, `lines`: a JSON list of severities with their messages.
+    """
+
+    def __init__(self) -> None:
+        self.lines: list[tuple[str, Any]] = []
+
+    def __call__(self, message: Any, severity: str = "INFO") -> None:
+        self.lines.append((severity, message))
+
+
+def takes_log(arguments: Sequence[Any]) -> bool:
+    return any(isinstance(argument, TaskLog) for argument in arguments)
+
+
 class PythonTask:
     """A Python function of one row's values, run on Arrow batches with each row's exception caught."""
 
@@ -53,19 +72,26 @@ class PythonTask:
         self.function = function
         self.returns = returns
 
-    def __call__(self, *arguments: Column, where: Column | bool = True) -> Column:
+    def __call__(self, *arguments: Column | TaskLog, where: Column | bool = True) -> Column:
         function, result_type = self.function, outcome_type(self.returns)
-        arrow_type = to_arrow_type(result_type)
+        is_log = [isinstance(argument, TaskLog) for argument in arguments]
+        arrow_type = to_arrow_type(result_type.add("lines", "string") if any(is_log) else result_type)
         value_type = arrow_type.field("value").type
 
+        def call(values: tuple) -> dict[str, Any]:
+            if not any(is_log):
+                return call_safely(function, values, value_type)
+            log = TaskLog()
+            result = call_safely(function, tuple(log if flag else v for flag, v in zip(is_log, values)), value_type)
+            return {**result, "lines": json.dumps([(severity, str(message)) for severity, message in log.lines])}
+
         def call_batch(*columns: pa.Array) -> pa.Array:
             rows = zip(*(column.to_pylist() for column in columns))
-            return pa.array(
-                [call_safely(function, row[1:], value_type) if row[0] else None for row in rows], arrow_type
-            )
+            return pa.array([call(row[1:]) if row[0] else None for row in rows], arrow_type)
 
+        columns = (F.lit(0) if flag else argument for flag, argument in zip(is_log, arguments))
         # The optimizer may copy or move a deterministic call, and this one can have side effects.
-        return F.arrow_udf(call_batch, result_type).asNondeterministic()(F.lit(where), *arguments)
+        return F.arrow_udf(call_batch, result_type).asNondeterministic()(F.lit(where), *columns)
 
 
 def python_task(returns: str) -> Callable[[Callable[..., Any]], PythonTask]:
@@ -76,9 +102,14 @@ def python_task(returns: str) -> Callable[[Callable[..., Any]], PythonTask]:
     return lambda function: PythonTask(function, returns)
 
 
-def call_where(condition: Column, task: Task, *arguments: Column) -> Column:
+def call_where(condition: Column, task: Task, *arguments: Column | TaskLog) -> Column:
     """A task's outcome where `condition` holds; elsewhere it is not run, and the result is null."""
     if isinstance(task, PythonTask):
         # Spark evaluates a Python function for every row, even under `when`.
         return task(*arguments, where=condition)
-    return F.when(condition, task(*arguments))
+    if not takes_log(arguments):
+        return F.when(condition, task(*arguments))
+    log = TaskLog()
+    result = task(*(log if isinstance(argument, TaskLog) else argument for argument in arguments))
+    lines = F.array(*(F.array(F.lit(severity), F.lit(message).cast("string")) for severity, message in log.lines))
+    return F.when(condition, result.withField("lines", F.to_json(lines.cast("array<array<string>>"))))

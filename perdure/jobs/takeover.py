@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from perdure.functions.backoff import NO_RETRY
 from perdure.functions.lifecycle import STEP_INTERRUPTED
+from perdure.functions.payloads import decode
+from perdure.functions.serializers import PLAIN_TEXT
 from perdure.functions.tasks import outcome
 from perdure.functions.times import instant
 from perdure.jobs.defaults import AS_OF
 from perdure.jobs.workflows import WAREHOUSE_SECONDS
 from perdure.operators.journal import open_executions
+from perdure.plans.adoption import Adoption
 from perdure.plans.context import Context
 from perdure.plans.lane import ILLEGAL_STATE, NON_DETERMINISTIC
 from perdure.plans.retries import Semantics
@@ -52,14 +55,10 @@ def journal_takeover_run(
     """Carry a workflow's open executions on from the service's journal, and show where and why each one stops."""
     export = Export(spark, data_dir)
     updates, executions = export["operation_updates"], export["executions"].where(F.col("workflow") == workflow)
-    taken_over = executions.join(open_executions(updates), "execution_id").select(
-        "execution_id",
-        instant(as_of).alias("started_at"),
-        F.substring_index("execution_ref", "/", -1).alias("execution_op_id"),
-    )
+    taken_over = _taken_over_at(as_of, executions.join(open_executions(updates), "execution_id"))
     runner = HandlerRunner(spark, handler, job_folder(spark, "takeover", out_dir), adopted=updates)
     outputs = runner.run(taken_over, as_of)
-    own_work = runner.journal.read().where("op_type != 'EXECUTION'").groupBy("execution_id").agg(
+    own_work = runner.journal.read().where("op_type != 'EXECUTION' AND parent_id IS NULL").groupBy("execution_id").agg(
         F.expr("int(count_if(op_action = 'SUCCEED')) AS ran"),
         F.bool_or(F.col("error.error_type") == STEP_INTERRUPTED).alias("was_interrupted"),
     )
@@ -76,3 +75,57 @@ def journal_takeover_run(
         "nvl(ran, 0) AS ran",
         "wake_at",
     )
+
+
+def _taken_over_at(as_of: datetime, executions: DataFrame, *inputs: str) -> DataFrame:
+    own_op_id = F.substring_index("execution_ref", "/", -1).alias("execution_op_id")
+    return executions.select("execution_id", instant(as_of).alias("started_at"), own_op_id, *inputs)
+
+
+def pick_provider(ctx: Context) -> dict[str, Column]:
+    """Ask every provider for a quote, and pick the first that gave one. A new quote is the provider's number."""
+
+    def ask(item: Context, _provider: Column, idx: Column) -> Column:
+        return item.step("quote", outcome, (idx + 1).cast("string"), retry=NO_RETRY)
+
+    quotes = ctx.map("ask-providers", F.col("providers"), ask)
+    picked = quotes.aggregate(F.expr("min_by(item, idx) FILTER (WHERE status = 'SUCCEEDED')"))
+    return {"quotes": quotes.to_list(), "picked": picked}
+
+
+def map_takeover_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    handler: Handler = pick_provider,
+    reads_results: bool = False,
+) -> DataFrame:
+    """Recover each quote race's finished items from the service's journal, and ask only the providers still open.
+
+    The service's races, open or closed, have stored no usable result of the map itself, and have named their items in
+    several ways. So items are matched by id, and their quotes are handed on as stored. An execution whose map is
+    another call is NON_DETERMINISTIC, and one whose map cannot go on or has lost its results is ILLEGAL.
+    """
+    export = Export(spark, data_dir)
+    races = decode(export["executions"].where("workflow = 'quote-race'"), "input_payload", "providers array<string>")
+    races = _taken_over_at(as_of, races, "decoded.providers")
+    adoption = Adoption(export["operation_updates"], reads_results, checks_items=False)
+    folder = job_folder(spark, "map-takeover", out_dir)
+    runner = HandlerRunner(spark, handler, folder, adopted=adoption, serializer=PLAIN_TEXT)
+    outputs = runner.run(races.where("size(providers) > 0 AND forall(providers, p -> p IS NOT NULL)"), as_of)
+    own_steps = runner.journal.read().where("op_type = 'STEP' AND op_action = 'SUCCEED'")
+    results = {
+        "statuses": "output.quotes.status",
+        "payloads": "output.quotes.value",
+        "error_types": "output.quotes.error.error_type",
+        "ran": "int(nvl(count, 0))",
+        "picked": "output.picked",
+    }
+    return outputs.join(own_steps.groupBy("execution_id").count(), "execution_id", "left").selectExpr(
+        "execution_id",
+        f"""CASE WHEN failed_as IS NULL AND error.error_type = '{NON_DETERMINISTIC}' THEN 'NON_DETERMINISTIC'
+                 WHEN failed_as IS NULL AND error.error_type = '{ILLEGAL_STATE}' THEN 'ILLEGAL'
+                 ELSE status END AS outcome""",
+        *(f"if(status = 'SUCCEEDED', {value}, NULL) AS {name}" for name, value in results.items()),
+    )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
@@ -14,15 +13,18 @@ from pyspark.sql.types import DataType
 
 from perdure.functions.lifecycle import ends_operation, status_of
 from perdure.functions.payloads import encode
+from perdure.functions.serializers import JSON, Serializer
 from perdure.functions.times import epoch_micros, instant
 from perdure.functions.validation import check_count
 from perdure.operators.invokes import REQUESTS_INVOKE
 from perdure.operators.joins import lookup
 from perdure.operators.ordering import position, running
+from perdure.plans.adoption import Adoption
 from perdure.plans.context import Context
 from perdure.plans.fanout import STORED_ITEM_KEY
+from perdure.plans.hooks import Hooks, announce
 from perdure.plans.lane import REQUEST_COLUMNS, Call, Lane, World, journal_entries, quoted, stored_calls, update
-from perdure.sources.ledger import Commit, Ledger, StateTable, in_ranges
+from perdure.sources.ledger import Commit, Ledger, Partitioning, StateTable, in_ranges
 from perdure.sources.schemas import ERROR, JOURNAL, UPDATE_KEY
 from perdure.sources.storage import materialize, scratch_path, scratch_scope, write_table
 
@@ -32,14 +34,20 @@ EXECUTION_OP_ID = "execution"
 
 
 class HandlerRunner:
-    """Runs a handler, and keeps its `journal`, the statuses of its fan-outs' `items` and its outputs in `folder`.
+    """Runs a handler, and keeps its `journal`, `runs`, `log`, its fan-outs' `items` and its outputs in `folder`.
 
-    A pass replays each unfinished execution from the journal and takes it as far as the clock and the
-    outside answers allow. Its journal entries are committed together, under one `invocation_id`, so a
-    pass that dies is simply run again. Many executions are worked off in ranges, each with its own passes.
+    A pass is one run of each unfinished execution: it replays from the journal and goes as far as the clock and the
+    outside answers allow, or if `stepwise` only to its next wait or delay. Its journal entries are committed together,
+    so a pass that dies is simply run again. Many executions are worked off in ranges, each with its own passes.
     `attempts_per_pass` trades the size of the plan against the passes that a Python task's retries take.
 
-    `adopted` is a journal that another writer has begun. Executions go on from it, and it is never written to.
+    `runs` has a row for each execution and pass, with its `run_no` from 1. The journal is partitioned by pass, and an
+    execution is resumed from just the passes that it took part in. `log` has the lines of `Context.log` and of the
+    steps' logs; those that a context repeats in a replay are left out, or with `keep_replayed_lines` marked
+    `is_replay`. Both tables also hold what a pass did before it died, and fit `perdure.operators.logs`.
+
+    `adopted` is a journal that another writer has begun, and from which executions go on. `serializer` serves the
+    calls that name none. `hooks` hear of each pass once it is journaled, and miss it if the job dies just then.
     """
 
     def __init__(
@@ -48,15 +56,26 @@ class HandlerRunner:
         handler: Handler,
         folder: str,
         attempts_per_pass: int = 3,
-        adopted: DataFrame | None = None,
+        adopted: DataFrame | Adoption | None = None,
+        *,
+        serializer: Serializer = JSON,
+        hooks: Sequence[Hooks] = (),
+        keep_replayed_lines: bool = False,
+        stepwise: bool = False,
     ):
         check_count("attempts_per_pass", attempts_per_pass)
         self.handler = handler
         self.attempts_per_pass = attempts_per_pass
-        self.journal = Ledger(spark, f"{folder}/journal", ordered_by="execution_id")
-        self.items = StateTable(spark, f"{folder}/items", STORED_ITEM_KEY)
+        self._by_pass = Partitioning(F.col("pass_no"), clustered=True)
+        self.runs = Ledger(spark, f"{folder}/runs")
+        self.log = Ledger(spark, f"{folder}/log")
+        self.journal = Ledger(spark, f"{folder}/journal", partitioning=self._by_pass)
+        self.items = StateTable(spark, f"{folder}/items", STORED_ITEM_KEY, self._by_pass)
         self._outputs = StateTable(spark, f"{folder}/outputs", ["execution_id"])
-        self._adopted = adopted
+        self._adoption = Adoption(adopted) if isinstance(adopted, DataFrame) else adopted
+        self._settings = {"serializer": serializer, "is_stepwise": stepwise, "is_observed": bool(hooks)}
+        self._hooks = hooks
+        self._keep_replayed_lines = keep_replayed_lines
         self._folder = folder
 
     def run(
@@ -73,7 +92,7 @@ class HandlerRunner:
             ended = self._outputs.ledger.read().where("status != 'PENDING'")
             waiting = executions.join(ended, "execution_id", "left_anti")
         now_sql = f"timestamp_micros({epoch_micros(now)})"
-        world = World(now_sql, self._pass_no(), signals, responses, self.attempts_per_pass)
+        world = World(now_sql, self._pass_no(), signals, responses, self.attempts_per_pass, **self._settings)
         with scratch_scope(executions.sparkSession):
             # Stored inputs are computed once, and the optimizer cannot copy their expressions into every call.
             waiting, observed = write_table(waiting, scratch_path(executions.sparkSession), size=F.count("*"))
@@ -98,42 +117,52 @@ class HandlerRunner:
     def whole_journal(self) -> DataFrame:
         """The adopted journal, if there is one, followed by the runner's own entries."""
         own = self.journal.read()
-        return own if self._adopted is None else self._adopted.unionByName(own, allowMissingColumns=True)
+        return own if self._adoption is None else self._adoption.journal.unionByName(own, allowMissingColumns=True)
+
+    def journal_of(self, executions: DataFrame) -> DataFrame:
+        """The runner's own entries for some executions, read from their passes alone."""
+        ids = executions.select("execution_id")
+        return lookup(self.journal.rows_near(self._runs_of(ids)), ids, "execution_id", "left_semi")
 
     def _table(self, name: str) -> Ledger:
         return Ledger(self.journal.spark, f"{self._folder}/tables/{name}")
 
     def _pass_no(self) -> int:
-        return self.journal.commit_count + 1
+        return self.runs.commit_count + 1
+
+    def _runs_of(self, ids: DataFrame) -> DataFrame:
+        return self.runs.read().join(ids, "execution_id", "left_semi")
 
     def _run_passes(self, executions: DataFrame, now: datetime, world: World) -> None:
         runnable = executions
         while True:
-            pass_no = self._pass_no()
+            journaled = self.journal.commit_count
             with scratch_scope(executions.sparkSession):
                 stored = self._pass(runnable, now, self._with_history(world, runnable, now))
             # A pass that journals nothing would only be repeated as it was.
-            if not stored.metrics["runnable"] or self._pass_no() == pass_no:
+            if not stored.metrics["runnable"] or self.journal.commit_count == journaled:
                 return
             awake = self._outputs.rows_of(stored).where(_can_go_on(now))
             runnable = executions.join(awake, "execution_id", "left_semi")
 
     def _with_history(self, world: World, executions: DataFrame, now: datetime) -> World:
         ids, journals = executions.select("execution_id"), []
-        if not self.journal.is_empty:
-            journals.append(lookup(self.journal.rows_near(ids), ids, "execution_id", "left_semi"))
-        if self._adopted is not None:
+        if passes := [] if self.journal.is_empty else self._by_pass.cells_of(self._runs_of(ids)):
+            journals.append(lookup(self.journal.rows_in(passes), ids, "execution_id", "left_semi"))
+            if not self.items.is_empty:
+                world = replace(world, stored_items=self.items.rows_in(passes, ids))
+        if adoption := self._adoption:
             # The other writer's runs are not passes, and what it has finished lies in the past whatever its clock said.
             past = F.when(ends_operation(), F.least("ts", instant(now))).otherwise(F.col("ts"))
-            own = lookup(self._adopted, ids, "execution_id", "left_semi").dropDuplicates(list(UPDATE_KEY))
-            unknown = {"invocation_id": F.lit(None).cast("bigint"), "lane_id": F.lit(None).cast("string")}
+            own = lookup(adoption.journal, ids, "execution_id", "left_semi").dropDuplicates(list(UPDATE_KEY))
+            unknown = {"pass_no": F.lit(None).cast("bigint"), "lane_id": F.lit(None).cast("string")}
             journals.append(own.withColumns({"ts": past, **unknown}))
+            trust = {"reads_results": adoption.reads_results, "checks_items": adoption.checks_items}
+            world = replace(world, is_adopted=True, **trust)
         if not journals:
             return world
         history = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), journals)
-        items = None if self.items.is_empty else self.items.rows_for(ids, ["execution_id"])
-        stored = materialize(stored_calls(history))
-        return replace(world, stored=stored, stored_items=items, is_adopted=self._adopted is not None)
+        return replace(world, stored=materialize(stored_calls(history)))
 
     def _pass(self, executions: DataFrame, now: datetime, world: World) -> Commit:
         lane = Lane.of_executions(executions, world)
@@ -147,30 +176,69 @@ class HandlerRunner:
             "if(_halt IS NULL, 'SUCCEED', 'FAIL')", payload=f"if(_halt IS NULL, {payload}, NULL)", error="_halt.error"
         )
         execution.log(f"NOT {execution.is_over} AND _halt.kind IS DISTINCT FROM 'SUSPENDED'", end)
-        done = materialize(lane.rows.selectExpr(*lane.KEY, "_place", "_log", "_halt", f"{output} AS output"))
+        state = ("_place", "_log", "_notes", "_halt", "_clock", f"{execution.stored('signature')} IS NULL AS _is_new")
+        done = materialize(lane.rows.selectExpr(*lane.KEY, *state, "started_at", f"{output} AS output")).select(
+            "*",
+            F.expr("if(_halt IS NULL, 'SUCCEEDED', if(_halt.kind = 'SUSPENDED', 'PENDING', 'FAILED')) AS status"),
+            F.from_json("_halt.error", ERROR).alias("error"),
+        )
 
-        # A decision in the journal needs its items, and an output its tables, so those are committed first.
+        # An entry is found through its run, a decision needs its items, and an output needs its tables. So each of
+        # those is committed first.
+        pass_no = F.lit(self._pass_no()).cast("bigint")
+        stamps = {"pass_no": pass_no, "invocation_id": F.xxhash64("execution_id", pass_no)}
+        runs = self.runs.rows_of(self.runs.append(self._numbered_runs(done.withColumns(stamps))))
+        notes = reduce(DataFrame.unionByName, noted) if (noted := lane.notes(done)) else None
+        if lane.has_lines:
+            lines = _log_lines(notes, runs)
+            self.log.append(lines if self._keep_replayed_lines else lines.where("NOT is_replay"))
         if lane.decided_items:
-            self.items.upsert(reduce(DataFrame.unionByName, lane.decided_items))
-        stamps = {"received_at": instant(now), "invocation_id": F.lit(self._pass_no()).cast("bigint")}
-        entries = _sequenced(journal_entries(done), lane.nested_entries, world.stored).withColumns(stamps)
-        self.journal.append(entries.select(*DataType.fromDDL(JOURNAL).names, "lane_id", *REQUEST_COLUMNS))
-        this_pass = F.lit(uuid.uuid4().hex).alias("_pass")
+            self.items.upsert(reduce(DataFrame.unionByName, lane.decided_items).withColumn("pass_no", pass_no))
+        entries = _sequenced(journal_entries(done), lane.nested_entries, world.stored)
+        entries = entries.withColumns({"received_at": instant(now), **stamps})
+        self.journal.append(entries.select(*DataType.fromDDL(JOURNAL).names, "pass_no", "lane_id", *REQUEST_COLUMNS))
+        announce(self._hooks, runs, notes)
         for name, rows in results.items():
             if isinstance(rows, DataFrame):
-                self._table(name).append(rows.select("*", this_pass))
+                self._table(name).append(rows.withColumn("_pass", pass_no))
         outputs = done.select(
-            "execution_id",
-            F.expr("if(_halt IS NULL, 'SUCCEEDED', if(_halt.kind = 'SUSPENDED', 'PENDING', 'FAILED')) AS status"),
-            "output",
-            F.expr("_halt.op_name AS failed_call"),
+            *("execution_id", "status", "output", F.expr("_halt.op_name AS failed_call")),
             F.when(F.expr("_halt.op_action IS NOT NULL"), status_of("_halt.op_action")).alias("failed_as"),
-            F.from_json("_halt.error", ERROR).alias("error"),
-            "_halt.wake_at",
-            this_pass,
+            *("error", "_halt.wake_at", pass_no.alias("_pass")),
         )
         return self._outputs.upsert(outputs, runnable=F.count_if(_can_go_on(now)))
 
+    def _numbered_runs(self, done: DataFrame) -> DataFrame:
+        """The pass's rows for `runs`. On the execution's clock, a run begins when the one before it was to wake."""
+        if self.runs.is_empty:
+            done = done.selectExpr("*", "CAST(NULL AS struct<run_no: int, next_at: timestamp>) AS _before")
+        else:
+            last = F.expr("max(struct(run_no, coalesce(wake_at, ended_at) AS next_at)) AS _before")
+            earlier = self._runs_of(done.select("execution_id")).groupBy("execution_id").agg(last)
+            done = done.join(earlier, "execution_id", "left")
+        return done.selectExpr(
+            *("invocation_id", "execution_id", "'pass-' || pass_no AS request_id", "pass_no"),
+            "nvl(_before.run_no, 0) + 1 AS run_no",
+            "_before IS NULL AND _is_new AS is_first_run",
+            "least(nvl(_before.next_at, started_at), _clock) AS started_at",
+            *("_clock AS ended_at", "status", "error", "_halt.wake_at"),
+        )
+
+
+def _log_lines(notes: DataFrame, runs: DataFrame) -> DataFrame:
+    """The lines among a pass's notes, with their `line_no` in program order within each run."""
+    lines = (
+        notes.select("*", F.posexplode(F.from_json("lines", "array<array<string>>")))
+        .where("col[1] IS NOT NULL")
+        .selectExpr(
+            *("execution_id", "array_append(place, bigint(pos)) AS place", "ts", "op_id", "op_name", "attempt"),
+            *("col[0] AS severity", "col[1] AS message", "is_replay IS TRUE AS is_replay"),
+        )
+    )
+    numbered = running(lines, ["execution_id"], ["place"], line_no=position()).drop("place")
+    tagged = lookup(numbered, runs.select("execution_id", "invocation_id", "run_no"), "execution_id")
+    return tagged.withColumn("line_id", F.xxhash64("invocation_id", "line_no"))
+
 
 def _can_go_on(now: datetime) -> Column:
     return F.col("wake_at") <= instant(now)
@@ -183,7 +251,7 @@ def _sequenced(entries: DataFrame, nested: list[DataFrame], stored: DataFrame |
         entries = running(together, ["execution_id"], ["place"], turn=position())
     seq = F.col("turn").cast("bigint")
     if stored is not None:
-        ends = stored.groupBy("execution_id").agg(F.max("end_seq").alias("end_seq"))
+        ends = stored.groupBy("execution_id").agg(F.max("call.end_seq").alias("end_seq"))
         entries, seq = lookup(entries, ends, "execution_id"), seq + F.zeroifnull("end_seq")
     return entries.withColumn("seq", seq)
 
