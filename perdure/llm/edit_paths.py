@@ -96,7 +96,7 @@ def layers_of(shape: str, costs: EditCosts) -> list[tuple[Edge, ...]]:
 
 @lru_cache(maxsize=1024)
 def cheapest_edits(shape: str, entry: int, exit_state: int, costs: EditCosts) -> Mapping:
-    """The `cost` and `audit` of a block's repair, and its `turns`: each one's index and new role, either may be null."""
+    """The `cost` and `audit` of a block's repair, and its `turns`: each one's index and new role, or nulls."""
     cost, digits = lightest_paths(_closed(layers_of(shape, costs), exit_state, costs), exit_state)[entry]
     audit = digits.translate(_TO_LETTERS)
     return {"cost": cost, "audit": audit, "turns": list(_edited(shape[::2], audit, entry))}
@@ -138,6 +138,9 @@ def _closed(layers: Sequence[Sequence[Edge]], exit_state: int, costs: EditCosts)
     """The layers, and after a conversation's last the insertions that finish its last exchange."""
     if exit_state != CLOSED:
         return layers
-    missing = {NOTHING: 0, SYSTEM: 2, USER: 1, ASSISTANT: 0}
-    ends = [Edge(state, CLOSED, n * costs.insert, ("I" * n or "-").translate(_TO_DIGITS)) for state, n in missing.items()]
+    missing = {NOTHING: "", SYSTEM: "II", USER: "I", ASSISTANT: ""}
+    ends = [
+        Edge(state, CLOSED, len(edits) * costs.insert, (edits or "-").translate(_TO_DIGITS))
+        for state, edits in missing.items()
+    ]
     return [*layers, ends]

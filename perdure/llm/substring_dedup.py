@@ -123,8 +123,8 @@ def _repeated_windows(
                 windows = make(pa.concat_batches(list(parts)))
                 yield _dispatched(chunk, windows.compress(windows["name"] % passes == share), buckets)
 
-        shares = (source.mapInArrow(partial(send, share), _PACKETS) for share in range(passes))
-        found, counts = zip(*(_sift(packets, layout, buckets, bucket_size, path) for packets, path in zip(shares, paths)))
+        shares = {path: source.mapInArrow(partial(send, share), _PACKETS) for share, path in enumerate(paths)}
+        found, counts = zip(*(_sift(packets, layout, buckets, bucket_size, path) for path, packets in shares.items()))
     return reduce(DataFrame.union, found), sum(counts)
 
 

@@ -45,7 +45,8 @@ def repair_by_search(messages):
             heappush(queue, (cost + 4, audit + "D", place + 1, initials, repaired))
             if faults[place] not in ("blank", "duplicate"):
                 (own_role, text), extra = messages[place], 3 * (faults[place] == "truncated")
-                edits += [(extra, "K", 1, own_role, text), *((3 + extra, "R", 1, r, text) for r in ("user", "assistant"))]
+                edits.append((extra, "K", 1, own_role, text))
+                edits += [(3 + extra, "R", 1, role, text) for role in ("user", "assistant")]
         for price, letter, used, role, text in edits:
             said = (initials + (role[:1] or "?"), (*repaired, f"{role}:{text}"))
             heappush(queue, (cost + price, audit + letter, place + used, *said))

@@ -1,5 +1,6 @@
 from collections import Counter
 from hashlib import sha256
+from inspect import signature
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -11,7 +12,9 @@ from perdure.sources.storage import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, bag, corpus, folder_of, prose, run_sql
 
-REPORTS = [name for name in vars(queries) if name.endswith("_report")]
+REPORTS = [
+    name for name, job in vars(queries).items() if name.endswith("_report") and "data_dir" in signature(job).parameters
+]
 
 
 @pytest.fixture(scope="module")
