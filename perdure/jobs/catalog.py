@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from perdure.jobs import (
     callbacks,
     contexts,
+    encodings,
     fanout_handlers,
     fanouts,
     history,
@@ -19,7 +20,9 @@ from perdure.jobs import (
     journal,
     maps,
     models,
+    observed_handlers,
     outside_calls,
+    reminders,
     replay,
     reports,
     requests,
@@ -36,6 +39,8 @@ _MODULES = (
     fanout_handlers,
     outside_calls,
     takeover,
+    observed_handlers,
+    encodings,
     stages,
     maps,
     retries,
@@ -50,6 +55,7 @@ _MODULES = (
     reports,
     models,
     streams,
+    reminders,
 )
 
 
