@@ -29,6 +29,7 @@ _TEXTS_PER_CALL = 256
 # Letters that lower-casing and Unicode composition leave as they are.
 _PLAIN_LETTERS = ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
 _END_OF_WORD = f"([{_PLAIN_LETTERS}])([[:punct:][:digit:]])"
+_WITHOUT_MARKS = r"^[\x00-\xFF]*$"
 _PROBE = "It's  A probe, (of) WORDS...\n\twith 12 signs&more; Été à façon!"
 
 
@@ -131,12 +132,14 @@ def _encoder(definition: str, word_by_word: bool) -> Callable[[pa.Array], pa.Lis
     cache, special = WordCache(encode_new), tokenizer.get_added_tokens_decoder().values()
 
     def encode_words(texts: pa.Array) -> pa.ListArray:
-        words = Words.split(pc.ascii_lower(texts))
-        if any(pc.any(pc.match_substring(words.distinct, token.content.lower())).as_py() for token in special):
-            # A special token is matched as it is written.
-            return cache.encode(Words.split(texts))
-        parts = Words.split(pc.replace_substring_regex(words.distinct, _END_OF_WORD, r"\1 \2"))
-        return words.concatenate(cache.encode(parts))
+        words = Words.split(texts)
+        # A capital may compose with the accent after it where the small letter does not, or the other way round, and a
+        # special token is matched as it is written. So only words with neither are lower-cased and cut here.
+        is_simple = pc.match_substring_regex(words.distinct, _WITHOUT_MARKS)
+        for token in special:
+            is_simple = pc.and_not(is_simple, pc.match_substring(pc.ascii_lower(words.distinct), token.content.lower()))
+        simplified = pc.replace_substring_regex(pc.ascii_lower(words.distinct), _END_OF_WORD, r"\1 \2")
+        return words.concatenate(cache.encode(Words.split(pc.if_else(is_simple, simplified, words.distinct))))
 
     return encode_words
 

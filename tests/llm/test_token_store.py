@@ -1,6 +1,7 @@
 import random
 import zlib
 from itertools import accumulate
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -33,6 +34,18 @@ def test_a_store_gives_back_the_librarys_ids_in_order(spark, tmp_path, name, wor
     assert [row.start + row.n_tokens for row in found] == list(accumulate(len(row.ids) for row in found))
 
 
+@pytest.mark.parametrize("neighbour", ["", " <|endoftext|>"], ids=["alone", "beside a special token"])
+def test_every_letter_with_every_accent_gets_the_librarys_ids(spark, tmp_path, neighbour):
+    draw = random.Random(3)
+    texts = [" ".join(f"{letter}{chr(mark)}amal," for mark in range(0x300, 0x370)) for letter in ascii_letters]
+    texts += ["".join(draw.choices("aAJHÉµªßİé'.,<1 \xa0\x85\u030c\u0331\u0338", k=30)) for _ in range(500)]
+    texts, store = [text + neighbour for text in texts], str(tmp_path / "store")
+    documents = corpus(spark, enumerate(texts))
+    write_token_store(documents, store, tokenizer_file(WORD_TOKENIZER), end_id=1, word_by_word=True)
+    found = read_token_store(spark, store).orderBy("doc_id").collect()
+    assert [row.ids for row in found] == library_ids(WORD_TOKENIZER, texts)
+
+
 def test_the_report_has_each_documents_place_and_checksum(spark, data_root):
     rows = sorted(rows_in(data_root / "sf0.001"))
     ids = library_ids(WORD_TOKENIZER, (row[1] for row in rows))
