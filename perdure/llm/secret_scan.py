@@ -35,10 +35,14 @@ ENCODINGS = {
     "base64url": (ascii_uppercase, ascii_lowercase, digits, "_-"),
 }
 
-# A run that fits no encoding is cut in each of these ways, so that a key with separators of its own stays whole.
+# A path or a prefixed name is cut in each of these ways, so that a key with separators of its own stays whole.
 _SEPARATORS = ("[+/]", "[_-]", "[+/_-]")
 # The plain words of a path, which a cut at the other pair of separators leaves on either side of a key.
 _LEADING_WORDS = "^(?:[a-z]{2,}+[+/_-])++"
+# A word between separators, or at either end, shows a run to be a path or a prefixed name.
+_PATH_WORD = "(?:^|[+/_-])(?:[A-Za-z][a-z]{2,}+|[A-Z]{3,}+)(?:[+/_-]|$)"
+# An identifier in camel or snake case, which the tests can tell from chance only when it is long.
+_ONLY_WORDS = "^(?:[A-Z]*+[a-z]{2,}+|[A-Z]{2,}+|[+/_-])++$"
 
 # P-values are rounded up to a grid of this many steps per decade, down to this many decades.
 _STEPS_PER_DECADE = 50
@@ -49,8 +53,9 @@ def scan_secrets(documents: DataFrame, *, false_discovery_rate: float = 0.01) ->
     """Per input row, `doc_id`, `row_key` and `spans`: a list of (kind, start, end) by start, then kind.
 
     Positions count code points from zero, the end exclusive. Spans of one kind are the leftmost that do not
-    overlap, while those of different kinds may. Null and empty texts have no spans. Repeated rows get equal
-    results and count once in the statistics. A null id is passed on, and no documents give no rows.
+    overlap, while those of different kinds may. Null and empty texts have no spans, and very long ones are scanned
+    whole. Repeated rows get equal results and count once in the statistics. A null id is passed on, and no documents
+    give no rows.
     """
     spans = secret_spans(documents, false_discovery_rate=false_discovery_rate)
     rank = F.array_position(F.lit(list(PATTERNS)), F.col("kind"))
@@ -66,8 +71,8 @@ def secret_spans(documents: DataFrame, *, false_discovery_rate: float = 0.01) ->
 
     A token is cleared when the battery shows it not to be random, and reported otherwise. Of the cleared tokens
     of each length class, at most the share `false_discovery_rate` is expected to have been random after all.
-    A run that fits no encoding, such as a path, is tested in parts. Reported parts that overlap make one span, with
-    the `encoding` and `p_value` of the longest. The secrets themselves are never stored.
+    A path or a prefixed name is tested whole and in parts, and a token of nothing but words not at all. Reported parts
+    that overlap make one span, with the `encoding` and `p_value` of the longest. No secret is ever stored.
     """
     is_token = F.col("kind") == "random"
     tested = randomness_tests(_in_parts(_matches(documents)).withColumn("token", F.when(is_token, F.col("match"))))
@@ -100,23 +105,24 @@ def _matches(documents: DataFrame) -> DataFrame:
 
 
 def _in_parts(matches: DataFrame) -> DataFrame:
-    """Replace each run that holds the separators of two encodings by its long parts, each with its own offsets."""
-    match = F.col("match")
-    is_cut = (F.col("kind") == "random") & match.rlike(_SEPARATORS[0]) & match.rlike(_SEPARATORS[1])
-    cuts = F.when(is_cut, F.array(*(F.split(match, at) for at in _SEPARATORS))).otherwise(F.array(F.array(match)))
+    """Add the long parts of each run that holds a word or the separators of two encodings, with their own offsets."""
+    match, is_token = F.col("match"), F.col("kind") == "random"
+    is_path = is_token & (match.rlike(_PATH_WORD) | match.rlike(_SEPARATORS[0]) & match.rlike(_SEPARATORS[1]))
+    cuts = F.array(F.array(match), *(F.when(is_path, F.split(match, at)) for at in _SEPARATORS))
     so_far = Window.partitionBy(ROW_KEY, "kind", "start", "cut").orderBy("place")
 
     def after_words(part: Column) -> Column:
         return F.when(F.col("is_cut"), F.regexp_replace(part, _LEADING_WORDS, "")).otherwise(part)
 
     return (
-        matches.select(ROW_KEY, "kind", "start", is_cut.alias("is_cut"), F.posexplode(cuts).alias("cut", "parts"))
-        .select(ROW_KEY, "kind", "start", "is_cut", "cut", F.posexplode("parts").alias("place", "match"))
+        matches.select(ROW_KEY, "kind", "start", F.posexplode(cuts).alias("cut", "parts"))
+        .select(ROW_KEY, "kind", "start", "cut", F.posexplode("parts").alias("place", "match"))
+        .withColumn("is_cut", F.col("cut") > 0)
         .withColumn("end", F.col("start") + F.sum(F.length(match) + 1).over(so_far) - 1)
         .withColumn("match", after_words(match))
         .withColumn("start", F.col("end") - F.length(match))
         .withColumn("match", F.reverse(after_words(F.reverse(match))))
-        .where(~F.col("is_cut") | match.rlike(PATTERNS["random"]))
+        .where(~is_token | match.rlike(PATTERNS["random"]) & ~match.rlike(_ONLY_WORDS))
         .select(ROW_KEY, "kind", "start", (F.col("start") + F.length(match)).alias("end"), match)
         .distinct()
     )

@@ -1,10 +1,14 @@
 """All the keys and passwords here are made up for the tests."""
 
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
+from pathlib import Path
 
 import pyarrow as pa
+import pyspark
 import pytest
 
 from perdure.llm.secret_scan import ENCODINGS, randomness_tests, scan_secrets, secret_spans
@@ -85,3 +89,58 @@ def test_each_test_is_calibrated_on_random_tokens_and_catches_its_own_pattern(sp
     for name, token in patterns.items():
         assert tested[token][name] < 1e-4
         assert 0.06 < sum(tested[token][name] < 0.1 for token in tokens[4:]) / 1_000 < 0.14
+
+
+def reported(spark, texts):
+    spans = secret_spans(corpus(spark, enumerate(texts))).where("kind = 'random'")
+    return {row.row_key.doc_id: row for row in spans.collect()}
+
+
+def test_keys_are_found_behind_a_prefix_and_in_a_plain_url_and_real_identifiers_are_not(spark):
+    draw = random.Random(11)
+    keys = ["".join(draw.choices("".join(ENCODINGS["base62"]), k=32)) for _ in range(200)]
+    settings = ("production_service_account_{}", "example.com/services/webhooks/incoming/{}/messages/latest")
+    texts = [setting.format(key) for setting in settings for key in keys]
+    sources = (file.read_text() for file in (Path(pyspark.__file__).parent / "ml").glob("*.py"))
+    names = sorted({name for source in sources for name in re.findall(r"(?:def|class) (\w{20,})", source)})
+    found = reported(spark, texts + names)
+    covering = [n for n, span in found.items() if n < 400 and keys[n % 200] in texts[n][span.start : span.end]]
+    assert sum(n < 200 for n in covering) >= 194 and sum(n >= 200 for n in covering) >= 194
+    assert len(names) > 200 and sum(n >= 400 for n in found) <= 0.01 * len(names)
+
+
+def battery(token):
+    """The four p-values, with the exact normal tail."""
+    classes = next(classes for classes in ENCODINGS.values() if set(token) <= set("".join(classes)))
+    alphabet, n = "".join(classes), len(token)
+
+    def tail(z):
+        return math.erfc(z / math.sqrt(2)) / 2
+
+    def chi_squared(cells):
+        expected = {cell: n * len(cell) / len(alphabet) for cell in cells}
+        statistic = sum((sum(symbol in cell for symbol in token) - e) ** 2 / e for cell, e in expected.items())
+        variance = 2 / (9 * (len(cells) - 1))
+        return tail(((statistic / (len(cells) - 1)) ** (1 / 3) - 1 + variance) / math.sqrt(variance))
+
+    products = [a * b for a, b in pairwise(alphabet.index(symbol) - (len(alphabet) - 1) / 2 for symbol in token)]
+    runs = abs(2 * sum(product < 0 for product in products) - (n - 1)) / math.sqrt(n - 1)
+    serial = abs(sum(products)) / ((len(alphabet) ** 2 - 1) / 12) / math.sqrt(n - 1)
+    return [chi_squared(alphabet), chi_squared(classes), 2 * tail(runs), 2 * tail(serial)]
+
+
+def test_the_battery_and_the_control_of_false_discoveries_equal_plain_python(spark):
+    draw, alphabet = random.Random(12), "".join(ENCODINGS["base62"])
+    tokens = ["7" + "".join(draw.choices(alphabet[n % 50 :], k=draw.randint(20, 100))) for n in range(600)]
+    tested = {row.token: row for row in randomness_tests(spark.createDataFrame(pa.table({"token": tokens}))).collect()}
+    by_length = defaultdict(list)
+    for n, token in enumerate(tokens):
+        assert list(tested[token][2:6]) == pytest.approx(battery(token), rel=0.13, abs=1e-200)
+        # P-values count as rounded up to a fiftieth of a decade.
+        rounded = 10 ** (math.ceil(50 * math.log10(max(tested[token].p_value, 1e-30))) / 50)
+        by_length[len(token).bit_length()].append((rounded, n))
+    expected = set()
+    for own in map(sorted, by_length.values()):
+        cleared = max((rank for rank, (p, _) in enumerate(own, 1) if p <= 0.01 * rank / len(own)), default=0)
+        expected |= {n for _, n in own[cleared:]}
+    assert set(reported(spark, tokens)) == expected and 100 < len(expected) < 500
