@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SLICE_SIZE = 4 << 20
 WORD_CACHE_BYTES = 48 << 20
 
+_SPARK_HASH_SEED = 42
+
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about `size` bytes, or list entries, of `column`."""
@@ -136,6 +140,12 @@ class Words:
         """The text that each word stands in."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """Each distinct word's hash, as Spark's `xxhash64` gives it."""
+        hashes = map(xxhash.xxh64_intdigest, self.distinct.to_numpy(zero_copy_only=False), repeat(_SPARK_HASH_SEED))
+        return np.fromiter(hashes, np.uint64, len(self.distinct)).view(np.int64)
+
     def places_in(self, vocabulary: pa.Array) -> np.ndarray:
         """The place of each distinct word in a vocabulary, or -1."""
         # The vocabulary is looked up among the words, because their hash table is small enough to stay cached.

@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perdure.llm.batches import Words, slices
+from perdure.llm.batches import Words, map_column, scramble, slices
 from perdure.llm.documents import whole_text
+from perdure.operators.joins import lookup
 from perdure.sources.storage import materialize
 
 # Longer words never enter a vocabulary, so a limit on its words also limits its bytes.
@@ -20,23 +21,44 @@ MAX_WORD_BYTES = 64
 _GRADES_PER_DOUBLING = 32
 # The bitmap of copied texts has this many cells of 64 bits.
 _BITMAP_CELLS = 1 << 18
-
-
-def distinct_texts(documents: DataFrame) -> DataFrame:
-    """One row for each distinct `lang` and `text`.
-
-    A bitmap of fixed size marks the hashes that occur more than once. Only the texts that it marks can be copies,
-    so only those are shuffled and compared.
+# Texts are near copies if they agree in this many min-hashes over shingles of this many words.
+_MIN_HASHES, _SHINGLE_WORDS = 4, 5
+
+
+def families(words: Words) -> np.ndarray:
+    """A number for each text that its copies share, and its near copies with the fourth power of their similarity."""
+    hashes, owners = words.hashes[words.codes].view(np.uint64), words.owners
+    shingles = hashes.copy()
+    for ahead in range(1, _SHINGLE_WORDS):
+        # The last shingles of a text are shorter.
+        shingles *= np.uint64(0x9E3779B97F4A7C15)
+        shingles[:-ahead] += hashes[ahead:] * (owners[:-ahead] == owners[ahead:])
+    keys, has_words, shingles = np.zeros(len(words.counts), np.uint64), words.counts > 0, scramble(shingles)
+    for _ in range(_MIN_HASHES):
+        shingles *= np.uint64(0xD1342543DE82EF95)
+        keys[has_words] = scramble(keys[has_words]) + np.minimum.reduceat(shingles, words.offsets[:-1][has_words])
+    return keys.view(np.int64)
+
+
+def representative_texts(documents: DataFrame) -> DataFrame:
+    """The `lang` and `text` of one document from each language's `families` of copies and near copies.
+
+    A bitmap of fixed size marks the hashes of the texts that are not alone in their family. Only those that it marks
+    are shuffled.
     """
-    texts = documents.select("lang", whole_text()).withColumn("digest", F.xxhash64("lang", "text"))
+    texts = documents.select("lang", whole_text()).withColumn("digest", F.xxhash64("text"))
+    keyed = map_column(texts, "text", "family long", lambda batch: {"family": families(Words.split(batch["text"]))})
+    keyed, family = materialize(keyed), ["lang", "family"]
+    heads = materialize(keyed.groupBy(family).agg(F.min("digest").alias("digest"), F.count("*").alias("count")))
     cell = F.pmod(F.shiftright("digest", 6), F.lit(_BITMAP_CELLS))
     bit = F.expr("shiftleft(1L, int(digest & 63))")
-    copied = texts.groupBy("digest").count().where("count > 1")
+    copied = lookup(keyed, heads.where("count > 1").select(family), family, "left_semi")
     bitmap = materialize(copied.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")))
     marked = texts.join(F.broadcast(bitmap), cell == F.col("cell"), "left")
     is_single = F.zeroifnull("bits").bitwiseAND(bit) == 0
-    single, others = (marked.where(side).select("lang", "text") for side in (is_single, ~is_single))
-    return single.unionByName(materialize(others.distinct()))
+    single, others = (marked.where(side).select(texts.columns) for side in (is_single, ~is_single))
+    chosen = lookup(others, heads.select("lang", "digest"), ["lang", "digest"], "left_semi")
+    return single.unionByName(materialize(chosen.distinct())).drop("digest")
 
 
 def word_counts(documents: DataFrame, *, fold_case: bool = False) -> DataFrame:

@@ -1,7 +1,8 @@
 """An interpolated modified Kneser-Ney n-gram model per language (Chen and Goodman, 1998), counted by Spark.
 
 The symbols are the corpus's most frequent words, and for every other word its shape. An n-gram is packed into one
-integer, its last symbol lowest. No symbol is zero, so n-grams of different lengths never meet.
+integer, its last symbol lowest. No symbol is zero, so n-grams of different lengths never meet. What a shape hides is
+in the model's lexicon, which has the count of every word under its 64-bit hash.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perdure.llm.batches import Words, raw_bytes, scramble, slices, spread
-from perdure.llm.counting import distinct_texts, most_frequent, vocabulary, word_counts
+from perdure.llm.counting import most_frequent, representative_texts, vocabulary, word_counts
 from perdure.operators.joins import lookup
 from perdure.sources.storage import materialize, scratch_path, write_table
 
@@ -110,11 +111,38 @@ class HeldNgrams:
         return self.scored_ngrams(words, languages)[1:]
 
 
+@dataclass(frozen=True)
+class HeldWords:
+    """The sorted hashes of the most frequent words with their counts, and whether they are all the words."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    is_complete: bool
+
+    def get(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's count, or -1 where the whole lexicon must be asked."""
+        missing = 0 if self.is_complete else -1
+        if not len(self.hashes):
+            return np.full(len(hashes), missing)
+        places = np.searchsorted(self.hashes[:-1], hashes)
+        return np.where(self.hashes[places] == hashes, self.counts[places], missing)
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The `count` of every `word` hash as a `table`, their `total`, and the part that every task holds."""
+
+    table: DataFrame
+    total: int
+    held: HeldWords
+
+
 @dataclass(frozen=True)
 class NgramModel(HeldNgrams):
     """The whole model. For each length from one up, `tables` has every n-gram's mass and every context's weight."""
 
     tables: tuple[tuple[DataFrame, DataFrame], ...]
+    lexicon: Lexicon
 
     @property
     def held(self) -> HeldNgrams:
@@ -146,16 +174,20 @@ class NgramModel(HeldNgrams):
 def fit_ngram_model(
     documents: DataFrame, *, order: int = 3, vocabulary_size: int = 256, max_ngrams: int = 250_000
 ) -> NgramModel:
-    """Count the n-grams of all distinct texts, per value of `lang`, and estimate a model of them all.
+    """Count the words and, per value of `lang`, the n-grams of all texts, and estimate a model of them all.
 
-    Counts, continuation counts and discounts come from the whole corpus. Tasks hold the `max_ngrams` most frequent
-    n-grams of each length, in at most 32 bytes each. All others are found by a join, so no probability depends on
-    that limit.
+    Counts, continuation counts and discounts come from the whole corpus, in which copies and near copies count once.
+    Tasks hold the `max_ngrams` most frequent words and n-grams of each length, in at most 32 bytes each. All others
+    are found by a join, so no probability depends on that limit.
     """
     if not 1 <= order <= MAX_ORDER or vocabulary_size > _MAX_VOCABULARY:
         raise ValueError(f"the order is 1 to {MAX_ORDER}, and the vocabulary {_MAX_VOCABULARY} at most")
-    texts = distinct_texts(documents)
-    words = vocabulary(materialize(word_counts(texts)), vocabulary_size)["word"].combine_chunks()
+    texts, totals = representative_texts(documents), {"distinct": F.count("*"), "all": F.zeroifnull(F.sum("count"))}
+    counts, of_words = write_table(word_counts(texts), scratch_path(documents.sparkSession), **totals)
+    words = vocabulary(counts, vocabulary_size)["word"].combine_chunks()
+    hashed = counts.withColumn("word", F.xxhash64("word"))
+    common = most_frequent(hashed, max_ngrams).toArrow().sort_by("word")
+    held_words = HeldWords(*(column.to_numpy() for column in common.columns), len(common) == of_words["distinct"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -182,7 +214,8 @@ def fit_ngram_model(
     languages, grams, mass, back_off = (column.to_numpy() for column in held.columns)
     held_sizes = np.diff([np.count_nonzero(grams <= _mask(length)) for length in range(order + 1)])
     arrays = HashArray.of(languages, grams, mass), HashArray.of(languages, grams >> SYMBOL_BITS, back_off)
-    return NgramModel(words, order, *arrays, tuple((held_sizes == sizes).tolist()), tuple(tables))
+    is_complete, lexicon = tuple((held_sizes == sizes).tolist()), Lexicon(hashed, of_words["all"], held_words)
+    return NgramModel(words, order, *arrays, is_complete, tuple(tables), lexicon)
 
 
 def _discounted(level: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,19 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perdure.llm.batches import Words, map_column, nest, offsets_of, raw_bytes, run_sums, scramble
+from perdure.llm.counting import families
 from perdure.llm.documents import ROW_KEY, WORD, annotate, row_key, whole_text
-from perdure.llm.kneser_ney import HeldNgrams, NgramModel, fit_ngram_model, language_key
+from perdure.llm.kneser_ney import HeldNgrams, HeldWords, NgramModel, fit_ngram_model, language_key
 from perdure.operators.joins import lookup
-from perdure.sources.storage import materialize
+from perdure.sources.storage import materialize, scratch_path, write_table
 
 SYMBOLS = b"#*$%&|<>"
 _QUARTILE_RANGE_OF_NORMAL = 1.349
-# A text's surprisals are taken under the whole model, and under the one that it backs off to.
-_VIEWS = ("whole", "backed_off")
+# A text's surprisals are taken under the whole model, under the one that it backs off to, and under the lexicon.
+_NGRAM_VIEWS = ("whole", "backed_off")
+_VIEWS = (*_NGRAM_VIEWS, "lexical")
+_WIDTHS = ("spread", "word_variance")
 _MEASURES = """
-    n_words long, word_chars long, n_symbols long, n_repeat_words long,
-    whole_sum double, whole_squares double, backed_off_sum double, backed_off_squares double, other_grams array<long>
+    n_words long, word_chars long, n_symbols long, n_repeat_words long, family long,
+    whole_sum double, whole_squares double, backed_off_sum double, backed_off_squares double, other_grams array<long>,
+    lexical_sum double, lexical_squares double, other_words array<struct<word: long, own: long>>
 """
+# What is added to the count that a word has in all other texts.
+_UNSEEN_COUNT = 0.1
 # Doubles that are rounded to one part in this many add up exactly, so a sum does not depend on its order.
 _SUM_SCALE = 2.0**28
 
@@ -35,7 +42,8 @@ class QualityRules:
     * `min_words`, and `max_repeat_percent` of words in windows of `repeat_window` words that occur more than once.
     * `band_deviations`: how many standard deviations a log-perplexity may lie from its language's median.
     * `min_band_ratio`: a perplexity within this factor of the median always passes, however uniform the corpus.
-    * `min_language_documents`: a language with fewer distinct sound texts than this has no band.
+      Vocabulary varies more than grammar, so a word perplexity has the square of it.
+    * `prior_documents`: a band's width is drawn towards that of all languages, as if by this many further texts.
     """
 
     min_words: int = 20
@@ -43,7 +51,7 @@ class QualityRules:
     max_repeat_percent: int = 30
     band_deviations: float = 4.0
     min_band_ratio: float = 2.0
-    min_language_documents: int = 10
+    prior_documents: int = 10
 
 
 def assess_quality(
@@ -52,23 +60,25 @@ def assess_quality(
     """Measure and judge every document, under `model` or else under a model counted from these documents.
 
     A text that passes the rules on length and repetition (else `base_failed`) is `kept` if its `perplexity` lies
-    between `min_perplexity` and `max_perplexity`. Below the band are lists, templates and stuffed symbols, and
-    above it gibberish and texts in another language. A band is centred on the median of the language's sound
-    texts, and widens for short ones, whose perplexity varies more by chance. Exact copies count once per language,
-    in the model and in the band. Good prose that the corpus holds many near copies of falls below the band. It is
-    told apart, and kept, by its ordinary perplexity under the shorter n-grams, whose continuation counts no copy
-    can raise.
+    between `min_perplexity` and `max_perplexity`, and its `word_perplexity` is at most `max_word_perplexity`. The
+    first is under the n-grams: below its band are lists, templates and stuffed symbols, and above it scrambled texts
+    and those in another language. The second is under the counts that each word has in all the other texts, and
+    above its band is gibberish. A band is centred on the median of the language's sound texts, and widens for short
+    ones, whose perplexity varies more by chance. Copies and near copies count once per language, in the model and in
+    the bands. Good prose that shares long passages with many texts falls below the band. It is told apart, and kept,
+    by its ordinary perplexity under the shorter n-grams, whose continuation counts no repetition can raise.
 
     Returns those columns per input row, with `doc_id`, `lang`, `row_key`, `n_words`, `word_chars`, `n_symbols`,
-    `n_dup_lines` and `n_repeat_words`. Null and empty texts have no words and fail. A null `lang` is a language of
-    its own. Repeated rows all get the same results, a null id is passed on, and no documents give no rows.
+    `n_dup_lines` and `n_repeat_words`. Null and empty texts have no words and fail, and very long ones are measured
+    whole. A null `lang` is a language of its own. A perplexity on the edge of a band passes. Repeated rows all get the
+    same results, a null id is passed on, and no documents give no rows.
     """
     model = model or fit_ngram_model(documents)
-    held = model.held
+    held = (model.held, model.lexicon.held)
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
     texts = documents.select("doc_id", "lang", row_key(), language_key(), whole_text(), lines.alias("lines"))
     texts = texts.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
-    measured = map_column(texts.drop("lines"), "text", _MEASURES, lambda batch: _measure(batch, held, rules))
+    measured = map_column(texts.drop("lines"), "text", _MEASURES, lambda batch: _measure(batch, *held, rules))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
     measured = _with_moments(measured, model)
@@ -76,7 +86,8 @@ def assess_quality(
     offset, margin = _against_band("whole", rules.band_deviations, rules.min_band_ratio)
     blind_offset, blind_margin = _against_band("backed_off", rules.band_deviations, rules.min_band_ratio**0.5)
     is_only_copied = F.abs(blind_offset) <= blind_margin
-    passes = F.coalesce((offset <= margin) & ((offset >= -margin) | is_only_copied), F.lit(True))
+    word_offset, word_margin = _against_band("lexical", rules.band_deviations, rules.min_band_ratio**2)
+    passes = (offset <= margin) & ((offset >= -margin) | is_only_copied) & (word_offset <= word_margin)
     return lookup(measured, _bands(measured.where("NOT base_failed"), rules), "lang").select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
         (~F.col("base_failed") & passes).alias("kept"),
@@ -84,6 +95,8 @@ def assess_quality(
         F.exp("whole_mean").alias("perplexity"),
         F.exp(F.col("whole.centre") - margin).alias("min_perplexity"),
         F.exp(F.col("whole.centre") + margin).alias("max_perplexity"),
+        (F.exp("lexical_mean") * model.lexicon.total).alias("word_perplexity"),
+        (F.exp(F.col("lexical.centre") + word_margin) * model.lexicon.total).alias("max_word_perplexity"),
         ROW_KEY,
     )
 
@@ -97,13 +110,16 @@ def drop_low_quality(
 
 
 def _with_moments(measured: DataFrame, model: NgramModel) -> DataFrame:
-    """Complete each text's sums with its `other_grams`, and add the mean and the variance of each view."""
+    """Complete each text's sums with what tasks do not hold, and add the mean and the variance of each view."""
     measured = materialize(measured.withColumn("row_no", F.monotonically_increasing_id()))
-    if not all(model.is_complete):
-        sums = [f"{view}_{kind}" for view in _VIEWS for kind in ("sum", "squares")]
-        joined = measured.join(_other_gram_totals(measured, model), "row_no", "left")
-        joined = joined.withColumns({name: F.col(name) + F.zeroifnull(f"other_{name}") for name in sums})
-        measured = materialize(joined.select(measured.columns).drop("other_grams"))
+    missing = [] if all(model.is_complete) else [_other_gram_totals(measured, model)]
+    missing += [] if model.lexicon.held.is_complete else [_other_word_totals(measured, model)]
+    measured = measured.drop("other_grams", "other_words")
+    for totals in missing:
+        sums = {name: F.col(name) + F.zeroifnull(f"other.{name}") for name in totals.drop("row_no").columns}
+        others = totals.select("row_no", F.struct(*sums).alias("other"))
+        measured = measured.join(others, "row_no", "left").withColumns(sums).drop("other")
+    measured = materialize(measured) if missing else measured
     for view in _VIEWS:
         mean, square = (F.col(f"{view}_{kind}") / (F.col("n_words") + 1) for kind in ("sum", "squares"))
         variance = F.greatest(square - mean**2, F.lit(0.0))
@@ -114,18 +130,30 @@ def _with_moments(measured: DataFrame, model: NgramModel) -> DataFrame:
 def _other_gram_totals(measured: DataFrame, model: NgramModel) -> DataFrame:
     grams = measured.select("row_no", "language", F.explode("other_grams").alias("gram"))
     found = model.with_probabilities(grams.select("language", "gram").distinct())
-    surprisals = ((-F.log(F.element_at("probabilities", -back))).alias(view) for back, view in enumerate(_VIEWS, 1))
+    surprisals = (
+        (-F.log(F.element_at("probabilities", -back))).alias(view) for back, view in enumerate(_NGRAM_VIEWS, 1)
+    )
+    scored = lookup(grams, materialize(found.select("language", "gram", *surprisals)), ["language", "gram"])
+    return _totals(scored, _NGRAM_VIEWS, F.lit(1))
+
+
+def _other_word_totals(measured: DataFrame, model: NgramModel) -> DataFrame:
+    words = lookup(measured.select("row_no", F.inline("other_words")), model.lexicon.table, "word")
+    elsewhere = F.greatest(F.col("count") - F.col("own"), F.lit(0))
+    return _totals(words.withColumn("lexical", -F.log(elsewhere + _UNSEEN_COUNT)), ["lexical"], F.col("own"))
+
+
+def _totals(surprisals: DataFrame, views: Sequence[str], times: Column) -> DataFrame:
     totals = (
-        (F.sum(F.rint(value * _SUM_SCALE)) / _SUM_SCALE).alias(f"other_{view}_{kind}")
-        for view in _VIEWS
+        (F.sum(F.rint(times * value * _SUM_SCALE)) / _SUM_SCALE).alias(f"{view}_{kind}")
+        for view in views
         for kind, value in (("sum", F.col(view)), ("squares", F.col(view) * F.col(view)))
     )
-    scored = lookup(grams, materialize(found.select("language", "gram", *surprisals)), ["language", "gram"])
-    return scored.groupBy("row_no").agg(*totals)
+    return surprisals.groupBy("row_no").agg(*totals)
 
 
 def _bands(sound: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language and view, robust estimates that junk hardly moves, and exact copies not at all."""
+    """Per language and view, robust estimates that junk hardly moves, and in which each family counts once."""
 
     def band(view: str) -> Column:
         # An exact percentile keeps one count per distinct value, so rounding bounds its state.
@@ -136,9 +164,19 @@ def _bands(sound: DataFrame, rules: QualityRules) -> DataFrame:
             F.median(F.round(f"{view}_variance", 1)).alias("word_variance"),
         ).alias(view)
 
-    distinct = sound.withColumn("text_hash", F.col(f"{ROW_KEY}.text_hash")).dropDuplicates(["lang", "text_hash"])
-    bands = distinct.groupBy("lang").agg(*map(band, _VIEWS), F.count("*").alias("documents"))
-    return bands.where(F.col("documents") >= rules.min_language_documents)
+    moments = F.struct(*(f"{view}_{moment}" for view in _VIEWS for moment in ("mean", "variance")))
+    heads = sound.groupBy("lang", "family").agg(F.min_by(moments, f"{ROW_KEY}.text_hash").alias("head"))
+    bands = heads.select("lang", "head.*").groupBy("lang").agg(*map(band, _VIEWS), F.count("*").alias("documents"))
+    size, prior = F.col("documents"), rules.prior_documents
+    widths = {f"{view}_{part}": F.col(view)[part] for view in _VIEWS for part in _WIDTHS}
+    means = {name: F.sum(size * width) / F.sum(size) for name, width in widths.items()}
+    bands, pooled = write_table(bands, scratch_path(sound.sparkSession), **means)
+    drawn = {name: (size * width + prior * (pooled[name] or 0.0)) / (size + prior) for name, width in widths.items()}
+
+    def widened(view: str) -> Column:
+        return F.struct(f"{view}.centre", *(drawn[f"{view}_{part}"].alias(part) for part in _WIDTHS))
+
+    return bands.withColumns({view: widened(view) for view in _VIEWS})
 
 
 def _against_band(view: str, deviations: float, min_ratio: float) -> tuple[Column, Column]:
@@ -147,7 +185,7 @@ def _against_band(view: str, deviations: float, min_ratio: float) -> tuple[Colum
     return F.col(f"{view}_mean") - F.col(f"{view}.centre"), F.greatest(deviations * deviation, F.log(F.lit(min_ratio)))
 
 
-def _measure(batch: pa.RecordBatch, held: HeldNgrams, rules: QualityRules) -> dict:
+def _measure(batch: pa.RecordBatch, held: HeldNgrams, held_words: HeldWords, rules: QualityRules) -> dict:
     words = Words.split(batch["text"])
     letters, offsets = raw_bytes(words.distinct)
     measures = {
@@ -155,16 +193,33 @@ def _measure(batch: pa.RecordBatch, held: HeldNgrams, rules: QualityRules) -> di
         "word_chars": words.total(pc.utf8_length(words.distinct).to_numpy()),
         "n_symbols": words.total(run_sums(np.isin(np.arange(256), list(SYMBOLS))[letters], offsets)),
         "n_repeat_words": run_sums(_in_repeated_window(words, rules.repeat_window), words.offsets),
+        "family": families(words),
+        **_lexical_sums(words, held_words),
     }
     offsets = offsets_of(words.counts + 1)
     grams, *by_view = held.scored_ngrams(words, batch["language"].to_numpy())
     others = np.flatnonzero(np.isnan(by_view[0]))
-    for view, surprisals in zip(_VIEWS, by_view):
+    for view, surprisals in zip(_NGRAM_VIEWS, by_view):
         surprisals[others] = 0
         measures |= {f"{view}_sum": run_sums(surprisals, offsets), f"{view}_squares": run_sums(surprisals**2, offsets)}
     return measures | {"other_grams": nest(grams[others], np.searchsorted(others, offsets))}
 
 
+def _lexical_sums(words: Words, held: HeldWords) -> dict:
+    """Each text's surprisals, up to a constant, by the counts that its words have outside it."""
+    cells, own = np.unique(words.owners << 32 | words.codes, return_counts=True)
+    codes, offsets = cells & 0xFFFFFFFF, np.searchsorted(cells >> 32, np.arange(len(words.offsets)))
+    counts = held.get(words.hashes)[codes]
+    surprisals = -np.log(np.maximum(counts - own, 0) + _UNSEEN_COUNT) * (counts >= 0)
+    others = np.flatnonzero(counts < 0)
+    listed = pa.StructArray.from_arrays([words.hashes[codes[others]], own[others]], ["word", "own"])
+    return {
+        "lexical_sum": run_sums(own * surprisals, offsets),
+        "lexical_squares": run_sums(own * surprisals**2, offsets),
+        "other_words": nest(listed, np.searchsorted(others, offsets)),
+    }
+
+
 def _in_repeated_window(words: Words, width: int) -> np.ndarray:
     """Whether each word lies in a window of `width` words that its text holds more than once."""
     owners, hashes, covered = words.owners, scramble(words.codes), np.zeros(len(words.codes), bool)

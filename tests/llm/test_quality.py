@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from perdure.llm.batches import Words
 from perdure.llm.documents import read_table
 from perdure.llm.kneser_ney import BEGIN, END, SYMBOL_BITS, fit_ngram_model, language_key, symbols_of
 from perdure.llm.quality import assess_quality, drop_low_quality
-from tests.llm.corpora import ODD_ROWS, bag, corpus, prose, words
+from tests.llm.corpora import ODD_ROWS, bag, corpus, prose, rows_in, words
 
 pytestmark = pytest.mark.independent
 
@@ -130,3 +131,59 @@ def test_the_verdicts_agree_with_labels_that_the_model_never_saw(spark, data_roo
     counts = bag(judged.join(read_table(spark, folder, "labels"), "doc_id"), "quality", "kept")
     assert counts[1, False] <= 0.005 * counts[1, True]
     assert counts[0, False] >= 2 * counts[0, True]
+
+
+def garbled(text, draw):
+    """The text with every ASCII letter replaced, on purpose, by a random one of its case."""
+    return re.sub("[A-Za-z]", lambda old: draw.choice(ascii_lowercase if old[0].islower() else ascii_uppercase), text)
+
+
+def test_gibberish_goes_and_near_copies_in_a_third_of_the_rows_do_not_turn_the_filter_off(spark, data_root):
+    rows, draw = rows_in(data_root / "sf0.01"), random.Random(5)
+    quality = dict(read_table(spark, data_root / "sf0.01", "labels").select("doc_id", "quality").collect())
+    clean = [text for n, text, lang, _ in rows if lang == "en" and quality.get(n) == 1 and len(words(text)) > 100]
+    gibberish = [(-1 - n, garbled(text, draw)) for n, text in enumerate(clean[:20])]
+    near_copies = [(-100 - n, f"{clean[20]} {n}") for n in range(len(rows) // 2)]
+    judged = assess_quality(corpus(spark, rows + gibberish + near_copies)).where("NOT base_failed AND lang = 'en'")
+    kept = dict(judged.select("doc_id", "kept").collect())
+    assert not any(kept[n] for n, _ in gibberish) and all(kept[n] for n, _ in near_copies)
+    counts = Counter((quality[n], kept[n]) for n in kept if n in quality)
+    assert counts[0, False] >= 10 * counts[0, True] and counts[1, False] <= 0.005 * counts[1, True]
+
+
+def test_verdicts_equal_plain_python_in_languages_of_every_size(spark):
+    sizes, draw = {"en": 60, "de": 9, "fr": 8, "it": 2, "es": 0}, random.Random(6)
+    rows = [(prose(n, 60 + 3 * n, lang), lang) for lang, size in sizes.items() for n in range(size)]
+    rows += [(" | ".join(f"Item{lang}{k}" for k in range(80)), lang) for lang in sizes]
+    rows += [(garbled(prose(99, 150), draw), "en")]
+    documents = corpus(spark, [(n, *row) for n, row in enumerate(rows)])
+    model, split = fit_ngram_model(documents), Words.split(pa.array([text for text, _ in rows]))
+    symbols = np.split(symbols_of(split, model.words)[split.codes], split.offsets[1:-1])
+    sequences, counts = [[BEGIN, BEGIN, *own, END] for own in symbols], Counter(words(" ".join(dict(rows))))
+    members = {lang: [n for n, row in enumerate(rows) if row[1] == lang] for lang in sizes}
+    models = {lang: plain_kneser_ney([sequences[n] for n in own], len(model.symbols)) for lang, own in members.items()}
+
+    def surprisals(n, view):
+        text, lang = rows[n]
+        if view == 2:
+            own = Counter(words(text))
+            return [*(-math.log(counts[word] - own[word] + 0.1) for word in words(text)), 0]
+        return [-math.log(models[lang](gram[view:])) for gram in zip(*(sequences[n][k:] for k in range(3)))]
+
+    def against_bands(view, min_ratio):
+        of_text, bands = [surprisals(n, view) for n in range(len(rows))], {}
+        for lang, own in members.items():
+            low, centre, high = np.percentile([round(np.mean(of_text[n]), 2) for n in own], [25, 50, 75])
+            variance = np.median([round(np.var(of_text[n]), 1) for n in own])
+            bands[lang] = centre, np.array([(high - low) / 1.349, variance])
+        pooled = sum(len(own) * bands[lang][1] for lang, own in members.items()) / len(rows)
+        for own, (_, lang) in zip(of_text, rows):
+            spread, variance = (len(members[lang]) * bands[lang][1] + 10 * pooled) / (len(members[lang]) + 10)
+            margin = max(4 * math.sqrt(spread**2 + variance / len(own)), math.log(min_ratio))
+            yield (np.mean(own) - bands[lang][0]) / margin
+
+    offsets = zip(against_bands(0, 2), against_bands(1, 2**0.5), against_bands(2, 4))
+    expected = [whole <= 1 and (whole >= -1 or abs(blind) <= 1) and lexical <= 1 for whole, blind, lexical in offsets]
+    assert [row.kept for row in assess_quality(documents, model=model).orderBy("doc_id").collect()] == expected
+    # The list goes from a language of ten texts as from one of nine, and so does the gibberish.
+    assert all(expected[:-6]) and not any(expected[-6:-3]) and not expected[-1]
