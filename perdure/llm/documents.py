@@ -7,12 +7,15 @@ repeated id never mixes up the findings of different texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from perdure.operators.ordering import running, total
 from perdure.session import tune
+from perdure.sources.storage import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -56,3 +59,17 @@ def annotate(documents: DataFrame, findings: DataFrame, how: str = "left", *, on
         copies = Window.partitionBy(ROW_KEY).orderBy(ROW_KEY)
         joined = joined.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
     return joined.select(*places, *added).toDF(*own.columns, *added)
+
+
+def with_positions(rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a `transform` that keeps every row, and add `position`, from 0, in the order in which `rows` are stored.
+
+    Spark reads the files of a sorted table in any order. So each row notes where it was read, and the pieces of the
+    files are counted afterwards. Rows that come from no file keep the order of their partitions.
+    """
+    piece = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    stored = materialize(transform(rows.withColumns({"_piece": piece, "_turn": F.monotonically_increasing_id()})))
+    pieces = materialize(stored.groupBy("_piece").agg(F.count("*").alias("size"), F.min("_turn").alias("first")))
+    pieces = running(pieces.withColumn("table", F.lit(0)), ["table"], ["_piece"], end=total(F.col("size")))
+    shifts = pieces.selectExpr("_piece", "end - size - first AS _shift")
+    return stored.join(shifts, "_piece").selectExpr("* EXCEPT (_piece, _turn, _shift)", "_turn + _shift AS position")

@@ -23,6 +23,7 @@ from perdure.sources.storage import materialize, scratch_path, write_table
 _RANGE_BITS = 10
 # Points find their source through cells of this many, as a power of two.
 _CELL_BITS = 6
+_PLACE = ("slot", "slot_offset", "epoch")
 
 
 @dataclass(frozen=True)
@@ -46,15 +47,25 @@ class Mix:
             f"{ROW_KEY}.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
         )
 
-    def whole_documents(self, documents: DataFrame) -> DataFrame:
-        """The planned documents, each as often as the mix takes it.
+    def in_order(self, documents: DataFrame) -> DataFrame:
+        """The planned documents in training order, each as often as the mix takes it.
 
-        A source's target may end inside a document, which then appears whole if at least half of it is taken.
+        The `slot` and `slot_offset` at which a document begins, and its source's `epoch`, replace columns of those
+        names. A source's target may end inside a document, which then appears whole if at least half of it is taken.
         """
-        takes = self.schedule.groupBy(ROW_KEY, "size").agg(F.sum("n_words").alias("taken"))
-        copies = takes.select(ROW_KEY, F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-        chosen = annotate(documents, copies.where("_copies > 0"), "inner", once=True)
-        return chosen.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
+        return self._placed(documents.drop(*_PLACE)).selectExpr("* EXCEPT (_places)", "_places.*")
+
+    def whole_documents(self, documents: DataFrame) -> DataFrame:
+        """`in_order`, with just the documents' own columns."""
+        return self._placed(documents).drop("_places")
+
+    def _placed(self, documents: DataFrame) -> DataFrame:
+        takes = self.schedule.groupBy(ROW_KEY, "row_no", "epoch", "size").agg(
+            F.sum("n_words").alias("taken"), F.min(F.struct(*_PLACE)).alias("place")
+        )
+        places = takes.where("2 * taken >= size").groupBy(ROW_KEY).agg(F.collect_list("place").alias("_places"))
+        chosen = annotate(documents, places, "inner", once=True)
+        return chosen.withColumn("_places", F.explode("_places")).orderBy("_places.slot", "_places.slot_offset")
 
 
 def mix_sources(
