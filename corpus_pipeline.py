@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdure.llm.documents import read_table
+from perdure.llm.documents import read_table, with_positions
 from perdure.llm.line_dedup import drop_repeated_lines
 from perdure.llm.mixing import mix_sources
 from perdure.llm.piece_model import PieceModel
@@ -27,34 +27,55 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are short, repetitive, or outside their language's band of perplexity."""
+    """Drop the documents that are short, repetitive, or outside their language's bands of perplexity.
+
+    Null and empty texts go, very long ones are judged whole, and a null language is one of its own. Rows that repeat a
+    text share its verdict, with or without an id.
+    """
     tune(spark)
     return drop_low_quality(docs.select(COLUMNS))
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line in the first document that holds it. Every document stays, with its new length."""
+    """Leave each shared line in the first document that holds it. Every document stays, with its new length.
+
+    A null text comes back empty, and a very long one is read whole. Rows that share an id count as one document, and
+    rows without an id lose the lines that others repeat.
+    """
     tune(spark)
     cleaned = drop_repeated_lines(docs.select(COLUMNS), min_length=10, min_documents=2)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints are linked within two bits."""
+    """Keep the first document of each group whose SimHash fingerprints are linked within two bits.
+
+    All texts without a word, null ones included, are one group. A very long text counts whole, and repeated rows
+    become one.
+    """
     tune(spark)
     return drop_near_duplicates(docs.select(COLUMNS), shingle_words=3, max_distance=2)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its weight: a document appears, whole, from not at all to three times."""
+    """Give each source its weight: a document appears, whole, from not at all to three times, in training order.
+
+    Every prefix of that order is near the weights. A null source is one of its own, texts without a word are never
+    taken, and repeated rows and rows without an id each count.
+    """
     tune(spark)
     documents = docs.select(COLUMNS)
     return mix_sources(documents, SOURCE_WEIGHTS, budget=1.0, max_epochs=3).whole_documents(documents)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece `ids`, and count them in `n_pieces`."""
-    encoded = encode_pieces(docs.select(COLUMNS), PieceModel.load(tokenizer_file(PIECE_MODEL)))
+    """Replace each row's text by its SentencePiece `ids`, count them in `n_pieces`, and give it its `position`.
+
+    That is its place, from 0, in the order in which the mix was stored. A null text has no ids, a very long one is
+    encoded whole, and repeated rows each get their own position.
+    """
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL))
+    encoded = with_positions(docs.select(COLUMNS), lambda placed: encode_pieces(placed, model))
     return encoded.withColumn("n_pieces", F.size("ids").cast("long"))
 
 
