@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from perdure.llm import queries
 from perdure.llm.documents import read_table
+from perdure.llm.mixing import mix_sources
 from perdure.sources.storage import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, bag, corpus, folder_of, prose, run_sql
@@ -76,3 +77,39 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     library = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
     encoded = corpus_pipeline.run(spark, folder).collect()
     assert Counter((row.doc_id, library.decode(row.ids)) for row in encoded) == mixed
+
+
+@pytest.mark.independent
+def test_positions_follow_the_mix_and_every_prefix_is_near_the_weights(spark):
+    documents = corpus(spark, [(n, prose(n, 256), "en", "abc"[n % 3]) for n in range(960)])
+    documents = documents.selectExpr("*", "0L AS n_chars")
+    planned = mix_sources(documents, queries.SOURCE_WEIGHTS).in_order(documents)
+    stored = materialize(planned.repartitionByRange(7, "slot").sortWithinPartitions("slot", "slot_offset"))
+    encoded = corpus_pipeline.encode(spark, stored, "").orderBy("position").collect()
+    assert [row.position for row in encoded] == list(range(960))
+    mixed = corpus_pipeline.mix(spark, documents, "").collect()
+    assert [row.doc_id for row in encoded] == [row.doc_id for row in mixed]
+    for size in range(0, 960, 8):
+        taken = Counter(row.source for row in encoded[:size])
+        # A block of the schedule is eight of these documents.
+        assert all(abs(taken[source] - size * weight / 6) <= 24 for source, weight in zip("abc", (1, 2, 3)))
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_odd_rows(spark, side_by_side, name):
+    documents = corpus(spark, ODD_ROWS).selectExpr("*", "bigint(NULL) AS n_chars", "'extra' AS position")
+    found = side_by_side(lambda each: dict(corpus_pipeline.STAGES)[each](spark, documents, "").collect(), name)
+    ids, all_ids = Counter(row.doc_id for row in found), Counter(row[0] for row in ODD_ROWS)
+    if name == "quality_rules":
+        assert not ids
+    elif name == "simhash_near_dedup":
+        assert ids == Counter([1, 4, 5, 7, 7, None, -8, 2**62])
+    elif name == "source_mixing":
+        assert ids[4] == ids[None] == 3 and not {1, 2, 3} & set(ids)
+    else:
+        assert ids == all_ids
+
+
+def test_sentence_pieces_decode_to_the_text(spark, odd_folder):
+    expected = Counter((row[0], sha256((row[1] or "").encode()).hexdigest(), True) for row in ODD_ROWS)
+    assert bag(queries.sentence_piece_report(spark, odd_folder), "doc_id", "decoded_sha256", "round_trips") == expected
