@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _DRAFT = "_draft-"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 
 _scratch_folders: WeakKeyDictionary[SparkContext, _ScratchFolder] = WeakKeyDictionary()
 _local_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
@@ -151,6 +152,18 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Store rows by the hash of `key`, so that no join or grouping on it in the block has to shuffle them."""
+    spark, name = rows.sparkSession, f"perdure_{uuid.uuid4().hex}"
+    buckets = min(int(spark.conf.get(setting)) for setting in _BUCKET_LIMITS)
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=scratch_path(spark))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of any executor."""
     return write_table(rows, scratch_path(rows.sparkSession))[0]

@@ -11,7 +11,7 @@ from perdure.sources.ingest import JournalIngest, write_json_lines
 from perdure.sources.large_payloads import OffloadedJournal, PathEncoding, PayloadFiles
 from perdure.sources.ledger import Ledger, Partitioning, StateTable, publish
 from perdure.sources.operation_store import OperationStore
-from perdure.sources.storage import materialize, scratch_scope, shared_folder
+from perdure.sources.storage import bucketed, materialize, scratch_scope, shared_folder
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, spoil, update, values
 
@@ -216,3 +216,12 @@ def test_a_load_reads_no_stored_state_and_only_the_applied_updates_of_its_own_ti
     assert Ledger(spark, str(tmp_path / "operations")).read().count() == 10
     spoil(tmp_path, lambda rows: wanted not in rows["execution_id"].to_pylist())
     assert values(store.read(one), "execution_id", "update_count") == [(wanted, 4)]
+
+
+def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_the_catalog_as_it_was(spark):
+    before = spark.catalog.listTables()
+    with bucketed(spark.range(40).selectExpr("id % 8 AS key"), "key") as stored:
+        counts = stored.groupBy("key").count()
+        assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+        assert sorted(counts.collect()) == [(key, 5) for key in range(8)]
+    assert spark.catalog.listTables() == before
