@@ -33,7 +33,7 @@ from perdure.llm.sentence_pieces import encode_pieces
 from perdure.llm.simhash import near_duplicates
 from perdure.llm.substring_dedup import drop_repeated_passages
 from perdure.llm.token_store import read_token_store, write_token_store
-from perdure.llm.toxicity import SEED_TERMS, fit_toxicity_chain, score_toxicity
+from perdure.llm.toxicity import fit_toxicity_chain, score_toxicity
 from perdure.operators.joins import lookup
 from perdure.sources.storage import scratch_path
 
@@ -133,9 +133,9 @@ def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is toxic, and in which way, under a chain that is fitted to the table `labels`."""
+    """Whether each document is toxic, and of which of three kinds, under a chain that is fitted to the table `labels`."""
     documents = read_table(spark, data_dir)
-    chain = fit_toxicity_chain(documents, read_table(spark, data_dir, "labels"), ["toxic"], seed_terms=SEED_TERMS)
+    chain = fit_toxicity_chain(documents, read_table(spark, data_dir, "labels"), ["toxic"], kinds=3)
     return score_toxicity(documents, chain).drop(ROW_KEY)
 
 

@@ -1,63 +1,43 @@
 """Toxicity by a chain of linear classifiers (Read et al., 2011).
 
-Each category has a logistic model over a text's terms and the probabilities of the categories before it. In training
-those probabilities come from models that did not see the text, so a later model trusts them only as far as they
-will hold for new texts.
+Each category has a logistic model over all of a text's terms and the probabilities of the categories before it. In
+training those probabilities come from models that did not see the text, so a later model trusts them only as far as
+they will hold for new texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perdure.llm.batches import Words, map_column, nest, unnest
-from perdure.llm.counting import MAX_WORD_BYTES
+from perdure.llm.batches import Words, cut_bytes, map_column, nest, raw_bytes, spread, unnest
 from perdure.llm.documents import ROW_KEY, row_key, whole_text
-from perdure.sources.storage import scratch_path, write_table
+from perdure.llm.logistic import WIDTH, Features, evidence, fit_logistic, logistic
+from perdure.sources.storage import materialize, shuffles_freed
 
-# Common English words that mark the kind of a toxic text.
-SEED_TERMS = {
-    "threat": ("beat", "die", "hurt", "kill", "murder", "shoot", "stab"),
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-}
-
-_MIN_TERM_DOCUMENTS = 2
 _USUAL_TERMS = 300
-_MAX_SWEEPS = 40
-_SPARSITY, _SHRINKAGE = 0.2, 0.02
-
-# A feature's values, with the rows that have them.
-_Feature = tuple[np.ndarray | slice, np.ndarray]
+# The prior standard deviations of the weights of the constant, of the length, and of an earlier category.
+_CONSTANT_SCALE, _LENGTH_SCALE, _EARLIER_SCALE = 3.0, 1.0, 1.0
+# Toxic texts are clustered with their columns folded into this many.
+_CLUSTER_WIDTH = 256
 
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """Per category, weights for: a constant, the text's length, each of `terms`, and each earlier category."""
+    """Per category, weights for: each column of hashed terms, a constant, the length, and each earlier category."""
 
-    terms: pa.Array
     weights: dict[str, np.ndarray]
 
     def probabilities(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        terms = _terms(texts)
-        columns = terms.places_in(self.terms)[terms.codes]
-        width = len(self.terms) + 1
-        cells, counts = np.unique(terms.owners[columns >= 0] * width + columns[columns >= 0], return_counts=True)
-        rows, columns = np.divmod(cells, width)
-        found = {}
+        features, found = features_of(texts), {}
         for category, weights in self.weights.items():
-            of_size, of_terms, of_earlier = np.split(weights, [2, 2 + len(self.terms)])
-            margins = of_size @ _size_features(terms.counts)
-            margins += np.bincount(rows, of_terms[columns] * _term_features(counts, terms.counts[rows]), len(texts))
-            found[category] = _logistic(margins + sum(map(np.multiply, of_earlier, found.values())))
+            found[category] = logistic(_with_earlier(features, list(found.values())).margins(weights))
         return found
 
 
@@ -66,62 +46,74 @@ def fit_toxicity_chain(
     labels: DataFrame,
     categories: Sequence[str] = ("toxic",),
     *,
-    seed_terms: Mapping[str, Sequence[str]] | None = None,
+    kinds: int = 0,
     max_training_rows: int = 40_000,
-    max_terms: int = 1024,
     folds: int = 4,
 ) -> ToxicityChain:
-    """Fit a chain on a hash sample of at most `max_training_rows` labelled documents, with their whole texts.
+    """Fit a chain on a hash sample of at most `max_training_rows` labelled documents, with all terms of their texts.
 
-    `categories` are 0/1 columns of `labels` in the order of the chain, the overall verdict last. Where the labels
-    have no finer categories, `seed_terms` puts some in front: a toxic text belongs to those whose terms it holds,
-    and is left open if it holds none. The `max_terms` terms most associated with a category are the features.
+    `categories` are 0/1 columns of `labels` in the order of the chain, the overall verdict last. Where the labels have
+    no finer categories, `kinds` puts so many in front, named `kind_1` and so on: the toxic texts are clustered by the
+    terms that speak for toxicity, each measured against the toxic texts of its own `lang`, so that a kind is not a
+    language. A category's model and those of its `folds` are fitted side by side, one in each Spark task, and all that
+    a fold's model knows of a term comes from the other folds.
 
     A null label leaves its row out of that category's model. Of conflicting labels the positive counts. Labels
     without an id or a document are ignored, and equal texts count once, so none is in two folds. A category without
-    positive examples gets a probability near zero.
+    positive examples is never predicted.
     """
     labelled = labels.where("doc_id IS NOT NULL").dropna(how="all", subset=list(categories))
     labelled = labelled.groupBy("doc_id").agg(*(F.max(F.col(name).cast("int")).alias(name) for name in categories))
-    examples = _examples(documents, _sample(labelled, max_training_rows), categories, seed_terms or {})
-    names = [*(seed_terms or {}), *categories]
-    examples, totals = write_table(
-        examples,
-        scratch_path(documents.sparkSession),
-        **{f"share_{place}": F.coalesce(F.avg(F.get("labels", place)), F.lit(0.0)) for place in range(len(names))},
-    )
-    terms = _telling_terms(examples, [totals[f"share_{place}"] for place in range(len(names))], max_terms)
-    table = _over_terms(examples, terms).toArrow().sort_by("text_hash")
-
-    features = _features(table, len(terms))
-    fold_of = table["text_hash"].to_numpy() % folds
-    answers = pc.list_flatten(table["labels"]).fill_null(-1).to_numpy().reshape(-1, len(names)).T
-    weights = {}
-    for name, answer in zip(names, answers):
-        weights[name], _ = _fit_logistic(features, answer, answer >= 0)
-        if name != names[-1]:
-            features.append((slice(None), out_of_fold(features, answer, fold_of)))
-    return ToxicityChain(terms, weights)
+    with shuffles_freed(documents.sparkSession):
+        examples = materialize(_examples(documents, _sample(labelled, max_training_rows), categories))
+        given = pc.list_flatten(examples.select("text_hash", "labels").toArrow().sort_by("text_hash")["labels"])
+        answers = dict(zip(categories, given.fill_null(-1).to_numpy().reshape(-1, len(categories)).T))
+        answers = _kinds_of(examples, answers[categories[-1]], kinds) | answers
+        weights, earlier = {}, []
+        for name, answer in answers.items():
+            weights[name], unseen = _fit_link(examples, earlier, answer, 0 if name == categories[-1] else folds)
+            earlier.append(unseen)
+    return ToxicityChain(weights)
 
 
 def score_toxicity(documents: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
     """Per input row: `doc_id`, `toxic`, `score` (the last category's probability), `p_<category>` and `row_key`.
 
-    Whole texts are scored, without a shuffle. A text without terms, such as a null or empty one, is never toxic.
-    Repeated rows get equal results, a null id is passed on, and no documents give no rows.
+    Whole texts are scored, however long, without a shuffle. A score that equals the threshold is not toxic, and neither
+    is a text without terms, such as a null or empty one. Repeated rows get equal results, a null id is passed on, and
+    no documents give no rows.
     """
     *finer, overall = chain.weights
     columns = {overall: "score", **{name: f"p_{name}" for name in finer}}
+    # A chain has four bytes for each column and category, whatever it was fitted to.
+    shared = documents.sparkSession.sparkContext.broadcast(chain)
 
     def score(batch: pa.RecordBatch) -> dict:
         has_terms = pc.match_substring_regex(batch["text"], r"[\pL\pN]").to_numpy(zero_copy_only=False)
-        return {columns[name]: p * has_terms for name, p in chain.probabilities(batch["text"]).items()}
+        return {columns[name]: p * has_terms for name, p in shared.value.probabilities(batch["text"]).items()}
 
     texts = documents.select("doc_id", row_key(), whole_text())
     scored = map_column(texts, "text", ", ".join(f"`{name}` double" for name in columns.values()), score)
     return scored.select("doc_id", (F.col("score") > threshold).alias("toxic"), *columns.values(), ROW_KEY)
 
 
+def features_of(texts: pa.Array) -> Features:
+    """Each text's terms, which are its lower-cased runs of letters and digits, with a constant and its length."""
+    words = Words.split(texts)
+    parts = Words.split(pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+", " "))
+    terms = Words(parts.distinct, *unnest(words.concatenate(nest(parts.codes, parts.offsets))))
+    cells, counts = np.unique(terms.owners << 32 | terms.codes, return_counts=True)
+    columns = (terms.hashes % WIDTH).astype(np.int32)[cells & 0xFFFFFFFF]
+    # A term's count tells in a long text, and its rate in a short one.
+    values = np.log1p(counts) + np.log1p(counts * _USUAL_TERMS / terms.counts[cells >> 32])
+    dense = np.column_stack([np.ones(len(texts)), np.log1p(terms.counts / _USUAL_TERMS) - np.log(2)])
+    return Features(columns, values.astype(np.float32), np.searchsorted(cells >> 32, np.arange(len(texts) + 1)), dense)
+
+
+def _with_earlier(features: Features, probabilities: list[np.ndarray]) -> Features:
+    return replace(features, dense=np.column_stack([features.dense, *probabilities]))
+
+
 def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     """The `limit` rows with the least hashes. A filter first leaves about twice as many to be sorted."""
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
@@ -129,119 +121,94 @@ def _sample(labelled: DataFrame, limit: int) -> DataFrame:
     return labelled.where(draw < share).orderBy(draw, "doc_id").limit(limit)
 
 
-def _terms(texts: pa.Array) -> Words:
-    """The lower-cased runs of letters and digits."""
-    words = Words.split(texts)
-    parts = Words.split(pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+", " "))
-    return Words(parts.distinct, *unnest(words.concatenate(nest(parts.codes, parts.offsets))))
-
-
-def _examples(
-    documents: DataFrame, sample: DataFrame, categories: Sequence[str], seed_terms: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Each distinct text of the sample: `text_hash`, `labels`, `size`, and its distinct `terms` with their `counts`."""
+def _examples(documents: DataFrame, sample: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Each distinct text of the sample: `text_hash`, `labels`, a `language`, and the parts of its `Features`."""
 
-    def count(batch: pa.RecordBatch) -> dict:
-        terms = _terms(batch["text"])
-        cells, counts = np.unique(terms.owners << 32 | terms.codes, return_counts=True)
-        offsets = np.searchsorted(cells >> 32, np.arange(len(batch) + 1))
-        listed = terms.distinct.take(cells & 0xFFFFFFFF)
-        return {"size": terms.counts, "terms": nest(listed, offsets), "counts": nest(counts, offsets)}
+    def describe(batch: pa.RecordBatch) -> dict:
+        features = features_of(batch["text"])
+        return {
+            "columns": cut_bytes(features.columns.view(np.uint8), features.offsets * features.columns.itemsize),
+            "values": cut_bytes(features.values.view(np.uint8), features.offsets * features.values.itemsize),
+            "dense": nest(features.dense.ravel(), np.arange(len(batch) + 1) * features.dense.shape[1]),
+        }
 
     # The sample has at most `max_training_rows` rows.
     sample = F.broadcast(sample.select("doc_id", F.array(*categories).alias("labels")))
-    texts = documents.select("doc_id", whole_text()).withColumn("text_hash", F.xxhash64("text"))
-    merged = F.array(*(F.max(F.get("labels", place)) for place in range(len(categories))))
-    distinct = texts.join(sample, "doc_id").groupBy("text_hash", "text").agg(merged.alias("labels"))
-    counted = map_column(distinct, "text", "size long, terms array<string>, counts array<long>", count)
-
-    is_toxic = F.element_at("labels", -1) == 1
-    marks = [F.arrays_overlap("terms", F.lit(list(terms))) for terms in seed_terms.values()]
-    is_known = ~is_toxic | reduce(Column.__or__, marks, F.lit(False))
-    seeded = [F.when(is_known, (is_toxic & mark).cast("int")) for mark in marks]
-    return counted.withColumn("labels", F.concat(F.array(*seeded), "labels"))
-
-
-def _telling_terms(examples: DataFrame, shares: list[float], limit: int) -> pa.Array:
-    """The terms whose texts are positive more often than the category's share, by the most standard deviations."""
-
-    def excess(place: int, share: float) -> Column:
-        known, positive = F.count(f"label_{place}"), F.sum(f"label_{place}")
-        deviations = F.try_divide(positive - known * share, F.sqrt(known * share * (1 - share)))
-        return F.when(positive >= _MIN_TERM_DOCUMENTS, deviations)
-
-    labels = [F.get("labels", place).alias(f"label_{place}") for place in range(len(shares))]
-    strength = F.greatest(F.lit(0.0), *(excess(place, share) for place, share in enumerate(shares)))
-    ranked = examples.select(*labels, F.explode("terms").alias("term")).groupBy("term").agg(strength.alias("strength"))
-    best = ranked.where(f"strength > 0 AND octet_length(term) <= {MAX_WORD_BYTES}")
-    best = best.orderBy(F.desc("strength"), "term").limit(limit)
-    return pa.array([row.term for row in best.collect()], pa.string())
-
-
-def _over_terms(examples: DataFrame, terms: pa.Array) -> DataFrame:
-    """Reduce the examples to the chosen terms, as their `columns` and `values`."""
-
-    def reduce_terms(batch: pa.RecordBatch) -> dict:
-        counts, offsets = unnest(batch["counts"])
-        columns = pc.index_in(batch["terms"].flatten(), value_set=terms).fill_null(-1).to_numpy()
-        chosen = np.flatnonzero(columns >= 0)
-        offsets = np.searchsorted(chosen, offsets)
-        values = _term_features(counts[chosen], np.repeat(batch["size"].to_numpy(), np.diff(offsets)))
-        return {"columns": nest(columns[chosen], offsets), "values": nest(values, offsets)}
-
-    return map_column(examples, "terms", "columns array<int>, values array<double>", reduce_terms).drop("counts")
-
-
-def _term_features(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A term's count tells in a long text, and its rate in a short one."""
-    return np.log1p(counts) + np.log1p(counts * _USUAL_TERMS / sizes)
-
-
-def _size_features(sizes: np.ndarray) -> np.ndarray:
-    return np.stack([np.ones(len(sizes)), np.log1p(sizes / _USUAL_TERMS) - np.log(2)])
-
-
-def _features(table: pa.Table, width: int) -> list[_Feature]:
-    columns, offsets = unnest(table["columns"].combine_chunks())
-    values, _ = unnest(table["values"].combine_chunks())
-    order = np.argsort(columns, kind="stable")
-    rows, values = np.repeat(np.arange(len(table)), np.diff(offsets))[order], values[order]
-    bounds = np.searchsorted(columns[order], np.arange(width + 1))
-    dense = [(slice(None), feature) for feature in _size_features(table["size"].to_numpy())]
-    return dense + [(rows[first:end], values[first:end]) for first, end in pairwise(bounds)]
-
-
-def _logistic(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * margins)
-
-
-def out_of_fold(features: list[_Feature], answers: np.ndarray, fold_of: np.ndarray) -> np.ndarray:
-    """Each row's probability under a model that was fitted without its fold. An answer of -1 is unknown."""
-    probabilities = np.zeros(len(answers))
-    for fold in np.unique(fold_of):
-        _, margins = _fit_logistic(features, answers, (answers >= 0) & (fold_of != fold))
-        probabilities[fold_of == fold] = _logistic(margins[fold_of == fold])
-    return probabilities
-
-
-def _fit_logistic(features: list[_Feature], answers: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Elastic-net logistic regression on the `counted` rows, by coordinate descent. Gives weights and all margins."""
-    weights = np.zeros(len(features))
-    positives = np.sum(counted & (answers == 1))
-    weights[0] = np.log((positives + 1e-3) / (np.sum(counted) - positives + 1))
-    margins = np.full(len(answers), weights[0])
-    for sweep in range(_MAX_SWEEPS if positives else 0):
-        # Most weights stay at zero, and are tried only now and then.
-        for place in np.flatnonzero(weights) if sweep % 10 else range(len(features)):
-            rows, values = features[place]
-            predicted, weighed = _logistic(margins[rows]), values * counted[rows]
-            # Only terms are selected. The features that every row has, earlier categories among them, all stay.
-            sparsity, shrinkage = 0.0 if isinstance(rows, slice) else _SPARSITY, _SHRINKAGE if place else 1e-9
-            curvature = (weighed * values) @ (predicted * (1 - predicted))
-            pull = curvature * weights[place] - weighed @ (predicted - answers[rows])
-            best = np.copysign(max(abs(pull) - sparsity, 0.0), pull) / (curvature + shrinkage)
-            # A Newton step overshoots where the loss is flat.
-            change = min(max(best - weights[place], -1.0), 1.0)
-            weights[place] += change
-            margins[rows] += change * values
-    return weights, margins
+    texts = documents.select("doc_id", "lang", whole_text()).withColumn("text_hash", F.xxhash64("text"))
+    merged = F.array(*(F.max(F.get("labels", place)) for place in range(len(categories)))).alias("labels")
+    language = F.min(F.xxhash64("lang")).alias("language")
+    distinct = texts.join(sample, "doc_id").groupBy("text_hash", "text").agg(merged, language)
+    return map_column(distinct, "text", "columns binary, values binary, dense array<double>", describe)
+
+
+def _stored_features(examples: pa.Table) -> Features:
+    (columns, offsets), (values, _) = (raw_bytes(examples[name].combine_chunks()) for name in ("columns", "values"))
+    columns, dense = columns.view(np.int32), pc.list_flatten(examples["dense"]).to_numpy()
+    return Features(columns, values.view(np.float32), offsets // columns.itemsize, dense.reshape(len(examples), -1))
+
+
+def _ranks(examples: pa.Table) -> np.ndarray:
+    """The place of each example in the order of the hashes, in which the driver lists answers and probabilities."""
+    return np.argsort(np.argsort(examples["text_hash"].to_numpy()))
+
+
+def _fit_link(
+    examples: DataFrame, earlier: list[np.ndarray], answers: np.ndarray, folds: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One category's weights, and each example's probability under a model that was fitted without its fold."""
+    scales = np.array([_CONSTANT_SCALE, _LENGTH_SCALE, *[_EARLIER_SCALE] * len(earlier)])
+    unseen = np.zeros(len(answers))
+    if not np.any(answers == 1):
+        never = np.zeros(WIDTH + len(scales), np.float32)
+        never[WIDTH] = -np.inf
+        return never, unseen
+
+    def fit(copy: pa.Table) -> pa.Table:
+        ranks, fold = _ranks(copy), copy["fold"][0].as_py()
+        features = _with_earlier(_stored_features(copy), [probabilities[ranks] for probabilities in earlier])
+        is_hidden = copy["text_hash"].to_numpy() % max(folds, 1) == fold
+        weights = fit_logistic(features, np.where(is_hidden, -1, answers[ranks]), scales)
+        found = {"ranks": [ranks[is_hidden]], "probabilities": [logistic(features.margins(weights))[is_hidden]]}
+        return pa.table({"fold": [fold], "weights": [weights.tobytes() if fold < 0 else b""], **found})
+
+    copies = examples.withColumn("fold", F.explode(F.sequence(F.lit(-1), F.lit(folds - 1))))
+    by_fold = copies.repartitionById(folds + 1, "fold").groupBy("fold")
+    fitted = by_fold.applyInArrow(fit, "fold long, weights binary, ranks array<long>, probabilities array<double>")
+    fitted = fitted.toArrow().sort_by("fold")
+    unseen[pc.list_flatten(fitted["ranks"]).to_numpy()] = pc.list_flatten(fitted["probabilities"]).to_numpy()
+    return np.frombuffer(fitted["weights"][0].as_py(), np.float32), unseen
+
+
+def _kinds_of(examples: DataFrame, toxic: np.ndarray, kinds: int) -> dict[str, np.ndarray]:
+    """The answers for each kind of toxicity: 1 in its cluster of the toxic examples, and else as `toxic` allows."""
+
+    def cluster(sample: pa.Table) -> pa.Table:
+        ranks, features = _ranks(sample), _stored_features(sample)
+        texts = np.argsort(ranks)[toxic == 1]
+        sizes = np.diff(features.offsets)[texts]
+        cells, points = spread(features.offsets[texts], sizes), np.zeros((len(texts), _CLUSTER_WIDTH))
+        columns, weights = features.columns[cells], np.maximum(evidence(features, toxic[ranks]), 0) ** 2
+        places = (np.repeat(np.arange(len(texts)), sizes), columns % _CLUSTER_WIDTH)
+        np.add.at(points, places, weights[columns] * features.values[cells])
+        points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
+        languages = sample["language"].to_numpy()[texts]
+        for language in np.unique(languages):
+            points[languages == language] -= points[languages == language].mean(axis=0)
+        return pa.table({"kind": [_directions(points, kinds)]})
+
+    found = np.full(len(toxic), -1)
+    if kinds and np.any(toxic == 1):
+        found[toxic == 1] = examples.groupBy(F.lit(True)).applyInArrow(cluster, "kind array<long>").collect()[0].kind
+    return {f"kind_{kind + 1}": np.where(toxic < 0, -1, found == kind) for kind in range(kinds)}
+
+
+def _directions(points: np.ndarray, clusters: int) -> np.ndarray:
+    """Spherical k-means: each point joins the cluster whose mean direction it follows best, until none gains by it."""
+    members, rows = np.arange(len(points)) % clusters, np.arange(len(points))
+    while True:
+        sums = (members == np.arange(clusters)[:, None]) @ points
+        fits = points @ sums.T / np.maximum(np.linalg.norm(sums, axis=1), 1e-12)
+        moves = fits.max(axis=1) > fits[rows, members] + 1e-9
+        if not moves.any():
+            return members
+        members = np.where(moves, fits.argmax(axis=1), members)

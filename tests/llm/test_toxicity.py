@@ -1,13 +1,17 @@
 """The abuse in these texts is made up for the tests."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from perdure.llm.documents import read_table
-from perdure.llm.toxicity import SEED_TERMS, ToxicityChain, fit_toxicity_chain, out_of_fold, score_toxicity
+from perdure.llm.logistic import WIDTH
+from perdure.llm.toxicity import ToxicityChain, features_of, fit_toxicity_chain, score_toxicity
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, corpus, prose
 
 pytestmark = pytest.mark.independent
@@ -32,21 +36,81 @@ def test_categories_are_learned_and_feed_the_later_ones(spark):
 
 
 def test_a_later_model_reads_the_probability_of_an_earlier_one():
-    chain = ToxicityChain(pa.array(["zap"]), {"first": np.array([-5.0, 0, 20]), "second": np.array([5.0, 0, 0, -10])})
-    found = chain.probabilities(pa.array(["Zap!", "calm"]))
+    first, second = np.append(np.zeros(WIDTH), [-5, 0]), np.append(np.zeros(WIDTH), [5, 0, -10])
+    first[features_of(pa.array(["zap"])).columns] = 20
+    found = ToxicityChain({"first": first, "second": second}).probabilities(pa.array(["Zap!", "calm"]))
     assert list(found["first"] > 0.5) == [True, False] and list(found["second"] > 0.5) == [False, True]
 
 
-def test_out_of_fold_probabilities_do_not_know_a_rows_own_answer():
-    answers = np.arange(80) // 4 % 2
-    own_terms = [(np.array([row]), np.ones(1)) for row in range(80)]
-    found = out_of_fold([(slice(None), np.ones(80)), *own_terms], answers, np.arange(80) % 4)
-    assert abs(found[answers == 1].mean() - found[answers == 0].mean()) < 0.01
+def test_a_score_that_equals_the_threshold_is_not_toxic(spark):
+    scored = score_toxicity(corpus(spark, [(1, "some words")]), ToxicityChain({"toxic": np.zeros(WIDTH + 2)}))
+    assert bag(scored, "toxic", "score") == {(False, 0.5): 1}
+
+
+def test_out_of_fold_probabilities_do_not_know_a_rows_own_answer(spark):
+    # Every text has only terms of its own, so an earlier model can tell its answer only by having seen it.
+    documents = corpus(spark, [(n, " ".join(f"t{n}x{k}" for k in range(30))) for n in range(200)])
+    labels = spark.range(200).selectExpr("id AS doc_id", "id % 2 AS first", "id % 2 AS second")
+    chain = fit_toxicity_chain(documents, labels, ["first", "second"])
+    assert all((row.p_first > 0.5) == row.doc_id % 2 for row in score_toxicity(documents, chain).collect())
+    assert chain.weights["second"][-1] < 0.05
+
+
+def plain_model(terms, dense, scales, answers, counted):
+    """Every text's probability under the most probable weights for the `counted` ones, by Newton's method."""
+    present, known = terms[counted] > 0, answers[counted]
+    against = (1 - known) @ present * known.sum() / (1 - known).sum()
+    design = np.hstack([terms * np.log((known @ present + 2) / (against + 2)) ** 2, dense * scales])
+    weights, rows = np.zeros(design.shape[1]), design[counted]
+    for _ in range(25):
+        found = 1 / (1 + np.exp(-rows @ weights))
+        curvature = rows.T * (found * (1 - found)) @ rows + np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, rows.T @ (found - known) + weights)
+    return 1 / (1 + np.exp(-design @ weights))
+
+
+def test_the_chain_equals_a_plain_dense_one(spark):
+    draw = random.Random(7)
+    marks = np.array([[draw.random() < 0.25 for _ in range(3)] for _ in range(200)])
+    neutral = (" ".join(f"w{draw.randrange(150)}" for _ in range(draw.randrange(10, 60))) for _ in marks)
+    texts = [text + " Grumbler!" * int(a) + " (zap)" * int(b or c) for text, (a, b, c) in zip(neutral, marks)]
+    answers = np.column_stack([marks[:, :2], marks[:, :2].any(axis=1)]).astype(int).T
+    labels = spark.createDataFrame(pa.table([np.arange(150), *answers[:, :150]], ["doc_id", "rude", "threat", "toxic"]))
+    documents = corpus(spark, enumerate(texts))
+    scored = score_toxicity(documents, fit_toxicity_chain(documents, labels, labels.columns[1:], folds=2))
+
+    # The labelled texts come first for training, and then all texts for scoring.
+    texts, answers = texts[:150] + texts, np.hstack([answers[:, :150], answers])
+    counters = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
+    counts = np.array([[own[term] for term in sorted(set().union(*counters))] for own in counters])
+    sizes, is_labelled = counts.sum(axis=1, keepdims=True), np.arange(350) < 150
+    terms, dense = np.log1p(counts) + np.log1p(counts * 300 / sizes), np.hstack([sizes**0, np.log(0.5 + sizes / 600)])
+    fold_of, expected = np.array([xxhash.xxh64_intdigest(text, 42) % 2 for text in texts]), []
+    for answer in answers:
+        scales = [3, *[1] * (dense.shape[1] - 1)]
+        *by_fold, whole = (plain_model(terms, dense, scales, answer, is_labelled & (fold_of != k)) for k in range(3))
+        dense = np.column_stack([dense, np.where(is_labelled, np.choose(fold_of, by_fold), whole)])
+        expected.append(whole[150:])
+    found = scored.orderBy("doc_id").select("p_rude", "p_threat", "score").collect()
+    assert np.array(found).T == pytest.approx(np.array(expected), abs=0.01)
+
+
+def test_kinds_follow_the_abuse_and_not_the_language(spark):
+    draw, abuse = random.Random(8), ["", "", " grumbler grouch", " zap thump"]
+    cases = [(draw.choice(["en", "de"]), draw.choice(abuse)) for _ in range(300)]
+    # Each language's toxic texts also share words that no text of the other has.
+    slang = {lang: f" {lang}1 {lang}2 {lang}3" for lang in ("en", "de")}
+    rows = [(n, prose(n, 40, lang) + own + slang[lang] * bool(own), lang) for n, (lang, own) in enumerate(cases)]
+    labels = spark.createDataFrame(pa.table({"doc_id": range(300), "toxic": [int(bool(own)) for _, own in cases]}))
+    chain = fit_toxicity_chain(corpus(spark, rows), labels, kinds=2, folds=2)
+    scored = score_toxicity(corpus(spark, rows), chain).orderBy("doc_id").collect()
+    found = {(own, row.p_kind_1 > 0.5, row.p_kind_2 > 0.5) for (_, own), row in zip(cases, scored)}
+    assert sorted(kinds for _, *kinds in found) == [[False, False], [False, True], [True, False]]
 
 
 def test_accuracy_on_labels_that_were_held_out(spark, data_root):
     documents, labels = (read_table(spark, data_root / "sf0.1", table) for table in ("documents", "labels"))
-    chain = fit_toxicity_chain(documents, labels.where("doc_id % 4 > 0"), seed_terms=SEED_TERMS)
+    chain = fit_toxicity_chain(documents, labels.where("doc_id % 4 > 0"), kinds=3)
     # Junk is left out, because it has often lost the words that it was labelled for.
     held_out = labels.where("doc_id % 4 = 0 AND quality = 1").withColumnRenamed("toxic", "label")
     counts = bag(score_toxicity(documents, chain).join(held_out, "doc_id"), "label", "toxic")
