@@ -83,6 +83,54 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of some integers that are not negative.
+
+    NumPy sorts values several times faster than indexes. So the indexes ride in the low bits of the keys, and a second
+    sort, of nearly sorted keys, settles what those bits would have decided.
+    """
+    low, spare = len(keys).bit_length(), 64 - int(keys.max(initial=1)).bit_length()
+    tagged = keys.astype(np.uint64) << spare >> low << low | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = tagged.view(np.int64) & (1 << low) - 1
+    return order[np.argsort(keys[order], kind="stable")]
+
+
+def distinct_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first stands, in the order of the keys, and each key's place among those."""
+    order, is_new = sort_order(keys), np.ones(len(keys), bool)
+    ordered, places = keys[order], np.empty(len(keys), np.int32)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return order[is_new], places
+
+
+def pack_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Integers that are not negative in LEB128, which is one byte for a small one, and their offsets in those bytes."""
+    sizes, longer = np.ones(len(numbers), np.uint8), np.flatnonzero(numbers > 127)
+    while len(longer):
+        sizes[longer] += 1
+        longer = longer[numbers[longer] >> 7 * sizes[longer] > 0]
+    offsets = offsets_of(sizes)
+    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(numbers):
+        data[places], longer = numbers.astype(np.uint8), np.flatnonzero(numbers > 127)
+        data[places[longer]] |= 128
+        numbers, places = numbers[longer] >> 7, places[longer] + 1
+    return data, offsets
+
+
+def unpack_numbers(data: np.ndarray) -> np.ndarray:
+    """The inverse of `pack_numbers`."""
+    places = np.flatnonzero(data < 128)
+    numbers, longer = data[places].astype(np.int64), np.flatnonzero(data[places - 1] > 127)
+    while len(longer):
+        places[longer] -= 1
+        numbers[longer] = numbers[longer] << 7 | data[places[longer]] & 127
+        longer = longer[data[places[longer] - 1] > 127]
+    return numbers
+
+
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets of the strings among them."""
     if not len(strings):

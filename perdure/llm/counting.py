@@ -10,17 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perdure.llm.batches import Words, map_column, scramble, slices
+from perdure.llm.batches import Words, scramble, slices
 from perdure.llm.documents import whole_text
-from perdure.operators.joins import lookup
-from perdure.sources.storage import materialize
-
-# Longer words never enter a vocabulary, so a limit on its words also limits its bytes.
-MAX_WORD_BYTES = 64
 
 _GRADES_PER_DOUBLING = 32
-# The bitmap of copied texts has this many cells of 64 bits.
-_BITMAP_CELLS = 1 << 18
 # Texts are near copies if they agree in this many min-hashes over shingles of this many words.
 _MIN_HASHES, _SHINGLE_WORDS = 4, 5
 
@@ -40,27 +33,6 @@ def families(words: Words) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def representative_texts(documents: DataFrame) -> DataFrame:
-    """The `lang` and `text` of one document from each language's `families` of copies and near copies.
-
-    A bitmap of fixed size marks the hashes of the texts that are not alone in their family. Only those that it marks
-    are shuffled.
-    """
-    texts = documents.select("lang", whole_text()).withColumn("digest", F.xxhash64("text"))
-    keyed = map_column(texts, "text", "family long", lambda batch: {"family": families(Words.split(batch["text"]))})
-    keyed, family = materialize(keyed), ["lang", "family"]
-    heads = materialize(keyed.groupBy(family).agg(F.min("digest").alias("digest"), F.count("*").alias("count")))
-    cell = F.pmod(F.shiftright("digest", 6), F.lit(_BITMAP_CELLS))
-    bit = F.expr("shiftleft(1L, int(digest & 63))")
-    copied = lookup(keyed, heads.where("count > 1").select(family), family, "left_semi")
-    bitmap = materialize(copied.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")))
-    marked = texts.join(F.broadcast(bitmap), cell == F.col("cell"), "left")
-    is_single = F.zeroifnull("bits").bitwiseAND(bit) == 0
-    single, others = (marked.where(side).select(texts.columns) for side in (is_single, ~is_single))
-    chosen = lookup(others, heads.select("lang", "digest"), ["lang", "digest"], "left_semi")
-    return single.unionByName(materialize(chosen.distinct())).drop("digest")
-
-
 def word_counts(documents: DataFrame, *, fold_case: bool = False) -> DataFrame:
     """Every distinct `word` with its `count`."""
 
@@ -84,9 +56,3 @@ def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
         if limit < 0:
             return counts.where(grade > value)
     return counts
-
-
-def vocabulary(counts: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` short words with their counts, the most frequent first."""
-    short = counts.where(F.octet_length("word") <= MAX_WORD_BYTES)
-    return most_frequent(short, limit).toArrow().sort_by([("count", "descending"), ("word", "ascending")])

@@ -33,7 +33,7 @@ class Architecture:
     A symbol is embedded in `embedding` numbers, and the state has `hidden`.
     """
 
-    classes: int = 64
+    classes: int = 96
     members: int = 64
     embedding: int = 16
     hidden: int = 24

@@ -1,278 +1,198 @@
 """An interpolated modified Kneser-Ney n-gram model per language (Chen and Goodman, 1998), counted by Spark.
 
-The symbols are the corpus's most frequent words, and for every other word its shape. An n-gram is packed into one
-integer, its last symbol lowest. No symbol is zero, so n-grams of different lengths never meet. What a shape hides is
-in the model's lexicon, which has the count of every word under its 64-bit hash.
+Symbols and n-grams are 64-bit hashes, so there is no vocabulary and nothing is pruned. Such a model is as large as its
+corpus, and no task could hold it. It is stored in shards: every chunk of texts has a sorted array of the hashes of its
+own n-grams, and beside it their counts in the whole corpus.
+
+The counts are made from the longest n-grams down. The one chunk that owns an n-gram reports it to the n-gram's suffix,
+for the continuation count, and to its context, for the back-off weight. The empty n-gram gathers the discounts.
+
+Every text is scored by what the model would be without it, since a model finds all its own texts familiar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perdure.llm.batches import Words, raw_bytes, scramble, slices, spread
-from perdure.llm.counting import most_frequent, representative_texts, vocabulary, word_counts
-from perdure.operators.joins import lookup
-from perdure.sources.storage import materialize, scratch_path, write_table
-
-SYMBOL_BITS = 12
-MAX_ORDER = 4
-BEGIN, END, _FIRST_SHAPE = 1, 2, 3
-
-# What a shape tells apart: ranges of length, kinds of last character, a leading symbol, and four kinds of case.
-_LENGTH_LIMITS = (2, 4, 7, 12, 20)
-_ENDINGS = (b"0123456789", b".", b",;:", b"!?", b"\"')]}", b"#$%&(*+-/<=>@[\\^_`{|~")
-_SHAPES = (len(_LENGTH_LIMITS) + 1, len(_ENDINGS) + 1, 2, 4)
-_FIRST_WORD = _FIRST_SHAPE + int(np.prod(_SHAPES))
-_MAX_VOCABULARY = (1 << SYMBOL_BITS) - _FIRST_WORD
+from perdure.llm.batches import distinct_of, offsets_of, run_sums, spread, unpack_numbers
+from perdure.llm.tallies import PACKETS, add_up, packets_of, totals_of
+from perdure.sources.storage import materialize
 
+_MOMENTS = "struct<mean: double, variance: double>"
+# Stands `order` times before a text, and once at its end.
+_BOUNDARY = np.uint64(0xD1342543DE82EF95)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The discounts for counts of 1, 2 and more, where the counts of counts are too few to estimate them.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# An n-gram's row of totals: its own count, and as a context the sum of the counts that follow it and how many of them
+# are 1, 2 and more. The empty n-gram also has, for each length, how many n-grams have the counts 1 to 4.
+_COUNT, _FOLLOWING, _FOLLOWERS, _COUNTS_OF_COUNTS = 0, 1, slice(2, 5), slice(5, None)
 
-def language_key() -> Column:
-    return F.xxhash64("lang").alias("language")
-
-
-@dataclass(frozen=True)
-class HashArray:
-    """A read-only map from (language, n-gram) to a number: sorted 64-bit hashes, and the values beside them."""
 
-    keys: np.ndarray
-    values: np.ndarray
+def left_out_surprisals(
+    chunks: DataFrame, counted: DataFrame, order: int, buckets: int = 1, passes: int = 1
+) -> DataFrame:
+    """Count a model of some texts, and score every text under the counts of all the others.
 
-    @classmethod
-    def of(cls, languages: np.ndarray, grams: np.ndarray, values: np.ndarray) -> HashArray:
-        keys, firsts = np.unique(_hashes(languages, grams), return_index=True)
-        return cls(keys, values[firsts])
+    A row of `chunks` has its number `chunk`, the hashes of its `symbols` as bytes, and its texts end to end as the
+    packed `codes` of those. Per text it has `lengths`, the hashes of `languages`, and `is_left_out`. `counted` has the
+    `places` of the texts of a `chunk` that enter the model. From the model that scores it, a text that `is_left_out`
+    takes its n-grams as far as they are in it, so a copy also takes out its counted twin. Only the discounts and the
+    number of symbols stay those of the whole model.
 
-    def get(self, languages: np.ndarray, grams: np.ndarray, default: float) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(len(grams), default)
-        wanted = _hashes(languages, grams)
-        places = np.searchsorted(self.keys[:-1], wanted)
-        return np.where(self.keys[places] == wanted, self.values[places], default)
+    The counting is spread over `buckets`, which the longest n-grams visit in as many `passes` as the shuffle space
+    demands. No result depends on either, or on how the texts fall into chunks.
 
-
-def _hashes(languages: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    return scramble(grams) ^ languages.view(np.uint64)
-
-
-@dataclass(frozen=True)
-class HeldNgrams:
-    """The part of a model that every task holds.
-
-    `mass` is an n-gram's discounted probability, and `back_off` what all the n-grams after one context leave of it.
-    `is_complete` tells for each length, from one up, whether all its n-grams are here.
+    Returns each text's `chunk` and `place`, and the mean and variance of the negative natural log-probabilities of its
+    symbols and its end, under the `whole` model and under the one that it has `backed_off` to.
     """
+    by_chunk = chunks.select("chunk", "symbols", "codes", "lengths", "languages", "is_left_out").groupBy("chunk")
+    shards = counted.selectExpr("chunk", "places", "int(NULL) AS length")
+    for length in range(order, -1, -1):
+        stride = math.ceil(buckets / passes) if length == order else buckets
+        known, answers = by_chunk.cogroup(shards.groupBy("chunk")), []
+        for first in range(0, buckets, stride):
+            packets = known.applyInArrow(partial(_send, order, length, buckets, range(first, first + stride)), PACKETS)
+            answers.append(materialize(add_up(packets)).withColumn("length", F.lit(length)))
+        shards = shards.unionByName(reduce(DataFrame.union, answers), allowMissingColumns=True)
+    scores = f"chunk long, place int, whole {_MOMENTS}, backed_off {_MOMENTS}"
+    return by_chunk.cogroup(shards.groupBy("chunk")).applyInArrow(partial(_score, order), scores)
 
-    words: pa.Array
-    order: int
-    mass: HashArray
-    back_off: HashArray
-    is_complete: tuple[bool, ...]
 
-    @property
-    def symbols(self) -> range:
-        """The symbols that the model predicts."""
-        return range(END, _FIRST_WORD + len(self.words))
+def _send(order: int, length: int, buckets: int, wanted: range, chunk: pa.Table, known: pa.Table) -> pa.Table:
+    shard = _Shard(chunk, known, order)
+    return packets_of(shard.chunk, shard.levels[length].hashes, shard.own_counts(length), buckets, wanted)
 
-    def probabilities(self, languages: np.ndarray, grams: np.ndarray) -> list[np.ndarray]:
-        """The probability of each n-gram's last symbol under ever longer contexts, from none to the whole.
 
-        It is NaN where it may depend on an n-gram that is not held.
-        """
-        by_length = [np.full(len(grams), 1 / len(self.symbols))]
-        for length, is_complete in enumerate(self.is_complete, 1):
-            suffixes = grams & _mask(length)
-            mass = self.mass.get(languages, suffixes, 0.0 if is_complete else np.nan)
-            by_length.append(mass + self.back_off.get(languages, suffixes >> SYMBOL_BITS, 1.0) * by_length[-1])
-        return by_length
+def _score(order: int, chunk: pa.Table, known: pa.Table) -> pa.Table:
+    shard = _Shard(chunk, known, order)
+    sizes, (backed_off, whole) = shard.sizes, shard.probabilities()
 
-    def scored_ngrams(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The n-gram up to each text's words and to its end, text after text, and its two `surprisals`."""
-        known, tagged = _tagged_ngrams(words, languages, self.words, self.order)
-        distinct, places = np.unique(tagged, return_inverse=True)
-        *_, backed_off, whole = self.probabilities(*_untag(known, distinct))
-        return tagged & _mask(MAX_ORDER), -np.log(whole)[places], -np.log(backed_off)[places]
+    def moments(probabilities: np.ndarray) -> pa.Array:
+        surprisals = -np.log(probabilities)
+        mean, square = (run_sums(values, offsets_of(sizes)) / sizes for values in (surprisals, surprisals**2))
+        return pa.StructArray.from_arrays([mean, np.maximum(square - mean**2, 0)], ["mean", "variance"])
 
-    def surprisals(self, words: Words, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The negative natural log-probability of each text's words and of its end, text after text.
+    places = {"chunk": np.full(len(sizes), shard.chunk), "place": np.arange(len(sizes), dtype=np.int32)}
+    return pa.table({**places, "whole": moments(whole), "backed_off": moments(backed_off)})
 
-        The first array is under the whole model, and the second under the model that it backs off to.
-        """
-        return self.scored_ngrams(words, languages)[1:]
 
+@dataclass
+class _Level:
+    """A chunk's distinct n-grams of one length, by sorted hash.
 
-@dataclass(frozen=True)
-class HeldWords:
-    """The sorted hashes of the most frequent words with their counts, and whether they are all the words."""
+    `suffixes` and `contexts` are their places, without the first and the last symbol, one level down, and `languages`
+    is that of their empty n-gram. `totals` and `is_owned` are there once this length has been counted.
+    """
 
     hashes: np.ndarray
-    counts: np.ndarray
-    is_complete: bool
-
-    def get(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's count, or -1 where the whole lexicon must be asked."""
-        missing = 0 if self.is_complete else -1
-        if not len(self.hashes):
-            return np.full(len(hashes), missing)
-        places = np.searchsorted(self.hashes[:-1], hashes)
-        return np.where(self.hashes[places] == hashes, self.counts[places], missing)
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """The `count` of every `word` hash as a `table`, their `total`, and the part that every task holds."""
-
-    table: DataFrame
-    total: int
-    held: HeldWords
-
-
-@dataclass(frozen=True)
-class NgramModel(HeldNgrams):
-    """The whole model. For each length from one up, `tables` has every n-gram's mass and every context's weight."""
-
-    tables: tuple[tuple[DataFrame, DataFrame], ...]
-    lexicon: Lexicon
-
-    @property
-    def held(self) -> HeldNgrams:
-        return HeldNgrams(self.words, self.order, self.mass, self.back_off, self.is_complete)
-
-    def with_probabilities(self, grams: DataFrame) -> DataFrame:
-        """Add to each `language` and `gram`, seen or not, the list of its `probabilities`."""
-        rows = grams.withColumn("probabilities", F.array(F.lit(1 / len(self.symbols))))
-        longer = F.zeroifnull("mass") + F.coalesce("back_off", F.lit(1.0)) * F.element_at("probabilities", -1)
-        for length, (masses, contexts) in enumerate(self.tables, 1):
-            suffix = F.col("gram").bitwiseAND(_mask(length))
-            rows = rows.withColumns({"suffix": suffix, "context": F.shiftright(suffix, SYMBOL_BITS)})
-            rows = lookup(rows, contexts, ["language", "context"])
-            rows = lookup(rows, masses.selectExpr("language", "gram AS suffix", "mass"), ["language", "suffix"])
-            rows = rows.select(*grams.columns, F.array_append("probabilities", longer).alias("probabilities"))
-        return rows
-
-    def probabilities(self, languages: np.ndarray, grams: np.ndarray) -> list[np.ndarray]:
-        """As for the held part, but never NaN: what that lacks is joined. Tasks cannot call this."""
-        by_length = np.array(super().probabilities(languages, grams))
-        if len(places := np.flatnonzero(np.isnan(by_length[-1]))):
-            wanted = pa.table({"place": places, "language": languages[places], "gram": grams[places]})
-            found = self.with_probabilities(self.tables[0][0].sparkSession.createDataFrame(wanted)).toArrow()
-            values = pc.list_flatten(found["probabilities"]).to_numpy()
-            by_length[:, found["place"].to_numpy()] = values.reshape(len(places), -1).T
-        return list(by_length)
-
-
-def fit_ngram_model(
-    documents: DataFrame, *, order: int = 3, vocabulary_size: int = 256, max_ngrams: int = 250_000
-) -> NgramModel:
-    """Count the words and, per value of `lang`, the n-grams of all texts, and estimate a model of them all.
-
-    Counts, continuation counts and discounts come from the whole corpus, in which copies and near copies count once.
-    Tasks hold the `max_ngrams` most frequent words and n-grams of each length, in at most 32 bytes each. All others
-    are found by a join, so no probability depends on that limit.
-    """
-    if not 1 <= order <= MAX_ORDER or vocabulary_size > _MAX_VOCABULARY:
-        raise ValueError(f"the order is 1 to {MAX_ORDER}, and the vocabulary {_MAX_VOCABULARY} at most")
-    texts, totals = representative_texts(documents), {"distinct": F.count("*"), "all": F.zeroifnull(F.sum("count"))}
-    counts, of_words = write_table(word_counts(texts), scratch_path(documents.sparkSession), **totals)
-    words = vocabulary(counts, vocabulary_size)["word"].combine_chunks()
-    hashed = counts.withColumn("word", F.xxhash64("word"))
-    common = most_frequent(hashed, max_ngrams).toArrow().sort_by("word")
-    held_words = HeldWords(*(column.to_numpy() for column in common.columns), len(common) == of_words["distinct"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            known, tagged = _tagged_ngrams(Words.split(batch["text"]), batch["language"].to_numpy(), words, order)
-            distinct, counts = np.unique(tagged, return_counts=True)
-            yield pa.record_batch([*_untag(known, distinct), counts], ["language", "gram", "count"])
-
-    partial = texts.select(language_key(), "text").mapInArrow(count, "language long, gram long, count long")
-    levels = [materialize(partial.groupBy("language", "gram").agg(F.sum("count").alias("count")))]
-    for length in range(order - 1, 0, -1):
-        # A shorter n-gram counts the distinct symbols that precede it.
-        suffix = F.col("gram").bitwiseAND(_mask(length)).alias("gram")
-        levels.append(materialize(levels[-1].groupBy("language", suffix).count()))
-
-    tables, sizes, frequent = [], [], []
-    for level in reversed(levels):
-        masses, of_level = write_table(_discounted(level), scratch_path(documents.sparkSession), size=F.count("*"))
-        contexts = materialize(masses.groupBy("language", "context").agg(F.first("back_off").alias("back_off")))
-        tables.append((masses, contexts))
-        sizes.append(of_level["size"])
-        frequent.append(masses if sizes[-1] <= max_ngrams else most_frequent(masses, max_ngrams))
-
-    held = reduce(DataFrame.unionByName, frequent).select("language", "gram", "mass", "back_off").toArrow()
-    languages, grams, mass, back_off = (column.to_numpy() for column in held.columns)
-    held_sizes = np.diff([np.count_nonzero(grams <= _mask(length)) for length in range(order + 1)])
-    arrays = HashArray.of(languages, grams, mass), HashArray.of(languages, grams >> SYMBOL_BITS, back_off)
-    is_complete, lexicon = tuple((held_sizes == sizes).tolist()), Lexicon(hashed, of_words["all"], held_words)
-    return NgramModel(words, order, *arrays, is_complete, tuple(tables), lexicon)
-
-
-def _discounted(level: DataFrame) -> DataFrame:
-    """The n-grams of one length with their `mass`, and the `back_off` weight that the discounts give their context."""
-    seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
-    scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
-
-    def discount(times: int) -> Column:
-        estimate = times - (times + 1) * scale * F.try_divide(seen[times + 1], seen[times])
-        return F.when((estimate > 0) & (estimate < times), estimate).otherwise(_PLAIN_DISCOUNTS[times - 1])
-
-    level = level.withColumn("context", F.shiftright("gram", SYMBOL_BITS))
-    discounts = level.groupBy("language").agg(F.array(discount(1), discount(2), discount(3)).alias("discounts"))
-    followers = F.array(*(F.count_if(F.least("count", F.lit(3)) == times) for times in (1, 2, 3)))
-    totals = level.groupBy("language", "context").agg(F.sum("count").alias("total"), followers.alias("followers"))
-    return lookup(level, lookup(totals, discounts, "language"), ["language", "context"]).selectExpr(
-        *("language", "gram", "context", "count"),
-        "(count - discounts[int(least(count, 3)) - 1]) / total AS mass",
-        "(followers[0] * discounts[0] + followers[1] * discounts[1] + followers[2] * discounts[2]) / total AS back_off",
-    )
-
-
-def symbols_of(words: Words, frequent: pa.Array) -> np.ndarray:
-    """The symbol of each distinct word."""
-    data, offsets = raw_bytes(words.distinct)
-    kind_of = np.zeros(256, np.int64)
-    for kind, characters in enumerate(_ENDINGS, 1):
-        kind_of[list(characters)] = kind
-    tests = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper)
-    traits = (
-        np.searchsorted(_LENGTH_LIMITS, pc.utf8_length(words.distinct).to_numpy()),
-        kind_of[data[offsets[1:] - 1]],
-        np.minimum(kind_of[data[offsets[:-1]]], 1),
-        np.select([test(words.distinct).to_numpy(zero_copy_only=False) for test in tests], [1, 2, 3]),
-    )
-    places = words.places_in(frequent)
-    return np.where(places >= 0, _FIRST_WORD + places, _FIRST_SHAPE + np.ravel_multi_index(traits, _SHAPES))
-
-
-def _mask(length: int) -> int:
-    return (1 << SYMBOL_BITS * length) - 1
-
-
-def _tagged_ngrams(
-    words: Words, languages: np.ndarray, frequent: pa.Array, order: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct languages, and the n-gram up to each word and each text's end, with its language's place on top."""
-    firsts = words.offsets[:-1] + order * np.arange(len(languages)) + order - 1
-    padded = np.full(len(words.codes) + order * len(languages), BEGIN, np.int64)
-    padded[spread(firsts, words.counts)] = symbols_of(words, frequent)[words.codes]
-    padded[firsts + words.counts] = END
-    grams = padded.copy()
-    for back in range(1, order):
-        grams[back:] |= padded[:-back] << SYMBOL_BITS * back
-    known, places = np.unique(languages, return_inverse=True)
-    return known, grams[padded != BEGIN] | np.repeat(places << SYMBOL_BITS * MAX_ORDER, words.counts + 1)
-
-
-def _untag(known: np.ndarray, tagged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return known[tagged >> SYMBOL_BITS * MAX_ORDER], tagged & _mask(MAX_ORDER)
+    suffixes: np.ndarray | None = None
+    contexts: np.ndarray | None = None
+    languages: np.ndarray | None = None
+    totals: np.ndarray | None = None
+    is_owned: np.ndarray | None = None
+
+
+class _Shard:
+    """One chunk's texts, and as much of its part of the model as is `known` so far."""
+
+    def __init__(self, chunk: pa.Table, known: pa.Table, order: int):
+        symbols, codes = (np.frombuffer(chunk[name][0].as_buffer(), np.uint8) for name in ("symbols", "codes"))
+        lengths, languages = (chunk[name][0].values.to_numpy() for name in ("lengths", "languages"))
+        self.chunk, self.sizes = chunk["chunk"][0].as_py(), lengths + 1
+        self._is_left_out = chunk["is_left_out"][0].values.to_numpy(zero_copy_only=False)
+        self._is_counted = np.isin(np.arange(len(lengths)), pc.list_flatten(known["places"]).to_numpy())
+
+        firsts = offsets_of(order + self.sizes)[:-1] + order
+        languages = np.repeat(languages.view(np.uint64), order + self.sizes)
+        padded = np.full(len(languages), _BOUNDARY)
+        padded[spread(firsts, lengths)] = symbols.view(np.uint64)[unpack_numbers(codes)]
+        self.levels, self._grams = _levels(padded, languages, spread(firsts, self.sizes), order)
+        for length, level in enumerate(self.levels):
+            if len(answers := known.filter(pc.equal(known["length"], length))):
+                level.totals, level.is_owned = totals_of(answers, len(level.hashes))
+
+    def own_counts(self, length: int) -> np.ndarray:
+        """What this chunk adds to the totals of its n-grams of one length. All longer ones must have been counted."""
+        size = len(self.levels[length].hashes)
+        if length == len(self.levels) - 1:
+            return np.bincount(self._grams[np.repeat(self._is_counted, self.sizes)], minlength=size)[:, None]
+        longer = self.levels[length + 1]
+        owned = longer.totals[:, _COUNT] * longer.is_owned
+        columns = [
+            np.bincount(longer.suffixes, owned > 0, size),
+            np.bincount(longer.contexts, owned, size),
+            _histograms(longer.contexts, owned, size, 3),
+        ]
+        for level in [] if length else self.levels[1:]:
+            columns.append(_histograms(level.languages, level.totals[:, _COUNT] * level.is_owned, size, 5)[:, :4])
+        return np.column_stack(columns).astype(np.int64)
+
+    def probabilities(self) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each text's symbols and of its end: backed off, and under the whole model."""
+        texts = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        return self._probabilities(len(self.levels) - 1, texts, self._grams, self._is_left_out[texts])
+
+    def _probabilities(
+        self, length: int, texts: np.ndarray, grams: np.ndarray, is_own: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """As `probabilities`, for n-grams of one length in texts. Each that `is_own` lowers its count for its text."""
+        level, below = self.levels[length], self.levels[length - 1]
+        firsts, cells = distinct_of(texts * len(level.hashes) + grams)
+        texts, grams = texts[firsts], grams[firsts]
+        counts = level.totals[grams, _COUNT]
+        left = np.maximum(counts - np.bincount(cells[is_own], minlength=len(counts)), 0)
+        if length > 1:
+            # An n-gram that goes with the text is one continuation less of its suffix.
+            _, shorter = self._probabilities(length - 1, texts, level.suffixes[grams], (counts > 0) & (left == 0))
+        else:
+            shorter = 1 / (below.totals[:, _FOLLOWERS].sum(axis=1) + 1)[level.suffixes[grams]]
+
+        discounts, contexts, languages = self._discounts(length), level.contexts[grams], level.languages[grams]
+        before, after = (discounts[languages, np.minimum(each, 3)] for each in (counts, left))
+        _, siblings = distinct_of(texts * len(below.hashes) + contexts)
+        following = below.totals[contexts, _FOLLOWING] - np.bincount(siblings, counts - left)[siblings]
+        freed = (below.totals[:, _FOLLOWERS] * discounts[below.languages, 1:]).sum(axis=1)[contexts]
+        freed -= np.bincount(siblings, before - after)[siblings]
+        whole = np.divide(left - after + freed * shorter, following, out=shorter.copy(), where=following > 0)
+        return shorter[cells], whole[cells]
+
+    def _discounts(self, length: int) -> np.ndarray:
+        """Per language, what is taken off the counts 0, 1, 2 and more of the n-grams of one length."""
+        seen, times = self.levels[0].totals[:, _COUNTS_OF_COUNTS][:, 4 * length - 4 : 4 * length], np.arange(1, 4)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            scale = seen[:, :1] / (seen[:, :1] + 2 * seen[:, 1:2])
+            estimates = times - (times + 1) * scale * seen[:, 1:] / seen[:, :-1]
+        return np.insert(np.where((estimates > 0) & (estimates < times), estimates, _PLAIN_DISCOUNTS), 0, 0, axis=1)
+
+
+def _levels(
+    symbols: np.ndarray, languages: np.ndarray, ends: np.ndarray, order: int
+) -> tuple[list[_Level], np.ndarray]:
+    """The levels of the n-grams that end at `ends`, from the empty ones up, and each one's place in the last."""
+    hashes = languages[ends]
+    for back in range(order):
+        hashes *= _MULTIPLIER
+        hashes += symbols[ends - back]
+    firsts, places = distinct_of(hashes)
+    if not order:
+        return [_Level(hashes[firsts], languages=np.arange(len(firsts), dtype=np.int32))], places
+    hashes, ends = hashes[firsts], ends[firsts]
+    levels, shorter = _levels(symbols, languages, np.concatenate([ends, ends - 1]), order - 1)
+    suffixes, contexts = np.split(shorter, 2)
+    return [*levels, _Level(hashes, suffixes, contexts, levels[-1].languages[suffixes])], places
+
+
+def _histograms(groups: np.ndarray, counts: np.ndarray, size: int, most: int) -> np.ndarray:
+    """For each of `size` groups, how many of its counts are 1, 2 and so on, up to `most` or more."""
+    cells = groups.astype(np.int64) * (most + 1) + np.minimum(counts, most)
+    return np.bincount(cells, minlength=size * (most + 1)).reshape(size, -1)[:, 1:]

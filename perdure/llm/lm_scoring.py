@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perdure.llm.batches import Words, cut_bytes, map_column, nest, offsets_of, raw_bytes, run_sums, slices
-from perdure.llm.counting import vocabulary, word_counts
+from perdure.llm.counting import most_frequent, word_counts
 from perdure.llm.documents import row_key, whole_text
 from perdure.llm.gru import END, Architecture, Network
 from perdure.operators.joins import lookup
-from perdure.sources.storage import scratch_path, write_table
+from perdure.sources.storage import scratch_path, scratch_scope, shuffles_freed, write_table
 
-# Stands for all the words that have no symbol of their own.
-_RARE = END + 1
-_FIRST_WORD = _RARE + 1
+_FIRST_WORD = END + 1
 _SYMBOL = np.dtype("<u2")
 
 _INITIAL_SQUARES = 1.0
 _SUM_WIDTH = 32
+# Numbers that are rounded to one part in this many add up exactly, so a sum does not depend on its order.
 _SUM_SCALE = 2.0**36
 
 
@@ -33,7 +34,7 @@ def score_documents(
     *,
     architecture: Architecture = Architecture(),
     smoothing: float = 0.1,
-    merges: int = 4,
+    shard_tokens: int = 1 << 20,
     learning_rate: float = 0.15,
     shared_words: int = 500_000,
     seed: int = 0,
@@ -42,44 +43,55 @@ def score_documents(
 
     A text's tokens are its words, with A-Z lower-cased, and an end. `base_score` is its probability under additively
     smoothed counts of all training tokens, in which unseen words are one more outcome. `score` is that under a gated
-    recurrent network over the same outcomes: the network predicts frequent words and one symbol for all others,
-    whose probability those share in proportion to their smoothed counts.
+    recurrent network. Neither charges for the spelling of an unseen word. The commonest words have a symbol each. Every
+    other word gets a class by its ending, and by its hash a symbol in that class, which has an embedding. It shares
+    that symbol's probability in proportion to its smoothed count.
 
-    Training reads each training text once. Tasks train side by side and their weights are averaged, `merges` times.
+    Training reads each training text once. The texts are dealt by hash into shards of about `shard_tokens`, in a fixed
+    order, so no score depends on how the input is partitioned. One shard is learned first, then three side by side,
+    then five and so on, and after each such wave the weights are averaged. A larger corpus is thus merged more often.
     Tasks hold the counts of at most `shared_words` words, and all other words find their counts by a join.
 
     Returns, per input row, `doc_id`, `held_out`, `n_tokens`, `n_known` (seen in training), `train_tokens`, the two
-    scores, `perplexity` and `row_key`. Null and empty texts are just an end. Repeated rows each count. A row whose
-    `held_out` is null is held out. Without training texts every score is zero, and no documents give no rows.
+    scores, `perplexity` and `row_key`. Null and empty texts are just an end, and very long ones are scored whole.
+    Repeated rows each count. A row whose `held_out` is null is held out. Without training texts every score is zero,
+    and no documents give no rows.
     """
-    if not _FIRST_WORD <= architecture.symbols <= np.iinfo(_SYMBOL).max:
-        raise ValueError(f"the network must have {_FIRST_WORD} to {np.iinfo(_SYMBOL).max} symbols")
+    if architecture.classes < 3 or architecture.symbols > np.iinfo(_SYMBOL).max:
+        raise ValueError(f"the network must have three classes at least, and {np.iinfo(_SYMBOL).max} symbols at most")
     spark = documents.sparkSession
     texts = documents.select("doc_id", row_key(), F.coalesce(held_out, F.lit(True)).alias("held_out"), whole_text())
+    texts = texts.withColumn("draw", F.xxhash64("row_key", F.lit(seed)))
     counts, of_words = write_table(
         word_counts(texts.where("NOT held_out"), fold_case=True),
         scratch_path(spark),
         distinct=F.count("*"),
-        all=F.coalesce(F.sum("count"), F.lit(0)),
+        all=F.zeroifnull(F.sum("count")),
     )
-    shared = vocabulary(counts, shared_words)
+    words = _with_slots(counts, architecture)
+    held = most_frequent(words, shared_words).toArrow().sort_by([("count", "descending"), ("hash", "ascending")])
     encoded, of_texts = write_table(
-        _encode(texts, shared, smoothing, architecture), scratch_path(spark), ends=F.expr("count_if(NOT held_out)")
+        _encode(texts, _Alphabet.of(held, architecture), smoothing),
+        scratch_path(spark),
+        ends=F.expr("count_if(NOT held_out)"),
+        tokens=F.zeroifnull(F.sum("n_tokens")),
     )
 
     ends = of_texts["ends"]
     train_tokens = of_words["all"] + ends
     total = train_tokens + smoothing * (of_words["distinct"] + (ends > 0) + 1)
-    unigrams = _unigrams(shared["count"].to_numpy(), ends, total, smoothing, architecture.symbols)
+    unigrams = _unigrams(words, held, ends, smoothing, architecture)
+    training_shards, shards = (max(math.ceil(size / shard_tokens), 1) for size in (train_tokens, of_texts["tokens"]))
     vector = Network.from_unigrams(architecture, unigrams, seed).vector
-    vector = _train(encoded.where("NOT held_out"), architecture, vector, train_tokens, merges, learning_rate)
+    vector = _train(encoded.where("NOT held_out"), training_shards, architecture, vector, train_tokens, learning_rate)
 
     def gain(batch: pa.RecordBatch) -> dict:
         symbols, offsets = _symbols(batch)
         in_context = Network(architecture, vector).log_probabilities(symbols, offsets) / np.log(10)
         return {"gain": in_context - run_sums(np.log10(np.maximum(unigrams, 1e-300))[symbols], offsets)}
 
-    scored = map_column(encoded.drop("other_words"), "symbols", "gain double", gain, size=16 << 20)
+    dealt = _in_shards(encoded.drop("other_words"), F.pmod("draw", F.lit(shards)), shards)
+    scored = map_column(dealt, "symbols", "gain double", gain)
     scored = scored.join(_other_word_totals(encoded, counts, smoothing), "row_no", "left")
     log_counts = F.col("log_counts") + F.zeroifnull("other_log_counts") + float(np.log10(ends + smoothing))
     base_score = log_counts - F.col("n_tokens") * float(np.log10(total))
@@ -95,23 +107,80 @@ def score_documents(
     )
 
 
-def _encode(texts: DataFrame, shared: pa.Table, smoothing: float, architecture: Architecture) -> DataFrame:
+@dataclass(frozen=True)
+class _Alphabet:
+    """The words that tasks hold: their sorted `hashes` with their `ranks`, and the `counts` by rank, the highest first.
+
+    Words get their own symbols by rank. All others get a slot in the last third of the classes: the class by their last
+    byte, which tells much about their use, and the member by their hash.
+    """
+
+    hashes: np.ndarray
+    ranks: np.ndarray
+    counts: np.ndarray
+    architecture: Architecture
+
+    @classmethod
+    def of(cls, held: pa.Table, architecture: Architecture) -> _Alphabet:
+        ranks = np.argsort(held["hash"].to_numpy()).astype(np.int32)
+        return cls(held["hash"].to_numpy()[ranks], ranks, held["count"].to_numpy(), architecture)
+
+    def ranks_of(self, words: Words) -> np.ndarray:
+        """Each distinct word's rank, or -1 if it is not held."""
+        if not len(self.hashes):
+            return np.full(len(words.distinct), -1)
+        places = np.searchsorted(self.hashes[:-1], words.hashes)
+        return np.where(self.hashes[places] == words.hashes, self.ranks[places], -1)
+
+    def symbols_of(self, words: Words, ranks: np.ndarray) -> np.ndarray:
+        (data, offsets), (first, classes, members) = raw_bytes(words.distinct), _slots(self.architecture)
+        slots = data[offsets[1:] - 1].astype(np.int64) % classes * members + words.hashes % members
+        has_own = (ranks >= 0) & (_FIRST_WORD + ranks < first)
+        return np.where(has_own, _FIRST_WORD + ranks, first + slots).astype(_SYMBOL)
+
+
+def _slots(architecture: Architecture) -> tuple[int, int, int]:
+    """The first of the symbols that words share, their classes, and the members of each."""
+    classes = architecture.classes // 3
+    return architecture.symbols - classes * architecture.members, classes, architecture.members
+
+
+def _with_slots(counts: DataFrame, architecture: Architecture) -> DataFrame:
+    """Each word's `count` and `hash`, and the symbol that it would share with others as `slot`."""
+    (first, classes, members), hashed = _slots(architecture), F.xxhash64("word")
+    last_byte = F.expr("int(conv(hex(substring(binary(word), -1)), 16, 10))")
+    slot = first + last_byte % classes * members + F.pmod(hashed, F.lit(members))
+    return counts.select("count", hashed.alias("hash"), slot.alias("slot"))
+
+
+def _unigrams(words: DataFrame, held: pa.Table, ends: int, smoothing: float, architecture: Architecture) -> np.ndarray:
+    """Each symbol's probability under the smoothed counts. Unseen words fall evenly on the slots."""
+    (first, classes, members), totals = _slots(architecture), np.zeros((architecture.symbols, 2))
+    for slot, tokens, distinct in words.groupBy("slot").agg(F.sum("count"), F.count("*")).collect():
+        totals[slot] = tokens, distinct
+    own = held.slice(0, first - _FIRST_WORD)
+    of_own = np.column_stack([own["count"].to_numpy(), np.ones(len(own))])
+    np.subtract.at(totals, own["slot"].to_numpy(), of_own)
+    totals[END], totals[_FIRST_WORD:][: len(own)] = (ends, 1), of_own
+    totals[first:, 1] += 1 / (classes * members)
+    mass = totals @ [1, smoothing]
+    return mass / mass.sum()
+
+
+def _encode(texts: DataFrame, alphabet: _Alphabet, smoothing: float) -> DataFrame:
     """Turn texts into the network's symbols, total up their shared words, and list their other words."""
-    shared_words = shared["word"].combine_chunks()
-    log_counts = np.append(np.log10(shared["count"].to_numpy() + smoothing), 0.0)
 
     def encode(batch: pa.RecordBatch) -> dict:
         words = Words.split(pc.ascii_lower(batch["text"]))
-        places = words.places_in(shared_words)
-        has_symbol = (places >= 0) & (_FIRST_WORD + places < architecture.symbols)
-        of_distinct = np.where(has_symbol, _FIRST_WORD + places, _RARE).astype(_SYMBOL)
-        symbols = np.insert(of_distinct[words.codes], words.offsets[1:], END)
-        n_shared = words.total(places >= 0)
-        others = words.distinct.take(words.codes[(places < 0)[words.codes]])
+        ranks = alphabet.ranks_of(words)
+        symbols = np.insert(alphabet.symbols_of(words, ranks)[words.codes], words.offsets[1:], END)
+        n_shared, log_counts = words.total(ranks >= 0), np.zeros(len(ranks))
+        log_counts[ranks >= 0] = np.log10(alphabet.counts[ranks[ranks >= 0]] + smoothing)
+        others = words.distinct.take(words.codes[(ranks < 0)[words.codes]])
         return {
             "n_tokens": words.counts + 1,
             "n_shared": n_shared,
-            "log_counts": words.total(log_counts[places]),
+            "log_counts": words.total(log_counts),
             "symbols": cut_bytes(symbols.view(np.uint8), offsets_of(words.counts + 1) * _SYMBOL.itemsize),
             "other_words": nest(others, offsets_of(words.counts - n_shared)),
         }
@@ -127,35 +196,34 @@ def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def _other_word_totals(encoded: DataFrame, counts: DataFrame, smoothing: float) -> DataFrame:
     words = lookup(encoded.select("row_no", F.explode("other_words").alias("word")), counts, "word")
+    log_count = F.rint(F.log10(F.zeroifnull("count") + smoothing) * _SUM_SCALE)
     return words.groupBy("row_no").agg(
-        F.count("count").alias("other_known"),
-        F.sum(F.log10(F.zeroifnull("count") + smoothing)).alias("other_log_counts"),
+        F.count("count").alias("other_known"), (F.sum(log_count) / _SUM_SCALE).alias("other_log_counts")
     )
 
 
-def _unigrams(counts: np.ndarray, ends: int, total: float, smoothing: float, symbols: int) -> np.ndarray:
-    """Each symbol's probability under the smoothed counts."""
-    own = counts[: symbols - _FIRST_WORD] + smoothing
-    mass = np.zeros(symbols)
-    mass[_FIRST_WORD : _FIRST_WORD + len(own)] = own
-    mass[END] = ends + smoothing
-    mass[_RARE] = max(total - mass.sum(), smoothing)
-    return mass / mass.sum()
+def _in_shards(texts: DataFrame, shard: Column, shards: int) -> DataFrame:
+    """One partition for each of some consecutive shards, with its texts in an order that their contents fix."""
+    return texts.repartitionById(shards, shard.cast("int")).sortWithinPartitions("draw")
 
 
 def _train(
-    training: DataFrame, architecture: Architecture, vector: np.ndarray, tokens: int, merges: int, learning_rate: float
+    texts: DataFrame, shards: int, architecture: Architecture, vector: np.ndarray, tokens: int, learning_rate: float
 ) -> np.ndarray:
-    """The weights after one pass. Each merge covers its own share of the texts, and averages the optimizer too."""
+    """The weights after one pass. Wave k has the shards from k squared on, and its merge averages the optimizer too."""
+    spark, shard = texts.sparkSession, F.pmod("draw", F.lit(shards))
     state = np.stack([vector, np.full_like(vector, _INITIAL_SQUARES**0.5)])
-    for merge in range(merges):
-        share = training.where(F.pmod(F.xxhash64("row_key"), F.lit(merges)) == merge).select("symbols")
-        state = _merged(share, architecture, state, tokens, learning_rate)
+    with scratch_scope(spark), shuffles_freed(spark):
+        waves = texts.select("draw", "symbols", F.floor(F.sqrt(shard)).alias("wave"))
+        waves, _ = write_table(waves.repartitionById(shards, shard.cast("int")), scratch_path(spark), ["wave"])
+        for wave in range(math.isqrt(shards - 1) + 1):
+            dealt = _in_shards(waves.where(F.col("wave") == wave), shard, min(2 * wave + 1, shards - wave**2))
+            state = _merged(dealt.select("symbols"), architecture, state, tokens, learning_rate)
     return state[0]
 
 
 def _merged(
-    share: DataFrame, architecture: Architecture, state: np.ndarray, tokens: int, learning_rate: float
+    wave: DataFrame, architecture: Architecture, state: np.ndarray, tokens: int, learning_rate: float
 ) -> np.ndarray:
     """Train a copy of `state` in every task, and average the copies by the tokens that each has read.
 
@@ -175,6 +243,6 @@ def _merged(
             yield pa.record_batch({"first": offsets[:-1], "values": nest(values, offsets)})
 
     sums = F.expr(f"array({', '.join(f'sum(`values`[{place}])' for place in range(_SUM_WIDTH))})")
-    summed = share.mapInArrow(train, "first long, values array<long>").groupBy("first").agg(sums.alias("values"))
+    summed = wave.mapInArrow(train, "first long, values array<long>").groupBy("first").agg(sums.alias("values"))
     values = pc.list_flatten(summed.toArrow().sort_by("first")["values"]).to_numpy()
     return (values[1 : state.size + 1] / values[0]).astype(np.float32).reshape(state.shape) if len(values) else state

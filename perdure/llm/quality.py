@@ -1,9 +1,11 @@
-"""Quality filtering: rules on length and repetition, then a band of n-gram perplexity for each language."""
+"""Quality filtering: rules on length and repetition, then bands of n-gram perplexity for each language."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,28 +13,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perdure.llm.batches import Words, map_column, nest, offsets_of, raw_bytes, run_sums, scramble
+from perdure.functions.validation import check_count
+from perdure.llm.batches import Words, nest, pack_numbers, raw_bytes, run_sums, scramble, slices, sort_order
 from perdure.llm.counting import families
 from perdure.llm.documents import ROW_KEY, WORD, annotate, row_key, whole_text
-from perdure.llm.kneser_ney import HeldNgrams, HeldWords, NgramModel, fit_ngram_model, language_key
+from perdure.llm.kneser_ney import left_out_surprisals
 from perdure.operators.joins import lookup
-from perdure.sources.storage import materialize, scratch_path, write_table
+from perdure.sources.storage import bucketed, materialize, scratch_path, scratch_scope, shuffles_freed, write_table
 
 SYMBOLS = b"#*$%&|<>"
 _QUARTILE_RANGE_OF_NORMAL = 1.349
-# A text's surprisals are taken under the whole model, under the one that it backs off to, and under the lexicon.
-_NGRAM_VIEWS = ("whole", "backed_off")
-_VIEWS = (*_NGRAM_VIEWS, "lexical")
+# A text's surprisals are taken under the word model, under the one that it backs off to, and under the shape model.
+_VIEWS = ("words", "backed_off", "shapes")
 _WIDTHS = ("spread", "word_variance")
-_MEASURES = """
-    n_words long, word_chars long, n_symbols long, n_repeat_words long, family long,
-    whole_sum double, whole_squares double, backed_off_sum double, backed_off_squares double, other_grams array<long>,
-    lexical_sum double, lexical_squares double, other_words array<struct<word: long, own: long>>
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_repeat_words", "family")
+_SEQUENCES = """
+    words binary, shapes binary, codes binary, lengths array<long>, languages array<long>, is_left_out array<boolean>
 """
-# What is added to the count that a word has in all other texts.
-_UNSEEN_COUNT = 0.1
-# Doubles that are rounded to one part in this many add up exactly, so a sum does not depend on its order.
-_SUM_SCALE = 2.0**28
+
+# What a shape tells apart: ranges of length, kinds of last character, a leading symbol, and four kinds of case.
+_LENGTH_LIMITS = (2, 4, 7, 12, 20)
+_ENDINGS = (b"0123456789", b".", b",;:", b"!?", b"\"')]}", b"#$%&(*+-/<=>@[\\^_`{|~")
+_SHAPES = (len(_LENGTH_LIMITS) + 1, len(_ENDINGS) + 1, 2, 4)
+_FUNCTION_WORD_LETTERS = 3
 
 
 @dataclass(frozen=True)
@@ -40,116 +43,147 @@ class QualityRules:
     """The limits for a text.
 
     * `min_words`, and `max_repeat_percent` of words in windows of `repeat_window` words that occur more than once.
+    * `word_order` and `shape_order`: the length of the n-grams of the two models.
     * `band_deviations`: how many standard deviations a log-perplexity may lie from its language's median.
-    * `min_band_ratio`: a perplexity within this factor of the median always passes, however uniform the corpus.
-      Vocabulary varies more than grammar, so a word perplexity has the square of it.
+    * `min_band_ratio`: a shape perplexity within this factor of the median always passes, however uniform the corpus.
+      Vocabulary varies more than form, so a word perplexity has the square of it.
     * `prior_documents`: a band's width is drawn towards that of all languages, as if by this many further texts.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
+    word_order: int = 2
+    shape_order: int = 3
     band_deviations: float = 4.0
     min_band_ratio: float = 2.0
     prior_documents: int = 10
 
+    def __post_init__(self) -> None:
+        for name in ("repeat_window", "word_order", "shape_order"):
+            check_count(name, getattr(self, name))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How the counting is spread. No result depends on it.
+
+    A task works on `chunk_bytes` of text at a time, and adds up the n-grams of at most about `bucket_words` words. The
+    longest word n-grams are counted in `passes`, each for its share of the buckets, which bounds the shuffle space.
+    """
+
+    chunk_bytes: int = 4 << 20
+    bucket_words: int = 1 << 21
+    passes: int = 3
+
 
 def assess_quality(
-    documents: DataFrame, rules: QualityRules = QualityRules(), model: NgramModel | None = None
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    *,
+    learn_from: Column | bool = True,
+    layout: Layout = Layout(),
 ) -> DataFrame:
-    """Measure and judge every document, under `model` or else under a model counted from these documents.
+    """Measure and judge every document, under Kneser-Ney models of the documents that meet `learn_from`.
+
+    A text that passes the rules on length and repetition (else `base_failed`) is `kept` if it lies in two bands.
 
-    A text that passes the rules on length and repetition (else `base_failed`) is `kept` if its `perplexity` lies
-    between `min_perplexity` and `max_perplexity`, and its `word_perplexity` is at most `max_word_perplexity`. The
-    first is under the n-grams: below its band are lists, templates and stuffed symbols, and above it scrambled texts
-    and those in another language. The second is under the counts that each word has in all the other texts, and
-    above its band is gibberish. A band is centred on the median of the language's sound texts, and widens for short
-    ones, whose perplexity varies more by chance. Copies and near copies count once per language, in the model and in
-    the bands. Good prose that shares long passages with many texts falls below the band. It is told apart, and kept,
-    by its ordinary perplexity under the shorter n-grams, whose continuation counts no repetition can raise.
+    * `perplexity`, between `min_perplexity` and `max_perplexity`, is under the n-grams of all words. Above the band are
+      gibberish, scrambled texts and other languages, and below it stuffed keywords. Good prose that shares passages
+      with other texts falls below it too. That is told apart, and kept, by its ordinary perplexity under the shorter
+      n-grams, whose continuation counts no repetition can raise.
+    * `shape_perplexity`, between `min_shape_perplexity` and `max_shape_perplexity`, is under the n-grams of function
+      words and the other words' length, case and punctuation. Outside it are lists, shouting and stuffed symbols.
+
+    A text is scored without its own counts. A band is centred on the median of the language's sound texts, and widens
+    for short ones, whose perplexity varies more by chance. Copies and near copies count once per language, in the
+    models and in the bands.
 
     Returns those columns per input row, with `doc_id`, `lang`, `row_key`, `n_words`, `word_chars`, `n_symbols`,
     `n_dup_lines` and `n_repeat_words`. Null and empty texts have no words and fail, and very long ones are measured
-    whole. A null `lang` is a language of its own. A perplexity on the edge of a band passes. Repeated rows all get the
-    same results, a null id is passed on, and no documents give no rows.
+    whole. A null `lang` is a language of its own, and a null `learn_from` is false. A perplexity on the edge of a band
+    passes. Repeated rows all get the same results, a null id is passed on, and no documents give no rows.
     """
-    model = model or fit_ngram_model(documents)
-    held = (model.held, model.lexicon.held)
-    lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
-    texts = documents.select("doc_id", "lang", row_key(), language_key(), whole_text(), lines.alias("lines"))
-    texts = texts.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
-    measured = map_column(texts.drop("lines"), "text", _MEASURES, lambda batch: _measure(batch, *held, rules))
+    measured = _measured(documents, F.coalesce(F.lit(learn_from), F.lit(False)), rules, layout)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
-    measured = _with_moments(measured, model)
 
-    offset, margin = _against_band("whole", rules.band_deviations, rules.min_band_ratio)
-    blind_offset, blind_margin = _against_band("backed_off", rules.band_deviations, rules.min_band_ratio**0.5)
-    is_only_copied = F.abs(blind_offset) <= blind_margin
-    word_offset, word_margin = _against_band("lexical", rules.band_deviations, rules.min_band_ratio**2)
-    passes = (offset <= margin) & ((offset >= -margin) | is_only_copied) & (word_offset <= word_margin)
+    ratios = dict(zip(_VIEWS, (rules.min_band_ratio**2, rules.min_band_ratio**2, rules.min_band_ratio)))
+    limits = {view: _limits(view, rules.band_deviations, ratio) for view, ratio in ratios.items()}
+    is_low = {view: F.col(f"{view}.mean") < least for view, (least, _) in limits.items()}
+    is_high = {view: F.col(f"{view}.mean") > most for view, (_, most) in limits.items()}
+    is_outside = is_high["words"] | (is_low["words"] & is_low["backed_off"]) | is_high["shapes"] | is_low["shapes"]
+    perplexities = (
+        F.exp(value).alias(prefix + name)
+        for view, name in (("words", "perplexity"), ("shapes", "shape_perplexity"))
+        for prefix, value in zip(("", "min_", "max_"), (f"{view}.mean", *limits[view]))
+    )
     return lookup(measured, _bands(measured.where("NOT base_failed"), rules), "lang").select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
-        (~F.col("base_failed") & passes).alias("kept"),
-        "lang",
-        F.exp("whole_mean").alias("perplexity"),
-        F.exp(F.col("whole.centre") - margin).alias("min_perplexity"),
-        F.exp(F.col("whole.centre") + margin).alias("max_perplexity"),
-        (F.exp("lexical_mean") * model.lexicon.total).alias("word_perplexity"),
-        (F.exp(F.col("lexical.centre") + word_margin) * model.lexicon.total).alias("max_word_perplexity"),
-        ROW_KEY,
+        (~(F.col("base_failed") | is_outside)).alias("kept"),
+        *("lang", *perplexities, ROW_KEY),
     )
 
 
 def drop_low_quality(
-    documents: DataFrame, rules: QualityRules = QualityRules(), model: NgramModel | None = None
+    documents: DataFrame, rules: QualityRules = QualityRules(), *, learn_from: Column | bool = True
 ) -> DataFrame:
     """The documents that `assess_quality` keeps, with all their columns."""
-    kept = assess_quality(documents, rules, model).where("kept").select(ROW_KEY).distinct()
+    kept = assess_quality(documents, rules, learn_from=learn_from).where("kept").select(ROW_KEY).distinct()
     return annotate(documents, kept, "left_semi")
 
 
-def _with_moments(measured: DataFrame, model: NgramModel) -> DataFrame:
-    """Complete each text's sums with what tasks do not hold, and add the mean and the variance of each view."""
-    measured = materialize(measured.withColumn("row_no", F.monotonically_increasing_id()))
-    missing = [] if all(model.is_complete) else [_other_gram_totals(measured, model)]
-    missing += [] if model.lexicon.held.is_complete else [_other_word_totals(measured, model)]
-    measured = measured.drop("other_grams", "other_words")
-    for totals in missing:
-        sums = {name: F.col(name) + F.zeroifnull(f"other.{name}") for name in totals.drop("row_no").columns}
-        others = totals.select("row_no", F.struct(*sums).alias("other"))
-        measured = measured.join(others, "row_no", "left").withColumns(sums).drop("other")
-    measured = materialize(measured) if missing else measured
-    for view in _VIEWS:
-        mean, square = (F.col(f"{view}_{kind}") / (F.col("n_words") + 1) for kind in ("sum", "squares"))
-        variance = F.greatest(square - mean**2, F.lit(0.0))
-        measured = measured.withColumns({f"{view}_mean": mean, f"{view}_variance": variance})
-    return measured
-
-
-def _other_gram_totals(measured: DataFrame, model: NgramModel) -> DataFrame:
-    grams = measured.select("row_no", "language", F.explode("other_grams").alias("gram"))
-    found = model.with_probabilities(grams.select("language", "gram").distinct())
-    surprisals = (
-        (-F.log(F.element_at("probabilities", -back))).alias(view) for back, view in enumerate(_NGRAM_VIEWS, 1)
+def shapes_of(words: Words) -> np.ndarray:
+    """The hash of each distinct word's shape. Most function words are a few small letters, and are their own shape."""
+    (data, offsets), lengths = raw_bytes(words.distinct), pc.utf8_length(words.distinct).to_numpy()
+    kind_of = np.zeros(256, np.int64)
+    for kind, characters in enumerate(_ENDINGS, 1):
+        kind_of[list(characters)] = kind
+    tests = (pc.utf8_is_alpha, pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper)
+    is_letters, *cases = (test(words.distinct).to_numpy(zero_copy_only=False) for test in tests)
+    traits = (
+        np.searchsorted(_LENGTH_LIMITS, lengths),
+        kind_of[data[offsets[1:] - 1]],
+        np.minimum(kind_of[data[offsets[:-1]]], 1),
+        np.select(cases, [1, 2, 3]),
     )
-    scored = lookup(grams, materialize(found.select("language", "gram", *surprisals)), ["language", "gram"])
-    return _totals(scored, _NGRAM_VIEWS, F.lit(1))
-
-
-def _other_word_totals(measured: DataFrame, model: NgramModel) -> DataFrame:
-    words = lookup(measured.select("row_no", F.inline("other_words")), model.lexicon.table, "word")
-    elsewhere = F.greatest(F.col("count") - F.col("own"), F.lit(0))
-    return _totals(words.withColumn("lexical", -F.log(elsewhere + _UNSEEN_COUNT)), ["lexical"], F.col("own"))
-
-
-def _totals(surprisals: DataFrame, views: Sequence[str], times: Column) -> DataFrame:
-    totals = (
-        (F.sum(F.rint(times * value * _SUM_SCALE)) / _SUM_SCALE).alias(f"{view}_{kind}")
-        for view in views
-        for kind, value in (("sum", F.col(view)), ("squares", F.col(view) * F.col(view)))
-    )
-    return surprisals.groupBy("row_no").agg(*totals)
+    is_own = is_letters & cases[0] & (lengths <= _FUNCTION_WORD_LETTERS)
+    return np.where(is_own, words.hashes.view(np.uint64), scramble(np.ravel_multi_index(traits, _SHAPES) + 1))
+
+
+def _measured(documents: DataFrame, is_learned: Column, rules: QualityRules, layout: Layout) -> DataFrame:
+    """Each row's counts, and the moments of its surprisals in every view. The texts are read and split once."""
+    spark, lines = documents.sparkSession, F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
+    texts = documents.select(
+        *("doc_id", "lang", row_key(), F.xxhash64("lang").alias("language"), is_learned.alias("is_learned")),
+        *(lines.alias("lines"), whole_text()),
+    ).selectExpr("* EXCEPT (lines)", "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines")
+    row = texts.drop("text").withColumns({name: F.lit(0).cast("long") for name in _MEASURES}).schema.simpleString()
+    chunks = texts.mapInArrow(partial(_chunks, rules, layout.chunk_bytes), f"rows array<{row}>, {_SEQUENCES}")
+    chunks, path = chunks.withColumn("chunk", F.monotonically_increasing_id()), scratch_path(spark)
+
+    with scratch_scope(spark), shuffles_freed(spark), bucketed(chunks, "chunk") as chunks:
+        rows = chunks.select("chunk", F.posexplode("rows").alias("place", "row")).select("chunk", "place", "row.*")
+        counted, words = _family_heads(rows)
+        buckets = max(math.ceil(words / layout.bucket_words), 1)
+        of_shapes = left_out_surprisals(
+            chunks.withColumnRenamed("shapes", "symbols"), counted, rules.shape_order, buckets
+        )
+        of_shapes = materialize(of_shapes.selectExpr("chunk", "place", "whole AS shapes"))
+        of_words = left_out_surprisals(
+            chunks.withColumnRenamed("words", "symbols"), counted, rules.word_order, buckets, layout.passes
+        )
+        scores = of_words.withColumnRenamed("whole", "words").join(of_shapes, ["chunk", "place"])
+        return write_table(rows.join(scores, ["chunk", "place"]), path)[0]
+
+
+def _family_heads(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Per chunk, the `places` of the texts that stand for their copies and near copies. Also the number of words."""
+    head = F.min(F.when(F.col("is_learned"), F.struct(f"{ROW_KEY}.text_hash", "chunk", "place"))).alias("head")
+    heads = rows.groupBy("language", "family").agg(head, F.sum(F.col("n_words") + 1).alias("size"))
+    listed = heads.groupBy("head.chunk").agg(F.collect_list("head.place").alias("places"), F.sum("size").alias("size"))
+    stored, totals = write_table(listed, scratch_path(rows.sparkSession), words=F.zeroifnull(F.sum("size")))
+    return stored.where("chunk IS NOT NULL"), totals["words"]
 
 
 def _bands(sound: DataFrame, rules: QualityRules) -> DataFrame:
@@ -157,15 +191,14 @@ def _bands(sound: DataFrame, rules: QualityRules) -> DataFrame:
 
     def band(view: str) -> Column:
         # An exact percentile keeps one count per distinct value, so rounding bounds its state.
-        quartiles = F.percentile(F.round(f"{view}_mean", 2), [0.25, 0.5, 0.75])
+        quartiles = F.percentile(F.round(f"{view}.mean", 2), [0.25, 0.5, 0.75])
         return F.struct(
             quartiles[1].alias("centre"),
             ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_OF_NORMAL).alias("spread"),
-            F.median(F.round(f"{view}_variance", 1)).alias("word_variance"),
+            F.median(F.round(f"{view}.variance", 1)).alias("word_variance"),
         ).alias(view)
 
-    moments = F.struct(*(f"{view}_{moment}" for view in _VIEWS for moment in ("mean", "variance")))
-    heads = sound.groupBy("lang", "family").agg(F.min_by(moments, f"{ROW_KEY}.text_hash").alias("head"))
+    heads = sound.groupBy("lang", "family").agg(F.min(F.struct(f"{ROW_KEY}.text_hash", *_VIEWS)).alias("head"))
     bands = heads.select("lang", "head.*").groupBy("lang").agg(*map(band, _VIEWS), F.count("*").alias("documents"))
     size, prior = F.col("documents"), rules.prior_documents
     widths = {f"{view}_{part}": F.col(view)[part] for view in _VIEWS for part in _WIDTHS}
@@ -176,48 +209,46 @@ def _bands(sound: DataFrame, rules: QualityRules) -> DataFrame:
     def widened(view: str) -> Column:
         return F.struct(f"{view}.centre", *(drawn[f"{view}_{part}"].alias(part) for part in _WIDTHS))
 
-    return bands.withColumns({view: widened(view) for view in _VIEWS})
-
-
-def _against_band(view: str, deviations: float, min_ratio: float) -> tuple[Column, Column]:
-    """How far a text's log-perplexity lies from its language's centre, and how far it may."""
-    deviation = F.sqrt(F.col(f"{view}.spread") ** 2 + F.col(f"{view}.word_variance") / (F.col("n_words") + 1))
-    return F.col(f"{view}_mean") - F.col(f"{view}.centre"), F.greatest(deviations * deviation, F.log(F.lit(min_ratio)))
-
-
-def _measure(batch: pa.RecordBatch, held: HeldNgrams, held_words: HeldWords, rules: QualityRules) -> dict:
-    words = Words.split(batch["text"])
+    return bands.select("lang", *(widened(view).alias(f"{view}_band") for view in _VIEWS))
+
+
+def _limits(view: str, deviations: float, min_ratio: float) -> tuple[Column, Column]:
+    """The least and the greatest log-perplexity that a text of its length may have."""
+    band = F.col(f"{view}_band")
+    deviation = F.sqrt(band["spread"] ** 2 + band["word_variance"] / (F.col("n_words") + 1))
+    margin = F.greatest(deviations * deviation, F.lit(math.log(min_ratio)))
+    return band["centre"] - margin, band["centre"] + margin
+
+
+def _chunks(rules: QualityRules, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each slice of texts: its `rows` with their measures, and its words as the models read them."""
+    for batch in slices(batches, "text", size):
+        words, rows = Words.split(batch["text"]), batch.drop_columns(["text"])
+        rows = pa.StructArray.from_arrays([*rows.columns, *_measure(words, rules)], [*rows.schema.names, *_MEASURES])
+        # The commonest words get the shortest codes.
+        by_count = np.argsort(-np.bincount(words.codes), kind="stable")
+        codes, _ = pack_numbers(sort_order(by_count)[words.codes])
+        packed = {"words": words.hashes[by_count], "shapes": shapes_of(words)[by_count]}
+        listed = {"lengths": words.counts, "languages": batch["language"], "is_left_out": batch["is_learned"]}
+        whole = np.array([0, len(batch)])
+        yield pa.record_batch(
+            {
+                "rows": nest(rows, whole),
+                **{name: [values.tobytes()] for name, values in {**packed, "codes": codes}.items()},
+                **{name: nest(values, whole) for name, values in listed.items()},
+            }
+        )
+
+
+def _measure(words: Words, rules: QualityRules) -> tuple[np.ndarray, ...]:
     letters, offsets = raw_bytes(words.distinct)
-    measures = {
-        "n_words": words.counts,
-        "word_chars": words.total(pc.utf8_length(words.distinct).to_numpy()),
-        "n_symbols": words.total(run_sums(np.isin(np.arange(256), list(SYMBOLS))[letters], offsets)),
-        "n_repeat_words": run_sums(_in_repeated_window(words, rules.repeat_window), words.offsets),
-        "family": families(words),
-        **_lexical_sums(words, held_words),
-    }
-    offsets = offsets_of(words.counts + 1)
-    grams, *by_view = held.scored_ngrams(words, batch["language"].to_numpy())
-    others = np.flatnonzero(np.isnan(by_view[0]))
-    for view, surprisals in zip(_NGRAM_VIEWS, by_view):
-        surprisals[others] = 0
-        measures |= {f"{view}_sum": run_sums(surprisals, offsets), f"{view}_squares": run_sums(surprisals**2, offsets)}
-    return measures | {"other_grams": nest(grams[others], np.searchsorted(others, offsets))}
-
-
-def _lexical_sums(words: Words, held: HeldWords) -> dict:
-    """Each text's surprisals, up to a constant, by the counts that its words have outside it."""
-    cells, own = np.unique(words.owners << 32 | words.codes, return_counts=True)
-    codes, offsets = cells & 0xFFFFFFFF, np.searchsorted(cells >> 32, np.arange(len(words.offsets)))
-    counts = held.get(words.hashes)[codes]
-    surprisals = -np.log(np.maximum(counts - own, 0) + _UNSEEN_COUNT) * (counts >= 0)
-    others = np.flatnonzero(counts < 0)
-    listed = pa.StructArray.from_arrays([words.hashes[codes[others]], own[others]], ["word", "own"])
-    return {
-        "lexical_sum": run_sums(own * surprisals, offsets),
-        "lexical_squares": run_sums(own * surprisals**2, offsets),
-        "other_words": nest(listed, np.searchsorted(others, offsets)),
-    }
+    return (
+        words.counts,
+        words.total(pc.utf8_length(words.distinct).to_numpy()),
+        words.total(run_sums(np.isin(np.arange(256), list(SYMBOLS))[letters], offsets)),
+        run_sums(_in_repeated_window(words, rules.repeat_window), words.offsets),
+        families(words),
+    )
 
 
 def _in_repeated_window(words: Words, width: int) -> np.ndarray:
@@ -229,7 +260,7 @@ def _in_repeated_window(words: Words, width: int) -> np.ndarray:
         windows *= np.uint64(0x9E3779B97F4A7C15)
         windows += hashes[place : place + count]
     firsts = np.flatnonzero(owners[:count] == owners[width - 1 :])
-    firsts = firsts[np.argsort(windows[firsts])]
+    firsts = firsts[sort_order(windows[firsts])]
     twins = np.flatnonzero(np.diff(windows[firsts]) == 0)
     repeated = firsts[np.concatenate([twins, twins + 1])]
     for place in range(width):

@@ -1,11 +1,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from perdure.llm.batches import WordCache, Words, slices
+from perdure.llm.batches import WordCache, Words, distinct_of, pack_numbers, slices, sort_order, unpack_numbers
 from perdure.llm.counting import most_frequent, word_counts
 from perdure.llm.documents import annotate, row_key
 from perdure.sources.storage import materialize
@@ -26,6 +27,22 @@ def test_slices_hold_every_row_once_and_split_into_the_words_of_a_plain_pattern(
     assert len(parts) > 20 and found == list(map(words, texts))
 
 
+@pytest.mark.parametrize("size", [0, 1, 5_000])
+def test_keys_that_differ_only_in_their_lowest_bits_are_sorted_and_told_apart(size):
+    draw = np.random.default_rng(size)
+    keys = draw.integers(0, 16, size, np.uint64) << 60 | draw.integers(0, 16, size, np.uint64)
+    _, firsts, places = np.unique(keys, return_index=True, return_inverse=True)
+    assert list(sort_order(keys)) == list(np.argsort(keys, kind="stable"))
+    assert list(map(list, distinct_of(keys))) == [list(firsts), list(places)]
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [300, 5], [n + (1 << bits) for bits in range(63) for n in (-1, 0)]])
+def test_packed_numbers_come_back_and_take_a_byte_for_seven_bits(numbers):
+    data, offsets = pack_numbers(np.array(numbers, np.int64))
+    assert list(unpack_numbers(data)) == numbers
+    assert list(np.diff(offsets)) == [max(-(-number.bit_length() // 7), 1) for number in numbers]
+
+
 @pytest.mark.parametrize(("capacity", "asked"), [(1_000, ["a", "bb", "ccc"]), (0, ["a", "bb", "bb", "ccc"])])
 def test_a_cache_asks_about_each_word_once_and_gives_the_same_ids_when_it_is_full(capacity, asked):
     seen = []

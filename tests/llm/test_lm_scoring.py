@@ -10,7 +10,7 @@ from perdure.llm.batches import offsets_of
 from perdure.llm.gru import END, Architecture, Network
 from perdure.llm.lm_scoring import score_documents
 from perdure.llm.queries import language_model_report
-from tests.llm.corpora import ODD_ROWS, corpus, fold, prose, words
+from tests.llm.corpora import ODD_ROWS, bag, corpus, fold, prose, words
 
 pytestmark = pytest.mark.independent
 
@@ -69,7 +69,8 @@ def test_base_scores_equal_plain_counting_also_for_words_that_need_the_join(spar
         own = [counts[token] for token in [*words(fold(text)), None]]
         base = sum(math.log10((count + 0.1) / total) for count in own)
         expected[doc_id, is_held_out[doc_id], len(own), sum(map(bool, own)), counts.total(), round(base, 4)] += 1
-    found = score_documents(corpus(spark, rows), F.col("doc_id") % 3 == 0, shared_words=50, merges=2).collect()
+    found = score_documents(corpus(spark, rows), F.col("doc_id") % 3 == 0, shared_words=50, shard_tokens=1 << 15)
+    found = found.collect()
     assert Counter((*row[:5], round(row.base_score, 4)) for row in found) == expected
     assert all(-math.inf < row.score < 0 for row in found)
 
@@ -84,11 +85,31 @@ def test_the_network_learns_an_order_of_words_that_counts_cannot_see(spark):
     assert ordered.perplexity < 3 and shuffled.perplexity > 30
 
 
+def test_words_without_a_symbol_of_their_own_are_told_apart_by_their_hashes(spark):
+    draw = random.Random(5)
+    texts = [[f"w{(first + k) % 30}" for k in range(150)] for first in draw.choices(range(30), k=300)]
+    rows = [*enumerate(map(" ".join, texts)), (-1, " ".join(texts[0])), (-2, " ".join(draw.sample(texts[0], 150)))]
+    scored = score_documents(corpus(spark, rows), F.col("doc_id") < 0, shared_words=0)
+    shuffled, ordered = scored.where("held_out").orderBy("doc_id").collect()
+    assert ordered.perplexity < 3 and shuffled.perplexity > 30
+
+
+def test_no_score_depends_on_how_the_input_is_partitioned(spark):
+    documents = corpus(spark, [(n, prose(n, 20 + n % 50)) for n in range(250)])
+    settings = {"architecture": Architecture(9, 8, singles=4), "shard_tokens": 2_200, "shared_words": 300}
+    first, *others = (
+        bag(score_documents(documents.repartition(parts), F.col("doc_id") % 10 == 0, **settings), "doc_id", "score")
+        for parts in (1, 4, 32)
+    )
+    assert len(first) == 250 and others == [first, first]
+
+
 def test_without_training_texts_every_score_is_zero(spark):
-    found = score_documents(corpus(spark, [(1, "some words"), (2, None)]), F.lit(True), merges=1).collect()
+    found = score_documents(corpus(spark, [(1, "some words"), (2, None)]), F.lit(True)).collect()
     assert [(row.n_known, row.train_tokens, row.base_score, row.score) for row in found] == [(0, 0, 0, 0)] * 2
 
 
 def test_held_out_documents_score_better_than_under_counts(spark, data_root):
     held_out = language_model_report(spark, str(data_root / "sf0.01")).where("held_out").collect()
     assert sum(row.score > row.base_score for row in held_out) > 0.9 * len(held_out) > 50
+    assert 10 ** -(sum(row.score for row in held_out) / sum(row.n_tokens for row in held_out)) < 6_500

@@ -7,79 +7,91 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from perdure.llm.batches import Words
 from perdure.llm.documents import read_table
-from perdure.llm.kneser_ney import BEGIN, END, SYMBOL_BITS, fit_ngram_model, language_key, symbols_of
-from perdure.llm.quality import assess_quality, drop_low_quality
+from perdure.llm.quality import Layout, QualityRules, assess_quality, drop_low_quality, shapes_of
 from tests.llm.corpora import ODD_ROWS, bag, corpus, prose, rows_in, words
 
 pytestmark = pytest.mark.independent
 
-TEXTS = [prose(n, 150) for n in range(60)] + [""]
-
-
-def plain_kneser_ney(sequences, symbols):
-    """The textbook model of order three, from dictionaries."""
-    counts = {3: Counter(gram for s in sequences for gram in zip(s, s[1:], s[2:]))}
-    counts[2] = Counter(gram[1:] for gram in counts[3])
-    counts[1] = Counter(gram[1:] for gram in counts[2])
-    followers, discounts = defaultdict(list), {}
-    for length, level in counts.items():
-        n = Counter(level.values())
-        for k in (1, 2, 3):
-            estimate = k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[k] and n[1] else 0
-            discounts[length, k] = estimate if 0 < estimate < k else k / 2
-        for gram, count in level.items():
-            followers[gram[:-1]].append(count)
-
-    def probability(gram):
-        lower = probability(gram[1:]) if len(gram) > 1 else 1 / symbols
-        if not (seen := followers[gram[:-1]]):
+TEXTS = [prose(n, 150) for n in range(40)] + [""]
+PERPLEXITIES = [prefix + name for name in ("perplexity", "shape_perplexity") for prefix in ("", "min_", "max_")]
+BEGIN, END = " begin", " end"
+
+
+def shapes(text):
+    split = Words.split(pa.array([text]))
+    return shapes_of(split)[split.codes].tolist()
+
+
+def grams_of(sequence, order):
+    padded = [*[BEGIN] * (order - 1), *sequence, END]
+    return list(zip(*(padded[k:] for k in range(order))))
+
+
+class PlainKneserNey:
+    """The textbook model, from dictionaries. With `whole`, it takes that model's discounts and number of symbols."""
+
+    def __init__(self, sequences, order, whole=None):
+        self.counts = {order: Counter(gram for sequence in sequences for gram in grams_of(sequence, order))}
+        for length in range(order - 1, 0, -1):
+            self.counts[length] = Counter(gram[1:] for gram in self.counts[length + 1])
+        self.followers, self.discounts, self.symbols = defaultdict(Counter), {}, len(self.counts[1]) + 1
+        for length, level in self.counts.items():
+            n = Counter(level.values())
+            for k in (1, 2, 3):
+                estimate = k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[k] and n[1] else 0
+                self.discounts[length, k] = estimate if 0 < estimate < k else k / 2
+            for gram, count in level.items():
+                self.followers[gram[:-1]][count] += 1
+        if whole:
+            self.discounts, self.symbols = whole.discounts, whole.symbols
+
+    def probability(self, gram):
+        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / self.symbols
+        if not (seen := self.followers[gram[:-1]].items()):
             return lower
-        count = counts[len(gram)][gram]
-        freed = sum(discounts[len(gram), min(c, 3)] for c in seen)
-        return (count - discounts.get((len(gram), min(count, 3)), 0) + freed * lower) / sum(seen)
+        count = self.counts[len(gram)][gram]
+        freed = sum(self.discounts[len(gram), min(c, 3)] * n for c, n in seen)
+        own = count - self.discounts.get((len(gram), min(count, 3)), 0)
+        return (own + freed * lower) / sum(c * n for c, n in seen)
 
-    return probability
+    def surprisals(self, sequence, backed_off=0):
+        return [-math.log(self.probability(gram[backed_off:])) for gram in grams_of(sequence, len(self.counts))]
 
 
-def test_the_model_equals_the_textbook_one(spark):
-    documents = corpus(spark, [*enumerate(TEXTS), (99, prose(0, 500), "another language")])
-    model = fit_ngram_model(documents, vocabulary_size=200)
-    split = Words.split(pa.array(TEXTS))
-    symbols = symbols_of(split, model.words)[split.codes]
-    sequences = [[BEGIN, BEGIN, *own, END] for own in np.split(symbols, split.offsets[1:-1])]
-    probability = plain_kneser_ney(sequences, len(model.symbols))
-    english = documents.where("lang = 'en'").select(language_key()).first().language
-    found, backed_off = model.surprisals(split, np.full(len(TEXTS), english))
-    grams = [gram for s in sequences for gram in zip(s, s[1:], s[2:])]
-    assert found == pytest.approx([-math.log(probability(gram)) for gram in grams])
-    assert backed_off == pytest.approx([-math.log(probability(gram[1:])) for gram in grams])
+def without_each(sequences, order):
+    """For each sequence, the model that is counted again from all the others."""
+    whole = PlainKneserNey(sequences, order)
+    return [PlainKneserNey(sequences[:n] + sequences[n + 1 :], order, whole) for n in range(len(sequences))]
 
 
-def test_a_pruned_model_is_small_and_still_sums_to_one(spark):
-    documents = corpus(spark, enumerate(TEXTS))
-    model = fit_ngram_model(documents, max_ngrams=100)
-    assert 100 < len(model.mass.keys) <= 300
-    english = np.full(len(model.symbols), documents.select(language_key()).first().language)
-    commonest = model.symbols[-len(model.words)]
-    for first, second in [(BEGIN, BEGIN), (commonest, commonest), (commonest, commonest + 1), (5, 6)]:
-        grams = (first << SYMBOL_BITS | second) << SYMBOL_BITS | np.array(model.symbols)
-        assert model.probabilities(english, grams)[-1].sum() == pytest.approx(1)
+def test_the_textbook_model_sums_to_one():
+    model = PlainKneserNey(list(map(words, TEXTS)), 3)
+    for context in [(BEGIN, BEGIN), ("enb", "enb"), ("enb", "enc"), ("never", "seen")]:
+        outcomes = [*model.counts[1], ("unseen",)]
+        assert sum(model.probability(context + outcome) for outcome in outcomes) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("max_ngrams", [0, 100, 3_000])
-def test_perplexities_do_not_depend_on_how_many_ngrams_tasks_hold(spark, max_ngrams):
-    known = [*enumerate(TEXTS), (98, prose(1, 90), None), (99, prose(0, 500, "de"), "de")]
-    unseen = [(100, prose(100, 300)), (101, prose(101, 80, "de")), (102, prose(102, 50), "fr")]
+def test_perplexities_equal_those_of_the_textbook_model_of_all_other_texts(spark):
+    unseen = [prose(100, 300), prose(101, 80, "de"), TEXTS[0]]
+    documents = corpus(spark, [*enumerate(TEXTS + unseen), (-1, prose(0, 500), "another language")])
+    judged = assess_quality(documents, QualityRules(word_order=3), learn_from=F.col("doc_id") < len(TEXTS))
+    judged = judged.where("doc_id >= 0").orderBy("doc_id").collect()
+    for column, split in (("perplexity", words), ("shape_perplexity", shapes)):
+        known = list(map(split, TEXTS))
+        models = without_each(known, 3) + [PlainKneserNey(known, 3)] * len(unseen)
+        expected = [math.exp(np.mean(model.surprisals(split(text)))) for model, text in zip(models, TEXTS + unseen)]
+        assert [row[column] for row in judged] == pytest.approx(expected)
 
-    def perplexities(**limit):
-        model = fit_ngram_model(corpus(spark, known), **limit)
-        judged = assess_quality(corpus(spark, known + unseen), model=model).orderBy("doc_id")
-        return [value for row in judged.select("perplexity", "max_perplexity", "kept").collect() for value in row]
 
-    assert perplexities(max_ngrams=max_ngrams) == pytest.approx(perplexities())
+def test_no_result_depends_on_chunks_buckets_or_passes(spark):
+    rows = [*enumerate(TEXTS), (97, TEXTS[3]), (98, prose(1, 90), None), (99, prose(0, 500, "de"), "de")]
+    documents, columns = corpus(spark, rows), ("doc_id", "kept", *PERPLEXITIES)
+    spread_out = assess_quality(documents, layout=Layout(chunk_bytes=1_500, bucket_words=1_000, passes=3))
+    assert bag(spread_out, *columns) == bag(assess_quality(documents.repartition(1)), *columns)
 
 
 def base_measures(text):
@@ -107,9 +119,8 @@ def test_both_bands_reject_and_copies_of_good_prose_stay(spark):
     copies = [(1000 + n, prose(999, 200), "en") for n in range(30)]
     lists = [(2000 + n, " | ".join(f"Item{n}x{k}" for k in range(80)), "en") for n in range(5)]
     misfiled = [(3000, prose(998, 200, "de"), "en")]
-    model = fit_ngram_model(corpus(spark, clean + copies + lists))
     documents = corpus(spark, clean + copies + lists + misfiled)
-    kept = drop_low_quality(documents, model=model)
+    kept = drop_low_quality(documents, learn_from=F.col("doc_id") < 3000)
     assert kept.columns == documents.columns
     assert bag(kept, "doc_id") == Counter(row[:1] for row in clean + copies)
 
@@ -121,8 +132,7 @@ def test_copies_of_one_text_move_neither_the_model_nor_the_band(spark, copies):
     copied = [(3000 + n, clean[150][1]) for n in range(copies)]
     alone, crowded = (assess_quality(corpus(spark, clean + lists + more)) for more in ([], copied))
     assert bag(crowded, "doc_id", "kept") == Counter((row[0], row not in lists) for row in clean + lists + copied)
-    columns = ("perplexity", "min_perplexity", "max_perplexity")
-    assert set(bag(crowded, *columns)) == set(bag(alone, *columns))
+    assert set(bag(crowded, *PERPLEXITIES)) == set(bag(alone, *PERPLEXITIES))
 
 
 def test_the_verdicts_agree_with_labels_that_the_model_never_saw(spark, data_root):
@@ -151,39 +161,48 @@ def test_gibberish_goes_and_near_copies_in_a_third_of_the_rows_do_not_turn_the_f
     assert counts[0, False] >= 10 * counts[0, True] and counts[1, False] <= 0.005 * counts[1, True]
 
 
+def test_rare_words_out_of_their_order_and_stuffed_keywords_go(spark):
+    # The 2,000 words are equally common and have one shape, and each is followed by one of three others.
+    draw, names = random.Random(7), [f"w{n:04}x" for n in range(2_000)]
+
+    def walk(place):
+        return [names[place := (7 * place + draw.randrange(3)) % len(names)] for _ in range(120)]
+
+    ordered = [(n, " ".join(walk(n))) for n in range(300)]
+    scrambled = [(-1 - n, " ".join(draw.sample(walk(n), 120))) for n in range(5)]
+    german = [(1000 + n, prose(n, 120, "de"), "de") for n in range(100)]
+    stuffed = [(-10, " ".join(draw.choices(["deb", "dec", "ded", "debaa"], [8, 4, 3, 2], k=60)), "de")]
+    judged = assess_quality(corpus(spark, ordered + scrambled + german + stuffed)).collect()
+    assert all(row.kept == (row.doc_id >= 0) and not row.base_failed for row in judged)
+    assert {row.doc_id for row in judged if row.perplexity > row.max_perplexity} == {n for n, _ in scrambled}
+    assert {row.doc_id for row in judged if row.perplexity < row.min_perplexity} == {-10}
+
+
 def test_verdicts_equal_plain_python_in_languages_of_every_size(spark):
     sizes, draw = {"en": 60, "de": 9, "fr": 8, "it": 2, "es": 0}, random.Random(6)
     rows = [(prose(n, 60 + 3 * n, lang), lang) for lang, size in sizes.items() for n in range(size)]
     rows += [(" | ".join(f"Item{lang}{k}" for k in range(80)), lang) for lang in sizes]
     rows += [(garbled(prose(99, 150), draw), "en")]
-    documents = corpus(spark, [(n, *row) for n, row in enumerate(rows)])
-    model, split = fit_ngram_model(documents), Words.split(pa.array([text for text, _ in rows]))
-    symbols = np.split(symbols_of(split, model.words)[split.codes], split.offsets[1:-1])
-    sequences, counts = [[BEGIN, BEGIN, *own, END] for own in symbols], Counter(words(" ".join(dict(rows))))
     members = {lang: [n for n, row in enumerate(rows) if row[1] == lang] for lang in sizes}
-    models = {lang: plain_kneser_ney([sequences[n] for n in own], len(model.symbols)) for lang, own in members.items()}
-
-    def surprisals(n, view):
-        text, lang = rows[n]
-        if view == 2:
-            own = Counter(words(text))
-            return [*(-math.log(counts[word] - own[word] + 0.1) for word in words(text)), 0]
-        return [-math.log(models[lang](gram[view:])) for gram in zip(*(sequences[n][k:] for k in range(3)))]
 
-    def against_bands(view, min_ratio):
-        of_text, bands = [surprisals(n, view) for n in range(len(rows))], {}
+    def against_bands(split, order, backed_off, min_ratio):
+        of_text, bands = {}, {}
         for lang, own in members.items():
+            sequences = [split(rows[n][0]) for n in own]
+            for n, sequence, model in zip(own, sequences, without_each(sequences, order)):
+                of_text[n] = model.surprisals(sequence, backed_off)
             low, centre, high = np.percentile([round(np.mean(of_text[n]), 2) for n in own], [25, 50, 75])
             variance = np.median([round(np.var(of_text[n]), 1) for n in own])
             bands[lang] = centre, np.array([(high - low) / 1.349, variance])
         pooled = sum(len(own) * bands[lang][1] for lang, own in members.items()) / len(rows)
-        for own, (_, lang) in zip(of_text, rows):
+        for n, (_, lang) in enumerate(rows):
             spread, variance = (len(members[lang]) * bands[lang][1] + 10 * pooled) / (len(members[lang]) + 10)
-            margin = max(4 * math.sqrt(spread**2 + variance / len(own)), math.log(min_ratio))
-            yield (np.mean(own) - bands[lang][0]) / margin
+            margin = max(4 * math.sqrt(spread**2 + variance / len(of_text[n])), math.log(min_ratio))
+            yield (np.mean(of_text[n]) - bands[lang][0]) / margin
 
-    offsets = zip(against_bands(0, 2), against_bands(1, 2**0.5), against_bands(2, 4))
-    expected = [whole <= 1 and (whole >= -1 or abs(blind) <= 1) and lexical <= 1 for whole, blind, lexical in offsets]
-    assert [row.kept for row in assess_quality(documents, model=model).orderBy("doc_id").collect()] == expected
+    offsets = zip(against_bands(words, 2, 0, 4), against_bands(words, 2, 1, 4), against_bands(shapes, 3, 0, 2))
+    expected = [whole <= 1 and max(whole, blind) >= -1 and abs(shape) <= 1 for whole, blind, shape in offsets]
+    judged = assess_quality(corpus(spark, [(n, *row) for n, row in enumerate(rows)]))
+    assert [row.kept for row in judged.orderBy("doc_id").collect()] == expected
     # The list goes from a language of ten texts as from one of nine, and so does the gibberish.
     assert all(expected[:-6]) and not any(expected[-6:-3]) and not expected[-1]
