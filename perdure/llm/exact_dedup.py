@@ -25,7 +25,8 @@ def exact_duplicates(documents: DataFrame, *, ignore_case: bool = True, first_di
 
     Returns, per input row, `doc_id`, `keep_id` (the group's largest id), `group_size`, `kept` and `row_key`.
     Null and empty texts form one group. Every row counts in `group_size`, and repeats of the row that stays
-    are all `kept`. A null id stays only in a group that has no other. No documents give no rows.
+    are all `kept`. A null id stays only in a group that has no other. Very long texts are compared to their last
+    byte, and no documents give no rows.
     """
     open_rows = documents.select(row_key(), F.lit("").alias("group"), whole_text().cast("binary").alias("unread"))
     # A group is named by its digit at first, and then by the number of one of its stored rows.

@@ -21,8 +21,8 @@ def drop_repeated_lines(documents: DataFrame, *, min_length: int = 10, min_docum
 
     Returns the documents with the remaining lines as `text`, and with `n_lines` (before dropping) and
     `n_dropped`, which replace columns of those names. A null text is one empty line and comes back empty, as
-    does a text that loses every line. Rows that share an id count as one document. Rows without an id count as
-    none, and lose the lines that others repeat. No documents give no rows.
+    does a text that loses every line. A very long text is read whole. Rows that share an id count as one document.
+    Rows without an id count as none, and lose the lines that others repeat. No documents give no rows.
     """
     lines = F.split(whole_text(), "\n")
     trimmed = F.btrim(F.col("line"), F.lit(WHITE_SPACE))

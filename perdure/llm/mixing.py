@@ -41,10 +41,14 @@ class Mix:
     schedule: DataFrame
 
     def taken(self) -> DataFrame:
-        """Per input row: `doc_id`, `size`, `source_size`, `target`, `taken` (words, repeats counted) and `source`."""
-        taken = self.schedule.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
+        """Per input row: `doc_id`, `size`, `source_size`, `target`, `taken` (words, repeats counted) and `source`.
+
+        A row that is taken also has the `first_slot` that holds any of it.
+        """
+        taken = self.schedule.groupBy("row_no").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
         return lookup(self.sizes.join(taken, "row_no", "left"), self.sources, "source").select(
-            f"{ROW_KEY}.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
+            *(f"{ROW_KEY}.doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")),
+            *("source", "first_slot"),
         )
 
     def in_order(self, documents: DataFrame) -> DataFrame:

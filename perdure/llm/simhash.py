@@ -28,8 +28,9 @@ def near_duplicates(
 
     Returns, per input row, `doc_id`, `fingerprint`, `component_id` (the group's smallest id) and `row_key`.
     Only distinct fingerprints are searched, so copies cost nothing. Null, empty and blank texts have the
-    fingerprint zero, which links like any other. Repeated rows get equal results. A null id names a group
-    only if the group has no other. No documents give no rows. `max_bucket` bounds a task, never the result.
+    fingerprint zero, which links like any other, and a very long text counts whole. Repeated rows get equal results.
+    A null id names a group only if the group has no other. No documents give no rows. `max_bucket` bounds a task,
+    never the result.
     """
     marked = materialize(fingerprints(documents, shingle_words))
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

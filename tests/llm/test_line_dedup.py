@@ -1,9 +1,10 @@
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
 from perdure.llm.line_dedup import drop_repeated_lines
-from tests.llm.corpora import bag, corpus
+from tests.llm.corpora import bag, corpus, fold
 
 pytestmark = pytest.mark.independent
 
@@ -38,6 +39,20 @@ def test_shared_lines_stay_only_in_their_first_document(spark):
     )
 
 
+def test_random_texts_lose_the_lines_that_plain_counting_finds(spark):
+    draw, parts = random.Random(2), ["word ", "Word ", "éé", "ÉÉ", "😀😀😀", " ", "\t", "\r", "\xa0", "\n", "\n"]
+    texts = ["".join(draw.choices(parts, [6, 6, *[1] * 9], k=draw.randrange(60))) for _ in range(300)]
+    keyed = [[(line, fold(line.strip(" \t\r"))) for line in text.split("\n")] for text in texts]
+    holders = defaultdict(list)
+    for n, lines in enumerate(keyed):
+        for _, key in lines:
+            holders[key].append(n)
+    kept = [[line for line, key in lines if len(key) < 10 or holders[key][0] == n] for n, lines in enumerate(keyed)]
+    expected = Counter((n, "\n".join(own), len(keyed[n]) - len(own)) for n, own in enumerate(kept))
+    assert bag(drop_repeated_lines(corpus(spark, enumerate(texts))), "doc_id", "text", "n_dropped") == expected
+    assert sum(dropped for _, _, dropped in expected) > 50
+
+
 def test_the_thresholds_can_be_moved(spark):
     cleaned = drop_repeated_lines(corpus(spark, ROWS), min_length=1, min_documents=3)
     assert bag(cleaned.where("n_dropped > 0"), "doc_id") == Counter([(2,), (3,), (None,)])

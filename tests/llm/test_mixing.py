@@ -59,6 +59,22 @@ def test_every_stretch_of_the_schedule_is_balanced_whatever_the_order_of_the_row
         assert all(abs(so_far[s] - so_far.total() * blocks[s] / len(filled)) < 5 for s in blocks)
 
 
+def test_slots_go_to_the_sources_that_their_van_der_corput_points_fall_in(spark):
+    _, targets = reshared_targets(ROWS)
+    ordered = sorted(targets, key=lambda source: (source is None, source))
+    grid = [source for source in ordered for _ in range(math.ceil(round(targets[source]) / 20))]
+    bits, expected, blocks = (len(grid) - 1).bit_length(), set(), Counter()
+    for slot in range(2**bits):
+        if (point := int(f"{slot:0{bits}b}"[::-1], 2)) < len(grid):
+            expected.add((slot, grid[point], blocks[grid[point]]))
+            blocks[grid[point]] += 1
+    mix = mix_sources(corpus(spark, ROWS), (1, 2, 3), block_words=20)
+    pieces = mix.schedule.orderBy("slot", ascending=False).collect()
+    assert {(piece.slot, piece.source, piece.block) for piece in pieces} == expected
+    first_slots = dict.fromkeys(range(len(ROWS))) | {piece.row_key.doc_id: piece.slot for piece in pieces}
+    assert dict(mix.taken().select("doc_id", "first_slot").collect()) == first_slots
+
+
 def test_named_weights_repeat_and_leave_out_whole_documents(spark):
     rows = [(n, "five words in a text", "en", source) for n, source in enumerate(["a"] * 8 + ["b", "b", None, None])]
     documents = corpus(spark, rows)
