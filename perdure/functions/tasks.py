@@ -75,8 +75,8 @@ class PythonTask:
     def __call__(self, *arguments: Column | TaskLog, where: Column | bool = True) -> Column:
         function, result_type = self.function, outcome_type(self.returns)
         is_log = [isinstance(argument, TaskLog) for argument in arguments]
-        arrow_type = to_arrow_type(result_type.add("lines", "string") if any(is_log) else result_type)
-        value_type = arrow_type.field("value").type
+        result_type = result_type.add("lines", "string") if any(is_log) else result_type
+        value_type = to_arrow_type(result_type).field("value").type
 
         def call(values: tuple) -> dict[str, Any]:
             if not any(is_log):
@@ -85,13 +85,18 @@ class PythonTask:
             result = call_safely(function, tuple(log if flag else v for flag, v in zip(is_log, values)), value_type)
             return {**result, "lines": json.dumps([(severity, str(message)) for severity, message in log.lines])}
 
+        columns = (F.lit(0) if flag else argument for flag, argument in zip(is_log, arguments))
+        return self._apply(call, result_type, F.lit(where), *columns)
+
+    def _apply(self, call: Callable[[tuple], dict], result_type: DataType, where: Column, *arguments: Column) -> Column:
+        arrow_type = to_arrow_type(result_type)
+
         def call_batch(*columns: pa.Array) -> pa.Array:
             rows = zip(*(column.to_pylist() for column in columns))
             return pa.array([call(row[1:]) if row[0] else None for row in rows], arrow_type)
 
-        columns = (F.lit(0) if flag else argument for flag, argument in zip(is_log, arguments))
         # The optimizer may copy or move a deterministic call, and this one can have side effects.
-        return F.arrow_udf(call_batch, result_type).asNondeterministic()(F.lit(where), *columns)
+        return F.arrow_udf(call_batch, result_type).asNondeterministic()(where, *arguments)
 
 
 def python_task(returns: str) -> Callable[[Callable[..., Any]], PythonTask]:

@@ -1,12 +1,13 @@
 """Maps and parallel calls within handlers: limits, early stops, and results too large to store."""
 
+import heapq
 import time
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from perdure.functions.backoff import NO_RETRY
+from perdure.functions.backoff import DEFAULT_RETRY, NO_RETRY, Fixed
 from perdure.functions.completion import PRESETS, CompletionRule
 from perdure.functions.tasks import outcome, python_task
 from perdure.plans.runner import HandlerRunner
@@ -107,18 +108,80 @@ def test_a_table_of_items_stays_rows_from_launch_to_result(spark, tmp_path):
     assert max(values(runner.journal.read(), "nvl(length(payload), 0)")) < 1_000
 
 
-def test_a_thousand_python_items_under_a_limit_take_one_pass_and_keep_to_it(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("retry", "rule"), [(NO_RETRY, "all_completed"), (DEFAULT_RETRY, "all_completed"), (NO_RETRY, "all_successful")]
+)
+def test_a_thousand_python_items_under_a_limit_take_one_pass_and_keep_to_it(spark, tmp_path, retry, rule):
     @python_task("array<bigint>")
     def timed(_item):
         return [time.monotonic_ns(), time.sleep(0.001) or time.monotonic_ns()]
 
     def handler(ctx):
         def body(scope, item, _idx):
-            return scope.step("call", timed, item, retry=NO_RETRY)
+            return scope.step("call", timed, item, retry=retry)
 
-        return {"n": F.col("n"), "calls": ctx.map("calls", F.expr("sequence(1, 1000)"), body, max_concurrency=2).rows}
+        calls = ctx.map("calls", F.expr("sequence(1, 1000)"), body, rule=PRESETS[rule], max_concurrency=2)
+        return {"n": F.col("n"), "calls": calls.rows}
 
     runner = HandlerRunner(spark, handler, str(tmp_path))
     assert values(runner.run(executions(1), at(0)), "status") == ["SUCCEEDED"] and runner.runs.commit_count == 1
     changes = sorted(change for times in values(runner.table("calls"), "value") for change in zip(times, (1, -1)))
     assert len(changes) == 2_000 and max(accumulate(step for _, step in changes)) <= 2
+
+
+def plain_map(faults, slots, needed, tolerated):
+    """Each launched item's second, and the decision, if an item has two attempts that lie five seconds apart."""
+    launches, in_flight, succeeded, failed, now = [], [], 0, 0, 0
+    while succeeded < needed and failed <= tolerated and succeeded + failed < len(faults):
+        while len(in_flight) < slots and (idx := len(launches)) < len(faults):
+            launches.append(now)
+            heapq.heappush(in_flight, (now + 5 * bool(faults[idx]), idx))
+        now, idx = heapq.heappop(in_flight)
+        succeeded, failed = succeeded + (faults[idx] < 2), failed + (faults[idx] >= 2)
+    return launches, (at(now), succeeded, failed, len(in_flight))
+
+
+def test_queued_python_items_launch_and_stop_as_if_one_by_one(spark, tmp_path):
+    # Per execution: how often the items that fail do so, the slots, the successes needed and the failures tolerated.
+    cases = [({3: 1, 5: 1}, 2, 40, 0), ({9: 2}, 3, 40, 0), ({20: 2}, 1, 40, 0), ({0: 1}, 4, 12, 0), ({}, 5, 7, 0)]
+    faults = [[failing.get(idx, 0) for idx in range(40)] for failing, *_ in cases]
+    note, calls = call_counter(tmp_path / "calls")
+
+    @python_task("int")
+    def flaky(n, idx, failures, attempt):
+        note((n, idx, attempt))
+        return 1 // (attempt > failures)
+
+    def handler(ctx):
+        def body(scope, failures, idx, n):
+            twice = Fixed(max_attempts=2, delay_seconds=5)
+            return scope.step("call", flaky, n, idx, failures, scope.attempt, retry=twice)
+
+        listed = (faults, *(list(values) for values in list(zip(*cases))[1:]))
+        own, slots, needed, tolerated = (F.lit(values)[F.col("n")] for values in listed)
+        rule = CompletionRule(min_successful=needed, tolerated_failures=tolerated)
+        return {"decision": ctx.map("calls", own, body, F.col("n"), rule=rule, max_concurrency=slots).decision}
+
+    runner = HandlerRunner(spark, handler, str(tmp_path / "run"))
+    decided = runner.run(executions(*range(len(cases))), at(99)).select("execution_id", "output.decision.*")
+    expected = [plain_map(own, *limits) for own, (_, *limits) in zip(faults, cases)]
+    columns = ("execution_id", "decided_at", "succeeded", "failed", "abandoned")
+    assert values(decided, *columns) == [(n, *decision) for n, (_, decision) in enumerate(expected)]
+    starts = runner.journal.read().where("sub_type = 'MapIteration' AND op_action = 'START'")
+    launches = [(n, idx, at(second)) for n, (seconds, _) in enumerate(expected) for idx, second in enumerate(seconds)]
+    assert sorted(values(starts, "execution_id", "int(substring_index(op_name, '-', -1))", "ts")) == launches
+    assert [call for call in calls() if call.endswith(" 1)")] == sorted(str((n, idx, 1)) for n, idx, _ in launches)
+    assert runner.runs.commit_count <= 4
+
+
+def test_items_with_several_retried_python_steps_fill_all_free_slots_in_each_pass(spark, tmp_path):
+    double = python_task("int")(lambda item: 2 * item)
+
+    def handler(ctx):
+        def body(scope, item, _idx):
+            return scope.step("again", double, scope.step("double", double, item))
+
+        return {"sum": ctx.map("calls", F.expr("sequence(1, 8)"), body, max_concurrency=4).aggregate(F.sum("value"))}
+
+    runner = HandlerRunner(spark, handler, str(tmp_path), attempts_per_pass=1)
+    assert values(runner.run(executions(1), at(0)), "output.sum") == [144] and runner.runs.commit_count == 2
