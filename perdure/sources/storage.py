@@ -157,13 +157,15 @@ def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
     """Store rows by the hash of `key`, so that no join or grouping on it in the block has to shuffle them."""
     spark, name = rows.sparkSession, f"perdure_{uuid.uuid4().hex}"
     buckets = min(int(spark.conf.get(setting)) for setting in _BUCKET_LIMITS)
-    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=scratch_path(spark))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=scratch_path(spark), compression="zstd")
     try:
         yield spark.table(name)
     finally:
         spark.sql(f"DROP TABLE {name}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of any executor."""
-    return write_table(rows, scratch_path(rows.sparkSession))[0]
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
