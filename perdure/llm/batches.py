@@ -83,26 +83,36 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def sort_order(keys: np.ndarray) -> np.ndarray:
-    """The stable order of some integers that are not negative.
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Integers that are not negative in ascending order, and where each came from. Equal ones keep their order.
 
     NumPy sorts values several times faster than indexes. So the indexes ride in the low bits of the keys, and a second
-    sort, of nearly sorted keys, settles what those bits would have decided.
+    sort, of nearly sorted keys, settles whatever those bits would have decided.
     """
     low, spare = len(keys).bit_length(), 64 - int(keys.max(initial=1)).bit_length()
-    tagged = keys.astype(np.uint64) << spare >> low << low | np.arange(len(keys), dtype=np.uint64)
+    tagged = keys.astype(np.uint64)
+    tagged >>= max(low - spare, 0)
+    tagged <<= low
+    tagged |= np.arange(len(keys), dtype=np.uint32)
     tagged.sort()
     order = tagged.view(np.int64) & (1 << low) - 1
-    return order[np.argsort(keys[order], kind="stable")]
+    ordered = np.right_shift(tagged, low, out=tagged) if spare >= low else keys[order]
+    if np.any(ordered[1:] < ordered[:-1]):
+        mended = np.argsort(ordered, kind="stable")
+        return ordered[mended], order[mended]
+    return ordered, order
 
 
 def distinct_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct key first stands, in the order of the keys, and each key's place among those."""
-    order, is_new = sort_order(keys), np.ones(len(keys), bool)
-    ordered, places = keys[order], np.empty(len(keys), np.int32)
+    if (size := int(keys.max(initial=0)) + 1) <= 2 * len(keys):
+        firsts = np.full(size, -1, np.int32)
+        firsts[keys[::-1]] = np.arange(len(keys) - 1, -1, -1, dtype=np.int32)
+        return firsts[firsts >= 0], (np.cumsum(firsts >= 0, dtype=np.int32) - 1)[keys]
+    (ordered, order), is_new, places = sort_keys(keys), np.ones(len(keys), bool), np.empty(len(keys), np.int32)
     np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
     places[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return order[is_new], places
+    return order.compress(is_new), places
 
 
 def pack_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,11 +133,14 @@ def pack_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def unpack_numbers(data: np.ndarray) -> np.ndarray:
     """The inverse of `pack_numbers`."""
     places = np.flatnonzero(data < 128)
-    numbers, longer = data[places].astype(np.int64), np.flatnonzero(data[places - 1] > 127)
+    last, before = data.take(places), np.roll(data, 1).take(places)
+    goes_on = before >> 7
+    numbers = (last.astype(np.uint16) << 7 * goes_on | before & 127 * goes_on).astype(np.int64)
+    longer, back = np.flatnonzero(before & np.roll(data, 2).take(places) > 127), 2
     while len(longer):
-        places[longer] -= 1
-        numbers[longer] = numbers[longer] << 7 | data[places[longer]] & 127
-        longer = longer[data[places[longer] - 1] > 127]
+        numbers[longer] = numbers[longer] << 7 | data[places[longer] - back] & 127
+        back += 1
+        longer = longer[data[places[longer] - back] > 127]
     return numbers
 
 

@@ -12,9 +12,10 @@ Every text is scored by what the model would be without it, since a model finds
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +23,46 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perdure.llm.batches import distinct_of, offsets_of, run_sums, spread, unpack_numbers
-from perdure.llm.tallies import PACKETS, add_up, packets_of, totals_of
+from perdure.llm.batches import distinct_of, offsets_of, pack_numbers, run_sums, scramble, spread, unpack_numbers
+from perdure.llm.tallies import PACKETS, Share, add_up, totals_of
 from perdure.sources.storage import materialize
 
+ENCODED = ("codes", "language_codes", "languages")
+
 _MOMENTS = "struct<mean: double, variance: double>"
-# Stands `order` times before a text, and once at its end.
-_BOUNDARY = np.uint64(0xD1342543DE82EF95)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The discounts for counts of 1, 2 and more, where the counts of counts are too few to estimate them.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
+# Discounts that are rounded to one part in this many add up exactly, so a sum does not depend on its order.
+_SUM_SCALE = 2.0**28
+# Texts are scored about this many symbols at a time, which stay in the processor's cache.
+_SCORED_AT_ONCE = 1 << 15
+
+# An n-gram's row of totals begins with its own count and the sum of the counts of the n-grams that it is the context
+# of. Then come, for each greater length, how many n-grams that begin with it have a count of 1, 2, 3, 4 and more.
+_COUNT, _FOLLOWING, _HISTOGRAMS, _BINS = 0, 1, 2, 5
 
-# An n-gram's row of totals: its own count, and as a context the sum of the counts that follow it and how many of them
-# are 1, 2 and more. The empty n-gram also has, for each length, how many n-grams have the counts 1 to 4.
-_COUNT, _FOLLOWING, _FOLLOWERS, _COUNTS_OF_COUNTS = 0, 1, slice(2, 5), slice(5, None)
+
+def encode_texts(
+    codes: np.ndarray, lengths: np.ndarray, languages: np.ndarray, order: int, **alphabets: np.ndarray
+) -> dict[str, bytes]:
+    """Texts that lie end to end in `codes`, as the columns of a chunk, for models of up to `order`.
+
+    Each of `alphabets` has a symbol's hash for every code, and gives a column of its name that can serve as `symbols`.
+    The others are those of `ENCODED`. A text is framed by a boundary symbol, and no two languages share a symbol.
+    """
+    known, of_texts = np.unique(languages.view(np.uint64), return_inverse=True)
+    framed = np.repeat(of_texts, lengths + order)
+    framed[spread(offsets_of(lengths + order)[:-1] + order - 1, lengths)] += (codes + 1) * np.int64(len(known))
+    firsts, entries = distinct_of(framed)
+    # The commonest symbols get the shortest codes.
+    by_count = np.argsort(-np.bincount(entries), kind="stable")
+    symbols, own = np.divmod(framed[firsts[by_count]], len(known))
+    packed = {"codes": np.argsort(by_count).astype(np.int32)[entries], "language_codes": own}
+    columns = {name: pack_numbers(numbers)[0] for name, numbers in packed.items()} | {"languages": known}
+    for name, hashes in alphabets.items():
+        columns[name] = scramble(np.insert(hashes.view(np.uint64), 0, 0)[symbols] ^ known[own])
+    return {name: values.tobytes() for name, values in columns.items()}
 
 
 def left_out_surprisals(
@@ -43,156 +70,215 @@ def left_out_surprisals(
 ) -> DataFrame:
     """Count a model of some texts, and score every text under the counts of all the others.
 
-    A row of `chunks` has its number `chunk`, the hashes of its `symbols` as bytes, and its texts end to end as the
-    packed `codes` of those. Per text it has `lengths`, the hashes of `languages`, and `is_left_out`. `counted` has the
-    `places` of the texts of a `chunk` that enter the model. From the model that scores it, a text that `is_left_out`
-    takes its n-grams as far as they are in it, so a copy also takes out its counted twin. Only the discounts and the
-    number of symbols stay those of the whole model.
+    A row of `chunks` has its number `chunk`, the columns of `encode_texts`, and per text `lengths` and `is_left_out`.
+    `counted` has the `places` of the texts of a `chunk` that enter the model. From the model that scores it, a text
+    that `is_left_out` takes its n-grams as far as they are in it, so a copy also takes out its counted twin. Only the
+    discounts and the number of symbols stay those of the whole model.
 
-    The counting is spread over `buckets`, which the longest n-grams visit in as many `passes` as the shuffle space
-    demands. No result depends on either, or on how the texts fall into chunks.
+    The counting is spread over `buckets`. The longest n-grams visit them in `passes`, and each shorter length in half
+    as many. No result depends on either, or on how the texts fall into chunks.
 
     Returns each text's `chunk` and `place`, and the mean and variance of the negative natural log-probabilities of its
     symbols and its end, under the `whole` model and under the one that it has `backed_off` to.
     """
-    by_chunk = chunks.select("chunk", "symbols", "codes", "lengths", "languages", "is_left_out").groupBy("chunk")
-    shards = counted.selectExpr("chunk", "places", "int(NULL) AS length")
+    by_chunk = chunks.select("chunk", "symbols", *ENCODED, "lengths", "is_left_out").groupBy("chunk")
+    shards = [counted.selectExpr("chunk", "places", "int(NULL) AS length")]
+
+    def per_chunk(known: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(function, schema)
+
     for length in range(order, -1, -1):
-        stride = math.ceil(buckets / passes) if length == order else buckets
-        known, answers = by_chunk.cogroup(shards.groupBy("chunk")), []
-        for first in range(0, buckets, stride):
-            packets = known.applyInArrow(partial(_send, order, length, buckets, range(first, first + stride)), PACKETS)
-            answers.append(materialize(add_up(packets)).withColumn("length", F.lit(length)))
-        shards = shards.unionByName(reduce(DataFrame.union, answers), allowMissingColumns=True)
+        known, shares = shards[-1], Share.all_of(buckets, max(passes >> order - length, 1))
+        if length < order and len(shares) > 1:
+            known = materialize(per_chunk(known, partial(_report, length), "chunk long, length int, report binary"))
+        sent = (per_chunk(known, partial(_send, order, length, share), PACKETS) for share in shares)
+        answers = [materialize(add_up(packets), "zstd") for packets in sent]
+        shards.append(reduce(DataFrame.union, answers).withColumn("length", F.lit(length)))
     scores = f"chunk long, place int, whole {_MOMENTS}, backed_off {_MOMENTS}"
-    return by_chunk.cogroup(shards.groupBy("chunk")).applyInArrow(partial(_score, order), scores)
+    return per_chunk(reduce(DataFrame.union, shards[1:]), partial(_score, order), scores)
 
 
-def _send(order: int, length: int, buckets: int, wanted: range, chunk: pa.Table, known: pa.Table) -> pa.Table:
-    shard = _Shard(chunk, known, order)
-    return packets_of(shard.chunk, shard.levels[length].hashes, shard.own_counts(length), buckets, wanted)
+def _report(length: int, chunk: pa.Table, known: pa.Table) -> pa.Table:
+    """A chunk's report as a row, so that it is made once for all passes."""
+    report, _ = pack_numbers(_Shard(chunk, known).report(length).ravel())
+    return pa.table({"chunk": chunk["chunk"], "length": pa.nulls(1, pa.int32()), "report": [report.tobytes()]})
 
 
-def _score(order: int, chunk: pa.Table, known: pa.Table) -> pa.Table:
-    shard = _Shard(chunk, known, order)
-    sizes, (backed_off, whole) = shard.sizes, shard.probabilities()
+def _send(order: int, length: int, share: Share, chunk: pa.Table, known: pa.Table) -> pa.Table:
+    """The packets with what a chunk adds to the totals of its n-grams of one length."""
+    shard = _Shard(chunk, known)
+    if length == order:
+        return share.packets(shard.chunk, *shard.occurrences(order, share))
+    hashes = shard.level(length).hashes
+    report = unpack_numbers(_bytes_of(known["report"])) if "report" in known.column_names else shard.report(length)
+    wanted = np.flatnonzero(share.holds(hashes))
+    wanted = wanted[distinct_of(hashes[wanted])[0]]
+    return share.packets(shard.chunk, hashes[wanted], report.reshape(-1, len(hashes)).take(wanted, axis=1).T)
 
-    def moments(probabilities: np.ndarray) -> pa.Array:
-        surprisals = -np.log(probabilities)
-        mean, square = (run_sums(values, offsets_of(sizes)) / sizes for values in (surprisals, surprisals**2))
-        return pa.StructArray.from_arrays([mean, np.maximum(square - mean**2, 0)], ["mean", "variance"])
 
-    places = {"chunk": np.full(len(sizes), shard.chunk), "place": np.arange(len(sizes), dtype=np.int32)}
-    return pa.table({**places, "whole": moments(whole), "backed_off": moments(backed_off)})
+def _bytes_of(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(column[0].as_buffer(), np.uint8)
 
 
-@dataclass
+def _score(order: int, chunk: pa.Table, known: pa.Table) -> pa.Table:
+    shard = _Shard(chunk, known)
+    estimates = [_Estimates(shard, length) for length in range(1, order + 1)]
+    grams, offsets, moments = shard.grams.compress(shard.is_predicted), offsets_of(shard.sizes), []
+    _, firsts = np.unique(offsets[:-1] // _SCORED_AT_ONCE, return_index=True)
+    for first, end in pairwise([*firsts, len(shard.sizes)]):
+        sizes, own = shard.sizes[first:end], grams[offsets[first] : offsets[end]]
+        texts = np.repeat(np.arange(len(sizes)), sizes)
+        surprisals = -np.log(_probabilities(estimates, texts, own, shard.is_left_out[first + texts]))
+        moments.append([run_sums(values, offsets_of(sizes)) / sizes for values in (*surprisals, *surprisals**2)])
+    means, squares = np.split(np.hstack(moments), 2)
+    backed_off, whole = (
+        pa.StructArray.from_arrays(pair, ["mean", "variance"]) for pair in zip(means, np.maximum(squares - means**2, 0))
+    )
+    places = {"chunk": np.full(len(whole), shard.chunk), "place": np.arange(len(whole), dtype=np.int32)}
+    return pa.table({**places, "whole": whole, "backed_off": backed_off})
+
+
+@dataclass(frozen=True)
 class _Level:
-    """A chunk's distinct n-grams of one length, by sorted hash.
+    """A chunk's distinct n-grams of one length, in the order of their contexts, and the `answers` to their packets.
 
     `suffixes` and `contexts` are their places, without the first and the last symbol, one level down, and `languages`
-    is that of their empty n-gram. `totals` and `is_owned` are there once this length has been counted.
+    is that of their empty n-gram.
     """
 
     hashes: np.ndarray
-    suffixes: np.ndarray | None = None
-    contexts: np.ndarray | None = None
-    languages: np.ndarray | None = None
-    totals: np.ndarray | None = None
-    is_owned: np.ndarray | None = None
+    suffixes: np.ndarray
+    contexts: np.ndarray
+    languages: np.ndarray
+    answers: pa.Table
+
+    @cached_property
+    def counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's row of totals, and whether this chunk owns it."""
+        firsts, places = distinct_of(self.hashes)
+        return tuple(values.take(places, axis=0) for values in totals_of(self.answers, len(firsts)))
 
 
 class _Shard:
-    """One chunk's texts, and as much of its part of the model as is `known` so far."""
-
-    def __init__(self, chunk: pa.Table, known: pa.Table, order: int):
-        symbols, codes = (np.frombuffer(chunk[name][0].as_buffer(), np.uint8) for name in ("symbols", "codes"))
-        lengths, languages = (chunk[name][0].values.to_numpy() for name in ("lengths", "languages"))
-        self.chunk, self.sizes = chunk["chunk"][0].as_py(), lengths + 1
-        self._is_left_out = chunk["is_left_out"][0].values.to_numpy(zero_copy_only=False)
-        self._is_counted = np.isin(np.arange(len(lengths)), pc.list_flatten(known["places"]).to_numpy())
-
-        firsts = offsets_of(order + self.sizes)[:-1] + order
-        languages = np.repeat(languages.view(np.uint64), order + self.sizes)
-        padded = np.full(len(languages), _BOUNDARY)
-        padded[spread(firsts, lengths)] = symbols.view(np.uint64)[unpack_numbers(codes)]
-        self.levels, self._grams = _levels(padded, languages, spread(firsts, self.sizes), order)
-        for length, level in enumerate(self.levels):
-            if len(answers := known.filter(pc.equal(known["length"], length))):
-                level.totals, level.is_owned = totals_of(answers, len(level.hashes))
-
-    def own_counts(self, length: int) -> np.ndarray:
-        """What this chunk adds to the totals of its n-grams of one length. All longer ones must have been counted."""
-        size = len(self.levels[length].hashes)
-        if length == len(self.levels) - 1:
-            return np.bincount(self._grams[np.repeat(self._is_counted, self.sizes)], minlength=size)[:, None]
-        longer = self.levels[length + 1]
-        owned = longer.totals[:, _COUNT] * longer.is_owned
-        columns = [
-            np.bincount(longer.suffixes, owned > 0, size),
-            np.bincount(longer.contexts, owned, size),
-            _histograms(longer.contexts, owned, size, 3),
-        ]
-        for level in [] if length else self.levels[1:]:
-            columns.append(_histograms(level.languages, level.totals[:, _COUNT] * level.is_owned, size, 5)[:, :4])
-        return np.column_stack(columns).astype(np.int64)
-
-    def probabilities(self) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each text's symbols and of its end: backed off, and under the whole model."""
-        texts = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        return self._probabilities(len(self.levels) - 1, texts, self._grams, self._is_left_out[texts])
-
-    def _probabilities(
-        self, length: int, texts: np.ndarray, grams: np.ndarray, is_own: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """As `probabilities`, for n-grams of one length in texts. Each that `is_own` lowers its count for its text."""
-        level, below = self.levels[length], self.levels[length - 1]
-        firsts, cells = distinct_of(texts * len(level.hashes) + grams)
-        texts, grams = texts[firsts], grams[firsts]
-        counts = level.totals[grams, _COUNT]
-        left = np.maximum(counts - np.bincount(cells[is_own], minlength=len(counts)), 0)
-        if length > 1:
-            # An n-gram that goes with the text is one continuation less of its suffix.
-            _, shorter = self._probabilities(length - 1, texts, level.suffixes[grams], (counts > 0) & (left == 0))
-        else:
-            shorter = 1 / (below.totals[:, _FOLLOWERS].sum(axis=1) + 1)[level.suffixes[grams]]
-
-        discounts, contexts, languages = self._discounts(length), level.contexts[grams], level.languages[grams]
-        before, after = (discounts[languages, np.minimum(each, 3)] for each in (counts, left))
-        _, siblings = distinct_of(texts * len(below.hashes) + contexts)
-        following = below.totals[contexts, _FOLLOWING] - np.bincount(siblings, counts - left)[siblings]
-        freed = (below.totals[:, _FOLLOWERS] * discounts[below.languages, 1:]).sum(axis=1)[contexts]
-        freed -= np.bincount(siblings, before - after)[siblings]
-        whole = np.divide(left - after + freed * shorter, following, out=shorter.copy(), where=following > 0)
-        return shorter[cells], whole[cells]
-
-    def _discounts(self, length: int) -> np.ndarray:
-        """Per language, what is taken off the counts 0, 1, 2 and more of the n-grams of one length."""
-        seen, times = self.levels[0].totals[:, _COUNTS_OF_COUNTS][:, 4 * length - 4 : 4 * length], np.arange(1, 4)
+    """One chunk's texts, with what is `known` of their part of the model. `grams` are the longest made so far."""
+
+    def __init__(self, chunk: pa.Table, known: pa.Table):
+        self.chunk, self.sizes = chunk["chunk"][0].as_py(), chunk["lengths"][0].values.to_numpy() + 1
+        self.is_left_out = chunk["is_left_out"][0].values.to_numpy(zero_copy_only=False)
+        self._codes, self._known = _bytes_of(chunk["codes"]), known
+        self._alphabet, languages = (_bytes_of(chunk[name]).view(np.uint64) for name in ("symbols", "languages"))
+        self._language_codes, self._levels = _bytes_of(chunk["language_codes"]), list[_Level]()
+        self._add_level(languages, *[np.arange(len(languages))] * 3)
+
+    @cached_property
+    def grams(self) -> np.ndarray:
+        return self._symbols
+
+    @property
+    def is_predicted(self) -> np.ndarray:
+        return self._spread(np.ones(len(self.sizes), bool))
+
+    def level(self, length: int) -> _Level:
+        if length and len(self._levels) == 1:
+            (firsts, _), languages = self._unigrams, unpack_numbers(self._language_codes).astype(np.int32)
+            self._add_level(self._alphabet[firsts], *[languages[firsts]] * 3)
+        while len(self._levels) <= length:
+            unigrams, below, suffixes = self._levels[1], self._levels[-1], self.grams
+            firsts, self.grams = distinct_of(np.roll(suffixes, 1) * np.int64(len(unigrams.hashes)) + self._symbols)
+            contexts, last = suffixes.take(firsts - 1), self._symbols.take(firsts)
+            hashes = below.hashes.take(contexts) * _MULTIPLIER + unigrams.hashes.take(last)
+            self._add_level(hashes, suffixes.take(firsts), contexts, below.languages.take(contexts))
+        return self._levels[length]
+
+    def occurrences(self, order: int, share: Share) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the longest n-grams in a share, and how often the counted texts hold each."""
+        hashes = last = self._alphabet.take(unpack_numbers(self._codes))
+        for _ in range(order - 1):
+            hashes = np.roll(hashes, 1)
+            hashes *= _MULTIPLIER
+            hashes += last
+        is_counted = np.isin(np.arange(len(self.sizes)), pc.list_flatten(self._known["places"]).to_numpy())
+        is_held = share.holds(hashes)
+        keys, counts = np.unique(hashes.compress(is_held), return_counts=True)
+        extra, surplus = np.unique(hashes.compress(is_held & ~self._spread(is_counted)), return_counts=True)
+        counts[np.searchsorted(keys, extra)] -= surplus
+        return keys, counts[:, None]
+
+    def report(self, length: int) -> np.ndarray:
+        """What the n-grams that the chunk owns add to the totals of those one shorter, with a row for each column."""
+        size, longer = len(self.level(length).hashes), self.level(length + 1)
+        totals, is_owned = longer.counted
+        totals, suffixes, contexts = (each.compress(is_owned, 0) for each in (totals, longer.suffixes, longer.contexts))
+        counts = totals[:, _COUNT]
+        sums = (
+            np.bincount(suffixes, counts > 0, size),
+            np.bincount(contexts, counts, size),
+            np.bincount(np.minimum(counts, _BINS) * size + contexts, minlength=(_BINS + 1) * size)[size:],
+            *(np.bincount(contexts, column, size) for column in totals[:, _HISTOGRAMS:].T),
+        )
+        return np.concatenate(sums, dtype=np.int64, casting="unsafe").reshape(-1, size)
+
+    @cached_property
+    def _unigrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first code of each distinct symbol, and each code's symbol. The commonest still come first."""
+        firsts, places = distinct_of(self._alphabet)
+        return distinct_of(firsts[places])
+
+    @cached_property
+    def _symbols(self) -> np.ndarray:
+        return self._unigrams[1].take(unpack_numbers(self._codes))
+
+    def _add_level(self, *arrays: np.ndarray) -> None:
+        self._levels.append(_Level(*arrays, self._known.filter(pc.equal(self._known["length"], len(self._levels)))))
+
+    def _spread(self, of_texts: np.ndarray) -> np.ndarray:
+        """A flag of each text for each of its symbols and its end, and false for the boundaries before it."""
+        before = np.full(len(self.sizes), (np.count_nonzero(self._codes < 128) - self.sizes.sum()) // len(self.sizes))
+        flags = np.column_stack([np.zeros_like(of_texts), of_texts])
+        return np.repeat(flags.ravel(), np.column_stack([before, self.sizes]).ravel())
+
+
+class _Estimates:
+    """What the whole model knows of a chunk's n-grams of one length and of their contexts."""
+
+    def __init__(self, shard: _Shard, length: int):
+        self.level, below = shard.level(length), shard.level(length - 1)
+        self.counts, self.following = self.level.counted[0][:, _COUNT].copy(), below.counted[0][:, _FOLLOWING].copy()
+        seen, times = shard.level(0).counted[0][:, _HISTOGRAMS + _BINS * (length - 1) :][:, :4], np.arange(1, 4)
         with np.errstate(divide="ignore", invalid="ignore"):
             scale = seen[:, :1] / (seen[:, :1] + 2 * seen[:, 1:2])
             estimates = times - (times + 1) * scale * seen[:, 1:] / seen[:, :-1]
-        return np.insert(np.where((estimates > 0) & (estimates < times), estimates, _PLAIN_DISCOUNTS), 0, 0, axis=1)
-
-
-def _levels(
-    symbols: np.ndarray, languages: np.ndarray, ends: np.ndarray, order: int
-) -> tuple[list[_Level], np.ndarray]:
-    """The levels of the n-grams that end at `ends`, from the empty ones up, and each one's place in the last."""
-    hashes = languages[ends]
-    for back in range(order):
-        hashes *= _MULTIPLIER
-        hashes += symbols[ends - back]
-    firsts, places = distinct_of(hashes)
-    if not order:
-        return [_Level(hashes[firsts], languages=np.arange(len(firsts), dtype=np.int32))], places
-    hashes, ends = hashes[firsts], ends[firsts]
-    levels, shorter = _levels(symbols, languages, np.concatenate([ends, ends - 1]), order - 1)
-    suffixes, contexts = np.split(shorter, 2)
-    return [*levels, _Level(hashes, suffixes, contexts, levels[-1].languages[suffixes])], places
-
-
-def _histograms(groups: np.ndarray, counts: np.ndarray, size: int, most: int) -> np.ndarray:
-    """For each of `size` groups, how many of its counts are 1, 2 and so on, up to `most` or more."""
-    cells = groups.astype(np.int64) * (most + 1) + np.minimum(counts, most)
-    return np.bincount(cells, minlength=size * (most + 1)).reshape(size, -1)[:, 1:]
+        estimates = np.rint(estimates * _SUM_SCALE) / _SUM_SCALE
+        estimates = np.where((estimates > 0) & (estimates < times), estimates, _PLAIN_DISCOUNTS)
+        # Per language, what is taken off the counts 0, 1, 2 and more.
+        self.discounts = np.insert(estimates, 0, 0, axis=1).ravel()
+        followers = below.counted[0][:, _HISTOGRAMS:][:, :_BINS]
+        self.kinds = followers.sum(axis=1)
+        self.freed = (followers * estimates[:, np.minimum(range(_BINS), 2)][below.languages]).sum(axis=1)
+
+
+def _probabilities(
+    estimates: list[_Estimates], texts: np.ndarray, grams: np.ndarray, is_own: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For n-grams of the last length in ascending texts, their last symbol's probability backed off, and in whole.
+
+    Each one that `is_own` lowers its count for its text.
+    """
+    *lower, known = estimates
+    firsts, cells = distinct_of(texts * len(known.counts) + grams)
+    texts, grams = texts[firsts], grams[firsts].astype(np.intp)
+    counts, contexts, languages = known.counts[grams], known.level.contexts[grams], 4 * known.level.languages[grams]
+    left = np.maximum(counts - np.bincount(cells.compress(is_own), minlength=len(counts)), 0)
+    if lower:
+        # An n-gram that goes with the text is one continuation less of its suffix.
+        _, shorter = _probabilities(lower, texts, known.level.suffixes[grams], (counts > 0) & (left == 0))
+    else:
+        shorter = (1 / (known.kinds + 1)).take(contexts)
+
+    starts = np.flatnonzero(np.diff(texts * len(known.freed) + contexts, prepend=-1))
+    before, after = (known.discounts[languages + np.minimum(each, 3)] for each in (counts, left))
+    following = known.following[contexts[starts]] - np.add.reduceat(counts - left, starts)
+    freed = np.where(following > 0, known.freed[contexts[starts]] - np.add.reduceat(before - after, starts), 1)
+    siblings = np.diff(starts, append=len(counts))
+    whole = (left - after + np.repeat(freed, siblings) * shorter) / np.repeat(np.maximum(following, 1), siblings)
+    return shorter.take(cells), whole.take(cells)

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from perdure.functions.validation import check_count
-from perdure.llm.batches import Words, nest, pack_numbers, raw_bytes, run_sums, scramble, slices, sort_order
+from perdure.llm.batches import Words, distinct_of, nest, offsets_of, raw_bytes, run_sums, scramble, slices, sort_keys
 from perdure.llm.counting import families
 from perdure.llm.documents import ROW_KEY, WORD, annotate, row_key, whole_text
-from perdure.llm.kneser_ney import left_out_surprisals
+from perdure.llm.kneser_ney import ENCODED, encode_texts, left_out_surprisals
 from perdure.operators.joins import lookup
 from perdure.sources.storage import bucketed, materialize, scratch_path, scratch_scope, shuffles_freed, write_table
 
@@ -27,9 +27,9 @@ _QUARTILE_RANGE_OF_NORMAL = 1.349
 _VIEWS = ("words", "backed_off", "shapes")
 _WIDTHS = ("spread", "word_variance")
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_repeat_words", "family")
-_SEQUENCES = """
-    words binary, shapes binary, codes binary, lengths array<long>, languages array<long>, is_left_out array<boolean>
-"""
+_SLICES_PER_CHUNK = 4
+_PACKED = ", ".join(f"{name} binary" for name in (*ENCODED, "words", "shapes"))
+_SEQUENCES = f"lengths array<long>, is_left_out array<boolean>, {_PACKED}"
 
 # What a shape tells apart: ranges of length, kinds of last character, a leading symbol, and four kinds of case.
 _LENGTH_LIMITS = (2, 4, 7, 12, 20)
@@ -72,9 +72,9 @@ class Layout:
     longest word n-grams are counted in `passes`, each for its share of the buckets, which bounds the shuffle space.
     """
 
-    chunk_bytes: int = 4 << 20
+    chunk_bytes: int = 16 << 20
     bucket_words: int = 1 << 21
-    passes: int = 3
+    passes: int = 4
 
 
 def assess_quality(
@@ -221,23 +221,30 @@ def _limits(view: str, deviations: float, min_ratio: float) -> tuple[Column, Col
 
 
 def _chunks(rules: QualityRules, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each slice of texts: its `rows` with their measures, and its words as the models read them."""
-    for batch in slices(batches, "text", size):
+    """One row for each `size` bytes of texts. Only a slice of them is held as text."""
+    parts, held = [], 0
+    for batch in slices(batches, "text", math.ceil(size / _SLICES_PER_CHUNK)):
         words, rows = Words.split(batch["text"]), batch.drop_columns(["text"])
         rows = pa.StructArray.from_arrays([*rows.columns, *_measure(words, rules)], [*rows.schema.names, *_MEASURES])
-        # The commonest words get the shortest codes.
-        by_count = np.argsort(-np.bincount(words.codes), kind="stable")
-        codes, _ = pack_numbers(sort_order(by_count)[words.codes])
-        packed = {"words": words.hashes[by_count], "shapes": shapes_of(words)[by_count]}
-        listed = {"lengths": words.counts, "languages": batch["language"], "is_left_out": batch["is_learned"]}
-        whole = np.array([0, len(batch)])
-        yield pa.record_batch(
-            {
-                "rows": nest(rows, whole),
-                **{name: [values.tobytes()] for name, values in {**packed, "codes": codes}.items()},
-                **{name: nest(values, whole) for name, values in listed.items()},
-            }
-        )
+        parts.append((pa.concat_arrays([rows]), words.codes, words.hashes, shapes_of(words)))
+        if (held := held + batch["text"].nbytes) >= size:
+            yield _chunk(rules, *zip(*parts))
+            parts, held = [], 0
+    if parts:
+        yield _chunk(rules, *zip(*parts))
+
+
+def _chunk(rules: QualityRules, rows: tuple, codes: tuple, hashes: tuple, shapes: tuple) -> pa.RecordBatch:
+    """Some slices as one: their `rows` with their measures, and their words as the models read them."""
+    rows, words = pa.concat_arrays(rows), np.concatenate(hashes).view(np.uint64)
+    firsts, places = distinct_of(words)
+    codes = np.concatenate([places[base:].take(own) for base, own in zip(offsets_of(list(map(len, hashes))), codes)])
+    lengths, languages = (rows.field(name).to_numpy() for name in ("n_words", "language"))
+    alphabets = {"words": words[firsts], "shapes": np.concatenate(shapes)[firsts]}
+    encoded = encode_texts(codes, lengths, languages, max(rules.word_order, rules.shape_order), **alphabets)
+    listed = {"rows": rows, "lengths": lengths, "is_left_out": rows.field("is_learned")}
+    columns = {name: nest(values, np.array([0, len(rows)])) for name, values in listed.items()}
+    return pa.record_batch(columns | {name: [values] for name, values in encoded.items()})
 
 
 def _measure(words: Words, rules: QualityRules) -> tuple[np.ndarray, ...]:
@@ -260,9 +267,9 @@ def _in_repeated_window(words: Words, width: int) -> np.ndarray:
         windows *= np.uint64(0x9E3779B97F4A7C15)
         windows += hashes[place : place + count]
     firsts = np.flatnonzero(owners[:count] == owners[width - 1 :])
-    firsts = firsts[sort_order(windows[firsts])]
-    twins = np.flatnonzero(np.diff(windows[firsts]) == 0)
-    repeated = firsts[np.concatenate([twins, twins + 1])]
+    ordered, order = sort_keys(windows[firsts])
+    twins = np.flatnonzero(ordered[1:] == ordered[:-1])
+    repeated = firsts[order[np.concatenate([twins, twins + 1])]]
     for place in range(width):
         covered[repeated + place] = True
     return covered

@@ -7,6 +7,9 @@ totals in the packet's own order. A chunk sends a key once, so a key that fills
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,21 +19,39 @@ from perdure.llm.batches import cut_bytes, distinct_of, pack_numbers, raw_bytes,
 PACKETS = "chunk long, bucket long, keys binary, counts binary"
 
 
-def packets_of(chunk: int, keys: np.ndarray, counts: np.ndarray, buckets: int, wanted: range) -> pa.Table:
-    """The packets of one chunk for the `wanted` ones among so many `buckets`."""
-    targets = ((keys >> 32) * buckets >> 32).astype(np.int64)
-    share = slice(*np.searchsorted(targets, [wanted.start, wanted.stop]))
-    firsts = np.flatnonzero(np.diff(targets[share], prepend=-1))
-    bounds = np.append(firsts, share.stop - share.start)
-    data, offsets = pack_numbers(counts[share].ravel())
-    return pa.table(
-        {
-            "chunk": np.full(len(firsts), chunk),
-            "bucket": targets[share][firsts],
-            "keys": cut_bytes(keys[share].view(np.uint8), bounds * keys.itemsize),
-            "counts": cut_bytes(data, offsets[bounds * counts.shape[1]]),
-        }
-    )
+@dataclass(frozen=True)
+class Share:
+    """The `wanted` ones among so many `buckets`. Counting share after share bounds the shuffle space."""
+
+    buckets: int
+    wanted: range
+
+    @classmethod
+    def all_of(cls, buckets: int, passes: int) -> list[Share]:
+        bounds = sorted({buckets * part // passes for part in range(passes + 1)})
+        return [cls(buckets, range(first, end)) for first, end in pairwise(bounds)]
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >= self.wanted.start * self._width) & (keys < self.wanted.stop * self._width)
+
+    def packets(self, chunk: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The packets of one chunk's sorted keys in this share."""
+        targets = (keys // 2 // (self._width // 2)).astype(np.int64)
+        bounds = np.flatnonzero(np.diff(targets, prepend=-1, append=-2))
+        data, offsets = pack_numbers(counts.ravel())
+        return pa.table(
+            {
+                "chunk": np.full(len(bounds) - 1, chunk),
+                "bucket": targets[bounds[:-1]],
+                "keys": cut_bytes(keys.view(np.uint8), bounds * keys.itemsize),
+                "counts": cut_bytes(data, offsets[bounds * counts.shape[1]]),
+            }
+        )
+
+    @property
+    def _width(self) -> int:
+        """The number of hashes in a bucket. It is even, since only its half is sure to fit in 64 bits."""
+        return 2 * -(-(1 << 63) // self.buckets)
 
 
 def add_up(packets: DataFrame) -> DataFrame:

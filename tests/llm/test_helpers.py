@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from perdure.llm.batches import WordCache, Words, distinct_of, pack_numbers, slices, sort_order, unpack_numbers
+from perdure.llm.batches import WordCache, Words, distinct_of, pack_numbers, slices, sort_keys, unpack_numbers
 from perdure.llm.counting import most_frequent, word_counts
 from perdure.llm.documents import annotate, row_key
 from perdure.sources.storage import materialize
@@ -27,12 +27,12 @@ def test_slices_hold_every_row_once_and_split_into_the_words_of_a_plain_pattern(
     assert len(parts) > 20 and found == list(map(words, texts))
 
 
-@pytest.mark.parametrize("size", [0, 1, 5_000])
-def test_keys_that_differ_only_in_their_lowest_bits_are_sorted_and_told_apart(size):
+@pytest.mark.parametrize(("size", "shift"), [(0, 60), (1, 60), (5_000, 60), (5_000, 30), (5_000, 5)])
+def test_keys_that_differ_only_in_their_lowest_bits_are_sorted_and_told_apart(size, shift):
     draw = np.random.default_rng(size)
-    keys = draw.integers(0, 16, size, np.uint64) << 60 | draw.integers(0, 16, size, np.uint64)
+    keys = draw.integers(0, 16, size, np.uint64) << shift | draw.integers(0, 16, size, np.uint64)
     _, firsts, places = np.unique(keys, return_index=True, return_inverse=True)
-    assert list(sort_order(keys)) == list(np.argsort(keys, kind="stable"))
+    assert list(map(list, sort_keys(keys))) == [sorted(keys), list(np.argsort(keys, kind="stable"))]
     assert list(map(list, distinct_of(keys))) == [list(firsts), list(places)]
 
 
