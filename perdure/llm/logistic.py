@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from perdure.llm.batches import run_sums
+from perdure.llm.batches import distinct_of, run_sums
 
 # Every term is hashed to one of this many columns.
 WIDTH = 1 << 20
 
 _PRIOR_TEXTS = 2
+_MIN_STANDARD_ERRORS = 2
 _TOLERANCE = 1e-5
-_REMEMBERED_STEPS = 5
 _TEXTS_AT_ONCE = 8192
 
 
@@ -27,23 +26,31 @@ class Features:
     values: np.ndarray
     offsets: np.ndarray
     dense: np.ndarray
+    width: int = WIDTH
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Each text's log-odds under weights for all the columns and then for the dense features."""
-        of_terms, of_dense = np.split(weights, [-self.dense.shape[1]])
-        products = of_terms.astype(np.float32, copy=False)[self.columns]
+        products = weights[: self.width].astype(self.values.dtype, copy=False)[self.columns]
         products *= self.values
-        return run_sums(products, self.offsets) + self.dense @ of_dense
+        return run_sums(products, self.offsets) + self.dense @ weights[self.width :]
 
-    def column_sums(self, of_texts: np.ndarray, weigh: bool = True) -> np.ndarray:
-        """Per column, the sum over the texts that have it of a number for each text, times the value if to `weigh`."""
-        sums = np.zeros(WIDTH)
+    def sums(self, of_texts: np.ndarray, power: int = 1) -> np.ndarray:
+        """Per column and dense feature, the sum over texts of a number for each, times a `power` of the value."""
+        sums = np.zeros(self.width)
         for first in range(0, len(of_texts), _TEXTS_AT_ONCE):
             offsets = self.offsets[first : first + _TEXTS_AT_ONCE + 1]
             amounts = np.repeat(of_texts[first : first + _TEXTS_AT_ONCE], np.diff(offsets))
-            cells = slice(offsets[0], offsets[-1])
-            sums += np.bincount(self.columns[cells], amounts * self.values[cells] if weigh else amounts, WIDTH)
-        return sums
+            for _ in range(power):
+                amounts *= self.values[offsets[0] : offsets[-1]]
+            sums += np.bincount(self.columns[offsets[0] : offsets[-1]], amounts, self.width)
+        return np.concatenate([sums, of_texts @ self.dense**power])
+
+    def only(self, is_chosen: np.ndarray) -> Features:
+        """The features of some columns, each of which occurs, numbered anew."""
+        cells = np.flatnonzero(is_chosen[self.columns])
+        (firsts, columns), values = distinct_of(self.columns[cells]), self.values[cells].astype(float)
+        offsets = np.searchsorted(cells, self.offsets)
+        return replace(self, columns=columns.astype(np.intp), values=values, offsets=offsets, width=len(firsts))
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:
@@ -53,52 +60,65 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 def evidence(features: Features, answers: np.ndarray) -> np.ndarray:
     """Per column, the log of how much commoner it is in texts with the answer 1 than in those with 0.
 
-    It is drawn towards zero as if each column had also been seen, at the usual rate, in two more positive texts.
+    It is drawn towards zero as if each column had also been seen, at the usual rate, in two more positive texts. What
+    chance alone explains, which is two standard errors, is no evidence.
     """
     positives, negatives = (max(np.count_nonzero(answers == answer), 1) for answer in (1, 0))
-    for_it, against = (features.column_sums(answers == answer, weigh=False) for answer in (1, 0))
-    return np.log((for_it + _PRIOR_TEXTS) / (against * positives / negatives + _PRIOR_TEXTS))
+    for_it, against = (features.sums(1.0 * (answers == answer), power=0)[: features.width] for answer in (1, 0))
+    ratios = np.log((for_it + _PRIOR_TEXTS) / (against * positives / negatives + _PRIOR_TEXTS))
+    return ratios * (np.abs(ratios) * np.sqrt(for_it + _PRIOR_TEXTS) > _MIN_STANDARD_ERRORS)
 
 
 def fit_logistic(features: Features, answers: np.ndarray, dense_scales: np.ndarray) -> np.ndarray:
-    """The most probable weights for answers of 0 and 1. Texts with the answer -1 play no part.
+    """The most probable weights for answers of 0 and 1, by Newton steps. Texts with the answer -1 play no part.
 
     Each weight has a normal prior around zero. Its standard deviation is given for a dense feature, and for a column is
-    the square of its `evidence`, after Wang and Manning (2012). So no term is cut, but one that tells little has little
-    weight.
+    the square of its `evidence`, after Wang and Manning (2012). So any number of terms may count, for or against.
     """
-    scales, is_known = np.concatenate([evidence(features, answers) ** 2, dense_scales]), answers >= 0
-    free = np.flatnonzero(scales)
-    scales, weights = scales[free], np.zeros(len(scales))
-
-    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights[free] = point * scales
-        margins = features.margins(weights)
-        errors = (logistic(margins) - answers) * is_known
-        gradient = np.concatenate([features.column_sums(errors), errors @ features.dense])[free] * scales + point
-        return (np.logaddexp(0, margins) - answers * margins) @ is_known + point @ point / 2, gradient
-
-    weights[free] = _minimize(loss_and_gradient, np.zeros(len(free))) * scales
-    return weights.astype(np.float32)
+    scales = np.concatenate([evidence(features, answers) ** 2, dense_scales])
+    scales[scales > 0] *= _descend(features.only(scales > 0), answers, scales[scales > 0])
+    return scales.astype(np.float32)
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS (Nocedal, 1980) for a strongly convex function, until a step promises next to nothing."""
-    (loss, gradient), history = objective(point), deque(maxlen=_REMEMBERED_STEPS)
+def _descend(features: Features, answers: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """The weights with the least loss, in units of their `scales`."""
+    is_known, point, margins = answers >= 0, np.zeros(len(scales)), np.zeros(len(answers))
     while True:
-        step, shares = -gradient, []
-        for moved, turned, curvature in reversed(history):
-            shares.append(moved @ step / curvature)
-            step -= shares[-1] * turned
-        step *= history[-1][2] / (history[-1][1] @ history[-1][1]) if history else 1 / max(np.linalg.norm(gradient), 1)
-        for moved, turned, curvature in history:
-            step += (shares.pop() - turned @ step / curvature) * moved
-        while (promise := -gradient @ step) > _TOLERANCE * max(loss, 1):
-            next_loss, next_gradient = objective(point + step)
-            if next_loss <= loss - 1e-4 * promise:
-                break
-            step /= 2
-        else:
+        predicted = logistic(margins)
+        gradient = features.sums((predicted - answers) * is_known) * scales + point
+        step = _newton_step(features, scales, predicted * (1 - predicted) * is_known, gradient)
+        loss = (np.logaddexp(0, margins) - answers * margins) @ is_known + point @ point / 2
+        if -gradient @ step <= _TOLERANCE * max(loss, 1):
             return point
-        history.append((step, next_gradient - gradient, step @ next_gradient + promise))
-        point, loss, gradient = point + step, next_loss, next_gradient
+        change, along, square = features.margins(step * scales), point @ step, step @ step
+
+        def slope(size: float) -> float:
+            return (logistic(margins + size * change) - answers) * is_known @ change + along + size * square
+
+        size = _root(slope)
+        point, margins = point + size * step, margins + size * change
+
+
+def _newton_step(features: Features, scales: np.ndarray, curvatures: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """The step to the least value of the loss's quadratic model, by preconditioned conjugate gradients."""
+    diagonal, residual = features.sums(curvatures, power=2) * scales**2 + 1, -gradient
+    solved, direction = np.zeros(len(scales)), residual / diagonal
+    first = energy = residual @ direction
+    while energy > first / 100:
+        image = features.sums(curvatures * features.margins(direction * scales)) * scales + direction
+        size = energy / (direction @ image)
+        solved, residual = solved + size * direction, residual - size * image
+        energy, before = residual @ (residual / diagonal), energy
+        direction = residual / diagonal + energy / before * direction
+    return solved
+
+
+def _root(rising: Callable[[float], float]) -> float:
+    """Where a function that is negative at zero turns positive, to within a hundredth."""
+    low, high = 0.0, 1.0
+    while rising(high) < 0:
+        low, high = high, 2 * high
+    while high - low > high / 100:
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle) < 0 else (low, middle)
+    return (low + high) / 2

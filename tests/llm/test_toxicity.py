@@ -48,11 +48,15 @@ def test_a_score_that_equals_the_threshold_is_not_toxic(spark):
 
 
 def test_out_of_fold_probabilities_do_not_know_a_rows_own_answer(spark):
-    # Every text has only terms of its own, so an earlier model can tell its answer only by having seen it.
-    documents = corpus(spark, [(n, " ".join(f"t{n}x{k}" for k in range(30))) for n in range(200)])
+    # Only texts of one fold and one answer share terms, so an earlier model can tell an answer only by having seen it.
+    def text(n, variant):
+        return " ".join(f"t{n % 40}x{k}" for k in range(30)) + f" {n}v{variant}"
+
+    drafts = ((n, (text(n, variant) for variant in range(99))) for n in range(200))
+    rows = [(n, next(own for own in texts if xxhash.xxh64_intdigest(own, 42) % 4 == n % 8 // 2)) for n, texts in drafts]
     labels = spark.range(200).selectExpr("id AS doc_id", "id % 2 AS first", "id % 2 AS second")
-    chain = fit_toxicity_chain(documents, labels, ["first", "second"])
-    assert all((row.p_first > 0.5) == row.doc_id % 2 for row in score_toxicity(documents, chain).collect())
+    chain = fit_toxicity_chain(corpus(spark, rows), labels, ["first", "second"])
+    assert all((row.p_first > 0.5) == row.doc_id % 2 for row in score_toxicity(corpus(spark, rows), chain).collect())
     assert chain.weights["second"][-1] < 0.05
 
 
@@ -60,7 +64,8 @@ def plain_model(terms, dense, scales, answers, counted):
     """Every text's probability under the most probable weights for the `counted` ones, by Newton's method."""
     present, known = terms[counted] > 0, answers[counted]
     against = (1 - known) @ present * known.sum() / (1 - known).sum()
-    design = np.hstack([terms * np.log((known @ present + 2) / (against + 2)) ** 2, dense * scales])
+    squares = np.log((known @ present + 2) / (against + 2)) ** 2
+    design = np.hstack([terms * np.where(squares > 4 / (known @ present + 2), squares, 0), dense * scales])
     weights, rows = np.zeros(design.shape[1]), design[counted]
     for _ in range(25):
         found = 1 / (1 + np.exp(-rows @ weights))
