@@ -16,6 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,12 @@ from perdure.llm.batches import distinct_of, offsets_of, pack_numbers, run_sums,
 from perdure.llm.tallies import PACKETS, Share, add_up, totals_of
 from perdure.sources.storage import materialize
 
-ENCODED = ("codes", "language_codes", "languages")
+# The distinct symbols' hashes, their languages, and the symbol of each code unless all codes have their own.
+SYMBOL_TABLE = "struct<hashes: binary, languages: binary, of_codes: binary>"
 
 _MOMENTS = "struct<mean: double, variance: double>"
+_SCORES = f"chunk long, place int, whole {_MOMENTS}, backed_off {_MOMENTS}"
+_REPORTS = "chunk long, length long, share long, report binary"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The discounts for counts of 1, 2 and more, where the counts of counts are too few to estimate them.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -45,11 +49,11 @@ _COUNT, _FOLLOWING, _HISTOGRAMS, _BINS = 0, 1, 2, 5
 
 def encode_texts(
     codes: np.ndarray, lengths: np.ndarray, languages: np.ndarray, order: int, **alphabets: np.ndarray
-) -> dict[str, bytes]:
+) -> dict[str, Any]:
     """Texts that lie end to end in `codes`, as the columns of a chunk, for models of up to `order`.
 
-    Each of `alphabets` has a symbol's hash for every code, and gives a column of its name that can serve as `symbols`.
-    The others are those of `ENCODED`. A text is framed by a boundary symbol, and no two languages share a symbol.
+    Each of `alphabets` has a symbol's hash for every code, and gives a `SYMBOL_TABLE` under its name.
+    The others are `codes` and `languages`. A text is framed by a boundary symbol, and no two languages share a symbol.
     """
     known, of_texts = np.unique(languages.view(np.uint64), return_inverse=True)
     framed = np.repeat(of_texts, lengths + order)
@@ -58,11 +62,14 @@ def encode_texts(
     # The commonest symbols get the shortest codes.
     by_count = np.argsort(-np.bincount(entries), kind="stable")
     symbols, own = np.divmod(framed[firsts[by_count]], len(known))
-    packed = {"codes": np.argsort(by_count).astype(np.int32)[entries], "language_codes": own}
-    columns = {name: pack_numbers(numbers)[0] for name, numbers in packed.items()} | {"languages": known}
+    columns = {"codes": _packed(np.argsort(by_count).astype(np.int32)[entries]), "languages": known.tobytes()}
     for name, hashes in alphabets.items():
-        columns[name] = scramble(np.insert(hashes.view(np.uint64), 0, 0)[symbols] ^ known[own])
-    return {name: values.tobytes() for name, values in columns.items()}
+        hashes = scramble(np.insert(hashes.view(np.uint64), 0, 0)[symbols] ^ known[own])
+        firsts, places = distinct_of(hashes)
+        firsts, places = distinct_of(firsts[places])
+        of_codes = _packed(places) if len(firsts) < len(places) else b""
+        columns[name] = {"hashes": hashes[firsts].tobytes(), "languages": _packed(own[firsts]), "of_codes": of_codes}
+    return columns
 
 
 def left_out_surprisals(
@@ -70,38 +77,45 @@ def left_out_surprisals(
 ) -> DataFrame:
     """Count a model of some texts, and score every text under the counts of all the others.
 
-    A row of `chunks` has its number `chunk`, the columns of `encode_texts`, and per text `lengths` and `is_left_out`.
-    `counted` has the `places` of the texts of a `chunk` that enter the model. From the model that scores it, a text
-    that `is_left_out` takes its n-grams as far as they are in it, so a copy also takes out its counted twin. Only the
-    discounts and the number of symbols stay those of the whole model.
+    A row of `chunks` has its number `chunk`, the columns of `encode_texts` with one alphabet as `symbols`, and per text
+    `lengths` and `is_left_out`. `counted` has the `places` of the texts of a `chunk` that enter the model. From the
+    model that scores it, a text that `is_left_out` takes its n-grams as far as they are in it, so a copy also takes out
+    its counted twin. Only the discounts and the number of symbols stay those of the whole model.
 
-    The counting is spread over `buckets`. The longest n-grams visit them in `passes`, and each shorter length in half
-    as many. No result depends on either, or on how the texts fall into chunks.
+    The counting is spread over `buckets`. The longest n-grams visit them in `passes`, and each shorter length, like the
+    scoring, takes half as many. No result depends on either, or on how the texts fall into chunks.
 
     Returns each text's `chunk` and `place`, and the mean and variance of the negative natural log-probabilities of its
     symbols and its end, under the `whole` model and under the one that it has `backed_off` to.
     """
-    by_chunk = chunks.select("chunk", "symbols", *ENCODED, "lengths", "is_left_out").groupBy("chunk")
+    chunks = chunks.select("chunk", "symbols", "codes", "languages", "lengths", "is_left_out")
     shards = [counted.selectExpr("chunk", "places", "int(NULL) AS length")]
-
-    def per_chunk(known: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        return by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(function, schema)
-
     for length in range(order, -1, -1):
-        known, shares = shards[-1], Share.all_of(buckets, max(passes >> order - length, 1))
+        shares = Share.all_of(buckets, max(passes >> order - length, 1))
+        known = [shards[-1]] * len(shares)
         if length < order and len(shares) > 1:
-            known = materialize(per_chunk(known, partial(_report, length), "chunk long, length int, report binary"))
-        sent = (per_chunk(known, partial(_send, order, length, share), PACKETS) for share in shares)
+            reports = materialize(_per_chunk(chunks, shards[-1], partial(_reports, length, shares), _REPORTS), "zstd")
+            known = [reports.where(F.col("share") == number) for number in range(len(shares))]
+        sent = (_per_chunk(chunks, own, partial(_send, order, length, to), PACKETS) for own, to in zip(known, shares))
         answers = [materialize(add_up(packets), "zstd") for packets in sent]
         shards.append(reduce(DataFrame.union, answers).withColumn("length", F.lit(length)))
-    scores = f"chunk long, place int, whole {_MOMENTS}, backed_off {_MOMENTS}"
-    return per_chunk(reduce(DataFrame.union, shards[1:]), partial(_score, order), scores)
+
+    model, parts = reduce(DataFrame.union, shards[1:]), max(min(passes, buckets) // 2, 1)
+    tests = (F.pmod(F.xxhash64("chunk"), F.lit(parts)) == part for part in range(parts))
+    scores = (_per_chunk(chunks.where(test), model.where(test), partial(_score, order), _SCORES) for test in tests)
+    return reduce(DataFrame.union, map(materialize, scores))
 
 
-def _report(length: int, chunk: pa.Table, known: pa.Table) -> pa.Table:
-    """A chunk's report as a row, so that it is made once for all passes."""
-    report, _ = pack_numbers(_Shard(chunk, known).report(length).ravel())
-    return pa.table({"chunk": chunk["chunk"], "length": pa.nulls(1, pa.int32()), "report": [report.tobytes()]})
+def _per_chunk(chunks: DataFrame, known: DataFrame, function: Callable[..., pa.Table], schema: str) -> DataFrame:
+    return chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(function, schema)
+
+
+def _reports(length: int, shares: list[Share], chunk: pa.Table, known: pa.Table) -> pa.Table:
+    """The counts of a chunk's packets for each share, so that they are made once for all passes."""
+    shard = _Shard(chunk, known)
+    report, same = shard.report(length), {"chunk": np.full(len(shares), shard.chunk), "length": [length] * len(shares)}
+    parts = [_packed(report[shard.places_in(share, length)].ravel()) for share in shares]
+    return pa.table({**same, "share": range(len(shares)), "report": parts})
 
 
 def _send(order: int, length: int, share: Share, chunk: pa.Table, known: pa.Table) -> pa.Table:
@@ -109,15 +123,17 @@ def _send(order: int, length: int, share: Share, chunk: pa.Table, known: pa.Tabl
     shard = _Shard(chunk, known)
     if length == order:
         return share.packets(shard.chunk, *shard.occurrences(order, share))
-    hashes = shard.level(length).hashes
-    report = unpack_numbers(_bytes_of(known["report"])) if "report" in known.column_names else shard.report(length)
-    wanted = np.flatnonzero(share.holds(hashes))
-    wanted = wanted[distinct_of(hashes[wanted])[0]]
-    return share.packets(shard.chunk, hashes[wanted], report.reshape(-1, len(hashes)).take(wanted, axis=1).T)
+    places, width = shard.places_in(share, length), _HISTOGRAMS + _BINS * (order - length)
+    report = _unpacked(known["report"][0]) if "report" in known.column_names else shard.report(length)[places]
+    return share.packets(shard.chunk, shard.level(length).hashes[places], report.reshape(-1, width))
 
 
-def _bytes_of(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(column[0].as_buffer(), np.uint8)
+def _packed(numbers: np.ndarray) -> bytes:
+    return pack_numbers(numbers)[0].tobytes()
+
+
+def _unpacked(value: pa.Scalar) -> np.ndarray:
+    return unpack_numbers(np.frombuffer(value.as_buffer(), np.uint8))
 
 
 def _score(order: int, chunk: pa.Table, known: pa.Table) -> pa.Table:
@@ -165,10 +181,11 @@ class _Shard:
     def __init__(self, chunk: pa.Table, known: pa.Table):
         self.chunk, self.sizes = chunk["chunk"][0].as_py(), chunk["lengths"][0].values.to_numpy() + 1
         self.is_left_out = chunk["is_left_out"][0].values.to_numpy(zero_copy_only=False)
-        self._codes, self._known = _bytes_of(chunk["codes"]), known
-        self._alphabet, languages = (_bytes_of(chunk[name]).view(np.uint64) for name in ("symbols", "languages"))
-        self._language_codes, self._levels = _bytes_of(chunk["language_codes"]), list[_Level]()
+        self._row, self._alphabet, self._known, self._levels = chunk, chunk["symbols"][0], known, list[_Level]()
+        stored = (chunk["languages"][0], self._alphabet["hashes"])
+        languages, symbols = (np.frombuffer(hashes.as_buffer(), np.uint64) for hashes in stored)
         self._add_level(languages, *[np.arange(len(languages))] * 3)
+        self._add_level(symbols, *[_unpacked(self._alphabet["languages"]).astype(np.int32)] * 3)
 
     @cached_property
     def grams(self) -> np.ndarray:
@@ -179,9 +196,6 @@ class _Shard:
         return self._spread(np.ones(len(self.sizes), bool))
 
     def level(self, length: int) -> _Level:
-        if length and len(self._levels) == 1:
-            (firsts, _), languages = self._unigrams, unpack_numbers(self._language_codes).astype(np.int32)
-            self._add_level(self._alphabet[firsts], *[languages[firsts]] * 3)
         while len(self._levels) <= length:
             unigrams, below, suffixes = self._levels[1], self._levels[-1], self.grams
             firsts, self.grams = distinct_of(np.roll(suffixes, 1) * np.int64(len(unigrams.hashes)) + self._symbols)
@@ -190,9 +204,14 @@ class _Shard:
             self._add_level(hashes, suffixes.take(firsts), contexts, below.languages.take(contexts))
         return self._levels[length]
 
+    def places_in(self, share: Share, length: int) -> np.ndarray:
+        """The n-grams of one length that fall in a share, in the order of their hashes."""
+        places = np.flatnonzero(share.holds(self.level(length).hashes))
+        return places[distinct_of(self.level(length).hashes[places])[0]]
+
     def occurrences(self, order: int, share: Share) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of the longest n-grams in a share, and how often the counted texts hold each."""
-        hashes = last = self._alphabet.take(unpack_numbers(self._codes))
+        hashes = last = self.level(1).hashes.take(self._symbols)
         for _ in range(order - 1):
             hashes = np.roll(hashes, 1)
             hashes *= _MULTIPLIER
@@ -205,7 +224,7 @@ class _Shard:
         return keys, counts[:, None]
 
     def report(self, length: int) -> np.ndarray:
-        """What the n-grams that the chunk owns add to the totals of those one shorter, with a row for each column."""
+        """What the n-grams that the chunk owns add to the row of totals of each n-gram that is one shorter."""
         size, longer = len(self.level(length).hashes), self.level(length + 1)
         totals, is_owned = longer.counted
         totals, suffixes, contexts = (each.compress(is_owned, 0) for each in (totals, longer.suffixes, longer.contexts))
@@ -216,24 +235,19 @@ class _Shard:
             np.bincount(np.minimum(counts, _BINS) * size + contexts, minlength=(_BINS + 1) * size)[size:],
             *(np.bincount(contexts, column, size) for column in totals[:, _HISTOGRAMS:].T),
         )
-        return np.concatenate(sums, dtype=np.int64, casting="unsafe").reshape(-1, size)
-
-    @cached_property
-    def _unigrams(self) -> tuple[np.ndarray, np.ndarray]:
-        """The first code of each distinct symbol, and each code's symbol. The commonest still come first."""
-        firsts, places = distinct_of(self._alphabet)
-        return distinct_of(firsts[places])
+        return np.concatenate(sums, dtype=np.int64, casting="unsafe").reshape(-1, size).T
 
     @cached_property
     def _symbols(self) -> np.ndarray:
-        return self._unigrams[1].take(unpack_numbers(self._codes))
+        codes, of_codes = _unpacked(self._row["codes"][0]), _unpacked(self._alphabet["of_codes"])
+        return of_codes.astype(np.int32).take(codes) if len(of_codes) else codes.astype(np.int32)
 
     def _add_level(self, *arrays: np.ndarray) -> None:
         self._levels.append(_Level(*arrays, self._known.filter(pc.equal(self._known["length"], len(self._levels)))))
 
     def _spread(self, of_texts: np.ndarray) -> np.ndarray:
         """A flag of each text for each of its symbols and its end, and false for the boundaries before it."""
-        before = np.full(len(self.sizes), (np.count_nonzero(self._codes < 128) - self.sizes.sum()) // len(self.sizes))
+        before = np.full(len(self.sizes), (len(self._symbols) - self.sizes.sum()) // len(self.sizes))
         flags = np.column_stack([np.zeros_like(of_texts), of_texts])
         return np.repeat(flags.ravel(), np.column_stack([before, self.sizes]).ravel())
 

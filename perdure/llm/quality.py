@@ -17,7 +17,7 @@ from perdure.functions.validation import check_count
 from perdure.llm.batches import Words, distinct_of, nest, offsets_of, raw_bytes, run_sums, scramble, slices, sort_keys
 from perdure.llm.counting import families
 from perdure.llm.documents import ROW_KEY, WORD, annotate, row_key, whole_text
-from perdure.llm.kneser_ney import ENCODED, encode_texts, left_out_surprisals
+from perdure.llm.kneser_ney import SYMBOL_TABLE, encode_texts, left_out_surprisals
 from perdure.operators.joins import lookup
 from perdure.sources.storage import bucketed, materialize, scratch_path, scratch_scope, shuffles_freed, write_table
 
@@ -28,8 +28,10 @@ _VIEWS = ("words", "backed_off", "shapes")
 _WIDTHS = ("spread", "word_variance")
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_repeat_words", "family")
 _SLICES_PER_CHUNK = 4
-_PACKED = ", ".join(f"{name} binary" for name in (*ENCODED, "words", "shapes"))
-_SEQUENCES = f"lengths array<long>, is_left_out array<boolean>, {_PACKED}"
+_SEQUENCES = f"""
+    lengths array<long>, is_left_out array<boolean>, codes binary, languages binary, words {SYMBOL_TABLE},
+    shapes {SYMBOL_TABLE}
+"""
 
 # What a shape tells apart: ranges of length, kinds of last character, a leading symbol, and four kinds of case.
 _LENGTH_LIMITS = (2, 4, 7, 12, 20)
@@ -74,7 +76,7 @@ class Layout:
 
     chunk_bytes: int = 16 << 20
     bucket_words: int = 1 << 21
-    passes: int = 4
+    passes: int = 6
 
 
 def assess_quality(
@@ -165,11 +167,11 @@ def _measured(documents: DataFrame, is_learned: Column, rules: QualityRules, lay
     with scratch_scope(spark), shuffles_freed(spark), bucketed(chunks, "chunk") as chunks:
         rows = chunks.select("chunk", F.posexplode("rows").alias("place", "row")).select("chunk", "place", "row.*")
         counted, words = _family_heads(rows)
-        buckets = max(math.ceil(words / layout.bucket_words), 1)
-        of_shapes = left_out_surprisals(
-            chunks.withColumnRenamed("shapes", "symbols"), counted, rules.shape_order, buckets
-        )
-        of_shapes = materialize(of_shapes.selectExpr("chunk", "place", "whole AS shapes"))
+        buckets, shapes_path = max(math.ceil(words / layout.bucket_words), 1), scratch_path(spark)
+        with scratch_scope(spark):
+            shapes = chunks.withColumnRenamed("shapes", "symbols")
+            of_shapes = left_out_surprisals(shapes, counted, rules.shape_order, buckets)
+            of_shapes, _ = write_table(of_shapes.selectExpr("chunk", "place", "whole AS shapes"), shapes_path)
         of_words = left_out_surprisals(
             chunks.withColumnRenamed("words", "symbols"), counted, rules.word_order, buckets, layout.passes
         )
