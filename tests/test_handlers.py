@@ -202,7 +202,8 @@ def test_nested_maps_give_the_same_journal_in_one_run_and_in_two(spark, tmp_path
     ]
     assert values(twice.run(executions(0, 2), at(15)), "execution_id", "wake_at") == [(0, None), (2, at(20))]
     assert_same_rows(twice.run(executions(0, 2), at(25)), outputs)
-    assert_same_rows(*(runner.journal.read().drop("seq", "received_at", "invocation_id") for runner in (once, twice)))
+    of_the_pass = ("seq", "received_at", "invocation_id", "pass_no")
+    assert_same_rows(*(runner.journal.read().drop(*of_the_pass) for runner in (once, twice)))
 
     cells_id = operation_id_text(operation_id_text(operation_id_text(None, 1), 2), 2)
     checks = once.journal.read().where("op_name = 'check' AND op_action = 'FAIL'")
