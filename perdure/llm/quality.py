@@ -19,7 +19,7 @@ from perdure.llm.counting import families
 from perdure.llm.documents import ROW_KEY, WORD, annotate, row_key, whole_text
 from perdure.llm.kneser_ney import SYMBOL_TABLE, encode_texts, left_out_surprisals
 from perdure.operators.joins import lookup
-from perdure.sources.storage import bucketed, materialize, scratch_path, scratch_scope, shuffles_freed, write_table
+from perdure.sources.storage import bucketed, scratch_path, scratch_scope, shuffles_freed, write_table
 
 SYMBOLS = b"#*$%&|<>"
 _QUARTILE_RANGE_OF_NORMAL = 1.349

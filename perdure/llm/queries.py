@@ -133,7 +133,7 @@ def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is toxic, and of which of three kinds, under a chain that is fitted to the table `labels`."""
+    """Whether each document is toxic, and of which of three kinds, under a chain fitted to the table `labels`."""
     documents = read_table(spark, data_dir)
     chain = fit_toxicity_chain(documents, read_table(spark, data_dir, "labels"), ["toxic"], kinds=3)
     return score_toxicity(documents, chain).drop(ROW_KEY)
