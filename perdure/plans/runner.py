@@ -41,10 +41,10 @@ class HandlerRunner:
     so a pass that dies is simply run again. Many executions are worked off in ranges, each with its own passes.
     `attempts_per_pass` trades the size of the plan against the passes that a Python task's retries take.
 
-    `runs` has a row for each execution and pass, with its `run_no` from 1. The journal is partitioned by pass, and an
-    execution is resumed from just the passes that it took part in. `log` has the lines of `Context.log` and of the
-    steps' logs; those that a context repeats in a replay are left out, or with `keep_replayed_lines` marked
-    `is_replay`. Both tables also hold what a pass did before it died, and fit `perdure.operators.logs`.
+    `runs` has a row for each execution and pass, with its `run_no` from 1. `log` has the lines of `Context.log` and of
+    the steps' logs; those that a context repeats in a replay are left out, or with `keep_replayed_lines` marked
+    `is_replay`. Both tables also hold what a pass did before it died, and fit `perdure.operators.logs`. The journal,
+    runs and outputs are partitioned by pass, and an execution is resumed from just the passes that it took part in.
 
     `adopted` is a journal that another writer has begun, and from which executions go on. `serializer` serves the
     calls that name none. `hooks` hear of each pass once it is journaled, and miss it if the job dies just then.
@@ -67,51 +67,65 @@ class HandlerRunner:
         self.handler = handler
         self.attempts_per_pass = attempts_per_pass
         self._by_pass = Partitioning(F.col("pass_no"), clustered=True)
-        self.runs = Ledger(spark, f"{folder}/runs")
+        self.runs = Ledger(spark, f"{folder}/runs", partitioning=self._by_pass)
         self.log = Ledger(spark, f"{folder}/log")
         self.journal = Ledger(spark, f"{folder}/journal", partitioning=self._by_pass)
         self.items = StateTable(spark, f"{folder}/items", STORED_ITEM_KEY, self._by_pass)
-        self._outputs = StateTable(spark, f"{folder}/outputs", ["execution_id"])
+        self._outputs = StateTable(spark, f"{folder}/outputs", ["execution_id"], self._by_pass)
         self._adoption = Adoption(adopted) if isinstance(adopted, DataFrame) else adopted
         self._settings = {"serializer": serializer, "is_stepwise": stepwise, "is_observed": bool(hooks)}
         self._hooks = hooks
         self._keep_replayed_lines = keep_replayed_lines
         self._folder = folder
 
+    @property
+    def next_pass(self) -> int:
+        """The number, from 1, that the next pass will have."""
+        return self.runs.commit_count + 1
+
     def run(
-        self, executions: DataFrame, now: datetime, signals: DataFrame | None = None, responses: DataFrame | None = None
+        self,
+        executions: DataFrame,
+        now: datetime,
+        signals: DataFrame | None = None,
+        responses: DataFrame | None = None,
+        *,
+        since_pass: int = 1,
     ) -> DataFrame:
         """Start or resume executions, until each has ended or waits for something after `now`.
 
         `executions` has `execution_id`, `started_at`, and whatever columns the handler reads; `execution_op_id` may
         name the operation of the execution itself. `signals` answer callbacks, and `responses`, as
         `callee_responses` gives them, answer invokes. Both hold all that has been received so far.
+
+        A caller that knows that none of the executions ran before some pass gives it as `since_pass`. No earlier pass
+        is then read, and the outputs that come back are those written from that pass on.
         """
         waiting = executions
         if not self._outputs.is_empty:
-            ended = self._outputs.ledger.read().where("status != 'PENDING'")
+            ended = self._outputs.ledger.rows_from(since_pass).where("status != 'PENDING'")
             waiting = executions.join(ended, "execution_id", "left_anti")
         now_sql = f"timestamp_micros({epoch_micros(now)})"
-        world = World(now_sql, self._pass_no(), signals, responses, self.attempts_per_pass, **self._settings)
+        world = World(now_sql, self.next_pass, signals, responses, self.attempts_per_pass, **self._settings)
         with scratch_scope(executions.sparkSession):
             # Stored inputs are computed once, and the optimizer cannot copy their expressions into every call.
             waiting, observed = write_table(waiting, scratch_path(executions.sparkSession), size=F.count("*"))
             for share in in_ranges(waiting, ["execution_id"], observed["size"]):
-                self._run_passes(share, now, world)
-        return self.outputs()
+                self._run_passes(share, now, world, since_pass)
+        return self.outputs(since_pass)
 
-    def outputs(self) -> DataFrame:
-        """One row per execution that has run.
+    def outputs(self, since_pass: int = 1) -> DataFrame:
+        """One row per execution that has run, in `since_pass` or later.
 
         `status` is SUCCEEDED, FAILED or PENDING, and `output` holds the columns that the handler returns, as far
         as they are known. A failed execution has `failed_call`, `failed_as` and `error`. A pending one has
         `wake_at`, unless only an outside answer can wake it.
         """
-        return self._outputs.read().drop("_pass")
+        return self._outputs.rows_from(since_pass).drop("pass_no")
 
     def table(self, name: str) -> DataFrame:
         """A table that the handler returns under `name`: each execution's rows as its latest pass saw them."""
-        latest = self._outputs.read().select("execution_id", "_pass")
+        latest = self._outputs.read().selectExpr("execution_id", "pass_no AS _pass")
         return lookup(self._table(name).read(), latest, latest.columns, "left_semi").drop("_pass")
 
     def whole_journal(self) -> DataFrame:
@@ -119,35 +133,35 @@ class HandlerRunner:
         own = self.journal.read()
         return own if self._adoption is None else self._adoption.journal.unionByName(own, allowMissingColumns=True)
 
-    def journal_of(self, executions: DataFrame) -> DataFrame:
-        """The runner's own entries for some executions, read from their passes alone."""
+    def journal_of(self, executions: DataFrame, since_pass: int = 1) -> DataFrame:
+        """The runner's own entries for some executions, read from their passes alone, from `since_pass` on."""
         ids = executions.select("execution_id")
-        return lookup(self.journal.rows_near(self._runs_of(ids)), ids, "execution_id", "left_semi")
+        return lookup(self.journal.rows_near(self._runs_of(ids, since_pass)), ids, "execution_id", "left_semi")
 
     def _table(self, name: str) -> Ledger:
         return Ledger(self.journal.spark, f"{self._folder}/tables/{name}")
 
-    def _pass_no(self) -> int:
-        return self.runs.commit_count + 1
-
-    def _runs_of(self, ids: DataFrame) -> DataFrame:
-        return self.runs.read().join(ids, "execution_id", "left_semi")
+    def _runs_of(self, executions: DataFrame, since_pass: int) -> DataFrame:
+        return self.runs.rows_from(since_pass).join(executions.select("execution_id"), "execution_id", "left_semi")
 
-    def _run_passes(self, executions: DataFrame, now: datetime, world: World) -> None:
+    def _run_passes(self, executions: DataFrame, now: datetime, world: World, since_pass: int) -> None:
         runnable = executions
         while True:
             journaled = self.journal.commit_count
+            earlier_runs = None if self.runs.is_empty else self._runs_of(runnable, since_pass)
             with scratch_scope(executions.sparkSession):
-                stored = self._pass(runnable, now, self._with_history(world, runnable, now))
+                stored = self._pass(runnable, now, self._with_history(world, runnable, now, earlier_runs), earlier_runs)
             # A pass that journals nothing would only be repeated as it was.
             if not stored.metrics["runnable"] or self.journal.commit_count == journaled:
                 return
             awake = self._outputs.rows_of(stored).where(_can_go_on(now))
             runnable = executions.join(awake, "execution_id", "left_semi")
 
-    def _with_history(self, world: World, executions: DataFrame, now: datetime) -> World:
+    def _with_history(
+        self, world: World, executions: DataFrame, now: datetime, earlier_runs: DataFrame | None
+    ) -> World:
         ids, journals = executions.select("execution_id"), []
-        if passes := [] if self.journal.is_empty else self._by_pass.cells_of(self._runs_of(ids)):
+        if passes := [] if self.journal.is_empty else self._by_pass.cells_of(earlier_runs):
             journals.append(lookup(self.journal.rows_in(passes), ids, "execution_id", "left_semi"))
             if not self.items.is_empty:
                 world = replace(world, stored_items=self.items.rows_in(passes, ids))
@@ -164,7 +178,7 @@ class HandlerRunner:
         history = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), journals)
         return replace(world, stored=materialize(stored_calls(history)))
 
-    def _pass(self, executions: DataFrame, now: datetime, world: World) -> Commit:
+    def _pass(self, executions: DataFrame, now: datetime, world: World, earlier_runs: DataFrame | None) -> Commit:
         lane = Lane.of_executions(executions, world)
         op_id = "execution_op_id" if "execution_op_id" in executions.columns else quoted(EXECUTION_OP_ID)
         execution = Call(lane, "true", op_id, quoted(None), quoted(None), None)
@@ -185,9 +199,9 @@ class HandlerRunner:
 
         # An entry is found through its run, a decision needs its items, and an output needs its tables. So each of
         # those is committed first.
-        pass_no = F.lit(self._pass_no()).cast("bigint")
+        pass_no = F.lit(self.next_pass).cast("bigint")
         stamps = {"pass_no": pass_no, "invocation_id": F.xxhash64("execution_id", pass_no)}
-        runs = self.runs.rows_of(self.runs.append(self._numbered_runs(done.withColumns(stamps))))
+        runs = self.runs.rows_of(self.runs.append(_numbered_runs(done.withColumns(stamps), earlier_runs)))
         notes = reduce(DataFrame.unionByName, noted) if (noted := lane.notes(done)) else None
         if lane.has_lines:
             lines = _log_lines(notes, runs)
@@ -204,25 +218,25 @@ class HandlerRunner:
         outputs = done.select(
             *("execution_id", "status", "output", F.expr("_halt.op_name AS failed_call")),
             F.when(F.expr("_halt.op_action IS NOT NULL"), status_of("_halt.op_action")).alias("failed_as"),
-            *("error", "_halt.wake_at", pass_no.alias("_pass")),
+            *("error", "_halt.wake_at", pass_no.alias("pass_no")),
         )
         return self._outputs.upsert(outputs, runnable=F.count_if(_can_go_on(now)))
 
-    def _numbered_runs(self, done: DataFrame) -> DataFrame:
-        """The pass's rows for `runs`. On the execution's clock, a run begins when the one before it was to wake."""
-        if self.runs.is_empty:
-            done = done.selectExpr("*", "CAST(NULL AS struct<run_no: int, next_at: timestamp>) AS _before")
-        else:
-            last = F.expr("max(struct(run_no, coalesce(wake_at, ended_at) AS next_at)) AS _before")
-            earlier = self._runs_of(done.select("execution_id")).groupBy("execution_id").agg(last)
-            done = done.join(earlier, "execution_id", "left")
-        return done.selectExpr(
-            *("invocation_id", "execution_id", "'pass-' || pass_no AS request_id", "pass_no"),
-            "nvl(_before.run_no, 0) + 1 AS run_no",
-            "_before IS NULL AND _is_new AS is_first_run",
-            "least(nvl(_before.next_at, started_at), _clock) AS started_at",
-            *("_clock AS ended_at", "status", "error", "_halt.wake_at"),
-        )
+
+def _numbered_runs(done: DataFrame, earlier_runs: DataFrame | None) -> DataFrame:
+    """A pass's rows for `runs`. On the execution's clock, a run begins when the one before it was to wake."""
+    if earlier_runs is None:
+        done = done.selectExpr("*", "CAST(NULL AS struct<run_no: int, next_at: timestamp>) AS _before")
+    else:
+        last = F.expr("max(struct(run_no, coalesce(wake_at, ended_at) AS next_at)) AS _before")
+        done = done.join(earlier_runs.groupBy("execution_id").agg(last), "execution_id", "left")
+    return done.selectExpr(
+        *("invocation_id", "execution_id", "'pass-' || pass_no AS request_id", "pass_no"),
+        "nvl(_before.run_no, 0) + 1 AS run_no",
+        "_before IS NULL AND _is_new AS is_first_run",
+        "least(nvl(_before.next_at, started_at), _clock) AS started_at",
+        *("_clock AS ended_at", "status", "error", "_halt.wake_at"),
+    )
 
 
 def _log_lines(notes: DataFrame, runs: DataFrame) -> DataFrame:

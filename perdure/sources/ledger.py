@@ -113,6 +113,10 @@ class Ledger:
         """The rows of some partitions. No file of another is opened."""
         return self._scan(self.commits).where(F.col(_CELL).isin(list(cells))).drop(_CELL)
 
+    def rows_from(self, cell: Any) -> DataFrame:
+        """The rows of one partition and of all later ones. No file of an earlier one is opened."""
+        return self._scan(self.commits).where(F.col(_CELL) >= cell).drop(_CELL)
+
     def rows_near(self, wanted: DataFrame) -> DataFrame:
         """The rows of the partitions in which those of `wanted` would lie."""
         return self.rows_in(self.partitioning.cells_of(wanted))
@@ -212,6 +216,10 @@ class StateTable:
         versions = self.ledger.rows_in(cells)
         return self._newest(versions if wanted is None else lookup(versions, wanted, wanted.columns, "left_semi"))
 
+    def rows_from(self, cell: Any) -> DataFrame:
+        """The newest rows among one partition and all later ones."""
+        return self._newest(self.ledger.rows_from(cell))
+
     def rows_of(self, commit: Commit) -> DataFrame:
         return self.ledger.rows_of(commit).drop(self._VERSION)
 

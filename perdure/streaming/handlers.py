@@ -18,6 +18,7 @@ from perdure.streaming.base import DEFAULT_TICK, StreamJob, label
 from perdure.streaming.state import ticks
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
+_BEFORE_FIRST_DELIVERY = {"clock": 0, "next_at": 0, "next_pass": 1}
 
 
 class HandlerService(StreamJob):
@@ -29,8 +30,10 @@ class HandlerService(StreamJob):
     Rows ahead of the clock wait for it.
 
     A delivery runs only the executions that are new, that a signal has reached, or whose timer has passed. Beside the
-    `runner`'s tables, it keeps the open executions and the callbacks that they listen to, and nothing of ended ones.
-    `runner_options` go to the runner.
+    `runner`'s tables, it keeps the open executions and the callbacks that they listen to, and the id of each execution
+    under the day of its start. It reads no pass or signal from before the oldest execution that it wakes, so its work
+    does not grow with the age of the service. An execution that is delivered again, with the same `started_at`, is
+    ignored however late it comes. `runner_options` go to the runner.
     """
 
     default_trigger = {"processingTime": DEFAULT_TICK}
@@ -48,6 +51,7 @@ class HandlerService(StreamJob):
         self.runner = HandlerRunner(spark, handler, folder, **runner_options)
         self._as_of, self._max_lag = as_of, max_lag
         self._signals = self._ledger("signals", Partitioning.by_time("ts"))
+        self._admitted = self._ledger("admitted", Partitioning.by_time("started_at"))
         self._open = self._ledger("open")
 
     def open_callbacks(self) -> DataFrame:
@@ -75,7 +79,7 @@ class HandlerService(StreamJob):
         if self._open.find(this):
             return
         batch, seen = write_table(batch, scratch_path(self.spark), latest=F.unix_micros(F.max("time")))
-        last = self._open.commits[-1].metrics if self._open.commits else {"clock": 0, "next_at": 0}
+        last = self._open.commits[-1].metrics if self._open.commits else _BEFORE_FIRST_DELIVERY
         clock = max(last["clock"], self._clock(seen["latest"]))
         held_until = max((commit.metrics["latest"] or 0 for commit in self._signals.commits), default=0)
         has_due_timer = last["next_at"] is not None and last["next_at"] <= clock
@@ -85,27 +89,40 @@ class HandlerService(StreamJob):
 
         arrived = batch.where("signal IS NOT NULL").select("signal.*")
         self._signals.append(arrived, this, latest=F.unix_micros(F.max("ts")))
-        standing = batch.where("execution IS NOT NULL").selectExpr("execution.*", "time AS _wake_at")
+        # The first pass is taken from the last whole delivery, so a repeated one finds the passes of its dead attempt.
+        new = self._admit(batch.where("execution IS NOT NULL").select("execution.*"), this)
+        standing = new.withColumns({"_wake_at": F.col("started_at"), "_first_pass": F.lit(last["next_pass"])})
         if not self._open.is_empty:
             known, released = self._open_executions(), self._signals_between(last["clock"] + 1, min(clock, held_until))
             roused = self._roused(known, arrived.where(F.col("ts") <= instant(now)).union(released))
             standing = roused.unionByName(standing.join(known, "execution_id", "left_anti"))
         is_due = F.col("_wake_at") <= instant(now)
-        oldest = F.unix_micros(F.min(F.when(is_due, F.col("started_at"))))
-        standing, due = write_table(standing.dropDuplicates(["execution_id"]), scratch_path(self.spark), since=oldest)
+        standing, due = write_table(
+            standing.dropDuplicates(["execution_id"]),
+            scratch_path(self.spark),
+            since=F.unix_micros(F.min(F.when(is_due, F.col("started_at")))),
+            since_pass=F.min(F.when(is_due, F.col("_first_pass"))),
+        )
 
         awake, asleep = standing.where(is_due).drop("_wake_at"), standing.where(~is_due.eqNullSafe(True))
         parts = [asleep]
         if not self._open.is_empty:
             parts.append(self._open.read().where("_listens_to IS NOT NULL").join(asleep, "execution_id", "left_semi"))
         if due["since"] is not None or not self._open.commits:
-            outputs = self.runner.run(awake, now, self._signals_between(due["since"] or clock, clock))
+            signals, since_pass = self._signals_between(due["since"] or clock, clock), due["since_pass"] or 1
+            outputs = self.runner.run(awake.drop("_first_pass"), now, signals, since_pass=since_pass)
             pending = outputs.where("status = 'PENDING'").selectExpr("execution_id", "wake_at AS _wake_at")
             suspended = awake.join(pending, "execution_id")
-            parts += [suspended, self._callbacks_of(suspended)]
+            parts += [suspended, self._callbacks_of(suspended, since_pass)]
         # Executions and their callbacks are one commit, so a repeated delivery wakes the same executions.
         still_open = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        self._open.replace(still_open, this, clock=F.lit(clock), next_at=F.unix_micros(F.min("_wake_at")))
+        reached = {"clock": F.lit(clock), "next_pass": F.lit(self.runner.next_pass)}
+        self._open.replace(still_open, this, next_at=F.unix_micros(F.min("_wake_at")), **reached)
+
+    def _admit(self, executions: DataFrame, delivery: str) -> DataFrame:
+        """The executions that no earlier delivery has brought. Only the ids of their own days are searched."""
+        commit = self._admitted.append_new(executions.select("execution_id", "started_at"), ["execution_id"], delivery)
+        return executions.join(self._admitted.rows_of(commit), "execution_id", "left_semi")
 
     def _clock(self, latest: int | None) -> int:
         if self._as_of is not None:
@@ -125,7 +142,8 @@ class HandlerService(StreamJob):
         flagged = standing.join(flags, "execution_id", "left")
         return flagged.withColumn("_wake_at", F.expr("if(_roused, started_at, _wake_at)")).drop("_roused")
 
-    def _callbacks_of(self, suspended: DataFrame) -> DataFrame:
-        callbacks = self.runner.journal_of(suspended).where("op_type = 'CALLBACK'").groupBy("execution_id", "op_id")
+    def _callbacks_of(self, suspended: DataFrame, since_pass: int) -> DataFrame:
+        entries = self.runner.journal_of(suspended, since_pass)
+        callbacks = entries.where("op_type = 'CALLBACK'").groupBy("execution_id", "op_id")
         states = callbacks.agg(F.max("callback_id").alias("_listens_to"), F.bool_or(ends_operation()).alias("is_over"))
         return states.where("_listens_to IS NOT NULL AND NOT is_over").select("execution_id", "_listens_to")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from perdure.jobs.reminders import ask_and_remind
 from perdure.streaming.handlers import HandlerService
-from tests.rows import at, execution, values
+from tests.rows import at, execution, spoil, values
 from tests.test_streams import DAY, Inbox, wait_until
 
 pytestmark = pytest.mark.independent
@@ -56,6 +56,26 @@ def test_executions_wake_on_their_signal_or_their_timer_and_survive_a_stop(spark
     assert set(values(service._open.read(), "execution_id")) == {4}
 
 
+def test_a_delivery_reads_nothing_from_before_the_oldest_execution_that_it_wakes(spark, tmp_path):
+    started, sent = inboxes(spark, tmp_path)
+
+    def deliver(*ids, day):
+        started.deliver(*(execution(number, started_at=at(number * DAY)) for number in ids))
+        service = HandlerService(spark, lambda ctx: {"at": ctx.wait("nap", 60)}, str(tmp_path / "job"), at(day * DAY))
+        return service.catch_up(started.stream, sent.stream)
+
+    assert values(deliver(1, day=2).read(), "execution_id", "status") == [(1, "SUCCEEDED")]
+    for table in ("runs", "outputs", "journal", "admitted"):
+        spoil(tmp_path / "job" / table)
+
+    # The second execution comes again while it sleeps, and both come again after they have ended.
+    deliver(2, day=2)
+    deliver(2, 3, day=4)
+    runner = deliver(2, 3, day=9).runner
+    assert values(runner.outputs(since_pass=2), "execution_id", "status") == [(2, "SUCCEEDED"), (3, "SUCCEEDED")]
+    assert values(runner.runs.rows_from(2), "execution_id", "run_no") == [(2, 1), (2, 2), (3, 1)]
+
+
 def test_a_quiet_service_keeps_up_with_the_real_time(spark, tmp_path):
     started, sent = inboxes(spark, tmp_path)
     started.deliver(execution(1, started_at=datetime.now(UTC)))
