@@ -116,7 +116,9 @@ def _repeated_windows(
             make = partial(_extend, step=lengths[-1] - lengths[-2], layout=layout)
         if not count:
             return spark.createDataFrame([], _SURVIVORS), 0
-        buckets = math.ceil(count / (passes * bucket_size))
+        tasks = math.ceil(count / (passes * bucket_size))
+        # A level with few windows still needs many buckets, or one task would get them all.
+        buckets = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
         def send(share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk, parts in _runs_of(batches, "chunk"):
@@ -124,7 +126,7 @@ def _repeated_windows(
                 yield _dispatched(chunk, windows.compress(windows["name"] % passes == share), buckets)
 
         shares = {path: source.mapInArrow(partial(send, share), _PACKETS) for share, path in enumerate(paths)}
-        found, counts = zip(*(_sift(packets, layout, buckets, bucket_size, path) for path, packets in shares.items()))
+        found, counts = zip(*(_sift(packets, layout, tasks, bucket_size, path) for path, packets in shares.items()))
     return reduce(DataFrame.union, found), sum(counts)
 
 
@@ -134,7 +136,7 @@ def _gathered(packets: DataFrame, key: str, tasks: int) -> DataFrame:
     return packets.repartition(tasks, key).sortWithinPartitions(key)
 
 
-def _sift(packets: DataFrame, layout: np.dtype, buckets: int, bucket_size: int, path: str) -> tuple[DataFrame, int]:
+def _sift(packets: DataFrame, layout: np.dtype, tasks: int, bucket_size: int, path: str) -> tuple[DataFrame, int]:
     """Store and count the windows that meet an equal one in their bucket. Of full windows, only the places are kept."""
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +144,7 @@ def _sift(packets: DataFrame, layout: np.dtype, buckets: int, bucket_size: int,
             for chunks, windows in _repeats(arrivals, layout, bucket_size):
                 yield _packed("chunk", chunks, windows["place"] if layout == _FULL_WINDOW else windows)
 
-    survivors = _gathered(packets, "bucket", buckets).mapInArrow(sift, _SURVIVORS)
+    survivors = _gathered(packets, "bucket", tasks).mapInArrow(sift, _SURVIVORS)
     size = F.zeroifnull(F.sum(F.octet_length("windows")))
     stored, observed = write_table(survivors, path, size=size)
     return stored, observed["size"] // _WINDOW.itemsize
