@@ -19,14 +19,14 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from perdure.functions.validation import check_count
 from perdure.llm.batches import Words, covered, cut_bytes, nest, raw_bytes, run_sums, scramble, slices, spread
 from perdure.llm.documents import whole_text
-from perdure.sources.storage import scratch_path, scratch_scope, shuffles_freed, write_table
+from perdure.sources.storage import materialize, scratch_path, scratch_scope, shuffles_freed, write_table
 
 REMOVALS = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -97,8 +97,9 @@ def _store_in_chunks(texts: DataFrame, chunk_places: int) -> tuple[DataFrame, in
 
     most_words = F.expr(f"octet_length(text) DIV 2 + {_MARGIN}")
     placed = texts.withColumn("_allotted", allot.asNondeterministic()(most_words)).select(*texts.columns, "_allotted.*")
-    chunks, observed = write_table(placed, scratch_path(texts.sparkSession), places=F.zeroifnull(F.sum(most_words)))
-    return chunks, observed["places"]
+    observed = Observation()
+    chunks = materialize(placed.observe(observed, F.zeroifnull(F.sum(most_words)).alias("places")), "zstd")
+    return chunks, observed.get["places"]
 
 
 def _repeated_windows(
