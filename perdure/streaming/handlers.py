@@ -31,8 +31,8 @@ class HandlerService(StreamJob):
 
     A delivery runs only the executions that are new, that a signal has reached, or whose timer has passed. Beside the
     `runner`'s tables, it keeps the open executions and the callbacks that they listen to, and the id of each execution
-    under the day of its start. It reads no pass or signal from before the oldest execution that it wakes, so its work
-    does not grow with the age of the service. An execution that is delivered again, with the same `started_at`, is
+    under the day of its start. It reads no pass or signal from before the oldest execution that it wakes, so the rows
+    read do not grow with the age of the service. An execution that is delivered again, with the same `started_at`, is
     ignored however late it comes. `runner_options` go to the runner.
     """
 
