@@ -48,3 +48,11 @@ def test_a_replay_broadcasts_no_table_just_because_its_files_are_small(session,
     assert not re.search(r"BroadcastExchange.*\n.*collect_list", replay)
     assert not any("Join" in plan for path, plan in writes if "/log/" in path)
     assert session.conf.getAll == settings
+
+
+def test_a_replay_folds_the_journal_in_the_shuffle_that_brings_it_to_its_execution(session, tmp_path, writes):
+    runner = HandlerRunner(session, nap_aloud, str(tmp_path), stepwise=True)
+    assert values(runner.run(started(session, 2), at(10)), "output.woke_at") == [at(10)] * 2
+    (replay,) = (plan for _, plan in writes if re.search(r"FileScan parquet \[[^\]]*op_action", plan))
+    assert "_stored" in replay and "ObjectHashAggregate" not in replay
+    assert not re.search(r"hashpartitioning\([^)]*op_id", replay)
