@@ -4,23 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perdure.functions.lifecycle import ends_operation, spends_attempt, status_of
+from perdure.functions.lifecycle import STATUS_OF_ACTION, ends_operation, spends_attempt, status_of
 from perdure.functions.times import utc_hour
 from perdure.operators.joins import lookup
 from perdure.operators.journal import last_payload, last_where, operations
 from perdure.sources.ledger import Partitioning
 from perdure.sources.schemas import OPERATION_KEY, UPDATE_KEY
 from perdure.streaming.base import KeyedJob, StreamJob, drain_if_stored, label, store_new_updates
-from perdure.streaming.state import keyed_summaries
+from perdure.streaming.state import latest_with_before
 
 Hook = Callable[[int, DataFrame], None]
 
+_STATUSES = [*STATUS_OF_ACTION.values(), "UNKNOWN"]
+
 _log = logging.getLogger(__name__)
 
 
@@ -70,18 +70,22 @@ class LiveOperationStates(KeyedJob):
 class StatusFeed(StreamJob):
     """Appends to a feed the operations that each delivery makes known or leaves in another status."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._feed = self._ledger("feed")
 
     def _prepare(self, updates: DataFrame) -> DataFrame:
-        statuses = updates.select(*OPERATION_KEY, "seq", status_of().alias("status"))
-        latest = keyed_summaries(statuses, OPERATION_KEY, partial(max, key=itemgetter("seq")), with_before=True)
-        return latest.where("before.status IS DISTINCT FROM status")
+        statuses = F.lit(_STATUSES)
+        numbered = updates.withColumn("status", F.array_position(statuses, status_of()).cast("int"))
+        changed = latest_with_before(numbered, OPERATION_KEY, "status", "seq").where("before IS DISTINCT FROM status")
+        numbers = {name: F.col(name) for name in ("before", "status")}
+        return changed.withColumns({name: F.when(n.isNotNull(), statuses[n - 1]) for name, n in numbers.items()})
 
     def _deliver(self, batch: DataFrame, delivery_no: int) -> None:
         drain_if_stored(batch, self._feed, delivery_no)
-        columns = (f"{delivery_no} AS delivery_no", "before.status AS old_status", "status AS new_status")
+        columns = (f"{delivery_no} AS delivery_no", "before AS old_status", "status AS new_status")
         self._feed.append(batch.selectExpr(*OPERATION_KEY, *columns), label(delivery_no))
 
     def read(self) -> DataFrame:

@@ -114,6 +114,29 @@ def test_the_feed_survives_a_stop_between_its_two_commits(spark, tmp_path, inbox
     ]
 
 
+def test_the_feed_keeps_its_state_without_a_python_call_for_each_operation(spark, tmp_path, inbox, capsys):
+    deliveries = [
+        [update(2, "START"), update(3, "PAUSE", "b")],
+        [update(1, "FAIL"), update(2, "START")],
+        [update(4, "RETRY"), update(5, "READY")],
+        [update(6, "SUCCEED"), update(7, "STOP", "b")],
+    ]
+    for rows in deliveries:
+        job = StatusFeed(spark, str(tmp_path))
+        query = job.start(inbox.deliver(*rows), availableNow=True)
+        query.awaitTermination()
+    assert values(job.read(), "delivery_no", "op_id", "old_status", "new_status") == [
+        (1, "a", None, "STARTED"),
+        (1, "b", None, "UNKNOWN"),
+        (3, "a", "STARTED", "READY"),
+        (4, "a", "READY", "SUCCEEDED"),
+        (4, "b", "UNKNOWN", "STOPPED"),
+    ]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "PySpark" not in plan and "Arrow" not in plan
+
+
 def test_state_is_kept_when_a_stored_delivery_comes_again(spark, tmp_path, inbox, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         die_after_next_commit(patch)
