@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from perdure.plans.runner import HandlerRunner
-from tests.rows import at, values
+from tests.rows import at, spoil, values
 
 
 @pytest.fixture
@@ -56,3 +56,14 @@ def test_a_replay_folds_the_journal_in_the_shuffle_that_brings_it_to_its_executi
     (replay,) = (plan for _, plan in writes if re.search(r"FileScan parquet \[[^\]]*op_action", plan))
     assert "_stored" in replay and "ObjectHashAggregate" not in replay
     assert not re.search(r"hashpartitioning\([^)]*op_id", replay)
+
+
+def test_a_replay_reads_the_items_of_a_finished_map_only_if_it_uses_them(session, tmp_path):
+    def handler(ctx):
+        doubled = ctx.map("double", F.lit([1, 2, 3]), lambda _item, n, _idx: 2 * n)
+        return {"succeeded": doubled.decision["succeeded"], "woke_at": ctx.wait("nap", 10)}
+
+    runner = HandlerRunner(session, handler, str(tmp_path))
+    runner.run(started(session, 1), at(0))
+    spoil(tmp_path / "items")
+    assert values(runner.run(started(session, 1), at(10)), "output.*") == [(3, at(10))]
