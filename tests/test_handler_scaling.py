@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from perdure.functions.tasks import outcome
+from perdure.plans.hooks import Hooks
 from perdure.plans.runner import HandlerRunner
 from tests.rows import at, spoil, values
 
@@ -67,3 +69,19 @@ def test_a_replay_reads_the_items_of_a_finished_map_only_if_it_uses_them(session
     runner.run(started(session, 1), at(0))
     spoil(tmp_path / "items")
     assert values(runner.run(started(session, 1), at(10)), "output.*") == [(3, at(10))]
+
+
+def test_the_five_events_of_a_step_are_read_from_two_stored_rows(session, tmp_path):
+    heard = {}
+
+    def listen(events):
+        (hook,) = values(events, "hook")
+        heard[hook] = session.read.parquet(*events.inputFiles()).count()
+
+    def handler(ctx):
+        return {"one": ctx.step("one", outcome, F.lit(1))}
+
+    names = ("operation_start", "function_start", "function_end", "operation_change", "operation_end")
+    hooks = [Hooks(**dict.fromkeys(names, listen))]
+    HandlerRunner(session, handler, str(tmp_path), hooks=hooks).run(started(session, 1), at(0))
+    assert heard == {name.upper(): 2 for name in names}
