@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from perdure.functions.tasks import outcome
+from perdure.operators.ordering import BLOCK_ROWS_SETTING
 from perdure.plans.hooks import Hooks
 from perdure.plans.runner import HandlerRunner
 from tests.rows import at, spoil, values
@@ -85,3 +86,21 @@ def test_the_five_events_of_a_step_are_read_from_two_stored_rows(session, tmp_pa
     hooks = [Hooks(**dict.fromkeys(names, listen))]
     HandlerRunner(session, handler, str(tmp_path), hooks=hooks).run(started(session, 1), at(0))
     assert heard == {name.upper(): 2 for name in names}
+
+
+def test_entries_are_numbered_in_program_order_and_parsed_once(session, tmp_path, writes):
+    # Made up for the test, to look like the text in which a pass holds its entries.
+    lookalike = F.lit('\n,{"slot":1}')
+
+    def handler(ctx):
+        for name in "ab":
+            ctx.map(name, F.lit([0, 1, 2]), lambda item, n, _idx: item.step(n, outcome, lookalike), flat=True)
+        return {"last": ctx.step("last", outcome, lookalike)}
+
+    session.conf.set(BLOCK_ROWS_SETTING, "2")
+    runner = HandlerRunner(session, handler, str(tmp_path))
+    runner.run(started(session, 1), at(0))
+    names = [None, *"a001122a", *"b001122b", "last", "last", None]
+    assert values(runner.journal.read(), "seq", "op_name") == list(enumerate(names, 1))
+    (plan,) = (plan for path, plan in writes if "/journal/" in path)
+    assert plan.count("Generate posexplode(from_json") == 1
