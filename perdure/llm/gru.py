@@ -8,6 +8,7 @@ and need only the first. Many sequences, the lanes, advance side by side.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from types import SimpleNamespace
@@ -21,7 +22,11 @@ _TRAINING_LANES = 256
 _TRAINING_WINDOW = 16
 _MIN_WINDOWS = 32
 _SCORING_LANES = 512
-_SCORING_CELLS = 4096
+_SCORING_CELLS = 1024
+_MEMBER_CELLS = 32_768
+# The odds of this many cells fit in a processor's cache.
+_BLOCK_CELLS = 512
+_CACHE_LINE_BYTES = 64
 # States lie between -1 and 1, so a limit on the output weights keeps every logit from overflowing.
 _MAX_LOGIT = 60
 
@@ -71,6 +76,8 @@ class Network:
         self.architecture = architecture
         self.vector = vector
         self._weights = architecture.views(vector)
+        sizes = [1] * architecture.singles + [architecture.members] * architecture.classes
+        self._class_of = np.repeat(np.arange(len(sizes)), sizes)
 
     @classmethod
     def from_unigrams(cls, architecture: Architecture, probabilities: np.ndarray, seed: int) -> Network:
@@ -113,45 +120,64 @@ class Network:
 
         A lane takes the texts that begin in its share of the symbols, and the lanes drop out as they finish.
         """
+        scores, places, rows, waiting = np.empty(len(symbols), self.vector.dtype), [], [], 0
+        for of_window, features, is_last in self._scoring_windows(symbols, offsets):
+            scores[of_window] = _ClassChoice(self, features, symbols[of_window]).log_probabilities()
+            places.append(of_window.ravel())
+            rows.append(_by_cell(features))
+            waiting += of_window.size
+            # Windows shrink as lanes drop out, and the second softmax has a cost for each class however few its cells.
+            if waiting >= _MEMBER_CELLS or is_last:
+                cells = np.concatenate(places)
+                members = _MemberChoice(self, np.concatenate(rows), symbols[cells])
+                scores[cells[members.cells]] += members.log_probabilities()
+                places, rows, waiting = [], [], 0
+        return np.add.reduceat(scores, offsets[:-1], dtype=np.float64)
+
+    def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of a window's summed negative log-probability, and the state after the window."""
+        vector = np.zeros_like(self.vector)
+        gradients = self.architecture.views(vector)
+        trace = self._recur(inputs, self._weights.embedding.take(inputs, 1, mode="wrap").transpose(1, 0, 2), state)
+        by_features = _ClassChoice(self, trace.features, targets).backward(gradients)
+        via_members = _MemberChoice(self, _by_cell(trace.features), targets.ravel()).backward(gradients)
+        by_features += via_members.reshape(*targets.shape, -1).transpose(0, 2, 1)
+        self._unrecur(inputs, trace, by_features[:, :-1], gradients)
+        return vector, trace.features[-1, :-1]
+
+    def _scoring_windows(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """For each window, the places of its cells among the symbols, their features, and whether it is the last."""
         firsts = offsets[np.unique(offsets[:-1] * _SCORING_LANES // len(symbols), return_index=True)[1]]
         lengths = np.diff(firsts, append=len(symbols))
         longest_first = np.argsort(-lengths)
         firsts, lengths = firsts[longest_first], lengths[longest_first]
-        inputs, scores = np.roll(symbols, 1), np.empty(len(symbols), self.vector.dtype)
+        previous, embedding = np.roll(symbols, 1), self._weights.embedding.T.copy()
         state, done = np.zeros((self.architecture.hidden, len(firsts)), self.vector.dtype), 0
         while lanes := np.count_nonzero(lengths > done):
             steps = np.arange(done, min(done + _SCORING_CELLS // lanes, lengths[lanes - 1]))
             places = firsts[:lanes] + steps[:, None]
-            features = self._recur(inputs[places], state[:, :lanes]).features
-            scores[places] = _Prediction(self, features, symbols[places]).log_probabilities()
+            inputs = previous[places]
+            features = self._recur(inputs, embedding.take(inputs, axis=0).transpose(0, 2, 1), state[:, :lanes]).features
             state, done = features[-1, :-1], done + len(steps)
-        return np.add.reduceat(scores, offsets[:-1], dtype=np.float64)
-
-    def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of a window's summed negative log-probability, and the state after the window."""
-        vector = np.zeros_like(self.vector)
-        gradients = self.architecture.views(vector)
-        trace = self._recur(inputs, state)
-        self._unrecur(inputs, trace, _Prediction(self, trace.features, targets).backward(gradients), gradients)
-        return vector, trace.features[-1, :-1]
+            yield places, features, done == lengths[0]
 
-    def _recur(self, inputs: np.ndarray, state: np.ndarray) -> SimpleNamespace:
+    def _recur(self, inputs: np.ndarray, embedded: np.ndarray, state: np.ndarray) -> SimpleNamespace:
         """Run a window of (step, lane) inputs. A step's operand is [state, input, 1, reset state]."""
         weights, hidden, (steps, lanes) = self._weights, self.architecture.hidden, inputs.shape
-        operands = np.empty((steps, 2 * hidden + self.architecture.embedding + 1, lanes), state.dtype)
-        operands[:, hidden : -hidden - 1] = weights.embedding.take(inputs, axis=1).transpose(1, 0, 2)
-        units, features = (np.empty((steps, rows, lanes), state.dtype) for rows in (3 * hidden, hidden + 1))
+        operands = _aligned((steps, 2 * hidden + self.architecture.embedding + 1, lanes), state.dtype)
+        operands[:, hidden : -hidden - 1] = embedded
+        units, features = (_aligned((steps, rows, lanes), state.dtype) for rows in (3 * hidden, hidden + 1))
         operands[:, -hidden - 1] = features[:, -1] = 1
         carry = (inputs != END).astype(state.dtype)
         for operand, unit, kept, after in zip(operands, units, carry, features[:, :-1]):
             before, gates, candidate = operand[:hidden], unit[: 2 * hidden], unit[2 * hidden :]
             np.multiply(state, kept, out=before)
             # (1 + tanh x) / 2 is the logistic function of 2x, and cheaper.
-            np.tanh(np.dot(weights.to_gates, operand[:-hidden], out=gates), out=gates)
+            np.tanh(np.matmul(weights.to_gates, operand[:-hidden], out=gates), out=gates)
             gates += 1
             gates *= 0.5
             np.multiply(gates[:hidden], before, out=operand[-hidden:])
-            np.tanh(np.dot(weights.to_candidate, operand[hidden:], out=candidate), out=candidate)
+            np.tanh(np.matmul(weights.to_candidate, operand[hidden:], out=candidate), out=candidate)
             state = np.subtract(candidate, before, out=after)
             state *= gates[hidden:]
             state += before
@@ -162,72 +188,114 @@ class Network:
     ) -> None:
         """Backpropagation through the steps of a window."""
         weights, hidden = self._weights, self.architecture.hidden
-        by_gates, later = np.empty_like(trace.units[0, : 2 * hidden]), np.zeros_like(by_state[0])
-        by_input = np.empty((self.architecture.embedding, *inputs.shape))
+        width, lanes = weights.to_gates.shape[1], inputs.shape[1]
+        later, taken, by_candidate, by_gates, slopes, via_candidate, via_gates = (
+            _aligned((rows, lanes), by_state.dtype) for rows in (*[hidden] * 3, *[2 * hidden] * 2, width, width)
+        )
+        later[:] = 0
+        by_input = np.empty((self.architecture.embedding, *inputs.shape), by_state.dtype)
         for step in reversed(range(len(inputs))):
             operand, unit = trace.operands[step], trace.units[step]
             gates, candidate = unit[: 2 * hidden], unit[2 * hidden :]
             later += by_state[step]
-            taken = later * gates[hidden:]
-            by_candidate = taken * (1 - candidate * candidate)
+            np.multiply(later, gates[hidden:], out=taken)
+            np.subtract(1, np.square(candidate, out=by_candidate), out=by_candidate)
+            by_candidate *= taken
             gradients.to_candidate += by_candidate @ operand[hidden:].T
-            via_candidate = weights.to_candidate.T @ by_candidate
-            np.multiply(via_candidate[-hidden:], operand[-hidden:], out=by_gates[:hidden])
-            np.multiply(taken, candidate - operand[:hidden], out=by_gates[hidden:])
-            by_gates *= 2 - 2 * gates
+            via_reset = np.matmul(weights.to_candidate.T, by_candidate, out=via_candidate)[-hidden:]
+            np.multiply(via_reset, operand[-hidden:], out=by_gates[:hidden])
+            by_update = np.subtract(candidate, operand[:hidden], out=by_gates[hidden:])
+            by_update *= taken
+            by_gates *= np.subtract(2, np.add(gates, gates, out=slopes), out=slopes)
             gradients.to_gates += by_gates @ operand[:-hidden].T
-            via_gates = weights.to_gates.T @ by_gates
-            by_input[:, step] = via_gates[hidden:-1] + via_candidate[: -hidden - 1]
+            np.matmul(weights.to_gates.T, by_gates, out=via_gates)
+            np.add(via_gates[hidden:-1], via_candidate[: -hidden - 1], out=by_input[:, step])
+            via_reset *= gates[:hidden]
             later -= taken
             later += via_gates[:hidden]
-            later += via_candidate[-hidden:] * gates[:hidden]
+            later += via_reset
             later *= trace.carry[step]
         symbols = inputs.ravel().astype(np.intp)
         for row, by_row in zip(gradients.embedding, by_input):
             row[:] = np.bincount(symbols, by_row.ravel(), len(row))
 
 
-class _Prediction:
-    """Both softmaxes for the (step, lane) cells of a window. The second takes cells by class, to share its weights."""
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that begins at a cache line, so that no vector instruction has to read two of them."""
+    size = math.prod(shape) * dtype.itemsize
+    raw = np.empty(size + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, raw, -raw.ctypes.data % _CACHE_LINE_BYTES)
+
+
+def _by_cell(features: np.ndarray) -> np.ndarray:
+    """A window's features with one row for each (step, lane) cell."""
+    return features.transpose(0, 2, 1).reshape(-1, features.shape[1])
+
+
+class _ClassChoice:
+    """The first softmax, for the (step, lane) cells of a window. It takes a few steps at a time."""
+
+    def __init__(self, network: Network, features: np.ndarray, targets: np.ndarray):
+        self._matrix, self._features, (steps, lanes) = network._weights.to_class, features, targets.shape
+        self._block = min(math.ceil(_BLOCK_CELLS / lanes), steps)
+        rows = np.arange(steps)[:, None] % self._block * len(self._matrix) + network._class_of.take(targets)
+        self._chosen = rows * lanes + np.arange(lanes)
+
+    def log_probabilities(self) -> np.ndarray:
+        blocks = self._blocks()
+        return np.concatenate([np.log(odds.take(self._chosen[steps])) - np.log(sums) for steps, odds, sums in blocks])
+
+    def backward(self, gradients: SimpleNamespace) -> np.ndarray:
+        """Add to the gradient of the weights, and give that of the features."""
+        by_features = _aligned(self._features.shape, self._features.dtype)
+        for steps, by_logits, sums in self._blocks():
+            by_logits *= (1 / sums)[:, None]
+            by_logits.ravel()[self._chosen[steps]] -= 1
+            for of_step in by_logits @ self._features[steps].transpose(0, 2, 1):
+                gradients.to_class += of_step
+            np.matmul(self._matrix.T, by_logits, out=by_features[steps])
+        return by_features
+
+    def _blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Some steps, the odds of their classes, which the next block overwrites, and each cell's sum of those."""
+        (steps, _, lanes), ones = self._features.shape, np.ones(len(self._matrix), self._features.dtype)
+        shared = _aligned((self._block, len(ones), lanes), ones.dtype)
+        for first in range(0, steps, self._block):
+            block = slice(first, first + self._block)
+            odds = np.matmul(self._matrix, self._features[block], out=shared[: steps - first])
+            yield block, np.exp(odds, out=odds), ones @ odds
+
+
+class _MemberChoice:
+    """The second softmax, for the `cells` whose symbol is not alone in its class. It takes them by class."""
 
     def __init__(self, network: Network, features: np.ndarray, targets: np.ndarray):
-        shape, self._weights, self._features = network.architecture, network._weights, features
-        classes, members = np.divmod(targets.astype(np.int32) - shape.singles, shape.members)
-        steps, lanes = np.indices(targets.shape, sparse=True)
-        self._class_choice = (steps, np.where(classes < 0, targets, shape.singles + classes), lanes)
-        self._class_odds = self._weights.to_class @ features
-        np.exp(self._class_odds, out=self._class_odds)
-        self._class_totals = np.ones(len(self._weights.to_class), features.dtype) @ self._class_odds
-
-        order = np.argsort(classes.ravel().astype(np.int16), kind="stable")[np.count_nonzero(classes < 0) :]
-        bounds = np.searchsorted(classes.ravel()[order], np.arange(shape.classes + 1)).tolist()
+        shape, self._matrices, self._cell_count = network.architecture, network._weights.to_member, len(targets)
+        classes = network._class_of.take(targets) - shape.singles
+        self.cells = np.argsort(classes.astype(np.int16), kind="stable")[np.count_nonzero(classes < 0) :]
+        classes = classes[self.cells]
+        bounds = np.searchsorted(classes, np.arange(shape.classes + 1)).tolist()
         self._runs = {number: slice(first, end) for number, (first, end) in enumerate(pairwise(bounds)) if first < end}
-        self._steps, self._lanes = np.divmod(order, targets.shape[1])
-        self._member_features = features[self._steps, :, self._lanes]
-        self._member_choice = (np.arange(len(order)), members.ravel()[order])
-        self._member_odds = np.empty((len(order), shape.members), features.dtype)
+        self._features = features.take(self.cells, axis=0)
+        self._chosen = (np.arange(len(classes)) - classes) * shape.members + targets[self.cells] - shape.singles
+        self._odds = _aligned((len(classes), shape.members), features.dtype)
         for number, run in self._runs.items():
-            np.dot(self._member_features[run], self._weights.to_member[number], out=self._member_odds[run])
-        np.exp(self._member_odds, out=self._member_odds)
-        self._member_totals = self._member_odds @ np.ones(shape.members, features.dtype)
+            self._features[run].dot(self._matrices[number], self._odds[run])
+        self._sums = np.exp(self._odds, out=self._odds) @ np.ones(shape.members, features.dtype)
 
     def log_probabilities(self) -> np.ndarray:
-        result = np.log(self._class_odds[self._class_choice]) - np.log(self._class_totals)
-        result[self._steps, self._lanes] += np.log(self._member_odds[self._member_choice]) - np.log(self._member_totals)
-        return result
+        return np.log(self._odds.take(self._chosen)) - np.log(self._sums)
 
     def backward(self, gradients: SimpleNamespace) -> np.ndarray:
-        """Fill in the gradients of the output weights, and give those of the states. It uses the prediction up."""
-        by_class, by_member = self._class_odds, self._member_odds
-        by_class *= (1 / self._class_totals)[:, None]
-        by_class[self._class_choice] -= 1
-        by_member *= (1 / self._member_totals)[:, None]
-        by_member[self._member_choice] -= 1
-        gradients.to_class[:] = (by_class @ self._features.transpose(0, 2, 1)).sum(axis=0)
-        via_member = np.empty_like(self._member_features)
+        """Fill in the gradient of the weights, and give that of every cell's features. It uses the odds up."""
+        by_logits = self._odds
+        by_logits *= (1 / self._sums)[:, None]
+        by_logits.ravel()[self._chosen] -= 1
+        by_features = np.zeros((len(self.cells) + 1, self._features.shape[1]), self._features.dtype)
         for number, run in self._runs.items():
-            np.dot(self._member_features[run].T, by_member[run], out=gradients.to_member[number])
-            np.dot(by_member[run], self._weights.to_member[number].T, out=via_member[run])
-        by_features = self._weights.to_class.T @ by_class
-        by_features[self._steps, :, self._lanes] += via_member
-        return by_features[:, :-1]
+            self._features[run].T.dot(by_logits[run], gradients.to_member[number])
+            by_logits[run].dot(self._matrices[number].T, by_features[run])
+        # All other cells get the last row, which is zero.
+        rows = np.full(self._cell_count, len(self.cells))
+        rows[self.cells] = np.arange(len(self.cells))
+        return by_features.take(rows, axis=0)
